@@ -1,0 +1,86 @@
+"""Folders on the cluster's shared file system, and tables written to them."""
+
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class FileSystem:
+    """The few file operations that jobs need, on whichever file system holds ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._files.exists(self._path(path))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match ``pattern``."""
+        found = self._files.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in found]
+
+    def size(self, path: str) -> int:
+        """The bytes stored under ``path``."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder another name."""
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot rename {source} to {target}")
+
+    def remove(self, path: str) -> None:
+        """Remove a folder that the caller has itself written during this run."""
+        self._files.delete(self._path(path), True)
+
+
+def new_shared_folder(spark: SparkSession, label: str) -> str:
+    """An unused path that every executor can reach, below ``spark.checkpoint.dir``.
+
+    Only a local session may do without that setting; it gets a temporary folder.
+    """
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="sluiceway-")
+        spark.sparkContext.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/sluiceway/{label}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """``output_dir``, or a new shared folder named after the job if there is none."""
+    return output_dir or new_shared_folder(spark, job)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Make ``rows`` the content of the Parquet table at ``path``."""
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+
+
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as a table and return that table, so nothing is computed twice."""
+    write_table(rows, path, partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if not partition_by:
+        return stored
+    # Folder names cannot tell empty text from null, and partition columns are read last.
+    return stored.fillna("", list(partition_by)).select(*rows.columns)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as a table in the shared folder: computed once and safe from executor loss."""
+    return save_table(rows, new_shared_folder(rows.sparkSession, label))
+
+
+def materialize_with_totals(rows: DataFrame, label: str, *totals: str) -> tuple[DataFrame, dict]:
+    """Materialize ``rows`` and evaluate named aggregates over them in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *map(F.expr, totals)), label)
+    return stored, observation.get
