@@ -1,9 +1,10 @@
-"""Strict JSON reading on top of Spark's variant type.
+"""Strict JSON reading.
 
-``from_json`` coerces numbers to text and ignores whatever follows the first value. These
-expressions do neither, so a damaged record is recognised instead of half read.
+Spark's parsers ignore whatever follows the first value, and ``from_json`` also takes any value as
+text. These expressions recognise a damaged record instead of reading half of it.
 """
 
+from sluiceway.functions.arrays import let
 from sluiceway.functions.sql import literal
 
 TEXT = "'STRING'"
@@ -24,6 +25,24 @@ def parse_strictly(data: str) -> str:
     return member(f"get(filter(array({sealed}), {intact}), 0)", "$[0]")
 
 
+def read_strictly(data: str, schema: str) -> str:
+    """Text or bytes as the struct ``schema``; null unless they are exactly one UTF-8 JSON object.
+
+    Members are typed as by ``from_json``, which is several times faster than picking them from a
+    variant. It flags a mistyped member just as it does bad syntax, so only the values that it
+    flags are parsed again, to tell the two apart.
+    """
+    text = f"CAST({data} AS STRING)"
+    seal = f"xxhash64({text})"
+    sealed = f"""from_json(
+        concat('{{"value":', try_validate_utf8({text}), ',"seal":', {seal}, '}}'),
+        {literal(f"value STRUCT<{schema}>, seal BIGINT, flaw STRING")},
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+            'columnNameOfCorruptRecord', 'flaw'))"""
+    intact = f"read.flaw IS NULL AND read.seal = {seal} OR {parse_strictly(data)} IS NOT NULL"
+    return let(sealed, "read", f"if({intact}, read.value, NULL)")
+
+
 def member(value: str, path: str) -> str:
     """The variant at ``path``; null if there is none."""
     return f"try_variant_get({value}, {literal(path)})"

@@ -11,13 +11,11 @@ from sluiceway.functions.sql import literal, once
 
 REPORT = ("report_id", "cluster_name", "captured_at")
 
-# What the tools print: the line that describes a partition, and the heading above a proposal.
+# What the tools print: the line that describes a partition, once its blanks are single spaces, and
+# the heading above a proposal.
 PARTITION_LINE = (
-    r"(?dm)^[ \t]*+(Topic:[ \t]++[^ \t\n]++"
-    r"[ \t]++Partition:[ \t]++\d++"
-    r"[ \t]++Leader:[ \t]++(?:none|-1|\d++)"
-    r"[ \t]++Replicas:[ \t]++\d++(?:,\d++)*+"
-    r"[ \t]++Isr:(?:[ \t]++\d++(?:,\d++)*+)?)[ \t]*+\r?$"
+    r"(?dm)^ ?(Topic: [^ \n]++ Partition: \d++ Leader: (?:none|-1|\d++)"
+    r" Replicas: \d++(?:,\d++)*+ Isr:(?: \d++(?:,\d++)*+)?) ?\r?$"
 )
 PROPOSAL_HEADING = "Proposed partition reassignment configuration"
 
@@ -32,17 +30,18 @@ def parse_descriptions(reports: DataFrame) -> DataFrame:
         return f"coalesce(try_cast(split({text}, ',') AS ARRAY<INT>), array())"
 
     described = let(
-        r"split(line, '[ \t]+')",
+        "split(line, ' ')",
         "item",
         f"""struct(
             item[1] AS topic, try_cast(item[3] AS INT) AS partition_no, place,
             if(item[5] = 'none', -1, try_cast(item[5] AS INT)) AS leader,
             {brokers("item[7]")} AS replicas, {brokers("get(item, 9)")} AS isr)""",
     )
-    lines = f"regexp_extract_all(coalesce(body, ''), {literal(PARTITION_LINE)}, 1)"
-    numbers_fit = """line -> forall(
-        concat(array(line.partition_no, line.leader), line.replicas, line.isr),
-        number -> number IS NOT NULL)"""
+    spaced = r"regexp_replace(replace(coalesce(body, ''), '\t', ' '), '  +', ' ')"
+    lines = f"regexp_extract_all({spaced}, {literal(PARTITION_LINE)}, 1)"
+    numbers_fit = """line -> line.partition_no IS NOT NULL AND line.leader IS NOT NULL
+        AND forall(line.replicas, broker -> broker IS NOT NULL)
+        AND forall(line.isr, broker -> broker IS NOT NULL)"""
     listed = f"filter(transform({lines}, (line, place) -> {described}), {numbers_fit})"
     return reports.where("kind = 'describe'").selectExpr(
         *REPORT, f"{once(first_per_key(listed, ['topic', 'partition_no']))} AS partitions"

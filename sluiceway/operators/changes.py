@@ -13,6 +13,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from sluiceway.functions import json_values as json
+from sluiceway.functions.arrays import let
 from sluiceway.functions.sql import identifier, identifiers, literal
 from sluiceway.functions.times import time_from_millis, wall_time_from_millis, wall_time_instant
 from sluiceway.operators.keyed import first_by_key
@@ -24,6 +25,13 @@ QUALIFIED_NAME = "concat(schema_name, '.', table_name) AS source_table"
 # The first event in this order decides what its row holds.
 WINNING_ORDER = ("-lsn", *LOG_ORDER)
 
+_EMBEDDED_SCHEMA = """STRUCT<fields ARRAY<STRUCT<
+    field STRING, fields ARRAY<STRUCT<field STRING, type STRING, name STRING>>>>>"""
+_DECLARED = """transform(
+    filter(get(filter(_json.schema.fields, part -> part.field = 'after'), 0).fields,
+           entry -> entry.field IS NOT NULL AND entry.type IS NOT NULL),
+    entry -> struct(entry.field AS name, entry.type AS type, entry.name AS meaning))"""
+
 
 class ColumnType(Enum):
     """A captured column's type. Decimals travel as text and times as epoch milliseconds."""
@@ -34,15 +42,17 @@ class ColumnType(Enum):
     MONEY = "DECIMAL(38, 2)"
     WALL_TIME = "TIMESTAMP_NTZ"
 
+    @property
+    def wire_type(self) -> str:
+        """The SQL type of the JSON value."""
+        return "STRING" if self in (ColumnType.TEXT, ColumnType.MONEY) else "BIGINT"
+
     def read(self, name: str) -> str:
-        """The member ``name`` of an event's new row; null if absent or mistyped."""
-        path = f"$['{name}']"
-        if self in (ColumnType.TEXT, ColumnType.MONEY):
-            return f"try_cast({json.text_at('after', path)} AS {self.value})"
-        number = json.integer_at("after", path)
+        """The member ``name`` of an event's new row; null if absent or unreadable."""
+        member = f"after.{identifier(name)}"
         if self is ColumnType.WALL_TIME:
-            return wall_time_from_millis(number)
-        return f"try_cast({number} AS {self.value})"
+            return wall_time_from_millis(f"try_cast({member} AS BIGINT)")
+        return f"try_cast({member} AS {self.value})"
 
     def write(self, column: str) -> str:
         """``column`` in the form in which it travels."""
@@ -106,41 +116,42 @@ PAYMENTS = CapturedTable(
 
 
 def decode_envelopes(
-    records: DataFrame, with_declared_columns: bool = False, lowest_lsn: int = 1
+    records: DataFrame,
+    tables: Sequence[CapturedTable] = (),
+    with_declared_columns: bool = False,
+    lowest_lsn: int = 1,
 ) -> DataFrame:
     """Every record with ``problem``, which is null if it holds a change event, and that event.
 
-    The event is schema_name, table_name, op, lsn, row_id, transaction_id, committed_at and the
-    variant ``after``, null for a delete. ``declared_columns`` lists the (name, type, meaning) that
-    a wrapped record's schema gives for its row. A database's positions start at 1; a published
-    feed has its snapshot at 0.
+    The event is schema_name, table_name, op, lsn, row_id, transaction_id, committed_at and
+    ``after``: the new row with the columns of all ``tables``, or null for a delete.
+    ``declared_columns`` lists the (name, type, meaning) that a wrapped record's schema gives for
+    its row. A database's positions start at 1; a published feed has its snapshot at 0.
     """
-    key_id = json.integer_at("coalesce(try_variant_get(_key, '$.payload'), _key)", "$.id")
-    parsed = (
-        records.selectExpr("*", f"{json.parse_strictly('record_value')} AS _json")
-        .selectExpr(
-            "*",
-            f"{json.member('_json', '$.payload.op')} IS NOT NULL AS _wrapped",
-            f"if(_wrapped, {json.member('_json', '$.payload')}, _json) AS _envelope",
-        )
-        .selectExpr(
-            "*",
-            f"{json.text_at('_envelope', '$.source.schema')} AS schema_name",
-            f"{json.text_at('_envelope', '$.source.table')} AS table_name",
-            f"{json.text_at('_envelope', '$.op')} AS op",
-            f"{json.integer_at('_envelope', '$.source.lsn')} AS lsn",
-            f"{json.integer_at('_envelope', '$.source.ts_ms')} AS _commit_millis",
-            f"if(op = 'd', {json.parse_strictly('record_key')}, NULL) AS _key",
-        )
-        .selectExpr(
-            "*",
-            f"""if(op = 'd', coalesce({json.integer_at("_envelope", "$.before.id")}, {key_id}),
-                   {json.integer_at("_envelope", "$.after.id")}) AS row_id""",
-        )
+    envelope = f"""before STRUCT<id BIGINT>, after STRUCT<{_row_schema(tables)}>, op STRING,
+        source STRUCT<schema VARIANT, table VARIANT, txId BIGINT, lsn BIGINT, ts_ms BIGINT>"""
+    document = f"{envelope}, payload STRUCT<{envelope}>"
+    if with_declared_columns:
+        document += f", schema {_EMBEDDED_SCHEMA}"
+    key = json.read_strictly("record_key", "id BIGINT, payload STRUCT<id BIGINT>")
+    key_id = let(key, "key", "coalesce(key.payload.id, key.id)")
+    parsed = records.selectExpr(
+        "*",
+        f"{json.read_strictly('record_value', document)} AS _json",
+        """if(_json.payload.op IS NOT NULL, _json.payload,
+              struct(_json.before, _json.after, _json.op, _json.source)) AS _envelope""",
+    ).selectExpr(
+        "*",
+        f"{json.text_at('_envelope.source.schema')} AS schema_name",
+        f"{json.text_at('_envelope.source.table')} AS table_name",
+        "_envelope.op",
+        "_envelope.source.lsn",
+        f"""if(_envelope.op = 'd', coalesce(_envelope.before.id, {key_id}), _envelope.after.id)
+            AS row_id""",
     )
     results = [
         f"""CASE WHEN coalesce(octet_length(record_value), 0) = 0 THEN 'empty'
-            WHEN _json IS NULL THEN 'not_json'
+            WHEN _json IS NULL THEN 'not_json_object'
             WHEN op IS NULL OR op NOT IN ('r', 'c', 'u', 'd') THEN 'unknown_op'
             WHEN schema_name IS NULL OR table_name IS NULL THEN 'no_table'
             WHEN lsn IS NULL OR lsn < {lowest_lsn} THEN 'no_lsn'
@@ -150,27 +161,26 @@ def decode_envelopes(
         "op",
         "lsn",
         "row_id",
-        f"{json.integer_at('_envelope', '$.source.txId')} AS transaction_id",
-        f"{time_from_millis('_commit_millis')} AS committed_at",
-        f"if(op = 'd', NULL, {json.member('_envelope', '$.after')}) AS after",
+        "_envelope.source.txId AS transaction_id",
+        f"{time_from_millis('_envelope.source.ts_ms')} AS committed_at",
+        "if(op = 'd', NULL, _envelope.after) AS after",
     ]
     if with_declared_columns:
-        results.append(f"if(_wrapped, {_declared_columns('_json')}, NULL) AS declared_columns")
+        results.append(f"if(_json.payload.op IS NULL, NULL, {_DECLARED}) AS declared_columns")
     # The generator keeps later filters on the results from repeating the parse.
     return parsed.selectExpr(
         *identifiers(records.columns), f"inline(array(struct({', '.join(results)})))"
     )
 
 
-def _declared_columns(wrapper: str) -> str:
-    is_row = f"part -> {json.text_at('part', '$.field')} = 'after'"
-    row = f"get(filter({json.elements(wrapper, '$.schema.fields')}, {is_row}), 0)"
-    described = f"""entry -> struct(
-        {json.text_at("entry", "$.field")} AS name,
-        {json.text_at("entry", "$.type")} AS type,
-        {json.text_at("entry", "$.name")} AS meaning)"""
-    columns = f"transform({json.elements(row, '$.fields')}, {described})"
-    return f"filter({columns}, item -> item.name IS NOT NULL AND item.type IS NOT NULL)"
+def _row_schema(tables: Sequence[CapturedTable]) -> str:
+    """The members of all the tables' rows. One on whose type they disagree is read as text."""
+    types = {"id": "BIGINT"}
+    for table in tables:
+        for name, kind in table.columns.items():
+            agrees = types.get(name, kind.wire_type) == kind.wire_type
+            types[name] = kind.wire_type if agrees else "STRING"
+    return ", ".join(f"{identifier(name)} {wire_type}" for name, wire_type in types.items())
 
 
 def change_events(records: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
@@ -182,7 +192,8 @@ def change_events(records: DataFrame, tables: Sequence[CapturedTable]) -> DataFr
     signs = ["\\", *(f'"{table.name}"' for table in tables)]
     possible = " OR ".join(f"contains(string(record_value), {literal(sign)})" for sign in signs)
     wanted = " OR ".join(_concerns(table) for table in tables)
-    return decode_envelopes(records.where(possible)).where(f"problem IS NULL AND ({wanted})")
+    decoded = decode_envelopes(records.where(possible), tables)
+    return decoded.where(f"problem IS NULL AND ({wanted})")
 
 
 def _concerns(table: CapturedTable) -> str:

@@ -12,6 +12,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from sluiceway.functions import json_values as json
+from sluiceway.functions.arrays import let
 from sluiceway.functions.sql import identifier, identifiers, literal
 from sluiceway.functions.text import ascii_lower_case
 from sluiceway.functions.times import format_rfc3339, parse_rfc3339
@@ -96,7 +97,7 @@ def decode(records: DataFrame, payloads: Mapping[str, Payload]) -> DataFrame:
         for field in payload:
             if kinds.setdefault(field.column, field.kind) is not field.kind:
                 raise ValueError(f"the topics disagree on the type of column {field.column}")
-            for column, reading in _readings(field).items():
+            for column, reading in _readings(topic, field).items():
                 cases.setdefault(column, []).append(f"WHEN {literal(topic)} THEN {reading}")
     columns = [
         f"CASE topic {' '.join(branches)} END AS {identifier(column)}"
@@ -150,33 +151,75 @@ def encode(
 def _inspect(
     records: DataFrame, payloads: Mapping[str, Payload], columns: Sequence[str]
 ) -> DataFrame:
-    """Parse each value once, then derive its problem and the given payload columns."""
-    fields = [field for payload in payloads.values() for field in payload]
-    by_name = {field.name: field for field in fields}.values()
-    times = {field.name: field for field in fields if field.kind is Kind.TIME}.values()
-    parsed = (
-        records.selectExpr("*", f"{json.parse_strictly('record_value')} AS _json")
-        .selectExpr(
-            "*",
-            f"{json.members('_json')} AS _object",
-            f"transform(map_keys(_object), name -> {ascii_lower_case('name')}) AS _names",
-        )
-        .selectExpr("*", *(f"{_find(field)} AS {_step(field, 'json')}" for field in by_name))
-        .selectExpr(
-            "*",
-            *(f"{json.type_of(_step(f, 'json'))} AS {_step(f, 'type')}" for f in by_name),
-            *(f"{json.text_at(_step(f, 'json'))} AS {_step(f, 'text')}" for f in times),
-            *(f"{parse_rfc3339(_step(f, 'text'))} AS {_step(f, 'time')}" for f in times),
-        )
+    """Parse each value, then derive its problem and the given payload columns.
+
+    Most values are written plainly, and are read by ``from_json`` alone. Only the others are parsed
+    as a variant and checked field by field.
+    """
+    fields = {field.name: field for payload in payloads.values() for field in payload}.values()
+    is_plain = " OR ".join(f"{_plain(topic)} IS NOT NULL" for topic in payloads)
+    variant = f"if({is_plain}, parse_json('null'), {json.parse_strictly('record_value')})"
+    plain = [f"{_read_plain(topic, payload)} AS {_plain(topic)}" for topic, payload in payloads.items()]
+    parsed = records.selectExpr(
+        "*",
+        *plain,
+        f"{variant} AS _json",
+        f"{json.members('_json')} AS _object",
+        f"transform(map_keys(_object), name -> {ascii_lower_case('name')}) AS _names",
+        *(f"{_find(field)} AS {_member(field)}" for field in fields),
     )
+    times = [
+        step
+        for topic, payload in payloads.items()
+        for field in payload
+        if field.kind is Kind.TIME
+        for step in _time_steps(topic, field)
+    ]
     results = ", ".join([f"{_problem(payloads)} AS problem", *columns])
     # The generator keeps later filters on the results from repeating the parse.
-    return parsed.selectExpr(*identifiers(records.columns), f"inline(array(struct({results})))")
+    return parsed.selectExpr("*", *times).selectExpr(
+        *identifiers(records.columns), f"inline(array(struct({results})))"
+    )
+
+
+def _plain(topic: str) -> str:
+    """The working column with the fields of a plainly written value of ``topic``."""
+    return identifier(f"_plain {topic}")
+
+
+def _member(field: Field) -> str:
+    """The working column with ``field`` of any other value, as a variant."""
+    return identifier(f"_member {field.name}")
+
 
+def _time(topic: str, field: Field, form: str = "value") -> str:
+    """The working column with a time field's ``text`` or ``value``."""
+    return identifier(f"_time {form} {topic} {field.name}")
 
-def _step(field: Field, step: str) -> str:
-    """The name of the working column that holds one step of reading ``field``."""
-    return identifier(f"_{step}_{field.name}")
+
+def _read_plain(topic: str, payload: Payload) -> str:
+    """The fields of a value that encoding them gives back byte for byte, and is therefore sound."""
+    schema = ", ".join(f"{identifier(field.name)} {_wire_type(field)}" for field in payload)
+    fields = f"from_json(string(record_value), {literal(schema)})"
+    verified = let(fields, "fields", "if(to_json(fields) = string(record_value), fields, NULL)")
+    return f"if(topic = {literal(topic)}, {verified}, NULL)"
+
+
+def _wire_type(field: Field) -> str:
+    return "BIGINT" if field.kind is Kind.INTEGER else "STRING"
+
+
+def _wire_value(topic: str, field: Field) -> str:
+    checked = f"try_variant_get({_member(field)}, '$', '{_wire_type(field)}')"
+    return f"coalesce({_plain(topic)}.{identifier(field.name)}, {checked})"
+
+
+def _time_steps(topic: str, field: Field) -> list[str]:
+    text = _time(topic, field, "text")
+    return [
+        f"{_wire_value(topic, field)} AS {text}",
+        f"{parse_rfc3339(text)} AS {_time(topic, field)}",
+    ]
 
 
 def _find(field: Field) -> str:
@@ -187,7 +230,7 @@ def _find(field: Field) -> str:
 def _problem(payloads: Mapping[str, Payload]) -> str:
     known = " OR ".join(f"topic = {literal(topic)}" for topic in payloads)
     well_typed = " ".join(
-        f"WHEN {literal(topic)} THEN {' AND '.join(map(_is_valid, payload))}"
+        f"WHEN {literal(topic)} THEN {' AND '.join(_is_valid(topic, field) for field in payload)}"
         for topic, payload in payloads.items()
     )
     return f"""CASE
@@ -199,19 +242,20 @@ def _problem(payloads: Mapping[str, Payload]) -> str:
     END"""
 
 
-def _is_valid(field: Field) -> str:
-    found = _step(field, "type")
-    if field.kind is Kind.TIME:
-        return f"({found} = {json.NULL} OR {_step(field, 'time')} IS NOT NULL)"
-    return f"{found} IN ({json.NULL}, {json.TEXT if field.kind is Kind.TEXT else json.INTEGER})"
+def _is_valid(topic: str, field: Field) -> str:
+    well_typed = f"{json.type_of(_member(field))} IN ({json.NULL}, '{_wire_type(field)}')"
+    if field.kind is not Kind.TIME:
+        return well_typed
+    readable = f"{_time(topic, field, 'text')} IS NULL OR {_time(topic, field)} IS NOT NULL"
+    return f"{well_typed} AND ({readable})"
 
 
-def _readings(field: Field) -> dict[str, str]:
+def _readings(topic: str, field: Field) -> dict[str, str]:
     if field.kind is Kind.TIME:
-        return {field.column: _step(field, "time"), f"{field.column}_text": _step(field, "text")}
-    sql_type, absent = ("string", "''") if field.kind is Kind.TEXT else ("bigint", "0L")
-    value = f"try_variant_get({_step(field, 'json')}, '$', '{sql_type}')"
-    return {field.column: f"coalesce({value}, {absent})"}
+        text = _time(topic, field, "text")
+        return {field.column: _time(topic, field), f"{field.column}_text": text}
+    absent = "''" if field.kind is Kind.TEXT else "0L"
+    return {field.column: f"coalesce({_wire_value(topic, field)}, {absent})"}
 
 
 def _written(field: Field) -> str:

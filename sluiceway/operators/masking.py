@@ -58,14 +58,15 @@ class Dictionary:
 
     def _mark_inline(self, messages: DataFrame, text: str) -> DataFrame:
         """Add ``_marks``: per token its lookup form if that was banned, and otherwise null."""
-        buckets: list[dict[str, list[int]]] = [{} for _ in range(len(self._switches) + 1)]
+        size = 2 ** len(self._switches).bit_length()
+        buckets: list[dict[str, list[int]]] = [{} for _ in range(size)]
         for word, times in self._switches.items():
-            buckets[zlib.crc32(word.encode()) % len(buckets)][word] = times
+            buckets[zlib.crc32(word.encode()) & (size - 1)][word] = times
         # Spark searches a map entry by entry, hence many small maps instead of one.
         table = f"from_json({literal(json.dumps(buckets))}, 'ARRAY<MAP<STRING, ARRAY<BIGINT>>>')"
-        bucket = f"{table}[int(crc32(binary(form)) % {len(buckets)})]"
+        bucket = f"{table}[int(crc32(binary(form)) & {size - 1})]"
         passed = f"filter(try_element_at({bucket}, form), at -> at <= unix_micros(appended_at))"
-        mark = f"form -> if(array_size({passed}) % 2 = 1, form, NULL)"
+        mark = f"form -> if((array_size({passed}) & 1) = 1, form, NULL)"
         marks = f"transform({lookup_forms(text)}, {mark})"
         return messages.selectExpr("*", f"{once(marks)} AS _marks")
 

@@ -22,7 +22,10 @@ RULES_PER_PAGE = 100
 
 # The text in which a rename rule's pattern is searched; null for a sample without a value.
 _SAMPLE_TEXT = "concat(domain, '<', properties, '><>', attribute, ': ', value)"
-_PROPERTY_ENTRIES = "if(properties = '', array(), split(properties, ', '))"
+_CAPTURE = re.compile(r"(\$[1-9])")
+_ILLEGAL_IN_NAMES = "[^A-Za-z0-9_:]"
+# Any text within one entry of the properties, which are joined by comma and space.
+_WITHIN_ENTRY = "[^,]*(?:,(?! )[^,]*)*"
 
 
 @dataclass(frozen=True)
@@ -49,21 +52,44 @@ class Rule:
 
     def metric(self) -> str:
         """The struct that a rename rule makes of a sample that it matches."""
-        labels = []
-        for label in filter(None, self.labels or []):
-            name = _legal_name(self._filled(label.name))
-            name = f"lower({name})" if self.lower_labels else name
-            labels.append(f"struct({name} AS name, {self._filled(label.value)} AS value)")
         return f"""struct(
             {self.rule_id}L AS rule_id,
             {self._filled(self.metric_name)} AS name,
-            CAST(array({", ".join(labels)}) AS ARRAY<STRUCT<name: STRING, value: STRING>>) AS labels,
+            {self._label_text()} AS labels,
             {_double(self.fixed_value)} AS fixed_value,
             {_double(self.value_factor)} AS factor)"""
 
+    def _label_text(self) -> str:
+        """The ``name=value`` pairs by name. Empty ones are left out; of equal names the last wins."""
+        labels = [label for label in self.labels or [] if label and label.name and label.value]
+        if any(_CAPTURE.search(label.name) for label in labels):
+            return self._label_text_by_sample(labels)
+        by_name: dict[str, list[str]] = {}
+        for label in reversed(labels):
+            name = re.sub(_ILLEGAL_IN_NAMES, "_", label.name)
+            candidates = by_name.setdefault(name.lower() if self.lower_labels else name, [])
+            candidates.append(f"nullif({self._filled(label.value)}, '')")
+        pairs = [
+            f"concat('{name}=', coalesce({', '.join(candidates)}))"
+            for name, candidates in sorted(by_name.items())
+        ]
+        return f"concat_ws({', '.join([literal(','), *pairs])})"
+
+    def _label_text_by_sample(self, labels: Sequence[Row]) -> str:
+        """``_label_text`` for names that come from captures, and so must be sorted per sample."""
+        entries = []
+        for age, label in enumerate(reversed(labels)):
+            name = _legal_name(self._filled(label.name))
+            name = f"lower({name})" if self.lower_labels else name
+            value = self._filled(label.value)
+            entries.append(f"struct({name} AS name, {age} AS age, {value} AS value)")
+        present = f"filter(array({', '.join(entries)}), it -> it.name != '' AND it.value != '')"
+        pairs = f"transform({first_per_key(present, ['name'])}, it -> it.name || '=' || it.value)"
+        return f"array_join({pairs}, ',')"
+
     def _filled(self, template: str | None) -> str:
         """``template`` with ``$1`` to ``$9`` replaced by the captures of the leftmost match."""
-        pieces = re.split(r"(\$[1-9])", template or "")
+        pieces = _CAPTURE.split(template or "")
         if len(pieces) == 1:
             return literal(pieces[0])
         # Plain text is escaped, digits included, lest they lengthen a capture's number. The empty
@@ -78,7 +104,7 @@ def _double(value: float | None) -> str:
 
 
 def _legal_name(name: str) -> str:
-    return f"regexp_replace({name}, '[^A-Za-z0-9_:]', '_')"
+    return f"regexp_replace({name}, '{_ILLEGAL_IN_NAMES}', '_')"
 
 
 def _object_name_matches(pattern: str) -> str:
@@ -86,23 +112,20 @@ def _object_name_matches(pattern: str) -> str:
     domain, _, listed = pattern.partition(":")
     entries = listed.split(",") if listed else []
     wanted = [entry.partition("=") for entry in entries if entry != "*"]
-    tests = [f"domain LIKE {literal(_wildcards(domain))}"]
-    for name, _, value in wanted:
-        like = literal(f"{_escape_like(name)}={_wildcards(value)}")
-        tests.append(f"exists({_PROPERTY_ENTRIES}, entry -> entry LIKE {like})")
+    required = [
+        rf"(?=(?:.*, )?{re.escape(name)}={_wildcards(value, _WITHIN_ENTRY)}(?:, |\z))"
+        for name, _, value in wanted
+    ]
     if "*" not in entries:
-        names = f"CAST(array({literals(name for name, _, _ in wanted)}) AS ARRAY<STRING>)"
-        is_listed = f"entry -> array_contains({names}, substring_index(entry, '=', 1))"
-        tests.append(f"forall({_PROPERTY_ENTRIES}, {is_listed})")
-    return " AND ".join(tests)
-
-
-def _escape_like(text: str) -> str:
-    return re.sub(r"[\\%_]", r"\\\g<0>", text)
+        names = "|".join(re.escape(name) + "=" for name, _, _ in wanted)
+        required.append(rf"(?!(?:.*, )?(?!{names}))" if wanted else r"\z")
+    domain_pattern = literal(rf"(?s)\A{_wildcards(domain, '.*')}\z")
+    properties_pattern = literal(rf"(?s)\A{''.join(required)}")
+    return f"domain RLIKE {domain_pattern} AND properties RLIKE {properties_pattern}"
 
 
-def _wildcards(text: str) -> str:
-    return _escape_like(text).replace("*", "%")
+def _wildcards(text: str, any_text: str) -> str:
+    return any_text.join(map(re.escape, text.split("*")))
 
 
 def _page_after(rules: DataFrame, last_id: int | None, size: int) -> tuple[list[Rule], bool]:
@@ -161,14 +184,9 @@ def name_metrics(samples: DataFrame, rules: DataFrame, page_size: int = RULES_PE
         first = f"CASE WHEN _won IS NOT NULL THEN _won {' '.join(branches)} END"
         return _drop_excluded(rows, page).selectExpr("* EXCEPT (_won)", f"{once(first)} AS _won")
 
-    unmatched = """CAST(NULL AS STRUCT<rule_id: BIGINT, name: STRING,
-        labels: ARRAY<STRUCT<name: STRING, value: STRING>>, fixed_value: DOUBLE, factor: DOUBLE>)"""
+    unmatched = """CAST(NULL AS STRUCT<
+        rule_id BIGINT, name STRING, labels STRING, fixed_value DOUBLE, factor DOUBLE>)"""
     start = samples.distinct().selectExpr("*", f"{_SAMPLE_TEXT} AS _text", f"{unmatched} AS _won")
-    newest_first = """transform(
-        filter(_won.labels, label -> label.name != '' AND label.value != ''),
-        (label, place) -> struct(label.name AS name, -place AS age, label.value AS value))"""
-    pairs = f"""transform(
-        {first_per_key(newest_first, ["name"])}, label -> concat(label.name, '=', label.value))"""
     value = f"coalesce(_won.fixed_value, {numeric('value')}) * coalesce(_won.factor, 1)"
     return (
         _apply_by_page(start, rules, step, page_size)
@@ -178,7 +196,7 @@ def name_metrics(samples: DataFrame, rules: DataFrame, page_size: int = RULES_PE
             "ts",
             "_won.rule_id",
             f"lower({_legal_name('_won.name')}) AS metric",
-            f"array_join({pairs}, ',') AS labels",
+            "_won.labels",
             f"{once(value)} AS metric_value",
         )
         .where("metric_value IS NOT NULL")

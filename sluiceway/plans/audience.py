@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.operators import audience, block_risk, graphs
-from sluiceway.plans.inputs import read_blocks, read_messages, read_words
+from sluiceway.plans.inputs import read_blocks, read_message_texts, read_words
 from sluiceway.sources.folders import output_folder, save_table
 from sluiceway.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def active_users_approx(
 
 def frequent_tokens_approx(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Find the most frequent words, which would mask too much if they were banned."""
-    return audience.frequent_tokens(read_table(spark, data_dir, "chat_messages"), share)
+    return audience.frequent_tokens(read_message_texts(spark, data_dir), share)
 
 
 def chat_circles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def block_risk_model(
     Saves the fitted model to ``model``, and returns each sender's risk beside what then happened.
     """
     model, scores = block_risk.train_and_score(
-        read_messages(spark, data_dir),
+        read_message_texts(spark, data_dir),
         read_blocks(spark, data_dir),
         read_words(spark, data_dir),
         cutoff,

@@ -5,22 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.concurrency import run_together
-from sluiceway.functions.json_values import integer_at
 from sluiceway.functions.sql import literal
 from sluiceway.functions.times import utc_time, wall_time_from_millis
 from sluiceway.operators import change_audits, changes, codec, replicas
 from sluiceway.operators.changes import ORDERS, PAYMENTS, USERS, CapturedTable
-from sluiceway.plans.inputs import SNAPSHOTS, read_snapshot
+from sluiceway.plans.inputs import SNAPSHOTS, read_encoded, read_snapshot
 from sluiceway.sources.change_feed import ChangeFeed
 from sluiceway.sources.folders import materialize, output_folder, save_table, write_table
-from sluiceway.sources.tables import COORDINATES, read_table
+from sluiceway.sources.tables import COORDINATES
 
 TOPIC_PREFIX = "postgres-cdc"
 
-_COLUMN_TYPES = {**USERS.columns, **ORDERS.columns, **PAYMENTS.columns}
-_ROW_MILLIS = (
-    f"coalesce({integer_at('after', '$.created_at')}, {integer_at('after', '$.order_date')})"
-)
+_TABLES = (USERS, ORDERS, PAYMENTS)
+_COLUMN_TYPES = {name: kind for table in _TABLES for name, kind in table.columns.items()}
+_ROW_MILLIS = "coalesce(after.created_at, after.order_date)"
 
 
 def change_capture_publish(
@@ -49,7 +47,8 @@ def change_capture_publish(
         lambda: feed.publish(sources, records),
         lambda: write_table(damaged, f"{folder}/quarantine"),
     )
-    return codec.accepted(changes.decode_envelopes(feed.records(), lowest_lsn=0)).selectExpr(
+    published = changes.decode_envelopes(feed.records(), _TABLES, lowest_lsn=0)
+    return codec.accepted(published).selectExpr(
         "topic",
         "row_id",
         "lsn",
@@ -65,7 +64,7 @@ def decode_changes(spark: SparkSession, data_dir: str, output_dir: str | None =
     One pass writes ``records/status=decoded`` and, with their bytes and the reason, the records
     without a change event to ``records/status=quarantined``.
     """
-    typed = changes.decode_envelopes(_records(spark, data_dir)).selectExpr(
+    typed = changes.decode_envelopes(_records(spark, data_dir), _TABLES).selectExpr(
         *COORDINATES,
         changes.QUALIFIED_NAME,
         "op",
@@ -184,7 +183,7 @@ def change_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "change_records")
+    return read_encoded(spark, data_dir, "change_records")
 
 
 def _history(spark: SparkSession, data_dir: str, table: CapturedTable) -> DataFrame:

@@ -104,7 +104,8 @@ def moderate_fixed_rules_stream(
     moderator = FixedRulesModerator(
         spark, backfill.locations, read_blocks(spark, data_dir), read_words(spark, data_dir)
     )
-    backfill.run(moderator, read_table(spark, data_dir, "chat_messages"), newest_first=True)
+    messages = read_table(spark, data_dir, "chat_messages", spread_by="log_offset")
+    backfill.run(moderator, messages, newest_first=True)
     return moderator.delivered.read().selectExpr(
         "partition_no", "log_offset", "record_key", "id", "sender", "content"
     )

@@ -142,7 +142,7 @@ def under_replication_episodes(
 def _reports(spark: SparkSession, data_dir: str, text_files: bool) -> DataFrame:
     if text_files:
         return read_report_files(spark, data_dir)
-    return read_table(spark, data_dir, "admin_reports")
+    return read_table(spark, data_dir, "admin_reports", spread_by="report_id")
 
 
 def _stored_descriptions(reports: DataFrame) -> DataFrame:

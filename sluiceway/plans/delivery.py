@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.operators import codec, delivery
+from sluiceway.plans.inputs import read_encoded
 from sluiceway.sources.tables import read_table
 
 
@@ -28,7 +29,7 @@ def delivery_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def producer_runs(spark: SparkSession, data_dir: str, topic: str = codec.EVENT_TOPIC) -> DataFrame:
     """Find each event producer's restarts from its ids, and count lost and resent events."""
-    decoded = codec.decode_topic(read_table(spark, data_dir, "topic_records"), topic, codec.EVENT)
+    decoded = codec.decode_topic(read_encoded(spark, data_dir), topic, codec.EVENT)
     return delivery.producer_runs(codec.accepted(decoded))
 
 

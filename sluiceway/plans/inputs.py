@@ -17,6 +17,16 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_messages(read_table(spark, data_dir, "chat_messages"))
 
 
+def read_message_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_messages`` for jobs that work through the texts before any shuffle."""
+    return clean_messages(read_table(spark, data_dir, "chat_messages", spread_by="log_offset"))
+
+
+def read_encoded(spark: SparkSession, data_dir: str, table: str = "topic_records") -> DataFrame:
+    """A table of raw records, for jobs that decode their values."""
+    return read_table(spark, data_dir, table, spread_by="log_offset")
+
+
 def read_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored block commands."""
     return block_commands(read_table(spark, data_dir, "block_actions"))

@@ -16,28 +16,26 @@ def metrics_export(
 
     The rule table is read from ``rules_dir``, by default from beside the samples.
     """
-    named = metric_rules.name_metrics(
-        _samples(spark, data_dir), _rules(spark, rules_dir or data_dir)
-    )
+    named = metric_rules.name_metrics(*_samples_and_rules(spark, data_dir, rules_dir))
     return save_table(named, f"{output_folder(spark, output_dir, 'metrics-export')}/metrics")
 
 
 def exclude_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the samples whose object name matches an exclusion and keep the rest unchanged."""
-    kept = metric_rules.exclude_samples(_samples(spark, data_dir), _rules(spark, data_dir))
+    kept = metric_rules.exclude_samples(*_samples_and_rules(spark, data_dir))
     return kept.selectExpr(*SERIES, "ts", "value")
 
 
 def metric_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which rules carry the load, which earlier ones shadow, and which never match."""
-    return metric_rules.rule_coverage(_samples(spark, data_dir), _rules(spark, data_dir))
+    return metric_rules.rule_coverage(*_samples_and_rules(spark, data_dir))
 
 
 def metric_rollups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seconds: int = 5 * MINUTE
 ) -> DataFrame:
     """Downsample the named metrics for long-term storage, and write ``rollups`` by day."""
-    named = metric_rules.name_metrics(_samples(spark, data_dir), _rules(spark, data_dir))
+    named = metric_rules.name_metrics(*_samples_and_rules(spark, data_dir))
     by_day = metric_series.rollups(named, seconds).selectExpr(
         "*", f"{utc_day('interval_start')} AS day"
     )
@@ -99,5 +97,10 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_samples")
 
 
-def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_rules")
+def _samples_and_rules(
+    spark: SparkSession, data_dir: str, rules_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    return (
+        read_table(spark, data_dir, "metric_samples", spread_by="ts"),
+        read_table(spark, rules_dir or data_dir, "metric_rules"),
+    )

@@ -8,9 +8,15 @@ from sluiceway.operators import moderation_reports as reports
 from sluiceway.operators.codec import CHAT_TOPICS, ChatTopics
 from sluiceway.operators.masking import Dictionary
 from sluiceway.operators.records import PARTITION, of_topics
-from sluiceway.plans.inputs import read_blocks, read_messages, read_verdicts, read_words
+from sluiceway.plans.inputs import (
+    read_blocks,
+    read_encoded,
+    read_message_texts,
+    read_messages,
+    read_verdicts,
+    read_words,
+)
 from sluiceway.sources.folders import output_folder, save_table, write_table
-from sluiceway.sources.tables import read_table
 
 
 def moderate_history(
@@ -40,7 +46,7 @@ def moderation_catch_up(
     seeded.
     """
     folder = output_folder(spark, output_dir, "moderation-catch-up")
-    backlog = of_topics(read_table(spark, data_dir, "topic_records"), list(topics.inputs))
+    backlog = of_topics(read_encoded(spark, data_dir), list(topics.inputs))
     with cached(codec.decode(backlog, topics.inputs)) as decoded:
         blocks = commands.standing(read_blocks(spark, data_dir)).unionByName(
             commands.block_commands(codec.accepted(decoded, topics.blocks))
@@ -92,7 +98,7 @@ def blocked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_words_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star out today's banned words in every stored message."""
     dictionary = Dictionary(commands.standing(read_words(spark, data_dir)))
-    return dictionary.mask(read_messages(spark, data_dir)).selectExpr(
+    return dictionary.mask(read_message_texts(spark, data_dir)).selectExpr(
         "partition_no", "log_offset", "masked AS content", "bigint(size(hit_words)) AS hits"
     )
 
@@ -139,7 +145,7 @@ def inbox_latest(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
 
 def mask_evasions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find spellings that slip past masking, such as a banned word in brackets or split by dots."""
-    return reports.evasions(read_messages(spark, data_dir), read_words(spark, data_dir))
+    return reports.evasions(read_message_texts(spark, data_dir), read_words(spark, data_dir))
 
 
 def banned_word_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from sluiceway.functions.times import wall_time_instant
 from sluiceway.operators import codec, records
 from sluiceway.operators.codec import CHAT_TOPICS, EVENT_TOPIC, KNOWN_TOPICS, ChatTopics
 from sluiceway.operators.records import AS_HEX, PARTITION, SOURCE_COORDINATES
+from sluiceway.plans.inputs import read_encoded
 from sluiceway.sources.folders import materialize, output_folder, save_table, write_table
 from sluiceway.sources.tables import COORDINATES, read_table
 from sluiceway.sources.text_files import read_line_files, write_text
@@ -60,7 +61,7 @@ def event_publish(
     partitions: int = 3,
 ) -> DataFrame:
     """Publish the application table to ``topics`` as JSON events, and decode what was written."""
-    events = read_table(spark, data_dir, "events").selectExpr(
+    events = read_table(spark, data_dir, "events", spread_by="event_id").selectExpr(
         "event_id AS id",
         "props AS content",
         f"{wall_time_instant('ts')} AS event_time",
@@ -125,8 +126,7 @@ def message_feed_export(
 ) -> DataFrame:
     """Write a topic of chat messages to ``feed`` as readable text; bad records to ``quarantine``."""
     decoded = materialize(
-        codec.decode_topic(read_table(spark, data_dir, "topic_records"), topic, codec.MESSAGE),
-        "decoded-messages",
+        codec.decode_topic(read_encoded(spark, data_dir), topic, codec.MESSAGE), "decoded-messages"
     )
     entries = codec.accepted(decoded).selectExpr(
         "partition_no", "log_offset", f"{MESSAGE_ENTRY} AS entry"
@@ -147,7 +147,7 @@ def decode_chat_records(
     topics: ChatTopics = CHAT_TOPICS,
 ) -> DataFrame:
     """Turn the three raw chat topics into typed tables, ``tables/topic=<name>``, in one pass."""
-    raw = records.of_topics(read_table(spark, data_dir, "topic_records"), list(topics.inputs))
+    raw = records.of_topics(read_encoded(spark, data_dir), list(topics.inputs))
     typed = codec.accepted(codec.decode(raw, topics.inputs)).selectExpr(
         *COORDINATES,
         _KEY_AS_TEXT,
@@ -169,7 +169,7 @@ def quarantine_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Set every undecodable record aside in ``quarantine``, by topic, with its bytes and why."""
-    diagnosed = codec.diagnose(read_table(spark, data_dir, "topic_records"), KNOWN_TOPICS)
+    diagnosed = codec.diagnose(read_encoded(spark, data_dir), KNOWN_TOPICS)
     folder = output_folder(spark, output_dir, "quarantine-records")
     stored = save_table(codec.rejected(diagnosed), f"{folder}/quarantine", ["topic"])
     return stored.selectExpr(*COORDINATES, "reason", *AS_HEX)

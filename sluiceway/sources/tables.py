@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.sources.folders import FileSystem
+
+_INPUT_SPLIT_BYTES = 128 * 2**20
+_LEAST_BYTES_PER_TASK = 64 * 2**10
+
 _LOG = "log_offset BIGINT, partition_no INT, appended_at TIMESTAMP"
 
 RECORD_SCHEMA = f"topic STRING, {_LOG}, record_key BINARY, record_value BINARY"
@@ -45,9 +50,22 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` from ``<data_dir>/<name>.parquet``, which is a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
+) -> DataFrame:
+    """The table ``name`` from ``<data_dir>/<name>.parquet``, which is a file or a folder.
+
+    Jobs with much work per row name a column to ``spread_by``. A table no larger than one input
+    split, which a single task might otherwise read alone, is then dealt out over the cores. Larger
+    tables are never shuffled for this.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if spread_by is None:
+        return rows
+    size = FileSystem(spark, path).size(path)
+    tasks = min(size // _LEAST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, spread_by) if tasks > 1 and size <= _INPUT_SPLIT_BYTES else rows
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

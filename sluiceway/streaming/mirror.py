@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.concurrency import run_together
 from sluiceway.functions import json_values as json
+from sluiceway.functions.arrays import let
 from sluiceway.functions.sql import identifier, literal
 from sluiceway.functions.times import wall_time_from_millis
 from sluiceway.operators import changes, codec
@@ -59,7 +60,13 @@ class TableMirror(MicroBatchJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return changes.decode_envelopes(stream, with_declared_columns=True)
+        whole_row = let(
+            json.parse_strictly("record_value"),
+            "value",
+            f"coalesce({json.member('value', '$.payload.after')}, {json.member('value', '$.after')})",
+        )
+        decoded = changes.decode_envelopes(stream, with_declared_columns=True)
+        return decoded.withColumn("after", F.expr(f"if(op = 'd', NULL, {whole_row})"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = codec.accepted(batch)
