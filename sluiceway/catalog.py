@@ -1,10 +1,14 @@
-"""The runnable jobs, by name."""
+"""The runnable jobs and streaming services, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.operators.changes import ORDERS, PAYMENTS, USERS
+from sluiceway.operators.codec import CHAT_TOPICS, EVENT_TOPIC, KNOWN_TOPICS
 from sluiceway.plans import (
     audience,
     change_streams,
@@ -18,6 +22,13 @@ from sluiceway.plans import (
     moderation,
     records,
 )
+from sluiceway.streaming.job import Locations, StreamingJob
+from sluiceway.streaming.lists import BLOCKS, WORDS, ListManager
+from sluiceway.streaming.mirror import TableMirror
+from sluiceway.streaming.moderation import ModerationService, UnorderedModerationService
+from sluiceway.streaming.readers import EventReader, GroupedEventReader
+from sluiceway.streaming.records import EventCounter, RecordPrinter, RedeliveryFilter
+from sluiceway.streaming.replicas import OrderTotals, ReplicaSync, TableAppender
 
 Job = Callable[..., DataFrame]
 
@@ -46,3 +57,34 @@ def jobs() -> dict[str, Job]:
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+@dataclass(frozen=True)
+class Service:
+    """A streaming job on raw records, and the topics that it reads."""
+
+    topics: Sequence[str]
+    make: Callable[[SparkSession, Locations], StreamingJob]
+
+
+_SHOP_TOPICS = [USERS.topic(), ORDERS.topic()]
+
+SERVICES = {
+    "moderation": Service(list(CHAT_TOPICS.inputs), ModerationService),
+    "unordered-moderation": Service(list(CHAT_TOPICS.inputs), UnorderedModerationService),
+    "block-manager": Service(
+        [CHAT_TOPICS.blocks], partial(ListManager, kind=BLOCKS, topic=CHAT_TOPICS.blocks)
+    ),
+    "word-manager": Service(
+        [CHAT_TOPICS.words], partial(ListManager, kind=WORDS, topic=CHAT_TOPICS.words)
+    ),
+    "event-reader": Service([EVENT_TOPIC], EventReader),
+    "grouped-event-reader": Service([EVENT_TOPIC], GroupedEventReader),
+    "event-counter": Service([EVENT_TOPIC], EventCounter),
+    "redelivery-filter": Service(list(KNOWN_TOPICS), RedeliveryFilter),
+    "change-printer": Service(_SHOP_TOPICS, partial(RecordPrinter, topics=_SHOP_TOPICS)),
+    "replica-sync": Service(_SHOP_TOPICS, partial(ReplicaSync, tables=[USERS, ORDERS])),
+    "order-totals": Service([ORDERS.topic()], OrderTotals),
+    "payment-appender": Service([PAYMENTS.topic()], partial(TableAppender, table=PAYMENTS)),
+    "table-mirror": Service([*_SHOP_TOPICS, PAYMENTS.topic()], TableMirror),
+}

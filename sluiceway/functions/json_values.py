@@ -30,17 +30,19 @@ def read_strictly(data: str, schema: str) -> str:
 
     Members are typed as by ``from_json``, which is several times faster than picking them from a
     variant. It flags a mistyped member just as it does bad syntax, so only the values that it
-    flags are parsed again, to tell the two apart.
+    flags are parsed again, to tell the two apart. The text is sealed as in ``parse_strictly``.
     """
     text = f"CAST({data} AS STRING)"
     seal = f"xxhash64({text})"
     sealed = f"""from_json(
-        concat('{{"value":', try_validate_utf8({text}), ',"seal":', {seal}, '}}'),
-        {literal(f"value STRUCT<{schema}>, seal BIGINT, flaw STRING")},
+        concat('{{"items":[{{"_seal":', {seal}, '}},', try_validate_utf8({text}),
+               ',{{"_seal":', {seal}, '}}]}}'),
+        {literal(f"items ARRAY<STRUCT<{schema}, _seal BIGINT>>, flaw STRING")},
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
             'columnNameOfCorruptRecord', 'flaw'))"""
-    intact = f"read.flaw IS NULL AND read.seal = {seal} OR {parse_strictly(data)} IS NOT NULL"
-    return let(sealed, "read", f"if({intact}, read.value, NULL)")
+    intact = f"""read.flaw IS NULL AND get(read.items, 0)._seal = {seal}
+        AND get(read.items, 2)._seal = {seal} OR {parse_strictly(data)} IS NOT NULL"""
+    return let(sealed, "read", f"if({intact}, get(read.items, 1), NULL)")
 
 
 def member(value: str, path: str) -> str:

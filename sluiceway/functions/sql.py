@@ -15,7 +15,9 @@ def literals(texts: Iterable[str]) -> str:
 
 
 def identifier(name: str) -> str:
-    """``name`` as a column name, whatever characters it holds."""
+    """``name`` as a quoted column name."""
+    if "${" in name:
+        raise ValueError(f"Spark would substitute a variable in the column name {name!r}")
     return "`" + name.replace("`", "``") + "`"
 
 

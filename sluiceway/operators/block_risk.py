@@ -77,7 +77,7 @@ def _sender_counts(
         .agg(
             *per_period(
                 "count_if({within}) AS {period}_messages",
-                "count_if({within} AND size(hit_words) > 0) AS {period}_offences",
+                "count_if({within} AND hits > 0) AS {period}_offences",
             )
         )
         .groupBy("sender")

@@ -20,6 +20,8 @@ from sluiceway.operators.keyed import first_by_key
 from sluiceway.operators.ordered import Ordering, magnitude_span
 from sluiceway.sources.tables import LOG_ORDER, no_rows
 
+TOPIC_PREFIX = "postgres-cdc"
+
 SOURCE_TABLE = ("schema_name", "table_name")
 QUALIFIED_NAME = "concat(schema_name, '.', table_name) AS source_table"
 # The first event in this order decides what its row holds.
@@ -74,6 +76,10 @@ class CapturedTable:
         """``<schema>.<table>``."""
         return f"{self.schema}.{self.name}"
 
+    def topic(self, prefix: str = TOPIC_PREFIX) -> str:
+        """The topic that carries this table's changes."""
+        return f"{prefix}.{self.qualified_name}"
+
     @property
     def event_schema(self) -> str:
         """The schema of this table's typed events."""
@@ -256,7 +262,7 @@ def encode_envelopes(events: DataFrame, table: CapturedTable, topic_prefix: str)
         op,
         unix_millis(appended_at) AS ts_ms)"""
     return events.selectExpr(
-        f"{literal(f'{topic_prefix}.{table.qualified_name}')} AS topic",
+        f"{literal(table.topic(topic_prefix))} AS topic",
         "binary(to_json(struct(id))) AS record_key",
         f"binary(to_json({envelope}, map('ignoreNullFields', 'false'))) AS record_value",
         "id AS row_id",

@@ -184,17 +184,17 @@ def _inspect(
 
 def _plain(topic: str) -> str:
     """The working column with the fields of a plainly written value of ``topic``."""
-    return identifier(f"_plain {topic}")
+    return f"_plain_{topic.encode().hex()}"
 
 
 def _member(field: Field) -> str:
     """The working column with ``field`` of any other value, as a variant."""
-    return identifier(f"_member {field.name}")
+    return identifier(f"_member_{field.name}")
 
 
 def _time(topic: str, field: Field, form: str = "value") -> str:
     """The working column with a time field's ``text`` or ``value``."""
-    return identifier(f"_time {form} {topic} {field.name}")
+    return identifier(f"_time_{form}_{topic.encode().hex()}_{field.name}")
 
 
 def _read_plain(topic: str, payload: Payload) -> str:

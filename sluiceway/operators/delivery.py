@@ -118,6 +118,30 @@ def hourly_backlog(records: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
+def handovers(receipts: DataFrame) -> DataFrame:
+    """Each moment at which another of a reader's processes took over a partition.
+
+    ``rewound`` says how many offsets the new process went back behind the last one handled before
+    it. Receipts without a process are ignored.
+    """
+    named = receipts.where("member_id IS NOT NULL")
+    order = ["handled_at", "log_offset", "member_id"]
+    compared = scan(
+        named,
+        Ordering(READER_PARTITION, order, time_span("handled_at")),
+        old=previous("struct(member_id, handled_at, log_offset)"),
+    )
+    return compared.where("old.member_id != member_id").selectExpr(
+        *READER_PARTITION,
+        "handled_at AS taken_at",
+        "old.member_id AS old_member",
+        "member_id AS new_member",
+        "log_offset AS resumed_offset",
+        "greatest(old.log_offset + 1 - log_offset, 0) AS rewound",
+        f"{micros_between('old.handled_at', 'handled_at')} / 1000 AS pause_ms",
+    )
+
+
 def latency_quantiles(records: DataFrame, receipts: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Delay from append to first handling per reader and hour, within 1/``accuracy`` in rank."""
     handled = receipts.groupBy("reader", *COORDINATES).agg(F.expr("min(handled_at) AS handled_at"))

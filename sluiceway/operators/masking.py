@@ -41,11 +41,11 @@ class Dictionary:
         return self._switches is not None
 
     def mask(self, messages: DataFrame, text: str = "content") -> DataFrame:
-        """Add ``masked``, the expression ``text`` with its hits starred out, and ``hit_words``.
+        """Add ``masked``: the expression ``text`` with its banned words starred out.
 
-        ``hit_words`` holds the lookup form of every masked token. A text with a hit is rejoined
-        with single spaces; any other is untouched. Messages need ``appended_at`` and unique
-        coordinates.
+        ``hit_words`` holds the lookup form of every masked token, and ``hits`` their number. A text
+        with a hit is rejoined with single spaces; any other is untouched. Messages need
+        ``appended_at`` and unique coordinates.
         """
         mark = self._mark_inline if self.is_inline else self._mark_by_join
         starred = f"(token, hit) -> if(hit IS NULL, token, {stars('token')})"
@@ -53,7 +53,8 @@ class Dictionary:
         return mark(messages, text).selectExpr(
             "* EXCEPT (_marks)",
             "coalesce(array_compact(_marks), array()) AS hit_words",
-            f"if(size(hit_words) = 0, {text}, {rejoined}) AS masked",
+            "bigint(size(hit_words)) AS hits",
+            f"if(hits = 0, {text}, {rejoined}) AS masked",
         )
 
     def _mark_inline(self, messages: DataFrame, text: str) -> DataFrame:

@@ -15,7 +15,7 @@ def weighted_medians(histogram: DataFrame, keys: Sequence[str], value: str) -> D
     all of a key's values in one task's memory; here they are ranked span by span.
     """
     ranked = scan(
-        histogram.select(*keys, value, "weight"),
+        histogram.groupBy(*keys, value).agg(F.expr("sum(weight) AS weight")),
         Ordering(keys, [value], magnitude_span(value)),
         up_to=running_sum("weight"),
         onward=remaining_sum("weight"),

@@ -66,7 +66,6 @@ def moderate(messages: DataFrame, blocks: DataFrame, dictionary: Dictionary) ->
     masked = dictionary.mask(with_dropped(messages, blocks), "if(dropped, NULL, content)")
     return masked.selectExpr(
         "*",
-        "bigint(size(hit_words)) AS hits",
         "CASE WHEN dropped THEN 'dropped' WHEN hits > 0 THEN 'masked' ELSE 'clean' END AS outcome",
     )
 

@@ -68,7 +68,7 @@ def remoderation_differences(messages: DataFrame, blocks: DataFrame, words: Data
     """The messages whose delivered text differs between the rules of their time and today's."""
     judged = lookup_join(with_dropped(messages, blocks), blocked_pairs(blocks), PAIR, "left")
     then = Dictionary(words).mask(judged, "if(dropped, NULL, content)")
-    then = then.selectExpr("* EXCEPT (masked, hit_words)", f"{once('masked')} AS content_then")
+    then = then.selectExpr(*judged.columns, f"{once('masked')} AS content_then")
     now = Dictionary(standing(words)).mask(then, "if(blocked_at IS NULL, content, NULL)")
     both = now.selectExpr("*", f"{once('masked')} AS content_now")
     return both.where("content_then IS DISTINCT FROM content_now").selectExpr(

@@ -26,7 +26,7 @@ class Ordering:
     """Rows with equal ``keys`` form one sequence, sorted by the ``order`` columns, nulls first.
 
     ``span`` is an expression that never decreases along that order. It decides how the work is
-    divided and has no effect on results.
+    divided and has no effect on results. As in a window, rows that tie come in any order.
     """
 
     keys: Sequence[str]

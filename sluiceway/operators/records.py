@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sluiceway.functions.sql import literal, literals
 from sluiceway.operators.keyed import first_by_key, top_per_key
@@ -122,6 +123,28 @@ def first_copies(records: DataFrame) -> DataFrame:
     )
 
 
+def key_placement(records: DataFrame) -> DataFrame:
+    """Per topic, how its keys lie in its partitions.
+
+    A topic keeps order only within a partition, so the records of ``scattered_keys`` have none
+    among them. ``busiest_key_share`` is the least share of the keyed records that one partition
+    must carry if keys are kept together. Records without a key are only counted.
+    """
+    keys = records.groupBy("topic", "record_key").agg(
+        F.expr("count(*) AS uses"),
+        F.expr("min(partition_no) != max(partition_no) AND record_key IS NOT NULL AS scattered"),
+    )
+    keyed_uses = "if(record_key IS NULL, 0, uses)"
+    return keys.groupBy("topic").agg(
+        F.expr("sum(uses) AS records"),
+        F.expr(f"sum(uses - {keyed_uses}) AS unkeyed_records"),
+        F.expr("count(record_key) AS record_keys"),
+        F.expr("count_if(scattered) AS scattered_keys"),
+        F.expr("sum(if(scattered, uses, 0)) AS scattered_records"),
+        F.expr(f"try_divide(max({keyed_uses}), sum({keyed_uses})) AS busiest_key_share"),
+    )
+
+
 def split_keyed_lines(lines: DataFrame, separator: str = ":") -> DataFrame:
     """Split each ``line`` at its first separator into ``record_key`` and ``record_value``.
 

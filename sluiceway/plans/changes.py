@@ -8,14 +8,12 @@ from sluiceway.concurrency import run_together
 from sluiceway.functions.sql import literal
 from sluiceway.functions.times import utc_time, wall_time_from_millis
 from sluiceway.operators import change_audits, changes, codec, replicas
-from sluiceway.operators.changes import ORDERS, PAYMENTS, USERS, CapturedTable
+from sluiceway.operators.changes import ORDERS, PAYMENTS, TOPIC_PREFIX, USERS, CapturedTable
 from sluiceway.plans.inputs import SNAPSHOTS, read_encoded, read_snapshot
 from sluiceway.sources.change_feed import ChangeFeed
 from sluiceway.sources.folders import materialize, output_folder, save_table, write_table
 from sluiceway.sources.tables import COORDINATES
 
-TOPIC_PREFIX = "postgres-cdc"
-
 _TABLES = (USERS, ORDERS, PAYMENTS)
 _COLUMN_TYPES = {name: kind for table in _TABLES for name, kind in table.columns.items()}
 _ROW_MILLIS = "coalesce(after.created_at, after.order_date)"

@@ -22,6 +22,11 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.hourly_backlog(*_records_and_receipts(spark, data_dir))
 
 
+def reader_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each restart or rebalance of a reader cost: its pause and the offsets reread."""
+    return delivery.handovers(read_table(spark, data_dir, "consumer_receipts"))
+
+
 def delivery_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail delay from append to handling, per reader and hour."""
     return delivery.latency_quantiles(*_records_and_receipts(spark, data_dir))

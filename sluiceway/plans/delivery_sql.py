@@ -49,6 +49,17 @@ CONSUMER_LAG_HISTORY = f"""WITH
                    AND (next_offset IS NULL OR log_offset >= next_offset)) AS backlog
     FROM positions p"""
 
+READER_HANDOVERS = """
+    SELECT reader, topic, partition_no, handled_at AS taken_at,
+        lag(member_id) OVER along AS old_member, member_id AS new_member,
+        log_offset AS resumed_offset,
+        greatest(lag(log_offset) OVER along + 1 - log_offset, 0) AS rewound,
+        (epoch_us(handled_at) - epoch_us(lag(handled_at) OVER along)) / 1000 AS pause_ms
+    FROM consumer_receipts WHERE member_id NOT NULL
+    WINDOW along AS (
+        PARTITION BY reader, topic, partition_no ORDER BY handled_at, log_offset, member_id)
+    QUALIFY old_member != new_member"""
+
 PRODUCER_RUNS = f"""WITH {DECODED_TOPICS},
     starts AS (
         SELECT source, event_time, id, count(*) AS records,

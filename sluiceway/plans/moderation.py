@@ -18,6 +18,8 @@ from sluiceway.plans.inputs import (
 )
 from sluiceway.sources.folders import output_folder, save_table, write_table
 
+_MASKED_TEXT = ("partition_no", "log_offset", "masked AS content", "hits")
+
 
 def moderate_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -81,6 +83,12 @@ def drop_blocked_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return moderation.drop_blocked(read_messages(spark, data_dir), pairs).drop("appended_at")
 
 
+def drop_blocked_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep, unmasked, the messages whose recipient did not block the sender when they arrived."""
+    judged = moderation.with_dropped(read_messages(spark, data_dir), read_blocks(spark, data_dir))
+    return judged.where("NOT dropped").drop("appended_at", "dropped")
+
+
 def blocked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored messages that today's block lists hide, with the time of each block."""
     pairs = moderation.blocked_pairs(read_blocks(spark, data_dir))
@@ -98,9 +106,13 @@ def blocked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_words_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star out today's banned words in every stored message."""
     dictionary = Dictionary(commands.standing(read_words(spark, data_dir)))
-    return dictionary.mask(read_message_texts(spark, data_dir)).selectExpr(
-        "partition_no", "log_offset", "masked AS content", "bigint(size(hit_words)) AS hits"
-    )
+    return dictionary.mask(read_message_texts(spark, data_dir)).selectExpr(*_MASKED_TEXT)
+
+
+def mask_words_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star out in every stored message, blocked or not, the words banned when it arrived."""
+    dictionary = Dictionary(read_words(spark, data_dir))
+    return dictionary.mask(read_message_texts(spark, data_dir)).selectExpr(*_MASKED_TEXT)
 
 
 def masking_audit(spark: SparkSession, data_dir: str) -> DataFrame:

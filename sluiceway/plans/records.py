@@ -200,6 +200,11 @@ def count_batches(spark: SparkSession, data_dir: str, size: int = 10) -> DataFra
     return records.group_by_count(coordinates, size)
 
 
+def key_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each topic keeps a key's records in one partition, as folding by key assumes."""
+    return records.key_placement(read_table(spark, data_dir, "topic_records"))
+
+
 def drop_redeliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -50,6 +50,17 @@ COUNT_BATCHES = """
     FROM (SELECT *, row_number() OVER (PARTITION BY topic, partition_no ORDER BY log_offset) - 1 AS n
           FROM topic_records)"""
 
+KEY_PLACEMENT_AUDIT = """
+    SELECT topic, count(*) AS records, count(*) - count(record_key) AS unkeyed_records,
+        count(DISTINCT record_key) AS record_keys,
+        count(DISTINCT record_key) FILTER (places > 1) AS scattered_keys,
+        count(record_key) FILTER (places > 1) AS scattered_records,
+        max(uses) / nullif(count(record_key), 0) AS busiest_key_share
+    FROM (SELECT *, count(DISTINCT partition_no) OVER same AS places,
+              count(record_key) OVER same AS uses
+          FROM topic_records WINDOW same AS (PARTITION BY topic, record_key))
+    GROUP BY topic"""
+
 DROP_REDELIVERIES = """
     SELECT topic, partition_no, log_offset, appended_at, count(*) OVER same AS copies,
         max(appended_at) OVER same AS last_appended_at

@@ -42,7 +42,7 @@ class ChangeFeed:
         published = self._batches.read(earlier)
         partitions, outgoing = {}, []
         for table, rows in tables:
-            topic = f"{self._prefix}.{table.qualified_name}"
+            topic = table.topic(self._prefix)
             events = distinct_changes(table_events(records, table)).drop("copies")
             if not earlier or of_topics(published, [topic]).isEmpty():
                 events = snapshot_events(rows, table).unionByName(events)

@@ -55,9 +55,9 @@ def read_table(
 ) -> DataFrame:
     """The table ``name`` from ``<data_dir>/<name>.parquet``, which is a file or a folder.
 
-    Jobs with much work per row name a column to ``spread_by``. A table no larger than one input
-    split, which a single task might otherwise read alone, is then dealt out over the cores. Larger
-    tables are never shuffled for this.
+    Jobs with much work per row name a column to ``spread_by``. A table in few files and no larger
+    than one input split, which a single task might read alone, is then dealt out over the cores.
+    Larger tables are never shuffled for this.
     """
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -65,7 +65,9 @@ def read_table(
         return rows
     size = FileSystem(spark, path).size(path)
     tasks = min(size // _LEAST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, spread_by) if tasks > 1 and size <= _INPUT_SPLIT_BYTES else rows
+    if size > _INPUT_SPLIT_BYTES or tasks <= max(len(rows.inputFiles()), 1):
+        return rows
+    return rows.repartition(tasks, spread_by)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

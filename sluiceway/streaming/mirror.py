@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluiceway.concurrency import run_together
 from sluiceway.functions import json_values as json
 from sluiceway.functions.arrays import let
-from sluiceway.functions.sql import identifier, literal
+from sluiceway.functions.sql import literal
 from sluiceway.functions.times import wall_time_from_millis
 from sluiceway.operators import changes, codec
 from sluiceway.operators.changes import SOURCE_TABLE
@@ -101,18 +101,27 @@ class TableMirror(MicroBatchJob):
         )
         if len(catalog) > MAX_COLUMNS:
             raise ValueError(f"the stream has brought more than {MAX_COLUMNS} columns")
-        layouts: dict[tuple[str, str], list[str]] = {}
+        layouts: dict[tuple[str, str], list[Row]] = {}
         for column in sorted(catalog, key=lambda column: (column.name != "id", column.name)):
-            layouts.setdefault((column.schema_name, column.table_name), []).append(_typed(column))
+            layouts.setdefault((column.schema_name, column.table_name), []).append(column)
         rows = surviving(self._rows.read())
-        return {
-            (schema, name): rows.where(
-                f"schema_name = {literal(schema)} AND table_name = {literal(name)}"
-            )
-            .selectExpr(f"{json.members('try_parse_json(row)')} AS _fields")
-            .selectExpr(*layout)
-            for (schema, name), layout in layouts.items()
-        }
+        return {name: _typed_table(rows, *name, layout) for name, layout in layouts.items()}
+
+
+def _typed_table(rows: DataFrame, schema: str, table: str, columns: Sequence[Row]) -> DataFrame:
+    """Spark ignores case in column names, so one that is already taken gets an underscore."""
+    names: dict[str, str] = {}
+    for column in columns:
+        name = column.name
+        while not name or name.lower() in names:
+            name += "_"
+        names[name.lower()] = name
+    return (
+        rows.where(f"schema_name = {literal(schema)} AND table_name = {literal(table)}")
+        .selectExpr(f"{json.members('try_parse_json(row)')} AS _fields")
+        .selectExpr(*map(_typed, columns))
+        .toDF(*names.values())
+    )
 
 
 def widest_type(sql_types: Sequence[str]) -> str:
@@ -126,5 +135,5 @@ def _typed(column: Row) -> str:
     sql_type = widest_type(column.sql_types)
     value = f"try_cast(try_element_at(_fields, {literal(column.name)}) AS {sql_type})"
     if column.is_time and sql_type == "BIGINT":
-        value = wall_time_from_millis(value)
-    return f"{value} AS {identifier(column.name)}"
+        return wall_time_from_millis(value)
+    return value

@@ -136,6 +136,8 @@ class FixedRulesModerator(MicroBatchJob):
         blocks = moderation.by_pair(self._blocks.updates(matching=_pairs(batch)))
         passed = moderation.drop_blocked(batch, blocks.select(*moderation.PAIR))
         delivered = self._dictionary.mask(passed).selectExpr(
-            "* EXCEPT (content, hit_words, masked)", "recipient AS record_key", "masked AS content"
+            "* EXCEPT (content, hit_words, hits, masked)",
+            "recipient AS record_key",
+            "masked AS content",
         )
         self.delivered.write(delivered, batch_id)
