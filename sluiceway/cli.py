@@ -64,7 +64,10 @@ def _run(options: argparse.Namespace) -> None:
 def _follow(options: argparse.Namespace) -> None:
     spark = _session()
     service = SERVICES[options.service]
-    source = FileTopics(spark, options.files) if options.files else KafkaTopics(spark, options.kafka)
+    if options.files:
+        source = FileTopics(spark, options.files)
+    else:
+        source = KafkaTopics(spark, options.kafka)
     stream = source.stream(service.topics, options.batch_limit)
     job = service.make(spark, Locations.under(options.root))
     if options.once:

@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.folders import materialize
 from sluiceway.functions.times import utc_time
 from sluiceway.operators.masking import Dictionary
 from sluiceway.operators.moderation import by_pair
-from sluiceway.sources.folders import materialize
 
 FEATURES = ("blocks", "messages", "offences", "recipients")
 

@@ -3,17 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.folders import materialize
 from sluiceway.functions.sql import struct_of
 from sluiceway.functions.times import micros_between, utc_day
-from sluiceway.operators.changes import (
-    QUALIFIED_NAME,
-    SOURCE_TABLE,
-    distinct_changes,
-    lsn_ordering,
-)
+from sluiceway.operators.changes import QUALIFIED_NAME, SOURCE_TABLE, distinct_changes, lsn_ordering
 from sluiceway.operators.ordered import previous, remaining_min, scan
-from sluiceway.sources.folders import materialize
-from sluiceway.sources.tables import LOG_ORDER
+from sluiceway.schemas import LOG_ORDER
 
 _ROW = (*SOURCE_TABLE, "row_id")
 

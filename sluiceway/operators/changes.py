@@ -18,7 +18,7 @@ from sluiceway.functions.sql import identifier, identifiers, literal
 from sluiceway.functions.times import time_from_millis, wall_time_from_millis, wall_time_instant
 from sluiceway.operators.keyed import first_by_key
 from sluiceway.operators.ordered import Ordering, magnitude_span
-from sluiceway.sources.tables import LOG_ORDER, no_rows
+from sluiceway.schemas import LOG_ORDER, no_rows
 
 TOPIC_PREFIX = "postgres-cdc"
 

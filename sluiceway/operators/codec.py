@@ -16,7 +16,7 @@ from sluiceway.functions.arrays import let
 from sluiceway.functions.sql import identifier, identifiers, literal
 from sluiceway.functions.text import ascii_lower_case
 from sluiceway.functions.times import format_rfc3339, parse_rfc3339
-from sluiceway.sources.tables import RECORD_COLUMNS
+from sluiceway.schemas import RECORD_COLUMNS
 
 
 class Kind(Enum):
@@ -159,7 +159,9 @@ def _inspect(
     fields = {field.name: field for payload in payloads.values() for field in payload}.values()
     is_plain = " OR ".join(f"{_plain(topic)} IS NOT NULL" for topic in payloads)
     variant = f"if({is_plain}, parse_json('null'), {json.parse_strictly('record_value')})"
-    plain = [f"{_read_plain(topic, payload)} AS {_plain(topic)}" for topic, payload in payloads.items()]
+    plain = [
+        f"{_read_plain(topic, payload)} AS {_plain(topic)}" for topic, payload in payloads.items()
+    ]
     parsed = records.selectExpr(
         "*",
         *plain,

@@ -13,7 +13,7 @@ from sluiceway.functions.sql import literal, literals, struct_of
 from sluiceway.functions.text import as_text, lower_case
 from sluiceway.operators.keyed import last_by_key
 from sluiceway.operators.ordered import Ordering, previous, running_sum, scan, time_span
-from sluiceway.sources.tables import TOPIC_ORDER
+from sluiceway.schemas import TOPIC_ORDER
 
 # The verbs that list and unlist a member, and the key of the dictionary that moderation reads.
 BLOCK_VERBS = ("block", "unblock")
@@ -96,7 +96,7 @@ def command_ordering(*keys: str) -> Ordering:
 
 
 def with_delta(commands: DataFrame, *member: str) -> DataFrame:
-    """Add ``delta``: 1 if a command lists an absent member, -1 if it unlists a present one, or 0."""
+    """Add ``delta``: 1 for listing an absent member, -1 for unlisting a present one, else 0."""
     compared = scan(commands, command_ordering(*member), was_active=previous("active"))
     return compared.selectExpr(
         "* EXCEPT (was_active)", "int(active) - int(coalesce(was_active, false)) AS delta"

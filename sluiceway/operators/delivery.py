@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.folders import materialize
 from sluiceway.functions.times import HOUR, floor_time, micros_between
 from sluiceway.operators.keyed import lookup_join
 from sluiceway.operators.ordered import (
@@ -15,8 +16,7 @@ from sluiceway.operators.ordered import (
     time_span,
 )
 from sluiceway.operators.records import PARTITION
-from sluiceway.sources.folders import materialize
-from sluiceway.sources.tables import COORDINATES
+from sluiceway.schemas import COORDINATES
 
 READER_PARTITION = ("reader", *PARTITION)
 

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.concurrency import cached
+from sluiceway.folders import materialize
 from sluiceway.operators.keyed import lookup_join
-from sluiceway.sources.folders import materialize, materialize_with_totals
 
 EDGES_PER_SHARD = 100_000
 
+# A score is what a node received along edges, plus a base that is the same for all nodes.
+_SCORE = "(base + coalesce(received, 0))"
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named by its least node, and the component's ``size``.
@@ -21,10 +24,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     renamings = []
     for level in count():
-        edges, totals = materialize_with_totals(edges, "edges", "count(*) AS edges")
-        if not totals["edges"]:
+        edges = materialize(edges, "edges")
+        if edges.isEmpty():
             break
-        names = materialize(_least_neighbours(edges, level), "contraction")
+        names = _least_neighbours(edges, level)
         renamings.append(names)
         merged = _renamed(_renamed(edges, "a", names), "b", names).where("a != b")
         edges = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -71,39 +74,35 @@ def page_rank(
     """
     edges = materialize(edges, "edges")
     ends = edges.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (node, leaving, entering)")
-    degrees, totals = materialize_with_totals(
+    degrees = materialize(
         ends.unionByName(nodes.selectExpr("node", "0 AS leaving", "0 AS entering"))
         .groupBy("node")
         .agg(F.expr("sum(leaving) AS out_degree"), F.expr("sum(entering) AS in_degree"))
         .selectExpr("*", f"int(greatest(ceil(out_degree / {edges_per_shard}), 1)) AS shards"),
         "degrees",
-        "count(*) AS nodes",
     )
-    size = max(totals["nodes"], 1)
+    size = max(degrees.count(), 1)
     links = lookup_join(edges.selectExpr("source AS node", "target"), degrees, ["node"]).selectExpr(
         "node", "int(pmod(xxhash64(target), shards)) AS shard", "target", "out_degree"
     )
     sharded = degrees.where("shards > 1").selectExpr("node", "0D AS flow", "shards")
 
-    # A score is what a node received along edges, plus a base that is the same for all nodes.
-    base = 1 / size
+    base = F.lit(1 / size)
     received = degrees.limit(0).selectExpr("node", "0 AS shard", "0D AS received")
     with cached(links.repartition("node", "shard")) as links:
         for _ in range(iterations):
-            flows = links.join(received, ["node", "shard"], "left").selectExpr(
-                "target AS node",
-                f"{damping}D * ({base}D + coalesce(received, 0)) / out_degree AS flow",
-                "1 AS shards",
+            scored = links.join(received, ["node", "shard"], "left").withColumn("base", base)
+            flows = scored.selectExpr(
+                "target AS node", f"{damping}D * {_SCORE} / out_degree AS flow", "1 AS shards"
             )
-            received, totals = materialize_with_totals(
+            received = materialize(
                 flows.union(sharded)
                 .groupBy("node")
                 .agg(F.expr("sum(flow) AS received"), F.expr("max(shards) AS shards"))
                 .selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", "received"),
                 "received-scores",
-                "coalesce(sum(if(shard = 0, received, 0)), 0) AS total",
             )
-            base = (1 - totals["total"]) / size
-    return degrees.join(received.where("shard = 0"), "node", "left").selectExpr(
-        "node", f"{base}D + coalesce(received, 0) AS score", "in_degree"
-    )
+            per_node = received.where("shard = 0")
+            base = per_node.selectExpr(f"(1 - coalesce(sum(received), 0)) / {size}").scalar()
+    final = degrees.join(received.where("shard = 0"), "node", "left").withColumn("base", base)
+    return final.selectExpr("node", f"{_SCORE} AS score", "in_degree")

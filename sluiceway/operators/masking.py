@@ -12,7 +12,7 @@ from sluiceway.functions.text import lookup_forms, stars, tokens
 from sluiceway.operators.commands import global_words
 from sluiceway.operators.keyed import lookup_join
 from sluiceway.operators.ordered import Ordering, as_of, time_span
-from sluiceway.sources.tables import TOPIC_ORDER
+from sluiceway.schemas import TOPIC_ORDER
 
 # The largest dictionary that travels inside the plan: at most about 3 MB.
 INLINE_COMMANDS = 20_000

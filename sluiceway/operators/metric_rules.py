@@ -13,10 +13,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from sluiceway.folders import materialize
 from sluiceway.functions.arrays import first_per_key
-from sluiceway.functions.sql import literal, literals, once
+from sluiceway.functions.sql import literal, once
 from sluiceway.operators.metric_series import SERIES, numeric
-from sluiceway.sources.folders import materialize
 
 RULES_PER_PAGE = 100
 
@@ -60,7 +60,7 @@ class Rule:
             {_double(self.value_factor)} AS factor)"""
 
     def _label_text(self) -> str:
-        """The ``name=value`` pairs by name. Empty ones are left out; of equal names the last wins."""
+        """The non-empty ``name=value`` pairs, sorted by name. Of equal names the last wins."""
         labels = [label for label in self.labels or [] if label and label.name and label.value]
         if any(_CAPTURE.search(label.name) for label in labels):
             return self._label_text_by_sample(labels)
@@ -172,7 +172,9 @@ def exclude_samples(
     return _apply_by_page(samples, exclusions, _drop_excluded, page_size).distinct()
 
 
-def name_metrics(samples: DataFrame, rules: DataFrame, page_size: int = RULES_PER_PAGE) -> DataFrame:
+def name_metrics(
+    samples: DataFrame, rules: DataFrame, page_size: int = RULES_PER_PAGE
+) -> DataFrame:
     """Each distinct sample with the ``metric``, ``labels`` and ``metric_value`` of its first rule.
 
     Excluded and unmatched samples are dropped, as are those left without a name or a number.

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.folders import materialize
 from sluiceway.functions.sql import literal, once
 from sluiceway.functions.times import MICROS, MINUTE, floor_time, micros_between
 from sluiceway.operators.keyed import lookup_join
 from sluiceway.operators.medians import weighted_medians
 from sluiceway.operators.ordered import Ordering, previous, scan, time_span
-from sluiceway.sources.folders import materialize
 
 SERIES = ("instance", "domain", "properties", "attribute")
 TASK = ("connector", "task")

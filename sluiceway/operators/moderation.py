@@ -5,13 +5,14 @@ Blocking is one-way, matches ids exactly and comes before masking. Only the cont
 
 from pyspark.sql import DataFrame
 
+from sluiceway.functions.times import MINUTE
 from sluiceway.operators import codec
 from sluiceway.operators.commands import active_blocks
 from sluiceway.operators.keyed import lookup_join
 from sluiceway.operators.masking import Dictionary
 from sluiceway.operators.ordered import Ordering, as_of, time_span
 from sluiceway.operators.records import SOURCE_COORDINATES, place_in_source_order
-from sluiceway.sources.tables import TOPIC_ORDER
+from sluiceway.schemas import TOPIC_ORDER
 
 PAIR = ("recipient", "sender")
 
@@ -34,6 +35,11 @@ def by_pair(blocks: DataFrame) -> DataFrame:
     )
 
 
+def pair_ordering(time: str, *ties: str) -> Ordering:
+    """Each pair's rows by ``time``. Users write in bursts, which ten minutes mostly cover."""
+    return Ordering(PAIR, [time, *ties], time_span(time, 10 * MINUTE))
+
+
 def blocked_pairs(blocks: DataFrame) -> DataFrame:
     """(recipient, sender, blocked_at) for each block in force after all commands."""
     return by_pair(active_blocks(blocks)).selectExpr(*PAIR, "appended_at AS blocked_at")
@@ -51,9 +57,8 @@ def only_blocked(messages: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def with_dropped(messages: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add ``dropped``: whether the recipient blocked the sender when the message arrived."""
-    timeline = Ordering(PAIR, ["effective_at"], time_span("effective_at"))
     arrivals = messages.selectExpr("*", "appended_at AS effective_at")
-    judged = as_of(arrivals, by_pair(blocks), timeline, "active", TOPIC_ORDER)
+    judged = as_of(arrivals, by_pair(blocks), pair_ordering("effective_at"), "active", TOPIC_ORDER)
     return judged.selectExpr("* EXCEPT (effective_at, active)", "active IS TRUE AS dropped")
 
 

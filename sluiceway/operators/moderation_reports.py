@@ -3,17 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.folders import materialize
 from sluiceway.functions.arrays import occurrences
 from sluiceway.functions.sql import once
 from sluiceway.functions.text import letters_and_numbers, lookup_forms
 from sluiceway.functions.times import DAY, MICROS, micros_between, utc_day
-from sluiceway.operators.commands import (
-    active_blocks,
-    banned_words,
-    global_words,
-    standing,
-    with_delta,
-)
+from sluiceway.operators.commands import banned_words, global_words, standing, with_delta
 from sluiceway.operators.keyed import (
     first_by_key,
     last_by_key,
@@ -22,17 +17,9 @@ from sluiceway.operators.keyed import (
     top_per_key,
 )
 from sluiceway.operators.masking import Dictionary
-from sluiceway.operators.moderation import PAIR, blocked_pairs, by_pair, with_dropped
-from sluiceway.operators.ordered import (
-    Ordering,
-    last_known,
-    next_known,
-    running_count,
-    scan,
-    time_span,
-)
-from sluiceway.sources.folders import materialize_with_totals
-from sluiceway.sources.tables import TOPIC_ORDER
+from sluiceway.operators.moderation import PAIR, blocked_pairs, by_pair, pair_ordering, with_dropped
+from sluiceway.operators.ordered import last_known, next_known, running_count, scan
+from sluiceway.schemas import TOPIC_ORDER
 
 
 def changed_texts(verdicts: DataFrame) -> DataFrame:
@@ -87,10 +74,9 @@ def block_periods(blocks: DataFrame, messages: DataFrame) -> DataFrame:
     events = switches.selectExpr(*PAIR, *TOPIC_ORDER, "active", "false AS is_message").unionByName(
         messages.selectExpr(*PAIR, "appended_at", "true AS is_message"), allowMissingColumns=True
     )
-    order = ["appended_at", "is_message", "partition_no", "log_offset"]
     numbered = scan(
         events,
-        Ordering(PAIR, order, time_span("appended_at")),
+        pair_ordering("appended_at", "is_message", "partition_no", "log_offset"),
         period_no=running_count("active"),
         blocking=last_known("active"),
     )
@@ -170,7 +156,7 @@ def most_blocked_senders(verdicts: DataFrame, blocks: DataFrame, count: int) ->
             F.expr("count_if(outcome = 'masked') AS masked"),
         )
     )
-    blockers = by_pair(active_blocks(blocks)).groupBy("sender").agg(F.expr("count(*) AS blocked_by"))
+    blockers = blocked_pairs(blocks).groupBy("sender").agg(F.expr("count(*) AS blocked_by"))
     senders = sent.join(blockers, "sender", "left").fillna(0)
     ranked = top_overall(senders, ["-blocked_by", "-dropped", "-masked", "sender"], count, "place")
     return ranked.selectExpr("sender", "place", "blocked_by", "messages", "dropped", "masked")
@@ -195,7 +181,7 @@ def with_flagged(messages: DataFrame, blocks: DataFrame, seconds: int = DAY) ->
     events = messages.selectExpr("*", "false AS _block").unionByName(
         issued, allowMissingColumns=True
     )
-    timeline = Ordering(PAIR, ["appended_at", "_block"], time_span("appended_at"))
+    timeline = pair_ordering("appended_at", "_block")
     followed = scan(events, timeline, _blocked_at=next_known("if(_block, appended_at, NULL)"))
     delay = micros_between("appended_at", "_blocked_at")
     return followed.where("NOT _block").selectExpr(
@@ -222,13 +208,11 @@ def word_suggestions(
         )
         .where(f"token = '' OR flagged + unflagged >= {min_messages}")
     )
-    counts, totals = materialize_with_totals(
-        counts,
-        "token-counts",
-        "max(if(token = '', (flagged + 1) / (flagged + unflagged + 2), NULL)) AS share",
-    )
-    usual = f"{totals['share'] or 0.5}D"
+    counts = materialize(counts, "token-counts")
+    overall = counts.where("token = ''").selectExpr("(flagged + 1) / (flagged + unflagged + 2)")
     banned = banned_words(words).selectExpr("word_key AS token")
-    share = f"(flagged + {prior_weight} * {usual}) / (flagged + unflagged + {prior_weight})"
     candidates = counts.where("token != ''").join(banned, "token", "left_anti")
-    return candidates.selectExpr("*", f"{share} / {usual} AS lift")
+    share = f"(flagged + {prior_weight} * usual) / (flagged + unflagged + {prior_weight})"
+    return candidates.withColumn("usual", overall.scalar()).selectExpr(
+        "* EXCEPT (usual)", f"{share} / usual AS lift"
+    )

@@ -15,7 +15,7 @@ from sluiceway.operators.ordered import (
     scan,
     time_span,
 )
-from sluiceway.sources.tables import LOG_ORDER, RECORD_SCHEMA
+from sluiceway.schemas import LOG_ORDER, RECORD_SCHEMA
 
 PARTITION = ("topic", "partition_no")
 CONTENT = ("topic", "record_key", "record_value")
@@ -117,7 +117,7 @@ def group_by_count(records: DataFrame, size: int) -> DataFrame:
 
 
 def first_copies(records: DataFrame) -> DataFrame:
-    """The first of all records with the same topic, key and value, with the number of ``copies``."""
+    """The first of all records with the same topic, key and value, and their ``copies``."""
     return first_by_key(
         records, CONTENT, LOG_ORDER, "count(*) AS copies", "max(appended_at) AS last_appended_at"
     )

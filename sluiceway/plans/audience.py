@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.folders import output_folder, save_table
 from sluiceway.operators import audience, block_risk, graphs
 from sluiceway.plans.inputs import read_blocks, read_message_texts, read_words
-from sluiceway.sources.folders import output_folder, save_table
 from sluiceway.sources.tables import read_table
 
 

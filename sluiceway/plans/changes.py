@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.concurrency import run_together
+from sluiceway.folders import materialize, output_folder, save_table, write_table
 from sluiceway.functions.sql import literal
 from sluiceway.functions.times import utc_time, wall_time_from_millis
 from sluiceway.operators import change_audits, changes, codec, replicas
 from sluiceway.operators.changes import ORDERS, PAYMENTS, TOPIC_PREFIX, USERS, CapturedTable
 from sluiceway.plans.inputs import SNAPSHOTS, read_encoded, read_snapshot
+from sluiceway.schemas import COORDINATES
 from sluiceway.sources.change_feed import ChangeFeed
-from sluiceway.sources.folders import materialize, output_folder, save_table, write_table
-from sluiceway.sources.tables import COORDINATES
+from sluiceway.sources.polling import IncrementalCopy
+from sluiceway.sources.tables import read_table
 
 _TABLES = (USERS, ORDERS, PAYMENTS)
 _COLUMN_TYPES = {name: kind for table in _TABLES for name, kind in table.columns.items()}
@@ -89,6 +91,24 @@ def apply_changes(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return save_table(orders.selectExpr("id", *ORDERS.columns, "lsn"), f"{folder}/orders")
 
 
+def poll_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "shop_users",
+    cursor: Sequence[str] = ("created_at", "id"),
+) -> DataFrame:
+    """Add the rows past a saved cursor to the copy of a growing table, and return the copy.
+
+    Each run on the same ``output_dir`` is one poll.
+    """
+    source = read_table(spark, data_dir, table)
+    folder = output_folder(spark, output_dir, "poll-table")
+    copy = IncrementalCopy(spark, f"{folder}/{table}", source.schema, cursor)
+    copy.poll(source)
+    return copy.rows()
+
+
 def table_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:

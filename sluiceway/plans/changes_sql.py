@@ -16,6 +16,8 @@ APPLY_CHANGES = f"""WITH {CHANGES}
     SELECT row_id AS id, user_id, product_name, quantity, row_time AS order_date, lsn
     FROM orders_now"""
 
+POLL_TABLE = "SELECT *, 1 AS poll_no FROM shop_users WHERE created_at NOT NULL"
+
 TABLE_UPSERT = f"""WITH {CHANGES}
     SELECT row_id AS id, name, email, row_time AS created_at, tier,
         CASE WHEN lsn = 0 THEN 'kept' WHEN min(lsn) OVER same = 0 THEN 'updated'
@@ -26,7 +28,8 @@ TABLE_UPSERT = f"""WITH {CHANGES}
 ORPHAN_ORDERS = f"""WITH {CHANGES}
     SELECT o.row_id AS order_id, o.user_id, if(u.op = 'd', 'deleted', 'never_seen') AS cause,
         u.lsn AS deleted_lsn
-    FROM orders_now o LEFT JOIN winners u ON u.source_table = 'public.users' AND u.row_id = o.user_id
+    FROM orders_now o
+        LEFT JOIN winners u ON u.source_table = 'public.users' AND u.row_id = o.user_id
     WHERE o.user_id NOT NULL AND coalesce(u.op, 'd') = 'd'"""
 
 USER_HISTORY = f"""WITH {CHANGES},
@@ -81,7 +84,8 @@ CHANGE_SEQUENCE_AUDIT = f"""WITH {CHANGES},
 
 CHANGE_SCHEMA_DRIFT = f"""WITH {CHANGES},
     parts AS (
-        SELECT source_table, lsn, arrival, unnest(json_extract(document, '$.schema.fields[*]')) AS part
+        SELECT source_table, lsn, arrival,
+            unnest(json_extract(document, '$.schema.fields[*]')) AS part
         FROM change_events),
     entries AS (
         SELECT *, unnest(json_extract(part, '$.fields[*]')) AS entry

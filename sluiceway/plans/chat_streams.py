@@ -10,7 +10,7 @@ from sluiceway.operators.codec import CHAT_TOPICS, ChatTopics
 from sluiceway.operators.records import of_topics
 from sluiceway.plans.inputs import read_blocks, read_words
 from sluiceway.sources.tables import read_table
-from sluiceway.streaming.backfill import Backfill
+from sluiceway.streaming.backfill import BY_APPEND_TIME, Backfill
 from sluiceway.streaming.lists import BLOCKS, WORDS, ListKind, ListManager
 from sluiceway.streaming.moderation import (
     FixedRulesModerator,
@@ -27,9 +27,15 @@ def moderation_service_stream(
     data_dir: str,
     output_dir: str | None = None,
     topics: ChatTopics = CHAT_TOPICS,
+    state_dir: str | None = None,
+    progress_dir: str | None = None,
 ) -> DataFrame:
-    """Run the whole moderation service over the raw topics, and decode its output topic."""
-    backfill = Backfill(spark, output_dir, "moderation-service")
+    """Run the whole moderation service over the raw topics, and decode its output topic.
+
+    The block lists and the dictionary are kept in ``state_dir`` and the reading position in
+    ``progress_dir``; by default both lie below ``output_dir``.
+    """
+    backfill = Backfill(spark, output_dir, "moderation-service", state_dir, progress_dir)
     service = ModerationService(spark, backfill.locations, topics)
     backfill.run(service, _raw(spark, data_dir, *topics.inputs))
     delivered = codec.decode_topic(service.delivered.read(), topics.delivered, codec.MESSAGE)
@@ -56,10 +62,9 @@ def moderation_unordered_stream(
     """
     lag = f"""CASE topic WHEN {literal(topics.blocks)} THEN {block_lag_seconds * MICROS}
         WHEN {literal(topics.words)} THEN {word_lag_seconds * MICROS} ELSE 0 END"""
-    read_at = f"timestamp_micros(unix_micros(appended_at) + {lag})"
     backfill = Backfill(spark, output_dir, "moderation-unordered")
     service = UnorderedModerationService(spark, backfill.locations, topics)
-    backfill.run(service, _raw(spark, data_dir, *topics.inputs), read_at)
+    backfill.run(service, _raw(spark, data_dir, *topics.inputs), f"{BY_APPEND_TIME} + {lag}")
     return service.verdicts.read().selectExpr(
         "partition_no",
         "log_offset",

@@ -34,7 +34,8 @@ CONVERSATION_SESSIONS_STREAM = """WITH
                 > INTERVAL 30 MINUTES AS fresh
         FROM chat_messages WHERE sender != '' AND recipient != '' AND sender != recipient),
     numbered AS (
-        SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY user_a, user_b ORDER BY appended_at) AS n
+        SELECT *,
+            count(*) FILTER (fresh) OVER (PARTITION BY user_a, user_b ORDER BY appended_at) AS n
         FROM openings)
     SELECT user_a, user_b, min(appended_at) AS started_at, max(appended_at) AS ended_at,
         count(*) FILTER (sender = user_a) AS from_a, count(*) FILTER (sender = user_b) AS from_b

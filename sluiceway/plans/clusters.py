@@ -7,9 +7,9 @@ With ``text_files``, ``data_dir`` is a folder with one text file per report; see
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.concurrency import run_together
+from sluiceway.folders import materialize, output_folder, save_table, write_table
 from sluiceway.functions.arrays import comma_list
 from sluiceway.operators import admin_reports, partition_health, reassignments
-from sluiceway.sources.folders import materialize, output_folder, save_table, write_table
 from sluiceway.sources.tables import read_table
 from sluiceway.sources.text_files import read_report_files
 

@@ -21,7 +21,8 @@ _REPORTS = rf"""
     reports AS MATERIALIZED (
         SELECT *, row_number() OVER (ORDER BY captured_at, report_id) AS turn FROM admin_reports),
     lines AS (
-        SELECT *, regexp_extract(line, '{_LINE}', ['topic', 'number', 'leader', 'replicas', 'isr']) AS f
+        SELECT *,
+            regexp_extract(line, '{_LINE}', ['topic', 'number', 'leader', 'replicas', 'isr']) AS f
         FROM (SELECT report_id, cluster_name, captured_at, turn,
                   unnest(string_split(body, chr(10))) AS line,
                   generate_subscripts(string_split(body, chr(10)), 1) AS line_no
@@ -107,7 +108,8 @@ REASSIGNMENT_IMPACT = f"""WITH {_REPORTS}
         count(*) FILTER (broker NOT IN replicas) AS copies_out,
         count(*) FILTER (broker = was[1]) AS preferred_before,
         count(*) FILTER (broker = replicas[1]) AS preferred_after
-    FROM (SELECT *, unnest(list_distinct(replicas || was)) AS broker FROM compared WHERE was NOT NULL)
+    FROM (SELECT *, unnest(list_distinct(replicas || was)) AS broker
+          FROM compared WHERE was NOT NULL)
     GROUP BY ALL"""
 
 BROKER_OUTAGE_AUDIT = f"""WITH {_REPORTS},
@@ -144,7 +146,8 @@ UNDER_REPLICATED = f"""WITH {_REPORTS}
 BROKER_LOAD = f"""WITH {_REPORTS}
     SELECT report_id, broker, cluster_name, count(*) FILTER (broker IN hosts) AS replicas,
         count(*) FILTER (broker IN hosts AND broker IN isr) AS in_sync,
-        count(*) FILTER (broker = leader) AS leaders, count(*) FILTER (broker = hosts[1]) AS preferred
+        count(*) FILTER (broker = leader) AS leaders,
+        count(*) FILTER (broker = hosts[1]) AS preferred
     FROM (SELECT *, replicas AS hosts, unnest(list_distinct(replicas || [leader])) AS broker
           FROM listed)
     GROUP BY ALL"""
@@ -157,7 +160,8 @@ PARTITION_CHANGES = f"""WITH {_REPORTS}
               {_joined(_missing("n.isr", "o.isr"))} AS isr_gained
           FROM listed n ASOF JOIN listed o ON o.cluster_name = n.cluster_name AND o.topic = n.topic
               AND o.partition_no = n.partition_no AND o.turn < n.turn)
-    WHERE old_leader IS DISTINCT FROM new_leader OR replicas_changed OR isr_lost || isr_gained != ''"""
+    WHERE old_leader IS DISTINCT FROM new_leader OR replicas_changed
+        OR isr_lost || isr_gained != ''"""
 
 UNDER_REPLICATION_EPISODES = f"""WITH {_REPORTS},
     stretches AS (

@@ -63,10 +63,12 @@ READER_HANDOVERS = """
 PRODUCER_RUNS = f"""WITH {DECODED_TOPICS},
     starts AS (
         SELECT source, event_time, id, count(*) AS records,
-            coalesce(id <= lag(id) OVER (PARTITION BY source ORDER BY event_time, id), true) AS fresh
+            coalesce(id <= lag(id) OVER (PARTITION BY source ORDER BY event_time, id), true)
+                AS fresh
         FROM raw_events WHERE id > 0 AND event_time NOT NULL GROUP BY source, event_time, id),
     numbered AS (
-        SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY source ORDER BY event_time, id) AS run_no
+        SELECT *,
+            count(*) FILTER (fresh) OVER (PARTITION BY source ORDER BY event_time, id) AS run_no
         FROM starts)
     SELECT source, run_no, min(event_time) AS started_at, max(event_time) AS ended_at,
         first(id ORDER BY event_time, id) AS first_id, last(id ORDER BY event_time, id) AS last_id,

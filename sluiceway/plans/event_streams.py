@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.operators.codec import EVENT_TOPIC
 from sluiceway.operators.records import of_topics
-from sluiceway.sources.replay import time_cuts
-from sluiceway.sources.tables import COORDINATES, read_table
-from sluiceway.streaming.backfill import Backfill
+from sluiceway.schemas import COORDINATES
+from sluiceway.sources.replay import even_cuts
+from sluiceway.sources.tables import read_table
+from sluiceway.streaming.backfill import BY_APPEND_TIME, BY_OFFSET, Backfill
 from sluiceway.streaming.monitors import DeadlineMonitor, TaskStatusMonitor
 from sluiceway.streaming.readers import EventApplication, EventReader, GroupedEventReader
 from sluiceway.streaming.records import EventCounter, RedeliveryFilter
@@ -32,7 +33,7 @@ def event_batch_reader_stream(
     """Read application events in groups of exactly ``size``, and return one row per commit."""
     backfill = Backfill(spark, output_dir, "event-batch-reader")
     reader = GroupedEventReader(spark, backfill.locations, topic, size)
-    backfill.run(reader, _topic(spark, data_dir, topic))
+    backfill.run(reader, _topic(spark, data_dir, topic), BY_OFFSET)
     return reader.commits.read().drop("batch_id")
 
 
@@ -50,15 +51,17 @@ def event_fan_out_stream(
     """
     backfill = Backfill(spark, output_dir, "event-fan-out")
     records = _topic(spark, data_dir, topic)
-    replay = backfill.replay(records)
+    replay = backfill.replay(records, BY_OFFSET)
+    held = replay.held()
     with EventApplication(replay.stream, backfill.folder, topic, size) as application:
-        for instalment in range(backfill.instalments):
+        application.start()
+        for instalment in held:
             replay.release(instalment)
-            if instalment in (0, backfill.instalments - 1):
-                application.start()
-            application.wait_until_idle()
-            if instalment == 0:
+            if instalment != held[-1]:
+                application.wait_until_idle()
                 application.stop("batch")
+        application.start("batch")
+        application.wait_until_idle()
     return application.report(records)
 
 
@@ -94,10 +97,10 @@ def delivery_deadline_stream(
     monitor = DeadlineMonitor(spark, backfill.locations, reader, topic)
     records = _topic(spark, data_dir, topic).select(*COORDINATES, "appended_at")
     receipts = read_table(spark, data_dir, "consumer_receipts")
-    cuts = time_cuts(records, "appended_at", backfill.instalments)
+    cuts = even_cuts(records, BY_APPEND_TIME)
     replays = [
-        backfill.replay(records, "appended_at", cuts, "records"),
-        backfill.replay(receipts, "handled_at", cuts, "receipts"),
+        backfill.replay(records, BY_APPEND_TIME, cuts, "records"),
+        backfill.replay(receipts, "unix_micros(handled_at)", cuts, "receipts"),
     ]
     backfill.feed(monitor, replays)
     return monitor.results()
@@ -110,7 +113,7 @@ def task_status_alerts_stream(
     backfill = Backfill(spark, output_dir, "task-status-alerts")
     monitor = TaskStatusMonitor(spark, backfill.locations)
     samples = read_table(spark, data_dir, "metric_samples").where("attribute = 'status'")
-    backfill.run(monitor, samples, "ts")
+    backfill.run(monitor, samples, "unix_micros(ts)")
     return monitor.alerts.read().drop("batch_id")
 
 

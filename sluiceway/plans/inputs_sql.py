@@ -14,7 +14,8 @@ def lookup_form(token: str) -> str:
 def strict_json(text: str) -> str:
     """``text`` as JSON, or null. DuckDB's parser alone admits trailing commas, NaN and Inf."""
     bare = rf"""regexp_replace({text}, '"(?:[^"\\]|\\.)*"', '0', 'g')"""
-    return rf"""CASE WHEN json_valid({text}) AND NOT regexp_matches({bare}, '(?i),\s*[\]}}]|nan|inf')
+    return rf"""CASE WHEN json_valid({text})
+        AND NOT regexp_matches({bare}, '(?i),\s*[\]}}]|nan|inf')
         THEN try_cast({text} AS JSON) END"""
 
 
@@ -151,7 +152,8 @@ def chat(messages: str, blocks: str, words: str) -> str:
             coalesce(found_now, 0) AS hits_now,
             CASE WHEN dropped THEN NULL WHEN found > 0 THEN starred ELSE content END AS masked,
             if(found_now > 0, starred_now, content) AS masked_now,
-            CASE WHEN dropped THEN 'dropped' WHEN found > 0 THEN 'masked' ELSE 'clean' END AS outcome
+            CASE WHEN dropped THEN 'dropped' WHEN found > 0 THEN 'masked'
+                ELSE 'clean' END AS outcome
         FROM screened LEFT JOIN texts USING (partition_no, log_offset))"""
 
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.folders import output_folder, save_table
 from sluiceway.functions.sql import literal
 from sluiceway.operators import commands
 from sluiceway.operators.list_documents import BLOCK_LIST, WORD_LIST, decode_lists, encode_lists
 from sluiceway.plans.inputs import read_blocks, read_messages, read_words
-from sluiceway.sources.folders import output_folder, save_table
 from sluiceway.sources.tables import read_table
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.folders import output_folder, save_table
 from sluiceway.functions.times import HOUR, MINUTE, utc_day
 from sluiceway.operators import metric_rules, metric_series
 from sluiceway.operators.metric_series import SERIES
-from sluiceway.sources.folders import output_folder, save_table
 from sluiceway.sources.tables import read_table
 
 

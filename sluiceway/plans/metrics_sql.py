@@ -40,7 +40,8 @@ _MATCHES = f"""{SAMPLES},
 
 _NAMED = f"""{_MATCHES},
     won AS (
-        SELECT *, [{", ".join(f"regexp_extract(text, pattern, {n})" for n in range(1, 10))}] AS captures
+        SELECT *, [{", ".join(f"regexp_extract(text, pattern, {n})" for n in range(1, 10))}]
+            AS captures
         FROM matches WHERE wins AND kind = 'rename'),
     label_rows AS (
         SELECT series, ts, place, {_legal(_filled("item.name"))} AS spelling,
@@ -68,7 +69,8 @@ EXCLUDE_METRICS = f"""WITH {_MATCHES}
 METRIC_RULE_COVERAGE = f"""WITH {_MATCHES}
     SELECT rule_id, r.kind, count(ts) AS matched, count(*) FILTER (wins) AS won,
         count(DISTINCT series) FILTER (wins) AS series_won,
-        CASE WHEN matched = 0 THEN 'unused' WHEN won = 0 THEN 'shadowed' ELSE 'active' END AS verdict
+        CASE WHEN matched = 0 THEN 'unused' WHEN won = 0 THEN 'shadowed'
+            ELSE 'active' END AS verdict
     FROM metric_rules r LEFT JOIN matches USING (rule_id) GROUP BY rule_id, r.kind"""
 
 METRIC_ROLLUPS = f"""WITH {_NAMED}
@@ -134,5 +136,6 @@ LOG_GROWTH_FORECAST = f"""WITH {SAMPLES},
         QUALIFY coalesce(ts >= max(ts) FILTER (reading < old_reading) OVER same, true))
     SELECT instance, properties, count(*) AS samples, max(ts) AS last_ts,
         regr_slope(reading, elapsed) AS bytes_per_second,
-        regr_intercept(reading, elapsed) + bytes_per_second * (max(elapsed) + 3600) AS forecast_bytes
+        regr_intercept(reading, elapsed) + bytes_per_second * (max(elapsed) + 3600)
+            AS forecast_bytes
     FROM sizes GROUP BY instance, properties HAVING count(*) >= 2"""

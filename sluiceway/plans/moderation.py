@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.concurrency import cached, run_together
+from sluiceway.folders import output_folder, save_table, write_table
 from sluiceway.operators import codec, commands, moderation
 from sluiceway.operators import moderation_reports as reports
 from sluiceway.operators.codec import CHAT_TOPICS, ChatTopics
@@ -16,7 +17,6 @@ from sluiceway.plans.inputs import (
     read_verdicts,
     read_words,
 )
-from sluiceway.sources.folders import output_folder, save_table, write_table
 
 _MASKED_TEXT = ("partition_no", "log_offset", "masked AS content", "hits")
 

@@ -19,6 +19,10 @@ DROP_BLOCKED_CURRENT = f"""WITH {STORED_CHAT}
     SELECT partition_no, log_offset, id, sender, recipient, content, sent_at
     FROM screened WHERE NOT dropped_now"""
 
+DROP_BLOCKED_ASOF = f"""WITH {STORED_CHAT}
+    SELECT partition_no, log_offset, id, sender, recipient, content, sent_at
+    FROM screened WHERE NOT dropped"""
+
 BLOCKED_MESSAGES = f"""WITH {STORED_CHAT}
     SELECT m.partition_no, m.log_offset, id, sender, recipient, b.appended_at AS blocked_at,
         m.appended_at < b.appended_at AS before_block
@@ -27,6 +31,11 @@ BLOCKED_MESSAGES = f"""WITH {STORED_CHAT}
 MASK_WORDS_CURRENT = f"""WITH {STORED_CHAT}
     SELECT partition_no, log_offset, masked_now AS content, hits_now AS hits FROM verdicts"""
 
+MASK_WORDS_ASOF = f"""WITH {STORED_CHAT}
+    SELECT partition_no, log_offset, if(found > 0, starred, content) AS content,
+        coalesce(found, 0) AS hits
+    FROM messages LEFT JOIN texts USING (partition_no, log_offset)"""
+
 MASKING_AUDIT = f"""WITH {STORED_CHAT},
     causes AS (
         SELECT partition_no, log_offset, string_agg(DISTINCT form, ' ' ORDER BY form) AS words

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.concurrency import run_together
+from sluiceway.folders import materialize, output_folder, save_table, write_table
 from sluiceway.functions.layouts import MESSAGE_ENTRY
 from sluiceway.functions.text import as_text
 from sluiceway.functions.times import wall_time_instant
@@ -10,8 +11,8 @@ from sluiceway.operators import codec, records
 from sluiceway.operators.codec import CHAT_TOPICS, EVENT_TOPIC, KNOWN_TOPICS, ChatTopics
 from sluiceway.operators.records import AS_HEX, PARTITION, SOURCE_COORDINATES
 from sluiceway.plans.inputs import read_encoded
-from sluiceway.sources.folders import materialize, output_folder, save_table, write_table
-from sluiceway.sources.tables import COORDINATES, read_table
+from sluiceway.schemas import COORDINATES
+from sluiceway.sources.tables import read_table
 from sluiceway.sources.text_files import read_line_files, write_text
 
 _KEY_AS_TEXT = f"{as_text('record_key')} AS record_key"
@@ -124,7 +125,7 @@ def message_feed_export(
     output_dir: str | None = None,
     topic: str = CHAT_TOPICS.messages,
 ) -> DataFrame:
-    """Write a topic of chat messages to ``feed`` as readable text; bad records to ``quarantine``."""
+    """Write a topic of chat messages as text to ``feed``, and bad records to ``quarantine``."""
     decoded = materialize(
         codec.decode_topic(read_encoded(spark, data_dir), topic, codec.MESSAGE), "decoded-messages"
     )

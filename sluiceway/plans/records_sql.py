@@ -47,7 +47,8 @@ TOPIC_HEAD = f"""
 COUNT_BATCHES = """
     SELECT topic, partition_no, log_offset, n // 10 + 1 AS batch_no, (n % 10 + 1)::INT AS place,
         count(*) OVER (PARTITION BY topic, partition_no, n // 10) = 10 AS complete
-    FROM (SELECT *, row_number() OVER (PARTITION BY topic, partition_no ORDER BY log_offset) - 1 AS n
+    FROM (SELECT *,
+              row_number() OVER (PARTITION BY topic, partition_no ORDER BY log_offset) - 1 AS n
           FROM topic_records)"""
 
 KEY_PLACEMENT_AUDIT = """

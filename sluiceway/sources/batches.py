@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sluiceway.sources.folders import FileSystem
+from sluiceway.folders import FileSystem
 
 COMPLETE_MARKER = "_SUCCESS"
 

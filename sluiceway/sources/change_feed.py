@@ -14,8 +14,8 @@ from sluiceway.operators.changes import (
 )
 from sluiceway.operators.ordered import magnitude_span, offset_span
 from sluiceway.operators.records import OFFSETS_PER_BATCH, PARTITION, of_topics, place
+from sluiceway.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from sluiceway.sources.batches import BatchFolder
-from sluiceway.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA
 
 _EVENT = ["topic", "row_id", "lsn"]
 # A snapshot lies wholly at lsn 0, so its spans go by row id.

@@ -4,45 +4,60 @@ This backfills a job's state and output from an archive in bounded steps, with t
 afterwards follows the live topic.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from sluiceway.folders import FileSystem
 from sluiceway.sources.batches import write_once
-from sluiceway.sources.folders import FileSystem
 
+LEAST_INSTALMENTS = 3
+ROWS_PER_SHUFFLE_PARTITION = 500_000
 
-def time_cuts(rows: DataFrame, time: str, instalments: int) -> list[int]:
-    """Epoch microseconds that divide ``rows`` into instalments of about equal size."""
-    if instalments < 1:
-        raise ValueError("a replay needs at least one instalment")
-    if instalments == 1:
-        return []
-    shares = ", ".join(f"{step / instalments}D" for step in range(1, instalments))
-    cuts = rows.selectExpr(f"approx_percentile(unix_micros({time}), array({shares}), 1000)")
-    return cuts.first()[0] or []
 
+def even_cuts(rows: DataFrame, position: str, instalment_rows: int | None = None) -> list[int]:
+    """Values of the integer ``position`` that divide ``rows`` into instalments of similar size.
 
-def instalment_by_time(time: str, cuts: Sequence[int]) -> str:
-    """Each row's instalment, from 0. Rows of the same time stay together."""
-    return " + ".join(["0", *(f"int(unix_micros({time}) > {cut})" for cut in cuts)])
+    There are enough for none to exceed ``instalment_rows`` by much. By default that follows from
+    the session's shuffle partitions, so the state that one batch adds to each stays bounded.
+    """
+    if instalment_rows is None:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        instalment_rows = partitions * ROWS_PER_SHUFFLE_PARTITION
+
+    def divide(instalments: int) -> tuple[int, list[int] | None]:
+        shares = ", ".join(f"{step / instalments}D" for step in range(1, instalments))
+        cuts = f"approx_percentile({position}, array({shares}), {100 * instalments})"
+        return rows.selectExpr("count(*)", cuts).first()
+
+    count, cuts = divide(LEAST_INSTALMENTS)
+    if count > LEAST_INSTALMENTS * instalment_rows:
+        _, cuts = divide(math.ceil(count / instalment_rows))
+    return cuts or []
 
 
 class Replay:
     """A stream of ``rows`` that holds each instalment back until it is released.
 
-    ``instalment`` is the expression that numbers them. A replay that is opened again on the same
-    ``folder`` goes on where it was.
+    Instalment n, counted from 0, has the rows whose ``position`` lies above n of the ``cuts``. A
+    replay that is opened again on the same ``folder`` goes on where it was.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, instalment: str):
+    def __init__(self, rows: DataFrame, folder: str, position: str, cuts: Sequence[int]):
         spark = rows.sparkSession
         self._folder = folder
         self._files = FileSystem(spark, folder)
-        numbered = rows.selectExpr("*", f"{instalment} AS instalment")
+        passed = f"filter(array({', '.join(map(str, cuts))}), cut -> {position} > cut)"
+        numbered = rows.selectExpr("*", f"size({passed}) AS instalment")
         write_once(self._files, numbered, folder, ["instalment"])
         self.stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/released-*")
 
+    def held(self) -> list[int]:
+        """The instalments that have rows and are not yet released, in rising order."""
+        folders = self._files.glob(f"{self._folder}/instalment=*")
+        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+
     def release(self, instalment: int) -> None:
         """Let the stream see all of one instalment at once."""
         held = f"{self._folder}/instalment={instalment}"

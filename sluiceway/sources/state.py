@@ -9,9 +9,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.folders import FileSystem
 from sluiceway.operators.keyed import lookup_join
 from sluiceway.sources.batches import COMPLETE_MARKER, write_once
-from sluiceway.sources.folders import FileSystem
 
 _SEED = -1
 
@@ -114,7 +114,8 @@ class StateTable:
             self._written.add(part)
 
     def _load(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._spark.read.load([self._folder(part) for part in parts], "parquet", self._schema)
+        folders = [self._folder(part) for part in parts]
+        return self._spark.read.load(folders, "parquet", self._schema)
 
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/batches_{part.first}_{part.last}"

@@ -1,54 +1,13 @@
-"""The archive: Parquet tables that lie side by side in one folder, and their declared schemas."""
+"""The archive: Parquet tables that lie side by side in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.sources.folders import FileSystem
+from sluiceway.folders import FileSystem
+from sluiceway.schemas import SCHEMAS
 
 _INPUT_SPLIT_BYTES = 128 * 2**20
 _LEAST_BYTES_PER_TASK = 64 * 2**10
 
-_LOG = "log_offset BIGINT, partition_no INT, appended_at TIMESTAMP"
-
-RECORD_SCHEMA = f"topic STRING, {_LOG}, record_key BINARY, record_value BINARY"
-RECORD_COLUMNS = (
-    "topic",
-    "log_offset",
-    "partition_no",
-    "appended_at",
-    "record_key",
-    "record_value",
-)
-
-# A record is identified by its coordinates, and records are ordered across topics by log order.
-COORDINATES = ("topic", "partition_no", "log_offset")
-LOG_ORDER = ("appended_at", *COORDINATES)
-TOPIC_ORDER = ("appended_at", "partition_no", "log_offset")
-
-SCHEMAS = {
-    "chat_messages": f"""{_LOG}, record_key STRING, id STRING, sender STRING, recipient STRING,
-        content STRING, sent_at BIGINT""",
-    "block_actions": f"""{_LOG}, record_key STRING, blocker_id STRING, blocked_id STRING,
-        action STRING, sent_at BIGINT""",
-    "word_actions": f"{_LOG}, record_key STRING, word STRING, action STRING, sent_at BIGINT",
-    "topic_records": RECORD_SCHEMA,
-    "change_records": RECORD_SCHEMA,
-    "consumer_receipts": """log_offset BIGINT, partition_no INT, topic STRING, reader STRING,
-        member_id STRING, handled_at TIMESTAMP""",
-    "console_lines": "file_id BIGINT, line_no BIGINT, topic STRING, line STRING",
-    "events": """event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING,
-        value DOUBLE, props STRING""",
-    "shop_users": "id BIGINT, name STRING, email STRING, created_at TIMESTAMP_NTZ",
-    "shop_orders": """id BIGINT, user_id BIGINT, product_name STRING, quantity INT,
-        order_date TIMESTAMP_NTZ""",
-    "metric_samples": """instance STRING, rule_set STRING, ts TIMESTAMP, domain STRING,
-        properties STRING, attribute STRING, value STRING""",
-    "metric_rules": """rule_id BIGINT, rule_set STRING, kind STRING, pattern STRING,
-        metric_name STRING, labels ARRAY<STRUCT<name: STRING, value: STRING>>,
-        fixed_value DOUBLE, value_factor DOUBLE, lower_labels BOOLEAN""",
-    "admin_reports": """report_id BIGINT, cluster_name STRING, captured_at TIMESTAMP,
-        kind STRING, body STRING""",
-}
-
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
@@ -68,8 +27,3 @@ def read_table(
     if size > _INPUT_SPLIT_BYTES or tasks <= max(len(rows.inputFiles()), 1):
         return rows
     return rows.repartition(tasks, spread_by)
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table of ``schema``, which the optimiser removes from any union."""
-    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.operators.records import PARTITION, of_topics
-from sluiceway.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA
+from sluiceway.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 
 
 class FileTopics:

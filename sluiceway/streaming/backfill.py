@@ -1,21 +1,22 @@
 """Running a streaming job over an archive, one instalment and one run of the job at a time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.sources.folders import output_folder
-from sluiceway.sources.replay import Replay, instalment_by_time, time_cuts
-from sluiceway.streaming.job import Locations, StreamingJob, WindowedJob
+from sluiceway.folders import output_folder
+from sluiceway.sources.replay import Replay, even_cuts
+from sluiceway.streaming.job import Locations, StreamingJob
 
-INSTALMENTS = 3
+BY_APPEND_TIME = "unix_micros(appended_at)"
+BY_OFFSET = "log_offset"
 
 
 class Backfill:
     """The folders of one backfill, below ``output_dir`` or a new shared folder named ``label``.
 
     The job is stopped after every instalment and resumes from what it has saved. A backfill that
-    broke off can thus be run again on the same folder, and a finished one does nothing more.
+    broke off can thus be run again on the same folders, and a finished one does nothing more.
     """
 
     def __init__(
@@ -23,47 +24,47 @@ class Backfill:
         spark: SparkSession,
         output_dir: str | None,
         label: str,
-        instalments: int = INSTALMENTS,
+        state_dir: str | None = None,
+        progress_dir: str | None = None,
     ):
         self.folder = output_folder(spark, output_dir, label)
-        self.locations = Locations.under(self.folder)
-        self.instalments = instalments
+        usual = Locations.under(self.folder)
+        self.locations = Locations(
+            usual.output, state_dir or usual.state, progress_dir or usual.progress
+        )
 
     def run(
         self,
         job: StreamingJob,
         rows: DataFrame,
-        time: str = "appended_at",
+        position: str = BY_APPEND_TIME,
         newest_first: bool = False,
     ) -> None:
-        """Feed ``rows`` to ``job`` by ``time``.
+        """Feed ``rows`` to ``job`` in the order of ``position``.
 
         A job that accepts any order can be given the ``newest_first``, and is then current for the
         most recently used keys after the first instalment.
         """
-        order = range(self.instalments)
-        self.feed(job, [self.replay(rows, time)], reversed(order) if newest_first else order)
+        self.feed(job, [self.replay(rows, position)], newest_first)
 
     def replay(
-        self,
-        rows: DataFrame,
-        time: str = "appended_at",
-        cuts: Sequence[int] | None = None,
-        name: str = "input",
+        self, rows: DataFrame, position: str, cuts: Sequence[int] | None = None, name: str = "input"
     ) -> Replay:
-        """``rows`` in instalments by ``time``: of equal size, or divided at the given ``cuts``."""
+        """``rows`` in instalments by ``position``: of even size, or divided at ``cuts``."""
         if cuts is None:
-            cuts = time_cuts(rows, time, self.instalments)
-        return Replay(rows, f"{self.folder}/{name}", instalment_by_time(time, cuts))
+            cuts = even_cuts(rows, position)
+        return Replay(rows, f"{self.folder}/{name}", position, cuts)
 
-    def feed(
-        self, job: StreamingJob, replays: Sequence[Replay], order: Iterable[int] | None = None
-    ) -> None:
+    @staticmethod
+    def feed(job: StreamingJob, replays: Sequence[Replay], newest_first: bool = False) -> None:
         """Release the instalments of all ``replays`` in step, running ``job`` after each."""
-        steps = list(range(self.instalments) if order is None else order)
-        for instalment in steps:
+        streams = [replay.stream for replay in replays]
+        held = sorted(
+            {number for replay in replays for number in replay.held()}, reverse=newest_first
+        )
+        for instalment in held:
             for replay in replays:
                 replay.release(instalment)
-            if instalment == steps[-1] and isinstance(job, WindowedJob):
-                job.advance_clock()
-            job.catch_up(*(replay.stream for replay in replays))
+            if instalment != held[-1]:
+                job.catch_up(*streams)
+        job.finish(*streams)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sluiceway.concurrency import cached
+from sluiceway.folders import FileSystem
 from sluiceway.functions.times import utc_time
+from sluiceway.schemas import RECORD_SCHEMA
 from sluiceway.sources.batches import BatchFolder
-from sluiceway.sources.folders import FileSystem
-from sluiceway.sources.tables import RECORD_SCHEMA
 
 _END_OF_TIME = "9000-01-01"
 
@@ -48,6 +48,10 @@ class StreamingJob(ABC):
         """Handle everything that the streams hold now, then stop."""
         self.start(*streams, availableNow=True).awaitTermination()
 
+    def finish(self, *streams: DataFrame) -> None:
+        """``catch_up`` with streams to which nothing more will be added."""
+        self.catch_up(*streams)
+
     @abstractmethod
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's query, short of its checkpoint and trigger."""
@@ -108,8 +112,13 @@ class WindowedJob(StreamingJob):
         self._lateness = lateness
         self._clock = f"{locations.state}/clock"
 
-    def advance_clock(self, time: str = _END_OF_TIME) -> None:
-        """Declare that the streams have reached the UTC ``time``; by default, that they have ended."""
+    def finish(self, *streams: DataFrame) -> None:
+        """Catch up and close every window. Any later row would count as late."""
+        self.advance_clock(_END_OF_TIME)
+        self.catch_up(*streams)
+
+    def advance_clock(self, time: str) -> None:
+        """Declare that the streams have reached the UTC ``time``."""
         tick = self.spark.sql(f"SELECT {utc_time(time)} AS time")
         tick.write.parquet(f"{self._clock}/tick-{uuid.uuid4().hex}")
 

@@ -13,8 +13,8 @@ from sluiceway.functions.times import wall_time_from_millis
 from sluiceway.operators import changes, codec
 from sluiceway.operators.changes import SOURCE_TABLE
 from sluiceway.operators.replicas import surviving
+from sluiceway.schemas import LOG_ORDER
 from sluiceway.sources.state import StateTable
-from sluiceway.sources.tables import LOG_ORDER
 from sluiceway.streaming.job import Locations, MicroBatchJob
 
 # More columns than this, over all tables, can only come from a stream that is not a database's.
@@ -60,11 +60,9 @@ class TableMirror(MicroBatchJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        whole_row = let(
-            json.parse_strictly("record_value"),
-            "value",
-            f"coalesce({json.member('value', '$.payload.after')}, {json.member('value', '$.after')})",
-        )
+        wrapped, bare = (json.member("value", path) for path in ("$.payload.after", "$.after"))
+        parsed = json.parse_strictly("record_value")
+        whole_row = let(parsed, "value", f"coalesce({wrapped}, {bare})")
         decoded = changes.decode_envelopes(stream, with_declared_columns=True)
         return decoded.withColumn("after", F.expr(f"if(op = 'd', NULL, {whole_row})"))
 

@@ -10,9 +10,9 @@ from sluiceway.functions.sql import literal, literals
 from sluiceway.operators import codec
 from sluiceway.operators.codec import EVENT_TOPIC
 from sluiceway.operators.keyed import lookup_join
-from sluiceway.operators.records import PARTITION, group_by_count, of_topics
+from sluiceway.operators.records import group_by_count, of_topics
+from sluiceway.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from sluiceway.sources.state import StateTable
-from sluiceway.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA
 from sluiceway.streaming.job import Locations, MicroBatchJob
 
 _EVENT_COLUMNS = {
@@ -129,8 +129,9 @@ class EventApplication:
 
     def stop(self, *names: str) -> None:
         """Stop the named readers, or all that are running."""
-        for name in names or list(self._running):
-            self._running.pop(name).stop()
+        for name in names or self.readers:
+            if name in self._running:
+                self._running.pop(name).stop()
 
     def wait_until_idle(self) -> None:
         """Return once the running readers have handled all that the stream holds."""
@@ -139,14 +140,13 @@ class EventApplication:
 
     def report(self, records: DataFrame) -> DataFrame:
         """Per reader and partition, how many of the topic's ``records`` are handled and pending."""
-        rows = of_topics(records, [self._topic]).groupBy(*PARTITION).count()
-        rows = rows.selectExpr(f"explode(array({literals(self.readers)})) AS reader", "*")
+        sizes = of_topics(records, [self._topic]).groupBy("partition_no").count()
+        rows = sizes.selectExpr(f"explode(array({literals(self.readers)})) AS reader", "*")
         for name, reader in self.readers.items():
-            for folder, is_bad in ((reader.events, "false"), (reader.quarantine, "true")):
-                handled = folder.read().selectExpr(
-                    f"{literal(name)} AS reader", "partition_no", "log_offset", f"{is_bad} AS is_bad"
-                )
-                rows = rows.unionByName(handled, allowMissingColumns=True)
+            position = (f"{literal(name)} AS reader", "partition_no", "log_offset")
+            decoded = reader.events.read().selectExpr(*position, "false AS is_bad")
+            rejected = reader.quarantine.read().selectExpr(*position, "true AS is_bad")
+            rows = rows.unionByName(decoded.union(rejected), allowMissingColumns=True)
         return rows.groupBy("reader", "partition_no").agg(
             F.expr("count(log_offset) AS handled"),
             F.expr("count_if(is_bad) AS rejected"),

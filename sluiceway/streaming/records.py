@@ -11,8 +11,8 @@ from sluiceway.functions.times import MICROS, MINUTE, floor_time, micros_between
 from sluiceway.operators import codec
 from sluiceway.operators.ordered import Ordering, previous, scan, time_span
 from sluiceway.operators.records import of_topics
+from sluiceway.schemas import COORDINATES, LOG_ORDER, RECORD_COLUMNS, RECORD_SCHEMA
 from sluiceway.sources.state import StateTable
-from sluiceway.sources.tables import COORDINATES, LOG_ORDER, RECORD_COLUMNS, RECORD_SCHEMA
 from sluiceway.streaming.job import Locations, MicroBatchJob
 
 
@@ -104,7 +104,8 @@ class EventCounter(MicroBatchJob):
         self.counts = StateTable(
             spark,
             f"{locations.state}/counts",
-            "source STRING, minute_start TIMESTAMP, on_time BIGINT, late BIGINT, content_bytes BIGINT",
+            """source STRING, minute_start TIMESTAMP, on_time BIGINT, late BIGINT,
+            content_bytes BIGINT""",
             self._add_up,
         )
 

@@ -39,7 +39,9 @@ def form(token: str) -> str:
 def delivered_text(sent: Mapping, commands: Iterable[Mapping]) -> str | None:
     """What the recipient of the decoded message ``sent`` gets, given the decoded ``commands``."""
     is_blocked, banned = False, {}
-    in_order = sorted(commands, key=lambda c: (c["appended_at"], c["partition_no"], c["log_offset"]))
+    in_order = sorted(
+        commands, key=lambda c: (c["appended_at"], c["partition_no"], c["log_offset"])
+    )
     for command in in_order:
         if command["appended_at"] > sent["appended_at"]:
             break

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sluiceway.sources.tables import SCHEMAS
+from sluiceway.schemas import SCHEMAS
 
 
 def duck(data_dir: str, sql: str) -> pa.Table:

@@ -11,7 +11,7 @@ from tests.rows import write_archive
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session in a time zone with daylight saving and a half-hour offset, to expose any use of it."""
+    """A session whose time zone, half an hour off and with daylight saving, shows any use of it."""
     settings = {"spark.driver.memory": "8g", "spark.sql.session.timeZone": "America/St_Johns"}
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")

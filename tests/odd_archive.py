@@ -143,7 +143,7 @@ class _Maker(random.Random):
                 "partition_no": row["partition_no"] + (self.random() < 0.02) * 20,
                 "log_offset": row["log_offset"] + (self.random() < 0.05),
                 "reader": self.choice(["single-reader", "single-reader", "batch-reader"]),
-                "member_id": self.choice(["a", None]),
+                "member_id": self.choice(["a", "a", "b", None]),
                 "handled_at": row["appended_at"] + timedelta(seconds=self.choice(delays)),
             }
             for row in self.choices(records, k=1_200)
@@ -213,7 +213,9 @@ class _Maker(random.Random):
         return {
             "topic": "postgres-cdc.public." + self.choice([table, table, table, "users"]),
             "record_key": self.choice([json.dumps(key).encode()] * 5 + [None, b"{", b"\xff"]),
-            "record_value": self.choice([data] * 16 + [escaped, data + b"]", self.choice(BAD_VALUES)]),
+            "record_value": self.choice(
+                [data] * 16 + [escaped, data + b"]", self.choice(BAD_VALUES)]
+            ),
         }
 
     def samples(self) -> list[dict]:
@@ -286,7 +288,9 @@ class _Maker(random.Random):
             entries.append({**entries[0], **self.choice([*flaws, {"replicas": None}])})
         proposal = json.dumps({"partitions": entries}, indent=self.choice([None, 1]))
         old = '{"partitions":[{"topic":"old","partition":0,"replicas":[1]}]}'
-        whole = [f"{old}\n{HEADING}\n{proposal}\nsaved", f"{HEADING}\n{old}\n{HEADING}\r\n{proposal}"]
+        whole = [
+            f"{old}\n{HEADING}\n{proposal}\nsaved", f"{HEADING}\n{old}\n{HEADING}\r\n{proposal}"
+        ]
         broken = [old, HEADING, f"{HEADING}\n{proposal[:-2]}", f"{HEADING}\n{proposal} {{}}"]
         return self.choice(whole * 6 + broken)
 
@@ -342,8 +346,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "consumer_receipts": maker.receipts(records),
         "console_lines": maker.console_lines(),
         "events": [
-            {"event_id": maker.randint(-1, 9), "ts": maker.choice(WALL_TIMES), "props": maker.text()}
-            for _ in range(60)
+            {"event_id": number % 11 - 1, "ts": maker.choice(WALL_TIMES), "props": maker.text()}
+            for number in range(60)
         ],
         "shop_users": [
             {"id": number, **maker.user(), "created_at": maker.choice(WALL_TIMES)}

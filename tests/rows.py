@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sluiceway.sources.tables import SCHEMAS
+from sluiceway.schemas import SCHEMAS
 
 START = datetime(2025, 3, 9, tzinfo=UTC)
 

@@ -122,7 +122,8 @@ def test_the_mirror_holds_each_rows_winning_change(spark, odd_dir):
     }
     mirrored = change_streams.mirror_all_tables_stream(spark, odd_dir).collect()
     assert len(mirrored) == len(expected)
-    assert {(row.source_table, row.row_id): json.loads(row.row_json) for row in mirrored} == expected
+    found = {(row.source_table, row.row_id): json.loads(row.row_json) for row in mirrored}
+    assert found == expected
 
 
 def test_types_widen_to_the_narrowest_that_holds_them_all():

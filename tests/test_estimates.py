@@ -23,7 +23,8 @@ ARCHIVES = ["sample_dir", "odd_dir"]
 def test_active_user_estimates_are_within_five_percent(request, spark, archive):
     data_dir = request.getfixturevalue(archive)
     exact = """WITH sent AS (
-            SELECT appended_at::DATE AS day, * FROM chat_messages WHERE sender != '' AND recipient != '')
+            SELECT appended_at::DATE AS day, * FROM chat_messages
+            WHERE sender != '' AND recipient != '')
         SELECT day, count(*), count(DISTINCT sender), count(DISTINCT (sender, recipient)),
             (SELECT count(DISTINCT sender) FROM sent w WHERE w.day BETWEEN s.day - 6 AND s.day)
         FROM sent s GROUP BY day ORDER BY day"""

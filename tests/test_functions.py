@@ -103,5 +103,7 @@ def test_array_helpers(spark):
     numbered = "transform(x, (key, place) -> struct(key, place))"
     firsts = evaluate(spark, first_per_key(numbered, ["key"]), [[2, 1, 2, 1], []], "ARRAY<INT>")
     assert firsts == [[(1, 1), (2, 0)], []]
-    missing = evaluate(spark, sorted_difference("x", "array(3)"), [[10, 3, 2, 10], [3]], "ARRAY<INT>")
+    missing = evaluate(
+        spark, sorted_difference("x", "array(3)"), [[10, 3, 2, 10], [3]], "ARRAY<INT>"
+    )
     assert missing == ["2,10", ""]

@@ -15,14 +15,17 @@ def test_a_chosen_row_is_taken_whole_even_where_it_is_null(spark):
 
 def test_top_rows_are_numbered_from_one(spark):
     rows = frame(spark, SCHEMA, ROWS).where("turn IS NOT NULL")
-    assert values(keyed.top_overall(rows, ["-turn"], 2, "place"), "place", "turn") == [(1, 5), (2, 2)]
+    overall = keyed.top_overall(rows, ["-turn"], 2, "place")
+    assert values(overall, "place", "turn") == [(1, 5), (2, 2)]
     per_key = keyed.top_per_key(rows, ["key"], ["turn DESC"], 1, "place")
     assert values(per_key, "turn", "place") == [(0, 1), (2, 1), (5, 1)]
 
 
 def test_upsert_replaces_inserts_widens_and_can_be_repeated(spark):
     target = frame(spark, "id INT, name STRING", [(1, "kept"), (2, "old")])
-    updates = frame(spark, "id INT, name STRING, tier STRING", [(2, None, "gold"), (3, "new", None)])
+    updates = frame(
+        spark, "id INT, name STRING, tier STRING", [(2, None, "gold"), (3, "new", None)]
+    )
     once = keyed.upsert(target, updates, ["id"])
     assert values(once) == [(1, "kept", None), (2, None, "gold"), (3, "new", None)]
     assert values(keyed.upsert(once, updates, ["id"])) == values(once)

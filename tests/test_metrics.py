@@ -20,7 +20,9 @@ def sample(properties="type=T", attribute="Count", value="1", second=0.0, domain
 
 
 def numbered(*rules: dict) -> list[dict]:
-    return [{"rule_id": n, "rule_set": "set", "kind": "rename", **rule} for n, rule in enumerate(rules)]
+    return [
+        {"rule_id": n, "rule_set": "set", "kind": "rename", **rule} for n, rule in enumerate(rules)
+    ]
 
 
 def test_the_first_matching_rule_names_labels_and_scales_a_sample(spark):
@@ -78,14 +80,18 @@ def test_an_invalid_pattern_is_refused_before_any_sample_is_read(spark, tmp_path
     ids=["names", "coverage"],
 )
 def test_rules_applied_page_by_page_give_the_same_result(spark, odd_dir, operator, sql):
-    samples, rules = (read_table(spark, odd_dir, name) for name in ("metric_samples", "metric_rules"))
+    samples, rules = (
+        read_table(spark, odd_dir, name) for name in ("metric_samples", "metric_rules")
+    )
     assert_matches_sql(operator(samples, rules, page_size=4), odd_dir, sql)
 
 
 def test_rates_allow_for_resets_and_missed_readings(spark):
     readings = [(50, "10"), (65, "40"), (70, "NaN"), (75, "5"), (200, "30")]
     samples = frame(spark, "metric_samples", [sample(value=v, second=s) for s, v in readings] * 2)
-    rates = values(metric_series.counter_rates(samples), "minute_start", "increase", "resets", "rate")
+    rates = values(
+        metric_series.counter_rates(samples), "minute_start", "increase", "resets", "rate"
+    )
     assert [row[1:] for row in rates] == [(35.0, 1, 35 / 25), (25.0, 0, 25 / 125)]
 
 

@@ -23,7 +23,9 @@ def block_action(owner, blocked_id, action="block", **more) -> dict:
 
 
 def dictionary_of(spark, actions: list[dict], **limits) -> Dictionary:
-    return Dictionary(commands.word_commands(frame(spark, "word_actions", logged(actions))), **limits)
+    return Dictionary(
+        commands.word_commands(frame(spark, "word_actions", logged(actions))), **limits
+    )
 
 
 def masked(spark, dictionary: Dictionary, messages: list[dict]) -> list[str]:
@@ -62,7 +64,9 @@ def test_a_message_sees_the_word_commands_up_to_its_own_instant(spark):
         word_action("mud", appended_at=at(30)),
         word_action("mud", "remove", appended_at=at(30)),
     ]
-    messages = [{"content": "mud", "appended_at": at(second)} for second in (9.999999, 10, 19, 20, 30)]
+    messages = [
+        {"content": "mud", "appended_at": at(second)} for second in (9.999999, 10, 19, 20, 30)
+    ]
     assert masked(spark, dictionary_of(spark, actions), messages) == "mud *** *** mud mud".split()
 
 
@@ -107,7 +111,9 @@ def test_the_last_known_verb_to_arrive_decides_for_the_record_key(spark, tmp_pat
     ]
     lists.block_lists(spark, archive, str(tmp_path / "out"))
     stored = dict(values(spark.read.parquet(str(tmp_path / "out/lists"))))
-    assert json.loads(stored[b"ann"]) == {"users": {"twice": {"user_id": "twice", "timestamp": 200}}}
+    assert json.loads(stored[b"ann"]) == {
+        "users": {"twice": {"user_id": "twice", "timestamp": 200}}
+    }
     assert json.loads(stored[b"dee"]) == {"users": {}}
 
 

@@ -58,7 +58,7 @@ def test_as_of_takes_the_last_version_at_or_before_each_row(spark):
     versions = frame(
         spark,
         "key STRING, position INT, turn INT, state STRING",
-        [("a", 10, 2, "second"), ("a", 10, 1, "first"), ("a", 95, 0, "third"), ("b", None, 0, "old")],
+        [("a", 10, 2, "2nd"), ("a", 10, 1, "1st"), ("a", 95, 0, "3rd"), ("b", None, 0, "old")],
     )
     rows = frame(
         spark,
@@ -67,7 +67,7 @@ def test_as_of_takes_the_last_version_at_or_before_each_row(spark):
     )
     timeline = Ordering(["key"], ["position"], "floor(position / 10)")
     found = values(as_of(rows, versions, timeline, "state", ["turn"]))
-    assert [row[-1] for row in found] == [None, *["second"] * 4, "third", "old", None]
+    assert [row[-1] for row in found] == [None, *["2nd"] * 4, "3rd", "old", None]
 
 
 def test_magnitude_spans_never_decrease(spark):

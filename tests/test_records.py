@@ -1,7 +1,7 @@
 """Decoding, publishing and loading records. The damaged values are made up."""
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 
@@ -80,7 +80,9 @@ def test_published_chat_records_hold_the_rows_and_keep_each_keys_order(spark, od
     written = defaultdict(list)
     source_order = ("unix_micros(appended_at)", "source_partition", "source_offset")
     stored = spark.read.parquet(str(tmp_path / "topics"))
-    for topic, partition_no, *rest in values(stored, *records.PARTITION, "log_offset", *source_order):
+    for topic, partition_no, *rest in values(
+        stored, *records.PARTITION, "log_offset", *source_order
+    ):
         written[topic, partition_no].append(rest)
     for log in written.values():
         assert [offset for offset, *_ in log] == list(range(len(log)))
@@ -89,7 +91,9 @@ def test_published_chat_records_hold_the_rows_and_keep_each_keys_order(spark, od
 
 def test_the_exported_feed_reads_in_offset_order(spark, tmp_path):
     rows = [message("ann", "bo", f"note {number}") for number in range(30)]
-    archive = write_archive(tmp_path, topic_records=logged([*rows, record("messages", "k", b"[")])[::-1])
+    archive = write_archive(
+        tmp_path, topic_records=logged([*rows, record("messages", "k", b"[")])[::-1]
+    )
     jobs.message_feed_export(spark, archive, str(tmp_path / "out"))
     files = sorted((tmp_path / "out/feed/partition_no=0").glob("part-*"))
     assert "".join(file.read_text(encoding="utf-8") for file in files) == "".join(

@@ -28,15 +28,18 @@ def largest_share(rows: DataFrame) -> float:
 
 @pytest.fixture
 def one_pair(spark) -> tuple[DataFrame, DataFrame]:
-    """Messages and block commands that all concern the same two users."""
-    log = spark.range(ROWS, numPartitions=8).selectExpr(
-        "0 AS partition_no", "id AS log_offset", "timestamp_seconds(id) AS appended_at"
+    """Messages and block commands of the same two users, whose ids Spark cannot fold away."""
+    messages = spark.range(ROWS, numPartitions=8).selectExpr(
+        "0 AS partition_no",
+        "id AS log_offset",
+        "timestamp_seconds(id) AS appended_at",
+        "concat('ann', least(id, 0)) AS sender",
+        "concat('bo', least(id, 0)) AS recipient",
     )
-    messages = log.selectExpr("*", "'ann' AS sender", "'bo' AS recipient")
-    actions = log.where("log_offset % 10 = 0").selectExpr(
+    actions = messages.where("log_offset % 10 = 0").selectExpr(
         "*",
-        "'bo' AS record_key",
-        "'ann' AS blocked_id",
+        "recipient AS record_key",
+        "sender AS blocked_id",
         "if(log_offset % 20 = 0, 'unblock', 'block') AS action",
         "0L AS sent_at",
     )

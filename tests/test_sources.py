@@ -6,10 +6,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from sluiceway.folders import new_shared_folder
 from sluiceway.operators.keyed import last_by_key
 from sluiceway.plans import clusters, records
 from sluiceway.sources.batches import COMPLETE_MARKER, BatchFolder
-from sluiceway.sources.folders import new_shared_folder
 from sluiceway.sources.jdbc import Database
 from sluiceway.sources.polling import IncrementalCopy
 from sluiceway.sources.state import StateTable
@@ -137,7 +137,8 @@ def test_kafka_options_and_columns(spark):
         "startingOffsets": "earliest",
         "assign": '{"a": [2]}',
     }
-    schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    schema = """key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT,
+        timestamp TIMESTAMP"""
     rows = [(b"k", b"later", "a", 2, 9, at(0)), (b"k", b"sooner", "a", 2, 8, at(0))]
     sent = to_kafka(from_kafka(frame(spark, schema, rows)))
     assert sent.columns == ["topic", "partition", "key", "value"]

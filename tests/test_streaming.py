@@ -54,7 +54,7 @@ def test_the_service_repeats_a_failed_batch_with_the_same_result(spark, location
         *(ban("mud", "remove"), record("messages", "bo", b"?"), message("bo", "ann", "mud four")),
     ]
     rows = frame(spark, "topic_records", logged(traffic))
-    replay = Replay(rows, str(tmp_path / "input"), "int(log_offset > 2)")
+    replay = Replay(rows, str(tmp_path / "input"), "log_offset", [2])
     forwarded = []
 
     def forward(records) -> None:
@@ -146,7 +146,8 @@ def test_an_older_command_read_later_does_not_restore_a_block(feed):
 def test_a_short_tail_waits_across_restarts_and_bad_records_take_a_place(feed):
     rows = logged([record("app-events", None, b"{") if n in (1, 6) else event(n) for n in range(8)])
     reader = feed(partial(GroupedEventReader, size=3), rows[:2], rows[2:4], rows[4:])
-    assert values(reader.commits.read().drop("batch_id")) == [(0, 1, 0, 3, 2, 1), (0, 2, 3, 6, 3, 0)]
+    commits = reader.commits.read().drop("batch_id")
+    assert values(commits) == [(0, 1, 0, 3, 2, 1), (0, 2, 3, 6, 3, 0)]
     assert values(reader.events.read(), "id") == [(0,), (2,), (3,), (4,), (5,)]
     assert values(reader.quarantine.read(), "log_offset") == [(1,)]
     assert values(reader.waiting.read(), "log_offset") == [(6,), (7,)]
@@ -181,7 +182,7 @@ def test_late_events_are_counted_apart_and_set_aside(feed):
 
 def test_a_delete_is_remembered_against_older_changes(feed):
     created, deleted, other = logged(
-        [change(USERS, "c", 1, 10), change(USERS, "d", 1, 20), change(USERS, "u", 2, 5, tier="gold")]
+        [change(USERS, "c", 1, 7), change(USERS, "d", 1, 8), change(USERS, "u", 2, 5, tier="gold")]
     )
     sync = feed(partial(ReplicaSync, tables=[USERS]), [deleted], [created, other])
     assert values(sync.replica(USERS), "id", "tier") == [(2, "gold")]
@@ -190,7 +191,9 @@ def test_a_delete_is_remembered_against_older_changes(feed):
 def test_totals_take_back_what_a_change_undoes_even_if_its_batch_is_redone(spark, locations):
     job = OrderTotals(spark, locations)
     job.seed(frame(spark, "shop_orders", [{"id": 1, "user_id": 7, "quantity": 3}]))
-    moved = frame(spark, "topic_records", logged([change(ORDERS, "u", 1, 9, user_id=8, quantity=4)]))
+    moved = frame(
+        spark, "topic_records", logged([change(ORDERS, "u", 1, 9, user_id=8, quantity=4)])
+    )
     job.handle(moved, 0)
     Path(job.totals.path, "batches_0_0", COMPLETE_MARKER).unlink()
     job.handle(moved, 0)
@@ -198,10 +201,10 @@ def test_totals_take_back_what_a_change_undoes_even_if_its_batch_is_redone(spark
     assert values(job.totals.read()) == [(8, 1, 4)]
 
 
-def test_open_sessions_survive_a_restart_and_finished_ones_are_forgotten(spark, locations, tmp_path):
+def test_open_sessions_survive_a_restart_and_ended_ones_are_forgotten(spark, locations, tmp_path):
     sent = [("ann", "bo", 0), ("cy", "bo", 1_800), ("bo", "ann", 1_800), ("ann", "bo", 3_600.5)]
     rows = logged([{"sender": a, "recipient": b, "appended_at": at(s)} for a, b, s in sent])
-    replay = Replay(frame(spark, "chat_messages", rows), str(tmp_path / "in"), "int(log_offset > 1)")
+    replay = Replay(frame(spark, "chat_messages", rows), str(tmp_path / "in"), "log_offset", [1])
     tracker = ConversationTracker(spark, locations)
     for instalment in (0, 1):
         replay.release(instalment)
@@ -223,6 +226,6 @@ def test_a_finished_backfill_adds_nothing_when_run_again(spark, tmp_path):
 
 def test_output_without_its_progress_is_refused(spark, feed, tmp_path):
     reader = feed(EventReader, logged([event(1)]))
-    replay = Replay(frame(spark, "topic_records", []), str(tmp_path / "input"), "0")
+    replay = Replay(frame(spark, "topic_records", []), str(tmp_path / "input"), "log_offset", [])
     with pytest.raises(ValueError, match="progress"):
         reader.start(replay.stream)
