@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COMPLETE_MARKER = "_SUCCESS"
 
 
 class FileSystem:
@@ -15,6 +16,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._written: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -34,9 +36,29 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
-    def remove(self, path: str) -> None:
-        """Remove a folder that the caller has itself written during this run."""
-        self._files.delete(self._path(path), True)
+    def write_once(
+        self,
+        rows: DataFrame,
+        path: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ) -> None:
+        """Write ``rows`` to the folder ``path``, unless an earlier write to it has completed."""
+        if self.exists(f"{path}/{COMPLETE_MARKER}"):
+            return
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(path, file_format, "overwrite", list(partition_by) or None)
+        self._written.add(path)
+
+    def completed(self, pattern: str) -> list[str]:
+        """The names of the folders that match ``pattern`` and whose write has completed."""
+        return [marker.split("/")[-2] for marker in self.glob(f"{pattern}/{COMPLETE_MARKER}")]
+
+    def discard_own(self, keep: Collection[str]) -> None:
+        """Remove the folders that this very object has written, except those to ``keep``."""
+        for path in self._written.difference(keep):
+            self._files.delete(self._path(path), True)
+            self._written.remove(path)
 
 
 def new_shared_folder(spark: SparkSession, label: str) -> str:

@@ -7,7 +7,7 @@ it.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -76,6 +76,10 @@ class CapturedTable:
         """``<schema>.<table>``."""
         return f"{self.schema}.{self.name}"
 
+    def only(self, *names: str) -> "CapturedTable":
+        """This table with just the named columns, so that no others are parsed or shuffled."""
+        return replace(self, columns={name: self.columns[name] for name in names})
+
     def topic(self, prefix: str = TOPIC_PREFIX) -> str:
         """The topic that carries this table's changes."""
         return f"{prefix}.{self.qualified_name}"
@@ -238,6 +242,12 @@ def distinct_changes(events: DataFrame, row: Sequence[str] = ("id",)) -> DataFra
     return first_by_key(events, [*row, "lsn"], LOG_ORDER, "count(*) AS copies")
 
 
+def table_history(snapshot: DataFrame, records: DataFrame, table: CapturedTable) -> DataFrame:
+    """A table's existing rows as read events, and each of its later changes once."""
+    later = distinct_changes(table_events(records, table)).drop("copies")
+    return snapshot_events(snapshot, table).unionByName(later)
+
+
 def winning_changes(events: DataFrame, row: Sequence[str] = ("id",)) -> DataFrame:
     """Each row's change with the highest ``lsn``, deletes included, whatever the arrival order."""
     return first_by_key(events, row, WINNING_ORDER)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sluiceway.concurrency import cached
 from sluiceway.folders import materialize
 from sluiceway.operators.keyed import lookup_join
+from sluiceway.session import partitions_for
 
 EDGES_PER_SHARD = 100_000
 
@@ -89,7 +90,7 @@ def page_rank(
 
     base = F.lit(1 / size)
     received = degrees.limit(0).selectExpr("node", "0 AS shard", "0D AS received")
-    with cached(links.repartition("node", "shard")) as links:
+    with cached(links.repartition(partitions_for(edges), "node", "shard")) as links:
         for _ in range(iterations):
             scored = links.join(received, ["node", "shard"], "left").withColumn("base", base)
             flows = scored.selectExpr(

@@ -86,7 +86,7 @@ def decode_changes(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def apply_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the current table ``orders`` from its snapshot and its stored changes."""
-    orders = replicas.current_rows(_history(spark, data_dir, ORDERS))
+    orders = replicas.surviving(_winners(spark, data_dir, ORDERS))
     folder = output_folder(spark, output_dir, "apply-changes")
     return save_table(orders.selectExpr("id", *ORDERS.columns, "lsn"), f"{folder}/orders")
 
@@ -119,7 +119,8 @@ def table_upsert(
     """
     table = f"{output_folder(spark, output_dir, 'table-upsert')}/users"
     start = read_snapshot(spark, data_dir, USERS).selectExpr("*", "'kept' AS outcome")
-    new_rows = changes.table_events(_records(spark, data_dir), USERS).where("op != 'd'")
+    events = changes.table_events(_records(spark, data_dir), USERS)
+    new_rows = changes.distinct_changes(events).where("op != 'd'")
     newest = changes.winning_changes(new_rows).selectExpr("id", *USERS.columns)
     target, updates = run_together(
         spark,
@@ -134,10 +135,8 @@ def table_upsert(
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check on the rebuilt tables the foreign key that the source database enforces."""
-    orders = replicas.current_rows(
-        _history(spark, data_dir, ORDERS).drop("product_name", "quantity", "order_date")
-    )
-    users = changes.winning_changes(_history(spark, data_dir, USERS).drop(*USERS.columns))
+    orders = replicas.surviving(_winners(spark, data_dir, ORDERS.only("user_id")))
+    users = _winners(spark, data_dir, USERS.only())
     return replicas.orphans(orders, users, "user_id").withColumnRenamed("id", "order_id")
 
 
@@ -162,13 +161,13 @@ def orders_between_times(
 
 def orders_with_user_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each newly created order its user's name and email as they were at that moment."""
-    events = changes.table_events(_records(spark, data_dir), ORDERS)
+    events = changes.table_events(_records(spark, data_dir), ORDERS.only("user_id", "quantity"))
     created = (
-        changes.distinct_changes(events.drop("product_name", "order_date"))
+        changes.distinct_changes(events)
         .where("op = 'c'")
         .selectExpr("id AS order_id", "lsn", "user_id", "quantity")
     )
-    users = _history(spark, data_dir, USERS).drop("created_at", "tier")
+    users = _history(spark, data_dir, USERS.only("name", "email"))
     return replicas.with_parent_as_of(created, users, "user_id", ["name", "email"]).selectExpr(
         *created.columns, "parent IS NOT NULL AS user_found", "parent.*"
     )
@@ -205,9 +204,15 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str, table: CapturedTable) -> DataFrame:
-    """A table's snapshot and all its later events."""
+    snapshot = read_snapshot(spark, data_dir, table)
+    return changes.table_history(snapshot, _records(spark, data_dir), table)
+
+
+def _winners(spark: SparkSession, data_dir: str, table: CapturedTable) -> DataFrame:
+    """Each row's deciding event. One aggregation settles copies and order together."""
     snapshot = changes.snapshot_events(read_snapshot(spark, data_dir, table), table)
-    return snapshot.unionByName(changes.table_events(_records(spark, data_dir), table))
+    later = changes.table_events(_records(spark, data_dir), table)
+    return changes.winning_changes(snapshot.unionByName(later))
 
 
 def _row_columns(*names: str) -> list[str]:

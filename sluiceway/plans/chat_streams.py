@@ -9,8 +9,10 @@ from sluiceway.operators import codec
 from sluiceway.operators.codec import CHAT_TOPICS, ChatTopics
 from sluiceway.operators.records import of_topics
 from sluiceway.plans.inputs import read_blocks, read_words
+from sluiceway.session import partitions_for
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.backfill import BY_APPEND_TIME, Backfill
+from sluiceway.streaming.job import Windowing
 from sluiceway.streaming.lists import BLOCKS, WORDS, ListKind, ListManager
 from sluiceway.streaming.moderation import (
     FixedRulesModerator,
@@ -121,8 +123,10 @@ def sender_flood_stream(
 ) -> DataFrame:
     """Raise an alert when a sender writes to many different users within five minutes."""
     backfill = Backfill(spark, output_dir, "sender-flood")
-    monitor = FloodMonitor(spark, backfill.locations, recipients)
-    backfill.run(monitor, _envelopes(spark, data_dir))
+    contacts = _contacts(spark, data_dir)
+    windowing = Windowing(partitions=partitions_for(contacts))
+    monitor = FloodMonitor(spark, backfill.locations, recipients, windowing=windowing)
+    backfill.run(monitor, contacts)
     return monitor.results()
 
 
@@ -131,8 +135,10 @@ def conversation_sessions_stream(
 ) -> DataFrame:
     """Group the messages into conversations between two users, each ended by a silence."""
     backfill = Backfill(spark, output_dir, "conversation-sessions")
-    tracker = ConversationTracker(spark, backfill.locations, silence)
-    backfill.run(tracker, _envelopes(spark, data_dir))
+    contacts = _contacts(spark, data_dir)
+    windowing = Windowing(partitions=partitions_for(contacts))
+    tracker = ConversationTracker(spark, backfill.locations, silence, windowing)
+    backfill.run(tracker, contacts)
     return tracker.results()
 
 
@@ -140,7 +146,7 @@ def _raw(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return of_topics(read_table(spark, data_dir, "topic_records"), topics)
 
 
-def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who wrote to whom and when, without the text."""
     return read_table(spark, data_dir, "chat_messages").select("sender", "recipient", "appended_at")
 

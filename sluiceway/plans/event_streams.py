@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.operators.codec import EVENT_TOPIC
 from sluiceway.operators.records import of_topics
 from sluiceway.schemas import COORDINATES
+from sluiceway.session import partitions_for
 from sluiceway.sources.replay import even_cuts
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.backfill import BY_APPEND_TIME, BY_OFFSET, Backfill
+from sluiceway.streaming.job import Windowing
 from sluiceway.streaming.monitors import DeadlineMonitor, TaskStatusMonitor
 from sluiceway.streaming.readers import EventApplication, EventReader, GroupedEventReader
 from sluiceway.streaming.records import EventCounter, RedeliveryFilter
@@ -94,9 +96,10 @@ def delivery_deadline_stream(
 ) -> DataFrame:
     """Watch records and receipts together, and report what ``reader`` did not handle in time."""
     backfill = Backfill(spark, output_dir, "delivery-deadline")
-    monitor = DeadlineMonitor(spark, backfill.locations, reader, topic)
     records = _topic(spark, data_dir, topic).select(*COORDINATES, "appended_at")
     receipts = read_table(spark, data_dir, "consumer_receipts")
+    windowing = Windowing(partitions=partitions_for(records))
+    monitor = DeadlineMonitor(spark, backfill.locations, reader, topic, windowing=windowing)
     cuts = even_cuts(records, BY_APPEND_TIME)
     replays = [
         backfill.replay(records, BY_APPEND_TIME, cuts, "records"),

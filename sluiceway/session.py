@@ -1,14 +1,22 @@
-"""A session for work on one machine. On a cluster, ``spark-submit`` supplies the settings."""
+"""Spark sessions and their settings."""
 
-from collections.abc import Mapping
+import math
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_LEAST_ROWS_PER_PARTITION = 25_000
+_SETTINGS_LOCK = threading.RLock()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on ``cores`` threads, with as many shuffle partitions and without the web UI."""
+    """A session on one machine. On a cluster, ``spark-submit`` supplies the settings."""
     defaults = {
-        "spark.sql.shuffle.partitions": str(cores),
+        SHUFFLE_PARTITIONS: str(cores),
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -18,3 +26,26 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("sluiceway")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if ``rows`` would leave them nearly empty.
+
+    This counts the rows. It is for partitionings that adaptive execution may not merge.
+    """
+    most = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return min(max(math.ceil(rows.count() / _LEAST_ROWS_PER_PARTITION), 2), most)

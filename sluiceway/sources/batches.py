@@ -7,23 +7,6 @@ from pyspark.sql.types import StructType
 
 from sluiceway.folders import FileSystem
 
-COMPLETE_MARKER = "_SUCCESS"
-
-
-def write_once(
-    files: FileSystem,
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    file_format: str = "parquet",
-) -> bool:
-    """Write ``rows`` unless ``path`` is already complete; return whether it was written now."""
-    if files.exists(f"{path}/{COMPLETE_MARKER}"):
-        return False
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.save(path, file_format, "overwrite", list(partition_by) or None)
-    return True
-
 
 class BatchFolder:
     """A table with one folder ``batch_id=<n>`` per batch.
@@ -49,12 +32,12 @@ class BatchFolder:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the batch ``batch_id``, creating the table if need be."""
-        write_once(self._files, rows, self._folder(batch_id), self._partition_by, self._format)
+        self._files.write_once(rows, self._folder(batch_id), self._partition_by, self._format)
 
     def batch_ids(self) -> list[int]:
         """The complete batches, in rising order."""
-        markers = self._files.glob(f"{self.path}/batch_id=*/{COMPLETE_MARKER}")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch_id=")) for marker in markers)
+        names = self._files.completed(f"{self.path}/batch_id=*")
+        return sorted(int(name.removeprefix("batch_id=")) for name in names)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones, each with its ``batch_id``."""

@@ -5,13 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.operators.changes import (
-    CapturedTable,
-    distinct_changes,
-    encode_envelopes,
-    snapshot_events,
-    table_events,
-)
+from sluiceway.operators.changes import CapturedTable, encode_envelopes, table_history
 from sluiceway.operators.ordered import magnitude_span, offset_span
 from sluiceway.operators.records import OFFSETS_PER_BATCH, PARTITION, of_topics, place
 from sluiceway.schemas import RECORD_COLUMNS, RECORD_SCHEMA
@@ -43,9 +37,8 @@ class ChangeFeed:
         partitions, outgoing = {}, []
         for table, rows in tables:
             topic = table.topic(self._prefix)
-            events = distinct_changes(table_events(records, table)).drop("copies")
-            if not earlier or of_topics(published, [topic]).isEmpty():
-                events = snapshot_events(rows, table).unionByName(events)
+            has_snapshot = earlier and not of_topics(published, [topic]).isEmpty()
+            events = table_history(rows.limit(0) if has_snapshot else rows, records, table)
             partitions[topic] = self._partitions
             outgoing.append(encode_envelopes(events, table, self._prefix))
         fresh = reduce(DataFrame.union, outgoing)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sluiceway.folders import FileSystem
-from sluiceway.sources.batches import write_once
+from sluiceway.session import SHUFFLE_PARTITIONS
 
 LEAST_INSTALMENTS = 3
 ROWS_PER_SHUFFLE_PARTITION = 500_000
@@ -23,7 +23,7 @@ def even_cuts(rows: DataFrame, position: str, instalment_rows: int | None = None
     the session's shuffle partitions, so the state that one batch adds to each stays bounded.
     """
     if instalment_rows is None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         instalment_rows = partitions * ROWS_PER_SHUFFLE_PARTITION
 
     def divide(instalments: int) -> tuple[int, list[int] | None]:
@@ -50,7 +50,7 @@ class Replay:
         self._files = FileSystem(spark, folder)
         passed = f"filter(array({', '.join(map(str, cuts))}), cut -> {position} > cut)"
         numbered = rows.selectExpr("*", f"size({passed}) AS instalment")
-        write_once(self._files, numbered, folder, ["instalment"])
+        self._files.write_once(numbered, folder, ["instalment"])
         self.stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/released-*")
 
     def held(self) -> list[int]:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.folders import FileSystem
 from sluiceway.operators.keyed import lookup_join
-from sluiceway.sources.batches import COMPLETE_MARKER, write_once
 
 _SEED = -1
 
@@ -47,7 +46,6 @@ class StateTable:
         self._merge = merge
         self._max_parts = max_parts
         self._files = FileSystem(spark, path)
-        self._written: set[_Part] = set()
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its content from before the first batch, unless it already has any."""
@@ -83,8 +81,8 @@ class StateTable:
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The fewest complete parts that cover the batches below ``before``, newest first."""
-        markers = self._files.glob(f"{self.path}/batches_*/{COMPLETE_MARKER}")
-        stored = [_Part(*map(int, marker.split("/")[-2].split("_")[1:])) for marker in markers]
+        names = self._files.completed(f"{self.path}/batches_*")
+        stored = [_Part(*map(int, name.split("_")[1:])) for name in names]
         covering = []
         for part in sorted(stored, key=lambda part: (-part.last, part.first)):
             if before is None or part.last < before:
@@ -103,15 +101,11 @@ class StateTable:
 
     def _tidy(self, batch_id: int) -> None:
         """Remove the parts written in this run that neither this batch nor a later one can need."""
-        needed = {*self._parts(before=batch_id), *self._parts(before=batch_id + 1)}
-        for part in self._written - needed:
-            if part.last < batch_id:
-                self._files.remove(self._folder(part))
-                self._written.remove(part)
+        needed = [*self._parts(before=batch_id), *self._parts()]
+        self._files.discard_own(keep=[self._folder(part) for part in needed])
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
-        if write_once(self._files, rows, self._folder(part)):
-            self._written.add(part)
+        self._files.write_once(rows, self._folder(part))
 
     def _load(self, parts: Sequence[_Part]) -> DataFrame:
         folders = [self._folder(part) for part in parts]

@@ -85,9 +85,9 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 def to_kafka(records: DataFrame) -> DataFrame:
     """Records as rows for Spark's Kafka sink.
 
-    Kafka orders a partition by arrival, so one task must send all of a partition's records.
+    Kafka orders a partition by arrival, so each key's records are sent by one task, in order.
     """
-    ordered = records.repartition(*PARTITION).sortWithinPartitions(*PARTITION, "log_offset")
+    ordered = records.repartition("topic", "record_key").sortWithinPartitions("log_offset")
     return ordered.selectExpr(
         "topic", "partition_no AS partition", "record_key AS key", "record_value AS value"
     )

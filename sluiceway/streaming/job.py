@@ -13,6 +13,7 @@ from sluiceway.concurrency import cached
 from sluiceway.folders import FileSystem
 from sluiceway.functions.times import utc_time
 from sluiceway.schemas import RECORD_SCHEMA
+from sluiceway.session import SHUFFLE_PARTITIONS, temporary_settings
 from sluiceway.sources.batches import BatchFolder
 
 _END_OF_TIME = "9000-01-01"
@@ -42,7 +43,9 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self._writer(*streams).option("checkpointLocation", self.locations.progress)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query keeps the settings with which it was started.
+        with temporary_settings(self.spark, self._settings()):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Handle everything that the streams hold now, then stop."""
@@ -56,6 +59,10 @@ class StreamingJob(ABC):
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's query, short of its checkpoint and trigger."""
 
+    @abstractmethod
+    def _settings(self) -> dict[str, str]:
+        """The session settings that the query needs."""
+
 
 class MicroBatchJob(StreamingJob):
     """A job that applies batch operators to each micro-batch of one stream.
@@ -88,6 +95,10 @@ class MicroBatchJob(StreamingJob):
                 raise ValueError(f"{output} holds batches whose progress is not in {progress}")
         return self.prepare(stream).writeStream.foreachBatch(self._process_cached)
 
+    def _settings(self) -> dict[str, str]:
+        # Lets Spark merge the partitions of a small cached result, and so write fewer files.
+        return {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
     def _output(
         self, name: str, schema: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> BatchFolder:
@@ -98,18 +109,29 @@ class MicroBatchJob(StreamingJob):
         return self._output("quarantine", f"{RECORD_SCHEMA}, reason STRING")
 
 
+@dataclass(frozen=True)
+class Windowing:
+    """How far rows may be out of order, and over how many partitions the state is spread.
+
+    The partitions default to the session's shuffle partitions and are fixed at the first start.
+    """
+
+    lateness: str = "10 seconds"
+    partitions: int | None = None
+
+
 class WindowedJob(StreamingJob):
     """A job whose state is Spark's own: windows that are written and forgotten as time passes.
 
-    Rows may be out of order by up to ``lateness``. Time passes with the rows, so a quiet stream
-    closes no window; ``advance_clock`` moves it on without them.
+    Time passes with the rows, so a quiet stream closes no window; ``advance_clock`` moves it on
+    without them.
     """
 
     output_schema: str
 
-    def __init__(self, spark: SparkSession, locations: Locations, lateness: str = "10 seconds"):
+    def __init__(self, spark: SparkSession, locations: Locations, windowing: Windowing | None):
         super().__init__(spark, locations)
-        self._lateness = lateness
+        self._windowing = windowing or Windowing()
         self._clock = f"{locations.state}/clock"
 
     def finish(self, *streams: DataFrame) -> None:
@@ -134,12 +156,15 @@ class WindowedJob(StreamingJob):
         """``rows``, watermarked on ``time``, and the clock's ticks, null in all other columns."""
         ticks = self.spark.readStream.schema("time TIMESTAMP").parquet(f"{self._clock}/tick-*")
         merged = rows.unionByName(ticks, allowMissingColumns=True)
-        return merged.withWatermark("time", self._lateness)
+        return merged.withWatermark("time", self._windowing.lateness)
 
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
-        # Without this, session windows shuffle every row of a busy key to one task.
-        self.spark.conf.set(
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"
-        )
         writer = self.windows(*streams).writeStream.outputMode("append")
         return writer.format("parquet").option("path", self.locations.output)
+
+    def _settings(self) -> dict[str, str]:
+        # Without this, session windows shuffle every row of a busy key to one task.
+        settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+        if self._windowing.partitions:
+            settings[SHUFFLE_PARTITIONS] = str(self._windowing.partitions)
+        return settings

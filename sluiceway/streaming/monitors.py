@@ -12,7 +12,7 @@ from sluiceway.operators.moderation import between_users
 from sluiceway.operators.ordered import Ordering, previous, scan, time_span
 from sluiceway.operators.records import of_topics
 from sluiceway.sources.state import StateTable
-from sluiceway.streaming.job import Locations, MicroBatchJob, WindowedJob
+from sluiceway.streaming.job import Locations, MicroBatchJob, WindowedJob, Windowing
 
 
 class FloodMonitor(WindowedJob):
@@ -31,9 +31,9 @@ class FloodMonitor(WindowedJob):
         recipients: int = 10,
         length: str = "5 minutes",
         slide: str = "1 minute",
-        **timing: str,
+        windowing: Windowing | None = None,
     ):
-        super().__init__(spark, locations, **timing)
+        super().__init__(spark, locations, windowing)
         self._recipients = recipients
         self._window = F.window("time", length, slide)
 
@@ -57,9 +57,13 @@ class ConversationTracker(WindowedJob):
         from_a BIGINT, from_b BIGINT"""
 
     def __init__(
-        self, spark: SparkSession, locations: Locations, silence: str = "30 minutes", **timing: str
+        self,
+        spark: SparkSession,
+        locations: Locations,
+        silence: str = "30 minutes",
+        windowing: Windowing | None = None,
     ):
-        super().__init__(spark, locations, **timing)
+        super().__init__(spark, locations, windowing)
         self._silence = silence
 
     def windows(self, messages: DataFrame) -> DataFrame:
@@ -104,9 +108,9 @@ class DeadlineMonitor(WindowedJob):
         reader: str,
         topic: str = EVENT_TOPIC,
         deadline: str = "60 seconds",
-        **timing: str,
+        windowing: Windowing | None = None,
     ):
-        super().__init__(spark, locations, **timing)
+        super().__init__(spark, locations, windowing)
         self._reader = reader
         self._topic = topic
         self._deadline = deadline

@@ -12,13 +12,14 @@ def change(
     row_id: int,
     lsn: int,
     declared: Mapping[str, Mapping] | None = None,
+    committed_ms: int | None = None,
     **row: object,
 ) -> dict:
     """A change record; wrapped with a schema if ``declared`` describes its columns."""
     value = {
         "before": None,
         "after": None if op == "d" else {"id": row_id, **row},
-        "source": {"schema": table.schema, "table": table.name, "lsn": lsn},
+        "source": {"schema": table.schema, "table": table.name, "lsn": lsn, "ts_ms": committed_ms},
         "op": op,
     }
     if declared:

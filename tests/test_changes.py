@@ -58,6 +58,20 @@ def test_tables_may_give_one_column_name_different_types(spark):
     assert values(changes.typed_events(decoded, worded), "status") == [("open",)]
 
 
+def test_the_first_copy_of_a_change_stands_even_if_a_later_one_differs(spark, tmp_path):
+    march_15 = 1_741_996_800_000
+    records = [
+        change(USERS, "d", 1, 5),
+        change(USERS, "u", 1, 5, name="later copy"),
+        change(ORDERS, "c", 2, 6),
+        change(ORDERS, "c", 2, 6, committed_ms=march_15),
+        change(ORDERS, "c", 3, 7, committed_ms=march_15),
+    ]
+    archive = write_archive(tmp_path, shop_users=[{"id": 1}], change_records=logged(records))
+    assert values(jobs.table_upsert(spark, archive), "name", "outcome") == [(None, "kept")]
+    assert values(jobs.orders_between_times(spark, archive), "id") == [(3,)]
+
+
 def test_a_rerun_publishes_only_new_changes_and_new_tables(spark, tmp_path):
     output = str(tmp_path / "out")
     records = [change(USERS, "u", 1, 50), change(ORDERS, "d", 3, 60), change(USERS, "d", 1, 70)]

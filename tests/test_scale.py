@@ -9,8 +9,8 @@ from sluiceway.operators import commands, graphs, moderation, records
 from sluiceway.operators.masking import Dictionary
 from sluiceway.plans import inputs, lists, metrics
 from sluiceway.plans import records as record_jobs
+from sluiceway.session import temporary_settings
 from sluiceway.sources.tables import read_table
-from tests.rows import settings
 
 ROWS = 300_000
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -47,7 +47,7 @@ def one_pair(spark) -> tuple[DataFrame, DataFrame]:
 
 
 def test_one_busy_pair_is_judged_by_all_tasks(spark, one_pair):
-    with settings(spark, UNMERGED):
+    with temporary_settings(spark, UNMERGED):
         dropped = moderation.with_dropped(*one_pair).where("dropped")
         assert largest_share(dropped) < 0.2
         counts = dropped.selectExpr("count(*)", "count_if(log_offset % 20 >= 10)").first()
@@ -56,7 +56,7 @@ def test_one_busy_pair_is_judged_by_all_tasks(spark, one_pair):
 
 def test_one_long_partition_is_numbered_by_many_tasks(spark):
     log = spark.range(ROWS).selectExpr("'t' AS topic", "0 AS partition_no", "id * 50 AS log_offset")
-    with settings(spark, UNMERGED):
+    with temporary_settings(spark, UNMERGED):
         numbered = records.group_by_count(log, 10).where("batch_no = log_offset div 500 + 1")
         assert largest_share(numbered) < 0.25
         assert numbered.count() == ROWS
@@ -69,7 +69,7 @@ def test_a_lookup_too_large_to_broadcast_splits_the_busy_key(spark, one_pair, ca
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, small_limits):
+    with temporary_settings(spark, small_limits):
         hidden = moderation.only_blocked(messages, moderation.blocked_pairs(blocks))
         assert hidden.toArrow().num_rows == ROWS
         assert "skew=true" in plan_of(hidden, capsys)

@@ -6,16 +6,17 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from sluiceway.folders import new_shared_folder
+from sluiceway.folders import COMPLETE_MARKER, new_shared_folder
 from sluiceway.operators.keyed import last_by_key
 from sluiceway.plans import clusters, records
-from sluiceway.sources.batches import COMPLETE_MARKER, BatchFolder
+from sluiceway.session import temporary_settings
+from sluiceway.sources.batches import BatchFolder
 from sluiceway.sources.jdbc import Database
 from sluiceway.sources.polling import IncrementalCopy
 from sluiceway.sources.state import StateTable
 from sluiceway.sources.text_files import read_line_files
 from sluiceway.sources.topics import FileTopics, KafkaTopics, from_kafka, to_kafka
-from tests.rows import at, frame, logged, record, settings, values
+from tests.rows import at, frame, logged, record, values
 
 STATE_SCHEMA = "key INT, turn INT"
 
@@ -152,7 +153,7 @@ def write_file(path: Path, content: str) -> None:
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     write_file(tmp_path / "a b+c/lines.txt", "".join(f"{number}\n" for number in range(1, 2_001)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         lines = values(read_line_files(spark, str(tmp_path)), "line_no", "line", "topic")
     assert lines == [(number, str(number), "a b+c") for number in range(1, 2_001)]
 

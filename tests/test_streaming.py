@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sluiceway.folders import COMPLETE_MARKER
 from sluiceway.operators import codec, commands
 from sluiceway.operators.changes import ORDERS, USERS
 from sluiceway.operators.codec import CHAT_TOPICS, ChatTopics
 from sluiceway.plans import chat_streams, event_streams
-from sluiceway.sources.batches import COMPLETE_MARKER
 from sluiceway.sources.replay import Replay
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.job import Locations, MicroBatchJob
