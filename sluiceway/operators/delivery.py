@@ -124,7 +124,7 @@ def handovers(receipts: DataFrame) -> DataFrame:
     ``rewound`` says how many offsets the new process went back behind the last one handled before
     it. Receipts without a process are ignored.
     """
-    named = receipts.where("member_id IS NOT NULL")
+    named = receipts.where("member_id IS NOT NULL").distinct()
     order = ["handled_at", "log_offset", "member_id"]
     compared = scan(
         named,

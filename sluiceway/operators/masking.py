@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.sql import literal, once
+from sluiceway.functions.sql import literal
 from sluiceway.functions.text import lookup_forms, stars, tokens
 from sluiceway.operators.commands import global_words
 from sluiceway.operators.keyed import lookup_join
@@ -19,6 +19,7 @@ INLINE_COMMANDS = 20_000
 INLINE_WORD_BYTES = 128
 INLINE_SWITCHES_PER_WORD = 256
 
+_FORMS = lookup_forms("content")
 _ALWAYS = -(2**63)
 _MESSAGE_KEY = ("partition_no", "log_offset")
 
@@ -40,24 +41,23 @@ class Dictionary:
         """Whether the dictionary was small enough to travel inside the plan."""
         return self._switches is not None
 
-    def mask(self, messages: DataFrame, text: str = "content") -> DataFrame:
-        """Add ``masked``: the expression ``text`` with its banned words starred out.
+    def mask(self, messages: DataFrame) -> DataFrame:
+        """Add ``masked``: the ``content`` with the words banned at ``appended_at`` starred out.
 
         ``hit_words`` holds the lookup form of every masked token, and ``hits`` their number. A text
-        with a hit is rejoined with single spaces; any other is untouched. Messages need
-        ``appended_at`` and unique coordinates.
+        with a hit is rejoined with single spaces; any other is untouched.
         """
-        mark = self._mark_inline if self.is_inline else self._mark_by_join
+        marked = self._mark_inline(messages) if self.is_inline else self._mark_by_join(messages)
         starred = f"(token, hit) -> if(hit IS NULL, token, {stars('token')})"
-        rejoined = f"array_join(zip_with({tokens(text)}, _marks, {starred}), ' ')"
-        return mark(messages, text).selectExpr(
+        rejoined = f"array_join(zip_with({tokens('content')}, _marks, {starred}), ' ')"
+        return marked.selectExpr(
             "* EXCEPT (_marks)",
             "coalesce(array_compact(_marks), array()) AS hit_words",
             "bigint(size(hit_words)) AS hits",
-            f"if(hits = 0, {text}, {rejoined}) AS masked",
+            f"if(hits = 0, content, {rejoined}) AS masked",
         )
 
-    def _mark_inline(self, messages: DataFrame, text: str) -> DataFrame:
+    def _mark_inline(self, messages: DataFrame) -> DataFrame:
         """Add ``_marks``: per token its lookup form if that was banned, and otherwise null."""
         size = 2 ** len(self._switches).bit_length()
         buckets: list[dict[str, list[int]]] = [{} for _ in range(size)]
@@ -68,15 +68,14 @@ class Dictionary:
         bucket = f"{table}[int(crc32(binary(form)) & {size - 1})]"
         passed = f"filter(try_element_at({bucket}, form), at -> at <= unix_micros(appended_at))"
         mark = f"form -> if((array_size({passed}) & 1) = 1, form, NULL)"
-        marks = f"transform({lookup_forms(text)}, {mark})"
-        return messages.selectExpr("*", f"{once(marks)} AS _marks")
+        return messages.selectExpr("*", f"transform({_FORMS}, {mark}) AS _marks")
 
-    def _mark_by_join(self, messages: DataFrame, text: str) -> DataFrame:
-        """As ``_mark_inline``, for a dictionary of any size."""
+    def _mark_by_join(self, messages: DataFrame) -> DataFrame:
+        """As ``_mark_inline``, for a dictionary of any size. Coordinates must be unique."""
         forms = messages.selectExpr(
             *_MESSAGE_KEY,
             "appended_at AS effective_at",
-            f"explode(array_distinct({lookup_forms(text)})) AS word_key",
+            f"explode(array_distinct({_FORMS})) AS word_key",
         )
         vocabulary = self._commands.where("active").select("word_key").distinct()
         candidates = lookup_join(forms, vocabulary, ["word_key"], "left_semi")
@@ -84,9 +83,8 @@ class Dictionary:
         hits = as_of(candidates, self._commands, timeline, "active", TOPIC_ORDER).where("active")
         banned = hits.groupBy(*_MESSAGE_KEY).agg(F.expr("collect_list(word_key) AS _banned"))
         mark = "form -> if(array_contains(_banned, form), form, NULL)"
-        marks = f"transform({lookup_forms(text)}, {mark})"
         joined = lookup_join(messages, banned, _MESSAGE_KEY, "left")
-        return joined.selectExpr("* EXCEPT (_banned)", f"{once(marks)} AS _marks")
+        return joined.selectExpr("* EXCEPT (_banned)", f"transform({_FORMS}, {mark}) AS _marks")
 
 
 def _switch_times(commands: DataFrame, limit: int) -> dict[str, list[int]] | None:

@@ -72,6 +72,7 @@ def counter_minutes(counters: DataFrame) -> DataFrame:
     series = ", ".join(SERIES)
     steps = (
         readings(counters)
+        .distinct()
         .selectExpr("*", f"{floor_time('ts', MINUTE)} AS minute_start")
         .selectExpr(
             "*", f"lag(reading) OVER (PARTITION BY {series}, minute_start ORDER BY ts) AS before"

@@ -1,6 +1,6 @@
 """Deciding what happens to each message: dropped, masked or delivered as it is.
 
-Blocking is one-way, matches ids exactly and comes before masking. Only the content ever changes.
+Blocking is one-way and matches ids exactly. Only the content ever changes.
 """
 
 from pyspark.sql import DataFrame
@@ -55,22 +55,31 @@ def only_blocked(messages: DataFrame, pairs: DataFrame) -> DataFrame:
     return lookup_join(messages, pairs, PAIR)
 
 
+def in_force(messages: DataFrame, pair_commands: DataFrame, value: str) -> DataFrame:
+    """Add the column ``value`` of the pair's last command that each message sees, if any."""
+    arrivals = messages.selectExpr("*", "appended_at AS effective_at")
+    matched = as_of(arrivals, pair_commands, pair_ordering("effective_at"), value, TOPIC_ORDER)
+    return matched.drop("effective_at")
+
+
 def with_dropped(messages: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add ``dropped``: whether the recipient blocked the sender when the message arrived."""
-    arrivals = messages.selectExpr("*", "appended_at AS effective_at")
-    judged = as_of(arrivals, by_pair(blocks), pair_ordering("effective_at"), "active", TOPIC_ORDER)
-    return judged.selectExpr("* EXCEPT (effective_at, active)", "active IS TRUE AS dropped")
+    matched = in_force(messages, by_pair(blocks), "active")
+    return matched.selectExpr("* EXCEPT (active)", "active IS TRUE AS dropped")
 
 
 def moderate(messages: DataFrame, blocks: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Every message with its verdict under the commands effective at or before its arrival.
 
-    Adds ``dropped``, ``masked`` (the delivered text, null if dropped), ``hit_words``, their number
-    ``hits``, and ``outcome``: dropped, masked or clean.
+    Adds ``dropped``, ``masked`` (the delivered text, null if dropped), the ``hit_words`` in it,
+    their number ``hits``, and ``outcome``: dropped, masked or clean. Texts are masked where they
+    are read, so a caller that needs only the counts shuffles no text at all.
     """
-    masked = dictionary.mask(with_dropped(messages, blocks), "if(dropped, NULL, content)")
-    return masked.selectExpr(
-        "*",
+    return with_dropped(dictionary.mask(messages), blocks).selectExpr(
+        "* EXCEPT (masked, hit_words, hits)",
+        "if(dropped, NULL, masked) AS masked",
+        "if(dropped, array(), hit_words) AS hit_words",
+        "if(dropped, 0, hits) AS hits",
         "CASE WHEN dropped THEN 'dropped' WHEN hits > 0 THEN 'masked' ELSE 'clean' END AS outcome",
     )
 

@@ -17,14 +17,28 @@ from sluiceway.operators.keyed import (
     top_per_key,
 )
 from sluiceway.operators.masking import Dictionary
-from sluiceway.operators.moderation import PAIR, blocked_pairs, by_pair, pair_ordering, with_dropped
+from sluiceway.operators.moderation import (
+    PAIR,
+    blocked_pairs,
+    by_pair,
+    in_force,
+    pair_ordering,
+    with_dropped,
+)
 from sluiceway.operators.ordered import last_known, next_known, running_count, scan
 from sluiceway.schemas import TOPIC_ORDER
 
 
-def changed_texts(verdicts: DataFrame) -> DataFrame:
-    """The delivered messages whose text changed, with the words responsible."""
-    return verdicts.where("hits > 0 AND masked != content").selectExpr(
+def changed_texts(messages: DataFrame, blocks: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """The delivered messages whose text changed, with the words responsible.
+
+    Only changed messages are looked up among the blocks.
+    """
+    outcome = once("struct(masked, hit_words)")
+    masked = dictionary.mask(messages).selectExpr(*messages.columns, f"{outcome} AS outcome")
+    changed = masked.where("outcome.masked != content").selectExpr(*messages.columns, "outcome.*")
+    judged = with_dropped(materialize(changed, "changed-messages"), blocks)
+    return judged.where("NOT dropped").selectExpr(
         "partition_no",
         "log_offset",
         "id",
@@ -53,11 +67,23 @@ def daily_totals(verdicts: DataFrame) -> DataFrame:
 
 def remoderation_differences(messages: DataFrame, blocks: DataFrame, words: DataFrame) -> DataFrame:
     """The messages whose delivered text differs between the rules of their time and today's."""
-    judged = lookup_join(with_dropped(messages, blocks), blocked_pairs(blocks), PAIR, "left")
-    then = Dictionary(words).mask(judged, "if(dropped, NULL, content)")
-    then = then.selectExpr(*judged.columns, f"{once('masked')} AS content_then")
-    now = Dictionary(standing(words)).mask(then, "if(blocked_at IS NULL, content, NULL)")
-    both = now.selectExpr("*", f"{once('masked')} AS content_now")
+    then = Dictionary(words).mask(messages).selectExpr(*messages.columns, "masked AS masked_then")
+    texts = Dictionary(standing(words)).mask(then).selectExpr(
+        *PAIR, *TOPIC_ORDER, "masked_then", "nullif(masked, masked_then) AS masked_otherwise"
+    )
+    # Today's block rides on each of its pair's commands, and on one that every message sees, so a
+    # single shuffle of the messages answers both questions.
+    today = blocked_pairs(blocks).selectExpr(*PAIR, "true AS today")
+    states = (
+        lookup_join(by_pair(blocks), today, PAIR, "left")
+        .unionByName(today, allowMissingColumns=True)
+        .selectExpr("*", "struct(active AS earlier, today) AS blocked")
+    )
+    both = in_force(texts, states, "blocked").selectExpr(
+        "*",
+        "if(blocked.earlier, NULL, masked_then) AS content_then",
+        "if(blocked.today, NULL, coalesce(masked_otherwise, masked_then)) AS content_now",
+    )
     return both.where("content_then IS DISTINCT FROM content_now").selectExpr(
         "partition_no",
         "log_offset",

@@ -40,7 +40,7 @@ def read_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored message with its verdict under the rules of its time."""
     dictionary = Dictionary(read_words(spark, data_dir))
-    return moderate(read_messages(spark, data_dir), read_blocks(spark, data_dir), dictionary)
+    return moderate(read_message_texts(spark, data_dir), read_blocks(spark, data_dir), dictionary)
 
 
 def read_snapshot(spark: SparkSession, data_dir: str, table: CapturedTable) -> DataFrame:

@@ -40,20 +40,28 @@ def moderation_catch_up(
     output_dir: str | None = None,
     topics: ChatTopics = CHAT_TOPICS,
     partitions: int = 3,
+    rules_dir: str | None = None,
 ) -> DataFrame:
     """Restore the rules from the command archive, then moderate the raw records that followed.
 
     Writes ``verdicts``, the delivered records to ``topics``, undecodable ones to ``quarantine``,
-    and the resulting rules to ``blocks`` and ``words``, from which the streaming service can be
-    seeded.
+    and the resulting rules to ``blocks`` and ``words``. To work off a further backlog, pass this
+    run's ``output_dir`` as ``rules_dir``; the rules are then restored from there.
     """
     folder = output_folder(spark, output_dir, "moderation-catch-up")
+    if rules_dir is None:
+        old_blocks, old_words = read_blocks(spark, data_dir), read_words(spark, data_dir)
+    elif rules_dir.rstrip("/") == folder.rstrip("/"):
+        raise ValueError("a run cannot write over the rules that it starts from")
+    else:
+        old_blocks = spark.read.schema(commands.BLOCK_COMMAND_SCHEMA).parquet(f"{rules_dir}/blocks")
+        old_words = spark.read.schema(commands.WORD_COMMAND_SCHEMA).parquet(f"{rules_dir}/words")
     backlog = of_topics(read_encoded(spark, data_dir), list(topics.inputs))
     with cached(codec.decode(backlog, topics.inputs)) as decoded:
-        blocks = commands.standing(read_blocks(spark, data_dir)).unionByName(
+        blocks = commands.standing(old_blocks).unionByName(
             commands.block_commands(codec.accepted(decoded, topics.blocks))
         )
-        words = commands.standing(read_words(spark, data_dir)).unionByName(
+        words = commands.standing(old_words).unionByName(
             commands.word_commands(codec.accepted(decoded, topics.words))
         )
         messages = moderation.clean_messages(codec.accepted(decoded, topics.messages))
@@ -117,7 +125,9 @@ def mask_words_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered messages whose text was changed, before and after, and the words why."""
-    return reports.changed_texts(read_verdicts(spark, data_dir))
+    dictionary = Dictionary(read_words(spark, data_dir))
+    messages = read_message_texts(spark, data_dir)
+    return reports.changed_texts(messages, read_blocks(spark, data_dir), dictionary)
 
 
 def moderation_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +138,9 @@ def moderation_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def remoderation_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which stored messages today's rules would treat differently than those of their time."""
     return reports.remoderation_differences(
-        read_messages(spark, data_dir), read_blocks(spark, data_dir), read_words(spark, data_dir)
+        read_message_texts(spark, data_dir),
+        read_blocks(spark, data_dir),
+        read_words(spark, data_dir),
     )
 
 

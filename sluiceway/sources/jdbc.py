@@ -1,7 +1,10 @@
-"""Tables of a relational database: read in parallel, and appended to."""
+"""Tables of a relational database: read in parallel, appended to and upserted into."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +38,59 @@ class Database:
         """Insert ``rows`` at least once, creating the table if it is missing."""
         options = {"numPartitions": str(connections), **self.options}
         rows.write.jdbc(self.url, table, mode="append", properties=options)
+
+    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Replace or insert ``rows``, one per key, creating and widening the table as needed.
+
+        The executors load a staging table, and the database applies it with one standard ``MERGE``,
+        so repeating the call changes nothing.
+        """
+        staging = f"staging_{uuid.uuid4().hex}"
+        for name in (table, staging):
+            rows.limit(0).write.jdbc(self.url, name, mode="ignore", properties=dict(self.options))
+        with closing(self._connect(rows.sparkSession)) as connection:
+            statement = connection.createStatement()
+            try:
+                self.append(rows, staging)
+                existing, offered = (_column_types(statement, name) for name in (table, staging))
+                for name, sql_type in offered.items():
+                    if name not in existing:
+                        statement.execute(f"ALTER TABLE {table} ADD {_quoted(name)} {sql_type}")
+                statement.execute(_merge(table, staging, rows.columns, keys))
+            finally:
+                statement.execute(f"DROP TABLE {staging}")
+
+    def _connect(self, spark: SparkSession) -> Any:
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        return spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _column_types(statement: Any, table: str) -> dict[str, str]:
+    """The table's columns with their types, as the database spells them."""
+    with closing(statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0")) as result:
+        layout = result.getMetaData()
+        types = {}
+        for column in range(1, layout.getColumnCount() + 1):
+            sql_type = layout.getColumnTypeName(column)
+            if sql_type.upper() in ("DECIMAL", "NUMERIC"):
+                sql_type += f"({layout.getPrecision(column)}, {layout.getScale(column)})"
+            elif "VARCHAR" in sql_type.upper():
+                sql_type += f"({layout.getPrecision(column)})"
+            types[layout.getColumnName(column)] = sql_type
+        return types
+
+
+def _merge(table: str, staging: str, columns: Sequence[str], keys: Sequence[str]) -> str:
+    names = [_quoted(name) for name in columns]
+    same_key = " AND ".join(f"t.{name} = s.{name}" for name in map(_quoted, keys))
+    changes = [f"{_quoted(name)} = s.{_quoted(name)}" for name in columns if name not in keys]
+    update = f"WHEN MATCHED THEN UPDATE SET {', '.join(changes)}" if changes else ""
+    return f"""MERGE INTO {table} t USING {staging} s ON ({same_key}) {update}
+        WHEN NOT MATCHED THEN INSERT ({", ".join(names)})
+        VALUES ({", ".join(f"s.{name}" for name in names)})"""

@@ -6,7 +6,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.operators.records import PARTITION, of_topics
-from sluiceway.schemas import RECORD_COLUMNS, RECORD_SCHEMA
+from sluiceway.schemas import RECORD_COLUMNS
+
+# Folder columns come last, as they will for a stream that starts before any folder exists.
+_FILE_SCHEMA = """log_offset BIGINT, appended_at TIMESTAMP, record_key BINARY, record_value BINARY,
+    topic STRING, partition_no INT"""
 
 
 class FileTopics:
@@ -18,14 +22,14 @@ class FileTopics:
 
     def read(self, topics: Sequence[str], partition_no: int | None = None) -> DataFrame:
         """What the topics hold now, or what one partition of each holds."""
-        records = of_topics(self._spark.read.schema(RECORD_SCHEMA).parquet(self._path), topics)
+        records = of_topics(self._spark.read.schema(_FILE_SCHEMA).parquet(self._path), topics)
         if partition_no is not None:
             records = records.where(f"partition_no = {partition_no:d}")
         return records.selectExpr(*RECORD_COLUMNS)
 
     def stream(self, topics: Sequence[str], batch_limit: int | None = None) -> DataFrame:
         """The topics from their start, with at most ``batch_limit`` files in a micro-batch."""
-        reader = self._spark.readStream.schema(RECORD_SCHEMA)
+        reader = self._spark.readStream.schema(_FILE_SCHEMA)
         if batch_limit:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
         return of_topics(reader.parquet(self._path), topics).selectExpr(*RECORD_COLUMNS)

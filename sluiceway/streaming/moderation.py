@@ -3,8 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluiceway.concurrency import run_together
+from sluiceway.functions.times import utc_time
 from sluiceway.operators import codec, commands, moderation
 from sluiceway.operators.codec import CHAT_TOPICS, ChatTopics
 from sluiceway.operators.masking import Dictionary
@@ -77,9 +79,13 @@ class ModerationService(MicroBatchJob):
     def _deliver(
         self, messages: DataFrame, new_blocks: DataFrame, new_words: DataFrame, batch_id: int
     ) -> None:
-        blocks = self.blocks.updates(batch_id, _pairs(messages)).unionByName(new_blocks)
-        dictionary = Dictionary(self.words.updates(batch_id).unionByName(new_words))
-        verdicts = moderation.moderate(messages, blocks, dictionary)
+        old_blocks = self._as_stored(self.blocks.updates(batch_id, _pairs(messages)))
+        old_words = self._as_stored(self.words.updates(batch_id))
+        verdicts = moderation.moderate(
+            messages,
+            new_blocks.unionByName(old_blocks),
+            Dictionary(new_words.unionByName(old_words)),
+        )
         self.verdicts.write(verdicts.drop("content", "hit_words"), batch_id)
         records = moderation.delivery_records(
             self.verdicts.read([batch_id]),
@@ -94,6 +100,15 @@ class ModerationService(MicroBatchJob):
     def _rule_table(self, kind: ListKind) -> StateTable:
         return kind.table(self.spark, self.locations)
 
+    def _as_stored(self, rules: DataFrame) -> DataFrame:
+        """Let every message see the stored ``rules``, which still rank above the seeded ones.
+
+        In log order that changes nothing. A straggling message gets the present rules, where it
+        would otherwise find none, as those of its own time have been folded away.
+        """
+        long_ago = f"if(effective_at IS NULL, NULL, {utc_time('0001-01-01')})"
+        return rules.withColumn("effective_at", F.expr(long_ago))
+
 
 class UnorderedModerationService(ModerationService):
     """The service for topics that are read at different speeds.
@@ -106,6 +121,9 @@ class UnorderedModerationService(ModerationService):
     def _rule_table(self, kind: ListKind) -> StateTable:
         return StateTable(self.spark, f"{self.locations.state}/{kind.name}", kind.schema)
 
+    def _as_stored(self, rules: DataFrame) -> DataFrame:
+        return rules
+
 
 class FixedRulesModerator(MicroBatchJob):
     """Moderates a stream of typed messages by the rules that given commands leave behind.

@@ -160,7 +160,7 @@ class TaskStatusMonitor(MicroBatchJob):
         return status_samples(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        samples = batch.unionByName(self.statuses.read(batch_id))
+        samples = batch.distinct().unionByName(self.statuses.read(batch_id))
         compared = scan(samples, self._BY_TASK, before=previous("status"))
         with cached(compared.where("status IS DISTINCT FROM before").drop("before")) as starts:
             changes = scan(starts, self._BY_TASK, old=previous("struct(status, ts)"))

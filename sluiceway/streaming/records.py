@@ -9,7 +9,7 @@ from sluiceway.concurrency import run_together
 from sluiceway.functions.layouts import RECORD_ENTRY
 from sluiceway.functions.times import MICROS, MINUTE, floor_time, micros_between
 from sluiceway.operators import codec
-from sluiceway.operators.ordered import Ordering, previous, scan, time_span
+from sluiceway.operators.keyed import first_by_key
 from sluiceway.operators.records import of_topics
 from sluiceway.schemas import COORDINATES, LOG_ORDER, RECORD_COLUMNS, RECORD_SCHEMA
 from sluiceway.sources.state import StateTable
@@ -49,7 +49,9 @@ class RedeliveryFilter(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, locations: Locations, horizon_seconds: int = MINUTE):
         super().__init__(spark, locations)
-        self._horizon = horizon_seconds * MICROS
+        if horizon_seconds < 1:
+            raise ValueError("the horizon must be at least a second")
+        self._seconds = horizon_seconds
         self.kept = self._output("records", RECORD_SCHEMA)
         self.recent = StateTable(
             spark, f"{locations.state}/recent", "fingerprint BINARY, appended_at TIMESTAMP"
@@ -65,14 +67,17 @@ class RedeliveryFilter(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen = batch.unionByName(self.recent.read(batch_id), allowMissingColumns=True)
-        copies = Ordering(["fingerprint"], LOG_ORDER, time_span("appended_at"))
-        silence = micros_between("last_seen", "appended_at")
-        kept = scan(seen, copies, last_seen=previous("appended_at")).where(
-            f"log_offset IS NOT NULL AND ({silence} <= {self._horizon}) IS NOT TRUE"
-        )
+        # Of the copies within one stretch as long as the horizon, only the first can be kept.
+        stretches = seen.selectExpr("*", f"{floor_time('appended_at', self._seconds)} AS stretch")
+        firsts = first_by_key(
+            stretches, ["fingerprint", "stretch"], LOG_ORDER, "max(appended_at) AS last_at"
+        ).selectExpr("*", "lag(last_at) OVER (PARTITION BY fingerprint ORDER BY stretch) AS before")
+        silence = micros_between("before", "appended_at")
+        horizon = self._seconds * MICROS
+        kept = firsts.where(f"log_offset IS NOT NULL AND ({silence} <= {horizon}) IS NOT TRUE")
         now = seen.selectExpr("max(unix_micros(appended_at))").scalar()
         recent = (
-            seen.where(F.expr(f"unix_micros(appended_at) + {self._horizon}") >= now)
+            seen.where(F.expr(f"unix_micros(appended_at) + {horizon}") >= now)
             .groupBy("fingerprint")
             .agg(F.expr("max(appended_at) AS appended_at"))
         )

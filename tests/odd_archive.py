@@ -27,6 +27,7 @@ BAD_VALUES = [
     *(b'\xef\xbb\xbf{}', b'{"content":"a\nb"}', b'{"action":false}', b'{"\\u0063ontent":"a"}'),
     *(b'{"timestamp":"2025-02-30T00:00:00Z"}', b'{"timestamp":"2025-03-09 00:00:00Z"}'),
     *(b'{"timestamp":"2025-03-09T00:00:00"}', b'{"timestamp":"2025-03-09T24:00:00Z"}'),
+    *(b'{"id":3,"timestamp":"0001-01-01T00:00:00Z"}', b'{"timestamp":"9999-12-31T23:59:59Z"}'),
     *(b'{"timestamp":""}', b'{"timestamp":"2025-03-09T00:00:00Z\\n"}', b"{}\xc2\xa0", b"\xe2\x82"),
 ]
 WALL_TIMES = [

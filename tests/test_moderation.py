@@ -172,3 +172,11 @@ def test_catching_up_treats_raw_commands_as_later_than_the_archive(spark, tmp_pa
     assert stored("topics", "log_offset", "record_key") == [(0, b"ann"), (1, b"ann")]
     assert stored("quarantine", "log_offset", "reason") == [(5, "not_json")]
     assert stored("blocks", "active") == stored("words", "active") == [(False,)]
+
+    later = write_archive(
+        tmp_path / "later",
+        block_actions=logged([block_action("ann", "bo")]),
+        topic_records=logged([message("bo", "ann", "mud")]),
+    )
+    continued = jobs.moderation_catch_up(spark, later, rules_dir=output)
+    assert values(continued, "content") == [("mud",)]

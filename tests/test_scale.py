@@ -82,7 +82,7 @@ def test_top_rows_per_key_are_cut_before_the_shuffle(spark, sample_dir, capsys):
 
 def test_masking_with_a_small_dictionary_needs_no_shuffle(spark, sample_dir, capsys):
     dictionary = Dictionary(inputs.read_words(spark, sample_dir))
-    masked = dictionary.mask(inputs.read_messages(spark, sample_dir)).where("hits > 0")
+    masked = dictionary.mask(inputs.read_messages(spark, sample_dir))
     plan = plan_of(masked, capsys, "simple")
     assert "Exchange" not in plan
     assert plan.count("crc32") == 1
@@ -93,6 +93,17 @@ def test_moderation_stays_in_the_jvm_and_never_pairs_all_rows(spark, sample_dir,
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_texts_are_masked_once_and_reports_shuffle_none(spark, sample_dir, capsys):
+    verdicts = moderation.moderate(
+        inputs.read_messages(spark, sample_dir),
+        inputs.read_blocks(spark, sample_dir),
+        Dictionary(inputs.read_words(spark, sample_dir)),
+    )
+    assert plan_of(verdicts.where("hits > 0"), capsys).count("crc32") == 1
+    shuffles = re.findall(r"Exchange\nInput.*", plan_of(verdicts.select("outcome"), capsys))
+    assert shuffles and not re.search("content|masked", "".join(shuffles))
+
+
 def test_filters_and_projections_reach_the_scans(spark, sample_dir, capsys):
     replay = plan_of(record_jobs.partition_replay(spark, sample_dir, start_offset=7), capsys)
     for pushed in ("EqualTo(topic,messages)", "EqualTo(partition_no,0)", "OrEqual(log_offset,7)"):

@@ -1,5 +1,6 @@
 import os
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -108,10 +109,25 @@ def test_a_poll_that_broke_off_before_saving_its_cursor_is_completed(spark, tmp_
     assert values(copy.rows()) == [(0, 1), (1, 1), (2, 2)]
 
 
-def test_a_database_table_is_created_appended_to_and_polled(spark, tmp_path):
-    """Uses the embedded, in-memory Derby that ships with Spark."""
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    """The embedded, in-memory Derby that ships with Spark."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = Database(f"jdbc:derby:memory:{tmp_path.name};create=true")
+    return Database(f"jdbc:derby:memory:{tmp_path.name};create=true")
+
+
+def test_a_database_upsert_widens_the_table_and_can_be_repeated(spark, database):
+    database.upsert(frame(spark, "id INT, name STRING", [(1, "kept"), (2, "old")]), "t1", ["id"])
+    price = Decimal("1.25")
+    schema = "id INT, name STRING, price DECIMAL(9, 2)"
+    updates = frame(spark, schema, [(2, None, price), (3, "new")])
+    for _ in range(2):
+        database.upsert(updates, "t1", ["id"])
+        stored = database.read(spark, "t1", '"id"', partitions=1)
+        assert values(stored) == [(1, "kept", None), (2, None, price), (3, "new", None)]
+
+
+def test_a_database_table_is_created_appended_to_and_polled(spark, database, tmp_path):
     copy = IncrementalCopy(spark, str(tmp_path / "copy"), spark.range(0).schema, ["id"])
     for rows in (spark.range(10), spark.range(10, 12)):
         database.append(rows, "items")
@@ -130,6 +146,16 @@ def test_file_topics_give_back_what_was_appended(spark, tmp_path):
     assert values(topics.read(["a", "b"], partition_no=0), "topic") == [("a",), ("b",)]
 
 
+def test_a_stream_of_file_topics_can_start_before_the_first_record(spark, tmp_path):
+    (tmp_path / "topics").mkdir()
+    topics = FileTopics(spark, str(tmp_path / "topics"))
+    writer = topics.stream(["a"]).writeStream.trigger(availableNow=True)
+    rows = frame(spark, "topic_records", logged([record("a", "k", b"v")]))
+    topics.append(rows)
+    writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "at")).awaitTermination()
+    assert values(spark.read.parquet(str(tmp_path / "out"))) == values(rows)
+
+
 def test_kafka_options_and_columns(spark):
     topics = KafkaTopics(spark, "broker.invalid:9092")
     assert topics.source_options(["a", "b"])["subscribe"] == "a,b"

@@ -94,6 +94,12 @@ def test_the_service_starts_from_seeded_rules_under_other_topic_names(spark, loc
     assert values(delivered, "content") == [("***",)]
 
 
+def test_a_straggling_message_is_judged_by_the_stored_rules(feed):
+    straggler, blocked = logged([message("bo", "ann", "hello"), block("ann", "bo")])
+    service = feed(ModerationService, [blocked], [straggler])
+    assert values(service.verdicts.read(), "outcome") == [("dropped",)]
+
+
 def test_unordered_moderation_neither_waits_nor_retracts_nor_looks_ahead(feed):
     blocked, first, second, unblocked, third = logged(
         [
