@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.operators.changes import ORDERS, PAYMENTS, USERS
-from sluiceway.operators.codec import CHAT_TOPICS, EVENT_TOPIC, KNOWN_TOPICS
+from sluiceway.payloads import CHAT_TOPICS, EVENT_TOPIC, KNOWN_TOPICS
 from sluiceway.plans import (
     audience,
     change_streams,

@@ -39,3 +39,8 @@ def once(expression: str) -> str:
     filters on other columns still reach the scan.
     """
     return f"explode(array({expression}))"
+
+
+def all_once(items: Iterable[str]) -> str:
+    """``once`` for several named select items, each of which becomes a column."""
+    return f"inline(array({struct_of(items)}))"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from sluiceway.functions import json_values as json
 from sluiceway.functions.arrays import let
-from sluiceway.functions.sql import identifier, identifiers, literal
+from sluiceway.functions.sql import all_once, identifier, identifiers, literal
 from sluiceway.functions.times import time_from_millis, wall_time_from_millis, wall_time_instant
 from sluiceway.operators.keyed import first_by_key
 from sluiceway.operators.ordered import Ordering, magnitude_span
@@ -177,10 +177,7 @@ def decode_envelopes(
     ]
     if with_declared_columns:
         results.append(f"if(_json.payload.op IS NULL, NULL, {_DECLARED}) AS declared_columns")
-    # The generator keeps later filters on the results from repeating the parse.
-    return parsed.selectExpr(
-        *identifiers(records.columns), f"inline(array(struct({', '.join(results)})))"
-    )
+    return parsed.selectExpr(*identifiers(records.columns), all_once(results))
 
 
 def _row_schema(tables: Sequence[CapturedTable]) -> str:

@@ -6,83 +6,18 @@ that repeats a name exactly is rejected as ambiguous.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from enum import Enum
 
 from pyspark.sql import DataFrame
 
 from sluiceway.functions import json_values as json
 from sluiceway.functions.arrays import let
-from sluiceway.functions.sql import identifier, identifiers, literal
+from sluiceway.functions.sql import all_once, identifier, identifiers, literal, literals
 from sluiceway.functions.text import ascii_lower_case
 from sluiceway.functions.times import format_rfc3339, parse_rfc3339
+from sluiceway.payloads import Field, Kind, Payload
 from sluiceway.schemas import RECORD_COLUMNS
 
-
-class Kind(Enum):
-    """How a field is read, and what it reads as when absent or null."""
-
-    TEXT = "a JSON string; empty text"
-    INTEGER = "a 64-bit integer; 0"
-    TIME = "RFC 3339 text; null"
-
-
-@dataclass(frozen=True)
-class Field:
-    """The JSON member ``name`` and the column that holds it."""
-
-    name: str
-    column: str
-    kind: Kind = Kind.TEXT
-
-
-Payload = Sequence[Field]
-
-# The wire formats of the chat and event topics.
-MESSAGE = (
-    Field("id", "id"),
-    Field("from", "sender"),
-    Field("to", "recipient"),
-    Field("content", "content"),
-    Field("timestamp", "sent_at", Kind.INTEGER),
-)
-BLOCK_ACTION = (
-    Field("blocker_id", "blocker_id"),
-    Field("blocked_id", "blocked_id"),
-    Field("action", "action"),
-    Field("timestamp", "sent_at", Kind.INTEGER),
-)
-WORD_ACTION = (
-    Field("word", "word"),
-    Field("action", "action"),
-    Field("timestamp", "sent_at", Kind.INTEGER),
-)
-EVENT = (
-    Field("id", "id", Kind.INTEGER),
-    Field("content", "content"),
-    Field("timestamp", "event_time", Kind.TIME),
-    Field("source", "source"),
-)
-
-
-@dataclass(frozen=True)
-class ChatTopics:
-    """The names of the chat service's topics."""
-
-    messages: str = "messages"
-    blocks: str = "blocked_users"
-    words: str = "censor-actions"
-    delivered: str = "filtered_messages"
-
-    @property
-    def inputs(self) -> dict[str, Payload]:
-        """The payload of each topic that the service reads."""
-        return {self.messages: MESSAGE, self.blocks: BLOCK_ACTION, self.words: WORD_ACTION}
-
-
-CHAT_TOPICS = ChatTopics()
-EVENT_TOPIC = "app-events"
-KNOWN_TOPICS: Mapping[str, Payload] = {**CHAT_TOPICS.inputs, EVENT_TOPIC: EVENT}
+_ABSENT = {Kind.TEXT: "''", Kind.INTEGER: "0L"}
 
 
 def decode(records: DataFrame, payloads: Mapping[str, Payload]) -> DataFrame:
@@ -93,12 +28,12 @@ def decode(records: DataFrame, payloads: Mapping[str, Payload]) -> DataFrame:
     """
     kinds: dict[str, Kind] = {}
     cases: dict[str, list[str]] = {}
-    for topic, payload in payloads.items():
-        for field in payload:
-            if kinds.setdefault(field.column, field.kind) is not field.kind:
-                raise ValueError(f"the topics disagree on the type of column {field.column}")
-            for column, reading in _readings(topic, field).items():
-                cases.setdefault(column, []).append(f"WHEN {literal(topic)} THEN {reading}")
+    for reader in _field_readers(payloads):
+        field = reader.field
+        if kinds.setdefault(field.column, field.kind) is not field.kind:
+            raise ValueError(f"the topics disagree on the type of column {field.column}")
+        for column, value in reader.columns().items():
+            cases.setdefault(column, []).append(f"WHEN {literal(reader.topic)} THEN {value}")
     columns = [
         f"CASE topic {' '.join(branches)} END AS {identifier(column)}"
         for column, branches in cases.items()
@@ -156,32 +91,24 @@ def _inspect(
     Most values are written plainly, and are read by ``from_json`` alone. Only the others are parsed
     as a variant and checked field by field.
     """
-    fields = {field.name: field for payload in payloads.values() for field in payload}.values()
+    readers = _field_readers(payloads)
     is_plain = " OR ".join(f"{_plain(topic)} IS NOT NULL" for topic in payloads)
-    variant = f"if({is_plain}, parse_json('null'), {json.parse_strictly('record_value')})"
-    plain = [
-        f"{_read_plain(topic, payload)} AS {_plain(topic)}" for topic, payload in payloads.items()
-    ]
     parsed = records.selectExpr(
         "*",
-        *plain,
-        f"{variant} AS _json",
+        *(f"{_read_plain(topic, fields)} AS {_plain(topic)}" for topic, fields in payloads.items()),
+        f"if({is_plain}, parse_json('null'), {json.parse_strictly('record_value')}) AS _json",
         f"{json.members('_json')} AS _object",
         f"transform(map_keys(_object), name -> {ascii_lower_case('name')}) AS _names",
-        *(f"{_find(field)} AS {_member(field)}" for field in fields),
-    )
-    times = [
-        step
-        for topic, payload in payloads.items()
-        for field in payload
-        if field.kind is Kind.TIME
-        for step in _time_steps(topic, field)
-    ]
-    results = ", ".join([f"{_problem(payloads)} AS problem", *columns])
-    # The generator keeps later filters on the results from repeating the parse.
-    return parsed.selectExpr("*", *times).selectExpr(
-        *identifiers(records.columns), f"inline(array(struct({results})))"
+        *(step for reader in readers for step in reader.steps()),
     )
+    problem = f"""CASE
+        WHEN topic NOT IN ({literals(payloads)}) THEN 'unknown_topic'
+        WHEN coalesce(octet_length(record_value), 0) = 0 THEN 'empty'
+        WHEN _json IS NULL THEN 'not_json'
+        WHEN _object IS NULL AND NOT is_variant_null(_json) THEN 'not_object'
+        WHEN {" OR ".join(reader.is_bad() for reader in readers)} THEN 'bad_field'
+    END AS problem"""
+    return parsed.selectExpr(*identifiers(records.columns), all_once([problem, *columns]))
 
 
 def _plain(topic: str) -> str:
@@ -189,79 +116,59 @@ def _plain(topic: str) -> str:
     return f"_plain_{topic.encode().hex()}"
 
 
-def _member(field: Field) -> str:
-    """The working column with ``field`` of any other value, as a variant."""
-    return identifier(f"_member_{field.name}")
-
-
-def _time(topic: str, field: Field, form: str = "value") -> str:
-    """The working column with a time field's ``text`` or ``value``."""
-    return identifier(f"_time_{form}_{topic.encode().hex()}_{field.name}")
-
-
 def _read_plain(topic: str, payload: Payload) -> str:
     """The fields of a value that encoding them gives back byte for byte, and is therefore sound."""
-    schema = ", ".join(f"{identifier(field.name)} {_wire_type(field)}" for field in payload)
+    schema = ", ".join(f"{identifier(field.name)} {field.wire_type}" for field in payload)
     fields = f"from_json(string(record_value), {literal(schema)})"
     verified = let(fields, "fields", "if(to_json(fields) = string(record_value), fields, NULL)")
     return f"if(topic = {literal(topic)}, {verified}, NULL)"
 
 
-def _wire_type(field: Field) -> str:
-    return "BIGINT" if field.kind is Kind.INTEGER else "STRING"
-
-
-def _wire_value(topic: str, field: Field) -> str:
-    checked = f"try_variant_get({_member(field)}, '$', '{_wire_type(field)}')"
-    return f"coalesce({_plain(topic)}.{identifier(field.name)}, {checked})"
-
-
-def _time_steps(topic: str, field: Field) -> list[str]:
-    text = _time(topic, field, "text")
-    return [
-        f"{_wire_value(topic, field)} AS {text}",
-        f"{parse_rfc3339(text)} AS {_time(topic, field)}",
-    ]
-
-
-def _find(field: Field) -> str:
-    position = f"array_position(_names, {literal(field.name.lower())})"
-    return f"get(map_values(_object), CAST({position} AS INT) - 1)"
-
-
-def _problem(payloads: Mapping[str, Payload]) -> str:
-    known = " OR ".join(f"topic = {literal(topic)}" for topic in payloads)
-    well_typed = " ".join(
-        f"WHEN {literal(topic)} THEN {' AND '.join(_is_valid(topic, field) for field in payload)}"
-        for topic, payload in payloads.items()
-    )
-    return f"""CASE
-        WHEN NOT ({known}) THEN 'unknown_topic'
-        WHEN coalesce(octet_length(record_value), 0) = 0 THEN 'empty'
-        WHEN _json IS NULL THEN 'not_json'
-        WHEN _object IS NULL AND NOT is_variant_null(_json) THEN 'not_object'
-        WHEN NOT CASE topic {well_typed} END THEN 'bad_field'
-    END"""
-
-
-def _is_valid(topic: str, field: Field) -> str:
-    well_typed = f"{json.type_of(_member(field))} IN ({json.NULL}, '{_wire_type(field)}')"
-    if field.kind is not Kind.TIME:
-        return well_typed
-    readable = f"{_time(topic, field, 'text')} IS NULL OR {_time(topic, field)} IS NOT NULL"
-    return f"{well_typed} AND ({readable})"
-
-
-def _readings(topic: str, field: Field) -> dict[str, str]:
-    if field.kind is Kind.TIME:
-        text = _time(topic, field, "text")
-        return {field.column: _time(topic, field), f"{field.column}_text": text}
-    absent = "''" if field.kind is Kind.TEXT else "0L"
-    return {field.column: f"coalesce({_wire_value(topic, field)}, {absent})"}
+class _FieldReader:
+    """The expressions that read one field of one topic; ``number`` names their working columns."""
+
+    def __init__(self, number: int, topic: str, field: Field):
+        self.topic = topic
+        self.field = field
+        self._member = f"_member_{number}"
+        self._value = f"_value_{number}"
+        self._time = f"_time_{number}"
+
+    def steps(self) -> list[str]:
+        """The working columns: the member as a variant, its value, and any time that it gives."""
+        name, wire_type = self.field.name, self.field.wire_type
+        position = f"int(array_position(_names, {literal(name.lower())})) - 1"
+        checked = f"try_variant_get({self._member}, '$', '{wire_type}')"
+        steps = [
+            f"get(map_values(_object), {position}) AS {self._member}",
+            f"coalesce({_plain(self.topic)}.{identifier(name)}, {checked}) AS {self._value}",
+        ]
+        if self.field.kind is Kind.TIME:
+            steps.append(f"{parse_rfc3339(self._value)} AS {self._time}")
+        return steps
+
+    def is_bad(self) -> str:
+        """Whether the field keeps a record from decoding."""
+        fault = f"{json.type_of(self._member)} NOT IN ({json.NULL}, '{self.field.wire_type}')"
+        if self.field.kind is Kind.TIME:
+            fault += f" OR {self._value} IS NOT NULL AND {self._time} IS NULL"
+        return f"topic = {literal(self.topic)} AND ({fault})"
+
+    def columns(self) -> dict[str, str]:
+        """The result columns by name."""
+        column = self.field.column
+        if self.field.kind is Kind.TIME:
+            return {column: self._time, f"{column}_text": self._value}
+        return {column: f"coalesce({self._value}, {_ABSENT[self.field.kind]})"}
+
+
+def _field_readers(payloads: Mapping[str, Payload]) -> list[_FieldReader]:
+    fields = [(topic, field) for topic, payload in payloads.items() for field in payload]
+    return [_FieldReader(number, topic, field) for number, (topic, field) in enumerate(fields)]
 
 
 def _written(field: Field) -> str:
     column = identifier(field.column)
     if field.kind is Kind.TIME:
         return format_rfc3339(column)
-    return f"coalesce({column}, '')" if field.kind is Kind.TEXT else f"coalesce({column}, 0L)"
+    return f"coalesce({column}, {_ABSENT[field.kind]})"

@@ -12,6 +12,7 @@ from sluiceway.operators.keyed import lookup_join
 from sluiceway.operators.masking import Dictionary
 from sluiceway.operators.ordered import Ordering, as_of, time_span
 from sluiceway.operators.records import SOURCE_COORDINATES, place_in_source_order
+from sluiceway.payloads import MESSAGE
 from sluiceway.schemas import TOPIC_ORDER
 
 PAIR = ("recipient", "sender")
@@ -103,6 +104,6 @@ def delivery_records(
 ) -> DataFrame:
     """The deliveries as JSON records of ``topic``, each recipient's in their order of arrival."""
     records = codec.encode(
-        deliveries(verdicts), topic, "record_key", codec.MESSAGE, SOURCE_COORDINATES
+        deliveries(verdicts), topic, "record_key", MESSAGE, SOURCE_COORDINATES
     )
     return place_in_source_order(records, {topic: partitions}, first_offset)

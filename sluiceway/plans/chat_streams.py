@@ -6,8 +6,8 @@ from sluiceway.functions.sql import literal
 from sluiceway.functions.text import as_text
 from sluiceway.functions.times import HOUR, MICROS
 from sluiceway.operators import codec
-from sluiceway.operators.codec import CHAT_TOPICS, ChatTopics
 from sluiceway.operators.records import of_topics
+from sluiceway.payloads import CHAT_TOPICS, MESSAGE, ChatTopics
 from sluiceway.plans.inputs import read_blocks, read_words
 from sluiceway.session import partitions_for
 from sluiceway.sources.tables import read_table
@@ -40,12 +40,12 @@ def moderation_service_stream(
     backfill = Backfill(spark, output_dir, "moderation-service", state_dir, progress_dir)
     service = ModerationService(spark, backfill.locations, topics)
     backfill.run(service, _raw(spark, data_dir, *topics.inputs))
-    delivered = codec.decode_topic(service.delivered.read(), topics.delivered, codec.MESSAGE)
+    delivered = codec.decode_topic(service.delivered.read(), topics.delivered, MESSAGE)
     return codec.accepted(delivered).selectExpr(
         "source_partition AS partition_no",
         "source_offset AS log_offset",
         f"{as_text('record_key')} AS record_key",
-        *(field.column for field in codec.MESSAGE),
+        *(field.column for field in MESSAGE),
     )
 
 

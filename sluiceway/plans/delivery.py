@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.operators import codec, delivery
+from sluiceway.payloads import EVENT, EVENT_TOPIC
 from sluiceway.plans.inputs import read_encoded
 from sluiceway.sources.tables import read_table
 
@@ -32,9 +33,9 @@ def delivery_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.latency_quantiles(*_records_and_receipts(spark, data_dir))
 
 
-def producer_runs(spark: SparkSession, data_dir: str, topic: str = codec.EVENT_TOPIC) -> DataFrame:
+def producer_runs(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """Find each event producer's restarts from its ids, and count lost and resent events."""
-    decoded = codec.decode_topic(read_encoded(spark, data_dir), topic, codec.EVENT)
+    decoded = codec.decode_topic(read_encoded(spark, data_dir), topic, EVENT)
     return delivery.producer_runs(codec.accepted(decoded))
 
 

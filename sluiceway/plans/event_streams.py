@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.operators.codec import EVENT_TOPIC
 from sluiceway.operators.records import of_topics
+from sluiceway.payloads import EVENT_TOPIC
 from sluiceway.schemas import COORDINATES
 from sluiceway.session import partitions_for
 from sluiceway.sources.replay import even_cuts

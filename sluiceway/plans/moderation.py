@@ -6,9 +6,9 @@ from sluiceway.concurrency import cached, run_together
 from sluiceway.folders import output_folder, save_table, write_table
 from sluiceway.operators import codec, commands, moderation
 from sluiceway.operators import moderation_reports as reports
-from sluiceway.operators.codec import CHAT_TOPICS, ChatTopics
 from sluiceway.operators.masking import Dictionary
 from sluiceway.operators.records import PARTITION, of_topics
+from sluiceway.payloads import CHAT_TOPICS, ChatTopics
 from sluiceway.plans.inputs import (
     read_blocks,
     read_encoded,

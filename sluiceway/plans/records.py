@@ -8,8 +8,8 @@ from sluiceway.functions.layouts import MESSAGE_ENTRY
 from sluiceway.functions.text import as_text
 from sluiceway.functions.times import wall_time_instant
 from sluiceway.operators import codec, records
-from sluiceway.operators.codec import CHAT_TOPICS, EVENT_TOPIC, KNOWN_TOPICS, ChatTopics
 from sluiceway.operators.records import AS_HEX, PARTITION, SOURCE_COORDINATES
+from sluiceway.payloads import CHAT_TOPICS, EVENT, EVENT_TOPIC, KNOWN_TOPICS, MESSAGE, ChatTopics
 from sluiceway.plans.inputs import read_encoded
 from sluiceway.schemas import COORDINATES
 from sluiceway.sources.tables import read_table
@@ -68,11 +68,11 @@ def event_publish(
         f"{wall_time_instant('ts')} AS event_time",
         "'producer' AS source",
     )
-    outgoing = codec.encode(events, topic, "concat('key-', id)", codec.EVENT)
+    outgoing = codec.encode(events, topic, "concat('key-', id)", EVENT)
     placed = records.place_as_they_come(outgoing, {topic: partitions})
     folder = output_folder(spark, output_dir, "event-publish")
     written = save_table(placed, f"{folder}/topics", PARTITION)
-    return codec.accepted(codec.decode_topic(written, topic, codec.EVENT)).selectExpr(
+    return codec.accepted(codec.decode_topic(written, topic, EVENT)).selectExpr(
         _KEY_AS_TEXT, "id", "content", "event_time", "source"
     )
 
@@ -127,7 +127,7 @@ def message_feed_export(
 ) -> DataFrame:
     """Write a topic of chat messages as text to ``feed``, and bad records to ``quarantine``."""
     decoded = materialize(
-        codec.decode_topic(read_encoded(spark, data_dir), topic, codec.MESSAGE), "decoded-messages"
+        codec.decode_topic(read_encoded(spark, data_dir), topic, MESSAGE), "decoded-messages"
     )
     entries = codec.accepted(decoded).selectExpr(
         "partition_no", "log_offset", f"{MESSAGE_ENTRY} AS entry"
@@ -147,23 +147,31 @@ def decode_chat_records(
     output_dir: str | None = None,
     topics: ChatTopics = CHAT_TOPICS,
 ) -> DataFrame:
-    """Turn the three raw chat topics into typed tables, ``tables/topic=<name>``, in one pass."""
-    raw = records.of_topics(read_encoded(spark, data_dir), list(topics.inputs))
-    typed = codec.accepted(codec.decode(raw, topics.inputs)).selectExpr(
-        *COORDINATES,
-        _KEY_AS_TEXT,
-        "id",
-        "sender",
-        "recipient",
-        "content",
-        "blocker_id",
-        "blocked_id",
-        "word",
-        "action",
-        "sent_at",
-    )
+    """Decode the chat topics into the tables ``messages``, ``block_actions`` and ``word_actions``.
+
+    Returns the rows of all three.
+    """
+    stored = read_encoded(spark, data_dir)
     folder = output_folder(spark, output_dir, "decode-chat-records")
-    return save_table(typed, f"{folder}/tables", ["topic"])
+
+    def decode(topic: str, table: str) -> DataFrame:
+        payload = topics.inputs[topic]
+        typed = codec.accepted(codec.decode_topic(stored, topic, payload)).selectExpr(
+            *COORDINATES, "appended_at", _KEY_AS_TEXT, *(field.column for field in payload)
+        )
+        return save_table(typed, f"{folder}/{table}")
+
+    messages, blocks, words = run_together(
+        spark,
+        lambda: decode(topics.messages, "messages"),
+        lambda: decode(topics.blocks, "block_actions"),
+        lambda: decode(topics.words, "word_actions"),
+    )
+    return (
+        messages.unionByName(blocks, allowMissingColumns=True)
+        .unionByName(words, allowMissingColumns=True)
+        .selectExpr("* EXCEPT (appended_at, action, sent_at)", "action", "sent_at")
+    )
 
 
 def quarantine_records(

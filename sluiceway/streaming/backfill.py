@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.folders import output_folder
 from sluiceway.sources.replay import Replay, even_cuts
-from sluiceway.streaming.job import Locations, StreamingJob
+from sluiceway.streaming.job import Locations, StreamingJob, WindowedJob
 
 BY_APPEND_TIME = "unix_micros(appended_at)"
 BY_OFFSET = "log_offset"
 
+_END_OF_TIME = "9000-01-01"
+
 
 class Backfill:
     """The folders of one backfill, below ``output_dir`` or a new shared folder named ``label``.
@@ -57,14 +59,18 @@ class Backfill:
 
     @staticmethod
     def feed(job: StreamingJob, replays: Sequence[Replay], newest_first: bool = False) -> None:
-        """Release the instalments of all ``replays`` in step, running ``job`` after each."""
+        """Release the instalments of all ``replays`` in step, running ``job`` after each.
+
+        A windowed job is told that the streams end with the last one, and closes every window.
+        """
         streams = [replay.stream for replay in replays]
-        held = sorted(
-            {number for replay in replays for number in replay.held()}, reverse=newest_first
-        )
+        numbers = {number for replay in replays for number in replay.held()}
+        held = sorted(numbers, reverse=newest_first)
         for instalment in held:
             for replay in replays:
                 replay.release(instalment)
             if instalment != held[-1]:
                 job.catch_up(*streams)
-        job.finish(*streams)
+        if isinstance(job, WindowedJob):
+            job.advance_clock(_END_OF_TIME)
+        job.catch_up(*streams)

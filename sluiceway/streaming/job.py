@@ -16,8 +16,6 @@ from sluiceway.schemas import RECORD_SCHEMA
 from sluiceway.session import SHUFFLE_PARTITIONS, temporary_settings
 from sluiceway.sources.batches import BatchFolder
 
-_END_OF_TIME = "9000-01-01"
-
 
 @dataclass(frozen=True)
 class Locations:
@@ -51,10 +49,6 @@ class StreamingJob(ABC):
         """Handle everything that the streams hold now, then stop."""
         self.start(*streams, availableNow=True).awaitTermination()
 
-    def finish(self, *streams: DataFrame) -> None:
-        """``catch_up`` with streams to which nothing more will be added."""
-        self.catch_up(*streams)
-
     @abstractmethod
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's query, short of its checkpoint and trigger."""
@@ -134,13 +128,8 @@ class WindowedJob(StreamingJob):
         self._windowing = windowing or Windowing()
         self._clock = f"{locations.state}/clock"
 
-    def finish(self, *streams: DataFrame) -> None:
-        """Catch up and close every window. Any later row would count as late."""
-        self.advance_clock(_END_OF_TIME)
-        self.catch_up(*streams)
-
     def advance_clock(self, time: str) -> None:
-        """Declare that the streams have reached the UTC ``time``."""
+        """Declare that the streams have reached the UTC ``time``; older rows are then late."""
         tick = self.spark.sql(f"SELECT {utc_time(time)} AS time")
         tick.write.parquet(f"{self._clock}/tick-{uuid.uuid4().hex}")
 

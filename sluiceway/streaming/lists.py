@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sluiceway.concurrency import run_together
 from sluiceway.functions.sql import literals
 from sluiceway.operators import codec, commands
+from sluiceway.payloads import BLOCK_ACTION, WORD_ACTION, Payload
 from sluiceway.sources.state import StateTable
 from sluiceway.streaming.job import Locations, MicroBatchJob
 
@@ -18,7 +19,7 @@ class ListKind:
     """How the actions on one kind of list are decoded, reduced to commands and folded."""
 
     name: str
-    payload: codec.Payload
+    payload: Payload
     verbs: tuple[str, str]
     schema: str
     to_commands: Callable[[DataFrame], DataFrame]
@@ -31,7 +32,7 @@ class ListKind:
 
 BLOCKS = ListKind(
     "blocks",
-    codec.BLOCK_ACTION,
+    BLOCK_ACTION,
     commands.BLOCK_VERBS,
     commands.BLOCK_COMMAND_SCHEMA,
     commands.block_commands,
@@ -39,7 +40,7 @@ BLOCKS = ListKind(
 )
 WORDS = ListKind(
     "words",
-    codec.WORD_ACTION,
+    WORD_ACTION,
     commands.WORD_VERBS,
     commands.WORD_COMMAND_SCHEMA,
     commands.word_commands,

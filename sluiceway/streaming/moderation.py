@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sluiceway.concurrency import run_together
 from sluiceway.functions.times import utc_time
 from sluiceway.operators import codec, commands, moderation
-from sluiceway.operators.codec import CHAT_TOPICS, ChatTopics
 from sluiceway.operators.masking import Dictionary
 from sluiceway.operators.records import (
     FORWARDED_RECORD_SCHEMA,
@@ -16,6 +15,7 @@ from sluiceway.operators.records import (
     PARTITION,
     of_topics,
 )
+from sluiceway.payloads import CHAT_TOPICS, ChatTopics
 from sluiceway.sources.state import StateTable
 from sluiceway.streaming.job import Locations, MicroBatchJob
 from sluiceway.streaming.lists import BLOCKS, WORDS, ListKind

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from sluiceway.concurrency import cached, run_together
 from sluiceway.functions.sql import literal
-from sluiceway.operators.codec import EVENT_TOPIC
 from sluiceway.operators.keyed import last_by_key
 from sluiceway.operators.metric_series import TASK, status_samples
 from sluiceway.operators.moderation import between_users
 from sluiceway.operators.ordered import Ordering, previous, scan, time_span
 from sluiceway.operators.records import of_topics
+from sluiceway.payloads import EVENT_TOPIC
 from sluiceway.sources.state import StateTable
 from sluiceway.streaming.job import Locations, MicroBatchJob, WindowedJob, Windowing
 

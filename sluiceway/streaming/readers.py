@@ -8,9 +8,9 @@ from sluiceway.concurrency import cached, run_together
 from sluiceway.functions.layouts import EVENT_LINE
 from sluiceway.functions.sql import literal, literals
 from sluiceway.operators import codec
-from sluiceway.operators.codec import EVENT_TOPIC
 from sluiceway.operators.keyed import lookup_join
 from sluiceway.operators.records import group_by_count, of_topics
+from sluiceway.payloads import EVENT, EVENT_TOPIC
 from sluiceway.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from sluiceway.sources.state import StateTable
 from sluiceway.streaming.job import Locations, MicroBatchJob
@@ -39,7 +39,7 @@ class EventReader(MicroBatchJob):
         self.quarantine = self._quarantine()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return codec.decode_topic(stream, self._topic, codec.EVENT)
+        return codec.decode_topic(stream, self._topic, EVENT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = codec.accepted(batch).selectExpr("*", f"{EVENT_LINE} AS line")

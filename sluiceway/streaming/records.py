@@ -11,6 +11,7 @@ from sluiceway.functions.times import MICROS, MINUTE, floor_time, micros_between
 from sluiceway.operators import codec
 from sluiceway.operators.keyed import first_by_key
 from sluiceway.operators.records import of_topics
+from sluiceway.payloads import EVENT, EVENT_TOPIC
 from sluiceway.schemas import COORDINATES, LOG_ORDER, RECORD_COLUMNS, RECORD_SCHEMA
 from sluiceway.sources.state import StateTable
 from sluiceway.streaming.job import Locations, MicroBatchJob
@@ -99,7 +100,7 @@ class EventCounter(MicroBatchJob):
         self,
         spark: SparkSession,
         locations: Locations,
-        topic: str = codec.EVENT_TOPIC,
+        topic: str = EVENT_TOPIC,
         grace_seconds: int = 10 * MINUTE,
     ):
         super().__init__(spark, locations)
@@ -115,7 +116,7 @@ class EventCounter(MicroBatchJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = codec.accepted(codec.decode_topic(stream, self._topic, codec.EVENT))
+        events = codec.accepted(codec.decode_topic(stream, self._topic, EVENT))
         return events.where("event_time IS NOT NULL").selectExpr(
             *RECORD_COLUMNS,
             "source",

@@ -12,7 +12,12 @@ from tests.rows import write_archive
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session whose time zone, half an hour off and with daylight saving, shows any use of it."""
-    settings = {"spark.driver.memory": "8g", "spark.sql.session.timeZone": "America/St_Johns"}
+    settings = {
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.driver.memory": "8g",
+        # Test jobs end before the optimising JIT compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

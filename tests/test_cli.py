@@ -2,7 +2,7 @@ import pytest
 
 from sluiceway import cli
 from sluiceway.catalog import SERVICES, jobs
-from sluiceway.operators.codec import ChatTopics
+from sluiceway.payloads import ChatTopics
 from sluiceway.sources.topics import FileTopics
 from sluiceway.streaming.job import Locations, StreamingJob
 from tests.rows import frame, logged, record, values

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from sluiceway.operators import codec, records
+from sluiceway.payloads import KNOWN_TOPICS, MESSAGE
 from sluiceway.plans import records as jobs
 from tests.chat_model import message
 from tests.odd_archive import odd_tables
@@ -34,7 +35,7 @@ def test_each_value_gets_the_first_problem_that_applies(spark):
         b'{"timestamp":5}': "bad_field",
     }
     rows = [record("app-events", None, value) for value in cases] + [record("other", None, None)]
-    diagnosed = codec.diagnose(frame(spark, "topic_records", logged(rows)), codec.KNOWN_TOPICS)
+    diagnosed = codec.diagnose(frame(spark, "topic_records", logged(rows)), KNOWN_TOPICS)
     problems = [problem for _, problem in values(diagnosed, "log_offset", "problem")]
     assert problems == [*cases.values(), "unknown_topic"]
 
@@ -45,14 +46,14 @@ def test_spelling_of_the_json_does_not_change_what_is_read(spark):
         ' { "TIMESTAMP" : -3, "to": null, "From": "a\\u0022b", "id": "\\u00e9" }\n',
     ]
     rows = logged([record("messages", None, spelling.encode()) for spelling in spellings])
-    decoded = codec.decode_topic(frame(spark, "topic_records", rows), "messages", codec.MESSAGE)
+    decoded = codec.decode_topic(frame(spark, "topic_records", rows), "messages", MESSAGE)
     read = values(decoded, "problem", "id", "sender", "recipient", "content", "sent_at")
     assert read == [(None, "é", 'a"b', "", "", -3)] * 2
 
 
 def test_topics_that_disagree_on_a_column_cannot_be_decoded_together(spark):
     with pytest.raises(ValueError, match="column id"):
-        codec.decode(frame(spark, "topic_records", []), codec.KNOWN_TOPICS)
+        codec.decode(frame(spark, "topic_records", []), KNOWN_TOPICS)
 
 
 def test_published_chat_records_hold_the_rows_and_keep_each_keys_order(spark, odd_dir, tmp_path):
@@ -72,7 +73,7 @@ def test_published_chat_records_hold_the_rows_and_keep_each_keys_order(spark, od
             assert found.record_key == key_of(row)
             assert json.loads(found.record_value) == {
                 field.name: row[field.column] or (0 if field.column == "sent_at" else "")
-                for field in codec.KNOWN_TOPICS[topic]
+                for field in KNOWN_TOPICS[topic]
             }
             first_seen = partition_of_key.setdefault((topic, found.record_key), found.partition_no)
             assert found.partition_no == first_seen and 0 <= first_seen < partitions

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from sluiceway.folders import COMPLETE_MARKER
 from sluiceway.operators import codec, commands
 from sluiceway.operators.changes import ORDERS, USERS
-from sluiceway.operators.codec import CHAT_TOPICS, ChatTopics
+from sluiceway.payloads import CHAT_TOPICS, MESSAGE, ChatTopics
 from sluiceway.plans import chat_streams, event_streams
 from sluiceway.sources.replay import Replay
 from sluiceway.sources.tables import read_table
@@ -74,7 +74,7 @@ def test_the_service_repeats_a_failed_batch_with_the_same_result(spark, location
     service = ModerationService(spark, locations, forward=forward)
     service.catch_up(replay.stream)
 
-    delivered = codec.decode_topic(service.delivered.read(), CHAT_TOPICS.delivered, codec.MESSAGE)
+    delivered = codec.decode_topic(service.delivered.read(), CHAT_TOPICS.delivered, MESSAGE)
     in_topic_order = [content for _, content in values(delivered, "log_offset", "content")]
     assert in_topic_order == ["*** one", "***", "mud four"]
     assert forwarded[1] == forwarded[2]
@@ -90,7 +90,7 @@ def test_the_service_starts_from_seeded_rules_under_other_topic_names(spark, loc
     )
     traffic = [{**message("bo", "ann", "mud"), "topic": "in"}, message("bo", "ann", "unread")]
     service.handle(frame(spark, "topic_records", logged(traffic)), 0)
-    delivered = codec.decode_topic(service.delivered.read(), "out", codec.MESSAGE)
+    delivered = codec.decode_topic(service.delivered.read(), "out", MESSAGE)
     assert values(delivered, "content") == [("***",)]
 
 
@@ -133,7 +133,7 @@ def test_unordered_moderation_matches_a_loop_over_the_commands_read(
             if row["topic"] == "messages"
         ]
     stored = read_table(spark, odd_dir, "topic_records")
-    sound = codec.accepted(codec.decode_topic(stored, "messages", codec.MESSAGE))
+    sound = codec.accepted(codec.decode_topic(stored, "messages", MESSAGE))
     assert len(expected) == sound.count()
     assert values(verdicts, "partition_no", "log_offset", "content") == sorted(expected)
 
