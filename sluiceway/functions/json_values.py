@@ -16,7 +16,8 @@ def parse_strictly(data: str) -> str:
     """Text or bytes as a variant; null unless they are exactly one UTF-8 JSON value.
 
     The value is parsed as the first element of an array whose second element is the text's own
-    hash. Finding the hash in that place shows that the parser consumed all of the text.
+    hash. Finding the hash in that place shows that the parser consumed all of the text. A variant
+    cannot hold a name twice, so such an object is null too.
     """
     text = f"CAST({data} AS STRING)"
     seal = f"xxhash64({text})"
@@ -31,6 +32,7 @@ def read_strictly(data: str, schema: str) -> str:
     Members are typed as by ``from_json``, which is several times faster than picking them from a
     variant. It flags a mistyped member just as it does bad syntax, so only the values that it
     flags are parsed again, to tell the two apart. The text is sealed as in ``parse_strictly``.
+    Of a name that is given twice, the last counts.
     """
     text = f"CAST({data} AS STRING)"
     seal = f"xxhash64({text})"
