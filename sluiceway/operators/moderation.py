@@ -16,6 +16,8 @@ from sluiceway.payloads import MESSAGE
 from sluiceway.schemas import TOPIC_ORDER
 
 PAIR = ("recipient", "sender")
+# Two users' messages come in flurries, and a span of this length mostly covers one.
+PAIR_SPAN_SECONDS = 10 * MINUTE
 
 
 def clean_messages(messages: DataFrame) -> DataFrame:
@@ -36,11 +38,6 @@ def by_pair(blocks: DataFrame) -> DataFrame:
     )
 
 
-def pair_ordering(time: str, *ties: str) -> Ordering:
-    """Each pair's rows by ``time``. Users write in bursts, which ten minutes mostly cover."""
-    return Ordering(PAIR, [time, *ties], time_span(time, 10 * MINUTE))
-
-
 def blocked_pairs(blocks: DataFrame) -> DataFrame:
     """(recipient, sender, blocked_at) for each block in force after all commands."""
     return by_pair(active_blocks(blocks)).selectExpr(*PAIR, "appended_at AS blocked_at")
@@ -59,7 +56,8 @@ def only_blocked(messages: DataFrame, pairs: DataFrame) -> DataFrame:
 def in_force(messages: DataFrame, pair_commands: DataFrame, value: str) -> DataFrame:
     """Add the column ``value`` of the pair's last command that each message sees, if any."""
     arrivals = messages.selectExpr("*", "appended_at AS effective_at")
-    matched = as_of(arrivals, pair_commands, pair_ordering("effective_at"), value, TOPIC_ORDER)
+    timeline = Ordering(PAIR, ["effective_at"], time_span("effective_at", PAIR_SPAN_SECONDS))
+    matched = as_of(arrivals, pair_commands, timeline, value, "log_offset", TOPIC_ORDER)
     return matched.drop("effective_at")
 
 

@@ -8,7 +8,13 @@ from sluiceway.functions.arrays import occurrences
 from sluiceway.functions.sql import once
 from sluiceway.functions.text import letters_and_numbers, lookup_forms
 from sluiceway.functions.times import DAY, MICROS, micros_between, utc_day
-from sluiceway.operators.commands import banned_words, global_words, standing, with_delta
+from sluiceway.operators.commands import (
+    banned_words,
+    command_ordering,
+    global_words,
+    standing,
+    with_delta,
+)
 from sluiceway.operators.keyed import (
     first_by_key,
     last_by_key,
@@ -19,13 +25,13 @@ from sluiceway.operators.keyed import (
 from sluiceway.operators.masking import Dictionary
 from sluiceway.operators.moderation import (
     PAIR,
+    PAIR_SPAN_SECONDS,
     blocked_pairs,
     by_pair,
     in_force,
-    pair_ordering,
     with_dropped,
 )
-from sluiceway.operators.ordered import last_known, next_known, running_count, scan
+from sluiceway.operators.ordered import Ordering, as_of, following, running_count, scan
 from sluiceway.schemas import TOPIC_ORDER
 
 
@@ -96,26 +102,29 @@ def remoderation_differences(messages: DataFrame, blocks: DataFrame, words: Data
 
 def block_periods(blocks: DataFrame, messages: DataFrame) -> DataFrame:
     """Each pair's periods of blocking, with the number of messages that each one stopped."""
-    switches = with_delta(by_pair(blocks), *PAIR).where("delta != 0")
-    events = switches.selectExpr(*PAIR, *TOPIC_ORDER, "active", "false AS is_message").unionByName(
-        messages.selectExpr(*PAIR, "appended_at", "true AS is_message"), allowMissingColumns=True
-    )
-    numbered = scan(
-        events,
-        pair_ordering("appended_at", "is_message", "partition_no", "log_offset"),
+    switches = scan(
+        with_delta(by_pair(blocks), *PAIR).where("delta != 0"),
+        command_ordering(*PAIR),
         period_no=running_count("active"),
-        blocking=last_known("active"),
+        ended_at=following("appended_at"),
     )
-    periods = (
-        numbered.where("period_no > 0")
+    switches = materialize(switches, "block-switches")
+    open_periods = switches.withColumn("period_no", F.expr("if(active, period_no, 0)"))
+    stopped = (
+        in_force(messages, open_periods, "period_no")
+        .where("period_no > 0")
         .groupBy(*PAIR, "period_no")
-        .agg(
-            F.expr("min(appended_at) AS started_at"),
-            F.expr("min(appended_at) FILTER (WHERE NOT active) AS ended_at"),
-            F.expr("count_if(is_message AND blocking) AS stopped"),
-        )
+        .count()
+    )
+    periods = switches.where("active").join(stopped, [*PAIR, "period_no"], "left")
+    return periods.selectExpr(
+        "recipient AS owner",
+        "sender AS blocked_id",
+        "period_no",
+        "appended_at AS started_at",
+        "ended_at",
+        "coalesce(count, 0) AS stopped",
     )
-    return periods.withColumnsRenamed({"recipient": "owner", "sender": "blocked_id"})
 
 
 def word_hits(verdicts: DataFrame, words: DataFrame) -> DataFrame:
@@ -203,15 +212,15 @@ def inboxes(
 
 def with_flagged(messages: DataFrame, blocks: DataFrame, seconds: int = DAY) -> DataFrame:
     """Add ``flagged``: whether the recipient blocked the sender within ``seconds`` afterwards."""
-    issued = by_pair(blocks.where("active")).selectExpr(*PAIR, "appended_at", "true AS _block")
-    events = messages.selectExpr("*", "false AS _block").unionByName(
-        issued, allowMissingColumns=True
-    )
-    timeline = pair_ordering("appended_at", "_block")
-    followed = scan(events, timeline, _blocked_at=next_known("if(_block, appended_at, NULL)"))
-    delay = micros_between("appended_at", "_blocked_at")
-    return followed.where("NOT _block").selectExpr(
-        "* EXCEPT (_block, _blocked_at)", f"({delay} <= {seconds * MICROS}) IS TRUE AS flagged"
+    # With time counted backwards, the next block is the last version.
+    countdown = "-unix_micros(appended_at) AS countdown"
+    issued = by_pair(blocks.where("active")).selectExpr("*", countdown, "appended_at AS blocked_at")
+    timeline = Ordering(PAIR, ["countdown"], f"countdown div {PAIR_SPAN_SECONDS * MICROS}")
+    sent = messages.selectExpr("*", countdown)
+    matched = as_of(sent, issued, timeline, "blocked_at", salt="log_offset")
+    delay = micros_between("appended_at", "blocked_at")
+    return matched.selectExpr(
+        *messages.columns, f"({delay} <= {seconds * MICROS}) IS TRUE AS flagged"
     )
 
 

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from sluiceway.functions.sql import identifiers, struct_of
 from sluiceway.functions.times import MINUTE
 
+PIECE_ROWS = 10_000
+_MAX_BURSTS = 10_000
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -108,21 +111,31 @@ def running_count(condition: str = "true") -> Fold:
 
 def scan(rows: DataFrame, ordering: Ordering, **folds: Fold) -> DataFrame:
     """``rows`` with one new column per fold, named by its keyword."""
+    return _fold_within(_with_seeds(rows, ordering, folds), ["_span"], ordering, folds)
+
+
+def _with_seeds(rows: DataFrame, ordering: Ordering, folds: dict[str, Fold]) -> DataFrame:
     values = [f"{fold.value} AS {name}" for name, fold in folds.items()]
     members = rows.selectExpr("*", f"{ordering.span} AS _span", "false AS _seed", *values)
-    spans = members.unionByName(_seeds(members, ordering, folds), allowMissingColumns=True)
+    return members.unionByName(_seeds(members, ordering, folds), allowMissingColumns=True)
+
+
+def _fold_within(
+    seeded: DataFrame, part: Sequence[str], ordering: Ordering, folds: dict[str, Fold]
+) -> DataFrame:
+    """Run the folds over each ``part`` of a key, and drop the seeds."""
     results = [
         _windowed(
             name,
             fold,
-            partition=[*ordering.keys, "_span"],
+            partition=[*ordering.keys, *part],
             order=["_seed DESC", *_directed(ordering.order, fold)],
             inclusive=fold.inclusive,
         )
         for name, fold in folds.items()
     ]
-    folded = spans.selectExpr(f"* EXCEPT ({', '.join(folds)})", *results)
-    return folded.where("NOT _seed").drop("_seed", "_span")
+    folded = seeded.selectExpr(f"* EXCEPT ({', '.join(folds)})", *results)
+    return folded.where("NOT _seed").drop("_seed", *part)
 
 
 def _seeds(members: DataFrame, ordering: Ordering, folds: dict[str, Fold]) -> DataFrame:
@@ -160,13 +173,17 @@ def as_of(
     versions: DataFrame,
     ordering: Ordering,
     value: str,
+    salt: str,
     ties: Sequence[str] = (),
+    piece_rows: int = PIECE_ROWS,
 ) -> DataFrame:
     """``rows`` with the column ``value`` of the last version at or before each of them.
 
     Both inputs have the ordering's columns. Versions at the same position are ordered by their
     ``ties`` columns. A version's ``value`` is never null; the result is null without a version.
-    The work is linear in both inputs: rows and versions are merged, never paired.
+
+    The work is linear in both inputs: rows and versions are merged, never paired. Rows do not
+    depend on each other, so a burst within one span is divided further, by their column ``salt``.
     """
     position = [*ordering.keys, *ordering.order]
     changes = versions.selectExpr(
@@ -174,5 +191,28 @@ def as_of(
     )
     merged = rows.selectExpr("*", "true AS _asks").unionByName(changes, allowMissingColumns=True)
     timeline = Ordering(ordering.keys, [*ordering.order, "_asks", "_tie"], ordering.span)
-    answered = scan(merged, timeline, **{value: last_known("_value")})
+    folds = {value: last_known("_value")}
+    bursts = F.broadcast(_bursts(merged, ordering, piece_rows))
+    in_burst = F.expr(f"xxhash64({', '.join(ordering.keys)}, _span) = _burst")
+    # A row goes to one piece of its span; the seed and the versions go to all of them.
+    pieces = f"""explode(CASE WHEN _pieces IS NULL THEN array(0L)
+        WHEN _asks THEN array(pmod(xxhash64({salt}), _pieces))
+        ELSE sequence(0L, _pieces - 1) END) AS _piece"""
+    seeded = _with_seeds(merged, timeline, folds).join(bursts, in_burst, "left")
+    answered = _fold_within(seeded.selectExpr("*", pieces), ["_span", "_piece"], timeline, folds)
     return answered.where("_asks").selectExpr(*identifiers(rows.columns), value)
+
+
+def _bursts(merged: DataFrame, ordering: Ordering, piece_rows: int) -> DataFrame:
+    """The hashes of the fullest spans, each with the number of pieces to cut it into.
+
+    A span that misses the list holds at most one part in ``_MAX_BURSTS`` of the rows, and is done
+    in one piece. A piece has more rows than versions, so copying those at most doubles the work.
+    """
+    span = F.expr(f"xxhash64({', '.join(ordering.keys)}, {ordering.span}) AS _burst")
+    sizes = merged.groupBy(span).agg(
+        F.expr("count_if(_asks) AS _rows"),
+        F.expr(f"count_if(_asks) div greatest({piece_rows}, count_if(NOT _asks)) AS _pieces"),
+    )
+    fullest = sizes.where("_pieces > 1").orderBy(F.desc("_rows"), "_burst").limit(_MAX_BURSTS)
+    return fullest.selectExpr("_burst", f"least(_pieces, {_MAX_BURSTS}) AS _pieces")

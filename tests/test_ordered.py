@@ -66,10 +66,28 @@ def test_as_of_takes_the_last_version_at_or_before_each_row(spark):
         [("a", 9), ("a", 10), ("a", 10), ("a", 55), ("a", 94), ("a", 95), ("b", -5), ("c", 99)],
     )
     timeline = Ordering(["key"], ["position"], "floor(position / 10)")
-    found = values(as_of(rows, versions, timeline, "state", ["turn"]))
+    found = values(as_of(rows, versions, timeline, "state", "position", ["turn"]))
     assert [row[-1] for row in found] == [None, *["2nd"] * 4, "3rd", "old", None]
 
 
+def test_as_of_gives_the_same_when_bursts_are_cut_into_pieces(spark):
+    changes = [(None, 3, 30), (None, 25, 250), (None, 27, 270), ("b", 21, 210)]
+    asks = [(number, (None, None, "b")[number % 3], number % 40) for number in range(600)]
+    expected = [
+        (*ask, max((v for key, at, v in changes if key == ask[1] and at <= ask[2]), default=None))
+        for ask in asks
+    ]
+    matched = as_of(
+        frame(spark, "number INT, key STRING, position INT", asks),
+        frame(spark, "key STRING, position INT, state INT", changes),
+        Ordering(["key"], ["position"], "floor(position / 10)"),
+        "state",
+        salt="number",
+        piece_rows=7,
+    )
+    assert values(matched) == expected
+
+
 def test_magnitude_spans_never_decrease(spark):
     edge = float("inf")
     numbers = [-edge, -1e308, -3.0, -1e-300, -0.0, 0.0, 1e-12, 0.001, 0.0011, 2.0**62, 1e308, edge]

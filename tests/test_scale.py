@@ -54,6 +54,15 @@ def test_one_busy_pair_is_judged_by_all_tasks(spark, one_pair):
     assert tuple(counts) == (ROWS // 2, ROWS // 2)
 
 
+def test_a_storm_of_copies_at_one_instant_is_judged_by_many_tasks(spark, one_pair):
+    messages, blocks = one_pair
+    storm = messages.selectExpr("* EXCEPT (appended_at)", "timestamp_seconds(615) AS appended_at")
+    with temporary_settings(spark, UNMERGED):
+        dropped = moderation.with_dropped(storm, blocks).where("dropped")
+        assert largest_share(dropped) < 0.3
+        assert dropped.count() == ROWS
+
+
 def test_one_long_partition_is_numbered_by_many_tasks(spark):
     log = spark.range(ROWS).selectExpr("'t' AS topic", "0 AS partition_no", "id * 50 AS log_offset")
     with temporary_settings(spark, UNMERGED):
