@@ -8,11 +8,13 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluiceway.folders import FileSystem
 from sluiceway.operators.keyed import lookup_join
 
 _SEED = -1
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 class _Part(NamedTuple):
@@ -70,14 +72,20 @@ class StateTable:
         return self._merge(self.updates(before))
 
     def updates(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows that ``read`` would merge; with ``matching``, only those of its keys.
+        """The rows that ``read`` would merge, or at least those with a key in ``matching``.
 
-        A batch's keys are usually few enough to be broadcast, and the state is then not shuffled.
+        If ``matching`` has few enough rows, the hashes of its keys are broadcast and the state is
+        filtered where it lies. Otherwise the two are joined. The keys' types must be the table's.
         """
-        rows = self._load(self._parts(before))
-        if matching is None:
+        parts = self._parts(before)
+        rows = self._load(parts)
+        if matching is None or not parts:
             return rows
-        return lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
+        if matching.count() > MAX_BROADCAST_KEYS:
+            return lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
+        key_hash = f"xxhash64({', '.join(matching.columns)})"
+        wanted = F.broadcast(matching.selectExpr(f"{key_hash} AS _wanted"))
+        return rows.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi")
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The fewest complete parts that cover the batches below ``before``, newest first."""

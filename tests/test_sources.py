@@ -11,6 +11,7 @@ from sluiceway.folders import COMPLETE_MARKER, new_shared_folder
 from sluiceway.operators.keyed import last_by_key
 from sluiceway.plans import clusters, records
 from sluiceway.session import temporary_settings
+from sluiceway.sources import state
 from sluiceway.sources.batches import BatchFolder
 from sluiceway.sources.jdbc import Database
 from sluiceway.sources.polling import IncrementalCopy
@@ -61,7 +62,15 @@ def test_state_is_read_as_of_a_batch_and_seeded_only_once(spark, tmp_path):
     table.update(frame(spark, STATE_SCHEMA, [(1, 5)]), 0)
     assert values(table.read(before=0)) == [(1, 0), (2, 0)]
     assert values(table.read()) == [(1, 5), (2, 0)]
-    assert values(table.updates(matching=frame(spark, "key INT", [(2,), (2,)]))) == [(2, 0)]
+
+
+@pytest.mark.parametrize("broadcast_limit", [state.MAX_BROADCAST_KEYS, 1])
+def test_state_is_narrowed_to_the_keys_of_a_batch(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(state, "MAX_BROADCAST_KEYS", broadcast_limit)
+    table = StateTable(spark, str(tmp_path), STATE_SCHEMA, latest)
+    table.seed(frame(spark, STATE_SCHEMA, [(1, 0), (2, 0), (None, 0)]))
+    keys = frame(spark, "key INT", [(2,), (2,), (None,), (7,)])
+    assert values(table.updates(matching=keys)) == [(None, 0), (2, 0)]
 
 
 def test_merging_parts_keeps_sums_exact_and_spares_a_large_seed(spark, tmp_path):
