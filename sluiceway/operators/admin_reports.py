@@ -65,6 +65,11 @@ def snapshot_partitions(descriptions: DataFrame) -> DataFrame:
     )
 
 
+def never_broadcast(partitions: DataFrame) -> DataFrame:
+    """Mark rows unpacked from reports for a join. Spark would take the reports' size for theirs."""
+    return partitions.hint("merge")
+
+
 def parse_plans(reports: DataFrame) -> DataFrame:
     """Each plan report with its ``proposal`` text, and either ``partitions`` or a ``problem``."""
     heading = literal(PROPOSAL_HEADING)

@@ -8,7 +8,8 @@ some very busy users. ``scan`` cuts each key's order into spans, such as minutes
 3. runs an ordinary window over every span, with its seed as the first row.
 
 Whole rows are shuffled once. A task sorts one span of a key, or one summary per span of a key.
-The input is read twice, so it must be deterministic; the summaries read only their own columns.
+The input is read more than once, so it must be deterministic. The summaries read only their own
+columns; an input that is costly to compute is best stored first.
 """
 
 from collections.abc import Sequence

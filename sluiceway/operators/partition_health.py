@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.folders import materialize
 from sluiceway.functions.arrays import sorted_difference
 from sluiceway.functions.times import HOUR, MICROS, micros_between
-from sluiceway.operators.admin_reports import REPORT, snapshot_partitions, snapshots
+from sluiceway.operators.admin_reports import (
+    REPORT,
+    never_broadcast,
+    snapshot_partitions,
+    snapshots,
+)
 from sluiceway.operators.keyed import lookup_join
 from sluiceway.operators.ordered import (
     Ordering,
@@ -43,7 +49,7 @@ def under_replicated(partitions: DataFrame) -> DataFrame:
 
 def _broker_roles(partitions: DataFrame) -> DataFrame:
     """Per snapshot and broker that it names in any way, the partitions in each of its roles."""
-    named = "array_compact(array_distinct(concat(replicas, isr, array(leader))))"
+    named = "array_union(replicas, if(leader IS NULL, isr, array_append(isr, leader)))"
     roles = partitions.selectExpr("*", f"explode({named}) AS broker").selectExpr(
         *REPORT,
         "broker",
@@ -148,7 +154,7 @@ def broker_outages(descriptions: DataFrame) -> DataFrame:
     ).drop("cluster_name", "captured_at")
     sightings = _broker_roles(partitions).where("replicas > 0").join(timeline, "report_id")
     followed = scan(
-        sightings,
+        materialize(sightings, "broker-sightings"),
         report_ordering("cluster_name", "broker"),
         down_no=running_count("NOT alive"),
         recovered_at=next_known("if(in_sync = replicas, captured_at, NULL)"),
@@ -165,7 +171,7 @@ def broker_outages(descriptions: DataFrame) -> DataFrame:
         )
         .selectExpr("cluster_name", "broker", "opening.*", "ended_at")
     )
-    return _with_leaders_moved(outages, partitions).selectExpr(
+    return _with_leaders_moved(outages, never_broadcast(partitions)).selectExpr(
         "cluster_name",
         "broker",
         "first_report",

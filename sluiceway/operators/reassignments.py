@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.arrays import comma_list
 from sluiceway.operators.admin_reports import (
     REPORT,
+    never_broadcast,
     planned_partitions,
     snapshot_partitions,
     snapshots,
@@ -46,7 +47,7 @@ def _planned(plans: DataFrame, snapshot: str) -> DataFrame:
 def _observed(
     descriptions: DataFrame, report: str = "snapshot_report", replicas: str = "observed"
 ) -> DataFrame:
-    return snapshot_partitions(descriptions).selectExpr(
+    return never_broadcast(snapshot_partitions(descriptions)).selectExpr(
         f"report_id AS {report}", "topic", "partition_no", f"replicas AS {replicas}"
     )
 

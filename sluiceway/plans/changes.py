@@ -168,7 +168,10 @@ def orders_with_user_asof(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("id AS order_id", "lsn", "user_id", "quantity")
     )
     users = _history(spark, data_dir, USERS.only("name", "email"))
-    return replicas.with_parent_as_of(created, users, "user_id", ["name", "email"]).selectExpr(
+    decoded = run_together(
+        spark, lambda: materialize(created, "new-orders"), lambda: materialize(users, "user-events")
+    )
+    return replicas.with_parent_as_of(*decoded, "user_id", ["name", "email"]).selectExpr(
         *created.columns, "parent IS NOT NULL AS user_found", "parent.*"
     )
 

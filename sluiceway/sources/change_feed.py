@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.folders import materialize
 from sluiceway.operators.changes import CapturedTable, encode_envelopes, table_history
 from sluiceway.operators.ordered import magnitude_span, offset_span
 from sluiceway.operators.records import OFFSETS_PER_BATCH, PARTITION, of_topics, place
@@ -44,6 +45,8 @@ class ChangeFeed:
         fresh = reduce(DataFrame.union, outgoing)
         if earlier:
             fresh = fresh.join(published.select(*_EVENT), _EVENT, "left_anti")
+        # Numbering takes two passes, which must see the same snapshot and need not decode again.
+        fresh = materialize(fresh, "outgoing-changes")
         batch_id = len(earlier)
         placed = place(fresh, partitions, ["lsn", "row_id"], _SPAN, batch_id * OFFSETS_PER_BATCH)
         self._batches.write(placed.selectExpr("*", "current_timestamp() AS appended_at"), batch_id)
