@@ -28,10 +28,6 @@ SOURCE_COORDINATES = (
 )
 FORWARDED_RECORD_SCHEMA = f"{RECORD_SCHEMA}, source_partition INT, source_offset BIGINT"
 
-# Each batch of a growing topic owns this many offsets, so that no writer has to look up where the
-# batch before it ended.
-OFFSETS_PER_BATCH = 2**37
-
 AS_HEX = ("hex(record_key) AS key_hex", "hex(record_value) AS value_hex")
 
 _BY_OFFSET = Ordering(PARTITION, ["log_offset"], offset_span("log_offset"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.folders import materialize
 from sluiceway.operators.changes import CapturedTable, encode_envelopes, table_history
 from sluiceway.operators.ordered import magnitude_span, offset_span
-from sluiceway.operators.records import OFFSETS_PER_BATCH, PARTITION, of_topics, place
+from sluiceway.operators.records import PARTITION, of_topics, place
 from sluiceway.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from sluiceway.sources.batches import BatchFolder
 
@@ -43,13 +43,16 @@ class ChangeFeed:
             partitions[topic] = self._partitions
             outgoing.append(encode_envelopes(events, table, self._prefix))
         fresh = reduce(DataFrame.union, outgoing)
+        first_offset = 0
         if earlier:
             fresh = fresh.join(published.select(*_EVENT), _EVENT, "left_anti")
+            (first_offset,) = published.selectExpr("coalesce(max(log_offset) + 1, 0)").first()
         # Numbering takes two passes, which must see the same snapshot and need not decode again.
         fresh = materialize(fresh, "outgoing-changes")
-        batch_id = len(earlier)
-        placed = place(fresh, partitions, ["lsn", "row_id"], _SPAN, batch_id * OFFSETS_PER_BATCH)
-        self._batches.write(placed.selectExpr("*", "current_timestamp() AS appended_at"), batch_id)
+        placed = place(fresh, partitions, ["lsn", "row_id"], _SPAN, first_offset)
+        self._batches.write(
+            placed.selectExpr("*", "current_timestamp() AS appended_at"), batch_id=len(earlier)
+        )
 
     def records(self) -> DataFrame:
         """Everything that has been published."""

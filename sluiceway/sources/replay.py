@@ -14,6 +14,7 @@ from sluiceway.session import SHUFFLE_PARTITIONS
 
 LEAST_INSTALMENTS = 3
 ROWS_PER_SHUFFLE_PARTITION = 500_000
+_ROWS_PER_CUT = 1_000
 
 
 def even_cuts(rows: DataFrame, position: str, instalment_rows: int | None = None) -> list[int]:
@@ -26,14 +27,16 @@ def even_cuts(rows: DataFrame, position: str, instalment_rows: int | None = None
         partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         instalment_rows = partitions * ROWS_PER_SHUFFLE_PARTITION
 
-    def divide(instalments: int) -> tuple[int, list[int] | None]:
+    def divide(among: DataFrame, instalments: int) -> tuple[int, list[int] | None]:
         shares = ", ".join(f"{step / instalments}D" for step in range(1, instalments))
-        cuts = f"approx_percentile({position}, array({shares}), {100 * instalments})"
-        return rows.selectExpr("count(*)", cuts).first()
+        cuts = f"approx_percentile({position}, array({shares}), {20 * instalments})"
+        return among.selectExpr("count(*)", cuts).first()
 
-    count, cuts = divide(LEAST_INSTALMENTS)
+    count, cuts = divide(rows, LEAST_INSTALMENTS)
     if count > LEAST_INSTALMENTS * instalment_rows:
-        _, cuts = divide(math.ceil(count / instalment_rows))
+        # One task merges the percentiles, so many cuts are placed by a few rows per instalment.
+        few = rows.sample(min(_ROWS_PER_CUT / instalment_rows, 1.0), seed=0)
+        _, cuts = divide(few, math.ceil(count / instalment_rows))
     return cuts or []
 
 

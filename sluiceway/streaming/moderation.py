@@ -9,17 +9,15 @@ from sluiceway.concurrency import run_together
 from sluiceway.functions.times import utc_time
 from sluiceway.operators import codec, commands, moderation
 from sluiceway.operators.masking import Dictionary
-from sluiceway.operators.records import (
-    FORWARDED_RECORD_SCHEMA,
-    OFFSETS_PER_BATCH,
-    PARTITION,
-    of_topics,
-)
+from sluiceway.operators.records import FORWARDED_RECORD_SCHEMA, PARTITION, of_topics
 from sluiceway.payloads import CHAT_TOPICS, ChatTopics
 from sluiceway.sources.state import StateTable
 from sluiceway.streaming.job import Locations, MicroBatchJob
 from sluiceway.streaming.lists import BLOCKS, WORDS, ListKind
 
+# Each batch owns this many offsets of the output topic, and need not know where the last ended.
+_OFFSETS_PER_BATCH = 2**37
+
 _MESSAGE_SCHEMA = """appended_at TIMESTAMP, partition_no INT, log_offset BIGINT, id STRING,
     sender STRING, recipient STRING, sent_at BIGINT"""
 _VERDICT_SCHEMA = f"{_MESSAGE_SCHEMA}, dropped BOOLEAN, masked STRING, hits BIGINT, outcome STRING"
@@ -91,7 +89,7 @@ class ModerationService(MicroBatchJob):
             self.verdicts.read([batch_id]),
             self._topics.delivered,
             self._partitions,
-            first_offset=batch_id * OFFSETS_PER_BATCH,
+            first_offset=batch_id * _OFFSETS_PER_BATCH,
         )
         self.delivered.write(records, batch_id)
         if self._forward:
