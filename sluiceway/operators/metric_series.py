@@ -1,4 +1,4 @@
-"""Rates, states, summaries and outliers of sampled series. Repeated samples count once."""
+"""Rates, summaries, gaps, outliers and trends of sampled series. Repeated samples count once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,8 @@ from sluiceway.operators.medians import weighted_medians
 from sluiceway.operators.ordered import Ordering, previous, scan, time_span
 
 SERIES = ("instance", "domain", "properties", "attribute")
-TASK = ("connector", "task")
 
 _NUMBER = literal(r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")
-_LATEST_STATUS = "max_by(status, struct(ts, instance)) AS status"
 
 
 def numeric(value: str) -> str:
@@ -29,35 +27,6 @@ def readings(samples: DataFrame) -> DataFrame:
     return parsed.where("reading IS NOT NULL")
 
 
-def _of_tasks(samples: DataFrame, metric_type: str) -> DataFrame:
-    """The samples whose properties are exactly ``type=<metric_type>, connector=C, task=N``."""
-    return samples.where(
-        f"""domain = 'mq.connect' AND startswith(properties, 'type={metric_type}, connector=')
-        AND size(split(properties, ', ')) = 3 AND split_part(properties, ', ', 3) LIKE 'task=%'"""
-    )
-
-
-def _with_task(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "*",
-        "substr(split_part(properties, ', ', 2), length('connector=') + 1) AS connector",
-        "substr(split_part(properties, ', ', 3), length('task=') + 1) AS task",
-    )
-
-
-def status_samples(samples: DataFrame) -> DataFrame:
-    """The connector tasks' readings of their ``status``, with ``ts`` and ``instance``."""
-    statuses = samples.where("attribute = 'status' AND value IS NOT NULL")
-    tasks = _with_task(_of_tasks(statuses, "task-state-metrics"))
-    return tasks.selectExpr(*TASK, "ts", "instance", "value AS status")
-
-
-def task_counts(samples: DataFrame) -> DataFrame:
-    """Each connector's number of tasks by latest status."""
-    latest = status_samples(samples).groupBy(*TASK).agg(F.expr(_LATEST_STATUS))
-    return latest.groupBy("connector", "status").agg(F.expr("count(*) AS tasks"))
-
-
 def counter_minutes(counters: DataFrame) -> DataFrame:
     """Per series and minute with a reading: ``increase``, ``resets`` and the ``seconds`` covered.
 
@@ -108,28 +77,6 @@ def counter_rates(samples: DataFrame) -> DataFrame:
     return minutes.selectExpr("* EXCEPT (seconds)", "increase / seconds AS rate")
 
 
-def connector_minutes(samples: DataFrame) -> DataFrame:
-    """Per connector and minute, its tasks by status and its records polled and written a second."""
-    statuses = (
-        status_samples(samples)
-        .groupBy(*TASK, F.expr(f"{floor_time('ts', MINUTE)} AS minute_start"))
-        .agg(F.expr(_LATEST_STATUS))
-    )
-    counters = samples.where("attribute IN ('poll-total', 'write-total')")
-    increases = _with_task(counter_minutes(_of_tasks(counters, "task-source-metrics")))
-    return (
-        statuses.unionByName(increases, allowMissingColumns=True)
-        .groupBy("connector", "minute_start")
-        .agg(
-            F.expr("count_if(status = 'running') AS running"),
-            F.expr("count_if(status = 'failed') AS failed"),
-            F.expr("count_if(status = 'paused') AS paused"),
-            F.expr(f"sum(if(attribute = 'poll-total', increase, NULL)) / {MINUTE} AS poll_rate"),
-            F.expr(f"sum(if(attribute = 'write-total', increase, NULL)) / {MINUTE} AS write_rate"),
-        )
-    )
-
-
 def rollups(metrics: DataFrame, seconds: int) -> DataFrame:
     """Named metrics summarised per instance, labels and interval of ``seconds``."""
     interval = F.expr(f"{floor_time('ts', seconds)} AS interval_start")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.operators.connector_tasks import TASK_METRICS, TaskMetrics
 from sluiceway.operators.records import of_topics
 from sluiceway.payloads import EVENT_TOPIC
 from sluiceway.schemas import COORDINATES
@@ -110,13 +111,16 @@ def delivery_deadline_stream(
 
 
 def task_status_alerts_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    names: TaskMetrics = TASK_METRICS,
 ) -> DataFrame:
     """Report every change in a connector task's status, and since when the old status had held."""
     backfill = Backfill(spark, output_dir, "task-status-alerts")
-    monitor = TaskStatusMonitor(spark, backfill.locations)
-    samples = read_table(spark, data_dir, "metric_samples").where("attribute = 'status'")
-    backfill.run(monitor, samples, "unix_micros(ts)")
+    monitor = TaskStatusMonitor(spark, backfill.locations, names)
+    samples = read_table(spark, data_dir, "metric_samples")
+    backfill.run(monitor, samples.where(samples.attribute == names.status), "unix_micros(ts)")
     return monitor.alerts.read().drop("batch_id")
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.folders import output_folder, save_table
 from sluiceway.functions.times import HOUR, MINUTE, utc_day
-from sluiceway.operators import metric_rules, metric_series
+from sluiceway.operators import connector_tasks, metric_rules, metric_series
+from sluiceway.operators.connector_tasks import TASK_METRICS, TaskMetrics
 from sluiceway.operators.metric_series import SERIES
 from sluiceway.sources.tables import read_table
 
@@ -44,17 +45,22 @@ def metric_rollups(
 
 
 def connector_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    names: TaskMetrics = TASK_METRICS,
 ) -> DataFrame:
     """Write ``dashboard``: tasks by status, with poll and write rates, per connector and minute."""
-    minutes = metric_series.connector_minutes(_samples(spark, data_dir))
+    minutes = connector_tasks.connector_minutes(_samples(spark, data_dir), names)
     folder = output_folder(spark, output_dir, "connector-dashboard")
     return save_table(minutes, f"{folder}/dashboard")
 
 
-def task_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_status_counts(
+    spark: SparkSession, data_dir: str, names: TaskMetrics = TASK_METRICS
+) -> DataFrame:
     """Count each connector's tasks by their latest status."""
-    return metric_series.task_counts(_samples(spark, data_dir))
+    return connector_tasks.task_counts(_samples(spark, data_dir), names)
 
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Mirroring every table of a change stream without being told about any of them."""
 
 from collections.abc import Sequence
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.concurrency import run_together
+from sluiceway.folders import save_table
 from sluiceway.functions import json_values as json
 from sluiceway.functions.arrays import let
 from sluiceway.functions.sql import literal
@@ -105,6 +108,18 @@ class TableMirror(MicroBatchJob):
         rows = surviving(self._rows.read())
         return {name: _typed_table(rows, *name, layout) for name, layout in layouts.items()}
 
+    def publish(self) -> dict[tuple[str, str], DataFrame]:
+        """Write ``tables`` as plain Parquet to ``tables/<schema>.<table>``, and return those."""
+
+        def save(name: tuple[str, str], rows: DataFrame) -> DataFrame:
+            # The names come from the records, so nothing in them may act as part of a path.
+            folder = ".".join(quote(part, safe="").replace(".", "%2E") or "%" for part in name)
+            return save_table(rows, f"{self.locations.output}/tables/{folder}")
+
+        tables = self.tables()
+        saved = run_together(self.spark, *(partial(save, *item) for item in tables.items()))
+        return dict(zip(tables, saved))
+
 
 def _typed_table(rows: DataFrame, schema: str, table: str, columns: Sequence[Row]) -> DataFrame:
     """Spark ignores case in column names, so one that is already taken gets an underscore."""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from sluiceway.concurrency import cached, run_together
 from sluiceway.functions.sql import literal
+from sluiceway.operators.connector_tasks import TASK, TASK_METRICS, TaskMetrics, status_samples
 from sluiceway.operators.keyed import last_by_key
-from sluiceway.operators.metric_series import TASK, status_samples
 from sluiceway.operators.moderation import between_users
 from sluiceway.operators.ordered import Ordering, previous, scan, time_span
 from sluiceway.operators.records import of_topics
@@ -143,8 +143,11 @@ class TaskStatusMonitor(MicroBatchJob):
     _BY_TASK = Ordering(TASK, ["ts", "instance"], time_span("ts"))
     _SAMPLE_SCHEMA = "connector STRING, task STRING, ts TIMESTAMP, instance STRING"
 
-    def __init__(self, spark: SparkSession, locations: Locations):
+    def __init__(
+        self, spark: SparkSession, locations: Locations, names: TaskMetrics = TASK_METRICS
+    ):
         super().__init__(spark, locations)
+        self._names = names
         self.alerts = self._output(
             "alerts",
             f"{self._SAMPLE_SCHEMA}, old_status STRING, new_status STRING, old_since TIMESTAMP",
@@ -157,7 +160,7 @@ class TaskStatusMonitor(MicroBatchJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return status_samples(stream)
+        return status_samples(stream, self._names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         samples = batch.distinct().unionByName(self.statuses.read(batch_id))

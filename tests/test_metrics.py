@@ -1,6 +1,6 @@
 import pytest
 
-from sluiceway.operators import metric_rules, metric_series
+from sluiceway.operators import connector_tasks, metric_rules, metric_series
 from sluiceway.plans import metrics, metrics_sql
 from sluiceway.sources.tables import read_table
 from tests.comparing import assert_matches_sql
@@ -95,6 +95,18 @@ def test_rates_allow_for_resets_and_missed_readings(spark):
     assert [row[1:] for row in rates] == [(35.0, 1, 35 / 25), (25.0, 0, 25 / 125)]
 
 
+def test_tasks_are_found_under_any_names(spark):
+    names = connector_tasks.TaskMetrics(domain="mq.a", status_type="it's", status="state")
+    rows = [
+        sample("type=it's, connector=c, task=0", "state", "failed", second=1),
+        sample("type=it's, connector=c, task=0", "state", "running", second=2),
+        sample("type=it's, connector=c, task=0", "state", None, second=3),
+        sample("type=it's, connector=c, task=1, more=1", "state", "paused"),
+    ]
+    counts = connector_tasks.task_counts(frame(spark, "metric_samples", rows), names)
+    assert values(counts) == [("c", "running", 1)]
+
+
 def test_a_forecast_starts_at_the_last_fall(spark):
     readings = [(0, "900"), (100, "10"), (200, "210"), (300, "410")]
     samples = frame(spark, "metric_samples", [sample(value=v, second=s) for s, v in readings])
