@@ -33,6 +33,7 @@ BAD_VALUES = [
 WALL_TIMES = [
     *(None, datetime(2025, 3, 9, 2, 30), datetime(2025, 1, 31, 23, 59, 59, 999_999)),
     *(datetime(2025, 2, 1), datetime(1969, 12, 31, 23, 59, 59, 999_500), datetime(2024, 11, 3, 1)),
+    *(datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59)),
 ]
 HEADING = "Proposed partition reassignment configuration"
 
@@ -51,7 +52,7 @@ class _Maker(random.Random):
         return self.choice([None, 0, -5, 1, 2, 2**62])
 
     def log(self, rows: list[dict], partitions: int = 3) -> list[dict]:
-        """Offsets rise with time in each partition, with holes both small and huge."""
+        """Offsets mostly rise with time in each partition, with holes both small and huge."""
         placed = [
             {"appended_at": self.moment(), "partition_no": self.randrange(partitions), **row}
             for row in rows + self.choices(rows, k=len(rows) // 4)
@@ -61,6 +62,8 @@ class _Maker(random.Random):
             partition = row.get("topic"), row["partition_no"]
             row["log_offset"] = ends[partition]
             ends[partition] += self.choice([1, 1, 1, 2, 63, 70_000])
+        for row in self.sample(placed, len(placed) // 10):
+            row["appended_at"] = self.moment()
         self.shuffle(placed)
         return placed
 
@@ -77,10 +80,9 @@ class _Maker(random.Random):
     def messages(self) -> list[dict]:
         chain = [(f"p{n}", f"p{n + step}") for n in range(1, 30) for step in (-1, 1) if n != 20]
         flood = [("ann", f"fan{self.randrange(14)}") for _ in range(80)]
-        return [self.message() for _ in range(400)] + [
-            {**self.message(), "sender": sender, "recipient": recipient}
-            for sender, recipient in chain + flood
-        ]
+        long_texts = [{**self.message(), "content": part * 30_000} for part in ("mud ", "a.", "!")]
+        directed = [{**self.message(), "sender": a, "recipient": b} for a, b in chain + flood]
+        return [self.message() for _ in range(400)] + long_texts + directed
 
     def block_action(self) -> dict:
         return {
