@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from sluiceway.folders import materialize
 from sluiceway.operators import commands, graphs, moderation, records
 from sluiceway.operators.masking import Dictionary
 from sluiceway.plans import inputs, lists, metrics
@@ -131,6 +132,23 @@ def test_a_table_in_enough_files_is_not_shuffled_to_spread_it(spark, sample_dir,
     assert "Exchange" not in plan_of(several, capsys)
 
 
+def test_page_rank_shuffles_scores_but_not_its_edges(spark, monkeypatch, capsys):
+    plans = []
+
+    def record_plan(rows, label):
+        rows.toArrow()
+        plans.append(plan_of(rows, capsys, "simple"))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(graphs, "materialize", record_plan)
+    nodes = spark.range(50).toDF("node")
+    ring = nodes.selectExpr("node AS source", "(node + 1) % 50 AS target")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        graphs.page_rank(nodes, ring, iterations=2, damping=0.85)
+    from_join_to_edges = re.search(r"SortMergeJoin.*?InMemoryTableScan", plans[-1], re.DOTALL)
+    assert "Exchange" not in from_join_to_edges.group()
+
+
 def test_a_path_of_thousands_of_steps_is_one_component(spark):
     nodes = spark.range(2_000).toDF("node")
     path = nodes.where("node > 0").selectExpr("node - 1 AS a", "node AS b")
