@@ -80,7 +80,9 @@ class Dictionary:
         vocabulary = self._commands.where("active").select("word_key").distinct()
         candidates = lookup_join(forms, vocabulary, ["word_key"], "left_semi")
         timeline = Ordering(["word_key"], ["effective_at"], time_span("effective_at"))
-        hits = as_of(candidates, self._commands, timeline, "active", TOPIC_ORDER).where("active")
+        hits = as_of(
+            candidates, self._commands, timeline, "active", salt="log_offset", ties=TOPIC_ORDER
+        ).where("active")
         banned = hits.groupBy(*_MESSAGE_KEY).agg(F.expr("collect_list(word_key) AS _banned"))
         mark = "form -> if(array_contains(_banned, form), form, NULL)"
         joined = lookup_join(messages, banned, _MESSAGE_KEY, "left")

@@ -108,7 +108,11 @@ def _legal_name(name: str) -> str:
 
 
 def _object_name_matches(pattern: str) -> str:
-    """The test for ``domain:name=value,...``, where a lone ``*`` entry allows more properties."""
+    """The test for ``domain:name=value,...``, where a lone ``*`` entry allows more properties.
+
+    Properties come in any order, so each listed one is a lookahead from their start. Without the
+    ``*`` entry, a last lookahead rules out any entry that begins with another name.
+    """
     domain, _, listed = pattern.partition(":")
     entries = listed.split(",") if listed else []
     wanted = [entry.partition("=") for entry in entries if entry != "*"]

@@ -57,7 +57,7 @@ def in_force(messages: DataFrame, pair_commands: DataFrame, value: str) -> DataF
     """Add the column ``value`` of the pair's last command that each message sees, if any."""
     arrivals = messages.selectExpr("*", "appended_at AS effective_at")
     timeline = Ordering(PAIR, ["effective_at"], time_span("effective_at", PAIR_SPAN_SECONDS))
-    matched = as_of(arrivals, pair_commands, timeline, value, "log_offset", TOPIC_ORDER)
+    matched = as_of(arrivals, pair_commands, timeline, value, salt="log_offset", ties=TOPIC_ORDER)
     return matched.drop("effective_at")
 
 

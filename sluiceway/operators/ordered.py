@@ -174,6 +174,7 @@ def as_of(
     versions: DataFrame,
     ordering: Ordering,
     value: str,
+    *,
     salt: str,
     ties: Sequence[str] = (),
     piece_rows: int = PIECE_ROWS,

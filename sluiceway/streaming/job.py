@@ -16,6 +16,9 @@ from sluiceway.schemas import RECORD_SCHEMA
 from sluiceway.session import SHUFFLE_PARTITIONS, temporary_settings
 from sluiceway.sources.batches import BatchFolder
 
+# The names of a BatchFolder's batches, and of a StateTable's parts other than its seed.
+_WRITTEN_BY_A_BATCH = "{batch_id=*,batches_*_[0-9]*}"
+
 
 @dataclass(frozen=True)
 class Locations:
@@ -82,13 +85,18 @@ class MicroBatchJob(StreamingJob):
             self.process(batch, batch_id)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        output, progress = self.locations.output, self.locations.progress
-        if not FileSystem(self.spark, progress).exists(f"{progress}/offsets"):
-            # Batch ids would start again at 0, and those batches would count as already written.
-            if FileSystem(self.spark, output).glob(f"{output}/*/batch_id=0"):
-                raise ValueError(f"{output} holds batches whose progress is not in {progress}")
+        self._check_progress()
         return self.prepare(stream).writeStream.foreachBatch(self._process_cached)
 
+    def _check_progress(self) -> None:
+        """Without its progress a job would count from 0 again, and skip batches as done."""
+        progress = self.locations.progress
+        if FileSystem(self.spark, progress).exists(f"{progress}/offsets"):
+            return
+        for folder in (self.locations.output, self.locations.state):
+            if FileSystem(self.spark, folder).glob(f"{folder}/*/{_WRITTEN_BY_A_BATCH}"):
+                raise ValueError(f"{folder} holds batches whose progress is not in {progress}")
+
     def _settings(self) -> dict[str, str]:
         # Lets Spark merge the partitions of a small cached result, and so write fewer files.
         return {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}

@@ -66,7 +66,7 @@ def test_as_of_takes_the_last_version_at_or_before_each_row(spark):
         [("a", 9), ("a", 10), ("a", 10), ("a", 55), ("a", 94), ("a", 95), ("b", -5), ("c", 99)],
     )
     timeline = Ordering(["key"], ["position"], "floor(position / 10)")
-    found = values(as_of(rows, versions, timeline, "state", "position", ["turn"]))
+    found = values(as_of(rows, versions, timeline, "state", salt="position", ties=["turn"]))
     assert [row[-1] for row in found] == [None, *["2nd"] * 4, "3rd", "old", None]
 
 

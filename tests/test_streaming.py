@@ -1,5 +1,6 @@
 """Streaming jobs under awkward batch cuts, repeats and failures. All records are made up."""
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -230,8 +231,10 @@ def test_a_finished_backfill_adds_nothing_when_run_again(spark, tmp_path):
         assert values(events, "id") == [(number,) for number in range(6)]
 
 
-def test_output_without_its_progress_is_refused(spark, feed, tmp_path):
-    reader = feed(EventReader, logged([event(1)]))
+@pytest.mark.parametrize("reused", ["output", "state"])
+def test_output_or_state_without_its_progress_is_refused(spark, feed, locations, tmp_path, reused):
+    feed(EventCounter, logged([event(1)]))
+    mixed = replace(Locations.under(str(tmp_path / "new")), **{reused: getattr(locations, reused)})
     replay = Replay(frame(spark, "topic_records", []), str(tmp_path / "input"), "log_offset", [])
-    with pytest.raises(ValueError, match="progress"):
-        reader.start(replay.stream)
+    with pytest.raises(ValueError, match=f"{reused} holds batches"):
+        EventCounter(spark, mixed).start(replay.stream)
