@@ -11,6 +11,7 @@ from sluiceway.operators.keyed import lookup_join
 from sluiceway.session import partitions_for
 
 EDGES_PER_SHARD = 100_000
+_PLAIN_LEVELS = 2
 
 # A score is what a node received along edges, plus a base that is the same for all nodes.
 _SCORE = "(base + coalesce(received, 0))"
@@ -21,7 +22,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``edges`` (a, b) are undirected. By randomised contraction (Bögeholz, Brand and Todor, 2020),
     every node takes the name of the neighbour with the least hash, and nodes of one name merge.
-    The graph shrinks by a constant factor each time, however long its paths are.
+    The graph shrinks by a constant factor each time, however long its paths are. The first levels
+    go by the least node instead, which collapses stars and cliques at once.
     """
     renamings = []
     for level in count():
@@ -47,8 +49,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, level: int) -> DataFrame:
-    """Each linked ``node`` with a ``label``: itself or a neighbour, whichever hashes lowest."""
-    a, b = (f"struct(xxhash64({level}, {end}) AS rank, {end} AS id)" for end in "ab")
+    """Each linked ``node`` with a ``label``: itself or a neighbour, whichever ranks lowest."""
+    ranks = {end: "0" if level < _PLAIN_LEVELS else f"xxhash64({level}, {end})" for end in "ab"}
+    a, b = (f"struct({rank} AS rank, {end} AS id)" for end, rank in ranks.items())
     offers = edges.selectExpr(f"least({a}, {b}) AS offer", "explode(array(a, b)) AS node")
     return offers.groupBy("node").agg(F.expr("min(offer).id AS label"))
 

@@ -1,5 +1,7 @@
 """The archive: Parquet tables that lie side by side in one folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.folders import FileSystem
@@ -10,7 +12,11 @@ _LEAST_BYTES_PER_TASK = 64 * 2**10
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    spread_by: str | None = None,
+    schemas: Mapping[str, str] = SCHEMAS,
 ) -> DataFrame:
     """The table ``name`` from ``<data_dir>/<name>.parquet``, which is a file or a folder.
 
@@ -19,7 +25,7 @@ def read_table(
     Larger tables are never shuffled for this.
     """
     path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = spark.read.schema(schemas[name]).parquet(path)
     if spread_by is None:
         return rows
     size = FileSystem(spark, path).size(path)
