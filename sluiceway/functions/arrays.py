@@ -15,6 +15,13 @@ def first_per_key(structs: str, keys: Sequence[str]) -> str:
     return let(f"sort_array({structs})", "ordered", firsts)
 
 
+def count_up_to(items: str, value: str, max_size: int) -> str:
+    """By bisection, how many of the sorted ``items`` are at most ``value``."""
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(max_size, 1).bit_length())))
+    grown = f"if(get({items}, _passed + _step - 1) <= {value}, _passed + _step, _passed)"
+    return f"aggregate(array({steps}), 0, (_passed, _step) -> {grown})"
+
+
 def comma_list(items: str) -> str:
     """The items in their order, joined by commas."""
     return f"array_join(CAST({items} AS ARRAY<STRING>), ',')"

@@ -1,5 +1,6 @@
 """Quoting and composition of Spark SQL text."""
 
+import json
 from collections.abc import Iterable
 
 
@@ -14,6 +15,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def constant(value: object, sql_type: str) -> str:
+    """A nested list or mapping as one literal, which Spark parses once."""
+    return f"from_json({literal(json.dumps(value))}, {literal(sql_type)})"
+
+
 def identifier(name: str) -> str:
     """``name`` as a quoted column name."""
     if "${" in name:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from sluiceway.folders import materialize
 from sluiceway.functions.sql import struct_of
 from sluiceway.functions.times import micros_between, utc_day
-from sluiceway.operators.changes import QUALIFIED_NAME, SOURCE_TABLE, distinct_changes, lsn_ordering
-from sluiceway.operators.ordered import previous, remaining_min, scan
+from sluiceway.operators.changes import QUALIFIED_NAME, SOURCE_TABLE, distinct_changes
+from sluiceway.operators.ordered import even_ordering, previous, remaining_min, scan
 from sluiceway.schemas import LOG_ORDER
 
 _ROW = (*SOURCE_TABLE, "row_id")
@@ -26,7 +26,7 @@ def sequence_faults(events: DataFrame, starting_rows: DataFrame) -> DataFrame:
     )
     compared = scan(
         history,
-        lsn_ordering(*_ROW),
+        even_ordering(history, _ROW, ["lsn"]),
         existed=previous("op != 'd'"),
         first_arrival=remaining_min("arrival"),
     )

@@ -17,7 +17,6 @@ from sluiceway.functions.arrays import let
 from sluiceway.functions.sql import all_once, identifier, identifiers, literal
 from sluiceway.functions.times import time_from_millis, wall_time_from_millis, wall_time_instant
 from sluiceway.operators.keyed import first_by_key
-from sluiceway.operators.ordered import Ordering, magnitude_span
 from sluiceway.schemas import LOG_ORDER, no_rows
 
 TOPIC_PREFIX = "postgres-cdc"
@@ -250,11 +249,6 @@ def winning_changes(events: DataFrame, row: Sequence[str] = ("id",)) -> DataFram
     return first_by_key(events, row, WINNING_ORDER)
 
 
-def lsn_ordering(*keys: str) -> Ordering:
-    """Each key's changes in the order in which the database made them."""
-    return Ordering(keys, ["lsn"], magnitude_span("lsn"))
-
-
 def encode_envelopes(events: DataFrame, table: CapturedTable, topic_prefix: str) -> DataFrame:
     """Typed events as bare envelopes keyed by row id, with ``row_id`` and ``lsn`` beside them."""
     members = [

@@ -8,6 +8,7 @@ some very busy users. ``scan`` cuts each key's order into spans, such as minutes
 3. runs an ordinary window over every span, with its seed as the first row.
 
 Whole rows are shuffled once. A task sorts one span of a key, or one summary per span of a key.
+Where rows may crowd into any fixed span or scatter over many, ``even_ordering`` cuts by row count.
 The input is read more than once, so it must be deterministic. The summaries read only their own
 columns; an input that is costly to compute is best stored first.
 """
@@ -18,11 +19,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.sql import identifiers, struct_of
+from sluiceway.functions.arrays import count_up_to, let
+from sluiceway.functions.sql import constant, identifiers, struct_of
 from sluiceway.functions.times import MINUTE
+from sluiceway.session import SHUFFLE_PARTITIONS
 
 PIECE_ROWS = 10_000
+LEAST_SPAN_ROWS = 2_000
+
 _MAX_BURSTS = 10_000
+_SPANS_PER_PARTITION = 8
+_SAMPLES_PER_SPAN = 20
 
 
 @dataclass(frozen=True)
@@ -48,6 +55,28 @@ def offset_span(column: str) -> str:
     return f"shiftright({column}, 16)"
 
 
+def even_ordering(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
+    """An ordering by integer or timestamp columns whose spans hold about equally many ``rows``.
+
+    All keys are laid end to end and cut at sampled rows, a few times per shuffle partition. The
+    cuts are constants of the plan, so a task that is run again divides its rows as before.
+    """
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    count = rows.count()
+    spans = min(count // LEAST_SPAN_ROWS, partitions * _SPANS_PER_PARTITION)
+    if spans < 2:
+        return Ordering(keys, order, "0")
+    types = dict(rows.dtypes)
+    numbers = [f"unix_micros({name})" if types[name] == "timestamp" else name for name in order]
+    position = f"array(xxhash64({', '.join(keys)}), {', '.join(numbers)})"
+    samples = spans * _SAMPLES_PER_SPAN
+    sample = rows.selectExpr(f"{position} AS position").sample(min(samples / count, 1.0), seed=0)
+    drawn = sample.orderBy("position").limit(2 * samples).toArrow()["position"].to_pylist()
+    cuts = drawn[_SAMPLES_PER_SPAN::_SAMPLES_PER_SPAN]
+    passed = count_up_to(constant(cuts, "ARRAY<ARRAY<BIGINT>>"), "_position", len(cuts))
+    return Ordering(keys, order, let(position, "_position", passed))
+
+
 def magnitude_span(column: str) -> str:
     """Spans of a number of unknown scale, each about one part in 16,000 of its value wide."""
     return f"floor(asinh({column} * 1e9) * 16384)"
@@ -208,13 +237,16 @@ def as_of(
 def _bursts(merged: DataFrame, ordering: Ordering, piece_rows: int) -> DataFrame:
     """The hashes of the fullest spans, each with the number of pieces to cut it into.
 
-    A span that misses the list holds at most one part in ``_MAX_BURSTS`` of the rows, and is done
-    in one piece. A piece has more rows than versions, so copying those at most doubles the work.
+    Only full spans matter, so a thin sample finds them. A span that misses the list holds at most
+    one part in ``_MAX_BURSTS`` of the rows, and is done in one piece. A piece has more rows than
+    versions, so copying those at most doubles the work.
     """
+    per_piece = min(piece_rows, _SAMPLES_PER_SPAN)
     span = F.expr(f"xxhash64({', '.join(ordering.keys)}, {ordering.span}) AS _burst")
-    sizes = merged.groupBy(span).agg(
+    sample = merged.select(span, "_asks").sample(per_piece / piece_rows, seed=0)
+    sizes = sample.groupBy("_burst").agg(
         F.expr("count_if(_asks) AS _rows"),
-        F.expr(f"count_if(_asks) div greatest({piece_rows}, count_if(NOT _asks)) AS _pieces"),
+        F.expr(f"count_if(_asks) div greatest({per_piece}, count_if(NOT _asks)) AS _pieces"),
     )
     fullest = sizes.where("_pieces > 1").orderBy(F.desc("_rows"), "_burst").limit(_MAX_BURSTS)
     return fullest.selectExpr("_burst", f"least(_pieces, {_MAX_BURSTS}) AS _pieces")

@@ -9,11 +9,11 @@ from sluiceway.functions.sql import literal, literals
 from sluiceway.operators.keyed import first_by_key, top_per_key
 from sluiceway.operators.ordered import (
     Ordering,
+    even_ordering,
     offset_span,
     remaining_sum,
     running_count,
     scan,
-    time_span,
 )
 from sluiceway.schemas import LOG_ORDER, RECORD_SCHEMA
 
@@ -39,18 +39,15 @@ def of_topics(records: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 
 def place(
-    records: DataFrame,
-    partitions: Mapping[str, int],
-    order: Sequence[str],
-    span: str,
-    first_offset: int = 0,
+    records: DataFrame, partitions: Mapping[str, int], order: Sequence[str], first_offset: int = 0
 ) -> DataFrame:
     """Give new records a ``partition_no`` by key and consecutive offsets along ``order``.
 
-    ``partitions`` gives each topic's partition count; ``span`` is that of an ``Ordering``.
+    ``partitions`` gives each topic's partition count. However few they are and however the records
+    crowd, all tasks share the numbering.
     """
     routed = _route(records, partitions)
-    numbered = scan(routed, Ordering(PARTITION, order, span), record_no=running_count())
+    numbered = scan(routed, even_ordering(routed, PARTITION, order), record_no=running_count())
     return numbered.selectExpr(
         "* EXCEPT (record_no)", f"record_no - 1 + {first_offset} AS log_offset"
     )
@@ -61,7 +58,7 @@ def place_in_source_order(
 ) -> DataFrame:
     """``place`` for records with ``SOURCE_COORDINATES``: each key keeps its source's log order."""
     order = ["appended_at", "source_partition", "source_offset"]
-    return place(records, partitions, order, time_span("appended_at"), first_offset)
+    return place(records, partitions, order, first_offset)
 
 
 def place_as_they_come(records: DataFrame, partitions: Mapping[str, int]) -> DataFrame:

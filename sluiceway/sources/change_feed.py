@@ -7,14 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.folders import materialize
 from sluiceway.operators.changes import CapturedTable, encode_envelopes, table_history
-from sluiceway.operators.ordered import magnitude_span, offset_span
 from sluiceway.operators.records import PARTITION, of_topics, place
 from sluiceway.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from sluiceway.sources.batches import BatchFolder
 
 _EVENT = ["topic", "row_id", "lsn"]
-# A snapshot lies wholly at lsn 0, so its spans go by row id.
-_SPAN = f"struct({magnitude_span('lsn')}, if(lsn = 0, {offset_span('row_id')}, 0))"
 
 
 class ChangeFeed:
@@ -49,7 +46,7 @@ class ChangeFeed:
             (first_offset,) = published.selectExpr("coalesce(max(log_offset) + 1, 0)").first()
         # Numbering takes two passes, which must see the same snapshot and need not decode again.
         fresh = materialize(fresh, "outgoing-changes")
-        placed = place(fresh, partitions, ["lsn", "row_id"], _SPAN, first_offset)
+        placed = place(fresh, partitions, ["lsn", "row_id"], first_offset)
         self._batches.write(
             placed.selectExpr("*", "current_timestamp() AS appended_at"), batch_id=len(earlier)
         )

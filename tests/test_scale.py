@@ -6,15 +6,17 @@ import pytest
 from pyspark.sql import DataFrame
 
 from sluiceway.folders import materialize
-from sluiceway.operators import commands, graphs, moderation, records
+from sluiceway.operators import commands, graphs, moderation, records, replicas
 from sluiceway.operators.masking import Dictionary
+from sluiceway.operators.ordered import even_ordering
 from sluiceway.plans import inputs, lists, metrics
 from sluiceway.plans import records as record_jobs
 from sluiceway.session import temporary_settings
 from sluiceway.sources.tables import read_table
 
-ROWS = 300_000
+ROWS = 400_000
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+MANY_TASKS = {**UNMERGED, "spark.sql.shuffle.partitions": "64"}
 
 
 def plan_of(rows: DataFrame, capsys, mode: str = "formatted") -> str:
@@ -72,6 +74,39 @@ def test_one_long_partition_is_numbered_by_many_tasks(spark):
         assert numbered.count() == ROWS
 
 
+@pytest.mark.parametrize(
+    "position",
+    [
+        "timestamp_micros(1741000000000000 + id * 25)",
+        "timestamp_seconds(0)",
+        "10000000000000 + id",
+        "id * 20000000000000",
+    ],
+    ids=["ten seconds", "one instant", "high positions", "sparse positions"],
+)
+def test_new_records_are_numbered_by_all_tasks_however_they_crowd(spark, position):
+    new = spark.range(ROWS).selectExpr(
+        "'t' AS topic", "binary(string(least(id, 0))) AS record_key", f"{position} AS at", "id"
+    )
+    with temporary_settings(spark, MANY_TASKS):
+        placed = records.place(new, {"t": 3}, ["at", "id"]).where("log_offset = id")
+        assert largest_share(placed) < 0.1
+        assert placed.count() == ROWS
+        spans = new.selectExpr(even_ordering(new, ["topic"], ["at", "id"]).span).distinct()
+        assert 64 < spans.count() < 600
+
+
+def test_one_hot_row_is_versioned_by_all_tasks(spark):
+    history = spark.range(ROWS).selectExpr(
+        "id % 7 AS name", "10000000000000 + id AS lsn", "1L AS id", "'u' AS op", "now() committed_at"
+    )
+    with temporary_settings(spark, MANY_TASKS):
+        versions = replicas.versions(history, ["name"])
+        numbered = versions.where("version_no = from_lsn - 10000000000000 + 1")
+        assert largest_share(numbered) < 0.1
+        assert numbered.count() == ROWS
+
+
 def test_a_lookup_too_large_to_broadcast_splits_the_busy_key(spark, one_pair, capsys):
     messages, blocks = one_pair
     small_limits = {
