@@ -1,23 +1,23 @@
 """Starring out the words that were banned when each message arrived."""
 
-import json
 import zlib
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sluiceway.functions.sql import literal
+from sluiceway.folders import materialize
+from sluiceway.functions.arrays import count_up_to
+from sluiceway.functions.sql import constant
 from sluiceway.functions.text import lookup_forms, stars, tokens
 from sluiceway.operators.commands import global_words
 from sluiceway.operators.keyed import lookup_join
 from sluiceway.operators.ordered import Ordering, as_of, time_span
 from sluiceway.schemas import TOPIC_ORDER
 
-# The largest dictionary that travels inside the plan: at most about 3 MB.
+# The largest history that travels inside the plan, in commands and in the bytes of their words.
 INLINE_COMMANDS = 20_000
-INLINE_WORD_BYTES = 128
-INLINE_SWITCHES_PER_WORD = 256
+INLINE_BYTES = 2_560_000
 
 _FORMS = lookup_forms("content")
 _ALWAYS = -(2**63)
@@ -60,29 +60,37 @@ class Dictionary:
     def _mark_inline(self, messages: DataFrame) -> DataFrame:
         """Add ``_marks``: per token its lookup form if that was banned, and otherwise null."""
         size = 2 ** len(self._switches).bit_length()
-        buckets: list[dict[str, list[int]]] = [{} for _ in range(size)]
+        buckets: list[dict[str, list[list[int]]]] = [{} for _ in range(size)]
         for word, times in self._switches.items():
-            buckets[zlib.crc32(word.encode()) & (size - 1)][word] = times
-        # Spark searches a map entry by entry, hence many small maps instead of one.
-        table = f"from_json({literal(json.dumps(buckets))}, 'ARRAY<MAP<STRING, ARRAY<BIGINT>>>')"
-        bucket = f"{table}[int(crc32(binary(form)) & {size - 1})]"
-        passed = f"filter(try_element_at({bucket}, form), at -> at <= unix_micros(appended_at))"
-        mark = f"form -> if((array_size({passed}) & 1) = 1, form, NULL)"
+            buckets[zlib.crc32(word.encode()) & (size - 1)][word] = [times]
+        # Spark searches a map entry by entry, hence many small maps instead of one. A word's times
+        # are wrapped in a list, so that ``transform`` searches them only if the word is found.
+        table = constant(buckets, "ARRAY<MAP<STRING, ARRAY<ARRAY<BIGINT>>>>")
+        entry = f"try_element_at({table}[int(crc32(binary(form)) & {size - 1})], form)"
+        most = max(map(len, self._switches.values()), default=0)
+        passed = count_up_to("times", "unix_micros(appended_at)", most)
+        mark = f"form -> if((transform({entry}, times -> {passed})[0] & 1) = 1, form, NULL)"
         return messages.selectExpr("*", f"transform({_FORMS}, {mark}) AS _marks")
 
     def _mark_by_join(self, messages: DataFrame) -> DataFrame:
-        """As ``_mark_inline``, for a dictionary of any size. Coordinates must be unique."""
+        """As ``_mark_inline``, for a dictionary of any size. Coordinates must be unique.
+
+        The texts are read twice: to store their tokens that were ever banned, and to be masked.
+        """
         forms = messages.selectExpr(
             *_MESSAGE_KEY,
             "appended_at AS effective_at",
             f"explode(array_distinct({_FORMS})) AS word_key",
         )
         vocabulary = self._commands.where("active").select("word_key").distinct()
-        candidates = lookup_join(forms, vocabulary, ["word_key"], "left_semi")
-        timeline = Ordering(["word_key"], ["effective_at"], time_span("effective_at"))
-        hits = as_of(
-            candidates, self._commands, timeline, "active", salt="log_offset", ties=TOPIC_ORDER
-        ).where("active")
+        hits = materialize(lookup_join(forms, vocabulary, ["word_key"], "left_semi"), "tokens")
+        # Where all commands are bans from the start, every such token is a hit.
+        if not self._commands.where("effective_at IS NOT NULL OR NOT active").isEmpty():
+            timeline = Ordering(["word_key"], ["effective_at"], time_span("effective_at"))
+            judged = as_of(
+                hits, self._commands, timeline, "active", salt="log_offset", ties=TOPIC_ORDER
+            )
+            hits = materialize(judged.where("active"), "banned-tokens")
         banned = hits.groupBy(*_MESSAGE_KEY).agg(F.expr("collect_list(word_key) AS _banned"))
         mark = "form -> if(array_contains(_banned, form), form, NULL)"
         joined = lookup_join(messages, banned, _MESSAGE_KEY, "left")
@@ -94,21 +102,27 @@ def _switch_times(commands: DataFrame, limit: int) -> dict[str, list[int]] | Non
 
     None if the history exceeds an inline limit. No more than the limits allow is ever fetched.
     """
-    fetched = commands.selectExpr(
-        f"coalesce(unix_micros(effective_at), {_ALWAYS}) AS effective",
-        "unix_micros(appended_at)",
-        "partition_no",
-        "log_offset",
-        f"if(octet_length(word_key) <= {INLINE_WORD_BYTES}, word_key, NULL) AS word_key",
-        "active",
-    ).take(limit + 1)
-    if len(fetched) > limit or any(command.word_key is None for command in fetched):
+
+    def fetch(word_bytes: int) -> list[Row]:
+        return commands.selectExpr(
+            f"coalesce(unix_micros(effective_at), {_ALWAYS}) AS effective",
+            "unix_micros(appended_at)",
+            "partition_no",
+            "log_offset",
+            f"if(octet_length(word_key) <= {word_bytes}, word_key, NULL) AS word_key",
+            "octet_length(word_key) AS size",
+            "active",
+        ).take(limit + 1)
+
+    # Long words come only once the sizes have shown that all fit.
+    fetched = fetch(INLINE_BYTES // (limit + 1))
+    if len(fetched) > limit or sum(command.size for command in fetched) > INLINE_BYTES:
         return None
+    if any(command.word_key is None for command in fetched):
+        fetched = fetch(INLINE_BYTES)
     switches = defaultdict(list)
     for command in sorted(fetched):
         times = switches[command.word_key]
         if command.active != (len(times) % 2 == 1):
             times.append(command.effective)
-    if any(len(times) > INLINE_SWITCHES_PER_WORD for times in switches.values()):
-        return None
     return {word: times for word, times in switches.items() if times}

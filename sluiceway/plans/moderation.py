@@ -113,7 +113,7 @@ def blocked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_words_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star out today's banned words in every stored message."""
-    dictionary = Dictionary(commands.standing(read_words(spark, data_dir)))
+    dictionary = Dictionary(commands.standing(commands.banned_words(read_words(spark, data_dir))))
     return dictionary.mask(read_message_texts(spark, data_dir)).selectExpr(*_MASKED_TEXT)
 
 

@@ -70,14 +70,16 @@ def test_a_message_sees_the_word_commands_up_to_its_own_instant(spark):
     assert masked(spark, dictionary_of(spark, actions), messages) == "mud *** *** mud mud".split()
 
 
-def test_a_dictionary_beyond_any_inline_limit_is_joined_instead(spark):
-    long_word = "m" * (masking.INLINE_WORD_BYTES + 1)
-    flips = [word_action("mud"), word_action("mud", "remove")] * masking.INLINE_SWITCHES_PER_WORD
-    for word, earlier in [(long_word, []), ("mud", flips)]:
-        dictionary = dictionary_of(spark, [*earlier, word_action(word)])
-        assert not dictionary.is_inline
-        late_message = {"content": word, "appended_at": at(9_999)}
-        assert masked(spark, dictionary, [late_message]) == ["*" * len(word)]
+def test_long_and_often_switched_words_stay_inline_within_the_total_size(spark, monkeypatch):
+    flips = [word_action("mud"), word_action("mud", "remove")] * 300
+    actions = [*flips, word_action("m" * 5_000)]
+    messages = [{"content": "mud", "appended_at": at(second)} for second in (0, 299, 598, 599)]
+    messages.append({"content": "m" * 5_000, "appended_at": at(9_999)})
+    for total_bytes, is_inline in [(masking.INLINE_BYTES, True), (5_000, False)]:
+        monkeypatch.setattr(masking, "INLINE_BYTES", total_bytes)
+        dictionary = dictionary_of(spark, actions)
+        assert dictionary.is_inline == is_inline
+        assert masked(spark, dictionary, messages) == ["***", "mud", "***", "mud", "*" * 5_000]
 
 
 def test_a_joined_dictionary_moderates_the_odd_archive_like_the_sql(spark, odd_dir):

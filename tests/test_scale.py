@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from sluiceway.folders import materialize
-from sluiceway.operators import commands, graphs, moderation, records, replicas
+from sluiceway.operators import commands, graphs, masking, moderation, records, replicas
 from sluiceway.operators.masking import Dictionary
 from sluiceway.operators.ordered import even_ordering
 from sluiceway.plans import inputs, lists, metrics
 from sluiceway.plans import records as record_jobs
 from sluiceway.session import temporary_settings
 from sluiceway.sources.tables import read_table
+from tests.rows import values
 
 ROWS = 400_000
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -133,6 +134,28 @@ def test_masking_with_a_small_dictionary_needs_no_shuffle(spark, sample_dir, cap
     assert plan.count("crc32") == 1
 
 
+def test_a_large_dictionary_gives_the_same_and_reads_texts_twice(
+    spark, sample_dir, monkeypatch, capsys
+):
+    plans = []
+
+    def record_plan(rows, label):
+        plans.append(plan_of(rows, capsys))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(masking, "materialize", record_plan)
+    words = inputs.read_words(spark, sample_dir).selectExpr(
+        "* EXCEPT (word_key)", "explode(transform(sequence(0, 39), n -> word_key || repeat('x', n)))"
+    ).withColumnRenamed("col", "word_key")
+    messages, blocks = inputs.read_messages(spark, sample_dir), inputs.read_blocks(spark, sample_dir)
+    joined, inline = Dictionary(words), Dictionary(words, inline_commands=50_000)
+    assert inline.is_inline and not joined.is_inline
+    verdicts = moderation.moderate(messages, blocks, joined)
+    plans.append(plan_of(verdicts, capsys))
+    assert len(re.findall("ReadSchema.*content", "".join(plans))) == 2
+    assert values(verdicts) == values(moderation.moderate(messages, blocks, inline))
+
+
 def test_moderation_stays_in_the_jvm_and_never_pairs_all_rows(spark, sample_dir, capsys):
     plan = plan_of(inputs.read_verdicts(spark, sample_dir), capsys)
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
