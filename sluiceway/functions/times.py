@@ -8,8 +8,8 @@ DAY = 24 * HOUR
 MICROS = 1_000_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-# Epoch milliseconds of the first and last instant of the years 1 to 9999.
-_CALENDAR_MILLIS = "BETWEEN -62135596800000 AND 253402300799999"
+# The epoch milliseconds whose microseconds fit 64 bits: some 292,000 years either way.
+_TIMESTAMP_MILLIS = f"BETWEEN -{2**63 // 1000} AND {2**63 // 1000}"
 _RFC_3339 = literal(
     r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
 )
@@ -37,14 +37,14 @@ def micros_between(earlier: str, later: str) -> str:
 
 
 def time_from_millis(millis: str) -> str:
-    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
-    return f"CASE WHEN {millis} {_CALENDAR_MILLIS} THEN timestamp_millis({millis}) END"
+    """Epoch milliseconds as a timestamp; null where that would overflow."""
+    return f"CASE WHEN {millis} {_TIMESTAMP_MILLIS} THEN timestamp_millis({millis}) END"
 
 
 def wall_time_from_millis(millis: str) -> str:
-    """Epoch milliseconds as UTC wall time; null outside the years 1 to 9999."""
+    """Epoch milliseconds as UTC wall time; null where that would overflow."""
     wall_time = f"timestampadd(MILLISECOND, {millis}, {_EPOCH})"
-    return f"CASE WHEN {millis} {_CALENDAR_MILLIS} THEN {wall_time} END"
+    return f"CASE WHEN {millis} {_TIMESTAMP_MILLIS} THEN {wall_time} END"
 
 
 def wall_time_micros(wall_time: str) -> str:

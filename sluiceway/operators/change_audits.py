@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.folders import materialize
 from sluiceway.functions.sql import struct_of
-from sluiceway.functions.times import micros_between, utc_day
+from sluiceway.functions.times import utc_day
 from sluiceway.operators.changes import QUALIFIED_NAME, SOURCE_TABLE, distinct_changes
 from sluiceway.operators.ordered import even_ordering, previous, remaining_min, scan
 from sluiceway.schemas import LOG_ORDER
@@ -69,7 +69,7 @@ def daily_volume(events: DataFrame) -> DataFrame:
             "*",
             QUALIFIED_NAME,
             f"{utc_day('committed_at')} AS commit_day",
-            f"{micros_between('committed_at', 'appended_at')} / 1000 AS delay",
+            "double(unix_micros(appended_at) * 1BD - unix_micros(committed_at)) / 1000 AS delay",
         )
     )
     return changes.groupBy("source_table", "commit_day").agg(
