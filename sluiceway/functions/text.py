@@ -49,3 +49,14 @@ def stars(token: str) -> str:
 def letters_and_numbers(text: str) -> str:
     """``text`` without the characters outside the Unicode categories L and N."""
     return f"regexp_replace({text}, {_NOT_ALPHANUMERIC}, '')"
+
+
+def escape_line(text: str) -> str:
+    """``text`` on one line: a backslash is doubled, and a line feed is a backslash and an n."""
+    return rf"replace(replace({text}, '\\', '\\\\'), '\n', '\\n')"
+
+
+def unescape_line(line: str) -> str:
+    """The text that ``escape_line`` turned into ``line``."""
+    parts = rf"transform(split({line}, r'\\\\'), part -> replace(part, '\\n', '\n'))"
+    return rf"array_join({parts}, '\\')"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sluiceway.folders import materialize
 from sluiceway.functions.arrays import first_per_key
 from sluiceway.functions.sql import literal, once
+from sluiceway.functions.text import escape_line
 from sluiceway.operators.metric_series import SERIES, numeric
 
 RULES_PER_PAGE = 100
@@ -27,6 +28,12 @@ _ILLEGAL_IN_NAMES = "[^A-Za-z0-9_:]"
 # Any text within one entry of the properties, which are joined by comma and space.
 _WITHIN_ENTRY = "[^,]*(?:,(?! )[^,]*)*"
 
+# What a metric is called where its rule gives no type or help.
+_DEFAULT_TYPE = "untyped"
+_DEFAULT_HELP = "concat(domain, ' ', attribute)"
+_DESCRIPTION = "STRUCT<quoted_labels STRING, metric_type STRING, help STRING>"
+_NO_DESCRIPTION = f"CAST(NULL AS {_DESCRIPTION})"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -41,6 +48,8 @@ class Rule:
     fixed_value: float | None
     value_factor: float | None
     lower_labels: bool | None
+    metric_type: str | None = None
+    help: str | None = None
 
     def matches(self) -> str:
         """Whether the rule applies to a sample; never null."""
@@ -50,32 +59,35 @@ class Rule:
             test = _object_name_matches(self.pattern)
         return f"(rule_set = {literal(self.rule_set)} AND {test}) IS TRUE"
 
-    def metric(self) -> str:
+    def metric(self, described: bool) -> str:
         """The struct that a rename rule makes of a sample that it matches."""
+        description = f"""struct(
+            {self._label_text(_quoted)} AS quoted_labels,
+            {literal(self.metric_type or _DEFAULT_TYPE)} AS metric_type,
+            {_DEFAULT_HELP if self.help is None else self._filled(self.help)} AS help)"""
         return f"""struct(
             {self.rule_id}L AS rule_id,
             {self._filled(self.metric_name)} AS name,
-            {self._label_text()} AS labels,
+            {self._label_text(str)} AS labels,
             {_double(self.fixed_value)} AS fixed_value,
-            {_double(self.value_factor)} AS factor)"""
+            {_double(self.value_factor)} AS factor,
+            {description if described else _NO_DESCRIPTION} AS description)"""
 
-    def _label_text(self) -> str:
+    def _label_text(self, written: Callable[[str], str]) -> str:
         """The non-empty ``name=value`` pairs, sorted by name. Of equal names the last wins."""
         labels = [label for label in self.labels or [] if label and label.name and label.value]
         if any(_CAPTURE.search(label.name) for label in labels):
-            return self._label_text_by_sample(labels)
+            return self._label_text_by_sample(labels, written)
         by_name: dict[str, list[str]] = {}
         for label in reversed(labels):
             name = re.sub(_ILLEGAL_IN_NAMES, "_", label.name)
             candidates = by_name.setdefault(name.lower() if self.lower_labels else name, [])
             candidates.append(f"nullif({self._filled(label.value)}, '')")
-        pairs = [
-            f"concat('{name}=', coalesce({', '.join(candidates)}))"
-            for name, candidates in sorted(by_name.items())
-        ]
+        values = {name: f"coalesce({', '.join(by_name[name])})" for name in sorted(by_name)}
+        pairs = [f"concat('{name}=', {written(value)})" for name, value in values.items()]
         return f"concat_ws({', '.join([literal(','), *pairs])})"
 
-    def _label_text_by_sample(self, labels: Sequence[Row]) -> str:
+    def _label_text_by_sample(self, labels: Sequence[Row], written: Callable[[str], str]) -> str:
         """``_label_text`` for names that come from captures, and so must be sorted per sample."""
         entries = []
         for age, label in enumerate(reversed(labels)):
@@ -84,8 +96,8 @@ class Rule:
             value = self._filled(label.value)
             entries.append(f"struct({name} AS name, {age} AS age, {value} AS value)")
         present = f"filter(array({', '.join(entries)}), it -> it.name != '' AND it.value != '')"
-        pairs = f"transform({first_per_key(present, ['name'])}, it -> it.name || '=' || it.value)"
-        return f"array_join({pairs}, ',')"
+        pair = f"it -> it.name || '=' || {written('it.value')}"
+        return f"array_join(transform({first_per_key(present, ['name'])}, {pair}), ',')"
 
     def _filled(self, template: str | None) -> str:
         """``template`` with ``$1`` to ``$9`` replaced by the captures of the leftmost match."""
@@ -103,6 +115,10 @@ def _double(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{value!r}')"
 
 
+def _quoted(value: str) -> str:
+    return f"""concat('"', replace({escape_line(value)}, '"', r'\\"'), '"')"""
+
+
 def _legal_name(name: str) -> str:
     return f"regexp_replace({name}, '{_ILLEGAL_IN_NAMES}', '_')"
 
@@ -177,21 +193,25 @@ def exclude_samples(
 
 
 def name_metrics(
-    samples: DataFrame, rules: DataFrame, page_size: int = RULES_PER_PAGE
+    samples: DataFrame, rules: DataFrame, page_size: int = RULES_PER_PAGE, described: bool = False
 ) -> DataFrame:
     """Each distinct sample with the ``metric``, ``labels`` and ``metric_value`` of its first rule.
 
     Excluded and unmatched samples are dropped, as are those left without a name or a number.
     Raises ``ValueError`` for an invalid pattern before any sample is read.
+
+    ``described`` adds ``quoted_labels`` and the ``metric_type`` and ``help`` that the rules may give
+    in columns of those names. Help is a template, like a name.
     """
 
     def step(rows: DataFrame, page: list[Rule]) -> DataFrame:
-        branches = [f"WHEN {r.matches()} THEN {r.metric()}" for r in _of_kind(page, "rename")]
+        renames = _of_kind(page, "rename")
+        branches = [f"WHEN {rule.matches()} THEN {rule.metric(described)}" for rule in renames]
         first = f"CASE WHEN _won IS NOT NULL THEN _won {' '.join(branches)} END"
         return _drop_excluded(rows, page).selectExpr("* EXCEPT (_won)", f"{once(first)} AS _won")
 
-    unmatched = """CAST(NULL AS STRUCT<
-        rule_id BIGINT, name STRING, labels STRING, fixed_value DOUBLE, factor DOUBLE>)"""
+    unmatched = f"""CAST(NULL AS STRUCT<rule_id BIGINT, name STRING, labels STRING,
+        fixed_value DOUBLE, factor DOUBLE, description {_DESCRIPTION}>)"""
     start = samples.distinct().selectExpr("*", f"{_SAMPLE_TEXT} AS _text", f"{unmatched} AS _won")
     value = f"coalesce(_won.fixed_value, {numeric('value')}) * coalesce(_won.factor, 1)"
     return (
@@ -204,6 +224,7 @@ def name_metrics(
             f"lower({_legal_name('_won.name')}) AS metric",
             "_won.labels",
             f"{once(value)} AS metric_value",
+            *["_won.description.*"] * described,
         )
         .where("metric_value IS NOT NULL")
     )

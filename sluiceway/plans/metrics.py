@@ -1,14 +1,19 @@
 """Jobs that turn the samples read from brokers and connectors into metrics and findings."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.folders import output_folder, save_table
+from sluiceway.functions.sql import constant
 from sluiceway.functions.times import HOUR, MINUTE, utc_day
-from sluiceway.operators import connector_tasks, metric_rules, metric_series
+from sluiceway.operators import connector_tasks, metric_pages, metric_rules, metric_series
 from sluiceway.operators.connector_tasks import TASK_METRICS, TaskMetrics
 from sluiceway.operators.metric_series import SERIES
 from sluiceway.sources.tables import read_table
 
+_DESCRIPTIONS = {"connect": ("gauge", "Worker metric $1")}
+
 
 def metrics_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules_dir: str | None = None
@@ -21,6 +26,32 @@ def metrics_export(
     return save_table(named, f"{output_folder(spark, output_dir, 'metrics-export')}/metrics")
 
 
+def metrics_exposition(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules_dir: str | None = None,
+    descriptions: Mapping[str, Sequence[str]] = _DESCRIPTIONS,
+) -> DataFrame:
+    """Write every scrape to ``pages`` as the text that a monitoring server collects.
+
+    ``descriptions`` gives a type and a help template, under a rule's id or for a whole rule set.
+    Returns the stored pages read back: per page and metric, its series and their range of values.
+    """
+    samples, rules = _samples_and_rules(spark, data_dir, rules_dir)
+    given = constant(dict(descriptions), "MAP<STRING, ARRAY<STRING>>")
+    own = f"coalesce(try_element_at({given}, string(rule_id)), try_element_at({given}, rule_set))"
+    rules = rules.selectExpr("*", f"{own}[0] AS metric_type", f"{own}[1] AS help")
+    pages = metric_pages.write_pages(metric_rules.name_metrics(samples, rules, described=True))
+    stored = save_table(pages, f"{output_folder(spark, output_dir, 'metrics-exposition')}/pages")
+    return metric_pages.read_pages(stored).selectExpr(
+        "* EXCEPT (values)",
+        "bigint(size(values)) AS series",
+        "array_min(values) AS min_value",
+        "array_max(values) AS max_value",
+    )
+
+
 def exclude_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the samples whose object name matches an exclusion and keep the rest unchanged."""
     kept = metric_rules.exclude_samples(*_samples_and_rules(spark, data_dir))

@@ -62,6 +62,19 @@ _NAMED = f"""{_MATCHES},
 
 METRICS_EXPORT = f"WITH {_NAMED} FROM named"
 
+METRICS_EXPOSITION = f"""WITH {_NAMED},
+    placed AS (
+        SELECT named.*, (rule_id, domain, properties, attribute) AS place,
+            if(rule_set = 'connect', 'gauge', 'untyped') AS kind,
+            if(rule_set = 'connect', 'Worker metric ' || coalesce(captures[1], ''),
+               domain || ' ' || attribute) AS meaning
+        FROM named JOIN (SELECT {_SERIES}, ts, rule_set, captures FROM won) USING ({_SERIES}, ts)
+        QUALIFY row_number() OVER (PARTITION BY instance, ts, metric, labels ORDER BY place) = 1)
+    SELECT instance, ts, metric, first(kind ORDER BY place) AS metric_type,
+        first(meaning ORDER BY place) AS help, count(*) AS series, min(metric_value) AS min_value,
+        max(metric_value) AS max_value
+    FROM placed GROUP BY ALL"""
+
 EXCLUDE_METRICS = f"""WITH {_MATCHES}
     SELECT {_SERIES}, ts, value
     FROM samples ANTI JOIN (FROM matches WHERE kind = 'exclude') USING (series, ts)"""

@@ -112,3 +112,34 @@ def test_a_forecast_starts_at_the_last_fall(spark):
     samples = frame(spark, "metric_samples", [sample(value=v, second=s) for s, v in readings])
     (line,) = values(metric_series.growth_forecasts(samples, 50), "samples", "slope", "forecast")
     assert line == pytest.approx((3, 2.0, 510.0))
+
+
+def test_a_page_escapes_its_labels_and_help_and_reads_back(spark, tmp_path):
+    labels = [{"name": "id", "value": "$1"}]
+    rules = numbered(
+        {"pattern": r"(?s)id=(.*)><>", "metric_name": "z", "labels": labels},
+        {"pattern": "", "metric_name": "a"},
+    )
+    samples = [
+        sample('id="\\n\n,x=', value="2.5"),
+        sample("id=b", "First", "-1"),
+        sample("id=b", "Second", "7"),
+        sample(),
+    ]
+    archive = write_archive(tmp_path, metric_samples=samples, metric_rules=rules)
+    descriptions = {"0": ["counter", "Of $1"]}
+    read = metrics.metrics_exposition(spark, archive, f"{tmp_path}/out", descriptions=descriptions)
+    assert spark.read.parquet(f"{tmp_path}/out/pages").first().page.split("\n") == [
+        r'# HELP z Of "\\n\n,x=',
+        "# TYPE z counter",
+        r'z{id="\"\\n\n,x="} 2.5',
+        'z{id="b"} -1.0',
+        "# HELP a mq.a Count",
+        "# TYPE a untyped",
+        "a 1.0",
+        "",
+    ]
+    assert values(read.drop("instance", "ts")) == [
+        ("a", "untyped", "mq.a Count", 1, 1, 1),
+        ("z", "counter", 'Of "\\n\n,x=', 2, -1, 2.5),
+    ]
