@@ -1,13 +1,14 @@
 """The runnable jobs and streaming services, by name."""
 
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.operators.changes import ORDERS, PAYMENTS, USERS
+from sluiceway.operators.changes import CHANGE_TOPICS, ORDERS, PAYMENTS, USERS
+from sluiceway.operators.records import Topics
 from sluiceway.payloads import CHAT_TOPICS, EVENT_TOPIC, KNOWN_TOPICS
 from sluiceway.plans import (
     audience,
@@ -22,7 +23,8 @@ from sluiceway.plans import (
     moderation,
     records,
 )
-from sluiceway.streaming.job import Locations, StreamingJob
+from sluiceway.plans.inputs import read_blocks, read_snapshot, read_words
+from sluiceway.streaming.job import StreamingJob
 from sluiceway.streaming.lists import BLOCKS, WORDS, ListManager
 from sluiceway.streaming.mirror import TableMirror
 from sluiceway.streaming.moderation import ModerationService, UnorderedModerationService
@@ -61,17 +63,39 @@ def jobs() -> dict[str, Job]:
 
 @dataclass(frozen=True)
 class Service:
-    """A streaming job on raw records, and the topics that it reads."""
+    """A streaming job on raw records, and the topics that it reads.
 
-    topics: Sequence[str]
-    make: Callable[[SparkSession, Locations], StreamingJob]
+    One that ``delivers`` is made with a ``forward`` for its output topic. ``seed`` gives a new job
+    its starting state from the archive in a folder.
+    """
 
+    topics: Topics
+    make: Callable[..., StreamingJob]
+    delivers: bool = False
+    seed: Callable[[StreamingJob, str], None] | None = None
 
+
+def _seed_rules(service: ModerationService, data_dir: str) -> None:
+    service.seed(read_blocks(service.spark, data_dir), read_words(service.spark, data_dir))
+
+
+def _seed_replicas(sync: ReplicaSync, data_dir: str) -> None:
+    for table in (USERS, ORDERS):
+        sync.seed(table, read_snapshot(sync.spark, data_dir, table))
+
+
+def _seed_totals(totals: OrderTotals, data_dir: str) -> None:
+    totals.seed(read_snapshot(totals.spark, data_dir, ORDERS))
+
+
+_CHAT_INPUTS = list(CHAT_TOPICS.inputs)
 _SHOP_TOPICS = [USERS.topic(), ORDERS.topic()]
 
 SERVICES = {
-    "moderation": Service(list(CHAT_TOPICS.inputs), ModerationService),
-    "unordered-moderation": Service(list(CHAT_TOPICS.inputs), UnorderedModerationService),
+    "moderation": Service(_CHAT_INPUTS, ModerationService, delivers=True, seed=_seed_rules),
+    "unordered-moderation": Service(
+        _CHAT_INPUTS, UnorderedModerationService, delivers=True, seed=_seed_rules
+    ),
     "block-manager": Service(
         [CHAT_TOPICS.blocks], partial(ListManager, kind=BLOCKS, topic=CHAT_TOPICS.blocks)
     ),
@@ -83,8 +107,10 @@ SERVICES = {
     "event-counter": Service([EVENT_TOPIC], EventCounter),
     "redelivery-filter": Service(list(KNOWN_TOPICS), RedeliveryFilter),
     "change-printer": Service(_SHOP_TOPICS, partial(RecordPrinter, topics=_SHOP_TOPICS)),
-    "replica-sync": Service(_SHOP_TOPICS, partial(ReplicaSync, tables=[USERS, ORDERS])),
-    "order-totals": Service([ORDERS.topic()], OrderTotals),
+    "replica-sync": Service(
+        _SHOP_TOPICS, partial(ReplicaSync, tables=[USERS, ORDERS]), seed=_seed_replicas
+    ),
+    "order-totals": Service([ORDERS.topic()], OrderTotals, seed=_seed_totals),
     "payment-appender": Service([PAYMENTS.topic()], partial(TableAppender, table=PAYMENTS)),
-    "table-mirror": Service([*_SHOP_TOPICS, PAYMENTS.topic()], TableMirror),
+    "table-mirror": Service(CHANGE_TOPICS, TableMirror),
 }

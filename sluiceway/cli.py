@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from sluiceway.catalog import SERVICES, Job, jobs
+from sluiceway.sources.state import superseded_parts
 from sluiceway.sources.topics import FileTopics, KafkaTopics
 from sluiceway.streaming.job import Locations
 
@@ -42,7 +43,12 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--batch-limit", type=int, help="most files or records in a micro-batch")
     follow.add_argument("--interval", default="10 seconds", help="time between micro-batches")
     follow.add_argument("--once", action="store_true", help="stop when nothing is left to read")
+    follow.add_argument("--seed", metavar="DATA_DIR", help="an archive to take the first state from")
     follow.set_defaults(command=_follow)
+
+    superseded = commands.add_parser("superseded", help="list state folders that may be removed")
+    superseded.add_argument("root", help="the folder of a streaming job")
+    superseded.set_defaults(command=_superseded)
     return parser
 
 
@@ -69,13 +75,23 @@ def _follow(options: argparse.Namespace) -> None:
     else:
         source = KafkaTopics(spark, options.kafka)
     stream = source.stream(service.topics, options.batch_limit)
-    job = service.make(spark, Locations.under(options.root))
+    outlet = {"forward": source.append} if service.delivers else {}
+    job = service.make(spark, Locations.under(options.root), **outlet)
+    if options.seed:
+        if not service.seed:
+            raise SystemExit(f"{options.service} takes no seed")
+        service.seed(job, options.seed)
     if options.once:
         job.catch_up(stream)
     else:
         job.start(stream, processingTime=options.interval).awaitTermination()
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    for folder in superseded_parts(_session(), options.root):
+        print(folder)
+
+
 def parse_settings(job: Job, settings: Sequence[str]) -> dict[str, Any]:
     """``NAME=VALUE`` items as keyword arguments. Values are JSON unless the parameter is text."""
     defaults = _parameters(job)

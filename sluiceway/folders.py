@@ -31,8 +31,13 @@ class FileSystem:
         """The bytes stored under ``path``."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def make_folder(self, path: str) -> None:
+        """Create the folder ``path`` unless it exists."""
+        self._files.mkdirs(self._path(path))
+
     def rename(self, source: str, target: str) -> None:
-        """Give a file or folder another name."""
+        """Give a file or folder another name, making the folders that lead to it."""
+        self._files.mkdirs(self._path(target).getParent())
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
@@ -81,8 +86,8 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Make ``rows`` the content of the Parquet table at ``path``."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    """Write ``rows`` as a new Parquet table. Whatever is at ``path`` already makes this fail."""
+    rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

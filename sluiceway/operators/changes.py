@@ -6,6 +6,7 @@ Events equal in table, row id and ``lsn`` are copies of one change; the first to
 it.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
@@ -20,18 +21,21 @@ from sluiceway.operators.keyed import first_by_key
 from sluiceway.schemas import LOG_ORDER, no_rows
 
 TOPIC_PREFIX = "postgres-cdc"
+# Every topic that is named <prefix>.<schema>.<table>.
+CHANGE_TOPICS = re.compile(r"[^.]+\.[^.]+\..+")
 
 SOURCE_TABLE = ("schema_name", "table_name")
 QUALIFIED_NAME = "concat(schema_name, '.', table_name) AS source_table"
 # The first event in this order decides what its row holds.
 WINNING_ORDER = ("-lsn", *LOG_ORDER)
 
-_EMBEDDED_SCHEMA = """STRUCT<fields ARRAY<STRUCT<
-    field STRING, fields ARRAY<STRUCT<field STRING, type STRING, name STRING>>>>>"""
+_EMBEDDED_SCHEMA = """STRUCT<fields ARRAY<STRUCT<field STRING, fields ARRAY<STRUCT<
+    field STRING, type STRING, name STRING, parameters STRUCT<scale STRING>>>>>>"""
 _DECLARED = """transform(
     filter(get(filter(_json.schema.fields, part -> part.field = 'after'), 0).fields,
            entry -> entry.field IS NOT NULL AND entry.type IS NOT NULL),
-    entry -> struct(entry.field AS name, entry.type AS type, entry.name AS meaning))"""
+    entry -> struct(entry.field AS name, entry.type AS type, entry.name AS meaning,
+                    try_cast(entry.parameters.scale AS INT) AS scale))"""
 
 
 class ColumnType(Enum):
@@ -125,17 +129,14 @@ PAYMENTS = CapturedTable(
 
 
 def decode_envelopes(
-    records: DataFrame,
-    tables: Sequence[CapturedTable] = (),
-    with_declared_columns: bool = False,
-    lowest_lsn: int = 1,
+    records: DataFrame, tables: Sequence[CapturedTable] = (), with_declared_columns: bool = False
 ) -> DataFrame:
     """Every record with ``problem``, which is null if it holds a change event, and that event.
 
     The event is schema_name, table_name, op, lsn, row_id, transaction_id, committed_at and
     ``after``: the new row with the columns of all ``tables``, or null for a delete.
-    ``declared_columns`` lists the (name, type, meaning) that a wrapped record's schema gives for
-    its row. A database's positions start at 1; a published feed has its snapshot at 0.
+    ``declared_columns`` lists the (name, type, meaning, scale) that a wrapped record's schema
+    gives for its row.
     """
     envelope = f"""before STRUCT<id BIGINT>, after STRUCT<{_row_schema(tables)}>, op STRING,
         source STRUCT<schema VARIANT, table VARIANT, txId BIGINT, lsn BIGINT, ts_ms BIGINT>"""
@@ -159,11 +160,11 @@ def decode_envelopes(
             AS row_id""",
     )
     results = [
-        f"""CASE WHEN coalesce(octet_length(record_value), 0) = 0 THEN 'empty'
+        """CASE WHEN coalesce(octet_length(record_value), 0) = 0 THEN 'empty'
             WHEN _json IS NULL THEN 'not_json_object'
             WHEN op IS NULL OR op NOT IN ('r', 'c', 'u', 'd') THEN 'unknown_op'
             WHEN schema_name IS NULL OR table_name IS NULL THEN 'no_table'
-            WHEN lsn IS NULL OR lsn < {lowest_lsn} THEN 'no_lsn'
+            WHEN lsn IS NULL OR lsn < 1 THEN 'no_lsn'
             WHEN row_id IS NULL THEN 'no_row_id'
         END AS problem""",
         *SOURCE_TABLE,

@@ -1,5 +1,6 @@
 """Operations on raw keyed records that need no knowledge of their payload."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -26,15 +27,23 @@ SOURCE_COORDINATES = (
     "partition_no AS source_partition",
     "log_offset AS source_offset",
 )
-FORWARDED_RECORD_SCHEMA = f"{RECORD_SCHEMA}, source_partition INT, source_offset BIGINT"
+SOURCE_HEADERS = {"source_partition": "INT", "source_offset": "BIGINT"}
+FORWARDED_RECORD_SCHEMA = ", ".join([RECORD_SCHEMA, *map(" ".join, SOURCE_HEADERS.items())])
+
+Topics = Sequence[str] | re.Pattern
+
+# Each batch owns this many offsets of a topic, and need not know where the last one ended.
+OFFSETS_PER_BATCH = 2**37
 
 AS_HEX = ("hex(record_key) AS key_hex", "hex(record_value) AS value_hex")
 
 _BY_OFFSET = Ordering(PARTITION, ["log_offset"], offset_span("log_offset"))
 
 
-def of_topics(records: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """The records of the listed topics."""
+def of_topics(records: DataFrame, topics: Topics) -> DataFrame:
+    """The records of the listed topics, or of those whose whole name matches a pattern."""
+    if isinstance(topics, re.Pattern):
+        return records.where(records.topic.rlike(rf"\A(?:{topics.pattern})\z"))
     return records.where(f"topic IN ({literals(topics)})")
 
 

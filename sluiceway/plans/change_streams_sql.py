@@ -28,6 +28,12 @@ REPLICA_SYNC_STREAM = f"""WITH {CHANGES}
         quantity, row_time
     FROM winners WHERE source_table IN ('public.users', 'public.orders') AND op != 'd'"""
 
+CAPTURE_TO_REPLICA_STREAM = f"""WITH {CHANGES}
+    SELECT source_table[8:] AS table_name, row_id AS id, greatest(lsn, 1) AS lsn, op, name, email,
+        tier, user_id, product_name, quantity,
+        row_time - to_microseconds(microsecond(row_time) % 1000) AS row_time
+    FROM winners WHERE source_table IN ('public.users', 'public.orders') AND op != 'd'"""
+
 TABLE_APPEND_STREAM = f"""WITH {CHANGES}
     SELECT topic, partition_no, log_offset, row_id AS id, order_id, amount, row_time AS created_at
     FROM change_events WHERE source_table = 'public.payments' AND op != 'd'"""

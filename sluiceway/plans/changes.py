@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.concurrency import run_together
-from sluiceway.folders import materialize, output_folder, save_table, write_table
+from sluiceway.folders import materialize, output_folder, save_table
 from sluiceway.functions.sql import literal
 from sluiceway.functions.times import utc_time, wall_time_from_millis
 from sluiceway.operators import change_audits, changes, codec, replicas
 from sluiceway.operators.changes import ORDERS, PAYMENTS, TOPIC_PREFIX, USERS, CapturedTable
-from sluiceway.plans.inputs import SNAPSHOTS, read_encoded, read_snapshot
+from sluiceway.plans.inputs import SNAPSHOTS, read_encoded, read_snapshot, read_snapshots
 from sluiceway.schemas import COORDINATES
 from sluiceway.sources.change_feed import ChangeFeed
 from sluiceway.sources.polling import IncrementalCopy
@@ -27,27 +27,18 @@ def change_capture_publish(
     output_dir: str | None = None,
     tables: Sequence[str] = tuple(SNAPSHOTS),
     topic_prefix: str = TOPIC_PREFIX,
+    partitions: int = 1,
 ) -> DataFrame:
     """Publish a snapshot of each table and then its changes, and return the feed, decoded.
 
-    Writes one topic per table to ``topics`` and damaged records to ``quarantine``. A rerun
-    publishes only changes that have come in since.
+    Writes one topic per table to ``topics`` and damaged records to ``quarantine``. The snapshot is
+    read events at position 1. A rerun decodes and publishes only what has come in since.
     """
-    unknown = sorted(set(tables) - set(SNAPSHOTS))
-    if unknown:
-        raise ValueError(f"the archive holds no snapshot of {', '.join(unknown)}")
-    captured = [SNAPSHOTS[name][0] for name in tables]
-    sources = [(table, read_snapshot(spark, data_dir, table)) for table in captured]
+    sources = read_snapshots(spark, data_dir, tables)
     folder = output_folder(spark, output_dir, "change-capture-publish")
-    feed = ChangeFeed(spark, f"{folder}/topics", topic_prefix)
-    records = _records(spark, data_dir)
-    damaged = codec.rejected(changes.decode_envelopes(records))
-    run_together(
-        spark,
-        lambda: feed.publish(sources, records),
-        lambda: write_table(damaged, f"{folder}/quarantine"),
-    )
-    published = changes.decode_envelopes(feed.records(), _TABLES, lowest_lsn=0)
+    feed = ChangeFeed(spark, folder, topic_prefix, partitions)
+    feed.publish(sources, _records(spark, data_dir))
+    published = changes.decode_envelopes(feed.records(), _TABLES)
     return codec.accepted(published).selectExpr(
         "topic",
         "row_id",
@@ -110,7 +101,7 @@ def poll_table(
 
 
 def table_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 1
 ) -> DataFrame:
     """Upsert the users' new rows into a stored copy that lacks their newest column.
 

@@ -3,9 +3,11 @@
 from sluiceway.plans.inputs_sql import CHANGES, text_at
 
 CHANGE_CAPTURE_PUBLISH = f"""WITH {CHANGES}
-    SELECT 'postgres-cdc.' || source_table AS topic, row_id, lsn, op, name, email, user_id,
-        product_name, quantity, floor(epoch_us(row_time) / 1000)::BIGINT AS row_time_ms
-    FROM histories WHERE source_table IN ('public.users', 'public.orders')"""
+    SELECT 'postgres-cdc.' || source_table AS topic, row_id, greatest(h.lsn, 1) AS lsn, op, name,
+        email, user_id, product_name, quantity,
+        floor(epoch_us(row_time) / 1000)::BIGINT AS row_time_ms
+    FROM histories h WHERE source_table IN ('public.users', 'public.orders')
+    QUALIFY h.lsn = max(h.lsn) OVER (PARTITION BY source_table, row_id, greatest(h.lsn, 1))"""
 
 DECODE_CHANGES = f"""WITH {CHANGES}
     SELECT topic, partition_no, log_offset, source_table, op, lsn, row_id, committed_at, name,

@@ -2,24 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.functions.sql import literal
 from sluiceway.functions.text import as_text
-from sluiceway.functions.times import HOUR, MICROS
+from sluiceway.functions.times import HOUR, floor_time
 from sluiceway.operators import codec
-from sluiceway.operators.records import of_topics
+from sluiceway.operators.records import SOURCE_HEADERS, of_topics
 from sluiceway.payloads import CHAT_TOPICS, MESSAGE, ChatTopics
-from sluiceway.plans.inputs import read_blocks, read_words
+from sluiceway.plans.inputs import read_blocks, read_chat_records, read_words
+from sluiceway.schemas import COORDINATES
 from sluiceway.session import partitions_for
+from sluiceway.sources.replay import Replay, even_cuts
 from sluiceway.sources.tables import read_table
+from sluiceway.sources.topics import FileTopics
 from sluiceway.streaming.backfill import BY_APPEND_TIME, Backfill
-from sluiceway.streaming.job import Windowing
+from sluiceway.streaming.job import Locations
 from sluiceway.streaming.lists import BLOCKS, WORDS, ListKind, ListManager
 from sluiceway.streaming.moderation import (
+    DeliveryReader,
     FixedRulesModerator,
     ModerationService,
     UnorderedModerationService,
 )
 from sluiceway.streaming.monitors import ConversationTracker, FloodMonitor
+from sluiceway.streaming.windowed import Windowing
 
 _SINCE = "if(active, sent_at, NULL) AS since"
 
@@ -49,24 +53,67 @@ def moderation_service_stream(
     )
 
 
+def chat_delivery_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topics: ChatTopics = CHAT_TOPICS,
+    topics_dir: str | None = None,
+    state_dir: str | None = None,
+    progress_dir: str | None = None,
+    partitions: int = 3,
+) -> DataFrame:
+    """Run the chat end to end: publish the archives, moderate the topics, and read the deliveries.
+
+    The archives are published in instalments while the service is stopped. It resumes after each,
+    and delivers to the output topic beside them. Returns what a reader of that topic has received,
+    with each message's coordinates in the archive.
+    """
+    backfill = Backfill(spark, output_dir, "chat-delivery", state_dir, progress_dir)
+    broker = FileTopics(spark, topics_dir or f"{backfill.folder}/topics", SOURCE_HEADERS)
+    service = ModerationService(spark, backfill.locations, topics, partitions, broker.append)
+    cuts = even_cuts(read_table(spark, data_dir, "chat_messages"), BY_APPEND_TIME)
+    archive = read_chat_records(spark, data_dir, topics, partitions)
+    outgoing = backfill.replay(archive, BY_APPEND_TIME, cuts)
+    # The service knows a record by its coordinates in the archive, and so passes those on.
+    incoming = broker.stream(list(topics.inputs)).selectExpr(
+        "* EXCEPT (partition_no, log_offset, source_partition, source_offset)",
+        "source_partition AS partition_no",
+        "source_offset AS log_offset",
+    )
+    for instalment in outgoing.held():
+        broker.append(outgoing.rows(instalment), f"archive-{instalment}")
+        service.catch_up(incoming)
+        outgoing.release(instalment)
+
+    reader = DeliveryReader(spark, Locations.under(f"{backfill.folder}/reader"), topics.delivered)
+    reader.catch_up(broker.stream([topics.delivered]))
+    return reader.messages.read().selectExpr(
+        *SOURCE_HEADERS,
+        f"{as_text('record_key')} AS record_key",
+        *("id", "sender", "content", "sent_at", "partition_no", "log_offset"),
+    )
+
+
 def moderation_unordered_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     topics: ChatTopics = CHAT_TOPICS,
-    block_lag_seconds: int = 4 * HOUR,
-    word_lag_seconds: int = -4 * HOUR,
+    batch_seconds: int = 12 * HOUR,
 ) -> DataFrame:
     """Moderate topics that are read at different speeds, never waiting and never retracting.
 
-    The lags say how far the reading of each command topic is behind that of the messages; a
-    negative one is ahead. Returns every message's verdict and the batch in which it was reached.
+    ``record_reads`` says when each record was read. A batch is what was read within one interval of
+    ``batch_seconds``, and the records still unread form a last one. Returns every message's verdict
+    and the batch in which it was reached.
     """
-    lag = f"""CASE topic WHEN {literal(topics.blocks)} THEN {block_lag_seconds * MICROS}
-        WHEN {literal(topics.words)} THEN {word_lag_seconds * MICROS} ELSE 0 END"""
+    reads = read_table(spark, data_dir, "record_reads")
+    records = _raw(spark, data_dir, *topics.inputs).join(reads, list(COORDINATES), "left")
+    interval = f"coalesce(unix_seconds({floor_time('read_at', batch_seconds)}), {2**62})"
     backfill = Backfill(spark, output_dir, "moderation-unordered")
     service = UnorderedModerationService(spark, backfill.locations, topics)
-    backfill.run(service, _raw(spark, data_dir, *topics.inputs), f"{BY_APPEND_TIME} + {lag}")
+    backfill.feed(service, [Replay(records, f"{backfill.folder}/input", interval)])
     return service.verdicts.read().selectExpr(
         "partition_no",
         "log_offset",
@@ -127,7 +174,7 @@ def sender_flood_stream(
     windowing = Windowing(partitions=partitions_for(contacts))
     monitor = FloodMonitor(spark, backfill.locations, recipients, windowing=windowing)
     backfill.run(monitor, contacts)
-    return monitor.results()
+    return monitor.results_so_far()
 
 
 def conversation_sessions_stream(
@@ -139,7 +186,7 @@ def conversation_sessions_stream(
     windowing = Windowing(partitions=partitions_for(contacts))
     tracker = ConversationTracker(spark, backfill.locations, silence, windowing)
     backfill.run(tracker, contacts)
-    return tracker.results()
+    return tracker.results_so_far()
 
 
 def _raw(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The final results of the chat's streaming jobs in DuckDB's SQL."""
 
-from sluiceway.plans.inputs_sql import RAW_CHAT, STORED_CHAT
+from sluiceway.plans.inputs_sql import RAW_CHAT, STORED_CHAT, chat
 
 MODERATION_SERVICE_STREAM = f"""WITH {RAW_CHAT}
     SELECT partition_no, log_offset, recipient AS record_key, id, sender, recipient,
@@ -40,3 +40,12 @@ CONVERSATION_SESSIONS_STREAM = """WITH
     SELECT user_a, user_b, min(appended_at) AS started_at, max(appended_at) AS ended_at,
         count(*) FILTER (sender = user_a) AS from_a, count(*) FILTER (sender = user_b) AS from_b
     FROM numbered GROUP BY user_a, user_b, n"""
+
+# All columns but the deliveries' places in the output topic, which are left to the job.
+CHAT_DELIVERIES = f"""WITH
+    sent_blocks AS (SELECT * REPLACE (blocker_id AS record_key) FROM block_actions),
+    sent_words AS (SELECT * REPLACE ('global' AS record_key) FROM word_actions),
+    {chat("chat_messages", "sent_blocks", "sent_words")}
+    SELECT partition_no AS source_partition, log_offset AS source_offset, recipient AS record_key,
+        id, sender, masked AS content, sent_at
+    FROM verdicts WHERE NOT dropped"""

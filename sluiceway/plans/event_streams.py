@@ -10,10 +10,10 @@ from sluiceway.session import partitions_for
 from sluiceway.sources.replay import even_cuts
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.backfill import BY_APPEND_TIME, BY_OFFSET, Backfill
-from sluiceway.streaming.job import Windowing
 from sluiceway.streaming.monitors import DeadlineMonitor, TaskStatusMonitor
 from sluiceway.streaming.readers import EventApplication, EventReader, GroupedEventReader
 from sluiceway.streaming.records import EventCounter, RedeliveryFilter
+from sluiceway.streaming.windowed import Windowing
 
 
 def event_reader_stream(
@@ -47,24 +47,16 @@ def event_fan_out_stream(
     topic: str = EVENT_TOPIC,
     size: int = 10,
 ) -> DataFrame:
-    """Run both readers on one topic, and report how far each has come.
-
-    The grouping reader is stopped after the first instalment and resumed for the last, while the
-    other keeps running.
-    """
+    """Run both readers side by side on one topic, and report how far each has come."""
     backfill = Backfill(spark, output_dir, "event-fan-out")
     records = _topic(spark, data_dir, topic)
     replay = backfill.replay(records, BY_OFFSET)
-    held = replay.held()
     with EventApplication(replay.stream, backfill.folder, topic, size) as application:
         application.start()
-        for instalment in held:
-            replay.release(instalment)
-            if instalment != held[-1]:
-                application.wait_until_idle()
-                application.stop("batch")
-        application.start("batch")
         application.wait_until_idle()
+        for instalment in replay.held():
+            replay.release(instalment)
+            application.wait_until_idle()
     return application.report(records)
 
 
@@ -107,7 +99,7 @@ def delivery_deadline_stream(
         backfill.replay(receipts, "unix_micros(handled_at)", cuts, "receipts"),
     ]
     backfill.feed(monitor, replays)
-    return monitor.results()
+    return monitor.results_so_far()
 
 
 def task_status_alerts_stream(

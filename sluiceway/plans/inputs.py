@@ -1,11 +1,17 @@
 """The archive's tables in the form that several jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.functions.sql import literal
+from sluiceway.operators import codec
 from sluiceway.operators.changes import ORDERS, USERS, CapturedTable
-from sluiceway.operators.commands import block_commands, word_commands
+from sluiceway.operators.commands import GLOBAL_LIST, block_commands, word_commands
 from sluiceway.operators.masking import Dictionary
 from sluiceway.operators.moderation import clean_messages, moderate
+from sluiceway.operators.records import SOURCE_COORDINATES, place_in_source_order
+from sluiceway.payloads import ChatTopics
 from sluiceway.sources.tables import read_table
 
 # The archive tables that hold each captured table as it was before its first change.
@@ -46,3 +52,32 @@ def read_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_snapshot(spark: SparkSession, data_dir: str, table: CapturedTable) -> DataFrame:
     """The rows that ``table`` held before its first change."""
     return read_table(spark, data_dir, SNAPSHOTS[table.qualified_name][1])
+
+
+def read_snapshots(
+    spark: SparkSession, data_dir: str, names: Sequence[str]
+) -> list[tuple[CapturedTable, DataFrame]]:
+    """Each table that is named ``<schema>.<table>``, with its rows before its first change."""
+    unknown = sorted(set(names) - set(SNAPSHOTS))
+    if unknown:
+        raise ValueError(f"the archive holds no snapshot of {', '.join(unknown)}")
+    tables = [SNAPSHOTS[name][0] for name in names]
+    return [(table, read_snapshot(spark, data_dir, table)) for table in tables]
+
+
+def read_chat_records(
+    spark: SparkSession, data_dir: str, topics: ChatTopics, partitions: int, word_partitions: int = 1
+) -> DataFrame:
+    """The stored messages and commands as records of their topics, ready to be published."""
+
+    def encoded(table: str, topic: str, key: str) -> DataFrame:
+        rows = read_table(spark, data_dir, table)
+        return codec.encode(rows, topic, key, topics.inputs[topic], SOURCE_COORDINATES)
+
+    outgoing = (
+        encoded("chat_messages", topics.messages, "sender")
+        .union(encoded("block_actions", topics.blocks, "blocker_id"))
+        .union(encoded("word_actions", topics.words, literal(GLOBAL_LIST)))
+    )
+    counts = {topics.messages: partitions, topics.blocks: partitions, topics.words: word_partitions}
+    return place_in_source_order(outgoing, counts)

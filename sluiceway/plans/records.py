@@ -8,9 +8,9 @@ from sluiceway.functions.layouts import MESSAGE_ENTRY
 from sluiceway.functions.text import as_text
 from sluiceway.functions.times import wall_time_instant
 from sluiceway.operators import codec, records
-from sluiceway.operators.records import AS_HEX, PARTITION, SOURCE_COORDINATES
+from sluiceway.operators.records import AS_HEX, PARTITION
 from sluiceway.payloads import CHAT_TOPICS, EVENT, EVENT_TOPIC, KNOWN_TOPICS, MESSAGE, ChatTopics
-from sluiceway.plans.inputs import read_encoded
+from sluiceway.plans.inputs import read_chat_records, read_encoded
 from sluiceway.schemas import COORDINATES
 from sluiceway.sources.tables import read_table
 from sluiceway.sources.text_files import read_line_files, write_text
@@ -31,18 +31,7 @@ def chat_publish(
     Messages are keyed by sender, block commands by blocker, and word commands go to the global
     dictionary. Each key's records keep their order.
     """
-
-    def encoded(table: str, topic: str, key: str) -> DataFrame:
-        rows = read_table(spark, data_dir, table)
-        return codec.encode(rows, topic, key, topics.inputs[topic], SOURCE_COORDINATES)
-
-    outgoing = (
-        encoded("chat_messages", topics.messages, "sender")
-        .union(encoded("block_actions", topics.blocks, "blocker_id"))
-        .union(encoded("word_actions", topics.words, "'global'"))
-    )
-    counts = {topics.messages: partitions, topics.blocks: partitions, topics.words: word_partitions}
-    placed = records.place_in_source_order(outgoing, counts)
+    placed = read_chat_records(spark, data_dir, topics, partitions, word_partitions)
     folder = output_folder(spark, output_dir, "chat-publish")
     return save_table(placed, f"{folder}/topics", PARTITION).selectExpr(
         "topic",

@@ -27,6 +27,8 @@ SCHEMAS = {
     "word_actions": f"{_LOG}, record_key STRING, word STRING, action STRING, sent_at BIGINT",
     "topic_records": RECORD_SCHEMA,
     "change_records": RECORD_SCHEMA,
+    "depot_changes": RECORD_SCHEMA,
+    "record_reads": "log_offset BIGINT, partition_no INT, topic STRING, read_at TIMESTAMP",
     "consumer_receipts": """log_offset BIGINT, partition_no INT, topic STRING, reader STRING,
         member_id STRING, handled_at TIMESTAMP""",
     "console_lines": "file_id BIGINT, line_no BIGINT, topic STRING, line STRING",

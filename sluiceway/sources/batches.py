@@ -34,6 +34,10 @@ class BatchFolder:
         """Store ``rows`` as the batch ``batch_id``, creating the table if need be."""
         self._files.write_once(rows, self._folder(batch_id), self._partition_by, self._format)
 
+    def append(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the batch after the last complete one."""
+        self.write(rows, max(self.batch_ids(), default=-1) + 1)
+
     def batch_ids(self) -> list[int]:
         """The complete batches, in rising order."""
         names = self._files.completed(f"{self.path}/batch_id=*")

@@ -1,56 +1,107 @@
 """A published change feed: one topic per table, opened by a snapshot of that table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluiceway.concurrency import cached, run_together
 from sluiceway.folders import materialize
-from sluiceway.operators.changes import CapturedTable, encode_envelopes, table_history
-from sluiceway.operators.records import PARTITION, of_topics, place
+from sluiceway.operators import changes, codec
+from sluiceway.operators.changes import CapturedTable
+from sluiceway.operators.keyed import lookup_join
+from sluiceway.operators.records import OFFSETS_PER_BATCH, PARTITION, of_topics, place
 from sluiceway.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from sluiceway.sources.batches import BatchFolder
+from sluiceway.sources.replay import even_cuts
+
+SNAPSHOT_LSN = 1
 
 _EVENT = ["topic", "row_id", "lsn"]
 
+Sources = Sequence[tuple[CapturedTable, DataFrame]]
+
 
 class ChangeFeed:
-    """The topics ``<topic_prefix>.<schema>.<table>``, stored below ``path``."""
+    """The topics ``<topic_prefix>.<schema>.<table>``, each of ``partitions``, in ``path/topics``.
+
+    Input records without a change event go to ``quarantine``. How far each input partition has been
+    read is saved last, so a run that broke off is simply repeated.
+    """
 
     def __init__(self, spark: SparkSession, path: str, topic_prefix: str, partitions: int = 1):
+        self._spark = spark
         self._prefix = topic_prefix
         self._partitions = partitions
         schema = f"{RECORD_SCHEMA}, row_id BIGINT, lsn BIGINT"
-        self._batches = BatchFolder(spark, path, schema, PARTITION)
+        self.topics = BatchFolder(spark, f"{path}/topics", schema, PARTITION)
+        self.quarantine = BatchFolder(spark, f"{path}/quarantine", f"{RECORD_SCHEMA}, reason STRING")
+        self._progress = BatchFolder(
+            spark, f"{path}/captured", "topic STRING, partition_no INT, read_to BIGINT, tables STRING"
+        )
 
     def publish(
-        self, tables: Sequence[tuple[CapturedTable, DataFrame]], records: DataFrame
+        self, sources: Sources, records: DataFrame, follow: Callable[[], None] | None = None
     ) -> None:
         """Append what the feed lacks of each table's existing rows and its change ``records``.
 
         Only a table whose topic is still empty gets a snapshot, and no change is published twice.
+        With a reader to ``follow``, the events go out in instalments, and it is called after each.
         """
-        earlier = self._batches.batch_ids()
-        published = self._batches.read(earlier)
-        partitions, outgoing = {}, []
-        for table, rows in tables:
-            topic = table.topic(self._prefix)
-            has_snapshot = earlier and not of_topics(published, [topic]).isEmpty()
-            events = table_history(rows.limit(0) if has_snapshot else rows, records, table)
-            partitions[topic] = self._partitions
-            outgoing.append(encode_envelopes(events, table, self._prefix))
-        fresh = reduce(DataFrame.union, outgoing)
-        first_offset = 0
-        if earlier:
-            fresh = fresh.join(published.select(*_EVENT), _EVENT, "left_anti")
-            (first_offset,) = published.selectExpr("coalesce(max(log_offset) + 1, 0)").first()
-        # Numbering takes two passes, which must see the same snapshot and need not decode again.
-        fresh = materialize(fresh, "outgoing-changes")
-        placed = place(fresh, partitions, ["lsn", "row_id"], first_offset)
-        self._batches.write(
-            placed.selectExpr("*", "current_timestamp() AS appended_at"), batch_id=len(earlier)
-        )
+        tables = [table for table, _ in sources]
+        names = F.lit(",".join(sorted(table.topic(self._prefix) for table in tables)))
+        with cached(changes.decode_envelopes(self._unread(records, names), tables)) as decoded:
+            # Numbering takes several passes, which must all see the same snapshot.
+            fresh, _ = run_together(
+                self._spark,
+                lambda: materialize(self._unpublished(sources, decoded), "outgoing-changes"),
+                lambda: self.quarantine.append(codec.rejected(decoded)),
+            )
+            later = fresh.where(f"lsn > {SNAPSHOT_LSN}")
+            cuts = {SNAPSHOT_LSN, *even_cuts(later, "lsn")} if follow else set()
+            for low, high in pairwise([0, *sorted(cuts), 2**63 - 1]):
+                self._append(fresh.where(f"lsn > {low} AND lsn <= {high}"), tables)
+                if follow:
+                    follow()
+            read = decoded.groupBy(*PARTITION).agg(F.expr("max(log_offset) AS read_to"))
+            self._progress.append(read.withColumn("tables", names))
 
     def records(self) -> DataFrame:
         """Everything that has been published."""
-        return self._batches.read().selectExpr(*RECORD_COLUMNS)
+        return self.topics.read().selectExpr(*RECORD_COLUMNS)
+
+    def _unread(self, records: DataFrame, tables: Column) -> DataFrame:
+        """The ``records`` that no earlier run for the same ``tables`` has read."""
+        if not self._progress.batch_ids():
+            return records
+        runs = self._progress.read().where(F.col("tables") == tables)
+        marks = runs.groupBy(*PARTITION).agg(F.expr("max(read_to) AS read_to"))
+        marked = lookup_join(records, marks, PARTITION, "left")
+        return marked.where("read_to IS NULL OR log_offset > read_to").drop("read_to")
+
+    def _unpublished(self, sources: Sources, decoded: DataFrame) -> DataFrame:
+        is_new, published = not self.topics.batch_ids(), self.topics.read()
+        outgoing = []
+        for table, rows in sources:
+            typed = changes.typed_events(decoded, table)
+            events = changes.distinct_changes(typed).drop("copies")
+            if is_new or of_topics(published, [table.topic(self._prefix)]).isEmpty():
+                # A change at the snapshot's own position replaces its row's read event.
+                replaced = typed.where(f"lsn = {SNAPSHOT_LSN}").select("id").distinct()
+                reads = changes.snapshot_events(rows.join(replaced, "id", "left_anti"), table)
+                events = events.unionByName(reads.withColumn("lsn", F.lit(SNAPSHOT_LSN)))
+            outgoing.append(changes.encode_envelopes(events, table, self._prefix))
+        events = reduce(DataFrame.union, outgoing)
+        if is_new:
+            return events
+        # Only the feed from the oldest change at hand on can hold a copy, and its files are by lsn.
+        (oldest,) = codec.accepted(decoded).selectExpr("min(lsn)").first()
+        return events.join(published.where(F.col("lsn") >= F.lit(oldest)), _EVENT, "left_anti")
+
+    def _append(self, events: DataFrame, tables: Sequence[CapturedTable]) -> None:
+        partitions = {table.topic(self._prefix): self._partitions for table in tables}
+        first_offset = len(self.topics.batch_ids()) * OFFSETS_PER_BATCH
+        placed = place(events, partitions, ["lsn", "row_id"], first_offset)
+        self.topics.append(placed.selectExpr("*", "current_timestamp() AS appended_at"))

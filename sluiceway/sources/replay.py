@@ -5,11 +5,15 @@ afterwards follows the live topic.
 """
 
 import math
+import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from sluiceway.folders import FileSystem
+from sluiceway.functions.arrays import count_up_to
+from sluiceway.functions.sql import constant
 from sluiceway.session import SHUFFLE_PARTITIONS
 
 LEAST_INSTALMENTS = 3
@@ -40,29 +44,53 @@ def even_cuts(rows: DataFrame, position: str, instalment_rows: int | None = None
     return cuts or []
 
 
+def cut_at(position: str, cuts: Sequence[int]) -> str:
+    """The instalment of a row: how many of the rising ``cuts`` its ``position`` lies above."""
+    starts = [cut + 1 for cut in cuts if cut < 2**63 - 1]
+    return count_up_to(constant(starts, "ARRAY<BIGINT>"), position, len(starts))
+
+
 class Replay:
     """A stream of ``rows`` that holds each instalment back until it is released.
 
-    Instalment n, counted from 0, has the rows whose ``position`` lies above n of the ``cuts``. A
-    replay that is opened again on the same ``folder`` goes on where it was.
+    ``instalment`` is an integer expression. A replay that is opened again on the same ``folder``
+    goes on where it was, and rows that it has not seen before follow in further instalments.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, position: str, cuts: Sequence[int]):
+    def __init__(self, rows: DataFrame, folder: str, instalment: str):
         spark = rows.sparkSession
         self._folder = folder
         self._files = FileSystem(spark, folder)
-        passed = f"filter(array({', '.join(map(str, cuts))}), cut -> {position} > cut)"
-        numbered = rows.selectExpr("*", f"size({passed}) AS instalment")
-        self._files.write_once(numbered, folder, ["instalment"])
+        self._load = partial(spark.read.load, format="parquet", schema=rows.schema)
+        if self._files.completed(folder):
+            known = self._load(self._files.glob(f"{folder}/{{instalment=,released-}}*"))
+            self._add(rows.exceptAll(known).selectExpr("*", f"{instalment} AS instalment"))
+        else:
+            numbered = rows.selectExpr("*", f"{instalment} AS instalment")
+            self._files.write_once(numbered, folder, ["instalment"])
         self.stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/released-*")
 
     def held(self) -> list[int]:
         """The instalments that have rows and are not yet released, in rising order."""
-        folders = self._files.glob(f"{self._folder}/instalment=*")
-        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+        return self._numbers(self._folder, "instalment=")
+
+    def rows(self, instalment: int) -> DataFrame:
+        """The rows of an instalment that is still held."""
+        return self._load(f"{self._folder}/instalment={instalment}")
 
     def release(self, instalment: int) -> None:
         """Let the stream see all of one instalment at once."""
         held = f"{self._folder}/instalment={instalment}"
         if self._files.exists(held):
             self._files.rename(held, f"{self._folder}/released-{instalment}")
+
+    def _add(self, numbered: DataFrame) -> None:
+        staged = f"{self._folder}/_added-{uuid.uuid4().hex}"
+        self._files.write_once(numbered, staged, ["instalment"])
+        last = max([-1, *self.held(), *self._numbers(self._folder, "released-")])
+        for new, old in enumerate(self._numbers(staged, "instalment="), last + 1):
+            self._files.rename(f"{staged}/instalment={old}", f"{self._folder}/instalment={new}")
+
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        paths = self._files.glob(f"{folder}/{prefix}*")
+        return sorted(int(path.rpartition(prefix)[2]) for path in paths)

@@ -4,7 +4,7 @@ Spark's own state store belongs to one operator and cannot be the other side of
 needs two tables with different keys, and replicas are read by other jobs, so these live here.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,11 @@ from sluiceway.operators.keyed import lookup_join
 
 _SEED = -1
 MAX_BROADCAST_KEYS = 2_000_000
+BUCKET_BYTES = 4 * 2**20
+
+_MAX_BUCKETS = 2**16
+# Spark's readers pass over a folder whose name begins with an underscore.
+_INDEX = "_by_key"
 
 
 class _Part(NamedTuple):
@@ -31,7 +36,9 @@ class StateTable:
     taking the latest row or a sum does. A batch writes only its own updates, so its writes grow
     with the batch and not with the state. Beyond ``max_parts`` folders, the newer ones are merged.
 
-    A batch reads the state from before itself, which a second attempt finds unchanged.
+    A batch reads the state from before itself, which a second attempt finds unchanged. If the table
+    is looked up by a ``key``, large parts also get a copy in small buckets of that key, and a lookup
+    opens only the buckets of the keys that it asks for.
     """
 
     def __init__(
@@ -41,12 +48,15 @@ class StateTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         max_parts: int = 16,
+        key: Sequence[str] = (),
     ):
         self.path = path
         self._spark = spark
         self._schema = schema
         self._merge = merge
         self._max_parts = max_parts
+        self._key = key
+        self._key_hash = f"xxhash64({', '.join(key)})"
         self._files = FileSystem(spark, path)
 
     def seed(self, rows: DataFrame) -> None:
@@ -71,28 +81,55 @@ class StateTable:
         """The table as the batches below ``before`` left it, or as it is now."""
         return self._merge(self.updates(before))
 
-    def updates(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows that ``read`` would merge, or at least those with a key in ``matching``.
+    def updates(self, before: int | None = None) -> DataFrame:
+        """The rows that ``read`` would merge."""
+        return self._load(map(self._folder, self._parts(before)))
+
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """At least those ``updates`` whose key is in ``keys``, which have the table's types.
 
-        If ``matching`` has few enough rows, the hashes of its keys are broadcast and the state is
-        filtered where it lies. Otherwise the two are joined. The keys' types must be the table's.
+        Few enough keys are broadcast as hashes, and their buckets are filtered where they lie.
+        Otherwise the two are joined.
         """
         parts = self._parts(before)
-        rows = self._load(parts)
-        if matching is None or not parts:
-            return rows
-        if matching.count() > MAX_BROADCAST_KEYS:
-            return lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
-        key_hash = f"xxhash64({', '.join(matching.columns)})"
-        wanted = F.broadcast(matching.selectExpr(f"{key_hash} AS _wanted"))
-        return rows.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi")
+        if not parts:
+            return self._load([])
+        if keys.count() > MAX_BROADCAST_KEYS:
+            wanted = keys.select(*self._key).distinct()
+            return lookup_join(self.updates(before), wanted, self._key, "left_semi")
+        hashes = keys.selectExpr(f"{self._key_hash} AS _wanted")
+        rows = self._load(self._folders_holding(hashes, parts))
+        return rows.join(F.broadcast(hashes), F.expr(f"{self._key_hash} = _wanted"), "left_semi")
+
+    def superseded(self) -> list[str]:
+        """The folders that no batch can need again, left by runs that ended before tidying them."""
+        current = self._parts()
+        needed = {*current, *self._parts(before=current[0].last)} if current else set()
+        return [self._folder(part) for part in sorted(self._stored()) if part not in needed]
+
+    def _folders_holding(self, hashes: DataFrame, parts: Sequence[_Part]) -> Iterator[str]:
+        """The small parts whole, and of the others the buckets that any of ``hashes`` falls in."""
+        finest = None
+        for folder in map(self._folder, parts):
+            indexes = self._files.completed(f"{folder}/{_INDEX}/*")
+            if not indexes:
+                yield folder
+                continue
+            if finest is None:
+                finest = hashes.selectExpr(f"pmod(_wanted, {_MAX_BUCKETS})").distinct().collect()
+            wanted = {bucket % int(indexes[0]) for (bucket,) in finest}
+            buckets = (f"{folder}/{_INDEX}/{indexes[0]}/bucket={bucket}" for bucket in wanted)
+            few = len(wanted) <= int(indexes[0]) // 2
+            yield from filter(self._files.exists, buckets) if few else [folder]
+
+    def _stored(self) -> list[_Part]:
+        names = self._files.completed(f"{self.path}/batches_*")
+        return [_Part(*map(int, name.split("_")[1:])) for name in names]
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The fewest complete parts that cover the batches below ``before``, newest first."""
-        names = self._files.completed(f"{self.path}/batches_*")
-        stored = [_Part(*map(int, name.split("_")[1:])) for name in names]
         covering = []
-        for part in sorted(stored, key=lambda part: (-part.last, part.first)):
+        for part in sorted(self._stored(), key=lambda part: (-part.last, part.first)):
             if before is None or part.last < before:
                 covering.append(part)
                 before = part.first
@@ -104,7 +141,7 @@ class StateTable:
         count = max(2, len(parts) // 2)
         while count < len(parts) and sizes[count] <= 2 * sum(sizes[:count]):
             count += 1
-        merged = self._merge(self._load(parts[:count]))
+        merged = self._merge(self._load(map(self._folder, parts[:count])))
         self._write(merged, _Part(parts[count - 1].first, parts[0].last))
 
     def _tidy(self, batch_id: int) -> None:
@@ -113,11 +150,25 @@ class StateTable:
         self._files.discard_own(keep=[self._folder(part) for part in needed])
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
-        self._files.write_once(rows, self._folder(part))
-
-    def _load(self, parts: Sequence[_Part]) -> DataFrame:
-        folders = [self._folder(part) for part in parts]
-        return self._spark.read.load(folders, "parquet", self._schema)
+        folder = self._folder(part)
+        self._files.write_once(rows, folder)
+        full_buckets = self._files.size(folder) // BUCKET_BYTES if self._key else 0
+        if full_buckets and not self._files.completed(f"{folder}/{_INDEX}/*"):
+            count = min(2 ** full_buckets.bit_length(), _MAX_BUCKETS)
+            dealt = self._load([folder]).selectExpr("*", f"pmod({self._key_hash}, {count}) bucket")
+            index = f"{folder}/{_INDEX}/{count}"
+            # The index goes when its part does, so this table's file system need not track it.
+            FileSystem(self._spark, index).write_once(dealt.repartition("bucket"), index, ["bucket"])
+
+    def _load(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.load(list(folders), "parquet", self._schema)
 
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/batches_{part.first}_{part.last}"
+
+
+def superseded_parts(spark: SparkSession, root: str) -> list[str]:
+    """The ``superseded`` folders of all state tables of the job in ``root``. None is removed."""
+    parts = FileSystem(spark, root).glob(f"{root}/{{state,output,output/tables}}/*/batches_*")
+    tables = sorted({part.rpartition("/")[0] for part in parts})
+    return [folder for path in tables for folder in StateTable(spark, path, "").superseded()]

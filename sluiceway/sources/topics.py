@@ -1,11 +1,13 @@
 """Topics of keyed records, held in Parquet folders or in Kafka, behind the same three methods."""
 
 import json
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.operators.records import PARTITION, of_topics
+from sluiceway.folders import FileSystem
+from sluiceway.operators.records import PARTITION, Topics, of_topics
 from sluiceway.schemas import RECORD_COLUMNS
 
 # Folder columns come last, as they will for a stream that starts before any folder exists.
@@ -14,30 +16,46 @@ _FILE_SCHEMA = """log_offset BIGINT, appended_at TIMESTAMP, record_key BINARY, r
 
 
 class FileTopics:
-    """Records in Parquet files below ``path``, flat or in ``topic=/partition_no=`` folders."""
+    """Records in Parquet files below ``path``, flat or in ``topic=/partition_no=`` folders.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``headers`` gives the names and types of further columns that travel with the records.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, headers: Mapping[str, str] | None = None):
         self._spark = spark
         self._path = path
+        self._columns = [*RECORD_COLUMNS, *(headers or {})]
+        self._schema = ", ".join([*map(" ".join, (headers or {}).items()), _FILE_SCHEMA])
 
-    def read(self, topics: Sequence[str], partition_no: int | None = None) -> DataFrame:
+    def read(self, topics: Topics, partition_no: int | None = None) -> DataFrame:
         """What the topics hold now, or what one partition of each holds."""
-        records = of_topics(self._spark.read.schema(_FILE_SCHEMA).parquet(self._path), topics)
+        records = of_topics(self._spark.read.schema(self._schema).parquet(self._path), topics)
         if partition_no is not None:
             records = records.where(f"partition_no = {partition_no:d}")
-        return records.selectExpr(*RECORD_COLUMNS)
+        return records.selectExpr(*self._columns)
 
-    def stream(self, topics: Sequence[str], batch_limit: int | None = None) -> DataFrame:
+    def stream(self, topics: Topics, batch_limit: int | None = None) -> DataFrame:
         """The topics from their start, with at most ``batch_limit`` files in a micro-batch."""
-        reader = self._spark.readStream.schema(_FILE_SCHEMA)
+        FileSystem(self._spark, self._path).make_folder(self._path)
+        reader = self._spark.readStream.schema(self._schema)
         if batch_limit:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
-        return of_topics(reader.parquet(self._path), topics).selectExpr(*RECORD_COLUMNS)
+        return of_topics(reader.parquet(self._path), topics).selectExpr(*self._columns)
+
+    def append(self, records: DataFrame, delivery_id: str | None = None) -> None:
+        """Add records that already have their partition and offset.
 
-    def append(self, records: DataFrame) -> None:
-        """Add records that already have their partition and offset."""
-        stored = records.selectExpr(*RECORD_COLUMNS)
-        stored.write.parquet(self._path, mode="append", partitionBy=list(PARTITION))
+        Under a ``delivery_id`` they are added exactly once: written out of sight, and then moved in
+        file by file. A second attempt moves only what the first has left.
+        """
+        stored = records.selectExpr(*self._columns)
+        if delivery_id is None:
+            stored.write.parquet(self._path, mode="append", partitionBy=list(PARTITION))
+            return
+        files, staged = FileSystem(self._spark, self._path), f"{self._path}/_staged/{delivery_id}"
+        files.write_once(stored, staged, PARTITION)
+        for file in files.glob(f"{staged}/topic=*/*/part-*"):
+            files.rename(file, "/".join([self._path, *file.split("/")[-3:]]))
 
 
 class KafkaTopics:
@@ -47,27 +65,27 @@ class KafkaTopics:
         self._spark = spark
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def read(self, topics: Sequence[str], partition_no: int | None = None) -> DataFrame:
+    def read(self, topics: Topics, partition_no: int | None = None) -> DataFrame:
         """What the topics hold now, or what one partition of each holds."""
         options = self.source_options(topics, partition_no)
         return from_kafka(self._spark.read.load(format="kafka", **options))
 
-    def stream(self, topics: Sequence[str], batch_limit: int | None = None) -> DataFrame:
+    def stream(self, topics: Topics, batch_limit: int | None = None) -> DataFrame:
         """The topics from their start, with at most ``batch_limit`` records in a micro-batch."""
         options = self.source_options(topics)
         if batch_limit:
             options["maxOffsetsPerTrigger"] = str(batch_limit)
         return from_kafka(self._spark.readStream.load(format="kafka", **options))
 
-    def append(self, records: DataFrame) -> None:
-        """Send records at least once, each acknowledged by all in-sync replicas."""
+    def append(self, records: DataFrame, delivery_id: str | None = None) -> None:
+        """Send records, acknowledged by all in-sync replicas. A repeated delivery is sent again."""
         to_kafka(records).write.save(format="kafka", **{"kafka.acks": "all", **self._options})
 
-    def source_options(
-        self, topics: Sequence[str], partition_no: int | None = None
-    ) -> dict[str, str]:
+    def source_options(self, topics: Topics, partition_no: int | None = None) -> dict[str, str]:
         """The reader's options. Kafka takes no pushed-down filters, so they say what to read."""
-        if partition_no is None:
+        if isinstance(topics, re.Pattern):
+            chosen = {"subscribePattern": topics.pattern}
+        elif partition_no is None:
             chosen = {"subscribe": ",".join(topics)}
         else:
             chosen = {"assign": json.dumps({topic: [partition_no] for topic in topics})}

@@ -5,20 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.folders import output_folder
-from sluiceway.sources.replay import Replay, even_cuts
-from sluiceway.streaming.job import Locations, StreamingJob, WindowedJob
+from sluiceway.sources.replay import Replay, cut_at, even_cuts
+from sluiceway.streaming.job import Locations, StreamingJob
 
 BY_APPEND_TIME = "unix_micros(appended_at)"
 BY_OFFSET = "log_offset"
 
-_END_OF_TIME = "9000-01-01"
-
 
 class Backfill:
     """The folders of one backfill, below ``output_dir`` or a new shared folder named ``label``.
 
     The job is stopped after every instalment and resumes from what it has saved. A backfill that
-    broke off can thus be run again on the same folders, and a finished one does nothing more.
+    broke off can thus be run again on the same folders, and a finished one takes up only the
+    rows that the archive has gained.
     """
 
     def __init__(
@@ -55,14 +54,11 @@ class Backfill:
         """``rows`` in instalments by ``position``: of even size, or divided at ``cuts``."""
         if cuts is None:
             cuts = even_cuts(rows, position)
-        return Replay(rows, f"{self.folder}/{name}", position, cuts)
+        return Replay(rows, f"{self.folder}/{name}", cut_at(position, cuts))
 
     @staticmethod
     def feed(job: StreamingJob, replays: Sequence[Replay], newest_first: bool = False) -> None:
-        """Release the instalments of all ``replays`` in step, running ``job`` after each.
-
-        A windowed job is told that the streams end with the last one, and closes every window.
-        """
+        """Release the instalments of all ``replays`` in step, running ``job`` after each."""
         streams = [replay.stream for replay in replays]
         numbers = {number for replay in replays for number in replay.held()}
         held = sorted(numbers, reverse=newest_first)
@@ -71,6 +67,4 @@ class Backfill:
                 replay.release(instalment)
             if instalment != held[-1]:
                 job.catch_up(*streams)
-        if isinstance(job, WindowedJob):
-            job.advance_clock(_END_OF_TIME)
         job.catch_up(*streams)

@@ -1,6 +1,5 @@
-"""What all streaming jobs share: their locations, and the two ways in which they run."""
+"""What all streaming jobs share: their locations, and how they start, stop and resume."""
 
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,9 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sluiceway.concurrency import cached
 from sluiceway.folders import FileSystem
-from sluiceway.functions.times import utc_time
 from sluiceway.schemas import RECORD_SCHEMA
-from sluiceway.session import SHUFFLE_PARTITIONS, temporary_settings
+from sluiceway.session import temporary_settings
 from sluiceway.sources.batches import BatchFolder
 
 # The names of a BatchFolder's batches, and of a StateTable's parts other than its seed.
@@ -109,59 +107,3 @@ class MicroBatchJob(StreamingJob):
 
     def _quarantine(self) -> BatchFolder:
         return self._output("quarantine", f"{RECORD_SCHEMA}, reason STRING")
-
-
-@dataclass(frozen=True)
-class Windowing:
-    """How far rows may be out of order, and over how many partitions the state is spread.
-
-    The partitions default to the session's shuffle partitions and are fixed at the first start.
-    """
-
-    lateness: str = "10 seconds"
-    partitions: int | None = None
-
-
-class WindowedJob(StreamingJob):
-    """A job whose state is Spark's own: windows that are written and forgotten as time passes.
-
-    Time passes with the rows, so a quiet stream closes no window; ``advance_clock`` moves it on
-    without them.
-    """
-
-    output_schema: str
-
-    def __init__(self, spark: SparkSession, locations: Locations, windowing: Windowing | None):
-        super().__init__(spark, locations)
-        self._windowing = windowing or Windowing()
-        self._clock = f"{locations.state}/clock"
-
-    def advance_clock(self, time: str) -> None:
-        """Declare that the streams have reached the UTC ``time``; older rows are then late."""
-        tick = self.spark.sql(f"SELECT {utc_time(time)} AS time")
-        tick.write.parquet(f"{self._clock}/tick-{uuid.uuid4().hex}")
-
-    def results(self) -> DataFrame:
-        """The rows of all windows that have closed."""
-        return self.spark.read.schema(self.output_schema).parquet(self.locations.output)
-
-    @abstractmethod
-    def windows(self, *streams: DataFrame) -> DataFrame:
-        """The streaming aggregation whose finished rows are appended to the output."""
-
-    def _timed(self, rows: DataFrame) -> DataFrame:
-        """``rows``, watermarked on ``time``, and the clock's ticks, null in all other columns."""
-        ticks = self.spark.readStream.schema("time TIMESTAMP").parquet(f"{self._clock}/tick-*")
-        merged = rows.unionByName(ticks, allowMissingColumns=True)
-        return merged.withWatermark("time", self._windowing.lateness)
-
-    def _writer(self, *streams: DataFrame) -> DataStreamWriter:
-        writer = self.windows(*streams).writeStream.outputMode("append")
-        return writer.format("parquet").option("path", self.locations.output)
-
-    def _settings(self) -> dict[str, str]:
-        # Without this, session windows shuffle every row of a busy key to one task.
-        settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-        if self._windowing.partitions:
-            settings[SHUFFLE_PARTITIONS] = str(self._windowing.partitions)
-        return settings

@@ -1,6 +1,6 @@
 """Keeping block lists and dictionaries current from their command topics."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +22,14 @@ class ListKind:
     payload: Payload
     verbs: tuple[str, str]
     schema: str
+    key: Sequence[str]
     to_commands: Callable[[DataFrame], DataFrame]
     deciding: Callable[[DataFrame], DataFrame]
 
     def table(self, spark: SparkSession, locations: Locations) -> StateTable:
         """The stored table of each member's deciding command."""
-        return StateTable(spark, f"{locations.state}/{self.name}", self.schema, self.deciding)
+        path = f"{locations.state}/{self.name}"
+        return StateTable(spark, path, self.schema, self.deciding, key=self.key)
 
 
 BLOCKS = ListKind(
@@ -35,6 +37,7 @@ BLOCKS = ListKind(
     BLOCK_ACTION,
     commands.BLOCK_VERBS,
     commands.BLOCK_COMMAND_SCHEMA,
+    commands.BLOCK_KEY,
     commands.block_commands,
     commands.deciding_blocks,
 )
@@ -43,6 +46,7 @@ WORDS = ListKind(
     WORD_ACTION,
     commands.WORD_VERBS,
     commands.WORD_COMMAND_SCHEMA,
+    commands.WORD_KEY,
     commands.word_commands,
     commands.deciding_words,
 )

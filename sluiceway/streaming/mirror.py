@@ -1,6 +1,5 @@
 """Mirroring every table of a change stream without being told about any of them."""
 
-from collections.abc import Sequence
 from functools import partial
 from urllib.parse import quote
 
@@ -8,14 +7,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.concurrency import run_together
-from sluiceway.folders import save_table
 from sluiceway.functions import json_values as json
 from sluiceway.functions.arrays import let
-from sluiceway.functions.sql import literal
-from sluiceway.functions.times import wall_time_from_millis
-from sluiceway.operators import changes, codec
+from sluiceway.functions.sql import identifier, literal, struct_of
+from sluiceway.operators import changes, codec, column_types
 from sluiceway.operators.changes import SOURCE_TABLE
-from sluiceway.operators.replicas import surviving
+from sluiceway.operators.keyed import first_by_key
 from sluiceway.schemas import LOG_ORDER
 from sluiceway.sources.state import StateTable
 from sluiceway.streaming.job import Locations, MicroBatchJob
@@ -23,44 +20,40 @@ from sluiceway.streaming.job import Locations, MicroBatchJob
 # More columns than this, over all tables, can only come from a stream that is not a database's.
 MAX_COLUMNS = 100_000
 
-# How embedded schemas name a column of epoch milliseconds.
-_TIMESTAMP_MEANING = "org.apache.kafka.connect.data.Timestamp"
+_CHANGE = "_change"
+_CHANGE_FIELDS = ("row_id", "lsn", "op", *LOG_ORDER)
+_CHANGE_SCHEMA = """row_id BIGINT, lsn BIGINT, op STRING, appended_at TIMESTAMP, topic STRING,
+    partition_no INT, log_offset BIGINT"""
 
-_DECLARED_TYPE = """CASE WHEN type IN ('int8', 'int16', 'int32') THEN 'INT'
-    WHEN type = 'int64' THEN 'BIGINT'
-    WHEN type IN ('float', 'float32', 'float64', 'double') THEN 'DOUBLE'
-    WHEN type = 'boolean' THEN 'BOOLEAN' ELSE 'STRING' END"""
-_OBSERVED_TYPE = """CASE WHEN type = 'VOID' THEN NULL
-    WHEN type = 'BIGINT' THEN if(try_cast(value AS INT) IS NULL, 'BIGINT', 'INT')
-    WHEN type = 'DOUBLE' OR type LIKE 'DECIMAL%' THEN 'DOUBLE'
-    WHEN type = 'BOOLEAN' THEN 'BOOLEAN' ELSE 'STRING' END"""
-_NUMBER_TYPES = ("INT", "BIGINT", "DOUBLE")
+TableName = tuple[str, str]
+# The SQL type of each column, ``id`` first and then by name.
+Layout = dict[str, str]
 
 
 class TableMirror(MicroBatchJob):
-    """Keeps every captured table, and a catalog of their ``columns``.
+    """Keeps every captured table, typed, in ``tables/<schema>.<table>``.
 
     A table appears with its first record, and a column with the first schema that declares it or
-    the first row that has it. A column's type widens from INT over BIGINT and DOUBLE to STRING.
-    Rows are stored as JSON and typed when read, so widening rewrites nothing and loses nothing.
+    the first row that fills it. A batch writes only the rows that it changes. Just when a column's
+    type widens, its table is written anew from the rows as they were sent, so nothing is lost.
     """
 
     def __init__(self, spark: SparkSession, locations: Locations):
         super().__init__(spark, locations)
         self.quarantine = self._quarantine()
-        self.columns = StateTable(
+        self._columns = StateTable(
             spark,
             f"{locations.state}/columns",
-            "schema_name STRING, table_name STRING, name STRING, sql_type STRING, is_time BOOLEAN",
-            lambda rows: rows.distinct(),
+            "schema_name STRING, table_name STRING, name STRING, sql_type STRING, since BIGINT",
+            lambda rows: first_by_key(rows, [*SOURCE_TABLE, "name", "sql_type"], ["since"]),
         )
-        self._rows = StateTable(
+        self._sent = StateTable(
             spark,
             f"{locations.state}/rows",
-            """schema_name STRING, table_name STRING, row_id BIGINT, lsn BIGINT, op STRING,
-            row STRING, appended_at TIMESTAMP, topic STRING, partition_no INT, log_offset BIGINT""",
+            f"schema_name STRING, table_name STRING, {_CHANGE_SCHEMA}, row STRING, days ARRAY<STRING>",
             lambda rows: changes.winning_changes(rows, [*SOURCE_TABLE, "row_id"]),
         )
+        self._tables: dict[tuple[TableName, str], StateTable] = {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wrapped, bare = (json.member("value", path) for path in ("$.payload.after", "$.after"))
@@ -71,82 +64,96 @@ class TableMirror(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = codec.accepted(batch)
-        rows = events.selectExpr(
-            *SOURCE_TABLE, "row_id", "lsn", "op", "to_json(after) AS row", *LOG_ORDER
-        )
-        declared = events.selectExpr(*SOURCE_TABLE, "inline(declared_columns)").selectExpr(
+        sent = events.selectExpr(
             *SOURCE_TABLE,
-            "name",
-            f"{_DECLARED_TYPE} AS sql_type",
-            f"meaning <=> {literal(_TIMESTAMP_MEANING)} AS is_time",
-        )
-        observed = (
-            events.selectExpr(*SOURCE_TABLE, f"explode({json.members('after')}) AS (name, value)")
-            .selectExpr("*", f"{json.type_of('value')} AS type")
-            .selectExpr(*SOURCE_TABLE, "name", f"{_OBSERVED_TYPE} AS sql_type", "false AS is_time")
+            *_CHANGE_FIELDS,
+            "to_json(after) AS row",
+            f"{column_types.DAY_COLUMNS} AS days",
         )
-        run_together(
+        declared = column_types.declarations(events).selectExpr("*", f"{batch_id}L AS since")
+        touched, *_ = run_together(
             self.spark,
-            lambda: self._rows.update(rows, batch_id),
-            lambda: self.columns.update(declared.union(observed), batch_id),
+            lambda: set(_bounded(sent.select(*SOURCE_TABLE).distinct())),
+            lambda: self._sent.update(sent, batch_id),
+            lambda: self._columns.update(declared, batch_id),
             lambda: self.quarantine.write(codec.rejected(batch), batch_id),
         )
-
-    def tables(self) -> dict[tuple[str, str], DataFrame]:
-        """Each mirrored table by (schema, name), with ``id`` first and then its columns by name."""
-        catalog = (
-            self.columns.updates()
-            .groupBy(*SOURCE_TABLE, "name")
-            .agg(F.expr("collect_set(sql_type) AS sql_types"), F.expr("any(is_time) AS is_time"))
-            .take(MAX_COLUMNS + 1)
-        )
-        if len(catalog) > MAX_COLUMNS:
-            raise ValueError(f"the stream has brought more than {MAX_COLUMNS} columns")
-        layouts: dict[tuple[str, str], list[Row]] = {}
-        for column in sorted(catalog, key=lambda column: (column.name != "id", column.name)):
-            layouts.setdefault((column.schema_name, column.table_name), []).append(column)
-        rows = surviving(self._rows.read())
-        return {name: _typed_table(rows, *name, layout) for name, layout in layouts.items()}
-
-    def publish(self) -> dict[tuple[str, str], DataFrame]:
-        """Write ``tables`` as plain Parquet to ``tables/<schema>.<table>``, and return those."""
-
-        def save(name: tuple[str, str], rows: DataFrame) -> DataFrame:
-            # The names come from the records, so nothing in them may act as part of a path.
-            folder = ".".join(quote(part, safe="").replace(".", "%2E") or "%" for part in name)
-            return save_table(rows, f"{self.locations.output}/tables/{folder}")
-
-        tables = self.tables()
-        saved = run_together(self.spark, *(partial(save, *item) for item in tables.items()))
-        return dict(zip(tables, saved))
-
-
-def _typed_table(rows: DataFrame, schema: str, table: str, columns: Sequence[Row]) -> DataFrame:
-    """Spark ignores case in column names, so one that is already taken gets an underscore."""
-    names: dict[str, str] = {}
-    for column in columns:
-        name = column.name
-        while not name or name.lower() in names:
+        catalog = _bounded(self._columns.read(batch_id + 1))
+        before = _layouts([column for column in catalog if column.since < batch_id])
+
+        def maintain(name: TableName, layout: Layout) -> None:
+            table = self._table(name, layout)
+            if name in before and _stored(before[name]).items() <= _stored(layout).items():
+                table.update(_typed(sent, name, layout), batch_id)
+            else:
+                table.replace(_typed(self._sent.read(batch_id + 1), name, layout), batch_id)
+
+        due = [item for item in _layouts(catalog).items() if item[0] in touched]
+        run_together(self.spark, *(partial(maintain, *item) for item in due))
+
+    def tables(self) -> dict[TableName, DataFrame]:
+        """The current rows of each stored table, by (schema, name)."""
+        return {
+            name: self._table(name, layout).read().where(f"{_CHANGE}.op != 'd'").drop(_CHANGE)
+            for name, layout in _layouts(_bounded(self._columns.read())).items()
+        }
+
+    def _table(self, name: TableName, layout: Layout) -> StateTable:
+        # The names come from the records, so nothing in them may act as part of a path.
+        folder = ".".join(quote(part, safe="").replace(".", "%2E") or "%" for part in name)
+        columns = [f"{identifier(column)} {kind}" for column, (_, kind) in _stored(layout).items()]
+        schema = ", ".join([*columns, f"{_CHANGE} STRUCT<{_CHANGE_SCHEMA}>"])
+        table = StateTable(self.spark, f"{self.locations.output}/tables/{folder}", schema, _winners)
+        return self._tables.setdefault((name, schema), table)
+
+
+def _bounded(catalog: DataFrame) -> list[Row]:
+    entries = catalog.take(MAX_COLUMNS + 1)
+    if len(entries) > MAX_COLUMNS:
+        raise ValueError(f"the stream has brought more than {MAX_COLUMNS} tables or columns")
+    return entries
+
+
+def _layouts(catalog: list[Row]) -> dict[TableName, Layout]:
+    layouts: dict[TableName, Layout] = {}
+    for column in sorted(catalog, key=lambda column: (column.name != "id", column.name)):
+        layout = layouts.setdefault((column.schema_name, column.table_name), {})
+        known = layout.get(column.name, column.sql_type)
+        layout[column.name] = column_types.widest_type([known, column.sql_type])
+    return layouts
+
+
+def _stored(layout: Layout) -> dict[str, tuple[str, str]]:
+    """The source's name and type for each stored column.
+
+    Spark ignores case in column names, so one that is already taken gets an underscore.
+    """
+    columns, taken = {}, {"", _CHANGE}
+    for source, sql_type in layout.items():
+        name = source.replace("${", "$_{")
+        while name.lower() in taken:
             name += "_"
-        names[name.lower()] = name
-    return (
-        rows.where(f"schema_name = {literal(schema)} AND table_name = {literal(table)}")
-        .selectExpr(f"{json.members('try_parse_json(row)')} AS _fields")
-        .selectExpr(*map(_typed, columns))
-        .toDF(*names.values())
-    )
+        taken.add(name.lower())
+        columns[name] = source, sql_type
+    return columns
+
+
+def _typed(sent: DataFrame, name: TableName, layout: Layout) -> DataFrame:
+    """One table's rows among those ``sent``, as they are stored."""
 
+    def column(source: str, sql_type: str) -> str:
+        value = f"try_element_at(_fields, {literal(source)})"
+        return column_types.typed_value(value, sql_type, f"array_contains(days, {literal(source)})")
 
-def widest_type(sql_types: Sequence[str]) -> str:
-    """The narrowest type that can hold values of all the given ones."""
-    if sql_types and set(sql_types) <= set(_NUMBER_TYPES):
-        return max(sql_types, key=_NUMBER_TYPES.index)
-    return "BOOLEAN" if set(sql_types) == {"BOOLEAN"} else "STRING"
+    columns = _stored(layout)
+    return (
+        sent.where(f"schema_name = {literal(name[0])} AND table_name = {literal(name[1])}")
+        .selectExpr("*", f"{json.members('try_parse_json(row)')} AS _fields")
+        .selectExpr(*(column(*source) for source in columns.values()), struct_of(_CHANGE_FIELDS))
+        .toDF(*columns, _CHANGE)
+    )
 
 
-def _typed(column: Row) -> str:
-    sql_type = widest_type(column.sql_types)
-    value = f"try_cast(try_element_at(_fields, {literal(column.name)}) AS {sql_type})"
-    if column.is_time and sql_type == "BIGINT":
-        return wall_time_from_millis(value)
-    return value
+def _winners(rows: DataFrame) -> DataFrame:
+    whole = rows.selectExpr("struct(*) AS stored", f"{_CHANGE}.*")
+    return changes.winning_changes(whole, ["row_id"]).select("stored.*")

@@ -1,5 +1,6 @@
 """Moderating messages as they arrive."""
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,17 @@ from sluiceway.concurrency import run_together
 from sluiceway.functions.times import utc_time
 from sluiceway.operators import codec, commands, moderation
 from sluiceway.operators.masking import Dictionary
-from sluiceway.operators.records import FORWARDED_RECORD_SCHEMA, PARTITION, of_topics
-from sluiceway.payloads import CHAT_TOPICS, ChatTopics
+from sluiceway.operators.records import (
+    FORWARDED_RECORD_SCHEMA,
+    OFFSETS_PER_BATCH,
+    PARTITION,
+    of_topics,
+)
+from sluiceway.payloads import CHAT_TOPICS, MESSAGE, ChatTopics
 from sluiceway.sources.state import StateTable
 from sluiceway.streaming.job import Locations, MicroBatchJob
 from sluiceway.streaming.lists import BLOCKS, WORDS, ListKind
 
-# Each batch owns this many offsets of the output topic, and need not know where the last ended.
-_OFFSETS_PER_BATCH = 2**37
-
 _MESSAGE_SCHEMA = """appended_at TIMESTAMP, partition_no INT, log_offset BIGINT, id STRING,
     sender STRING, recipient STRING, sent_at BIGINT"""
 _VERDICT_SCHEMA = f"{_MESSAGE_SCHEMA}, dropped BOOLEAN, masked STRING, hits BIGINT, outcome STRING"
@@ -33,7 +36,7 @@ class ModerationService(MicroBatchJob):
     A message is judged by the commands appended at or before it, wherever the batches are cut.
     Every message's outcome goes to ``verdicts``, the deliveries to the topic in ``delivered`` and
     undecodable records to ``quarantine``. ``forward`` is also given each batch's delivered records,
-    at least once; ``KafkaTopics.append`` fits.
+    at least once and always under the same id; the ``append`` of any topics fits.
     """
 
     def __init__(
@@ -42,12 +45,13 @@ class ModerationService(MicroBatchJob):
         locations: Locations,
         topics: ChatTopics = CHAT_TOPICS,
         partitions: int = 3,
-        forward: Callable[[DataFrame], None] | None = None,
+        forward: Callable[[DataFrame, str], None] | None = None,
     ):
         super().__init__(spark, locations)
         self._topics = topics
         self._partitions = partitions
         self._forward = forward
+        self._stored_dictionary: tuple[int, Dictionary] | None = None
         self.blocks = self._rule_table(BLOCKS)
         self.words = self._rule_table(WORDS)
         self.verdicts = self._output("verdicts", _VERDICT_SCHEMA)
@@ -77,23 +81,36 @@ class ModerationService(MicroBatchJob):
     def _deliver(
         self, messages: DataFrame, new_blocks: DataFrame, new_words: DataFrame, batch_id: int
     ) -> None:
-        old_blocks = self._as_stored(self.blocks.updates(batch_id, _pairs(messages)))
-        old_words = self._as_stored(self.words.updates(batch_id))
-        verdicts = moderation.moderate(
-            messages,
-            new_blocks.unionByName(old_blocks),
-            Dictionary(new_words.unionByName(old_words)),
+        old_blocks, dictionary = run_together(
+            self.spark,
+            lambda: self._as_stored(self.blocks.lookup(_pairs(messages), batch_id)),
+            lambda: self._dictionary(new_words, batch_id),
         )
+        verdicts = moderation.moderate(messages, new_blocks.unionByName(old_blocks), dictionary)
         self.verdicts.write(verdicts.drop("content", "hit_words"), batch_id)
         records = moderation.delivery_records(
             self.verdicts.read([batch_id]),
             self._topics.delivered,
             self._partitions,
-            first_offset=batch_id * _OFFSETS_PER_BATCH,
+            first_offset=batch_id * OFFSETS_PER_BATCH,
         )
         self.delivered.write(records, batch_id)
         if self._forward:
-            self._forward(self.delivered.read([batch_id]))
+            service_id = zlib.crc32(self.locations.progress.encode())
+            self._forward(self.delivered.read([batch_id]), f"moderation-{service_id}-{batch_id}")
+
+    def _dictionary(self, new_words: DataFrame, batch_id: int) -> Dictionary:
+        """The batch's dictionary. A compiled one serves for as long as no word command comes."""
+        held, self._stored_dictionary = self._stored_dictionary, None
+        unchanged = new_words.isEmpty()
+        if unchanged and held and held[0] == batch_id:
+            dictionary = held[1]
+        else:
+            old_words = self._as_stored(self.words.updates(batch_id))
+            dictionary = Dictionary(new_words.unionByName(old_words))
+        if unchanged and dictionary.is_inline:
+            self._stored_dictionary = batch_id + 1, dictionary
+        return dictionary
 
     def _rule_table(self, kind: ListKind) -> StateTable:
         return kind.table(self.spark, self.locations)
@@ -117,7 +134,8 @@ class UnorderedModerationService(ModerationService):
     """
 
     def _rule_table(self, kind: ListKind) -> StateTable:
-        return StateTable(self.spark, f"{self.locations.state}/{kind.name}", kind.schema)
+        path = f"{self.locations.state}/{kind.name}"
+        return StateTable(self.spark, path, kind.schema, key=kind.key)
 
     def _as_stored(self, rules: DataFrame) -> DataFrame:
         return rules
@@ -149,7 +167,7 @@ class FixedRulesModerator(MicroBatchJob):
         return moderation.clean_messages(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        blocks = moderation.by_pair(self._blocks.updates(matching=_pairs(batch)))
+        blocks = moderation.by_pair(self._blocks.lookup(_pairs(batch)))
         passed = moderation.drop_blocked(batch, blocks.select(*moderation.PAIR))
         delivered = self._dictionary.mask(passed).selectExpr(
             "* EXCEPT (content, hit_words, hits, masked)",
@@ -157,3 +175,27 @@ class FixedRulesModerator(MicroBatchJob):
             "masked AS content",
         )
         self.delivered.write(delivered, batch_id)
+
+
+class DeliveryReader(MicroBatchJob):
+    """Reads the service's output topic into ``messages``; bad records go to ``quarantine``."""
+
+    def __init__(
+        self, spark: SparkSession, locations: Locations, topic: str = CHAT_TOPICS.delivered
+    ):
+        super().__init__(spark, locations)
+        self._topic = topic
+        fields = ", ".join(f"{field.column} {field.wire_type}" for field in MESSAGE)
+        self.messages = self._output("messages", f"{FORWARDED_RECORD_SCHEMA}, {fields}")
+        self.quarantine = self._quarantine()
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return codec.decode_topic(stream, self._topic, MESSAGE)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        messages = codec.accepted(batch).drop("record_value", "problem")
+        run_together(
+            self.spark,
+            lambda: self.messages.write(messages, batch_id),
+            lambda: self.quarantine.write(codec.rejected(batch), batch_id),
+        )

@@ -12,7 +12,8 @@ from sluiceway.operators.ordered import Ordering, previous, scan, time_span
 from sluiceway.operators.records import of_topics
 from sluiceway.payloads import EVENT_TOPIC
 from sluiceway.sources.state import StateTable
-from sluiceway.streaming.job import Locations, MicroBatchJob, WindowedJob, Windowing
+from sluiceway.streaming.job import Locations, MicroBatchJob
+from sluiceway.streaming.windowed import WindowedJob, Windowing, real_time
 
 
 class FloodMonitor(WindowedJob):
@@ -22,7 +23,9 @@ class FloodMonitor(WindowedJob):
     set of them would grow in a single row.
     """
 
+    row_schema = "sender STRING, recipient STRING"
     output_schema = "sender STRING, window_start TIMESTAMP, recipients BIGINT, messages BIGINT"
+    aggregate_operator = 1
 
     def __init__(
         self,
@@ -37,22 +40,29 @@ class FloodMonitor(WindowedJob):
         self._recipients = recipients
         self._window = F.window("time", length, slide)
 
-    def windows(self, messages: DataFrame) -> DataFrame:
-        sent = between_users(messages).selectExpr("sender", "recipient", "appended_at AS time")
+    def timed_rows(self, messages: DataFrame) -> list[DataFrame]:
+        return [between_users(messages).selectExpr("sender", "recipient", "appended_at AS time")]
+
+    def aggregate(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._window, "sender", "recipient").count()
+
+    def held(self, state: DataFrame) -> DataFrame:
+        return state.select("key.*", "value.*").toDF("window", "sender", "recipient", "count")
+
+    def report(self, aggregated: DataFrame) -> DataFrame:
+        start = f"{real_time('window.start')} AS window_start"
         return (
-            self._timed(sent)
-            .groupBy(self._window, "sender", "recipient")
-            .count()
-            .groupBy("window", "sender")
+            aggregated.groupBy("window", "sender")
             .agg(F.expr("count(recipient) AS recipients"), F.expr("sum(count) AS messages"))
             .where(f"recipients >= {self._recipients}")
-            .selectExpr("sender", "window.start AS window_start", "recipients", "messages")
+            .selectExpr("sender", start, "recipients", "messages")
         )
 
 
 class ConversationTracker(WindowedJob):
     """Reports each conversation between two users once ``silence`` has ended it."""
 
+    row_schema = "user_a STRING, user_b STRING, is_from_a BOOLEAN"
     output_schema = """user_a STRING, user_b STRING, started_at TIMESTAMP, ended_at TIMESTAMP,
         from_a BIGINT, from_b BIGINT"""
 
@@ -66,7 +76,7 @@ class ConversationTracker(WindowedJob):
         super().__init__(spark, locations, windowing)
         self._silence = silence
 
-    def windows(self, messages: DataFrame) -> DataFrame:
+    def timed_rows(self, messages: DataFrame) -> list[DataFrame]:
         exchanged = (
             between_users(messages)
             .where("sender != recipient")
@@ -77,17 +87,28 @@ class ConversationTracker(WindowedJob):
                 "appended_at AS time",
             )
         )
-        return (
-            self._timed(exchanged)
-            .groupBy("user_a", "user_b", F.session_window("time", self._silence))
-            .agg(
-                F.expr("min(time) AS started_at"),
-                F.expr("max(time) AS ended_at"),
-                F.expr("count_if(is_from_a) AS from_a"),
-                F.expr("count_if(NOT is_from_a) AS from_b"),
-            )
-            .where("from_a + from_b > 0")
-            .drop("session_window")
+        return [exchanged]
+
+    def aggregate(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.session_window("time", self._silence), "user_a", "user_b").agg(
+            F.expr("min(time) AS first_at"),
+            F.expr("max(time) AS last_at"),
+            F.expr("sum(int(is_from_a)) AS from_a"),
+            F.expr("count(is_from_a) AS messages"),
+        )
+
+    def held(self, state: DataFrame) -> DataFrame:
+        names = ("session_window", "user_a", "user_b", "first_at", "last_at", "from_a", "messages")
+        return state.select("value.*").toDF(*names)
+
+    def report(self, aggregated: DataFrame) -> DataFrame:
+        return aggregated.where("messages > 0").selectExpr(
+            "user_a",
+            "user_b",
+            f"{real_time('first_at')} AS started_at",
+            f"{real_time('last_at')} AS ended_at",
+            "from_a",
+            "messages - from_a AS from_b",
         )
 
 
@@ -99,7 +120,9 @@ class DeadlineMonitor(WindowedJob):
     often a receipt is repeated.
     """
 
+    row_schema = "partition_no INT, log_offset BIGINT, is_receipt BOOLEAN"
     output_schema = "partition_no INT, log_offset BIGINT, appended_at TIMESTAMP"
+    inputs = 2
 
     def __init__(
         self,
@@ -115,7 +138,7 @@ class DeadlineMonitor(WindowedJob):
         self._topic = topic
         self._deadline = deadline
 
-    def windows(self, records: DataFrame, receipts: DataFrame) -> DataFrame:
+    def timed_rows(self, records: DataFrame, receipts: DataFrame) -> list[DataFrame]:
         appended = of_topics(records, [self._topic]).selectExpr(
             "partition_no", "log_offset", "false AS is_receipt", "appended_at AS time"
         )
@@ -124,13 +147,21 @@ class DeadlineMonitor(WindowedJob):
             .where(f"reader = {literal(self._reader)}")
             .selectExpr("partition_no", "log_offset", "true AS is_receipt", "handled_at AS time")
         )
-        return (
-            self._timed(appended)
-            .union(self._timed(handled))
-            .groupBy("partition_no", "log_offset", F.session_window("time", self._deadline))
-            .agg(F.expr("min(time) AS appended_at"), F.expr("any(is_receipt) AS has_receipt"))
-            .where("NOT has_receipt")
-            .drop("session_window", "has_receipt")
+        return [appended, handled]
+
+    def aggregate(self, rows: DataFrame) -> DataFrame:
+        session = F.session_window("time", self._deadline)
+        return rows.groupBy(session, "partition_no", "log_offset").agg(
+            F.expr("min(time) AS first_at"), F.expr("max(is_receipt) AS has_receipt")
+        )
+
+    def held(self, state: DataFrame) -> DataFrame:
+        names = ("session_window", "partition_no", "log_offset", "first_at", "has_receipt")
+        return state.select("value.*").toDF(*names)
+
+    def report(self, aggregated: DataFrame) -> DataFrame:
+        return aggregated.where("NOT has_receipt").selectExpr(
+            "partition_no", "log_offset", f"{real_time('first_at')} AS appended_at"
         )
 
 

@@ -364,4 +364,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "metric_samples": maker.samples(),
         "metric_rules": odd_rules(),
         "admin_reports": maker.reports(),
+        "record_reads": [
+            {**row, "read_at": at(maker.choice([-1, 0, 43_199, 43_200]))} for row in records[20:]
+        ],
     }

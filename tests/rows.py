@@ -21,6 +21,11 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+def second_of(column: str) -> str:
+    """The whole seconds from ``START`` to a time."""
+    return f"unix_seconds({column}) - {int(START.timestamp())}"
+
+
 def _arrow(schema: str, rows: Sequence[Mapping | tuple]) -> pa.Table:
     layout = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     named = [row if isinstance(row, Mapping) else dict(zip(layout.names, row)) for row in rows]

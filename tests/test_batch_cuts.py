@@ -6,13 +6,14 @@ from sluiceway.operators import codec
 from sluiceway.payloads import CHAT_TOPICS, MESSAGE
 from sluiceway.plans import chat_streams_sql, event_streams_sql
 from sluiceway.schemas import COORDINATES, LOG_ORDER, TOPIC_ORDER
-from sluiceway.sources.replay import Replay, even_cuts
+from sluiceway.sources.replay import Replay, cut_at, even_cuts
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.backfill import Backfill
-from sluiceway.streaming.job import Locations, StreamingJob, Windowing
+from sluiceway.streaming.job import Locations, StreamingJob
 from sluiceway.streaming.moderation import ModerationService
 from sluiceway.streaming.monitors import ConversationTracker, FloodMonitor, TaskStatusMonitor
 from sluiceway.streaming.records import RedeliveryFilter
+from sluiceway.streaming.windowed import Windowing
 from tests.comparing import assert_matches_sql
 
 
@@ -29,7 +30,7 @@ def feed(spark, odd_dir, tmp_path):
         ordered = read_table(spark, odd_dir, table).coalesce(1).sortWithinPartitions(*order)
         rows = ordered.selectExpr("*", "monotonically_increasing_id() AS turn")
         cuts = [rows.count() * step // 5 for step in range(1, 5)]
-        Backfill.feed(job, [Replay(rows, str(tmp_path / "input"), "turn", cuts)])
+        Backfill.feed(job, [Replay(rows, str(tmp_path / "input"), cut_at("turn", cuts))])
 
     return run
 
@@ -72,7 +73,7 @@ def test_task_status_monitor(spark, odd_dir, locations, feed):
 def test_windowed_monitors(spark, odd_dir, locations, feed, make, sql):
     monitor = make(spark, locations, windowing=Windowing(partitions=2))
     feed(monitor, "chat_messages", TOPIC_ORDER)
-    assert_matches_sql(monitor.results(), odd_dir, sql)
+    assert_matches_sql(monitor.results_so_far(), odd_dir, sql)
 
 
 def test_a_larger_archive_is_cut_into_more_instalments_of_bounded_size(spark):

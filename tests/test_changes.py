@@ -8,12 +8,14 @@ import pytest
 
 from sluiceway.operators import changes
 from sluiceway.operators.changes import ORDERS, PAYMENTS, USERS, CapturedTable, ColumnType
+from sluiceway.operators.column_types import widest_type
 from sluiceway.plans import change_streams
 from sluiceway.plans import changes as jobs
 from sluiceway.plans.inputs_sql import CHANGES
-from sluiceway.streaming.mirror import widest_type
+from sluiceway.streaming.job import Locations
+from sluiceway.streaming.mirror import TableMirror
 from tests.change_model import change
-from tests.comparing import duck
+from tests.comparing import assert_matches_sql, duck
 from tests.rows import frame, logged, record, values, write_archive
 
 
@@ -87,8 +89,8 @@ def test_a_rerun_publishes_only_new_changes_and_new_tables(spark, tmp_path):
         feed = spark.read.parquet(f"{output}/topics")
         return [row[:1] + row[2:] for row in values(feed, "topic", "log_offset", "row_id", "lsn")]
 
-    users = [("shop.public.users", 1, 0), ("shop.public.users", 2, 0), ("shop.public.users", 1, 50)]
-    orders = [("shop.public.orders", 3, 0), ("shop.public.orders", 3, 60)]
+    users = [("shop.public.users", 1, 1), ("shop.public.users", 2, 1), ("shop.public.users", 1, 50)]
+    orders = [("shop.public.orders", 3, 1), ("shop.public.orders", 3, 60)]
     assert publish([2, 1], 2, ["public.users"]) == users
     again = publish([2, 1, 9], 3, ["public.users", "public.orders"])
     assert again == [*orders, *users, ("shop.public.users", 1, 70)]
@@ -116,7 +118,7 @@ def test_mirrored_tables_appear_and_widen_with_their_records(spark, tmp_path):
     change_streams.mirror_all_tables_stream(spark, archive, str(tmp_path / "out"))
     tables = tmp_path / "out/output/tables"
     assert sorted(path.name for path in tables.iterdir()) == ["%2E%2E.%2Fx", "shop.stock"]
-    mirrored = spark.read.parquet(str(tables / "shop.stock"))
+    mirrored = TableMirror(spark, Locations.under(f"{tmp_path}/out")).tables()["shop", "stock"]
     assert mirrored.columns == ["id", "Count", "count_", "fresh", "seen"]
     assert values(mirrored) == [
         (1, None, 5, None, datetime(1970, 1, 2)),
@@ -125,6 +127,44 @@ def test_mirrored_tables_appear_and_widen_with_their_records(spark, tmp_path):
     ]
 
 
+def test_the_mirror_writes_only_changed_rows_until_a_type_widens(spark, tmp_path):
+    bins = CapturedTable("yard", "bins", {})
+    day, time = ({"type": "int64", "name": f"x.{kind}"} for kind in ("Date", "Timestamp"))
+    money = {"type": "string", "name": "x.Decimal", "parameters": {"scale": "2"}}
+    records = [
+        change(bins, "c", 1, 1, {"due": day}, due=-1, size=2**53 + 1, cost=2**53 + 1),
+        change(bins, "c", 2, 2, note="added"),
+        change(bins, "u", 2, 3, {"due": time, "cost": money}, due=1000, size=1.5, cost="0.25"),
+    ]
+    mirror, written = TableMirror(spark, Locations.under(str(tmp_path))), []
+    for batch_id, row in enumerate(logged(records)):
+        mirror.handle(frame(spark, "change_records", [row]), batch_id)
+        part = spark.read.parquet(f"{tmp_path}/output/tables/yard.bins/batches_*_{batch_id}")
+        written.append((values(part, "id"), mirror.tables()["yard", "bins"].count()))
+    assert written == [([(1,)], 1), ([(2,)], 2), ([(1,), (2,)], 2)]
+    assert values(mirror.tables()["yard", "bins"], "cost", "due", "size") == [
+        (Decimal("0.25"), datetime(1970, 1, 1, 0, 0, 1), "1.5"),
+        (2**53 + 1, datetime(1969, 12, 31), "9007199254740993"),
+    ]
+
+
+def test_the_mirror_keeps_every_row_of_tables_that_change_shape(spark, sample_dir):
+    depot = CHANGES.replace("change_records", "depot_changes")
+    winners = f"""WITH {depot} SELECT source_table, row_id FROM changes
+        QUALIFY lsn = max(lsn) OVER (PARTITION BY source_table, row_id) AND op != 'd'"""
+    mirrored = change_streams.mirror_all_tables_stream(spark, sample_dir, log="depot_changes")
+    assert_matches_sql(mirrored.select("source_table", "row_id"), sample_dir, winners)
+
+
+def test_times_are_null_only_where_they_would_overflow(spark):
+    most = 2**63 // 1000
+    times = [-most - 1, -most, 253_402_300_800_000, most, most + 1]
+    rows = logged([change(ORDERS, "c", 1, 1, None, time, order_date=time) for time in times])
+    events = changes.table_events(frame(spark, "change_records", rows), ORDERS)
+    millis = ("unix_millis(committed_at)", ColumnType.WALL_TIME.write("order_date"))
+    assert values(events, *millis) == [(None, None)] * 2 + [(time, time) for time in times[1:-1]]
+
+
 def test_the_mirror_holds_each_rows_winning_change(spark, odd_dir):
     winners = f"""WITH {CHANGES} SELECT source_table, row_id, r::VARCHAR AS row FROM changes
         QUALIFY lsn = max(lsn) OVER (PARTITION BY source_table, row_id) AND op != 'd'"""
@@ -142,6 +182,7 @@ def test_the_mirror_holds_each_rows_winning_change(spark, odd_dir):
 
 def test_types_widen_to_the_narrowest_that_holds_them_all():
     assert widest_type(["BIGINT", "INT"]) == "BIGINT"
-    assert widest_type(["INT", "DOUBLE"]) == "DOUBLE"
+    assert widest_type(["DECIMAL(38,4)", "INT", "DECIMAL(38,2)"]) == "DECIMAL(38,4)"
+    assert widest_type(["BIGINT", "DOUBLE"]) == "STRING"
     assert widest_type(["BOOLEAN"]) == "BOOLEAN"
     assert widest_type(["BOOLEAN", "INT"]) == widest_type([]) == "STRING"

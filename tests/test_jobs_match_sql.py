@@ -16,6 +16,7 @@ ARCHIVES = ["sample_dir", "odd_dir", "empty_dir"]
 WITHOUT_SQL = {
     "active_users_approx",
     "block_risk_model",
+    "chat_delivery_stream",
     "chat_publish",
     "delivery_latency_quantiles",
     "frequent_tokens_approx",

@@ -67,10 +67,21 @@ def test_state_is_read_as_of_a_batch_and_seeded_only_once(spark, tmp_path):
 @pytest.mark.parametrize("broadcast_limit", [state.MAX_BROADCAST_KEYS, 1])
 def test_state_is_narrowed_to_the_keys_of_a_batch(spark, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(state, "MAX_BROADCAST_KEYS", broadcast_limit)
-    table = StateTable(spark, str(tmp_path), STATE_SCHEMA, latest)
+    table = StateTable(spark, str(tmp_path), STATE_SCHEMA, latest, key=["key"])
     table.seed(frame(spark, STATE_SCHEMA, [(1, 0), (2, 0), (None, 0)]))
     keys = frame(spark, "key INT", [(2,), (2,), (None,), (7,)])
-    assert values(table.updates(matching=keys)) == [(None, 0), (2, 0)]
+    assert values(table.lookup(keys)) == [(None, 0), (2, 0)]
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "BUCKET_BYTES", 20_000)
+    table = StateTable(spark, str(tmp_path), STATE_SCHEMA, latest, key=["key"])
+    table.seed(spark.range(300_000).selectExpr("int(id) AS key", "0 AS turn"))
+    table.update(frame(spark, STATE_SCHEMA, [(7, 1)]), 0)
+    found = table.lookup(frame(spark, "key INT", [(7,), (299_999,), (-1,)]))
+    assert values(found) == [(7, 0), (7, 1), (299_999, 0)]
+    assert spark.read.parquet(*found.inputFiles()).count() < 20_000
+    assert table.read().count() == 300_000
 
 
 def test_merging_parts_keeps_sums_exact_and_spares_a_large_seed(spark, tmp_path):
@@ -96,6 +107,7 @@ def test_state_never_removes_what_an_earlier_run_wrote(spark, tmp_path):
         later_run.replace(frame(spark, STATE_SCHEMA, [(batch_id, 0)]), batch_id)
     assert values(later_run.read()) == [(3, 0)]
     assert sorted(path.name[-1] for path in tmp_path.iterdir()) == ["0", "2", "3"]
+    assert later_run.superseded() == [f"{tmp_path}/batches_-1_0"]
 
 
 @pytest.mark.parametrize("time_type", ["TIMESTAMP", "TIMESTAMP_NTZ"])

@@ -2,7 +2,9 @@
 
 from dataclasses import replace
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,8 +12,13 @@ from pyspark.errors import StreamingQueryException
 from sluiceway.folders import COMPLETE_MARKER
 from sluiceway.operators import codec, commands
 from sluiceway.operators.changes import ORDERS, USERS
+from sluiceway.operators.masking import Dictionary
+from sluiceway.operators.records import SOURCE_COORDINATES, SOURCE_HEADERS
 from sluiceway.payloads import CHAT_TOPICS, MESSAGE, ChatTopics
 from sluiceway.plans import chat_streams, event_streams
+from sluiceway.plans.chat_streams_sql import CHAT_DELIVERIES
+from sluiceway.schemas import COORDINATES
+from sluiceway.session import SHUFFLE_PARTITIONS, temporary_settings
 from sluiceway.sources.replay import Replay
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.job import Locations, MicroBatchJob
@@ -23,6 +30,7 @@ from sluiceway.streaming.records import EventCounter, RedeliveryFilter
 from sluiceway.streaming.replicas import OrderTotals, ReplicaSync
 from tests.change_model import change
 from tests.chat_model import ban, block, delivered_text, message
+from tests.comparing import assert_matches_sql
 from tests.rows import at, frame, logged, record, values, write_archive
 
 
@@ -55,11 +63,11 @@ def test_the_service_repeats_a_failed_batch_with_the_same_result(spark, location
         *(ban("mud", "remove"), record("messages", "bo", b"?"), message("bo", "ann", "mud four")),
     ]
     rows = frame(spark, "topic_records", logged(traffic))
-    replay = Replay(rows, str(tmp_path / "input"), "log_offset", [2])
+    replay = Replay(rows, str(tmp_path / "input"), "int(log_offset > 2)")
     forwarded = []
 
-    def forward(records) -> None:
-        forwarded.append(values(records, "log_offset", "source_offset"))
+    def forward(records, delivery_id: str) -> None:
+        forwarded.append((delivery_id, values(records, "log_offset", "source_offset")))
         if len(forwarded) == 2:
             raise OSError("the receiver is down")
 
@@ -116,27 +124,54 @@ def test_unordered_moderation_neither_waits_nor_retracts_nor_looks_ahead(feed):
     assert outcomes == [(1, "clean"), (2, "dropped"), (4, "clean")]
 
 
-@pytest.mark.parametrize("lag_seconds", [0, -40 * 86_400, 400 * 86_400])
+@pytest.mark.parametrize("partitions", ["1", "7"])
 def test_unordered_moderation_matches_a_loop_over_the_commands_read(
-    spark, odd_dir, tmp_path, lag_seconds
+    spark, odd_dir, monkeypatch, partitions
 ):
-    verdicts = chat_streams.moderation_unordered_stream(
-        spark, odd_dir, str(tmp_path), block_lag_seconds=lag_seconds, word_lag_seconds=-lag_seconds
+    monkeypatch.setattr("sluiceway.sources.replay.ROWS_PER_SHUFFLE_PARTITION", 10)
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
+        verdicts = chat_streams.moderation_unordered_stream(spark, odd_dir)
+    decoded = codec.decode(read_table(spark, odd_dir, "topic_records"), CHAT_TOPICS.inputs)
+    reads = read_table(spark, odd_dir, "record_reads")
+    rows = codec.accepted(decoded).join(reads, list(COORDINATES), "left").toArrow().to_pylist()
+
+    def half_day(row: dict) -> float:
+        return row["read_at"].timestamp() // 43_200 if row["read_at"] else float("inf")
+
+    def known_to(sent: dict) -> list[dict]:
+        return [row for row in rows if half_day(row) <= half_day(sent)]
+
+    assert values(verdicts, "partition_no", "log_offset", "content") == sorted(
+        (row["partition_no"], row["log_offset"], delivered_text(row, known_to(row)))
+        for row in rows
+        if row["topic"] == "messages"
     )
-    read_so_far, expected = [], []
-    for folder in sorted((tmp_path / "input").glob("released-*")):
-        decoded = codec.decode(spark.read.parquet(str(folder)), CHAT_TOPICS.inputs)
-        batch = codec.accepted(decoded).toArrow().to_pylist()
-        read_so_far += [row for row in batch if row["topic"] != "messages"]
-        expected += [
-            (row["partition_no"], row["log_offset"], delivered_text(row, read_so_far))
-            for row in batch
-            if row["topic"] == "messages"
-        ]
-    stored = read_table(spark, odd_dir, "topic_records")
-    sound = codec.accepted(codec.decode_topic(stored, "messages", MESSAGE))
-    assert len(expected) == sound.count()
-    assert values(verdicts, "partition_no", "log_offset", "content") == sorted(expected)
+
+
+@pytest.mark.parametrize("archive", ["sample_dir", "odd_dir"])
+def test_the_whole_chat_delivers_each_message_once_and_in_order(request, spark, archive):
+    data_dir = request.getfixturevalue(archive)
+    received = chat_streams.chat_delivery_stream(spark, data_dir)
+    assert_matches_sql(received.drop("partition_no", "log_offset"), data_dir, CHAT_DELIVERIES)
+    stored = read_table(spark, data_dir, "chat_messages").selectExpr(*SOURCE_COORDINATES)
+    rows = values(
+        received.join(stored, list(SOURCE_HEADERS)),
+        *("record_key", "unix_micros(appended_at)", *SOURCE_HEADERS, "partition_no", "log_offset"),
+    )
+    assert len({row[-2:] for row in rows}) == len(rows)
+    for one, other in pairwise(rows):
+        assert one[0] != other[0] or (one[-2] == other[-2] and one[-1] < other[-1])
+
+
+def test_an_unchanged_dictionary_is_compiled_once(spark, locations, monkeypatch):
+    compiled = Mock(side_effect=Dictionary)
+    monkeypatch.setattr("sluiceway.streaming.moderation.Dictionary", compiled)
+    service = ModerationService(spark, locations)
+    said = message("bo", "ann", "mud")
+    for batch_id, row in enumerate(logged([ban("mud"), said, said, ban("mud", "remove"), said])):
+        service.handle(frame(spark, "topic_records", [row]), batch_id)
+    assert values(service.verdicts.read(), "batch_id", "masked") == [(1, "***"), (2, "***"), (4, "mud")]
+    assert compiled.call_count == 4
 
 
 def test_an_older_command_read_later_does_not_restore_a_block(feed):
@@ -205,13 +240,13 @@ def test_totals_take_back_what_a_change_undoes_even_if_its_batch_is_redone(spark
     Path(job.totals.path, "batches_0_0", COMPLETE_MARKER).unlink()
     job.handle(moved, 0)
     job.handle(moved, 1)
-    assert values(job.totals.read()) == [(8, 1, 4)]
+    assert values(job.current()) == [(8, 1, 4)]
 
 
 def test_open_sessions_survive_a_restart_and_ended_ones_are_forgotten(spark, locations, tmp_path):
     sent = [("ann", "bo", 0), ("cy", "bo", 1_800), ("bo", "ann", 1_800), ("ann", "bo", 3_600.5)]
     rows = logged([{"sender": a, "recipient": b, "appended_at": at(s)} for a, b, s in sent])
-    replay = Replay(frame(spark, "chat_messages", rows), str(tmp_path / "in"), "log_offset", [1])
+    replay = Replay(frame(spark, "chat_messages", rows), str(tmp_path / "in"), "log_offset div 2")
     tracker = ConversationTracker(spark, locations)
     for instalment in (0, 1):
         replay.release(instalment)
@@ -224,17 +259,18 @@ def test_open_sessions_survive_a_restart_and_ended_ones_are_forgotten(spark, loc
     assert values(state.where("key.user_a IS NOT NULL"), "key.user_a") == [("ann",)]
 
 
-def test_a_finished_backfill_adds_nothing_when_run_again(spark, tmp_path):
-    archive = write_archive(tmp_path, topic_records=logged([event(number) for number in range(6)]))
-    for _ in range(2):
+def test_a_finished_backfill_adds_only_what_the_archive_has_gained(spark, tmp_path):
+    for run, count in enumerate([6, 6, 12]):
+        records = logged([event(number) for number in range(count)])
+        archive = write_archive(tmp_path / f"archive-{run}", topic_records=records)
         events = event_streams.event_reader_stream(spark, archive, str(tmp_path / "out"))
-        assert values(events, "id") == [(number,) for number in range(6)]
+        assert values(events, "id") == [(number,) for number in range(count)]
 
 
 @pytest.mark.parametrize("reused", ["output", "state"])
 def test_output_or_state_without_its_progress_is_refused(spark, feed, locations, tmp_path, reused):
     feed(EventCounter, logged([event(1)]))
     mixed = replace(Locations.under(str(tmp_path / "new")), **{reused: getattr(locations, reused)})
-    replay = Replay(frame(spark, "topic_records", []), str(tmp_path / "input"), "log_offset", [])
+    replay = Replay(frame(spark, "topic_records", []), str(tmp_path / "input"), "0")
     with pytest.raises(ValueError, match=f"{reused} holds batches"):
         EventCounter(spark, mixed).start(replay.stream)
