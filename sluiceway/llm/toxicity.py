@@ -1,11 +1,12 @@
 """Scoring toxicity on text whose disguises have been undone.
 
-The classifier looks for cues: words and word stems that are far likelier in toxic documents. Cues
-only ever raise a score, so a few insults weigh the same in a book as in a comment, and sheer length
-condemns nothing.
+The classifier counts cues: words and word stems that are far likelier in toxic documents. Cues only
+ever raise a score, so no friendly padding offsets an insult. Length only ever lowers it, and by its
+logarithm, since a long text holds some cues by chance.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,9 +26,15 @@ THRESHOLD = 0.5
 
 _STEM_BYTES = (4, 5, 6)
 _LEAST_ODDS_RATIO = 3
-_RIDGE = 0.02
+_CUE_RIDGE = 1.0
+_COMMON_RIDGE = 0.02
+# The logarithm of a text's words is divided by this, to be of the same size as the other inputs.
+_LENGTH_SCALE = 5
+# Keeps a text without any cue below the threshold, however short it is.
+_HIGHEST_BIAS = -1.0
 _FITTING_STEPS = 400
 _COUNTING_SLICE_BYTES = 2 * 2**20
+_INPUTS = "cues ARRAY<INT>, strengths ARRAY<DOUBLE>, length DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -37,6 +44,7 @@ class ToxicityModel:
     characters: CharModel
     cues: np.ndarray
     weights: np.ndarray
+    length_discount: float
     bias: float
 
     def restored(self, text: Column | str = "text") -> Column:
@@ -44,12 +52,12 @@ class ToxicityModel:
         return over_texts(Restorer(self.characters).restore, "STRING", text)
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that the text is toxic. A null or empty one gets the lowest."""
+        """The probability that the text is toxic. A null or empty one is never rejected."""
         return over_texts(partial(self._score, Restorer(self.characters)), "DOUBLE", text)
 
     def _score(self, restorer: Restorer, texts: pa.Array) -> pa.Array:
-        found = _find_cues(self.cues, restorer.restore(texts))
-        return pa.array(_chances(found, self.weights, self.bias))
+        inputs = _inputs(self.cues, restorer.restore(texts))
+        return pa.array(_chances(inputs, self.weights, self.length_discount, self.bias))
 
 
 def train_toxicity_model(
@@ -77,9 +85,10 @@ def train_toxicity_model(
     examples = materialize(distinct.select(restored, "toxic"), "toxicity-examples")
 
     cues = _choose_cues(examples, max_cues)
-    found = over_texts(partial(_find_cues, cues), "ARRAY<INT>", "text").alias("found")
-    patterns = examples.groupBy(found, "toxic").count().orderBy("found", "toxic").limit(max_examples)
-    return ToxicityModel(characters, cues, *_fit(patterns.toArrow(), len(cues)))
+    inputs = over_texts(partial(_inputs, cues), _INPUTS, "text").alias("inputs")
+    design = examples.select(inputs, "toxic", F.xxhash64("text").alias("draw"))
+    ordered = design.orderBy("draw", "toxic").limit(max_examples).toArrow()
+    return ToxicityModel(characters, cues, *_fit(ordered, len(cues)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -101,7 +110,7 @@ def _features(words: W.Words) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(chosen, hashes.view(np.int64)) for chosen, hashes in features]
 
 
-def _count_features(batches):
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many distinct words of toxic and of clean documents each feature occurs."""
     for batch in batches:
         for part in slices(batch["text"], _COUNTING_SLICE_BYTES):
@@ -138,35 +147,53 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
     return np.unique(best.select("feature").toArrow()["feature"].to_numpy())
 
 
-def _find_cues(cues: np.ndarray, texts: pa.Array) -> pa.Array:
-    """For each text, the distinct ``cues`` that it holds, as rising indices."""
+def _inputs(cues: np.ndarray, texts: pa.Array) -> pa.Array:
+    """For each text, the indices of its ``cues``, how strongly each occurs, and its length."""
     words = W.plain_words(texts)
     owners, pairs = words.owners(), []
     for chosen, hashes in _features(words):
         indices = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy()
         pairs.append(owners[chosen[indices >= 0]] << 32 | indices[indices >= 0])
-    found = np.unique(np.concatenate(pairs))
-    return W.lists(found.astype(np.int32), np.searchsorted(found >> 32, np.arange(len(texts) + 1)))
+    found, uses = np.unique(np.concatenate(pairs), return_counts=True)
+    bounds = np.searchsorted(found >> 32, np.arange(len(texts) + 1))
+    return W.structs(
+        cues=W.lists(found.astype(np.int32), bounds),
+        strengths=W.lists(np.log1p(uses), bounds),
+        length=np.log1p(words.counts()) / _LENGTH_SCALE,
+    )
+
+
+def _entries(inputs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, index and strength of every cue in ``inputs``."""
+    cues, strengths = inputs.field("cues"), inputs.field("strengths")
+    parts = cues.value_parent_indices(), cues.flatten(), strengths.flatten()
+    return tuple(part.to_numpy() for part in parts)
 
 
-def _chances(found: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
-    rows, cues = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
-    return 1 / (1 + np.exp(-bias - np.bincount(rows, weights[cues], len(found))))
+def _chances(inputs: pa.Array, weights: np.ndarray, discount: float, bias: float) -> np.ndarray:
+    rows, cues, strengths = _entries(inputs)
+    evidence = np.bincount(rows, weights[cues] * strengths, len(inputs))
+    return 1 / (1 + np.exp(discount * inputs.field("length").to_numpy() - bias - evidence))
 
 
-def _fit(patterns: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression with weights of at least 0, by projected AdaGrad."""
-    found = patterns["found"].combine_chunks()
-    rows, cues = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
-    toxic, copies = (patterns[name].to_numpy().astype(float) for name in ("toxic", "count"))
-    parameters, squares = np.zeros(cue_count + 1), np.full(cue_count + 1, 1e-9)
+def _fit(examples: pa.Table, cue_count: int) -> tuple[np.ndarray, float, float]:
+    """The weights, length discount and bias of a logistic regression, by projected AdaGrad.
+
+    A weight is one that all cues share plus a penalised part of its own, so rare cues borrow their
+    strength from the common ones.
+    """
+    inputs, toxic = examples["inputs"].combine_chunks(), examples["toxic"].to_numpy().astype(float)
+    (rows, cues, strengths), lengths = _entries(inputs), inputs.field("length").to_numpy()
+    parameters, squares = np.zeros(cue_count + 3), np.full(cue_count + 3, 1e-9)
+    ridges = np.r_[np.full(cue_count, _CUE_RIDGE), _COMMON_RIDGE, _COMMON_RIDGE, 0]
     for _ in range(_FITTING_STEPS):
-        weights, bias = parameters[:-1], parameters[-1]
-        errors = (_chances(found, weights, bias) - toxic) * copies
-        # One imagined clean document without cues gives the bias a direction if there are no labels.
-        bias_slope = errors.sum() + 1 / (1 + math.exp(-bias))
-        slopes = np.r_[np.bincount(cues, errors[rows], cue_count) + _RIDGE * weights, bias_slope]
+        own, (shared, discount, bias) = parameters[:-3], parameters[-3:]
+        errors = _chances(inputs, own + shared, discount, bias) - toxic
+        by_cue = np.bincount(cues, errors[rows] * strengths, cue_count)
+        # An imagined empty, clean document gives the bias a direction even without labels.
+        by_bias = errors.sum() + 1 / (1 + math.exp(-bias))
+        slopes = np.r_[by_cue, by_cue.sum(), -errors @ lengths, by_bias] + ridges * parameters
         squares += slopes**2
         parameters = parameters - slopes / np.sqrt(squares)
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(parameters[-1])
+        parameters = np.r_[np.maximum(parameters[:-1], 0), min(parameters[-1], _HIGHEST_BIAS)]
+    return own + shared, float(discount), float(bias)
