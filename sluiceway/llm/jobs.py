@@ -101,7 +101,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training order of all documents, with sources weighted by the square root of their size."""
-    docs = read_corpus(spark, data_dir)
+    docs = read_corpus(spark, data_dir).select("doc_id", "source")
     mixed = mix_sources(docs, tempered_weights(docs))
     return mixed.selectExpr("document.doc_id", "* EXCEPT (document)")
 

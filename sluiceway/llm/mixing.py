@@ -2,7 +2,7 @@
 
 Each source is shuffled and cut into blocks. With the weight ``w``, block ``j`` is released at slot
 ``floor(j / w)`` and due by ``ceil((j + 1) / w)``, and every slot takes the released block with the
-earliest deadline. After any number of slots, each source is then less than one block from its share.
+earliest deadline. After any number of slots, each source is less than one block from its share.
 
 Weights are whole quotas of a period, after which the schedule repeats. One period is worked out
 where the job is submitted; every block's slot follows from it by arithmetic, without a global sort.
@@ -12,6 +12,7 @@ import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from sluiceway.operators.ordered import Ordering, running_sum, scan
 
 MAX_PERIOD = 100_000
 
-_UNITS_PER_SPAN = 50_000
+_DOCS_PER_SPAN = 50_000
 _LEAST_SPAN_BITS = 10
 
 Weights = Mapping[str | None, float]
@@ -44,12 +45,12 @@ def mix_sources(
     """One row for each use of a document in the mix, whose order is ``slot``, then ``place``.
 
     The SQL expression ``size`` measures a document; the default counts documents, and ``n_tokens``
-    would mix by tokens. A null or smaller size counts as 1. A block is ``block_size`` of these units
+    would mix by tokens. A null or smaller size counts as 1. A block is ``block_size`` such units
     and holds the documents that start in it, ``place`` units from its beginning.
 
     The mix is ``slots`` blocks long, by default just long enough to use every document. A source
     that runs out starts its next ``epoch``, so its documents are used equally often, to within one.
-    Rows also have their ``source``, its ``target_share``, the number of the ``block`` in that source,
+    Rows also have their ``source``, its ``target_share``, the number of the ``block`` in it,
     and the input row as the struct ``document``.
 
     A null source is a source like any other, under the key None. Sources without a positive weight
@@ -74,7 +75,7 @@ def mix_sources(
             "total": pa.array([sizes[source][1] for source in sources], pa.int64()),
             "wanted": pa.array([count * block_size for count in blocks], pa.int64()),
             "quota": pa.array(quotas, pa.int64()),
-            "first_turn": pa.array([sum(quotas[:no]) for no in range(len(quotas))], pa.int64()),
+            "first_turn": pa.array([0, *accumulate(quotas)][:-1], pa.int64()),
         }
     )
     offsets = pa.array([turn for own in turns for turn in own], pa.int64())
@@ -108,7 +109,8 @@ def whole_quotas(weights: Sequence[float]) -> list[int]:
     shared by largest remainder.
     """
     exact = [Fraction(str(weight)) for weight in weights]
-    shares = [weight / sum(exact) for weight in exact]
+    total = sum(exact)
+    shares = [weight / total for weight in exact]
     period = math.lcm(*(share.denominator for share in shares))
     if period <= MAX_PERIOD:
         return [int(share * period) for share in shares]
@@ -155,15 +157,15 @@ def _shuffled(docs: DataFrame, size: str, seed: int, count: int) -> DataFrame:
 
     The order is cut into spans by the leading bits of the draw, so no task sorts a whole source.
     """
+    identity = [name for name in ("doc_id", "text") if name in docs.columns]
     rows = docs.selectExpr(
         "source",
-        f"xxhash64({seed}, doc_id) AS draw",
+        f"xxhash64({seed}, {', '.join(identity)}) AS draw",
         f"{_units(size)} AS units",
         f"struct({', '.join(identifiers(docs.columns))}) AS document",
     )
-    bits = max((count // _UNITS_PER_SPAN).bit_length(), _LEAST_SPAN_BITS)
-    order = ["draw", "units", "xxhash64(document.text)"]
-    ordering = Ordering(["source"], order, f"shiftright(draw, {64 - bits})")
+    bits = max((count // _DOCS_PER_SPAN).bit_length(), _LEAST_SPAN_BITS)
+    ordering = Ordering(["source"], ["draw", "units"], f"shiftright(draw, {64 - bits})")
     return scan(rows, ordering, stop=running_sum("units")).selectExpr(
         "source", "document", "stop - units AS start"
     )
