@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--batch-limit", type=int, help="most files or records in a micro-batch")
     follow.add_argument("--interval", default="10 seconds", help="time between micro-batches")
     follow.add_argument("--once", action="store_true", help="stop when nothing is left to read")
-    follow.add_argument("--seed", metavar="DATA_DIR", help="an archive to take the first state from")
+    follow.add_argument("--seed", metavar="DATA_DIR", help="an archive with the first state")
     follow.set_defaults(command=_follow)
 
     superseded = commands.add_parser("superseded", help="list state folders that may be removed")

@@ -1,7 +1,7 @@
 """Scrapes as the text pages that a monitoring server collects, and back.
 
-A page has a section per metric: a ``# HELP`` line, a ``# TYPE`` line, and one line per series. It is
-what one process answers to one request, so its size does not grow with the archive.
+A page has a section per metric: a ``# HELP`` line, a ``# TYPE`` line, and one line per series. It
+is what one process answers to one request, so its size does not grow with the archive.
 """
 
 from pyspark.sql import DataFrame

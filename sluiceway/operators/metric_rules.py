@@ -200,8 +200,8 @@ def name_metrics(
     Excluded and unmatched samples are dropped, as are those left without a name or a number.
     Raises ``ValueError`` for an invalid pattern before any sample is read.
 
-    ``described`` adds ``quoted_labels`` and the ``metric_type`` and ``help`` that the rules may give
-    in columns of those names. Help is a template, like a name.
+    ``described`` adds ``quoted_labels`` and the ``metric_type`` and ``help`` that the rules may
+    give in columns of those names. Help is a template, like a name.
     """
 
     def step(rows: DataFrame, page: list[Rule]) -> DataFrame:

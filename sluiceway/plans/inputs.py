@@ -66,7 +66,11 @@ def read_snapshots(
 
 
 def read_chat_records(
-    spark: SparkSession, data_dir: str, topics: ChatTopics, partitions: int, word_partitions: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    topics: ChatTopics,
+    partitions: int,
+    word_partitions: int = 1,
 ) -> DataFrame:
     """The stored messages and commands as records of their topics, ready to be published."""
 

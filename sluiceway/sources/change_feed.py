@@ -20,6 +20,9 @@ from sluiceway.sources.replay import even_cuts
 SNAPSHOT_LSN = 1
 
 _EVENT = ["topic", "row_id", "lsn"]
+_FEED_SCHEMA = f"{RECORD_SCHEMA}, row_id BIGINT, lsn BIGINT"
+_QUARANTINE_SCHEMA = f"{RECORD_SCHEMA}, reason STRING"
+_PROGRESS_SCHEMA = "topic STRING, partition_no INT, read_to BIGINT, tables STRING"
 
 Sources = Sequence[tuple[CapturedTable, DataFrame]]
 
@@ -35,12 +38,9 @@ class ChangeFeed:
         self._spark = spark
         self._prefix = topic_prefix
         self._partitions = partitions
-        schema = f"{RECORD_SCHEMA}, row_id BIGINT, lsn BIGINT"
-        self.topics = BatchFolder(spark, f"{path}/topics", schema, PARTITION)
-        self.quarantine = BatchFolder(spark, f"{path}/quarantine", f"{RECORD_SCHEMA}, reason STRING")
-        self._progress = BatchFolder(
-            spark, f"{path}/captured", "topic STRING, partition_no INT, read_to BIGINT, tables STRING"
-        )
+        self.topics = BatchFolder(spark, f"{path}/topics", _FEED_SCHEMA, PARTITION)
+        self.quarantine = BatchFolder(spark, f"{path}/quarantine", _QUARANTINE_SCHEMA)
+        self._progress = BatchFolder(spark, f"{path}/captured", _PROGRESS_SCHEMA)
 
     def publish(
         self, sources: Sources, records: DataFrame, follow: Callable[[], None] | None = None

@@ -37,8 +37,8 @@ class StateTable:
     with the batch and not with the state. Beyond ``max_parts`` folders, the newer ones are merged.
 
     A batch reads the state from before itself, which a second attempt finds unchanged. If the table
-    is looked up by a ``key``, large parts also get a copy in small buckets of that key, and a lookup
-    opens only the buckets of the keys that it asks for.
+    is looked up by a ``key``, large parts also get a copy in small buckets of that key, and a
+    lookup opens only the buckets of the keys that it asks for.
     """
 
     def __init__(
@@ -158,7 +158,8 @@ class StateTable:
             dealt = self._load([folder]).selectExpr("*", f"pmod({self._key_hash}, {count}) bucket")
             index = f"{folder}/{_INDEX}/{count}"
             # The index goes when its part does, so this table's file system need not track it.
-            FileSystem(self._spark, index).write_once(dealt.repartition("bucket"), index, ["bucket"])
+            files = FileSystem(self._spark, index)
+            files.write_once(dealt.repartition("bucket"), index, ["bucket"])
 
     def _load(self, folders: Iterable[str]) -> DataFrame:
         return self._spark.read.load(list(folders), "parquet", self._schema)

@@ -20,6 +20,7 @@ from sluiceway.streaming.job import Locations, MicroBatchJob
 # More columns than this, over all tables, can only come from a stream that is not a database's.
 MAX_COLUMNS = 100_000
 
+_TABLE_SCHEMA = "schema_name STRING, table_name STRING"
 _CHANGE = "_change"
 _CHANGE_FIELDS = ("row_id", "lsn", "op", *LOG_ORDER)
 _CHANGE_SCHEMA = """row_id BIGINT, lsn BIGINT, op STRING, appended_at TIMESTAMP, topic STRING,
@@ -44,13 +45,13 @@ class TableMirror(MicroBatchJob):
         self._columns = StateTable(
             spark,
             f"{locations.state}/columns",
-            "schema_name STRING, table_name STRING, name STRING, sql_type STRING, since BIGINT",
+            f"{_TABLE_SCHEMA}, name STRING, sql_type STRING, since BIGINT",
             lambda rows: first_by_key(rows, [*SOURCE_TABLE, "name", "sql_type"], ["since"]),
         )
         self._sent = StateTable(
             spark,
             f"{locations.state}/rows",
-            f"schema_name STRING, table_name STRING, {_CHANGE_SCHEMA}, row STRING, days ARRAY<STRING>",
+            f"{_TABLE_SCHEMA}, {_CHANGE_SCHEMA}, row STRING, days ARRAY<STRING>",
             lambda rows: changes.winning_changes(rows, [*SOURCE_TABLE, "row_id"]),
         )
         self._tables: dict[tuple[TableName, str], StateTable] = {}

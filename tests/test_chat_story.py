@@ -10,6 +10,7 @@ from sluiceway.operators import codec
 from sluiceway.payloads import MESSAGE
 from sluiceway.sources.topics import FileTopics
 from tests.rows import at, second_of, values, write_archive
+from tests.side_by_side import selected, started
 
 # One step a second. A step's number is its offset, its time and, counted down, its client's clock.
 STORY = [
@@ -67,8 +68,8 @@ EXPECTED = {
         [("mud", True, 3, 2, 2, 7), ("slime", False, 1, 1, 1, 6), ("soot", True, 0, 0, 0, None)],
     ),
     "sender_abuse_ranking": (
-        ["*"],
-        [("ann", 3, 0, 3, 0, 1), ("bo", 4, 0, 1, 0, 0), ("cy", 2, 0, 3, 1, 1), ("di", 1, 1, 2, 1, 1)],
+        ["place || sender", "blocked_by", "messages", "dropped", "masked"],
+        [("1di", 1, 2, 1, 1), ("2cy", 0, 3, 1, 1), ("3ann", 0, 3, 0, 1), ("4bo", 0, 1, 0, 0)],
     ),
     "inbox_latest": (
         ["recipient || place", "int(id)"],
@@ -87,7 +88,10 @@ EXPECTED = {
         [(0, 1), (1, 2), (2, 3), (8, 1), (10, 1), (12, 0), (14, 2)],
     ),
     "late_command_conflicts": (["*"], [("bo", "cy", "unblock", -12, "block", -8)]),
-    "chat_circles": (["*"], [("ann", "ann", 2), ("bo", "ann", 2), ("cy", "cy", 1), ("di", "di", 1)]),
+    "chat_circles": (
+        ["*"],
+        [("ann", "ann", 2), ("bo", "ann", 2), ("cy", "cy", 1), ("di", "di", 1)],
+    ),
     "conversation_sessions_stream": (
         ["user_a", "user_b", second_of("ended_at"), "from_a", "from_b"],
         [("ann", "bo", 15, 3, 1), ("ann", "di", 11, 0, 2), ("bo", "cy", 13, 0, 3)],
@@ -110,10 +114,18 @@ def archive(spark, tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("story"), **tables)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, archive):
+    def run(name: str) -> list[tuple]:
+        return values(jobs()[name](spark, archive), *EXPECTED[name][0])
+
+    with started(run, selected(request, "name")) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_job(spark, archive, name):
-    columns, expected = EXPECTED[name]
-    assert values(jobs()[name](spark, archive), *columns) == expected
+def test_job(results, name):
+    assert results[(name,)].result() == EXPECTED[name][1]
 
 
 def test_the_live_service_fills_the_output_topic_once(spark, archive, tmp_path):

@@ -2,12 +2,13 @@
 
 import importlib
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
 from sluiceway.catalog import jobs
 from tests.comparing import assert_same_table, duck
+from tests.side_by_side import selected, started
 
 JOBS = jobs()
 ARCHIVES = ["sample_dir", "odd_dir", "empty_dir"]
@@ -31,22 +32,13 @@ def sql_of(name: str) -> str:
 
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected runs, started side by side since a small job leaves most cores idle."""
-
-    def run(name: str, data_dir: str):
-        return JOBS[name](spark, data_dir).toArrow()
-
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["archive"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (name, archive): pool.submit(run, name, request.getfixturevalue(archive))
-        for name, archive in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    folders = {archive: request.getfixturevalue(archive) for archive in ARCHIVES}
+
+    def run(name: str, archive: str):
+        return JOBS[name](spark, folders[archive]).toArrow()
+
+    with started(run, selected(request, "name", "archive")) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - WITHOUT_SQL))

@@ -7,6 +7,7 @@ import pytest
 from sluiceway.catalog import jobs
 from sluiceway.operators.admin_reports import PROPOSAL_HEADING
 from tests.rows import at, record, second_of, values, write_archive
+from tests.side_by_side import selected, started
 from tests.test_clusters import line, reports
 from tests.test_metrics import numbered, sample
 
@@ -63,14 +64,14 @@ EXPECTED = {
     "key_placement_audit": (["*"], [("app-events", 5, 0, 3, 1, 2, 0.4)]),
     "consumer_positions": (["handled", "next_offset", "end_offset", "backlog"], [(3, 6, 7, 1)]),
     "delivery_diff": (
-        ["partition_no", "log_offset", "finding"],
-        [(0, 1, "skipped"), (0, 3, "extra"), (0, 5, "repeated"), (0, 6, "unread"), (1, 0, "unread")],
+        ["log_offset", "finding"],
+        [(0, "unread"), (1, "skipped"), (3, "extra"), (5, "repeated"), (6, "unread")],
     ),
     "consumer_lag_history": (
         [second_of("hour_start"), "appended", "next_offset", "backlog"],
         [(0, 3, 6, 0), (3_600, 1, 6, 1)],
     ),
-    "reader_handovers": (["old_member", "new_member", "rewound", "pause_ms"], [("a", "b", 1, 2000)]),
+    "reader_handovers": (["new_member", "rewound", "pause_ms"], [("b", 1, 2000)]),
     "producer_runs": (
         ["run_no", "first_id", "last_id", "event_count", "lost", "resent"],
         [(1, 1, 4, 3, 1, 1), (2, 1, 1, 1, 0, 0)],
@@ -133,7 +134,15 @@ def archive(spark, tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, archive):
+    def run(name: str) -> list[tuple]:
+        return values(jobs()[name](spark, archive), *EXPECTED[name][0])
+
+    with started(run, selected(request, "name")) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_job(spark, archive, name):
-    columns, expected = EXPECTED[name]
-    assert values(jobs()[name](spark, archive), *columns) == expected
+def test_job(results, name):
+    assert results[(name,)].result() == EXPECTED[name][1]

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sluiceway.folders import materialize
 from sluiceway.operators import commands, graphs, masking, moderation, records, replicas
@@ -99,8 +100,8 @@ def test_new_records_are_numbered_by_all_tasks_however_they_crowd(spark, positio
 
 def test_one_hot_row_is_versioned_by_all_tasks(spark):
     history = spark.range(ROWS).selectExpr(
-        "id % 7 AS name", "10000000000000 + id AS lsn", "1L AS id", "'u' AS op", "now() committed_at"
-    )
+        "id % 7 AS name", "10000000000000 + id AS lsn", "1L AS id", "'u' AS op"
+    ).withColumn("committed_at", F.now())
     with temporary_settings(spark, MANY_TASKS):
         versions = replicas.versions(history, ["name"])
         numbered = versions.where("version_no = from_lsn - 10000000000000 + 1")
@@ -144,10 +145,10 @@ def test_a_large_dictionary_gives_the_same_and_reads_texts_twice(
         return materialize(rows, label)
 
     monkeypatch.setattr(masking, "materialize", record_plan)
-    words = inputs.read_words(spark, sample_dir).selectExpr(
-        "* EXCEPT (word_key)", "explode(transform(sequence(0, 39), n -> word_key || repeat('x', n)))"
-    ).withColumnRenamed("col", "word_key")
-    messages, blocks = inputs.read_messages(spark, sample_dir), inputs.read_blocks(spark, sample_dir)
+    variants = F.expr("explode(transform(sequence(0, 39), n -> word_key || repeat('x', n)))")
+    words = inputs.read_words(spark, sample_dir).withColumn("word_key", variants)
+    messages = inputs.read_messages(spark, sample_dir)
+    blocks = inputs.read_blocks(spark, sample_dir)
     joined, inline = Dictionary(words), Dictionary(words, inline_commands=50_000)
     assert inline.is_inline and not joined.is_inline
     verdicts = moderation.moderate(messages, blocks, joined)

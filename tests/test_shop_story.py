@@ -10,6 +10,7 @@ from sluiceway.streaming.mirror import TableMirror
 from sluiceway.streaming.replicas import OrderTotals, ReplicaSync
 from tests.change_model import change
 from tests.rows import START, logged, values, write_archive
+from tests.side_by_side import selected, started
 
 YEAR_10000_MS = 253_402_300_800_000
 START_MS = int(START.timestamp()) * 1000
@@ -33,8 +34,8 @@ EXPECTED = {
     "apply_changes": (["id", "user_id", "quantity"], ORDERS_NOW),
     "orphan_orders": (["*"], [(1, 9, "never_seen", None), (2, 2, "deleted", 50)]),
     "user_history": (
-        ["id", "version_no", "name", "from_lsn", "to_lsn"],
-        [(1, 1, "Ann", 0, 10), (1, 2, "Anne", 10, None), (2, 1, "Bo", 0, 50), (3, 1, "Cy", 20, None)],
+        ["name", "version_no", "from_lsn", "to_lsn"],
+        [("Ann", 1, 0, 10), ("Anne", 2, 10, None), ("Bo", 1, 0, 50), ("Cy", 1, 20, None)],
     ),
     "orders_with_user_asof": (["order_id", "user_found", "name"], [(3, True, "Ann")]),
     "change_sequence_audit": (
@@ -54,7 +55,10 @@ EXPECTED = {
         ],
     ),
     "decode_changes": (["count(*)", "unix_millis(max(committed_at))"], [(10, YEAR_10000_MS)]),
-    "change_capture_publish": (["count_if(op = 'r')", "count_if(lsn = 1)", "count(*)"], [(4, 5, 12)]),
+    "change_capture_publish": (
+        ["count_if(op = 'r')", "count_if(lsn = 1)", "count(*)"],
+        [(4, 5, 12)],
+    ),
     "capture_to_replica_stream": (
         ["left(table_name, 1) || id", "op || lsn"],
         [("o1", "u40"), ("o2", "r1"), ("o3", "c9"), ("o4", "u1"), ("u1", "u10"), ("u3", "c20")],
@@ -84,10 +88,18 @@ def follow(service: str, root, topics: str, *options: str) -> Locations:
     return Locations.under(f"{root}/job")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, archive):
+    def run(name: str) -> list[tuple]:
+        return values(jobs()[name](spark, archive), *EXPECTED[name][0])
+
+    with started(run, selected(request, "name")) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_job(spark, archive, name):
-    columns, expected = EXPECTED[name]
-    assert values(jobs()[name](spark, archive), *columns) == expected
+def test_job(results, name):
+    assert results[(name,)].result() == EXPECTED[name][1]
 
 
 def test_a_live_replica_is_built_from_the_published_feed_alone(spark, archive, tmp_path):

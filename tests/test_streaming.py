@@ -170,7 +170,8 @@ def test_an_unchanged_dictionary_is_compiled_once(spark, locations, monkeypatch)
     said = message("bo", "ann", "mud")
     for batch_id, row in enumerate(logged([ban("mud"), said, said, ban("mud", "remove"), said])):
         service.handle(frame(spark, "topic_records", [row]), batch_id)
-    assert values(service.verdicts.read(), "batch_id", "masked") == [(1, "***"), (2, "***"), (4, "mud")]
+    delivered = values(service.verdicts.read(), "batch_id", "masked")
+    assert delivered == [(1, "***"), (2, "***"), (4, "mud")]
     assert compiled.call_count == 4
 
 

@@ -15,7 +15,7 @@ def sent(*messages: tuple[str, str, float]) -> list[dict]:
 
 
 def test_a_backfilled_job_goes_on_with_new_rows(spark, tmp_path):
-    messages = sent(("ann", "bo", IN_1969), ("ann", "bo", 0), ("bo", "ann", 60), ("ann", "bo", 9_000))
+    messages = sent(("al", "bo", IN_1969), ("al", "bo", 0), ("bo", "al", 60), ("al", "bo", 9_000))
 
     def sessions(count: int) -> list[tuple]:
         archive = write_archive(tmp_path / f"archive-{count}", chat_messages=messages[:count])
