@@ -2,24 +2,43 @@
 
 A Spark row per word would take several times the size of the corpus. In a packet, document ids are
 differences and each byte of a number is compressed with its like, which leaves little but the hash.
+Where there are so many shards that packets would be nearly empty, they travel in two hops.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from enum import IntEnum
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from sluiceway.llm import words as W
 
-PACKETS = "shard INT, kind INT, size INT, payload BINARY"
-BUFFER_PLACES = 2**20
+BUFFER_PLACES = 2**19
+MAX_FAN_OUT = 2_048
 
+_PACKETS = "shard INT, kind INT, size INT, payload BINARY"
 _LAYOUT = pa.schema(dict.fromkeys(["shard", "kind", "size"], pa.int32()) | {"payload": pa.binary()})
 _PLACE_BYTES = 24
 
+Batches = Iterator[pa.RecordBatch]
+
+
+class Kind(IntEnum):
+    """What places are for, in the order in which a shard reads them.
+
+    The first two kinds go to the shard of their hash. ``SETTLED`` ones need no hash any more, and
+    go to the shard of their document.
+    """
+
+    INDEXED = 0
+    PROBING = 1
+    SETTLED = 2
+
 
 class Places(NamedTuple):
     """Parallel arrays: a hash, the document that it was found in and the word that it starts at."""
@@ -38,11 +57,39 @@ class Places(NamedTuple):
         """The places picked by a mask or by indices."""
         return self._make(column[chosen] for column in self)
 
-    def by_document(self) -> pa.RecordBatch:
-        """A row of ``doc_id`` and ``positions`` for each run of places in one document."""
-        starts = np.flatnonzero(W.run_starts(self.docs))
-        positions = W.lists(self.positions, np.r_[starts, len(self.docs)])
-        return pa.record_batch({"doc_id": self.docs[starts], "positions": positions})
+
+Outgoing = Iterator[tuple[Kind, Places]]
+
+
+def deal(rows: DataFrame, send: Callable[[Batches], Outgoing], shards: int, key_bits: int) -> DataFrame:
+    """The places that ``send`` makes of ``rows``, as packets with one partition per shard.
+
+    The high bits of a hash choose its shard, and only its low ``key_bits`` arrive there.
+    """
+
+    def to_shards(outgoing: Outgoing) -> Batches:
+        for kind, places in outgoing:
+            yield from pack(kind, places, _shard_of(kind, places, shards), key_bits)
+
+    if shards <= MAX_FAN_OUT:
+        packets = rows.mapInArrow(lambda batches: to_shards(send(batches)), _PACKETS)
+        return packets.repartitionById(shards, "shard").sortWithinPartitions("kind")
+
+    # Shards form groups. Any task of a group collects for all of it, and fills packets again.
+    width = math.isqrt(shards)
+
+    def to_groups(batches: Batches) -> Batches:
+        for kind, places in send(batches):
+            group = _shard_of(kind, places, shards) // width
+            member = W.combine(group, places.docs[:1].view(np.uint64)) % width
+            yield from pack(kind, places, np.minimum(group * width + member, shards - 1), 64)
+
+    def relay(packets: Batches) -> Batches:
+        return to_shards((kind, full) for kind, run in unpack(packets) for full in buffered(run))
+
+    collected = rows.mapInArrow(to_groups, _PACKETS).repartitionById(shards, "shard")
+    relayed = collected.sortWithinPartitions("kind").mapInArrow(relay, _PACKETS)
+    return relayed.repartitionById(shards, "shard").sortWithinPartitions("kind")
 
 
 def buffered(parts: Iterable[Places]) -> Iterator[Places]:
@@ -58,33 +105,34 @@ def buffered(parts: Iterable[Places]) -> Iterator[Places]:
         yield Places.concat(held)
 
 
-def pack(kind: int, places: Places, shards: int, key_bits: int) -> Iterator[pa.RecordBatch]:
-    """``PACKETS`` with the low ``key_bits`` of each hash; its high bits choose the shard.
-
-    Places that travel without a hash are dealt out by their document.
-    """
-    if not len(places.keys):
+def pack(kind: Kind, places: Places, targets: np.ndarray, key_bits: int) -> Batches:
+    """One packet for each of the ``targets`` of the ``places``."""
+    if not len(targets):
         return
-    spread = places.keys if key_bits else W.mix(places.docs.view(np.uint64))
-    targets = ((spread >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
-    order = np.argsort(targets, kind="stable")
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), kind="stable")
     (keys, docs, positions), targets = places.take(order), targets[order]
-    table = np.column_stack([(keys & (1 << key_bits) - 1).view(np.int64), docs, positions])
+    kept_bits = 0 if kind == Kind.SETTLED else (1 << key_bits) - 1
+    table = np.column_stack([(keys & kept_bits).view(np.int64), docs, positions])
 
     rows = []
     for start, stop in pairwise([*np.flatnonzero(W.run_starts(targets)), len(targets)]):
         numbers = table[start:stop]
         numbers[1:, 1] = np.diff(numbers[:, 1])
         payload = pa.compress(numbers.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
-        rows.append((int(targets[start]), kind, len(numbers), payload))
+        rows.append((int(targets[start]), int(kind), len(numbers), payload))
     yield pa.record_batch(list(zip(*rows)), schema=_LAYOUT)
 
 
-def unpack(packets: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[Places]]]:
+def unpack(packets: Batches) -> Iterator[tuple[Kind, Iterator[Places]]]:
     """Each run of packets of one kind, as that kind and the places of one packet after another."""
     rows = (row for batch in packets for row in batch.to_pylist())
     for kind, run in groupby(rows, itemgetter("kind")):
-        yield kind, (_open(row["payload"], row["size"]) for row in run)
+        yield Kind(kind), (_open(row["payload"], row["size"]) for row in run)
+
+
+def _shard_of(kind: Kind, places: Places, shards: int) -> np.ndarray:
+    spread = W.mix(places.docs.view(np.uint64)) if kind == Kind.SETTLED else places.keys
+    return (spread >> 32) * shards >> 32
 
 
 def _open(payload: bytes, size: int) -> Places:

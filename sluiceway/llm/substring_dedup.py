@@ -14,28 +14,23 @@ leaves no hot key. Receiving tasks hold their share of the index and stream the
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sluiceway.llm import words as W
 from sluiceway.llm.corpus import join_by_id, over_texts, slices, valid_text
-from sluiceway.llm.packets import PACKETS, Places, buffered, pack, unpack
+from sluiceway.llm.packets import Batches, Kind, Outgoing, Places, buffered, deal, unpack
 from sluiceway.session import SHUFFLE_PARTITIONS
 
 TEXT_BYTES_PER_SHARD = 16 * 2**20
 
-# The kinds of packets, in the order in which a shard reads them.
-_INDEXED, _PROBING, _SETTLED = range(3)
 _SPAN_BYTES = "48 + 32 * size(spans)"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``n_removed``, ``removed`` spans and remaining ``text``.
@@ -55,12 +50,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     shards = max(math.ceil(size / TEXT_BYTES_PER_SHARD), partitions)
     block = (min_words + 1) // 2
 
-    hits = _exchange(compared, partial(_send_anchors, block, shards), _probe_blocks, shards)
+    anchors = deal(compared, partial(_send_anchors, block), shards, key_bits=32)
     # These are the starts of the windows whose first whole block can be the one that was hit.
-    starts = _spans_around(hits, before=block - 1, after=1)
+    starts = _spans_around(anchors, _probe_blocks, shards, before=block - 1, after=1)
     anchored = join_by_id(compared, starts, "inner", _SPAN_BYTES)
-    windows = _exchange(anchored, partial(_send_windows, min_words, shards), _confirm, shards)
-    repeats = _spans_around(windows, before=0, after=min_words)
+    windows = deal(anchored, partial(_send_windows, min_words), shards, key_bits=64)
+    repeats = _spans_around(windows, _confirm, shards, before=0, after=min_words)
 
     returns = f"n_words BIGINT, n_removed BIGINT, removed {W.SPANS}, text STRING"
     result = over_texts(_cut, returns, "text", "spans").alias("result")
@@ -68,22 +63,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return marked.select("doc_id", result).select("doc_id", "result.*")
 
 
-def _exchange(
-    rows: DataFrame,
-    send: Callable[[Batches], Batches],
-    receive: Callable[[Iterable[tuple[int, Iterator[Places]]]], Iterator[Places]],
-    shards: int,
-) -> DataFrame:
-    """The word ``positions`` by document that ``receive`` picks from what ``send`` packed."""
-
-    def answer(packets: Batches) -> Batches:
-        return (places.by_document() for places in buffered(receive(unpack(packets))))
-
-    packets = rows.mapInArrow(send, PACKETS).repartitionById(shards, "shard")
-    answers = packets.sortWithinPartitions("kind")
-    return answers.mapInArrow(answer, "doc_id BIGINT, positions ARRAY<INT>")
-
-
 def _windows(batches: Batches, width: int) -> Iterator[Places]:
     """The windows of ``width`` words: all, or those that start in ``spans`` if there are such."""
     for batch in batches:
@@ -102,33 +81,33 @@ def _windows(batches: Batches, width: int) -> Iterator[Places]:
             )
 
 
-def _send_anchors(block: int, shards: int, batches: Batches) -> Batches:
-    """Blocks and probes, under 32 bits of their hash. A false hit only fails to extend."""
+def _send_anchors(block: int, batches: Batches) -> Outgoing:
+    """Blocks and probes. Part of their hash will do, since a false hit only fails to extend."""
     for places in buffered(_windows(batches, block)):
         order = np.argsort(places.keys)
         first = W.run_starts(places.keys[order])
         aligned = places.positions % block == 0
         repeated, sent = np.zeros((2, len(order)), bool)
-        repeated[order] = ~(first & np.r_[first[1:], True])
+        repeated[order] = ~(first & np.roll(first, -1))
         # One place stands for its hash, and a block if there is one.
         ranks = order + aligned[order] * len(order)
         sent[np.maximum.reduceat(ranks, np.flatnonzero(first)) % len(order)] = True
 
-        yield from pack(_INDEXED, places.take(sent & aligned), shards, key_bits=32)
-        yield from pack(_PROBING, places.take(sent & ~aligned), shards, key_bits=32)
-        yield from pack(_SETTLED, places.take(repeated), shards, key_bits=0)
+        yield Kind.INDEXED, places.take(sent & aligned)
+        yield Kind.PROBING, places.take(sent & ~aligned)
+        yield Kind.SETTLED, places.take(repeated)
 
 
-def _probe_blocks(packets: Iterable[tuple[int, Iterator[Places]]]) -> Iterator[Places]:
+def _probe_blocks(packets: Batches) -> Iterator[Places]:
     """The probes that hit a block, and the blocks that a probe or another block hits."""
     blocks = Places.concat([])
     keys, entry_of_block, hit = blocks.keys, np.zeros(0, int), np.zeros(0, bool)
-    for kind, parts in packets:
-        if kind == _INDEXED:
+    for kind, parts in unpack(packets):
+        if kind == Kind.INDEXED:
             blocks = Places.concat(parts)
             keys, entry_of_block = np.unique(blocks.keys, return_inverse=True)
             hit = np.bincount(entry_of_block) > 1
-        elif kind == _PROBING:
+        elif kind == Kind.PROBING:
             for probes in buffered(parts):
                 entries = pc.index_in(probes.keys, pa.array(keys)).fill_null(-1).to_numpy()
                 hit[entries[entries >= 0]] = True
@@ -138,16 +117,16 @@ def _probe_blocks(packets: Iterable[tuple[int, Iterator[Places]]]) -> Iterator[P
     yield blocks.take(hit[entry_of_block])
 
 
-def _send_windows(width: int, shards: int, batches: Batches) -> Batches:
+def _send_windows(width: int, batches: Batches) -> Outgoing:
     for places in buffered(_windows(batches, width)):
         repeated = _follows_an_earlier_document(places)
-        yield from pack(_INDEXED, places.take(~repeated), shards, key_bits=64)
-        yield from pack(_SETTLED, places.take(repeated), shards, key_bits=0)
+        yield Kind.INDEXED, places.take(~repeated)
+        yield Kind.SETTLED, places.take(repeated)
 
 
-def _confirm(packets: Iterable[tuple[int, Iterator[Places]]]) -> Iterator[Places]:
-    for kind, parts in packets:
-        if kind == _INDEXED:
+def _confirm(packets: Batches) -> Iterator[Places]:
+    for kind, parts in unpack(packets):
+        if kind == Kind.INDEXED:
             places = Places.concat(parts)
             yield places.take(_follows_an_earlier_document(places))
         else:
@@ -164,18 +143,31 @@ def _follows_an_earlier_document(places: Places) -> np.ndarray:
     return follows
 
 
-def _spans_around(found: DataFrame, before: int, after: int) -> DataFrame:
-    """Each document's ``spans``: its ``positions``, widened on both sides and merged."""
-
-    def merge(positions: pa.Array) -> pa.Array:
-        owners, places = positions.value_parent_indices().to_numpy(), positions.flatten().to_numpy()
-        places = np.sort(owners << 32 | places) & 0xFFFFFFFF
-        opens = W.run_starts(owners) | (np.diff(places, prepend=0) > before + after)
-        merged = W.structs(start=places[opens] - before, stop=places[np.roll(opens, -1)] + after)
-        return W.lists(merged, np.searchsorted(owners[opens], np.arange(len(positions) + 1)))
-
-    gathered = found.groupBy("doc_id").agg(F.expr("flatten(collect_list(positions)) AS positions"))
-    return gathered.select("doc_id", F.arrow_udf(merge, W.SPANS)("positions").alias("spans"))
+def _spans_around(
+    packets: DataFrame,
+    choose: Callable[[Batches], Iterator[Places]],
+    shards: int,
+    before: int,
+    after: int,
+) -> DataFrame:
+    """Each document's ``spans``: the places that the shards ``choose``, widened and merged."""
+
+    def answer(batches: Batches) -> Outgoing:
+        return ((Kind.SETTLED, places) for places in buffered(choose(batches)))
+
+    def merge(batches: Batches) -> Batches:
+        places = Places.concat(part for _, parts in unpack(batches) for part in parts)
+        _, docs, positions = places.take(np.lexsort([places.positions, places.docs]))
+        opens = W.run_starts(docs) | (np.diff(positions, prepend=0) > before + after)
+        starts, lasts = (positions[ends].astype(np.int64) for ends in (opens, np.roll(opens, -1)))
+        firsts = np.flatnonzero(W.run_starts(docs[opens]))
+        spans = W.structs(start=starts - before, stop=lasts + after)
+        yield pa.record_batch(
+            {"doc_id": docs[opens][firsts], "spans": W.lists(spans, np.r_[firsts, len(spans)])}
+        )
+
+    by_document = deal(packets, answer, shards, key_bits=0)
+    return by_document.mapInArrow(merge, f"doc_id BIGINT, spans {W.SPANS}")
 
 
 def _inside(spans: pa.Array, words: W.Words) -> np.ndarray:

@@ -19,8 +19,11 @@ def without_repeats(texts: list[str], width: int) -> list[str]:
     return cleaned
 
 
-@pytest.mark.parametrize("width, buffer_places", [(1, 1), (6, 1), (9, 2**20), (12, 1)])
-def test_matches_brute_force(spark, monkeypatch, width, buffer_places):
+@pytest.mark.parametrize(
+    "width, buffer_places, fan_out", [(1, 1, 99), (6, 1, 2), (9, 2**20, 99), (12, 1, 99)]
+)
+def test_matches_brute_force(spark, monkeypatch, width, buffer_places, fan_out):
+    monkeypatch.setattr(packets, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(packets, "BUFFER_PLACES", buffer_places)
     rng = random.Random(width)
     documents = []

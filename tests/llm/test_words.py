@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from sluiceway.llm import words as W
 from sluiceway.llm.corpus import slices
-from sluiceway.llm.packets import Places, pack, unpack
+from sluiceway.llm.packets import Kind, Places, pack, unpack
 
 TEXTS = st.lists(st.text("ab\0é😀 \t\n\x0b ", max_size=40), max_size=6)
 CHECKS = settings(database=None, deadline=None)
@@ -49,6 +49,7 @@ def test_packets_round_trip():
         random.choice([-(2**63), -1, 7, 2**63 - 1], 500),
         random.integers(2**31, size=500, dtype=np.int32),
     )
-    [(kind, received)] = [(kind, Places.concat(parts)) for kind, parts in unpack(pack(1, places, 300, 64))]
-    assert kind == 1
+    packets = pack(Kind.PROBING, places, random.integers(300, size=500), key_bits=64)
+    [(kind, received)] = [(kind, Places.concat(parts)) for kind, parts in unpack(packets)]
+    assert kind is Kind.PROBING
     assert sorted(zip(*received)) == sorted(zip(*places))
