@@ -14,6 +14,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from sluiceway.llm import words as W
@@ -61,10 +62,13 @@ class Places(NamedTuple):
 Outgoing = Iterator[tuple[Kind, Places]]
 
 
-def deal(rows: DataFrame, send: Callable[[Batches], Outgoing], shards: int, key_bits: int) -> DataFrame:
+def deal(
+    rows: DataFrame, send: Callable[[Batches], Outgoing], shards: int, key_bits: int
+) -> DataFrame:
     """The places that ``send`` makes of ``rows``, as packets with one partition per shard.
 
-    The high bits of a hash choose its shard, and only its low ``key_bits`` arrive there.
+    The high bits of a hash choose its shard, and only its low ``key_bits`` arrive there. A task
+    that is run again must send the same places, in whatever order.
     """
 
     def to_shards(outgoing: Outgoing) -> Batches:
@@ -79,9 +83,9 @@ def deal(rows: DataFrame, send: Callable[[Batches], Outgoing], shards: int, key_
     width = math.isqrt(shards)
 
     def to_groups(batches: Batches) -> Batches:
+        member = TaskContext.get().partitionId() % width
         for kind, places in send(batches):
             group = _shard_of(kind, places, shards) // width
-            member = W.combine(group, places.docs[:1].view(np.uint64)) % width
             yield from pack(kind, places, np.minimum(group * width + member, shards - 1), 64)
 
     def relay(packets: Batches) -> Batches:
@@ -130,6 +134,11 @@ def unpack(packets: Batches) -> Iterator[tuple[Kind, Iterator[Places]]]:
         yield Kind(kind), (_open(row["payload"], row["size"]) for row in run)
 
 
+def gathered(packets: Batches) -> Outgoing:
+    """All places of a shard, kind by kind."""
+    return ((kind, Places.concat(parts)) for kind, parts in unpack(packets))
+
+
 def _shard_of(kind: Kind, places: Places, shards: int) -> np.ndarray:
     spread = W.mix(places.docs.view(np.uint64)) if kind == Kind.SETTLED else places.keys
     return (spread >> 32) * shards >> 32

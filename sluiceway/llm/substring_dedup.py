@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from sluiceway.llm import words as W
 from sluiceway.llm.corpus import join_by_id, over_texts, slices, valid_text
-from sluiceway.llm.packets import Batches, Kind, Outgoing, Places, buffered, deal, unpack
+from sluiceway.llm.packets import Batches, Kind, Outgoing, Places, buffered, deal, gathered, unpack
 from sluiceway.session import SHUFFLE_PARTITIONS
 
 TEXT_BYTES_PER_SHARD = 16 * 2**20
@@ -50,11 +50,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     shards = max(math.ceil(size / TEXT_BYTES_PER_SHARD), partitions)
     block = (min_words + 1) // 2
 
-    anchors = deal(compared, partial(_send_anchors, block), shards, key_bits=32)
+    def dealt(rows: DataFrame, send: Callable[[Batches], Outgoing], key_bits: int) -> DataFrame:
+        # What a task settles by itself depends on its rows' order, which a retry must find again.
+        return deal(rows.sortWithinPartitions("doc_id"), send, shards, key_bits)
+
+    anchors = dealt(compared, partial(_send_anchors, block), key_bits=32)
     # These are the starts of the windows whose first whole block can be the one that was hit.
     starts = _spans_around(anchors, _probe_blocks, shards, before=block - 1, after=1)
     anchored = join_by_id(compared, starts, "inner", _SPAN_BYTES)
-    windows = deal(anchored, partial(_send_windows, min_words), shards, key_bits=64)
+    windows = dealt(anchored, partial(_send_windows, min_words), key_bits=64)
     repeats = _spans_around(windows, _confirm, shards, before=0, after=min_words)
 
     returns = f"n_words BIGINT, n_removed BIGINT, removed {W.SPANS}, text STRING"
@@ -125,12 +129,8 @@ def _send_windows(width: int, batches: Batches) -> Outgoing:
 
 
 def _confirm(packets: Batches) -> Iterator[Places]:
-    for kind, parts in unpack(packets):
-        if kind == Kind.INDEXED:
-            places = Places.concat(parts)
-            yield places.take(_follows_an_earlier_document(places))
-        else:
-            yield from parts
+    for kind, places in gathered(packets):
+        yield places if kind == Kind.SETTLED else places.take(_follows_an_earlier_document(places))
 
 
 def _follows_an_earlier_document(places: Places) -> np.ndarray:
@@ -156,15 +156,14 @@ def _spans_around(
         return ((Kind.SETTLED, places) for places in buffered(choose(batches)))
 
     def merge(batches: Batches) -> Batches:
-        places = Places.concat(part for _, parts in unpack(batches) for part in parts)
-        _, docs, positions = places.take(np.lexsort([places.positions, places.docs]))
-        opens = W.run_starts(docs) | (np.diff(positions, prepend=0) > before + after)
-        starts, lasts = (positions[ends].astype(np.int64) for ends in (opens, np.roll(opens, -1)))
-        firsts = np.flatnonzero(W.run_starts(docs[opens]))
-        spans = W.structs(start=starts - before, stop=lasts + after)
-        yield pa.record_batch(
-            {"doc_id": docs[opens][firsts], "spans": W.lists(spans, np.r_[firsts, len(spans)])}
-        )
+        for _, places in gathered(batches):
+            _, docs, positions = places.take(np.lexsort([places.positions, places.docs]))
+            opens = W.run_starts(docs) | (np.diff(positions, prepend=0) > before + after)
+            starts, lasts = (positions[end].astype(np.int64) for end in (opens, np.roll(opens, -1)))
+            spans = W.structs(start=starts - before, stop=lasts + after)
+            firsts = np.flatnonzero(W.run_starts(docs[opens]))
+            own = W.lists(spans, np.r_[firsts, len(spans)])
+            yield pa.record_batch({"doc_id": docs[opens][firsts], "spans": own})
 
     by_document = deal(packets, answer, shards, key_bits=0)
     return by_document.mapInArrow(merge, f"doc_id BIGINT, spans {W.SPANS}")
