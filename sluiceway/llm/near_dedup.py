@@ -24,6 +24,7 @@ from sluiceway.folders import materialize
 from sluiceway.functions.sql import identifiers
 from sluiceway.llm import words as W
 from sluiceway.llm.corpus import join_by_id, over_texts
+from sluiceway.llm.private_shingles import count_private
 from sluiceway.operators.graphs import connected_components
 from sluiceway.operators.keyed import first_by_key, lookup_join
 
@@ -169,7 +170,8 @@ def _neighbourhoods(signed: DataFrame) -> DataFrame:
         .where("leader < last")
     )
     weight = f"greatest(n_shingles / {_SHINGLES_PER_DOC}, 1) AS weight"
-    return lookup_join(entries, shared, ["bucket"]).selectExpr("leader", "doc_id", weight).distinct()
+    members = lookup_join(entries, shared, ["bucket"]).selectExpr("leader", "doc_id", weight)
+    return members.distinct()
 
 
 def _links(members: DataFrame, sets: DataFrame, threshold: float, block_docs: int) -> DataFrame:
@@ -177,7 +179,8 @@ def _links(members: DataFrame, sets: DataFrame, threshold: float, block_docs: in
 
     A large neighbourhood is split into blocks, and each is first linked alone, with the leader.
     That joins up a group of near copies in linear time, however large it is. Only the documents
-    that it leaves outside the neighbourhood's largest component go on to meet the other blocks.
+    that it leaves outside the neighbourhood's largest component, and that share enough with other
+    components to have a link, go on to meet the other blocks.
     """
 
     def confirmed(tiles: DataFrame) -> DataFrame:
@@ -194,13 +197,31 @@ def _links(members: DataFrame, sets: DataFrame, threshold: float, block_docs: in
         return links
     components = materialize(_components(links), "components")
     crowded = sized.where("blocks > 1").join(components, "doc_id", "left")
-    crowded = crowded.selectExpr("leader", "doc_id", "weight", "coalesce(component, doc_id) AS part")
-    further = confirmed(_outsider_tiles(materialize(crowded, "crowded"), block_docs))
+    part = "coalesce(component, doc_id) AS part"
+    crowded = materialize(crowded.selectExpr("leader", "doc_id", "weight", part), "crowded")
+    linkable = _linkable(crowded, sets, threshold)
+    further = confirmed(_outsider_tiles(materialize(linkable, "linkable"), block_docs))
     return further.union(components.where("doc_id != component"))
 
 
+def _linkable(crowded: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``crowded`` members that can still be linked to another ``part``.
+
+    A shingle that only one part holds is in the union of any such pair, and in no intersection.
+    That bounds the similarity, and clears out documents that merely share a template, however many.
+    """
+    docs = crowded.select("doc_id", "part").distinct().join(sets, "doc_id")
+    most_shingles = crowded.selectExpr("sum(weight)").first()[0] * _SHINGLES_PER_DOC
+    counts = materialize(count_private(docs, most_shingles), "private-shingles")
+    counted = crowded.join(counts, "doc_id")
+    least = counted.groupBy("leader").agg(F.expr("min(private) AS least"))
+    # The margin only keeps rounding from losing a pair at the very threshold.
+    within_reach = f"total - private >= {threshold}D * (total + least) - 1e-6"
+    return lookup_join(counted, least, ["leader"]).where(within_reach).select(*crowded.columns)
+
+
 def _outsider_tiles(crowded: DataFrame, block_docs: int) -> DataFrame:
-    """Tiles of two blocks, in which all outside a leader's largest ``part`` meet all its members."""
+    """Tiles of two blocks, in which those outside a leader's largest ``part`` meet all others."""
     parts = crowded.groupBy("leader", "part").agg(F.expr("ceil(sum(weight)) AS weight"))
     layout = parts.groupBy("leader").agg(
         F.expr("max(struct(weight, part)).part AS main"),

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sluiceway.llm import near_dedup
 from sluiceway.llm.near_dedup import (
     Similarity,
     min_max_signatures,
@@ -39,6 +40,23 @@ def test_matches_brute_force_around_the_threshold(spark, block_docs):
     assert by_id(found, "component_id") == expected
 
 
+def test_documents_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    rng, tiled = random.Random(1), []
+    template = words(rng, 120)
+    texts = [" ".join(template + words(rng, 20)) for _ in range(150)]
+    texts += [f"{text} again" for text in texts[:10]]
+    outsider_tiles = near_dedup._outsider_tiles
+
+    def counting(crowded, block_docs):
+        tiled.append(crowded.count())
+        return outsider_tiles(crowded, block_docs)
+
+    monkeypatch.setattr(near_dedup, "_outsider_tiles", counting)
+    found = near_duplicate_groups(numbered(spark, texts), block_docs=10)
+    assert by_id(found, "component_id") == [*range(150), *range(10)]
+    assert tiled == [0]
+
+
 def test_the_threshold_itself_links(spark):
     texts = ["a b c d e", "a b c d", "p q r s", "p q r"]
     found = near_duplicate_groups(numbered(spark, texts), Similarity(shingle_words=1))
