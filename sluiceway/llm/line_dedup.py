@@ -128,12 +128,19 @@ def _near_repeats(
 ) -> DataFrame:
     """The ``place`` of every distinct line with an earlier line within ``max_edits``.
 
-    A bucket of the index is split into blocks of about ``block_lines``. Lines try its first block,
-    and those still without a neighbour ever more of the others, until none is left.
+    A bucket of more than ``block_lines`` is first divided by a second key. If it is still that
+    large, it is split into blocks. Lines try the first block, and those still without a neighbour
+    ever more of the others, until none is left.
     """
-    hits = materialize(_hits(distinct, block_lines), "segment-hits")
+    entries = distinct.selectExpr(
+        "place", "size(segments) AS own", "posexplode(concat(segments, probes)) AS (no, key)"
+    ).selectExpr("key", "place", "no < own AS indexed")
+    hits = materialize(_hits(entries, block_lines), "segment-hits")
     involved = hits.selectExpr("explode(array(place, earliest)) AS place")
     lines = materialize(_lines_at(texts, involved), "compared-lines")
+    if not hits.where("blocks > 1").isEmpty():
+        divided = _hits(_divided(hits.where("blocks > 1"), lines, max_edits), block_lines)
+        hits = hits.where("blocks = 1").unionByName(materialize(divided, "divided-hits"))
     members = hits.where("indexed").selectExpr(
         "key", "pmod(xxhash64(place), blocks) AS block", "place"
     )
@@ -150,17 +157,28 @@ def _near_repeats(
         low, high = high, high * _ROUND_GROWTH
 
 
-def _hits(distinct: DataFrame, block_lines: int) -> DataFrame:
-    """The probes whose bucket holds an earlier line, with its ``earliest`` line and ``blocks``."""
+def _hits(entries: DataFrame, block_lines: int) -> DataFrame:
+    """The ``entries`` whose bucket indexes an earlier line, with its ``earliest`` and ``blocks``."""
     buckets = (
-        distinct.selectExpr("explode(segments) AS key", "place")
+        entries.where("indexed")
         .groupBy("key")
         .agg(F.expr("min(place) AS earliest"), F.expr(f"ceil(count(*) / {block_lines}) AS blocks"))
     )
-    probes = distinct.selectExpr(
-        "place", "size(segments) AS own", "posexplode(concat(segments, probes)) AS (no, key)"
-    ).selectExpr("key", "place", "no < own AS indexed")
-    return lookup_join(probes, buckets, ["key"]).where("earliest < place")
+    return lookup_join(entries, buckets, ["key"]).where("earliest < place")
+
+
+def _divided(hits: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """The entries of the buckets of ``hits`` under finer keys, which lose no neighbour.
+
+    The alphabet is dealt into groups, of which an edit touches two at most. Neighbours therefore
+    read the same in the characters of some group, and lines that only share a template do not.
+    """
+    groups = 2 * max_edits + 1
+    own_chars = f"filter(split(line, ''), char -> ascii(char) % {groups} = no)"
+    readings = f"transform(sequence(0, {groups - 1}), no -> xxhash64(key, no, {own_chars}))"
+    firsts = hits.selectExpr("key", "earliest AS place", "true AS indexed").distinct()
+    entries = hits.select(*firsts.columns).union(firsts).join(lines, "place")
+    return materialize(entries.selectExpr(f"explode({readings}) key", "place", "indexed"), "keys")
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -204,6 +222,8 @@ def _verified(probes: DataFrame, members: DataFrame, lines: DataFrame, max_edits
 
     outlines, contents = lines.drop("line"), lines.select("place", "line")
     probes, members = probes.join(outlines, "place"), other(members.join(outlines, "place"))
-    asking = probes.join(members, plausible, "left_semi").join(contents, "place")
-    asked = members.join(probes, plausible, "left_semi").join(other(contents), "other_place")
-    return asking.join(asked, plausible & close, "left_semi").select("place").distinct()
+    asking = materialize(probes.join(members, plausible, "left_semi"), "plausible-probes")
+    wanted = other(asking.select("key", "block").distinct())
+    asked = members.join(wanted, wanted.columns, "left_semi").join(other(contents), "other_place")
+    near = asking.join(contents, "place").join(asked, plausible & close, "left_semi")
+    return near.select("place").distinct()
