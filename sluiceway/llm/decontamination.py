@@ -25,7 +25,7 @@ SHARD_BYTES = 4 * 2**20
 _LEAKS = "ARRAY<STRUCT<item_id: BIGINT, start: BIGINT, stop: BIGINT, edits: BIGINT>>"
 _LEAK = pa.struct(dict.fromkeys(["item_id", "start", "stop", "edits"], pa.int64()))
 _WIDTH_RATIO = 1.25
-_PAIR_BITS = 23
+_SLOTS_PER_PAIR = 16
 
 
 @dataclass(frozen=True)
@@ -116,10 +116,12 @@ class _Matcher:
             self._indexes.append((own, index))
             first = stop
 
-        known = np.zeros(1 << _PAIR_BITS, bool)
-        for passage in self._passages:
-            known[_pair_slots(passage)] = True
-        self._known_pairs = np.packbits(known, bitorder="little")
+        # Each index marks its passages' pairs of adjacent words with one of a slot's eight bits.
+        self._slot_bits = int(lengths.sum() * _SLOTS_PER_PAIR + 1).bit_length()
+        self._known_pairs = np.zeros(1 << self._slot_bits, np.uint8)
+        for number, (own, _) in enumerate(self._indexes):
+            for passage in self._passages[own]:
+                self._known_pairs[self._pair_slots(passage)] |= 1 << number % 8
 
     def find(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""
@@ -146,20 +148,22 @@ class _Matcher:
         """Rows (start, passage) for the windows that the indexes match.
 
         An edit breaks at most two pairs of adjacent words. A window with too many pairs that no
-        passage has cannot be a leak, so its walks are saved at no loss.
+        passage of an index has cannot be one of them, so its walks are saved at no loss.
         """
         stops = words.bounds[words.owners() + 1]
-        slots = _pair_slots(hashes)
-        known = self._known_pairs[slots >> 3] >> (slots & 7) & 1
-        known_before = W.bounds_of(known)
+        marks = self._known_pairs[self._pair_slots(hashes)]
         found = [np.zeros((0, 2), int)]
-        for own, index in self._indexes:
+        for number, (own, index) in enumerate(self._indexes):
+            known_before = W.bounds_of(marks >> number % 8 & 1)
             last = np.minimum(np.arange(len(words)) + index.width, stops) - 1
             needed = index.width - 1 - 2 * self._edits[own].max()
             starts = np.flatnonzero(known_before[last] - known_before[: len(words)] >= needed)
             found.append(index.probe(hashes, starts, stops[starts]) + [0, own.start])
         return np.concatenate(found)
 
+    def _pair_slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (W.window_hashes(hashes, 2) >> 64 - self._slot_bits).view(np.int64)
+
     def _regions(self, words: W.Words, hashes: np.ndarray) -> Iterator[list[int]]:
         """The text, passage and range of words of each candidate; overlapping ones are merged."""
         starts, numbers = self._candidates(words, hashes).T
@@ -187,7 +191,3 @@ def _passages(item: str, rule: LeakRule) -> Iterator[np.ndarray]:
     for number, (start, stop) in enumerate(pairwise(words.bounds)):
         if stop - start >= max(rule.min_line_words if number else rule.min_item_words, 1):
             yield hashes[start:stop]
-
-
-def _pair_slots(hashes: np.ndarray) -> np.ndarray:
-    return (W.window_hashes(hashes, 2) >> 64 - _PAIR_BITS).view(np.int64)
