@@ -1,10 +1,10 @@
 """An index of word sequences under edit distance, by the CGK embedding and bit sampling.
 
-The embedding (Chakraborty, Goldenberg and Koucký, 2016) walks along a sequence. Each step writes the
-current word, and a coin that depends on the step and the word decides whether to move on. Two walks
-that an edit has put out of step soon fall into step again, so a small edit distance becomes a small
-Hamming distance. A key is a few sampled places of the embedding, and independent repetitions of
-walk and sample make up the recall (as in EmbedJoin: Zhang and Zhang, 2017).
+The embedding (Chakraborty, Goldenberg and Koucký, 2016) walks along a sequence. Each step writes
+the current word, and a coin that depends on the step and the word decides whether to move on. Two
+walks that an edit has put out of step soon fall into step again, so a small edit distance becomes a
+small Hamming distance. A key is a few sampled places of the embedding, and independent repetitions
+of walk and sample make up the recall (as in EmbedJoin: Zhang and Zhang, 2017).
 """
 
 import math
@@ -104,6 +104,7 @@ def _edited(words: np.ndarray, edits: int, width: int, random: np.random.Generat
     strangers = random.integers(2**64, size=edits, dtype=np.uint64).tolist()
     copy = words.tolist()
     for stranger in strangers:
-        place, (gone, new) = random.integers(len(copy)), [(1, 1), (0, 1), (1, 0)][random.integers(3)]
+        place = random.integers(len(copy))
+        gone, new = [(1, 1), (0, 1), (1, 0)][random.integers(3)]
         copy[place : place + gone] = [stranger] * new
     return np.array((copy + strangers)[:width], np.uint64)

@@ -33,8 +33,8 @@ class LeakRule:
     """What counts as a leak. Words are lower-cased runs of letters and digits.
 
     A document leaks a passage if it holds it with at most ``edit_rate`` word edits per word. The
-    passages are the items of ``min_item_words`` or more, and the lines of ``min_line_words`` or more
-    in them, such as a question without its answer. Anything shorter occurs in clean text too. Exact
+    passages are the items of ``min_item_words`` or more, and their lines of ``min_line_words`` or
+    more, such as a question without its answer. Anything shorter occurs in clean text too. Exact
     copies are always found, and those with the most edits allowed with the probability ``recall``.
     """
 
@@ -47,9 +47,9 @@ class LeakRule:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Each row's ``doc_id`` and its ``leaks`` of the ``benchmark`` (item_id, text).
 
-    A leak is an ``item_id`` with the ``start``, ``stop`` and ``edits`` of its longest passage's best
-    occurrence, in words from 0. A null text leaks nothing, and a null or too short item is never
-    found. Repeated items count once. Every row is judged alone, whatever its ``doc_id``.
+    A leak is an ``item_id`` with the ``start``, ``stop`` and ``edits`` of its longest passage's
+    best occurrence, in words from 0. A null text leaks nothing, and a null or too short item is
+    never found. Repeated items count once. Every row is judged alone, whatever its ``doc_id``.
     """
     return docs.select("doc_id", leaks(benchmark, rule).alias("leaks"))
 

@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -123,7 +124,8 @@ class _Layout:
             for selector in [*selectors, f"#{attributes.get('id', '')}"]:
                 style = style | self._rules.get(selector, {})
             style = style | dict(_DECLARATION.findall(attributes.get("style", "").lower()))
-        if tag in _HIDDEN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+        is_closed = tag == "dialog" and "open" not in attributes
+        if tag in _HIDDEN or "hidden" in attributes or is_closed:
             return "none", context
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             context = context._replace(visible=style["visibility"] == "visible")
@@ -164,7 +166,9 @@ class _Layout:
                 context = context._replace(in_list=True, numbers=numbers)
             self._pour(_shown_children(element), context, flow)
 
-    def _shown(self, parent: Element, among: frozenset[str], context: _Context):
+    def _shown(
+        self, parent: Element, among: frozenset[str], context: _Context
+    ) -> Iterator[tuple[Element, _Context]]:
         for child in parent.elements(among):
             display, inner = self._enter(child, context)
             if display != "none":
@@ -183,9 +187,7 @@ class _Layout:
                 for cell, in_cell in self._shown(row, CELLS, in_row):
                     while taken_until[column] > number:
                         column += 1
-                    wide, high = (
-                        min(max(_number(cell, span), 1), _MAX_SPAN) for span in ("colspan", "rowspan")
-                    )
+                    wide, high = _span(cell, "colspan"), _span(cell, "rowspan")
                     rows[-1].append(_Cell(column, wide, self.lines(cell.children, in_cell)))
                     taken_until.update(dict.fromkeys(range(column, column + wide), number + high))
                     column += wide
@@ -211,6 +213,10 @@ def _number(element: Element, attribute: str) -> int:
     return int(digits[1]) if digits else 1
 
 
+def _span(cell: Element, attribute: str) -> int:
+    return min(max(_number(cell, attribute), 1), _MAX_SPAN)
+
+
 def _indented(lines: list[str], first: str, others: str) -> list[str]:
     return [((others if number else first) + line).rstrip() for number, line in enumerate(lines)]
 

@@ -24,7 +24,7 @@ CONTEXT_TOKENS = 2048
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes.
 
-    The ``base`` columns, ``first_word`` and ``last_word`` cover the plain names of license families.
+    The ``base`` columns, ``first_word`` and ``last_word`` cover the names of license families.
     ``labels`` adds versions and notices, and ``score`` is the best similarity of any finding.
     """
     families = ", ".join(str(TEMPLATES.index(name)) for name in FAMILY_NAMES)

@@ -4,6 +4,8 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _TEXT = "coalesce(text, '')"
 _LOWERED = f"translate({_TEXT}, '{_UPPER}', '{_UPPER.lower()}')"
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
+_PLACED_WORDS = """
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split"""
 
 
 def _words(text: str, pattern: str = _NOT_BLANK + "+") -> str:
@@ -14,8 +16,7 @@ def _windows(width: int) -> str:
     """Every ``width`` consecutive words of the table ``split``, with the place of the first."""
     return f"""
         SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place
-              FROM split)
+        FROM ({_PLACED_WORDS})
         WINDOW ahead AS (PARTITION BY doc_id ORDER BY place
                          ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING)
         QUALIFY count(*) OVER ahead = {width}"""
@@ -27,7 +28,8 @@ found AS (
     SELECT doc_id, place, label
     FROM (({_windows(2)}) UNION ALL ({_windows(4)}))
     JOIN (VALUES ('gnu general public license', 'gpl'), ('apache license', 'apache'),
-                 ('cc by', 'cc-by'), ('mit license', 'mit')) AS names(passage, label) USING (passage))
+                 ('cc by', 'cc-by'), ('mit license', 'mit')) AS names(passage, label)
+    USING (passage))
 SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base,
        min(place) AS first_word, max(place) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
@@ -58,7 +60,8 @@ WITH RECURSIVE split AS ({_words(_LOWERED)}),
 shingles AS (
     SELECT doc_id, passage FROM ({_windows(4)})
     UNION SELECT doc_id, array_to_string(words, ' ') FROM split WHERE len(words) BETWEEN 1 AND 3),
-sizes AS (SELECT doc_id, count(passage) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(passage) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 sized AS (FROM shingles JOIN sizes USING (doc_id)),
 links AS (
     SELECT one.doc_id AS a, other.doc_id AS b
@@ -79,7 +82,7 @@ removed AS (
     FROM (FROM ({_windows(50)}) QUALIFY min(doc_id) OVER (PARTITION BY passage) < doc_id)),
 kept AS (
     SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS rest
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split)
+    FROM ({_PLACED_WORDS})
     ANTI JOIN removed USING (doc_id, place)
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,

@@ -30,9 +30,9 @@ _WORDS = f"regexp_extract_all({ascii_lower_case('text')}, {literal(_WORD)}, 0)"
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_words`` and the ``licenses`` found in it, in the order of the text.
+    """Each row's ``doc_id``, ``n_words`` and the ``licenses`` found in it, in text order.
 
-    A finding has its ``start`` and ``stop``, counted in words from 0, the index of its ``template``,
+    A finding has its ``start`` and ``stop`` in words from 0, the index of its ``template``,
     that template's ``label`` and their ``similarity``. Punctuation and the case of A-Z are ignored.
     A template that must match exactly is found at every place, even at overlapping ones.
 
@@ -78,6 +78,7 @@ class _Catalog:
 
     def grams(self, spark: SparkSession) -> DataFrame:
         """Each ``gram`` of each ``template`` at its ``offset``, with the template's limits."""
+        templates = zip(self._words, self._edits, self._sizes)
         rows = [
             {
                 "template": number,
@@ -88,7 +89,7 @@ class _Catalog:
                 # An edit spoils at most one gram for each word of a gram.
                 "quorum": len(words) - size + 1 - edits * size,
             }
-            for number, (words, edits, size) in enumerate(zip(self._words, self._edits, self._sizes))
+            for number, (words, edits, size) in enumerate(templates)
             for offset in range(len(words) - size + 1)
         ]
         grams = spark.createDataFrame(pa.Table.from_pylist(rows))
@@ -97,7 +98,7 @@ class _Catalog:
     def as_sql(self) -> str:
         """A constant array of each template's ``label``, ``words`` and allowed ``edits``."""
         entries = (
-            f"struct({literal(label)} AS label, array({literals(words)}) AS words, {edits} AS edits)"
+            f"({literal(label)} AS label, array({literals(words)}) AS words, {edits} AS edits)"
             for label, words, edits in zip(self._labels, self._words, self._edits)
         )
         return f"array({', '.join(entries)})"

@@ -158,7 +158,7 @@ def _near_repeats(
 
 
 def _hits(entries: DataFrame, block_lines: int) -> DataFrame:
-    """The ``entries`` whose bucket indexes an earlier line, with its ``earliest`` and ``blocks``."""
+    """The ``entries`` whose bucket holds an earlier line, with its ``earliest`` and ``blocks``."""
     buckets = (
         entries.where("indexed")
         .groupBy("key")

@@ -112,7 +112,7 @@ def _measure(min_words: int, texts: pa.Array) -> pa.Array:
         n_words=words.counts(),
         word_chars=W.totals(chars, words.bounds),
         n_symbols=pc.count_substring_regex(texts, _SYMBOLS).cast(pa.int64()),
-        n_dup_lines=np.fromiter(map(_repeated_lines, texts.cast(pa.binary()).to_pylist()), np.int64),
+        n_dup_lines=np.fromiter(map(_repeated_lines, texts.cast(pa.binary()).to_pylist()), int),
         n_repeat_words=W.totals(covered, words.bounds),
         repeat_chars=W.totals(chars * covered, words.bounds),
         longest_repeat=longest,

@@ -35,7 +35,7 @@ def test_recall_and_precision_against_brute_force(spark):
         edits = distance(items[source], document, anywhere=True)
         if edits <= len(items[source]) * 15 // 100:
             expected.add((number, source, edits))
-    reported = {(number, leak.item_id, leak.edits) for number, own in enumerate(found) for leak in own}
+    reported = {(no, leak.item_id, leak.edits) for no, own in enumerate(found) for leak in own}
     assert reported <= expected
     assert 400 < 0.98 * len(expected) <= len(reported) < len(documents)
 

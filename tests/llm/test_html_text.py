@@ -16,7 +16,9 @@ CASES = {
     "<h1>A</h1><p>b\n  c<p>d<br>e<div>f</div><div>g</div>": "A\n\nb c\n\nd\ne\n\nf\ng",
     "a<b> b </b> <i>c</i>d &lt;&amp&nbsp;&#65; 1 < 2": "a b cd <& A 1 < 2",
     "a<pre>\n x  y\n\n z</pre>b<br><br>c": "a\n\n x  y\n\n z\n\nb\n\nc",
-    "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol></ul>f": "- a\n- b\n  9. c\n     d\n  10. e\n\nf",
+    "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol></ul>f": (
+        "- a\n- b\n  9. c\n     d\n  10. e\n\nf"
+    ),
     "<dl><dt>a<dd>b<dt>c</dl><blockquote><p>d<p>e": "a\n  b\nc\n\n> d\n>\n> e",
     '<script>"</p>x"</script><!-- <p>x --><a title="x>y">a</a><template><p>x</template>': "a",
     "<p hidden>x<p>a<span style='COLOR:red; Display: none'>x</span><dialog>x": "a",
@@ -26,7 +28,9 @@ CASES = {
     "<details><summary>a</summary>x</details><details open><summary>b</summary>c": "a\nb\nc",
     "<select><option>x<option selected>a</select><svg/>b": "ab",
     "<table><caption>T<tr><th>name<th>n<tr><td>a<td>10</table>": "T\nname | n\na    | 10",
-    "<table><td rowspan=2>a<td>b<br>c<td>d<tr><td colspan=2>wide one": "a | b | d\n  | c\n  | wide one",
+    "<table><td rowspan=2>a<td>b<br>c<td>d<tr><td colspan=2>wide one": (
+        "a | b | d\n  | c\n  | wide one"
+    ),
     "<table><tfoot><td>z<tbody><td>中文<td>1<thead><td>a<td>2": "a    | 2\n中文 | 1\nz",
     "<table>a<td>b<table><td>c<td>d</table><td>e</table>f": "a\n\nb     | e\n\nc | d\n\nf",
     "</div>a</span><td>b</p>c<b": "ab\n\nc",
@@ -48,7 +52,8 @@ def test_tag_soup_loses_no_text():
 
 
 @pytest.mark.parametrize(
-    "piece", ["<div>w", "<b>w", "<table><td>w", "<ul><li>w", "<a b='", "<!--", "<a ", "&#1", "<style>{"]
+    "piece",
+    ["<div>w", "<b>w", "<table><td>w", "<ul><li>w", "<a b='", "<!--", "<a ", "&#1", "<style>{"],
 )
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()

@@ -11,6 +11,7 @@ from sluiceway.llm.corpus import read_corpus
 from tests.comparing import assert_same_table
 from tests.llm.corpora import duck, odd_texts, write_corpus
 from tests.rows import values
+from tests.side_by_side import selected, started
 
 CORPORA = ["sample_dir", "odd_corpus", "empty_corpus"]
 SQL = {
@@ -33,12 +34,19 @@ def empty_corpus(spark, tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty-corpus"))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    folders = {corpus: request.getfixturevalue(corpus) for corpus in CORPORA}
+    cases = selected(request, "job", "corpus")
+    with started(lambda job, corpus: job(spark, folders[corpus]).toArrow(), cases) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("corpus", CORPORA)
 @pytest.mark.parametrize("job", SQL)
-def test_job_matches_its_sql(request, spark, job, corpus):
-    data_dir = request.getfixturevalue(corpus)
-    expected = duck(data_dir, SQL[job])
-    found = job(spark, data_dir).toArrow()
+def test_job_matches_its_sql(request, results, job, corpus):
+    expected = duck(request.getfixturevalue(corpus), SQL[job])
+    found = results[job, corpus].result()
     assert_same_table(found.select(range(expected.num_columns)), expected)
 
 
@@ -58,8 +66,8 @@ def test_token_counts_are_those_of_the_library(request, spark, corpus, name):
 def test_toxicity_is_accurate_on_held_out_labels(spark, sample_dir):
     scores = jobs.toxicity_scores(spark, sample_dir)
     judged = scores.where("held_out").join(read_corpus(spark, sample_dir, "labels"), "doc_id")
-    accuracy, clean_share = judged.selectExpr("avg(int(predicted = toxic))", "1 - avg(toxic)").first()
-    assert accuracy > max(0.95, clean_share)
+    accuracy, toxic_share = judged.selectExpr("avg(int(predicted = toxic))", "avg(toxic)").first()
+    assert accuracy > max(0.95, 1 - toxic_share)
 
 
 @pytest.mark.parametrize(

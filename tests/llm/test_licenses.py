@@ -24,7 +24,7 @@ def test_diagonals_merge_across_edits_and_spans_are_verified(spark):
         [*NOTICE, *NOTICE],
         NOTICE[:30],
         NOTICE[:29],
-        [word for start in range(0, 40, 10) for word in NOTICE[start + 5 :][:5] + NOTICE[start:][:5]],
+        [word for fifth in (1, 0, 3, 2, 5, 4, 7, 6) for word in NOTICE[5 * fifth :][:5]],
     ]
     docs = numbered(spark, [" ".join(variant) for variant in variants])
     scanned = scan_licenses(docs, [Template("own", " ".join(NOTICE), 0.75)])
@@ -38,7 +38,8 @@ def test_diagonals_merge_across_edits_and_spans_are_verified(spark):
 
 
 def test_exact_templates_are_found_at_overlapping_places(spark):
-    scanned = scan_licenses(numbered(spark, ["ho ho ho"]), [Template("a", "Ho, ho"), Template("b", "ho")])
+    templates = [Template("a", "Ho, ho"), Template("b", "ho")]
+    scanned = scan_licenses(numbered(spark, ["ho ho ho"]), templates)
     assert by_id(scanned, "licenses.label") == [["b", "a", "b", "a", "b"]]
 
 

@@ -1,4 +1,5 @@
 import random
+from collections.abc import Sequence
 
 import pytest
 
@@ -11,11 +12,15 @@ from tests.rows import frame
 ALPHABET = "ate é😀"
 
 
+def variant(rng: random.Random, line: Sequence[str], edits_below: int) -> str:
+    return "".join(edited(rng, line, rng.randrange(edits_below), ALPHABET))
+
+
 @pytest.mark.parametrize("limit", [0, 1, 2, 5])
 def test_edit_distance_matches_the_full_table(spark, limit):
     rng = random.Random(limit)
     originals = ["".join(rng.choices(ALPHABET[: rng.randint(2, 6)], k=n % 90)) for n in range(900)]
-    pairs = [(one, "".join(edited(rng, one, rng.randrange(limit + 4), ALPHABET))) for one in originals]
+    pairs = [(one, variant(rng, one, limit + 4)) for one in originals]
     rows = frame(spark, "a STRING, b STRING", pairs).selectExpr("*", edit_distance("a", "b", limit))
     for one, other, found in rows.collect():
         assert found == min(distance(one, other), limit + 1), (one, other)
@@ -23,7 +28,8 @@ def test_edit_distance_matches_the_full_table(spark, limit):
 
 def without_repeats(texts: list[str], max_edits: int, min_chars: int) -> list[str]:
     def near(one: str, other: str) -> bool:
-        comparable = min(len(one), len(other)) >= min_chars and abs(len(one) - len(other)) <= max_edits
+        shorter, longer = sorted([len(one), len(other)])
+        comparable = shorter >= min_chars and longer - shorter <= max_edits
         return one == other or (comparable and distance(one, other) <= max_edits)
 
     seen, cleaned = [], []
@@ -42,15 +48,15 @@ def test_matches_brute_force(spark, monkeypatch, max_edits, block_lines):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
     rng = random.Random(max_edits)
     originals = [rng.choices(ALPHABET, k=size) for size in (0, 3, 31, 32, 33, 47, 48, 49, 64)]
-    lines = ["".join(edited(rng, rng.choice(originals), rng.randrange(5), ALPHABET)) for _ in range(360)]
+    lines = [variant(rng, rng.choice(originals), 5) for _ in range(360)]
     texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
     cleaned = remove_repeated_lines(numbered(spark, texts), max_edits, 32, block_lines)
     assert by_id(cleaned, "text") == without_repeats(texts, max_edits, 32)
 
 
 def test_a_footer_goes_despite_its_counter(spark):
-    footer = "This page has been viewed {} times since March"
-    texts = [f"Yes.\n\n{footer.format(17)}", f"Yes!\n\n{footer.format(42)}\nYes.", footer.format(9000)]
+    footer = "This page has been viewed {} times since March".format
+    texts = [f"Yes.\n\n{footer(17)}", f"Yes!\n\n{footer(42)}\nYes.", footer(9000)]
     assert by_id(remove_repeated_lines(numbered(spark, texts)), "(n_lines, n_removed, text)") == [
         (2, 0, texts[0]),
         (3, 2, "Yes!\n"),

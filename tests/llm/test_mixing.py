@@ -4,7 +4,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sluiceway.llm.mixing import MAX_PERIOD, mix_sources, pfair_turns, tempered_weights, whole_quotas
+from sluiceway.llm.mixing import (
+    MAX_PERIOD,
+    mix_sources,
+    pfair_turns,
+    tempered_weights,
+    whole_quotas,
+)
 from tests.rows import frame, values
 
 SIZES = {"web": 400, "books": 25, None: 4}
@@ -40,7 +46,8 @@ def test_quotas():
 
 def test_the_default_mix_uses_every_document_at_the_target_shares(docs):
     assert tempered_weights(docs) == {"web": 20, "books": 5, None: 2}
-    rows = mix_sources(docs, tempered_weights(docs), block_size=3).orderBy("slot", "place").collect()
+    mixed = mix_sources(docs, tempered_weights(docs), block_size=3)
+    rows = mixed.orderBy("slot", "place").collect()
     assert [row.slot * 3 + row.place for row in rows] == list(range(len(rows)))
     assert_fair([row.source for row in rows[::3]], {"web": 20 / 27, "books": 5 / 27, None: 2 / 27})
     for source, size in SIZES.items():

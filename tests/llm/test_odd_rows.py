@@ -29,7 +29,7 @@ def docs(spark):
     encoded = [(doc_id, text and text.encode()) for doc_id, text in ROWS] + [(5, b"bad \xff\xc3")]
     rows = frame(spark, "doc_id BIGINT, text BINARY", encoded)
     extras = (F.lit("extra").alias(name) for name in CLASHING.split())
-    return rows.select("doc_id", F.expr("string(text) AS text"), F.lit("web").alias("source"), *extras)
+    return rows.selectExpr("doc_id", "string(text) AS text", "'web' AS source").select("*", *extras)
 
 
 def results(rows, column: str) -> list:
@@ -54,13 +54,15 @@ def test_near_duplicates(docs):
 
 
 def test_toxicity(spark, docs):
-    labels = frame(spark, "doc_id BIGINT, toxic INT", [(None, 1), (1, 0), (1, 0), (2, None), (9, 1)])
+    given = [(None, 1), (1, 0), (1, 0), (2, None), (9, 1)]
+    labels = frame(spark, "doc_id BIGINT, toxic INT", given)
     scored = score_toxicity(docs, train_toxicity_model(docs, labels))
     assert results(scored, "score BETWEEN 0 AND 0.1") == [True] * 7
 
 
 def test_leaks(spark, docs):
-    items = frame(spark, "item_id BIGINT, text STRING", [(7, TEXT), (7, TEXT), (None, TEXT), (8, None)])
+    given = [(7, TEXT), (7, TEXT), (None, TEXT), (8, None)]
+    items = frame(spark, "item_id BIGINT, text STRING", given)
     assert results(find_leaks(docs, items), "size(leaks)") == [2] * 4 + [0] * 3
 
 

@@ -49,5 +49,6 @@ def test_stage_on_odd_rows(spark, corpus, name, stage):
     result = stage(spark, docs, corpus)
     assert result.dtypes[:5] == docs.dtypes[:5]
     assert len(result.columns) == 5 or name == "mixing"
-    assert set(values(result, *corpus_pipeline.COLUMNS)) == set(values(docs, *corpus_pipeline.COLUMNS))
+    columns = corpus_pipeline.COLUMNS
+    assert set(values(result, *columns)) == set(values(docs, *columns))
     assert stage(spark, docs.limit(0), corpus).collect() == []

@@ -13,7 +13,8 @@ from tests.llm.corpora import by_id, numbered
 @given(st.lists(st.integers(1, 3), max_size=60))
 def test_suffix_array_and_repeats_match_brute_force(symbols):
     suffixes = [[*symbols[start:], 0] for start in range(len(symbols) + 1)]
-    assert suffix_ranks(np.array(suffixes[0]))[-1].tolist() == list(map(sorted(suffixes).index, suffixes))
+    ranks = suffix_ranks(np.array(suffixes[0]))[-1]
+    assert ranks.tolist() == list(map(sorted(suffixes).index, suffixes))
     assert longest_repeats(np.array(suffixes[0])).tolist() == [
         max([0, *(len(os.path.commonprefix([one, other])) for other in suffixes if other != one)])
         for one in suffixes

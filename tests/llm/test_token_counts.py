@@ -16,7 +16,8 @@ def small_tokenizer() -> Tokenizer:
 def test_an_unreachable_vocabulary_string_is_no_shortcut(spark, tmp_path):
     assert whole_tokens(small_tokenizer().to_str()) == {"a", "b", "c", "ab", "bc"}
     small_tokenizer().save(path := str(tmp_path / "small.json"))
-    assert by_id(count_tokens(numbered(spark, ["abc", "ab bc", None]), path), "n_tokens") == [2, 2, 0]
+    counted = count_tokens(numbered(spark, ["abc", "ab bc", None]), path)
+    assert by_id(counted, "n_tokens") == [2, 2, 0]
 
 
 def test_a_tokenizer_that_merges_across_spaces_is_refused(spark, tmp_path):
