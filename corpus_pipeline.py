@@ -26,7 +26,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines, and the documents that had no others.
 
-    ``n_chars`` follows a changed text. Null and blank texts and rows without an id stay as they are.
+    ``n_chars`` follows a changed text. Null and blank texts and rows without an id stay whole.
     """
     cleaned = remove_repeated_lines(docs.select(COLUMNS))
     return cleaned.where("n_removed = 0 OR n_removed < n_lines").selectExpr(
