@@ -68,13 +68,14 @@ def lookup_join(
 
     Spark broadcasts the lookup while its size allows. Beyond that, adaptive execution splits the
     oversized partitions of ``rows``, but only if both sides come straight out of a shuffle, and a
-    lookup that was just aggregated by the same keys does not. Joining on the keys as one struct
-    gives it a shuffle of its own. Null keys match each other.
+    lookup that was just aggregated by the same keys does not. Comparing the keys so that nulls
+    match each other gives it a shuffle of its own.
     """
-    key = struct_of(identifiers(keys))
+    own_names = {f"_key_{number}": key for number, key in enumerate(identifiers(keys))}
     rest = identifiers(name for name in lookup.columns if name not in keys)
-    keyed = lookup.selectExpr(f"{key} AS _key", *rest)
-    return rows.join(keyed, F.expr(f"{key} = _key"), how).drop("_key")
+    keyed = lookup.selectExpr(*(f"{key} AS {own}" for own, key in own_names.items()), *rest)
+    matches = " AND ".join(f"{key} <=> {own}" for own, key in own_names.items())
+    return rows.join(keyed, F.expr(matches), how).drop(*own_names)
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
