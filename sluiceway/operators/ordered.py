@@ -25,8 +25,10 @@ from sluiceway.functions.times import MINUTE
 from sluiceway.session import SHUFFLE_PARTITIONS
 
 PIECE_ROWS = 10_000
-LEAST_SPAN_ROWS = 2_000
 
+_ONE_SPAN = "0"
+_FEW_ROWS = 25_000
+_LEAST_SPAN_ROWS = 2_000
 _MAX_BURSTS = 10_000
 _SPANS_PER_PARTITION = 8
 _SAMPLES_PER_SPAN = 20
@@ -63,9 +65,9 @@ def even_ordering(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     count = rows.count()
-    spans = min(count // LEAST_SPAN_ROWS, partitions * _SPANS_PER_PARTITION)
-    if spans < 2:
-        return Ordering(keys, order, "0")
+    if count <= _FEW_ROWS:
+        return Ordering(keys, order, _ONE_SPAN)
+    spans = min(count // _LEAST_SPAN_ROWS, partitions * _SPANS_PER_PARTITION)
     types = dict(rows.dtypes)
     numbers = [f"unix_micros({name})" if types[name] == "timestamp" else name for name in order]
     position = f"array(xxhash64({', '.join(keys)}), {', '.join(numbers)})"
@@ -147,6 +149,8 @@ def scan(rows: DataFrame, ordering: Ordering, **folds: Fold) -> DataFrame:
 def _with_seeds(rows: DataFrame, ordering: Ordering, folds: dict[str, Fold]) -> DataFrame:
     values = [f"{fold.value} AS {name}" for name, fold in folds.items()]
     members = rows.selectExpr("*", f"{ordering.span} AS _span", "false AS _seed", *values)
+    if ordering.span == _ONE_SPAN:
+        return members
     return members.unionByName(_seeds(members, ordering, folds), allowMissingColumns=True)
 
 
