@@ -29,7 +29,7 @@ class CgkIndex:
     """
 
     def __init__(
-        self, sequences: Sequence[np.ndarray], edits: np.ndarray, width: int, recall: float
+        self, sequences: Sequence[np.ndarray], edits: Sequence[int], width: int, recall: float
     ):
         if not 0 < recall < 1:
             raise ValueError("the recall must lie between 0 and 1")

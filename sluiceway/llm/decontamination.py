@@ -1,21 +1,23 @@
 """Finding benchmark items in documents, even after light editing.
 
 The item-sized window at every word of a document is looked up in a CGK index of the benchmark, and
-each candidate is verified by exact edit distance. The benchmark goes to the documents, in shards of
-bounded size, so the corpus is never shuffled.
+each candidate is verified by exact edit distance. The benchmark goes to the documents, one shard of
+bounded size at a time, so the corpus is never shuffled.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.folders import materialize
 from sluiceway.llm import words as W
 from sluiceway.llm.cgk import CgkIndex
 from sluiceway.llm.corpus import over_texts, valid_text
@@ -25,6 +27,7 @@ SHARD_BYTES = 4 * 2**20
 _LEAKS = "ARRAY<STRUCT<item_id: BIGINT, start: BIGINT, stop: BIGINT, edits: BIGINT>>"
 _LEAK = pa.struct(dict.fromkeys(["item_id", "start", "stop", "edits"], pa.int64()))
 _WIDTH_RATIO = 1.25
+_MAX_PIECE_WORDS = 80
 _SLOTS_PER_PAIR = 16
 
 
@@ -51,26 +54,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     best occurrence, in words from 0. A null text leaks nothing, and a null or too short item is
     never found. Repeated items count once. Every row is judged alone, whatever its ``doc_id``.
     """
-    return docs.select("doc_id", leaks(benchmark, rule).alias("leaks"))
+
+    def add(rows: DataFrame, found: Column) -> DataFrame:
+        return rows.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
+
+    unsearched = docs.selectExpr("doc_id", "text", f"CAST(array() AS {_LEAKS}) AS leaks")
+    return _by_shard(unsearched, benchmark, rule, add).drop("text")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The rows of ``docs`` without a leak; see ``find_leaks``."""
-    return docs.where(F.size(leaks(benchmark, rule)) == 0)
+    return _by_shard(docs, benchmark, rule, lambda rows, found: rows.where(F.size(found) == 0))
 
 
-def leaks(benchmark: DataFrame, rule: LeakRule, shard_bytes: int = SHARD_BYTES) -> Column:
-    """The leaks in the column ``text``. Each ``shard_bytes`` of the benchmark are one index."""
+def _by_shard(
+    rows: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule,
+    step: Callable[[DataFrame, Column], DataFrame],
+) -> DataFrame:
+    """``rows`` after a ``step`` with the leaks of each shard. Only one index is held at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     size = items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    shards = max(math.ceil(size / shard_bytes), 1)
-    found = []
+    shards = max(math.ceil(size / SHARD_BYTES), 1)
     for shard in range(shards):
+        if shard:
+            rows = materialize(rows, "partly-searched")
         own = items.where(f"pmod(xxhash64(item_id), {shards}) = {shard}").toArrow()
-        found.append(over_texts(_Matcher(own.to_pylist(), rule).find, _LEAKS, "text"))
-    return F.sort_array(F.concat(*found))
+        rows = step(rows, over_texts(_Matcher(own.to_pylist(), rule).find, _LEAKS, "text"))
+    return rows
 
 
 def best_occurrence(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -94,8 +108,28 @@ def best_occurrence(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, i
     return best
 
 
+class _Piece(NamedTuple):
+    words: np.ndarray
+    edits: int
+    passage: int
+
+
+def _by_length(pieces: list[_Piece]) -> list[list[_Piece]]:
+    """Groups of pieces, in each of which none is much longer than the first."""
+    groups = []
+    for piece in sorted(pieces, key=lambda piece: len(piece.words)):
+        if not groups or len(piece.words) > len(groups[-1][0].words) * _WIDTH_RATIO:
+            groups.append([])
+        groups[-1].append(piece)
+    return groups
+
+
 class _Matcher:
-    """One shard of the benchmark. Passages of similar length share an index and a window width."""
+    """One shard of the benchmark. Passages of similar length share an index and a window width.
+
+    Walks over a long passage drift too far apart, so it is indexed as equal pieces. One of them has
+    at most its share of the edits, and a hit on any is verified against the whole passage.
+    """
 
     def __init__(self, items: list[dict], rule: LeakRule):
         holders = defaultdict(set)
@@ -105,23 +139,22 @@ class _Matcher:
         ordered = sorted(holders, key=lambda passage: (len(passage), passage))
         self._passages = [np.frombuffer(passage, np.uint64) for passage in ordered]
         self._items = [holders[passage] for passage in ordered]
-        lengths = np.array([len(passage) for passage in self._passages], int)
-        self._edits = (lengths * rule.edit_rate + 1e-9).astype(int)
-
-        self._indexes, first = [], 0
-        while first < len(lengths):
-            stop = np.searchsorted(lengths, lengths[first] * _WIDTH_RATIO, "right")
-            own = slice(first, stop)
-            index = CgkIndex(self._passages[own], self._edits[own], lengths[first], rule.recall)
-            self._indexes.append((own, index))
-            first = stop
-
-        # Each index marks its passages' pairs of adjacent words with one of a slot's eight bits.
-        self._slot_bits = int(lengths.sum() * _SLOTS_PER_PAIR + 1).bit_length()
+        self._edits = [int(len(passage) * rule.edit_rate + 1e-9) for passage in self._passages]
+
+        pieces = []
+        for number, (passage, edits) in enumerate(zip(self._passages, self._edits)):
+            parts = np.array_split(passage, math.ceil(len(passage) / _MAX_PIECE_WORDS))
+            pieces += [_Piece(part, edits // len(parts), number) for part in parts]
+        self._slot_bits = (sum(map(len, self._passages)) * _SLOTS_PER_PAIR + 1).bit_length()
         self._known_pairs = np.zeros(1 << self._slot_bits, np.uint8)
-        for number, (own, _) in enumerate(self._indexes):
-            for passage in self._passages[own]:
-                self._known_pairs[self._pair_slots(passage)] |= 1 << number % 8
+        self._indexes = []
+        for number, alike in enumerate(_by_length(pieces)):
+            sequences, edits, passages = zip(*alike)
+            index = CgkIndex(sequences, edits, len(sequences[0]), rule.recall)
+            self._indexes.append((index, max(edits), np.array(passages)))
+            # Each index marks its pairs of adjacent words with one of a slot's eight bits.
+            for sequence in sequences:
+                self._known_pairs[self._pair_slots(sequence)] |= 1 << number % 8
 
     def find(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""
@@ -153,12 +186,13 @@ class _Matcher:
         stops = words.bounds[words.owners() + 1]
         marks = self._known_pairs[self._pair_slots(hashes)]
         found = [np.zeros((0, 2), int)]
-        for number, (own, index) in enumerate(self._indexes):
+        for number, (index, most_edits, passages) in enumerate(self._indexes):
             known_before = W.bounds_of(marks >> number % 8 & 1)
             last = np.minimum(np.arange(len(words)) + index.width, stops) - 1
-            needed = index.width - 1 - 2 * self._edits[own].max()
+            needed = index.width - 1 - 2 * most_edits
             starts = np.flatnonzero(known_before[last] - known_before[: len(words)] >= needed)
-            found.append(index.probe(hashes, starts, stops[starts]) + [0, own.start])
+            starts, pieces = index.probe(hashes, starts, stops[starts]).T
+            found.append(np.column_stack([starts, passages[pieces]]))
         return np.concatenate(found)
 
     def _pair_slots(self, hashes: np.ndarray) -> np.ndarray:

@@ -3,7 +3,8 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sluiceway.llm.decontamination import LeakRule, best_occurrence, find_leaks, leaks
+from sluiceway.llm import decontamination
+from sluiceway.llm.decontamination import best_occurrence, find_leaks
 from tests.llm.corpora import by_id, distance, edited, numbered, prose, words
 from tests.rows import frame
 
@@ -17,7 +18,8 @@ def test_best_occurrence_matches_the_full_table(pattern, text):
     assert edits == distance(pattern, text, True) == distance(pattern, text[:stop], True)
 
 
-def test_recall_and_precision_against_brute_force(spark):
+def test_recall_and_precision_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 6_000)
     rng = random.Random(0)
     items = [words(rng, size) for size in range(5, 85, 2)]
     sources = [rng.randrange(len(items)) for _ in range(600)]
@@ -28,7 +30,7 @@ def test_recall_and_precision_against_brute_force(spark):
         documents.append(words(rng, rng.choice([0, 20])) + copy + words(rng, rng.choice([0, 20])))
     benchmark = frame(spark, ITEMS, [(no, " ".join(item)) for no, item in enumerate(items)])
     docs = numbered(spark, [" ".join(document) for document in documents])
-    found = by_id(docs.withColumn("leaks", leaks(benchmark, LeakRule(), shard_bytes=4000)), "leaks")
+    found = by_id(find_leaks(docs, benchmark), "leaks")
 
     expected = set()
     for number, (source, document) in enumerate(zip(sources, documents)):
@@ -54,3 +56,12 @@ def test_formatting_is_ignored_and_a_long_line_leaks_alone(spark):
         [(7, 2, 22, 0)],
         [],
     ]
+
+
+def test_a_very_long_item_is_found_as_a_whole(spark):
+    rng = random.Random(2)
+    item = words(rng, 5_000)
+    rewritten_opening = ["other"] * 750 + item[750:]
+    texts = [" ".join(text) for text in (rewritten_opening, item[:4_000])]
+    found = find_leaks(numbered(spark, texts), frame(spark, ITEMS, [(1, " ".join(item))]))
+    assert by_id(found, "leaks.edits") == [[750], []]
