@@ -40,6 +40,8 @@ _REPETITION_COST = 0.7
 
 _MARK = "\x01"
 _REMEMBERED = 2**17
+# Beyond the model's reach, further repeats of a character add no new reading.
+_LONG_RUN = re.compile(rf"((.)\2{{{2 * ORDER}}})\2++")
 
 
 def _disguise_pattern() -> str:
@@ -82,6 +84,7 @@ class Restorer:
         """The cheapest reading of a lower-cased ``stretch`` between two word boundaries."""
         # A state is the model's context. Its best path is a linked list of the characters read.
         best = {BOUNDARY: (0.0, None)}
+        stretch = _LONG_RUN.sub(r"\1", stretch)
         for previous, char in zip(BOUNDARY + stretch, stretch):
             reached = {}
             for read, channel_cost in readings(previous, char):
