@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from sluiceway import folders
 from sluiceway.llm import jobs, jobs_sql
 from sluiceway.llm.corpus import read_corpus
 from tests.comparing import assert_same_table
 from tests.llm.corpora import duck, odd_texts, write_corpus
 from tests.rows import values
 from tests.side_by_side import selected, started
+from tests.test_recovery import lose_executors
 
 CORPORA = ["sample_dir", "odd_corpus", "empty_corpus"]
 SQL = {
@@ -20,6 +22,13 @@ SQL = {
     jobs.near_duplicates: jobs_sql.NEAR_DUPLICATES,
     jobs.deduplicated_passages: jobs_sql.DEDUPLICATED_PASSAGES,
 }
+WITHOUT_SQL = [
+    jobs.page_texts,
+    jobs.toxicity_scores,
+    jobs.benchmark_leaks,
+    jobs.source_mix,
+    jobs.deduplicated_lines,
+]
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +45,9 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    folders = {corpus: request.getfixturevalue(corpus) for corpus in CORPORA}
+    paths = {corpus: request.getfixturevalue(corpus) for corpus in CORPORA}
     cases = selected(request, "job", "corpus")
-    with started(lambda job, corpus: job(spark, folders[corpus]).toArrow(), cases) as futures:
+    with started(lambda job, corpus: job(spark, paths[corpus]).toArrow(), cases) as futures:
         yield futures
 
 
@@ -63,6 +72,26 @@ def test_token_counts_are_those_of_the_library(request, spark, corpus, name):
     ]
 
 
+@pytest.mark.parametrize("job", [jobs.near_duplicates, jobs.deduplicated_passages])
+def test_job_survives_losing_all_executors_after_each_step(spark, odd_corpus, monkeypatch, job):
+    write_table = folders.write_table
+
+    def write_then_lose(*arguments):
+        write_table(*arguments)
+        lose_executors(spark)
+
+    monkeypatch.setattr(folders, "write_table", write_then_lose)
+    assert_same_table(job(spark, odd_corpus).toArrow(), duck(odd_corpus, SQL[job]))
+
+
+def test_every_job_takes_a_corpus_without_a_single_word(spark, tmp_path):
+    rows = [(1, None), (2, "")]
+    blank = write_corpus(tmp_path, documents=rows, pages=rows, benchmark=rows, labels=[(1, 0, 1)])
+    every_job = [(job,) for job in (*SQL, *WITHOUT_SQL, jobs.token_counts)]
+    with started(lambda job: {row[0] for row in job(spark, blank).collect()}, every_job) as futures:
+        assert [ids.result() for ids in futures.values()] == [{1, 2}] * 10
+
+
 def test_toxicity_is_accurate_on_held_out_labels(spark, sample_dir):
     scores = jobs.toxicity_scores(spark, sample_dir)
     judged = scores.where("held_out").join(read_corpus(spark, sample_dir, "labels"), "doc_id")
@@ -70,15 +99,6 @@ def test_toxicity_is_accurate_on_held_out_labels(spark, sample_dir):
     assert accuracy > max(0.95, 1 - toxic_share)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.page_texts,
-        jobs.toxicity_scores,
-        jobs.benchmark_leaks,
-        jobs.source_mix,
-        jobs.deduplicated_lines,
-    ],
-)
+@pytest.mark.parametrize("job", WITHOUT_SQL)
 def test_job_gives_nothing_for_nothing(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
