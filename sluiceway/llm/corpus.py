@@ -21,11 +21,24 @@ SCHEMAS = {
 MAX_BROADCAST_BYTES = 32 * 2**20
 SLICE_BYTES = 2**20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 3 * 2**20
+
 Kernel = Callable[..., pa.Array]
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    An executor holds several copies of each batch outside its heap, and keeps that memory.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``name`` of the corpus in ``data_dir``."""
+    """The table ``name`` of the corpus in ``data_dir``, in a session with small Arrow batches."""
+    use_small_arrow_batches(spark)
     spread_by = {"documents": "doc_id", "pages": "page_id"}.get(name)
     return read_table(spark, data_dir, name, spread_by, SCHEMAS)
 
