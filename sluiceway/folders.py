@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
@@ -86,13 +86,23 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` as a new Parquet table. Whatever is at ``path`` already makes this fail."""
-    rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    """Write ``rows`` as a Parquet table. Nothing at ``path`` is ever replaced.
+
+    A rerun that finds the same rows there leaves them; any other content is an error.
+    """
+    if not FileSystem(rows.sparkSession, path).exists(f"{path}/{COMPLETE_MARKER}"):
+        rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    elif _digest(_read_like(rows, path, partition_by)) != _digest(rows):
+        raise FileExistsError(f"{path} already holds a table with other rows")
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a table and return that table, so nothing is computed twice."""
     write_table(rows, path, partition_by)
+    return _read_like(rows, path, partition_by)
+
+
+def _read_like(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     if not partition_by:
         return stored
@@ -100,6 +110,10 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.fillna("", list(partition_by)).select(*rows.columns)
 
 
+def _digest(rows: DataFrame) -> Row:
+    return rows.selectExpr("count(*)", "sum(xxhash64(to_json(struct(*))) * 1BD)").first()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` as a table in the shared folder: computed once and safe from executor loss."""
     return save_table(rows, new_shared_folder(rows.sparkSession, label))

@@ -48,10 +48,10 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
 def write_text(
     rows: DataFrame, path: str, text: str, folders: Sequence[str], order: Sequence[str]
 ) -> None:
-    """Write the column ``text`` as UTF-8 files, one folder per value of ``folders``.
+    """Write the column ``text`` as new UTF-8 files, one folder per value of ``folders``.
 
     The sort is by range, so a large folder is written by many tasks, and its files read in
     ``order`` when taken by name.
     """
     arranged = rows.orderBy(*folders, *order).selectExpr(*folders, text)
-    arranged.write.mode("overwrite").partitionBy(*folders).text(path)
+    arranged.write.partitionBy(*folders).text(path)

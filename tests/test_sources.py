@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from sluiceway.folders import COMPLETE_MARKER, new_shared_folder
+from sluiceway.folders import COMPLETE_MARKER, new_shared_folder, write_table
 from sluiceway.operators.keyed import last_by_key
 from sluiceway.plans import clusters, records
 from sluiceway.session import temporary_settings
@@ -42,6 +42,15 @@ def test_a_cluster_must_name_its_shared_folder():
             new_shared_folder(session_like(master, None), "x")
 
 
+def test_a_table_is_never_replaced(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for partitions in (1, 3):
+        write_table(spark.range(3, numPartitions=partitions), path)
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1, 4), path)
+    assert values(spark.read.parquet(path)) == [(0,), (1,), (2,)]
+
+
 def test_a_batch_is_written_once_and_an_unfinished_one_is_redone(spark, tmp_path):
     folder = BatchFolder(spark, str(tmp_path), "id BIGINT")
     assert values(folder.read(), "id", "batch_id") == []
