@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.folders import materialize
+from sluiceway.session import SHUFFLE_PARTITIONS
 from sluiceway.sources.tables import read_table
 
 SCHEMAS = {
@@ -19,6 +20,7 @@ SCHEMAS = {
 }
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_HASHED_BYTES = 32 * 2**20
 SLICE_BYTES = 2**20
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -75,9 +77,12 @@ def join_by_id(docs: DataFrame, facts: DataFrame, how: str, row_bytes: str = "32
 
     Facts about documents are far smaller than their texts. They are stored and measured, by the
     expression ``row_bytes``. Up to ``MAX_BROADCAST_BYTES`` they are broadcast, so that no text is
-    shuffled; beyond that this is an ordinary join.
+    shuffled. Up to ``MAX_HASHED_BYTES`` in each shuffle partition, the texts stream past a hash
+    table of them, and are neither sorted nor spilled. Beyond that both sides are sorted.
     """
     stored = materialize(facts, "facts")
     size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    strategy = "broadcast" if size <= MAX_BROADCAST_BYTES else "merge"
+    partitions = int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    shuffled = "shuffle_hash" if size <= partitions * MAX_HASHED_BYTES else "merge"
+    strategy = "broadcast" if size <= MAX_BROADCAST_BYTES else shuffled
     return docs.join(stored.hint(strategy), "doc_id", how)

@@ -7,6 +7,7 @@ import pytest
 from sluiceway import folders
 from sluiceway.llm import corpus, jobs
 from tests.llm.corpora import numbered
+from tests.rows import values
 
 
 def plan_of(rows) -> str:
@@ -33,3 +34,15 @@ def test_facts_are_broadcast_only_while_they_are_small(spark, monkeypatch):
     assert "Broadcast" in plan_of(corpus.join_by_id(docs, facts, "left"))
     monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 95)
     assert "Broadcast" not in plan_of(corpus.join_by_id(docs, facts, "left"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_texts_are_sorted_only_once_a_task_cannot_hold_its_facts(spark, monkeypatch, how):
+    docs, facts = numbered(spark, ["a", "b"]), spark.range(1, 9).toDF("doc_id")
+    expected = values(docs.join(facts, "doc_id", how))
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
+    for limit, join in [(32, "ShuffledHashJoin"), (31, "SortMergeJoin")]:
+        monkeypatch.setattr(corpus, "MAX_HASHED_BYTES", limit)
+        joined = corpus.join_by_id(docs, facts, how)
+        assert join in plan_of(joined)
+        assert values(joined) == expected
