@@ -18,6 +18,7 @@ from sluiceway.schemas import TOPIC_ORDER
 PAIR = ("recipient", "sender")
 # Two users' messages come in flurries, and a span of this length mostly covers one.
 PAIR_SPAN_SECONDS = 10 * MINUTE
+PAIR_TIMELINE = Ordering(PAIR, ["effective_at"], time_span("effective_at", PAIR_SPAN_SECONDS))
 
 
 def clean_messages(messages: DataFrame) -> DataFrame:
@@ -53,28 +54,37 @@ def only_blocked(messages: DataFrame, pairs: DataFrame) -> DataFrame:
     return lookup_join(messages, pairs, PAIR)
 
 
-def in_force(messages: DataFrame, pair_commands: DataFrame, value: str) -> DataFrame:
+def in_force(
+    messages: DataFrame, pair_commands: DataFrame, value: str, timeline: Ordering = PAIR_TIMELINE
+) -> DataFrame:
     """Add the column ``value`` of the pair's last command that each message sees, if any."""
     arrivals = messages.selectExpr("*", "appended_at AS effective_at")
-    timeline = Ordering(PAIR, ["effective_at"], time_span("effective_at", PAIR_SPAN_SECONDS))
     matched = as_of(arrivals, pair_commands, timeline, value, salt="log_offset", ties=TOPIC_ORDER)
     return matched.drop("effective_at")
 
 
-def with_dropped(messages: DataFrame, blocks: DataFrame) -> DataFrame:
+def with_dropped(
+    messages: DataFrame, blocks: DataFrame, timeline: Ordering = PAIR_TIMELINE
+) -> DataFrame:
     """Add ``dropped``: whether the recipient blocked the sender when the message arrived."""
-    matched = in_force(messages, by_pair(blocks), "active")
+    matched = in_force(messages, by_pair(blocks), "active", timeline)
     return matched.selectExpr("* EXCEPT (active)", "active IS TRUE AS dropped")
 
 
-def moderate(messages: DataFrame, blocks: DataFrame, dictionary: Dictionary) -> DataFrame:
+def moderate(
+    messages: DataFrame,
+    blocks: DataFrame,
+    dictionary: Dictionary,
+    timeline: Ordering = PAIR_TIMELINE,
+) -> DataFrame:
     """Every message with its verdict under the commands effective at or before its arrival.
 
     Adds ``dropped``, ``masked`` (the delivered text, null if dropped), the ``hit_words`` in it,
     their number ``hits``, and ``outcome``: dropped, masked or clean. Texts are masked where they
-    are read, so a caller that needs only the counts shuffles no text at all.
+    are read, so a caller that needs only the counts shuffles no text at all. The spans of
+    ``timeline`` divide the work, and change no verdict.
     """
-    return with_dropped(dictionary.mask(messages), blocks).selectExpr(
+    return with_dropped(dictionary.mask(messages), blocks, timeline).selectExpr(
         "* EXCEPT (masked, hit_words, hits)",
         "if(dropped, NULL, masked) AS masked",
         "if(dropped, array(), hit_words) AS hit_words",

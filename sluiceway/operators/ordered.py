@@ -14,7 +14,7 @@ columns; an input that is costly to compute is best stored first.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +79,11 @@ def even_ordering(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return Ordering(keys, order, let(position, "_position", passed))
 
 
+def undivided_if_few(ordering: Ordering, count: int) -> Ordering:
+    """``ordering``, in one span if no key has more than ``count`` rows and those are few."""
+    return replace(ordering, span=_ONE_SPAN) if count <= _FEW_ROWS else ordering
+
+
 def magnitude_span(column: str) -> str:
     """Spans of a number of unknown scale, each about one part in 16,000 of its value wide."""
     return f"floor(asinh({column} * 1e9) * 16384)"
@@ -227,14 +232,17 @@ def as_of(
     merged = rows.selectExpr("*", "true AS _asks").unionByName(changes, allowMissingColumns=True)
     timeline = Ordering(ordering.keys, [*ordering.order, "_asks", "_tie"], ordering.span)
     folds = {value: last_known("_value")}
-    bursts = F.broadcast(_bursts(merged, ordering, piece_rows))
-    in_burst = F.expr(f"xxhash64({', '.join(ordering.keys)}, _span) = _burst")
-    # A row goes to one piece of its span; the seed and the versions go to all of them.
-    pieces = f"""explode(CASE WHEN _pieces IS NULL THEN array(0L)
-        WHEN _asks THEN array(pmod(xxhash64({salt}), _pieces))
-        ELSE sequence(0L, _pieces - 1) END) AS _piece"""
-    seeded = _with_seeds(merged, timeline, folds).join(bursts, in_burst, "left")
-    answered = _fold_within(seeded.selectExpr("*", pieces), ["_span", "_piece"], timeline, folds)
+    seeded, part = _with_seeds(merged, timeline, folds), ["_span"]
+    if ordering.span != _ONE_SPAN:
+        bursts = F.broadcast(_bursts(merged, ordering, piece_rows))
+        in_burst = F.expr(f"xxhash64({', '.join(ordering.keys)}, _span) = _burst")
+        # A row goes to one piece of its span; the seed and the versions go to all of them.
+        pieces = f"""explode(CASE WHEN _pieces IS NULL THEN array(0L)
+            WHEN _asks THEN array(pmod(xxhash64({salt}), _pieces))
+            ELSE sequence(0L, _pieces - 1) END) AS _piece"""
+        seeded = seeded.join(bursts, in_burst, "left").selectExpr("*", pieces)
+        part.append("_piece")
+    answered = _fold_within(seeded, part, timeline, folds)
     return answered.where("_asks").selectExpr(*identifiers(rows.columns), value)
 
 

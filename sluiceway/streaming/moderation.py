@@ -10,6 +10,7 @@ from sluiceway.concurrency import run_together
 from sluiceway.functions.times import utc_time
 from sluiceway.operators import codec, commands, moderation
 from sluiceway.operators.masking import Dictionary
+from sluiceway.operators.ordered import Ordering, undivided_if_few
 from sluiceway.operators.records import (
     FORWARDED_RECORD_SCHEMA,
     OFFSETS_PER_BATCH,
@@ -81,12 +82,14 @@ class ModerationService(MicroBatchJob):
     def _deliver(
         self, messages: DataFrame, new_blocks: DataFrame, new_words: DataFrame, batch_id: int
     ) -> None:
-        old_blocks, dictionary = run_together(
+        old_blocks, dictionary, timeline = run_together(
             self.spark,
             lambda: self._as_stored(self.blocks.lookup(_pairs(messages), batch_id)),
             lambda: self._dictionary(new_words, batch_id),
+            lambda: self._timeline(messages, new_blocks),
         )
-        verdicts = moderation.moderate(messages, new_blocks.unionByName(old_blocks), dictionary)
+        blocks = new_blocks.unionByName(old_blocks)
+        verdicts = moderation.moderate(messages, blocks, dictionary, timeline)
         self.verdicts.write(verdicts.drop("content", "hit_words"), batch_id)
         records = moderation.delivery_records(
             self.verdicts.read([batch_id]),
@@ -112,6 +115,11 @@ class ModerationService(MicroBatchJob):
             self._stored_dictionary = batch_id + 1, dictionary
         return dictionary
 
+    def _timeline(self, messages: DataFrame, new_blocks: DataFrame) -> Ordering:
+        """A small batch needs no spans, as each stored part adds at most one command to a pair."""
+        count = messages.select().union(new_blocks.select()).count()
+        return undivided_if_few(moderation.PAIR_TIMELINE, count)
+
     def _rule_table(self, kind: ListKind) -> StateTable:
         return kind.table(self.spark, self.locations)
 
@@ -133,6 +141,9 @@ class UnorderedModerationService(ModerationService):
     read early must not hide those before it, so the state keeps every command, not just the last.
     """
 
+    def _timeline(self, messages: DataFrame, new_blocks: DataFrame) -> Ordering:
+        return moderation.PAIR_TIMELINE
+
     def _rule_table(self, kind: ListKind) -> StateTable:
         path = f"{self.locations.state}/{kind.name}"
         return StateTable(self.spark, path, kind.schema, key=kind.key)

@@ -54,7 +54,8 @@ def test_scan_gives_the_same_as_a_loop_however_the_spans_are_cut(spark, span):
     assert values(scanned) == expected
 
 
-def test_as_of_takes_the_last_version_at_or_before_each_row(spark):
+@pytest.mark.parametrize("count", [12, 10**9])
+def test_as_of_takes_the_last_version_at_or_before_each_row(spark, count):
     versions = frame(
         spark,
         "key STRING, position INT, turn INT, state STRING",
@@ -66,6 +67,7 @@ def test_as_of_takes_the_last_version_at_or_before_each_row(spark):
         [("a", 9), ("a", 10), ("a", 10), ("a", 55), ("a", 94), ("a", 95), ("b", -5), ("c", 99)],
     )
     timeline = Ordering(["key"], ["position"], "floor(position / 10)")
+    timeline = ordered.undivided_if_few(timeline, count)
     found = values(as_of(rows, versions, timeline, "state", salt="position", ties=["turn"]))
     assert [row[-1] for row in found] == [None, *["2nd"] * 4, "3rd", "old", None]
 
