@@ -24,8 +24,10 @@ from sluiceway.llm.corpus import over_texts, valid_text
 
 SHARD_BYTES = 4 * 2**20
 
-_LEAKS = "ARRAY<STRUCT<item_id: BIGINT, start: BIGINT, stop: BIGINT, edits: BIGINT>>"
-_LEAK = pa.struct(dict.fromkeys(["item_id", "start", "stop", "edits"], pa.int64()))
+# Sorted by these fields, an item's best leak comes first. Longer passages have a lower rank.
+_LEAK_FIELDS = ("item_id", "rank", "edits", "start", "stop")
+_LEAKS = f"ARRAY<STRUCT<{', '.join(f'{field}: BIGINT' for field in _LEAK_FIELDS)}>>"
+_LEAK = pa.struct(dict.fromkeys(_LEAK_FIELDS, pa.int64()))
 _WIDTH_RATIO = 1.25
 _MAX_PIECE_WORDS = 80
 _SLOTS_PER_PAIR = 16
@@ -52,14 +54,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     A leak is an ``item_id`` with the ``start``, ``stop`` and ``edits`` of its longest passage's
     best occurrence, in words from 0. A null text leaks nothing, and a null or too short item is
-    never found. Repeated items count once. Every row is judged alone, whatever its ``doc_id``.
+    never found. Items that share an ``item_id``, even a null one, count as one. Every row is judged
+    alone, whatever its ``doc_id``.
     """
 
     def add(rows: DataFrame, found: Column) -> DataFrame:
         return rows.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
 
     unsearched = docs.selectExpr("doc_id", "text", f"CAST(array() AS {_LEAKS}) AS leaks")
-    return _by_shard(unsearched, benchmark, rule, add).drop("text")
+    best = "filter(leaks, (leak, no) -> no = 0 OR NOT leak.item_id <=> get(leaks, no - 1).item_id)"
+    shown = ", ".join(f"leak.{name} AS {name}" for name in ("item_id", "start", "stop", "edits"))
+    return _by_shard(unsearched, benchmark, rule, add).selectExpr(
+        "doc_id", f"transform({best}, leak -> struct({shown})) AS leaks"
+    )
 
 
 def drop_contaminated(
@@ -75,14 +82,17 @@ def _by_shard(
     rule: LeakRule,
     step: Callable[[DataFrame, Column], DataFrame],
 ) -> DataFrame:
-    """``rows`` after a ``step`` with the leaks of each shard. Only one index is held at a time."""
+    """``rows`` after a ``step`` with the leaks of each shard. Only one index is held at a time.
+
+    Items are dealt by their text as well, so a shard stays small however many share an id.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     size = items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     shards = max(math.ceil(size / SHARD_BYTES), 1)
     for shard in range(shards):
         if shard:
             rows = materialize(rows, "partly-searched")
-        own = items.where(f"pmod(xxhash64(item_id), {shards}) = {shard}").toArrow()
+        own = items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}").toArrow()
         rows = step(rows, over_texts(_Matcher(own.to_pylist(), rule).find, _LEAKS, "text"))
     return rows
 
@@ -171,10 +181,7 @@ class _Matcher:
             found = -len(passage), edits, stop - length, stop
             for item in self._items[number]:
                 best[text][item] = min(best[text].get(item, found), found)
-        rows = [
-            [(item, start, stop, edits) for item, (_, edits, start, stop) in own.items()]
-            for own in best
-        ]
+        rows = [[(item, *found) for item, found in own.items()] for own in best]
         return pa.array(rows, pa.list_(_LEAK))
 
     def _candidates(self, words: W.Words, hashes: np.ndarray) -> np.ndarray:

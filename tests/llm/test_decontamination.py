@@ -65,3 +65,19 @@ def test_a_very_long_item_is_found_as_a_whole(spark):
     texts = [" ".join(text) for text in (rewritten_opening, item[:4_000])]
     found = find_leaks(numbered(spark, texts), frame(spark, ITEMS, [(1, " ".join(item))]))
     assert by_id(found, "leaks.edits") == [[750], []]
+
+
+def test_items_that_share_an_id_spread_over_the_shards_and_leak_as_one(spark, monkeypatch):
+    rng, held, matcher = random.Random(3), [], decontamination._Matcher
+    texts = [prose(rng, 20) for _ in range(39)] + [prose(rng, 22)]
+
+    def recording(items, rule):
+        held.append(len(items))
+        return matcher(items, rule)
+
+    monkeypatch.setattr(decontamination, "_Matcher", recording)
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 1_200)
+    benchmark = frame(spark, ITEMS, [*((None, text) for text in texts), (5, texts[0])])
+    found = find_leaks(numbered(spark, [" ".join(texts)]), benchmark)
+    assert by_id(found, "leaks") == [[(None, 780, 802, 0), (5, 0, 20, 0)]]
+    assert sum(held) == 41 and max(held) < 20
