@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.folders import materialize
 from sluiceway.functions.sql import identifiers
-from sluiceway.operators.ordered import Ordering, running_sum, scan
+from sluiceway.operators.ordered import Ordering, even_ordering, running_sum, scan
 
 MAX_PERIOD = 100_000
 
@@ -156,6 +157,8 @@ def _shuffled(docs: DataFrame, size: str, seed: int, count: int) -> DataFrame:
     """Each ``document`` with its ``start`` in a seeded random order of its source.
 
     The order is cut into spans by the leading bits of the draw, so no task sorts a whole source.
+    Copies of one row draw alike. If they crowd a span, they get stored numbers and are cut by
+    those, which changes no result.
     """
     identity = [name for name in ("doc_id", "text") if name in docs.columns]
     rows = docs.selectExpr(
@@ -166,6 +169,10 @@ def _shuffled(docs: DataFrame, size: str, seed: int, count: int) -> DataFrame:
     )
     bits = max((count // _DOCS_PER_SPAN).bit_length(), _LEAST_SPAN_BITS)
     ordering = Ordering(["source"], ["draw", "units"], f"shiftright(draw, {64 - bits})")
+    spans = rows.groupBy("source", F.expr(ordering.span)).count()
+    if not spans.where(f"count > {2 * _DOCS_PER_SPAN}").isEmpty():
+        rows = materialize(rows.withColumn("copy", F.monotonically_increasing_id()), "drawn")
+        ordering = even_ordering(rows, ordering.keys, [*ordering.order, "copy"])
     return scan(rows, ordering, stop=running_sum("units")).selectExpr(
         "source", "document", "stop - units AS start"
     )
