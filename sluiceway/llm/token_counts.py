@@ -67,6 +67,9 @@ class TokenCounter:
         self._added = json.loads(definition)["added_tokens"]
         strings = sorted((token["content"] for token in self._added), key=len, reverse=True)
         self._added_pattern = re.compile("|".join(map(re.escape, strings)) or "(?!)")
+        # White space before an added token ends its part of the text, and so is not cut.
+        openers = {string.encode()[0] for string in strings}
+        self._solid = bytes(_SOLID[code] and code not in openers for code in range(256))
         self._remembered: dict[str, int] = {}
 
     @cached_property
@@ -90,7 +93,7 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
         data, offsets = W.text_bytes(texts)
-        blank, solid = (np.frombuffer(data.translate(table), bool) for table in (_BLANK, _SOLID))
+        blank, solid = (np.frombuffer(data.translate(kind), bool) for kind in (_BLANK, self._solid))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = blank[:-1] & solid[1:]
         # What follows a text's last byte belongs to the next text.
