@@ -4,7 +4,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sluiceway.llm import mixing
 from sluiceway.llm.mixing import (
     MAX_PERIOD,
     mix_sources,
@@ -73,11 +72,10 @@ def test_the_order_follows_the_seed_and_not_the_layout(docs):
     assert order(docs, 1) == order(docs.repartition(5), 1) != order(docs, 2)
 
 
-def test_copies_of_one_row_are_placed_by_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "_DOCS_PER_SPAN", 1_000)
-    docs = spark.range(60_000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'web' AS source")
+def test_copies_of_one_row_are_placed_by_many_tasks(spark):
+    docs = spark.range(450_000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'web' AS source")
     with temporary_settings(spark, MANY_TASKS):
         mixed = mix_sources(docs, {"web": 1}, block_size=1)
         assert largest_share(mixed) < 0.1
         used = mixed.selectExpr("count(DISTINCT slot)", "max(slot)", "count(document.doc_id)")
-        assert tuple(used.first()) == (60_000, 59_999, 40_000)
+        assert tuple(used.first()) == (450_000, 449_999, 300_000)
