@@ -24,6 +24,22 @@ _MAX_REMEMBERED = 400_000
 _MAX_REMEMBERED_CHARS = 64
 _TRIAL_TEXT = "It's  a\ttrial:\n\n of 12 cuts, \nnaïve   ones.\r\nDone "
 
+# Steps of a tokenizer that spell each letter alone and keep a run of letters in one pre-token.
+_LETTERWISE_STEPS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "ByteLevel", "add_prefix_space": False},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+)
+# Latin, Greek and Cyrillic letters, no two of which compose into one character.
+_LETTERS = [char for char in map(chr, range(0x530)) if char.isalpha()]
+
 # Byte tables: ASCII white space, and first bytes of characters that cannot be white space.
 _BLANK = bytes(code in b" \t\n\r" for code in range(256))
 _SOLID = bytes(code > 0x20 and code not in b"\xc2\xe1\xe2\xe3" for code in range(256))
@@ -58,19 +74,24 @@ class TokenCounter:
     """Counts tokens within one task.
 
     Texts are cut before the last white space ahead of each word, which no pre-token crosses. Each
-    distinct piece is counted once, and short ones are remembered from batch to batch.
+    distinct piece is counted once, and short ones are remembered from batch to batch. Most pieces
+    are a space, letters and perhaps punctuation. Where the tokenizer's steps allow it, their
+    pre-tokens are spelled from a table instead of by running those steps.
     """
 
     def __init__(self, definition: str, whole: frozenset[str]):
         self._definition = definition
         self._whole = whole
-        self._added = json.loads(definition)["added_tokens"]
+        parts = json.loads(definition)
+        self._added = parts["added_tokens"]
+        self._letterwise = all(map(_is_letterwise, (parts["normalizer"], parts["pre_tokenizer"])))
         strings = sorted((token["content"] for token in self._added), key=len, reverse=True)
         self._added_pattern = re.compile("|".join(map(re.escape, strings)) or "(?!)")
         # White space before an added token ends its part of the text, and so is not cut.
         openers = {string.encode()[0] for string in strings}
         self._solid = bytes(_SOLID[code] and code not in openers for code in range(256))
         self._remembered: dict[str, int] = {}
+        self._merged: dict[str, int] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -79,6 +100,21 @@ class TokenCounter:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What each letter, and the space before a word, becomes within a pre-token."""
+        spaced = self._pre_tokens(" a.")
+        if not self._letterwise or len(spaced) != 2:
+            return {}
+        trials = {ord(letter): self._pre_tokens(f"a{letter}a") for letter in _LETTERS}
+        letters = {code: found[0][1:-1] for code, found in trials.items() if len(found) == 1}
+        return letters | {ord(" "): spaced[0][:-1]}
+
+    @cached_property
+    def _plain_word(self) -> re.Pattern:
+        letters = "".join(map(chr, self._spellings)).strip()
+        return re.compile(f"( [{letters}]++)([.,:;!?]*+)" if letters else "(?!)")
+
     def require_support(self) -> None:
         """Refuse a tokenizer whose count of a text is not the sum of those of its pieces."""
         options = ("single_word", "lstrip", "rstrip", "normalized")
@@ -102,21 +138,47 @@ class TokenCounter:
         cuts = np.flatnonzero(is_cut)
 
         pieces = pc.dictionary_encode(W.cut(data, cuts))
-        if len(self._remembered) > _MAX_REMEMBERED:
-            self._remembered.clear()
+        for memory in (self._remembered, self._merged):
+            if len(memory) > _MAX_REMEMBERED:
+                memory.clear()
         recall, distinct = self._remembered.get, pieces.dictionary.to_numpy(zero_copy_only=False)
         counts = np.array([recall(piece) or self._count_piece(piece) for piece in distinct], int)
         return pa.array(W.totals(counts[pieces.indices.to_numpy()], np.searchsorted(cuts, offsets)))
 
     def _count_piece(self, piece: str) -> int:
-        tokenizer = self._tokenizer
-        normalizer = tokenizer.normalizer
         parts = self._added_pattern.split(piece)
-        count = len(parts) - 1
-        for part in parts:
-            normal = part if normalizer is None else normalizer.normalize_str(part)
-            for pre_token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal):
-                count += pre_token in self._whole or len(tokenizer.model.tokenize(pre_token))
+        if len(parts) == 1 and (plain := self._plain_word.fullmatch(piece)):
+            word, marks = plain.groups()
+            count = self._count_pre_token(word.translate(self._spellings))
+            if marks:
+                count += self._remembered.get(marks) or self._count_piece(marks)
+        else:
+            count = len(parts) - 1
+            for part in parts:
+                count += sum(map(self._count_pre_token, self._pre_tokens(part)))
         if len(piece) <= _MAX_REMEMBERED_CHARS:
             self._remembered[piece] = count
         return count
+
+    def _count_pre_token(self, pre_token: str) -> int:
+        if pre_token in self._whole:
+            return 1
+        count = self._merged.get(pre_token)
+        if count is None:
+            count = len(self._tokenizer.model.tokenize(pre_token))
+            if len(pre_token) <= _MAX_REMEMBERED_CHARS:
+                self._merged[pre_token] = count
+        return count
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [pre_token for pre_token, _ in splitter.pre_tokenize_str(normal)]
+
+
+def _is_letterwise(step: dict | None) -> bool:
+    if step is None:
+        return True
+    if step["type"] == "Sequence":
+        return all(map(_is_letterwise, step.get("normalizers", []) + step.get("pretokenizers", [])))
+    return any(known.items() <= step.items() for known in _LETTERWISE_STEPS)

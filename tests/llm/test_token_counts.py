@@ -1,7 +1,11 @@
+import os
+import random
+
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
-from sluiceway.llm.token_counts import count_tokens, whole_tokens
+from sluiceway.llm.token_counts import TokenCounter, count_tokens, whole_tokens
 from tests.llm.corpora import by_id, numbered
 
 
@@ -24,3 +28,19 @@ def test_a_tokenizer_that_merges_across_spaces_is_refused(spark, tmp_path):
     Tokenizer(small_tokenizer().model).save(path := str(tmp_path / "unsplit.json"))
     with pytest.raises(ValueError, match="white space"):
         count_tokens(numbered(spark, []), path)
+
+
+@pytest.mark.parametrize("normalizer", [None, normalizers.Replace("st", "s t")])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_of_any_letters_count_as_in_the_library(name, normalizer):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}")
+    tokenizer.add_special_tokens(["tt"])
+    if normalizer is not None:
+        tokenizer.normalizer = normalizer
+    rng, texts = random.Random(0), []
+    for char in map(chr, range(0x560)):
+        parts = [char, char, *"stSéΣİ", *"   \n.,!?'", "'s", "́", "7"]
+        texts += [f" {char} s{char}{char}.", "".join(rng.choices(parts, k=60))]
+    counter = TokenCounter(tokenizer.to_str(), whole_tokens(tokenizer.to_str()))
+    expected = map(len, tokenizer.encode_batch(texts, add_special_tokens=False))
+    assert counter.count(pa.array(texts)).to_pylist() == list(expected)
