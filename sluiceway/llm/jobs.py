@@ -2,11 +2,17 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluiceway.folders import materialize
+from sluiceway.functions.sql import constant
+from sluiceway.llm import quality
 from sluiceway.llm.corpus import read_corpus
 from sluiceway.llm.decontamination import find_leaks
 from sluiceway.llm.html_text import extract_text
+from sluiceway.llm.lexical_search import search
 from sluiceway.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from sluiceway.llm.licenses import scan_licenses
 from sluiceway.llm.line_dedup import remove_repeated_lines
@@ -16,8 +22,13 @@ from sluiceway.llm.repetition import measure_repetition
 from sluiceway.llm.substring_dedup import remove_repeated_passages
 from sluiceway.llm.token_counts import count_tokens
 from sluiceway.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
+from sluiceway.llm.whitening import fit_whitening, moments, usable_rows, whiten
 
-HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+# The documents whose labels are kept out of training. For a null id, this is null.
+TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+QUALITY_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+# Language and source are left out, so that no document is marked down for where it comes from.
+QUALITY_METADATA = ("floor(log2(coalesce(n_chars, length(text))))",)
 CONTEXT_TOKENS = 2048
 
 
@@ -70,7 +81,7 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4)
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The corpus's toxicity model. A fifth of the labels is held out, to measure it by."""
-    labels = read_corpus(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    labels = read_corpus(spark, data_dir, "labels").where(f"NOT {TOXICITY_HELD_OUT}")
     return train_toxicity_model(read_corpus(spark, data_dir), labels)
 
 
@@ -78,7 +89,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity ``score``, and whether its label was ``held_out`` of training."""
     scored = score_toxicity(read_corpus(spark, data_dir), toxicity_model(spark, data_dir))
     return scored.selectExpr(
-        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}) AS predicted"
+        "doc_id", f"{TOXICITY_HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}) AS predicted"
     )
 
 
@@ -121,3 +132,58 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     counted = count_tokens(read_corpus(spark, data_dir), path)
     return counted.selectExpr("*", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """The leading whitened components of each usable embedding, in steps of 1/256, one per row.
+
+    The whitening is fitted to the ``n`` distinct vectors, so that copies do not pull on it.
+    ``deviation`` is ``n`` squared times a vector's squared distance from their mean, or null beyond
+    64 bits. ``identity_error`` is how far the covariance of their results is from the identity.
+    """
+    stepped = usable_rows(read_corpus(spark, data_dir, "embeddings")).selectExpr(
+        "vec_id", "transform(embedding, entry -> floor(256 * double(entry))) AS steps"
+    )
+    distinct = materialize(stepped.select("steps").distinct(), "distinct-vectors")
+    model = fit_whitening(distinct, "steps", components)
+    count = model.fitted.count
+
+    by_dimension = distinct.select(F.posexplode("steps")).groupBy("pos").agg(F.try_sum("col"))
+    sums = constant([total for _, total in sorted(by_dimension.collect())], "ARRAY<BIGINT>")
+    gaps = f"zip_with(row.steps, {sums}, (x, sum) -> try_subtract(try_multiply({count}L, x), sum))"
+    projected = whiten(stepped, model, "steps").selectExpr(
+        "row.vec_id",
+        f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap))) AS deviation",
+        "struct(xxhash64(0, row.steps), xxhash64(1, row.steps)) AS digest",
+        "whitened",
+    )
+    stored = materialize(projected, "whitened")
+    covariance = moments(stored.dropDuplicates(["digest"]), "whitened").covariance
+    error = np.abs(covariance - np.eye(len(covariance))).max(initial=0)
+    return stored.selectExpr("vec_id", "deviation", "posexplode(whitened)").selectExpr(
+        "vec_id",
+        "pos + 1 AS component",
+        f"{count}L AS n",
+        "deviation",
+        "col AS whitened",
+        f"{constant(model.explained.tolist(), 'ARRAY<DOUBLE>')}[pos] AS explained",
+        f"{error}D AS identity_error",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality ``score``. A third of the labels is ``held_out`` of training."""
+    docs = read_corpus(spark, data_dir)
+    labels = read_corpus(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}")
+    model = quality.train_quality_model(docs, labels, QUALITY_METADATA)
+    return quality.score_quality(docs, model).selectExpr(
+        "doc_id",
+        f"{QUALITY_HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {quality.THRESHOLD}) AS predicted",
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return search(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))

@@ -88,3 +88,27 @@ kept AS (
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
        sha256(coalesce(rest, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (doc_id)"""
+
+_TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_TERMS = f"unnest(regexp_extract_all({_LOWERED}, '{_TERM}'))"
+
+BENCHMARK_SEARCH = f"""WITH
+    counts AS (
+        SELECT doc_id, term, count(*) AS tf
+        FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL),
+    lengths AS (SELECT doc_id, sum(tf) AS length FROM counts GROUP BY ALL),
+    corpus AS (SELECT count(*) AS documents, sum(length) AS terms FROM lengths),
+    weights AS (
+        SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+        FROM counts, corpus GROUP BY term, documents),
+    asked AS (SELECT DISTINCT * FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)),
+    scores AS (
+        SELECT item_id, doc_id, sum(weight * (1000000000 * tf
+            // (1000 * tf + 8 * (10 + 90 * length * documents // terms))))::BIGINT AS score
+        FROM asked JOIN weights USING (term) JOIN counts USING (term) JOIN lengths USING (doc_id),
+            corpus
+        GROUP BY ALL)
+    SELECT item_id,
+        row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+        doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 10"""

@@ -101,7 +101,8 @@ def write_corpus(folder: Path, **tables: Sequence[tuple]) -> str:
 
 
 def duck(data_dir: str, sql: str) -> pa.Table:
-    """The result of ``sql`` over the documents in ``data_dir``."""
+    """The result of ``sql`` over the corpus in ``data_dir``."""
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        for name in SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))

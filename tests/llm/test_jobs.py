@@ -21,6 +21,7 @@ SQL = {
     jobs.quality_report: jobs_sql.BASE_QUALITY,
     jobs.near_duplicates: jobs_sql.NEAR_DUPLICATES,
     jobs.deduplicated_passages: jobs_sql.DEDUPLICATED_PASSAGES,
+    jobs.benchmark_search: jobs_sql.BENCHMARK_SEARCH,
 }
 WITHOUT_SQL = [
     jobs.page_texts,
@@ -28,6 +29,7 @@ WITHOUT_SQL = [
     jobs.benchmark_leaks,
     jobs.source_mix,
     jobs.deduplicated_lines,
+    jobs.quality_scores,
 ]
 
 
@@ -35,7 +37,8 @@ WITHOUT_SQL = [
 def odd_corpus(spark, tmp_path_factory) -> str:
     texts = odd_texts(seed=1)
     ids = [-(2**63), 2**63 - 1, *range(-5, len(texts))]
-    return write_corpus(tmp_path_factory.mktemp("odd-corpus"), documents=list(zip(ids, texts)))
+    rows = list(zip(ids, texts))
+    return write_corpus(tmp_path_factory.mktemp("odd-corpus"), documents=rows, benchmark=rows)
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +75,9 @@ def test_token_counts_are_those_of_the_library(request, spark, corpus, name):
     ]
 
 
-@pytest.mark.parametrize("job", [jobs.near_duplicates, jobs.deduplicated_passages])
+@pytest.mark.parametrize(
+    "job", [jobs.near_duplicates, jobs.deduplicated_passages, jobs.benchmark_search]
+)
 def test_job_survives_losing_all_executors_after_each_step(spark, odd_corpus, monkeypatch, job):
     write_table = folders.write_table
 
@@ -89,7 +94,8 @@ def test_every_job_takes_a_corpus_without_a_single_word(spark, tmp_path):
     blank = write_corpus(tmp_path, documents=rows, pages=rows, benchmark=rows, labels=[(1, 0, 1)])
     every_job = [(job,) for job in (*SQL, *WITHOUT_SQL, jobs.token_counts)]
     with started(lambda job: {row[0] for row in job(spark, blank).collect()}, every_job) as futures:
-        assert [ids.result() for ids in futures.values()] == [{1, 2}] * 10
+        assert futures.pop((jobs.benchmark_search,)).result() == set()
+        assert [ids.result() for ids in futures.values()] == [{1, 2}] * 11
 
 
 def test_toxicity_is_accurate_on_held_out_labels(spark, sample_dir):
