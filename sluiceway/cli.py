@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from sluiceway.catalog import SERVICES, Job, jobs
+from sluiceway.sources.keyed_table import superseded_partitions
 from sluiceway.sources.state import superseded_parts
 from sluiceway.sources.topics import FileTopics, KafkaTopics
 from sluiceway.streaming.job import Locations
@@ -47,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.set_defaults(command=_follow)
 
     superseded = commands.add_parser("superseded", help="list state folders that may be removed")
-    superseded.add_argument("root", help="the folder of a streaming job")
+    superseded.add_argument("root", help="the folder of a job")
     superseded.set_defaults(command=_superseded)
     return parser
 
@@ -88,8 +89,9 @@ def _follow(options: argparse.Namespace) -> None:
 
 
 def _superseded(options: argparse.Namespace) -> None:
-    for folder in superseded_parts(_session(), options.root):
-        print(folder)
+    for superseded in (superseded_parts, superseded_partitions):
+        for folder in superseded(_session(), options.root):
+            print(folder)
 
 
 def parse_settings(job: Job, settings: Sequence[str]) -> dict[str, Any]:

@@ -1,10 +1,12 @@
 """Folders on the cluster's shared file system, and tables written to them."""
 
+import json
 import tempfile
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
@@ -27,6 +29,10 @@ class FileSystem:
         found = self._files.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
 
+    def qualified(self, path: str) -> str:
+        """``path`` in full, with its scheme and from the root."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """The bytes stored under ``path``."""
         return self._files.getContentSummary(self._path(path)).getLength()
@@ -41,6 +47,40 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Make a small file, which appears whole or not at all. None is ever replaced."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(draft))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, path)
+
+    def decided_once(self, path: str, decide: Callable[[], Any]) -> Any:
+        """The JSON value saved at ``path``. If there is none, what ``decide`` returns is saved."""
+        if not self.exists(path):
+            self.write_text(path, json.dumps(decide()))
+        return json.loads(self.read_text(path))
+
+    def writer_once(self, rows: DataFrame, path: str) -> DataFrameWriter | None:
+        """A writer of ``rows`` for the folder ``path``; None if a write to it has completed."""
+        if self.exists(f"{path}/{COMPLETE_MARKER}"):
+            return None
+        self._written.add(path)
+        marking = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        return marking.mode("overwrite")
+
     def write_once(
         self,
         rows: DataFrame,
@@ -49,11 +89,9 @@ class FileSystem:
         file_format: str = "parquet",
     ) -> None:
         """Write ``rows`` to the folder ``path``, unless an earlier write to it has completed."""
-        if self.exists(f"{path}/{COMPLETE_MARKER}"):
-            return
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, file_format, "overwrite", list(partition_by) or None)
-        self._written.add(path)
+        writer = self.writer_once(rows, path)
+        if writer:
+            writer.save(path, file_format, partitionBy=list(partition_by) or None)
 
     def completed(self, pattern: str) -> list[str]:
         """The names of the folders that match ``pattern`` and whose write has completed."""
@@ -65,6 +103,12 @@ class FileSystem:
             self._files.delete(self._path(path), True)
             self._written.remove(path)
 
+    def discard_inside_own(self, paths: Iterable[str]) -> None:
+        """Remove those of ``paths`` that lie in a folder which this very object has written."""
+        for path in paths:
+            if path.rpartition("/")[0] in self._written:
+                self._files.delete(self._path(path), True)
+
 
 def new_shared_folder(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach, below ``spark.checkpoint.dir``.

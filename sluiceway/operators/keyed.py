@@ -83,5 +83,5 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
 
     A column that one side lacks is null in that side's rows.
     """
-    untouched = lookup_join(target, updates.select(*keys), keys, "left_anti")
+    untouched = lookup_join(target, updates.select(identifiers(keys)), keys, "left_anti")
     return untouched.unionByName(updates, allowMissingColumns=True)

@@ -32,14 +32,17 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
     with _SETTINGS_LOCK:
-        before = {name: spark.conf.get(name) for name in settings}
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in before.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def partitions_for(rows: DataFrame) -> int:

@@ -14,9 +14,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session whose time zone, half an hour off and with daylight saving, shows any use of it."""
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "8g",
-        # Test jobs end before the optimising JIT compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        # Test jobs end before the optimising JIT compiler or a large young heap would pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:MaxNewSize=768m"
+        ),
     }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -28,6 +31,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample archive sf0.01")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
