@@ -31,6 +31,7 @@ from sluiceway.streaming.moderation import ModerationService, UnorderedModeratio
 from sluiceway.streaming.readers import EventReader, GroupedEventReader
 from sluiceway.streaming.records import EventCounter, RecordPrinter, RedeliveryFilter
 from sluiceway.streaming.replicas import OrderTotals, ReplicaSync, TableAppender
+from sluiceway.streaming.views import JoinedView
 
 Job = Callable[..., DataFrame]
 
@@ -75,7 +76,7 @@ class Service:
     seed: Callable[[StreamingJob, str], None] | None = None
 
 
-def _seed_rules(service: ModerationService, data_dir: str) -> None:
+def _seed_rules(service: ModerationService | UnorderedModerationService, data_dir: str) -> None:
     service.seed(read_blocks(service.spark, data_dir), read_words(service.spark, data_dir))
 
 
@@ -88,6 +89,10 @@ def _seed_totals(totals: OrderTotals, data_dir: str) -> None:
     totals.seed(read_snapshot(totals.spark, data_dir, ORDERS))
 
 
+def _seed_view(view: JoinedView, data_dir: str) -> None:
+    view.seed(*(read_snapshot(view.spark, data_dir, table) for table in (ORDERS, USERS)))
+
+
 _CHAT_INPUTS = list(CHAT_TOPICS.inputs)
 _SHOP_TOPICS = [USERS.topic(), ORDERS.topic()]
 
@@ -111,6 +116,11 @@ SERVICES = {
         _SHOP_TOPICS, partial(ReplicaSync, tables=[USERS, ORDERS]), seed=_seed_replicas
     ),
     "order-totals": Service([ORDERS.topic()], OrderTotals, seed=_seed_totals),
+    "order-view": Service(
+        _SHOP_TOPICS,
+        partial(JoinedView, child=ORDERS, parent=USERS, foreign_key=["user_id"]),
+        seed=_seed_view,
+    ),
     "payment-appender": Service([PAYMENTS.topic()], partial(TableAppender, table=PAYMENTS)),
     "table-mirror": Service(CHANGE_TOPICS, TableMirror),
 }

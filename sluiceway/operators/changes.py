@@ -2,20 +2,19 @@
 
 An envelope is ``{before, after, source: {schema, table, txId, lsn, ts_ms}, op, ts_ms}``, bare or
 wrapped as ``{schema, payload}``. ``op`` is r (read), c, u or d, and ``after`` is the whole new row.
-Events equal in table, row id and ``lsn`` are copies of one change; the first to arrive stands for
-it.
+Events equal in table, key and ``lsn`` are copies of one change; the first to arrive stands for it.
 """
 
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame
 
 from sluiceway.functions import json_values as json
 from sluiceway.functions.arrays import let
-from sluiceway.functions.sql import all_once, identifier, identifiers, literal
+from sluiceway.functions.sql import all_once, identifier, identifiers, literal, once, struct_of
 from sluiceway.functions.times import time_from_millis, wall_time_from_millis, wall_time_instant
 from sluiceway.operators.keyed import first_by_key
 from sluiceway.schemas import LOG_ORDER, no_rows
@@ -52,9 +51,9 @@ class ColumnType(Enum):
         """The SQL type of the JSON value."""
         return "STRING" if self in (ColumnType.TEXT, ColumnType.MONEY) else "BIGINT"
 
-    def read(self, name: str) -> str:
-        """The member ``name`` of an event's new row; null if absent or unreadable."""
-        member = f"after.{identifier(name)}"
+    def read(self, name: str, row: str = "after") -> str:
+        """The member ``name`` of an event's new row or key; null if absent or unreadable."""
+        member = f"{row}.{identifier(name)}"
         if self is ColumnType.WALL_TIME:
             return wall_time_from_millis(f"try_cast({member} AS BIGINT)")
         return f"try_cast({member} AS {self.value})"
@@ -66,13 +65,40 @@ class ColumnType(Enum):
         return f"string({column})" if self is ColumnType.MONEY else column
 
 
+_ROW_ID = {"id": ColumnType.BIGINT}
+
+
 @dataclass(frozen=True)
 class CapturedTable:
-    """A database table with the integer key ``id`` and the further ``columns``."""
+    """A database table with the primary ``key`` and the further ``columns``.
+
+    The usual key, an integer ``id``, is read from an event's rows. Any other is read from the
+    record key alone, and matches exactly.
+    """
 
     schema: str
     name: str
     columns: Mapping[str, ColumnType]
+    key: Mapping[str, ColumnType] = field(default_factory=_ROW_ID.copy)
+
+    def __post_init__(self) -> None:
+        taken = [entry.split()[0] for entry in _EVENT_SCHEMA.split(",")]
+        names = [name.lower() for name in (*self.key, *self.columns, *taken)]
+        if not self.key or len(set(names)) < len(names):
+            raise ValueError(
+                f"{self.qualified_name} needs a key, and names that differ from each other and from"
+                f" {', '.join(taken)}"
+            )
+
+    @property
+    def has_row_id(self) -> bool:
+        """Whether the key is the integer ``id``."""
+        return self.key == _ROW_ID
+
+    @property
+    def all_columns(self) -> dict[str, ColumnType]:
+        """The key's columns and then the others."""
+        return {**self.key, **self.columns}
 
     @property
     def qualified_name(self) -> str:
@@ -87,11 +113,15 @@ class CapturedTable:
         """The topic that carries this table's changes."""
         return f"{prefix}.{self.qualified_name}"
 
+    def schema_of(self, names: Iterable[str], *further: str) -> str:
+        """The schema of the named columns, followed by ``further`` fields."""
+        fields = [f"{identifier(name)} {self.all_columns[name].value}" for name in names]
+        return ", ".join([*fields, *further])
+
     @property
     def event_schema(self) -> str:
         """The schema of this table's typed events."""
-        columns = [f"{identifier(name)} {kind.value}" for name, kind in self.columns.items()]
-        return ", ".join(["id BIGINT", *columns, _EVENT_SCHEMA])
+        return self.schema_of(self.all_columns, _EVENT_SCHEMA)
 
 
 _EVENT_SCHEMA = """op STRING, lsn BIGINT, transaction_id BIGINT, committed_at TIMESTAMP,
@@ -134,11 +164,13 @@ def decode_envelopes(
     """Every record with ``problem``, which is null if it holds a change event, and that event.
 
     The event is schema_name, table_name, op, lsn, row_id, transaction_id, committed_at and
-    ``after``: the new row with the columns of all ``tables``, or null for a delete.
+    ``after``: the new row with the columns of all ``tables``, or null for a delete. If any of them
+    has a key of its own, ``row_key`` holds the record key's members, of which none may be null.
     ``declared_columns`` lists the (name, type, meaning, scale) that a wrapped record's schema
     gives for its row.
     """
-    envelope = f"""before STRUCT<id BIGINT>, after STRUCT<{_row_schema(tables)}>, op STRING,
+    members = _wire_schema([_ROW_ID, *(table.columns for table in tables)])
+    envelope = f"""before STRUCT<id BIGINT>, after STRUCT<{members}>, op STRING,
         source STRUCT<schema VARIANT, table VARIANT, txId BIGINT, lsn BIGINT, ts_ms BIGINT>"""
     document = f"{envelope}, payload STRUCT<{envelope}>"
     if with_declared_columns:
@@ -156,15 +188,17 @@ def decode_envelopes(
         f"{json.text_at('_envelope.source.table')} AS table_name",
         "_envelope.op",
         "_envelope.source.lsn",
-        f"""if(_envelope.op = 'd', coalesce(_envelope.before.id, {key_id}), _envelope.after.id)
-            AS row_id""",
+        f"""if(_envelope.op = 'd', coalesce(_envelope.before.id, {key_id}),
+               try_cast(_envelope.after.id AS BIGINT)) AS row_id""",
     )
+    keyed = [table for table in tables if not table.has_row_id]
     results = [
-        """CASE WHEN coalesce(octet_length(record_value), 0) = 0 THEN 'empty'
+        f"""CASE WHEN coalesce(octet_length(record_value), 0) = 0 THEN 'empty'
             WHEN _json IS NULL THEN 'not_json_object'
             WHEN op IS NULL OR op NOT IN ('r', 'c', 'u', 'd') THEN 'unknown_op'
             WHEN schema_name IS NULL OR table_name IS NULL THEN 'no_table'
             WHEN lsn IS NULL OR lsn < 1 THEN 'no_lsn'
+            {" ".join(map(_key_problem, keyed))}
             WHEN row_id IS NULL THEN 'no_row_id'
         END AS problem""",
         *SOURCE_TABLE,
@@ -177,14 +211,32 @@ def decode_envelopes(
     ]
     if with_declared_columns:
         results.append(f"if(_json.payload.op IS NULL, NULL, {_DECLARED}) AS declared_columns")
+    if keyed:
+        parsed = parsed.selectExpr("*", f"{once(_record_key(keyed))} AS row_key")
+        results.append("row_key")
     return parsed.selectExpr(*identifiers(records.columns), all_once(results))
 
 
-def _row_schema(tables: Sequence[CapturedTable]) -> str:
-    """The members of all the tables' rows. One on whose type they disagree is read as text."""
-    types = {"id": "BIGINT"}
-    for table in tables:
-        for name, kind in table.columns.items():
+def _record_key(tables: Sequence[CapturedTable]) -> str:
+    """The record key, bare or wrapped, as a struct of the key columns of all ``tables``."""
+    members = _wire_schema(table.key for table in tables)
+    wrapped = f"{json.read_strictly('record_key', f'payload STRUCT<{members}>')}.payload"
+    names = identifiers(dict.fromkeys(name for table in tables for name in table.key))
+    own = struct_of(f"key.{name} AS {name}" for name in names)
+    bare = let(json.read_strictly("record_key", members), "key", own)
+    return f"""coalesce(if(contains(string(record_key), '"payload"'), {wrapped}, NULL), {bare})"""
+
+
+def _key_problem(table: CapturedTable) -> str:
+    parts = (f"{kind.read(name, 'row_key')} IS NULL" for name, kind in table.key.items())
+    return f"WHEN {_concerns(table)} THEN if({' OR '.join(parts)}, 'null_key_part', NULL)"
+
+
+def _wire_schema(rows: Iterable[Mapping[str, ColumnType]]) -> str:
+    """The members of several kinds of row. One on whose type they disagree is read as text."""
+    types = {}
+    for columns in rows:
+        for name, kind in columns.items():
             agrees = types.get(name, kind.wire_type) == kind.wire_type
             types[name] = kind.wire_type if agrees else "STRING"
     return ", ".join(f"{identifier(name)} {wire_type}" for name, wire_type in types.items())
@@ -209,8 +261,9 @@ def _concerns(table: CapturedTable) -> str:
 
 def typed_events(decoded: DataFrame, table: CapturedTable) -> DataFrame:
     """The events of ``table`` among ``decoded`` envelopes, in its ``event_schema``."""
+    key = [f"{kind.read(name, 'row_key')} {identifier(name)}" for name, kind in table.key.items()]
     return decoded.where(f"problem IS NULL AND {_concerns(table)}").selectExpr(
-        "row_id AS id",
+        *(["row_id AS id"] if table.has_row_id else key),
         *(f"{kind.read(name)} AS {identifier(name)}" for name, kind in table.columns.items()),
         "op",
         "lsn",
@@ -225,15 +278,19 @@ def table_events(records: DataFrame, table: CapturedTable) -> DataFrame:
     return typed_events(change_events(records, [table]), table)
 
 
-def snapshot_events(rows: DataFrame, table: CapturedTable) -> DataFrame:
-    """A table's existing rows as read events at ``lsn`` 0, ahead of every change."""
+def as_events(rows: DataFrame, table: CapturedTable) -> DataFrame:
+    """``rows`` in the ``event_schema`` of ``table``, with null in the columns that they lack."""
     no_events = no_rows(rows.sparkSession, table.event_schema)
-    reads = rows.selectExpr("*", "'r' AS op", "0L AS lsn")
-    return no_events.unionByName(reads, allowMissingColumns=True).selectExpr(
+    return no_events.unionByName(rows, allowMissingColumns=True).selectExpr(
         *identifiers(no_events.columns)
     )
 
 
+def snapshot_events(rows: DataFrame, table: CapturedTable) -> DataFrame:
+    """A table's existing rows as read events at ``lsn`` 0, ahead of every change."""
+    return as_events(rows.selectExpr("*", "'r' AS op", "0L AS lsn"), table)
+
+
 def distinct_changes(events: DataFrame, row: Sequence[str] = ("id",)) -> DataFrame:
     """The first record of every change, with its number of ``copies``."""
     return first_by_key(events, [*row, "lsn"], LOG_ORDER, "count(*) AS copies")
@@ -241,7 +298,7 @@ def distinct_changes(events: DataFrame, row: Sequence[str] = ("id",)) -> DataFra
 
 def table_history(snapshot: DataFrame, records: DataFrame, table: CapturedTable) -> DataFrame:
     """A table's existing rows as read events, and each of its later changes once."""
-    later = distinct_changes(table_events(records, table)).drop("copies")
+    later = distinct_changes(table_events(records, table), list(table.key)).drop("copies")
     return snapshot_events(snapshot, table).unionByName(later)
 
 
@@ -250,23 +307,37 @@ def winning_changes(events: DataFrame, row: Sequence[str] = ("id",)) -> DataFram
     return first_by_key(events, row, WINNING_ORDER)
 
 
+def table_winners(snapshot: DataFrame, records: DataFrame, table: CapturedTable) -> DataFrame:
+    """Each key's deciding event. One aggregation settles copies and order together."""
+    events = snapshot_events(snapshot, table).unionByName(table_events(records, table))
+    return winning_changes(events, list(table.key))
+
+
 def encode_envelopes(events: DataFrame, table: CapturedTable, topic_prefix: str) -> DataFrame:
-    """Typed events as bare envelopes keyed by row id, with ``row_id`` and ``lsn`` beside them."""
-    members = [
-        f"{kind.write(identifier(name))} AS {identifier(name)}"
-        for name, kind in table.columns.items()
-    ]
+    """Typed events as bare envelopes under their rows' keys, with ``lsn`` and ``row_id``.
+
+    For a table with a key of its own, ``row_id`` is a hash of it, and a delete carries no row.
+    """
+
+    def written(columns: Mapping[str, ColumnType]) -> str:
+        names = zip(identifiers(columns), columns.values())
+        return struct_of(f"{kind.write(name)} AS {name}" for name, kind in names)
+
+    def as_json(value: str) -> str:
+        return f"binary(to_json({value}, map('ignoreNullFields', 'false')))"
+
+    key = written(table.key)
     envelope = f"""struct(
-        if(op = 'd', struct(id), NULL) AS before,
-        if(op = 'd', NULL, struct({", ".join(["id", *members])})) AS after,
+        if(op = 'd' AND {table.has_row_id}, {key}, NULL) AS before,
+        if(op = 'd', NULL, {written(table.all_columns)}) AS after,
         struct({literal(table.schema)} AS schema, {literal(table.name)} AS table,
                transaction_id AS txId, lsn, unix_millis(committed_at) AS ts_ms) AS source,
         op,
         unix_millis(appended_at) AS ts_ms)"""
     return events.selectExpr(
         f"{literal(table.topic(topic_prefix))} AS topic",
-        "binary(to_json(struct(id))) AS record_key",
-        f"binary(to_json({envelope}, map('ignoreNullFields', 'false'))) AS record_value",
-        "id AS row_id",
+        f"{as_json(key)} AS record_key",
+        f"{as_json(envelope)} AS record_value",
+        f"{'id' if table.has_row_id else f'xxhash64({key})'} AS row_id",
         "lsn",
     )

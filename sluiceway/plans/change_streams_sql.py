@@ -41,3 +41,10 @@ TABLE_APPEND_STREAM = f"""WITH {CHANGES}
 USER_ORDER_TOTALS_STREAM = f"""WITH {CHANGES}
     SELECT user_id, count(*) AS order_count, coalesce(sum(quantity), 0)::BIGINT AS total_quantity
     FROM orders_now WHERE user_id NOT NULL GROUP BY user_id"""
+
+ORDER_VIEW_STREAM = f"""WITH {CHANGES}
+    SELECT o.row_id AS order_id, o.user_id, o.product_name, o.quantity, o.row_time AS order_date,
+        o.lsn AS order_lsn, u.name, u.email, u.tier, u.lsn AS user_lsn
+    FROM orders_now o
+    LEFT JOIN (FROM winners WHERE source_table = 'public.users' AND op != 'd') u
+        ON u.row_id = o.user_id"""

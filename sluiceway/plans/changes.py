@@ -13,6 +13,7 @@ from sluiceway.operators.changes import ORDERS, PAYMENTS, TOPIC_PREFIX, USERS, C
 from sluiceway.plans.inputs import SNAPSHOTS, read_encoded, read_snapshot, read_snapshots
 from sluiceway.schemas import COORDINATES
 from sluiceway.sources.change_feed import ChangeFeed
+from sluiceway.sources.keyed_table import PARTITION_ROWS, KeyedTable
 from sluiceway.sources.polling import IncrementalCopy
 from sluiceway.sources.tables import read_table
 
@@ -28,15 +29,17 @@ def change_capture_publish(
     tables: Sequence[str] = tuple(SNAPSHOTS),
     topic_prefix: str = TOPIC_PREFIX,
     partitions: int = 1,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Publish a snapshot of each table and then its changes, and return the feed, decoded.
 
     Writes one topic per table to ``topics`` and damaged records to ``quarantine``. The snapshot is
-    read events at position 1. A rerun decodes and publishes only what has come in since.
+    read events at position 1, copied in key ranges of ``chunk_rows``. A rerun finishes a broken
+    copy from the range at which it stopped, and publishes only what has come in since.
     """
     sources = read_snapshots(spark, data_dir, tables)
     folder = output_folder(spark, output_dir, "change-capture-publish")
-    feed = ChangeFeed(spark, folder, topic_prefix, partitions)
+    feed = ChangeFeed(spark, folder, topic_prefix, partitions, chunk_rows)
     feed.publish(sources, _records(spark, data_dir))
     published = changes.decode_envelopes(feed.records(), _TABLES)
     return codec.accepted(published).selectExpr(
@@ -101,27 +104,30 @@ def poll_table(
 
 
 def table_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = 1,
+    partition_rows: int = PARTITION_ROWS,
 ) -> DataFrame:
     """Upsert the users' new rows into a stored copy that lacks their newest column.
 
-    Updates are delivered at least once, and applying them ``deliveries`` times gives the same
-    table as applying them once. Each step writes the next ``users/version=<n>``.
+    The copy, ``users``, lies in key ranges of about ``partition_rows``, and only those with a
+    changed row are rewritten. Updates are delivered at least once; any further ``deliveries``, or
+    a rerun, write nothing.
     """
-    table = f"{output_folder(spark, output_dir, 'table-upsert')}/users"
+    folder = output_folder(spark, output_dir, "table-upsert")
+    users = KeyedTable(spark, f"{folder}/users", ["id"], partition_rows)
     start = read_snapshot(spark, data_dir, USERS).selectExpr("*", "'kept' AS outcome")
     events = changes.table_events(_records(spark, data_dir), USERS)
     new_rows = changes.distinct_changes(events).where("op != 'd'")
     newest = changes.winning_changes(new_rows).selectExpr("id", *USERS.columns)
-    target, updates = run_together(
-        spark,
-        lambda: save_table(start, f"{table}/version=0"),
-        lambda: materialize(newest, "user-updates"),
+    _, updates = run_together(
+        spark, lambda: users.create(start), lambda: materialize(newest, "user-updates")
     )
-    for version in range(1, deliveries + 1):
-        merged = replicas.upsert_with_outcome(target, updates, ["id"])
-        target = save_table(merged, f"{table}/version={version}")
-    return target.selectExpr("id", *USERS.columns, "outcome")
+    for _ in range(deliveries):
+        users.upsert(replicas.with_outcome(updates, users.lookup(updates), ["id"]))
+    return users.read().selectExpr("id", *USERS.columns, "outcome")
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,10 +209,8 @@ def _history(spark: SparkSession, data_dir: str, table: CapturedTable) -> DataFr
 
 
 def _winners(spark: SparkSession, data_dir: str, table: CapturedTable) -> DataFrame:
-    """Each row's deciding event. One aggregation settles copies and order together."""
-    snapshot = changes.snapshot_events(read_snapshot(spark, data_dir, table), table)
-    later = changes.table_events(_records(spark, data_dir), table)
-    return changes.winning_changes(snapshot.unionByName(later))
+    snapshot = read_snapshot(spark, data_dir, table)
+    return changes.table_winners(snapshot, _records(spark, data_dir), table)
 
 
 def _row_columns(*names: str) -> list[str]:

@@ -1,107 +1,212 @@
-"""A published change feed: one topic per table, opened by a snapshot of that table."""
+"""A published change feed: one topic per table, opened by a snapshot of that table.
 
-from collections.abc import Callable, Sequence
+A run first saves what it will do: which records it reads, into which chunks it cuts the snapshots,
+and so which batch of the feed each step writes. A batch is written once. After a stop at any point,
+the next call thus finishes that run with the same result, and redoes only the step that broke off.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.concurrency import cached, run_together
-from sluiceway.folders import materialize
+from sluiceway.folders import FileSystem, materialize
+from sluiceway.functions.sql import identifiers, literal
 from sluiceway.operators import changes, codec
 from sluiceway.operators.changes import CapturedTable
+from sluiceway.operators.key_ranges import KeyOrder
 from sluiceway.operators.keyed import lookup_join
-from sluiceway.operators.records import OFFSETS_PER_BATCH, PARTITION, of_topics, place
+from sluiceway.operators.records import OFFSETS_PER_BATCH, PARTITION, place
 from sluiceway.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from sluiceway.sources.batches import BatchFolder
-from sluiceway.sources.replay import even_cuts
+from sluiceway.sources.replay import even_cuts, rows_per_instalment
 
 SNAPSHOT_LSN = 1
 
-_EVENT = ["topic", "row_id", "lsn"]
+_EVENT = ["topic", "record_key", "lsn"]
 _FEED_SCHEMA = f"{RECORD_SCHEMA}, row_id BIGINT, lsn BIGINT"
 _QUARANTINE_SCHEMA = f"{RECORD_SCHEMA}, reason STRING"
-_PROGRESS_SCHEMA = "topic STRING, partition_no INT, read_to BIGINT, tables STRING"
+_REACH_SCHEMA = "topic STRING, partition_no INT, read_to BIGINT, tables STRING"
 
 Sources = Sequence[tuple[CapturedTable, DataFrame]]
+Follow = Callable[[], None]
+
+
+class _Run(NamedTuple):
+    """What a run publishes. A chunk maps tables to the two cuts between which it copies them."""
+
+    number: int
+    tables: str
+    first_batch: int
+    chunks: list[Mapping[str, Sequence[str | None]]]
+    copied: list[str]
 
 
 class ChangeFeed:
     """The topics ``<topic_prefix>.<schema>.<table>``, each of ``partitions``, in ``path/topics``.
 
-    Input records without a change event go to ``quarantine``. How far each input partition has been
-    read is saved last, so a run that broke off is simply repeated.
+    Snapshots are copied in key ranges of about ``chunk_rows``, by default as many as an instalment
+    has. The source is asked for one range at a time, so it should be indexed or sorted by key, and
+    must compare text as Spark does. Input records without a change event go to ``quarantine``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, topic_prefix: str, partitions: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        topic_prefix: str,
+        partitions: int = 1,
+        chunk_rows: int | None = None,
+    ):
         self._spark = spark
         self._prefix = topic_prefix
         self._partitions = partitions
+        self._chunk_rows = chunk_rows or rows_per_instalment(spark)
+        self._runs = f"{path}/runs"
+        self._files = FileSystem(spark, path)
         self.topics = BatchFolder(spark, f"{path}/topics", _FEED_SCHEMA, PARTITION)
         self.quarantine = BatchFolder(spark, f"{path}/quarantine", _QUARANTINE_SCHEMA)
-        self._progress = BatchFolder(spark, f"{path}/captured", _PROGRESS_SCHEMA)
+        self._reach = BatchFolder(spark, f"{path}/captured", _REACH_SCHEMA)
 
-    def publish(
-        self, sources: Sources, records: DataFrame, follow: Callable[[], None] | None = None
-    ) -> None:
+    def publish(self, sources: Sources, records: DataFrame, follow: Follow | None = None) -> None:
         """Append what the feed lacks of each table's existing rows and its change ``records``.
 
-        Only a table whose topic is still empty gets a snapshot, and no change is published twice.
-        With a reader to ``follow``, the events go out in instalments, and it is called after each.
+        A table gets one snapshot, and no change is published twice. A chunk that is read late may
+        hold later values, which the changes, with their higher positions, then confirm. With a
+        reader to ``follow``, the changes go out in instalments, and it is called after the snapshot
+        and after each.
         """
-        tables = [table for table, _ in sources]
-        names = F.lit(",".join(sorted(table.topic(self._prefix) for table in tables)))
-        with cached(changes.decode_envelopes(self._unread(records, names), tables)) as decoded:
-            # Numbering takes several passes, which must all see the same snapshot.
-            fresh, _ = run_together(
-                self._spark,
-                lambda: materialize(self._unpublished(sources, decoded), "outgoing-changes"),
-                lambda: self.quarantine.append(codec.rejected(decoded)),
-            )
-            later = fresh.where(f"lsn > {SNAPSHOT_LSN}")
-            cuts = {SNAPSHOT_LSN, *even_cuts(later, "lsn")} if follow else set()
-            for low, high in pairwise([0, *sorted(cuts), 2**63 - 1]):
-                self._append(fresh.where(f"lsn > {low} AND lsn <= {high}"), tables)
-                if follow:
-                    follow()
-            read = decoded.groupBy(*PARTITION).agg(F.expr("max(log_offset) AS read_to"))
-            self._progress.append(read.withColumn("tables", names))
+        tables = ",".join(sorted(table.qualified_name for table, _ in sources))
+        number = len(self._files.glob(f"{self._runs}/*/done"))
+        if self._files.exists(self._plan_file(number)):
+            broken = self._run(number, tables, sources)
+            if broken.tables != tables:
+                raise ValueError(f"a run for the tables {broken.tables} must be finished first")
+            self._finish(broken, sources, records, follow)
+            number += 1
+            if self._unread(records, tables, number).isEmpty():
+                return
+        self._finish(self._run(number, tables, sources), sources, records, follow)
 
     def records(self) -> DataFrame:
         """Everything that has been published."""
         return self.topics.read().selectExpr(*RECORD_COLUMNS)
 
-    def _unread(self, records: DataFrame, tables: Column) -> DataFrame:
-        """The ``records`` that no earlier run for the same ``tables`` has read."""
-        if not self._progress.batch_ids():
+    def _run(self, number: int, tables: str, sources: Sources) -> _Run:
+        """The saved plan of a run, which is made first if there is none."""
+
+        def plan() -> dict:
+            copied = self._run(number - 1, tables, sources).copied if number else []
+            new = [(table, rows) for table, rows in sources if table.qualified_name not in copied]
+            copied += [table.qualified_name for table, _ in new]
+            first_batch = len(self.topics.batch_ids())
+            return _Run(number, tables, first_batch, self._chunks(new), copied)._asdict()
+
+        return _Run(**self._files.decided_once(self._plan_file(number), plan))
+
+    def _chunks(self, sources: Sources) -> list[dict]:
+        """A large table is cut into key ranges. Small ones share a chunk as far as they fit."""
+        chunks, room = [], -1
+        counts = run_together(self._spark, *(rows.count for _, rows in sources))
+        for (table, rows), count in zip(sources, counts):
+            if count <= room:
+                chunks[-1][table.qualified_name] = (None, None)
+            else:
+                cuts = KeyOrder.of(rows, list(table.key)).cuts(rows, count, self._chunk_rows)
+                chunks += [{table.qualified_name: ends} for ends in pairwise([None, *cuts, None])]
+                room = self._chunk_rows
+            room -= count
+        return chunks
+
+    def _finish(
+        self, run: _Run, sources: Sources, records: DataFrame, follow: Follow | None
+    ) -> None:
+        tables = [table for table, _ in sources]
+        with cached(changes.decode_envelopes(self._input(run, records), tables)) as decoded:
+            fresh, *_ = run_together(
+                self._spark,
+                lambda: materialize(self._unpublished(run, tables, decoded), "outgoing-changes"),
+                lambda: self._copy_snapshots(run, sources, decoded),
+                lambda: self.quarantine.write(codec.rejected(decoded), run.number),
+            )
+        if follow and run.chunks:
+            follow()
+        cuts = self._files.decided_once(
+            f"{self._runs}/{run.number}/instalments.json",
+            lambda: sorted(set(even_cuts(fresh, "lsn"))) if follow else [],
+        )
+        instalments = pairwise([0, *cuts, 2**63 - 1])
+        for batch_id, (low, high) in enumerate(instalments, run.first_batch + len(run.chunks)):
+            self._write(fresh.where(f"lsn > {low} AND lsn <= {high}"), tables, batch_id)
+            if follow:
+                follow()
+        self._files.write_text(f"{self._runs}/{run.number}/done", "")
+
+    def _input(self, run: _Run, records: DataFrame) -> DataFrame:
+        """The unread ``records`` that were there when ``run`` was first attempted."""
+        reach = records.groupBy(*PARTITION).agg(F.expr("max(log_offset) AS read_to"))
+        self._reach.write(reach.withColumn("tables", F.lit(run.tables)), run.number)
+        ends = self._reach.read([run.number]).select(*PARTITION, "read_to")
+        marked = lookup_join(self._unread(records, run.tables, run.number), ends, PARTITION)
+        return marked.where("log_offset <= read_to").drop("read_to")
+
+    def _unread(self, records: DataFrame, tables: str, number: int) -> DataFrame:
+        """The ``records`` that no run before ``number`` has read for the same ``tables``."""
+        if not number:
             return records
-        runs = self._progress.read().where(F.col("tables") == tables)
+        runs = self._reach.read(range(number)).where(f"tables = {literal(tables)}")
         marks = runs.groupBy(*PARTITION).agg(F.expr("max(read_to) AS read_to"))
         marked = lookup_join(records, marks, PARTITION, "left")
         return marked.where("read_to IS NULL OR log_offset > read_to").drop("read_to")
 
-    def _unpublished(self, sources: Sources, decoded: DataFrame) -> DataFrame:
-        is_new, published = not self.topics.batch_ids(), self.topics.read()
-        outgoing = []
-        for table, rows in sources:
-            typed = changes.typed_events(decoded, table)
-            events = changes.distinct_changes(typed).drop("copies")
-            if is_new or of_topics(published, [table.topic(self._prefix)]).isEmpty():
-                # A change at the snapshot's own position replaces its row's read event.
-                replaced = typed.where(f"lsn = {SNAPSHOT_LSN}").select("id").distinct()
-                reads = changes.snapshot_events(rows.join(replaced, "id", "left_anti"), table)
-                events = events.unionByName(reads.withColumn("lsn", F.lit(SNAPSHOT_LSN)))
-            outgoing.append(changes.encode_envelopes(events, table, self._prefix))
-        events = reduce(DataFrame.union, outgoing)
-        if is_new:
+    def _copy_snapshots(self, run: _Run, sources: Sources, decoded: DataFrame) -> None:
+        written = set(self.topics.batch_ids())
+        for batch_id, chunk in enumerate(run.chunks, run.first_batch):
+            if batch_id in written:
+                continue
+            parts = [
+                self._reads(table, rows, chunk[table.qualified_name], decoded)
+                for table, rows in sources
+                if table.qualified_name in chunk
+            ]
+            # Numbering takes several passes, which must all see the same rows.
+            events = materialize(reduce(DataFrame.union, parts), "snapshot-chunk")
+            self._write(events, [table for table, _ in sources], batch_id)
+
+    def _reads(
+        self, table: CapturedTable, rows: DataFrame, ends: Sequence[str | None], decoded: DataFrame
+    ) -> DataFrame:
+        """The read events of a key range, but for rows with a change at the snapshot's position."""
+        key = list(table.key)
+        replaced = changes.typed_events(decoded, table).where(f"lsn = {SNAPSHOT_LSN}")
+        within = rows.where(KeyOrder.of(rows, key).between(*ends))
+        copied = lookup_join(within, replaced.select(identifiers(key)).distinct(), key, "left_anti")
+        reads = changes.snapshot_events(copied, table).withColumn("lsn", F.expr(f"{SNAPSHOT_LSN}L"))
+        return changes.encode_envelopes(reads, table, self._prefix)
+
+    def _unpublished(
+        self, run: _Run, tables: Sequence[CapturedTable], decoded: DataFrame
+    ) -> DataFrame:
+        def encoded(table: CapturedTable) -> DataFrame:
+            distinct = changes.distinct_changes(changes.typed_events(decoded, table), [*table.key])
+            return changes.encode_envelopes(distinct, table, self._prefix)
+
+        events = reduce(DataFrame.union, map(encoded, tables))
+        if not run.first_batch:
             return events
         # Only the feed from the oldest change at hand on can hold a copy, and its files are by lsn.
         (oldest,) = codec.accepted(decoded).selectExpr("min(lsn)").first()
-        return events.join(published.where(F.col("lsn") >= F.lit(oldest)), _EVENT, "left_anti")
+        published = self.topics.read(range(run.first_batch)).where(F.col("lsn") >= F.lit(oldest))
+        return events.join(published, _EVENT, "left_anti")
 
-    def _append(self, events: DataFrame, tables: Sequence[CapturedTable]) -> None:
+    def _write(self, events: DataFrame, tables: Sequence[CapturedTable], batch_id: int) -> None:
         partitions = {table.topic(self._prefix): self._partitions for table in tables}
-        first_offset = len(self.topics.batch_ids()) * OFFSETS_PER_BATCH
-        placed = place(events, partitions, ["lsn", "row_id"], first_offset)
-        self.topics.append(placed.selectExpr("*", "current_timestamp() AS appended_at"))
+        placed = place(events, partitions, ["lsn", "row_id"], batch_id * OFFSETS_PER_BATCH)
+        self.topics.write(placed.selectExpr("*", "current_timestamp() AS appended_at"), batch_id)
+
+    def _plan_file(self, number: int) -> str:
+        return f"{self._runs}/{number}/plan.json"

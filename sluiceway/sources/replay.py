@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.folders import FileSystem
 from sluiceway.functions.arrays import count_up_to
@@ -21,6 +21,11 @@ ROWS_PER_SHUFFLE_PARTITION = 500_000
 _ROWS_PER_CUT = 1_000
 
 
+def rows_per_instalment(spark: SparkSession) -> int:
+    """How many rows a job takes on at once, which follows from the session's shuffle partitions."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS)) * ROWS_PER_SHUFFLE_PARTITION
+
+
 def even_cuts(rows: DataFrame, position: str, instalment_rows: int | None = None) -> list[int]:
     """Values of the integer ``position`` that divide ``rows`` into instalments of similar size.
 
@@ -28,8 +33,7 @@ def even_cuts(rows: DataFrame, position: str, instalment_rows: int | None = None
     the session's shuffle partitions, so the state that one batch adds to each stays bounded.
     """
     if instalment_rows is None:
-        partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-        instalment_rows = partitions * ROWS_PER_SHUFFLE_PARTITION
+        instalment_rows = rows_per_instalment(rows.sparkSession)
 
     def divide(among: DataFrame, instalments: int) -> tuple[int, list[int] | None]:
         shares = ", ".join(f"{step / instalments}D" for step in range(1, instalments))

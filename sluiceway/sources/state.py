@@ -22,7 +22,7 @@ _MAX_BUCKETS = 2**16
 _INDEX = "_by_key"
 
 
-class _Part(NamedTuple):
+class Part(NamedTuple):
     """A folder that holds the merged updates of the batches ``first`` to ``last``."""
 
     first: int
@@ -62,11 +62,15 @@ class StateTable:
     def seed(self, rows: DataFrame) -> None:
         """Give the table its content from before the first batch, unless it already has any."""
         if not self._parts():
-            self._write(rows, _Part(_SEED, _SEED))
+            self._write(rows, Part(_SEED, _SEED))
+
+    def seed_stream(self) -> DataFrame:
+        """The rows given to ``seed``, as a stream that holds them all in its first batch."""
+        return self._spark.readStream.schema(self._schema).parquet(f"{self.path}/batches_*_{_SEED}")
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch's ``rows`` into the table."""
-        self._write(self._merge(rows), _Part(batch_id, batch_id))
+        self._write(self._merge(rows), Part(batch_id, batch_id))
         parts = self._parts(before=batch_id + 1)
         if len(parts) > self._max_parts:
             self._compact(parts)
@@ -74,7 +78,7 @@ class StateTable:
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table from this batch on; for state that stays small."""
-        self._write(rows, _Part(_SEED, batch_id))
+        self._write(rows, Part(_SEED, batch_id))
         self._tidy(batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -107,7 +111,7 @@ class StateTable:
         needed = {*current, *self._parts(before=current[0].last)} if current else set()
         return [self._folder(part) for part in sorted(self._stored()) if part not in needed]
 
-    def _folders_holding(self, hashes: DataFrame, parts: Sequence[_Part]) -> Iterator[str]:
+    def _folders_holding(self, hashes: DataFrame, parts: Sequence[Part]) -> Iterator[str]:
         """The small parts whole, and of the others the buckets that any of ``hashes`` falls in."""
         finest = None
         for folder in map(self._folder, parts):
@@ -122,11 +126,11 @@ class StateTable:
             few = len(wanted) <= int(indexes[0]) // 2
             yield from filter(self._files.exists, buckets) if few else [folder]
 
-    def _stored(self) -> list[_Part]:
+    def _stored(self) -> list[Part]:
         names = self._files.completed(f"{self.path}/batches_*")
-        return [_Part(*map(int, name.split("_")[1:])) for name in names]
+        return [Part(*map(int, name.split("_")[1:])) for name in names]
 
-    def _parts(self, before: int | None = None) -> list[_Part]:
+    def _parts(self, before: int | None = None) -> list[Part]:
         """The fewest complete parts that cover the batches below ``before``, newest first."""
         covering = []
         for part in sorted(self._stored(), key=lambda part: (-part.last, part.first)):
@@ -135,21 +139,21 @@ class StateTable:
                 before = part.first
         return covering
 
-    def _compact(self, parts: Sequence[_Part]) -> None:
+    def _compact(self, parts: Sequence[Part]) -> None:
         """Merge the newest parts, leaving older ones that are far larger than those together."""
         sizes = [self._files.size(self._folder(part)) for part in parts]
         count = max(2, len(parts) // 2)
         while count < len(parts) and sizes[count] <= 2 * sum(sizes[:count]):
             count += 1
         merged = self._merge(self._load(map(self._folder, parts[:count])))
-        self._write(merged, _Part(parts[count - 1].first, parts[0].last))
+        self._write(merged, Part(parts[count - 1].first, parts[0].last))
 
     def _tidy(self, batch_id: int) -> None:
         """Remove the parts written in this run that neither this batch nor a later one can need."""
         needed = [*self._parts(before=batch_id), *self._parts()]
         self._files.discard_own(keep=[self._folder(part) for part in needed])
 
-    def _write(self, rows: DataFrame, part: _Part) -> None:
+    def _write(self, rows: DataFrame, part: Part) -> None:
         folder = self._folder(part)
         self._files.write_once(rows, folder)
         full_buckets = self._files.size(folder) // BUCKET_BYTES if self._key else 0
@@ -164,7 +168,7 @@ class StateTable:
     def _load(self, folders: Iterable[str]) -> DataFrame:
         return self._spark.read.load(list(folders), "parquet", self._schema)
 
-    def _folder(self, part: _Part) -> str:
+    def _folder(self, part: Part) -> str:
         return f"{self.path}/batches_{part.first}_{part.last}"
 
 
