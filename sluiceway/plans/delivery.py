@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.operators import codec, delivery
+from sluiceway.operators.reader_comparison import compare_readers
 from sluiceway.payloads import EVENT, EVENT_TOPIC
 from sluiceway.plans.inputs import read_encoded
 from sluiceway.sources.tables import read_table
@@ -18,6 +19,13 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivery_faults(*_records_and_receipts(spark, data_dir))
 
 
+def reader_comparison(
+    spark: SparkSession, data_dir: str, left: str = "single-reader", right: str = "batch-reader"
+) -> DataFrame:
+    """List the records that two readers did not handle equally often, from their receipts alone."""
+    return compare_readers(read_table(spark, data_dir, "consumer_receipts"), left, right)
+
+
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart each reader's backlog per partition, hour by hour."""
     return delivery.hourly_backlog(*_records_and_receipts(spark, data_dir))

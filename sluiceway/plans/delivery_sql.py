@@ -75,3 +75,17 @@ PRODUCER_RUNS = f"""WITH {DECODED_TOPICS},
         count(*) AS event_count, last_id - first_id + 1 - event_count AS lost,
         (sum(records) - event_count)::BIGINT AS resent
     FROM numbered GROUP BY source, run_no"""
+
+READER_COMPARISON = """WITH
+    counts AS (
+        SELECT topic, partition_no, log_offset,
+            count(*) FILTER (reader = 'single-reader') AS left_receipts,
+            count(*) FILTER (reader = 'batch-reader') AS right_receipts
+        FROM (SELECT DISTINCT * FROM consumer_receipts) GROUP BY ALL)
+    SELECT *, CASE WHEN left_receipts > 0 AND right_receipts > 0 THEN 'repeated'
+        WHEN log_offset < if(left_receipts = 0,
+                             max(log_offset) FILTER (left_receipts > 0) OVER same_partition,
+                             max(log_offset) FILTER (right_receipts > 0) OVER same_partition)
+        THEN 'skipped' ELSE 'unread' END AS finding
+    FROM counts WINDOW same_partition AS (PARTITION BY topic, partition_no)
+    QUALIFY left_receipts != right_receipts"""
