@@ -1,12 +1,13 @@
 """Turning raw samples into named metrics by an ordered table of rules.
 
-Rules become constant expressions, so every pattern is compiled once per task and a sample stops at
-its first match. A long table is applied a page at a time, with the samples stored in between, so
-neither the rules held in memory nor the plan grow with it.
+A few rules become constant expressions, so every pattern is compiled once per task and a sample
+stops at its first match. More become a table in the plan with an index of the text that each needs,
+and a sample tries only those that it could match. Even that is bounded: a table beyond one page is
+applied a page at a time, with the samples stored in between.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import SparkRuntimeException
@@ -14,15 +15,19 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sluiceway.folders import materialize
-from sluiceway.functions.arrays import first_per_key
-from sluiceway.functions.sql import literal, once
+from sluiceway.functions.arrays import first_per_key, let
+from sluiceway.functions.pattern_index import candidates, required_pieces
+from sluiceway.functions.sql import constant, literal, once
 from sluiceway.functions.text import escape_line
 from sluiceway.operators.metric_series import SERIES, numeric
 
-RULES_PER_PAGE = 100
+RULES_PER_PAGE = 5_000
+MAX_UNINDEXED_RULES = 100
 
 # The text in which a rename rule's pattern is searched; null for a sample without a value.
 _SAMPLE_TEXT = "concat(domain, '<', properties, '><>', attribute, ': ', value)"
+# For each kind of rule, the columns that its regular expressions are searched in.
+_SEARCHED = {"rename": ["_text"], "exclude": ["domain", "properties"]}
 _CAPTURE = re.compile(r"(\$[1-9])")
 _ILLEGAL_IN_NAMES = "[^A-Za-z0-9_:]"
 # Any text within one entry of the properties, which are joined by comma and space.
@@ -33,6 +38,9 @@ _DEFAULT_TYPE = "untyped"
 _DEFAULT_HELP = "concat(domain, ' ', attribute)"
 _DESCRIPTION = "STRUCT<quoted_labels STRING, metric_type STRING, help STRING>"
 _NO_DESCRIPTION = f"CAST(NULL AS {_DESCRIPTION})"
+_RECIPES = """ARRAY<STRUCT<rule_id BIGINT, whole_text STRING, name STRING,
+    labels ARRAY<ARRAY<STRING>>, lower_labels BOOLEAN, fixed_value DOUBLE, factor DOUBLE,
+    metric_type STRING, help STRING>>"""
 
 
 @dataclass(frozen=True)
@@ -51,13 +59,34 @@ class Rule:
     metric_type: str | None = None
     help: str | None = None
 
+    def expressions(self) -> list[str]:
+        """The regular expressions that must be found in the searched columns, one in each."""
+        return [self.pattern] if self.kind == "rename" else _object_name_patterns(self.pattern)
+
+    def needs(self) -> list[str]:
+        """Pieces of text that the searched columns of every matching sample hold."""
+        if self.kind == "rename":
+            return required_pieces(self.pattern)
+        return re.findall("[^*:,=]+", self.pattern)
+
     def matches(self) -> str:
         """Whether the rule applies to a sample; never null."""
-        if self.kind == "rename":
-            test = f"_text RLIKE {literal(self.pattern)}"
-        else:
-            test = _object_name_matches(self.pattern)
-        return f"(rule_set = {literal(self.rule_set)} AND {test}) IS TRUE"
+        return _all_found(self.kind, literal(self.rule_set), map(literal, self.expressions()))
+
+    def recipe(self) -> dict:
+        """What ``metric`` compiles, as an entry of ``_RECIPES``. Its labels are newest first."""
+        labels = [(label.name, label.value) for label in reversed(self.labels or []) if label]
+        return {
+            "rule_id": self.rule_id,
+            "whole_text": self._whole_text(),
+            "name": _replacement(self.metric_name),
+            "labels": [list(map(_replacement, label)) for label in labels],
+            "lower_labels": self.lower_labels,
+            "fixed_value": self.fixed_value,
+            "factor": self.value_factor,
+            "metric_type": self.metric_type or _DEFAULT_TYPE,
+            "help": None if self.help is None else _replacement(self.help),
+        }
 
     def metric(self, described: bool) -> str:
         """The struct that a rename rule makes of a sample that it matches."""
@@ -95,20 +124,94 @@ class Rule:
             name = f"lower({name})" if self.lower_labels else name
             value = self._filled(label.value)
             entries.append(f"struct({name} AS name, {age} AS age, {value} AS value)")
-        present = f"filter(array({', '.join(entries)}), it -> it.name != '' AND it.value != '')"
-        pair = f"it -> it.name || '=' || {written('it.value')}"
-        return f"array_join(transform({first_per_key(present, ['name'])}, {pair}), ',')"
+        return _joined_labels(f"array({', '.join(entries)})", written)
 
     def _filled(self, template: str | None) -> str:
         """``template`` with ``$1`` to ``$9`` replaced by the captures of the leftmost match."""
-        pieces = _CAPTURE.split(template or "")
-        if len(pieces) == 1:
-            return literal(pieces[0])
-        # Plain text is escaped, digits included, lest they lengthen a capture's number. The empty
-        # groups stand in for captures that the pattern does not have.
-        pieces[::2] = [re.sub(r"[\\$0-9]", r"\\\g<0>", piece) for piece in pieces[::2]]
-        whole_text = rf"\A(?s:.*?)(?:{self.pattern})(?s:.*){'()' * 9}"
-        return f"regexp_replace(_text, {literal(whole_text)}, {literal(''.join(pieces))})"
+        if not _CAPTURE.search(template or ""):
+            return literal(template or "")
+        whole_text, replacement = literal(self._whole_text()), literal(_replacement(template))
+        return f"regexp_replace(_text, {whole_text}, {replacement})"
+
+    def _whole_text(self) -> str:
+        # The empty groups stand in for captures that the pattern does not have.
+        return rf"\A(?s:.*?)(?:{self.pattern})(?s:.*){'()' * 9}"
+
+
+class _ListedRules:
+    """Rules of one kind, which a sample tries one after the other."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        self._rules = rules
+
+    def any_matches(self) -> str:
+        return " OR ".join(rule.matches() for rule in self._rules) or "false"
+
+    def matching_ids(self) -> str:
+        ids = [f"if({rule.matches()}, {rule.rule_id}L, NULL)" for rule in self._rules]
+        return f"array_compact(array({', '.join(ids)}))"
+
+    def first_metric(self, described: bool) -> str:
+        branches = [f"WHEN {rule.matches()} THEN {rule.metric(described)}" for rule in self._rules]
+        return f"CASE {' '.join(branches)} END" if branches else "NULL"
+
+
+class _IndexedRules:
+    """Rules of one kind, as data. A sample tries those whose text it holds, in their order."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        self._rules, kind = rules, rules[0].kind
+        text = f"concat_ws(' ', {', '.join(_SEARCHED[kind])})"
+        self._candidates = candidates([rule.needs() for rule in rules], text)
+        tests = [[rule.rule_set, *rule.expressions()] for rule in rules]
+        found = _all_found(kind, "_test[0]", ["_test[1]", "_test[2]"])
+        self._matches = let(f"{constant(tests, 'ARRAY<ARRAY<STRING>>')}[_no]", "_test", found)
+
+    def any_matches(self) -> str:
+        return f"exists({self._candidates}, _no -> {self._matches})"
+
+    def matching_ids(self) -> str:
+        ids = constant([rule.rule_id for rule in self._rules], "ARRAY<BIGINT>")
+        return f"transform(filter({self._candidates}, _no -> {self._matches}), _no -> {ids}[_no])"
+
+    def first_metric(self, described: bool) -> str:
+        def filled(replacement: str) -> str:
+            return f"regexp_replace(_text, _rule.whole_text, {replacement})"
+
+        cased = "if(_rule.lower_labels, lower(_name), _name)"
+        labels = f"""transform(_rule.labels, (_label, _age) -> struct(
+            {let(_legal_name(filled("_label[0]")), "_name", cased)} AS name, _age AS age,
+            {filled("_label[1]")} AS value))"""
+        description = f"""struct(
+            {_joined_labels(labels, _quoted)} AS quoted_labels, _rule.metric_type,
+            coalesce({filled("_rule.help")}, {_DEFAULT_HELP}) AS help)"""
+        metric = f"""struct(
+            _rule.rule_id, {filled("_rule.name")} AS name, {_joined_labels(labels, str)} AS labels,
+            _rule.fixed_value, _rule.factor,
+            {description if described else _NO_DESCRIPTION} AS description)"""
+        first = f"""aggregate({self._candidates}, int(NULL),
+            (_first, _no) -> coalesce(_first, if({self._matches}, _no, NULL)))"""
+        recipes = constant([rule.recipe() for rule in self._rules], _RECIPES)
+        return let(f"{recipes}[{first}]", "_rule", f"if(_rule IS NULL, NULL, {metric})")
+
+
+def _all_found(kind: str, rule_set: str, expressions: Iterable[str]) -> str:
+    tests = (f"{column} RLIKE {regex}" for column, regex in zip(_SEARCHED[kind], expressions))
+    return f"(rule_set = {rule_set} AND {' AND '.join(tests)}) IS TRUE"
+
+
+def _replacement(template: str | None) -> str:
+    """``template`` with plain text escaped: digits too, lest they lengthen a capture's number."""
+    pieces = _CAPTURE.split(template or "")
+    pieces[::2] = [re.sub(r"[\\$0-9]", r"\\\g<0>", piece) for piece in pieces[::2]]
+    return "".join(pieces)
+
+
+def _joined_labels(entries: str, written: Callable[[str], str]) -> str:
+    """The text of (name, age, value) ``entries``, of which the youngest of each name counts."""
+    present = f"filter({entries}, it -> it.name != '' AND it.value != '')"
+    pair = f"it -> it.name || '=' || {written('it.value')}"
+    return f"array_join(transform({first_per_key(present, ['name'])}, {pair}), ',')"
 
 
 def _double(value: float | None) -> str:
@@ -123,8 +226,8 @@ def _legal_name(name: str) -> str:
     return f"regexp_replace({name}, '{_ILLEGAL_IN_NAMES}', '_')"
 
 
-def _object_name_matches(pattern: str) -> str:
-    """The test for ``domain:name=value,...``, where a lone ``*`` entry allows more properties.
+def _object_name_patterns(pattern: str) -> list[str]:
+    """The two tests for ``domain:name=value,...``, where a lone ``*`` entry allows more properties.
 
     Properties come in any order, so each listed one is a lookahead from their start. Without the
     ``*`` entry, a last lookahead rules out any entry that begins with another name.
@@ -139,9 +242,7 @@ def _object_name_matches(pattern: str) -> str:
     if "*" not in entries:
         names = "|".join(re.escape(name) + "=" for name, _, _ in wanted)
         required.append(rf"(?!(?:.*, )?(?!{names}))" if wanted else r"\z")
-    domain_pattern = literal(rf"(?s)\A{_wildcards(domain, '.*')}\z")
-    properties_pattern = literal(rf"(?s)\A{''.join(required)}")
-    return f"domain RLIKE {domain_pattern} AND properties RLIKE {properties_pattern}"
+    return [rf"(?s)\A{_wildcards(domain, '.*')}\z", rf"(?s)\A{''.join(required)}"]
 
 
 def _wildcards(text: str, any_text: str) -> str:
@@ -175,13 +276,13 @@ def _apply_by_page(
     return step(samples, page)
 
 
-def _of_kind(page: Sequence[Rule], kind: str) -> list[Rule]:
-    return [rule for rule in page if rule.kind == kind]
+def _of_kind(page: Sequence[Rule], kind: str) -> _ListedRules | _IndexedRules:
+    rules = [rule for rule in page if rule.kind == kind]
+    return _IndexedRules(rules) if len(rules) > MAX_UNINDEXED_RULES else _ListedRules(rules)
 
 
 def _drop_excluded(samples: DataFrame, page: list[Rule]) -> DataFrame:
-    excluded = " OR ".join(rule.matches() for rule in _of_kind(page, "exclude"))
-    return samples.where(f"NOT ({excluded})") if excluded else samples
+    return samples.where(f"NOT ({_of_kind(page, 'exclude').any_matches()})")
 
 
 def exclude_samples(
@@ -205,9 +306,7 @@ def name_metrics(
     """
 
     def step(rows: DataFrame, page: list[Rule]) -> DataFrame:
-        renames = _of_kind(page, "rename")
-        branches = [f"WHEN {rule.matches()} THEN {rule.metric(described)}" for rule in renames]
-        first = f"CASE WHEN _won IS NOT NULL THEN _won {' '.join(branches)} END"
+        first = f"coalesce(_won, {_of_kind(page, 'rename').first_metric(described)})"
         return _drop_excluded(rows, page).selectExpr("* EXCEPT (_won)", f"{once(first)} AS _won")
 
     unmatched = f"""CAST(NULL AS STRUCT<rule_id BIGINT, name STRING, labels STRING,
@@ -236,10 +335,10 @@ def rule_coverage(
     """Per rule, the samples that it matches and those that it wins; exclusions win first."""
 
     def step(rows: DataFrame, page: list[Rule]) -> DataFrame:
-        lists = []
-        for kind in ("exclude", "rename"):
-            ids = [f"if({rule.matches()}, {rule.rule_id}L, NULL)" for rule in _of_kind(page, kind)]
-            lists.append(f"array_compact(concat(_{kind}, array({', '.join(ids)}))) AS _{kind}")
+        lists = [
+            f"concat(_{kind}, {_of_kind(page, kind).matching_ids()}) AS _{kind}"
+            for kind in ("exclude", "rename")
+        ]
         return rows.selectExpr("* EXCEPT (_exclude, _rename)", *lists)
 
     nothing = "CAST(array() AS ARRAY<BIGINT>)"
