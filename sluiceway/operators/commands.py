@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from sluiceway.functions.sql import literal, literals, struct_of
 from sluiceway.functions.text import as_text, lower_case
 from sluiceway.operators.keyed import last_by_key
-from sluiceway.operators.ordered import Ordering, previous, running_sum, scan, time_span
+from sluiceway.operators.ordered import (
+    Ordering,
+    even_ordering,
+    previous,
+    running_sum,
+    scan,
+    time_span,
+)
 from sluiceway.schemas import TOPIC_ORDER
 
 # The verbs that list and unlist a member, and the key of the dictionary that moderation reads.
@@ -32,30 +39,30 @@ WORD_COMMAND_SCHEMA = f"list_key STRING, word_key STRING, word STRING, {_COMMON_
 _RECORD_KEY = f"coalesce({as_text('record_key')}, '')"
 
 
-def block_commands(actions: DataFrame) -> DataFrame:
-    """The block actions with a known verb, as commands."""
-    return _commands(
-        actions, BLOCK_VERBS, f"{_RECORD_KEY} AS owner", "coalesce(blocked_id, '') AS blocked_id"
-    )
+def block_commands(actions: DataFrame, clock: str = "appended_at") -> DataFrame:
+    """The block actions with a known verb, as commands effective at their column ``clock``."""
+    member = (f"{_RECORD_KEY} AS owner", "coalesce(blocked_id, '') AS blocked_id")
+    return _commands(actions, BLOCK_VERBS, clock, *member)
 
 
-def word_commands(actions: DataFrame) -> DataFrame:
+def word_commands(actions: DataFrame, clock: str = "appended_at") -> DataFrame:
     """The word actions with a known verb, as commands. Words are lower-cased, never trimmed."""
     return _commands(
         actions,
         WORD_VERBS,
+        clock,
         f"{_RECORD_KEY} AS list_key",
         f"coalesce({lower_case('word')}, '') AS word_key",
         "coalesce(word, '') AS word",
     )
 
 
-def _commands(actions: DataFrame, verbs: tuple[str, str], *member: str) -> DataFrame:
+def _commands(actions: DataFrame, verbs: tuple[str, str], clock: str, *member: str) -> DataFrame:
     return actions.where(f"action IN ({literals(verbs)})").selectExpr(
         *member,
         f"action = {literal(verbs[0])} AS active",
         "coalesce(sent_at, 0) AS sent_at",
-        "appended_at AS effective_at",
+        f"{clock} AS effective_at",
         *TOPIC_ORDER,
     )
 
@@ -97,7 +104,8 @@ def command_ordering(*keys: str) -> Ordering:
 
 def with_delta(commands: DataFrame, *member: str) -> DataFrame:
     """Add ``delta``: 1 for listing an absent member, -1 for unlisting a present one, else 0."""
-    compared = scan(commands, command_ordering(*member), was_active=previous("active"))
+    by_member = even_ordering(commands, member, TOPIC_ORDER)
+    compared = scan(commands, by_member, was_active=previous("active"))
     return compared.selectExpr(
         "* EXCEPT (was_active)", "int(active) - int(coalesce(was_active, false)) AS delta"
     )
@@ -127,7 +135,8 @@ def list_sizes(blocks: DataFrame, words: DataFrame) -> DataFrame:
         "'block' AS kind", "owner AS list_key", "blocked_id AS member", *common
     ).unionByName(words.selectExpr("'word' AS kind", "list_key", "word_key AS member", *common))
     changes = with_delta(commands, "kind", "list_key", "member")
-    sizes = scan(changes, command_ordering("kind", "list_key"), list_size=running_sum("delta"))
+    by_list = even_ordering(commands, ["kind", "list_key"], TOPIC_ORDER)
+    sizes = scan(changes, by_list, list_size=running_sum("delta"))
     return sizes.selectExpr("kind", "partition_no", "log_offset", "list_key", "delta", "list_size")
 
 

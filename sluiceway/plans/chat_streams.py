@@ -1,9 +1,10 @@
 """The chat's streaming jobs, backfilled from the archive. Each returns what the job has stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluiceway.functions.text import as_text
-from sluiceway.functions.times import HOUR, floor_time
+from sluiceway.functions.times import HOUR, floor_time, utc_time
 from sluiceway.operators import codec
 from sluiceway.operators.records import SOURCE_HEADERS, of_topics
 from sluiceway.payloads import CHAT_TOPICS, MESSAGE, ChatTopics
@@ -44,13 +45,7 @@ def moderation_service_stream(
     backfill = Backfill(spark, output_dir, "moderation-service", state_dir, progress_dir)
     service = ModerationService(spark, backfill.locations, topics)
     backfill.run(service, _raw(spark, data_dir, *topics.inputs))
-    delivered = codec.decode_topic(service.delivered.read(), topics.delivered, MESSAGE)
-    return codec.accepted(delivered).selectExpr(
-        "source_partition AS partition_no",
-        "source_offset AS log_offset",
-        f"{as_text('record_key')} AS record_key",
-        *(field.column for field in MESSAGE),
-    )
+    return _deliveries(service, topics)
 
 
 def chat_delivery_stream(
@@ -100,19 +95,43 @@ def moderation_unordered_stream(
     data_dir: str,
     output_dir: str | None = None,
     topics: ChatTopics = CHAT_TOPICS,
-    batch_seconds: int = 12 * HOUR,
+    state_dir: str | None = None,
+    progress_dir: str | None = None,
 ) -> DataFrame:
     """Moderate topics that are read at different speeds, never waiting and never retracting.
 
-    ``record_reads`` says when each record was read. A batch is what was read within one interval of
-    ``batch_seconds``, and the records still unread form a last one. Returns every message's verdict
-    and the batch in which it was reached.
+    ``record_reads`` says when each record arrived; those still unread arrive last, all together. A
+    message sees the commands that arrived before it or with it, even if they were appended later.
+    Returns the output topic, decoded.
     """
-    reads = read_table(spark, data_dir, "record_reads")
-    records = _raw(spark, data_dir, *topics.inputs).join(reads, list(COORDINATES), "left")
+    arrived_at = F.expr(f"coalesce(read_at, {utc_time('9999-12-31 23:59:59.999999')})")
+    records = _with_reads(spark, data_dir, topics).withColumn("read_at", arrived_at)
+    backfill = Backfill(spark, output_dir, "moderation-unordered", state_dir, progress_dir)
+    service = ModerationService(spark, backfill.locations, topics, clock="read_at")
+    backfill.run(service, records, "unix_micros(read_at)")
+    return _deliveries(service, topics)
+
+
+def moderation_by_append_time_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topics: ChatTopics = CHAT_TOPICS,
+    batch_seconds: int = 12 * HOUR,
+) -> DataFrame:
+    """Moderate topics read at different speeds, letting no command count before it was appended.
+
+    A batch is what was read within one interval of ``batch_seconds``, and the records still unread
+    form a last one. Commands are folded away once all partitions of the messages have passed them.
+    Returns every message's verdict and the batch in which it was reached.
+    """
+    records = _with_reads(spark, data_dir, topics)
     interval = f"coalesce(unix_seconds({floor_time('read_at', batch_seconds)}), {2**62})"
-    backfill = Backfill(spark, output_dir, "moderation-unordered")
-    service = UnorderedModerationService(spark, backfill.locations, topics)
+    partitions, lateness = _reading_order(of_topics(records, [topics.messages]), interval)
+    backfill = Backfill(spark, output_dir, "moderation-by-append-time")
+    service = UnorderedModerationService(
+        spark, backfill.locations, topics, message_partitions=partitions, lateness_seconds=lateness
+    )
     backfill.feed(service, [Replay(records, f"{backfill.folder}/input", interval)])
     return service.verdicts.read().selectExpr(
         "partition_no",
@@ -193,6 +212,33 @@ def _raw(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return of_topics(read_table(spark, data_dir, "topic_records"), topics)
 
 
+def _with_reads(spark: SparkSession, data_dir: str, topics: ChatTopics) -> DataFrame:
+    reads = read_table(spark, data_dir, "record_reads")
+    return _raw(spark, data_dir, *topics.inputs).join(reads, list(COORDINATES), "left")
+
+
+def _reading_order(records: DataFrame, batch: str) -> tuple[int, int]:
+    """A topic's partitions, and the most seconds by which a batch goes back within one of them."""
+    batches = records.groupBy("partition_no", F.expr(f"{batch} AS batch")).agg(
+        F.expr("unix_seconds(min(appended_at)) AS first"),
+        F.expr("unix_seconds(max(appended_at)) + 1 AS last"),
+    )
+    reached = """max(last) OVER (PARTITION BY partition_no ORDER BY batch
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    setbacks = batches.selectExpr("partition_no", f"{reached} - first AS seconds")
+    return setbacks.selectExpr("count(DISTINCT partition_no)", "greatest(max(seconds), 0)").first()
+
+
+def _deliveries(service: ModerationService, topics: ChatTopics) -> DataFrame:
+    delivered = codec.decode_topic(service.delivered.read(), topics.delivered, MESSAGE)
+    return codec.accepted(delivered).selectExpr(
+        "source_partition AS partition_no",
+        "source_offset AS log_offset",
+        f"{as_text('record_key')} AS record_key",
+        *(field.column for field in MESSAGE),
+    )
+
+
 def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who wrote to whom and when, without the text."""
     return read_table(spark, data_dir, "chat_messages").select("sender", "recipient", "appended_at")

@@ -1,12 +1,35 @@
 """The final results of the chat's streaming jobs in DuckDB's SQL."""
 
-from sluiceway.plans.inputs_sql import RAW_CHAT, STORED_CHAT, chat
+from sluiceway.plans.inputs_sql import DECODED_TOPICS, RAW_CHAT, STORED_CHAT, chat
 
-MODERATION_SERVICE_STREAM = f"""WITH {RAW_CHAT}
+_DELIVERIES = """
     SELECT partition_no, log_offset, recipient AS record_key, id, sender, recipient,
         masked AS content, sent_at
     FROM verdicts WHERE NOT dropped"""
 
+MODERATION_SERVICE_STREAM = f"WITH {RAW_CHAT} {_DELIVERIES}"
+
+
+def _as_read(decoded: str, topic: str, *replaced: str) -> str:
+    """A decoded topic with the time of reading in place of the append time."""
+    columns = ", ".join(["coalesce(read_at, 'infinity') AS appended_at", *replaced])
+    return f"""SELECT d.* REPLACE ({columns}) FROM {decoded} d
+        LEFT JOIN (FROM record_reads WHERE topic = '{topic}') r
+            ON (r.partition_no, r.log_offset) = (d.partition_no, d.log_offset)"""
+
+
+# Commands that are read together keep their log order.
+_IN_LOG_ORDER = (
+    "0 AS partition_no",
+    "row_number() OVER (ORDER BY d.appended_at, d.partition_no, d.log_offset) AS log_offset",
+)
+
+MODERATION_UNORDERED_STREAM = f"""WITH {DECODED_TOPICS},
+    read_messages AS ({_as_read("raw_messages", "messages")}),
+    read_blocks AS ({_as_read("raw_blocks", "blocked_users", *_IN_LOG_ORDER)}),
+    read_words AS ({_as_read("raw_words", "censor-actions", *_IN_LOG_ORDER)}),
+    {chat("read_messages", "read_blocks", "read_words")} {_DELIVERIES}"""
+
 BLOCK_MANAGER_STREAM = f"""WITH {RAW_CHAT}
     SELECT owner, blocked_id, action = 'block' AS active, if(active, sent_at, NULL) AS since
     FROM last_blocks"""

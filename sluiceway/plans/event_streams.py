@@ -75,8 +75,9 @@ def drop_redeliveries_stream(
 ) -> DataFrame:
     """Remove producer retries from all topics while remembering records only for a short time."""
     backfill = Backfill(spark, output_dir, "drop-redeliveries")
-    job = RedeliveryFilter(spark, backfill.locations, horizon_seconds)
-    backfill.run(job, read_table(spark, data_dir, "topic_records"))
+    records = read_table(spark, data_dir, "topic_records")
+    job = RedeliveryFilter(spark, backfill.locations, horizon_seconds, partitions_for(records))
+    backfill.run(job, records)
     return job.kept.read().selectExpr(*COORDINATES, "appended_at")
 
 

@@ -82,9 +82,9 @@ class MicroBatchJob(StreamingJob):
         with cached(batch):
             self.process(batch, batch_id)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         self._check_progress()
-        return self.prepare(stream).writeStream.foreachBatch(self._process_cached)
+        return self.prepare(*streams).writeStream.foreachBatch(self._process_cached)
 
     def _check_progress(self) -> None:
         """Without its progress a job would count from 0 again, and skip batches as done."""

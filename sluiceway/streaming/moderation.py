@@ -1,13 +1,15 @@
 """Moderating messages as they arrive."""
 
 import zlib
+from abc import abstractmethod
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.concurrency import run_together
-from sluiceway.functions.times import utc_time
+from sluiceway.functions.times import MICROS, utc_time
 from sluiceway.operators import codec, commands, moderation
 from sluiceway.operators.masking import Dictionary
 from sluiceway.operators.ordered import Ordering, undivided_if_few
@@ -19,39 +21,48 @@ from sluiceway.operators.records import (
 )
 from sluiceway.payloads import CHAT_TOPICS, MESSAGE, ChatTopics
 from sluiceway.sources.state import StateTable
+from sluiceway.streaming.block_store import blocked_before
 from sluiceway.streaming.job import Locations, MicroBatchJob
 from sluiceway.streaming.lists import BLOCKS, WORDS, ListKind
+from sluiceway.streaming.stateful import StatefulJob, side_by_side
 
 _MESSAGE_SCHEMA = """appended_at TIMESTAMP, partition_no INT, log_offset BIGINT, id STRING,
     sender STRING, recipient STRING, sent_at BIGINT"""
 _VERDICT_SCHEMA = f"{_MESSAGE_SCHEMA}, dropped BOOLEAN, masked STRING, hits BIGINT, outcome STRING"
+_NO_WATERMARK = "CAST(NULL AS TIMESTAMP)"
+# Stored commands are folded whenever parts are merged, so a history has few parts.
+_HISTORY_PARTS = 4
+
+Forward = Callable[[DataFrame, str], None]
 
 
 def _pairs(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("recipient AS owner", "sender AS blocked_id")
 
 
-class ModerationService(MicroBatchJob):
-    """Reads messages and commands as one stream in log order, and delivers what may pass.
+class _Moderator(MicroBatchJob):
+    """Reads messages and commands as one stream, and delivers what may pass.
 
-    A message is judged by the commands appended at or before it, wherever the batches are cut.
     Every message's outcome goes to ``verdicts``, the deliveries to the topic in ``delivered`` and
-    undecodable records to ``quarantine``. ``forward`` is also given each batch's delivered records,
-    at least once and always under the same id; the ``append`` of any topics fits.
+    undecodable records to ``quarantine``. The rules are kept in ``blocks`` and ``words``.
+    ``forward`` is also given each batch's delivered records, at least once and always under the
+    same id; the ``append`` of any topics fits.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         locations: Locations,
-        topics: ChatTopics = CHAT_TOPICS,
-        partitions: int = 3,
-        forward: Callable[[DataFrame, str], None] | None = None,
+        topics: ChatTopics,
+        partitions: int,
+        forward: Forward | None,
+        clock: str = "appended_at",
     ):
         super().__init__(spark, locations)
         self._topics = topics
         self._partitions = partitions
         self._forward = forward
+        self._clock = clock
         self._stored_dictionary: tuple[int, Dictionary] | None = None
         self.blocks = self._rule_table(BLOCKS)
         self.words = self._rule_table(WORDS)
@@ -64,32 +75,53 @@ class ModerationService(MicroBatchJob):
         self.blocks.seed(commands.standing(commands.deciding_blocks(blocks)))
         self.words.seed(commands.standing(commands.deciding_words(words)))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return codec.decode(of_topics(stream, list(self._topics.inputs)), self._topics.inputs)
+    @abstractmethod
+    def _rule_table(self, kind: ListKind) -> StateTable:
+        """Where the commands of one kind are kept."""
+
+    @abstractmethod
+    def _as_stored(self, rules: DataFrame) -> DataFrame:
+        """Commands of earlier batches, as the messages of this one are to see them."""
+
+    @abstractmethod
+    def _timeline(self, messages: DataFrame, new_blocks: DataFrame) -> Ordering:
+        """How the lookup of a batch's blocks is divided."""
+
+    def _decode(self, records: DataFrame, *topics: str) -> DataFrame:
+        payloads = {topic: self._topics.inputs[topic] for topic in topics}
+        return codec.decode(of_topics(records, topics), payloads)
+
+    def _messages(self, decoded: DataFrame) -> DataFrame:
+        accepted = codec.accepted(decoded, self._topics.messages)
+        return moderation.clean_messages(accepted.withColumn("appended_at", F.col(self._clock)))
+
+    def _blocks(self, decoded: DataFrame) -> DataFrame:
+        return commands.block_commands(codec.accepted(decoded, self._topics.blocks), self._clock)
+
+    def _moderate(
+        self, decoded: DataFrame, messages: DataFrame, old_blocks: DataFrame, batch_id: int
+    ) -> None:
+        blocks = self._blocks(decoded)
+        words = commands.word_commands(codec.accepted(decoded, self._topics.words), self._clock)
+
+        def judge() -> None:
+            dictionary, timeline = run_together(
+                self.spark,
+                lambda: self._dictionary(words, batch_id),
+                lambda: self._timeline(messages, blocks),
+            )
+            known = blocks.unionByName(self._as_stored(old_blocks), allowMissingColumns=True)
+            self._deliver(moderation.moderate(messages, known, dictionary, timeline), batch_id)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        messages = moderation.clean_messages(codec.accepted(batch, self._topics.messages))
-        blocks = commands.block_commands(codec.accepted(batch, self._topics.blocks))
-        words = commands.word_commands(codec.accepted(batch, self._topics.words))
         run_together(
             self.spark,
-            lambda: self._deliver(messages, blocks, words, batch_id),
+            judge,
             lambda: self.blocks.update(blocks, batch_id),
             lambda: self.words.update(words, batch_id),
-            lambda: self.quarantine.write(codec.rejected(batch), batch_id),
+            lambda: self.quarantine.write(codec.rejected(decoded), batch_id),
         )
 
-    def _deliver(
-        self, messages: DataFrame, new_blocks: DataFrame, new_words: DataFrame, batch_id: int
-    ) -> None:
-        old_blocks, dictionary, timeline = run_together(
-            self.spark,
-            lambda: self._as_stored(self.blocks.lookup(_pairs(messages), batch_id)),
-            lambda: self._dictionary(new_words, batch_id),
-            lambda: self._timeline(messages, new_blocks),
-        )
-        blocks = new_blocks.unionByName(old_blocks)
-        verdicts = moderation.moderate(messages, blocks, dictionary, timeline)
+    def _deliver(self, verdicts: DataFrame, batch_id: int) -> None:
         self.verdicts.write(verdicts.drop("content", "hit_words"), batch_id)
         records = moderation.delivery_records(
             self.verdicts.read([batch_id]),
@@ -115,10 +147,38 @@ class ModerationService(MicroBatchJob):
             self._stored_dictionary = batch_id + 1, dictionary
         return dictionary
 
-    def _timeline(self, messages: DataFrame, new_blocks: DataFrame) -> Ordering:
-        """A small batch needs no spans, as each stored part adds at most one command to a pair."""
-        count = messages.select().union(new_blocks.select()).count()
-        return undivided_if_few(moderation.PAIR_TIMELINE, count)
+
+class ModerationService(_Moderator, StatefulJob):
+    """Moderates a stream that comes in the order of its time column ``clock``.
+
+    A message is judged by the commands at or before its own time, wherever the batches are cut.
+    The clock is the append time by default; with the time of reading, it is the order of arrival
+    that counts. Blocks are looked up in Spark's state store, at a cost that follows the batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        locations: Locations,
+        topics: ChatTopics = CHAT_TOPICS,
+        partitions: int = 3,
+        forward: Forward | None = None,
+        clock: str = "appended_at",
+    ):
+        super().__init__(spark, locations, topics, partitions, forward, clock)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        pairs = _pairs(self._messages(self._decode(stream, self._topics.messages)))
+        blocks = self._blocks(self._decode(stream, self._topics.blocks))
+        return side_by_side(
+            decoded=self._decode(stream, *self._topics.inputs),
+            blocked=blocked_before(pairs, blocks, self.blocks.seed_stream()),
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        decoded = self._part(batch, "decoded")
+        blocked = commands.standing(self._part(batch, "blocked").withColumn("active", F.lit(True)))
+        self._moderate(decoded, self._messages(decoded), blocked, batch_id)
 
     def _rule_table(self, kind: ListKind) -> StateTable:
         return kind.table(self.spark, self.locations)
@@ -126,31 +186,86 @@ class ModerationService(MicroBatchJob):
     def _as_stored(self, rules: DataFrame) -> DataFrame:
         """Let every message see the stored ``rules``, which still rank above the seeded ones.
 
-        In log order that changes nothing. A straggling message gets the present rules, where it
-        would otherwise find none, as those of its own time have been folded away.
+        In the clock's order that changes nothing. A straggling message gets the present rules,
+        where it would otherwise find none, as those of its own time have been folded away.
         """
         long_ago = f"if(effective_at IS NULL, NULL, {utc_time('0001-01-01')})"
         return rules.withColumn("effective_at", F.expr(long_ago))
 
+    def _timeline(self, messages: DataFrame, new_blocks: DataFrame) -> Ordering:
+        """A small batch needs no spans, as the store adds at most one command to a pair."""
+        count = messages.select().union(new_blocks.select()).count()
+        return undivided_if_few(moderation.PAIR_TIMELINE, count)
+
 
-class UnorderedModerationService(ModerationService):
-    """The service for topics that are read at different speeds.
+class UnorderedModerationService(_Moderator):
+    """Moderates by append time, although the topics' partitions are read at different speeds.
 
     A message is judged at once, by those of the commands appended at or before it that have been
     read. A command that is read late affects only later batches and retracts nothing. One that is
-    read early must not hide those before it, so the state keeps every command, not just the last.
+    read early must not hide those before it, so the state keeps the commands' history.
+
+    It does so only back to a low watermark: the append time that all ``message_partitions`` have
+    reached, less the ``lateness_seconds`` by which each may be out of order. Of the commands behind
+    that, only a member's last can matter. A message later still is judged as at the watermark. A
+    silent partition holds the watermark back, which costs space but changes no verdict.
     """
 
-    def _timeline(self, messages: DataFrame, new_blocks: DataFrame) -> Ordering:
-        return moderation.PAIR_TIMELINE
+    def __init__(
+        self,
+        spark: SparkSession,
+        locations: Locations,
+        topics: ChatTopics = CHAT_TOPICS,
+        partitions: int = 3,
+        forward: Forward | None = None,
+        message_partitions: int = 3,
+        lateness_seconds: int = 10,
+    ):
+        super().__init__(spark, locations, topics, partitions, forward)
+        self._message_partitions = message_partitions
+        self._lateness = lateness_seconds * MICROS
+        self._folding_up_to = _NO_WATERMARK
+        self._reached = StateTable(
+            spark,
+            f"{locations.state}/reached",
+            "partition_no INT, micros BIGINT",
+            lambda rows: rows.groupBy("partition_no").agg(F.expr("max(micros) AS micros")),
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self._decode(stream, *self._topics.inputs)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = self._messages(batch)
+        times = arrived.selectExpr("partition_no", "unix_micros(appended_at) AS micros")
+        self._reached.update(times, batch_id)
+        before, self._folding_up_to = run_together(
+            self.spark, *(partial(self._watermark, batch_id + step) for step in (0, 1))
+        )
+        messages = arrived.withColumn("appended_at", F.expr(f"greatest(appended_at, {before})"))
+        self._moderate(batch, messages, self.blocks.lookup(_pairs(messages), batch_id), batch_id)
+
+    def _watermark(self, batch_id: int) -> str:
+        """The time that no message of ``batch_id`` or a later batch should lie before."""
+        heard, least = self._reached.read(batch_id).selectExpr("count(*)", "min(micros)").first()
+        if heard < max(self._message_partitions, 1):
+            return _NO_WATERMARK
+        return f"timestamp_micros({least - self._lateness})"
 
     def _rule_table(self, kind: ListKind) -> StateTable:
+        def fold(history: DataFrame) -> DataFrame:
+            behind = f"(effective_at IS NULL OR effective_at <= {self._folding_up_to}) IS TRUE"
+            return history.where(f"NOT {behind}").unionByName(kind.deciding(history.where(behind)))
+
         path = f"{self.locations.state}/{kind.name}"
-        return StateTable(self.spark, path, kind.schema, key=kind.key)
+        return StateTable(self.spark, path, kind.schema, fold, _HISTORY_PARTS, kind.key)
 
     def _as_stored(self, rules: DataFrame) -> DataFrame:
         return rules
 
+    def _timeline(self, messages: DataFrame, new_blocks: DataFrame) -> Ordering:
+        return moderation.PAIR_TIMELINE
+
 
 class FixedRulesModerator(MicroBatchJob):
     """Moderates a stream of typed messages by the rules that given commands leave behind.

@@ -13,7 +13,8 @@ from sluiceway.operators.records import of_topics
 from sluiceway.payloads import EVENT_TOPIC
 from sluiceway.sources.state import StateTable
 from sluiceway.streaming.job import Locations, MicroBatchJob
-from sluiceway.streaming.windowed import WindowedJob, Windowing, real_time
+from sluiceway.streaming.stateful import real_time
+from sluiceway.streaming.windowed import WindowedJob, Windowing, duration_micros
 
 
 class FloodMonitor(WindowedJob):
@@ -38,13 +39,19 @@ class FloodMonitor(WindowedJob):
     ):
         super().__init__(spark, locations, windowing)
         self._recipients = recipients
-        self._window = F.window("time", length, slide)
+        self._length = length
+        self._slide = slide
 
     def timed_rows(self, messages: DataFrame) -> list[DataFrame]:
         return [between_users(messages).selectExpr("sender", "recipient", "appended_at AS time")]
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self._window, "sender", "recipient").count()
+        window = F.window("time", self._length, self._slide)
+        return rows.groupBy(window, "sender", "recipient").count()
+
+    def first_end(self, micros: str) -> str:
+        length, slide = duration_micros(self._length), duration_micros(self._slide)
+        return f"{micros} + {slide} - pmod({micros} - {length}, {slide})"
 
     def held(self, state: DataFrame) -> DataFrame:
         return state.select("key.*", "value.*").toDF("window", "sender", "recipient", "count")
@@ -97,6 +104,9 @@ class ConversationTracker(WindowedJob):
             F.expr("count(is_from_a) AS messages"),
         )
 
+    def first_end(self, micros: str) -> str:
+        return f"{micros} + {duration_micros(self._silence)}"
+
     def held(self, state: DataFrame) -> DataFrame:
         names = ("session_window", "user_a", "user_b", "first_at", "last_at", "from_a", "messages")
         return state.select("value.*").toDF(*names)
@@ -122,7 +132,6 @@ class DeadlineMonitor(WindowedJob):
 
     row_schema = "partition_no INT, log_offset BIGINT, is_receipt BOOLEAN"
     output_schema = "partition_no INT, log_offset BIGINT, appended_at TIMESTAMP"
-    inputs = 2
 
     def __init__(
         self,
@@ -155,6 +164,9 @@ class DeadlineMonitor(WindowedJob):
             F.expr("min(time) AS first_at"), F.expr("max(is_receipt) AS has_receipt")
         )
 
+    def first_end(self, micros: str) -> str:
+        return f"{micros} + {duration_micros(self._deadline)}"
+
     def held(self, state: DataFrame) -> DataFrame:
         names = ("session_window", "partition_no", "log_offset", "first_at", "has_receipt")
         return state.select("value.*").toDF(*names)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from sluiceway.concurrency import run_together
 from sluiceway.functions.layouts import RECORD_ENTRY
+from sluiceway.functions.sql import struct_of
 from sluiceway.functions.times import MICROS, MINUTE, floor_time, micros_between
 from sluiceway.operators import codec
-from sluiceway.operators.keyed import first_by_key
 from sluiceway.operators.records import of_topics
 from sluiceway.payloads import EVENT, EVENT_TOPIC
 from sluiceway.schemas import COORDINATES, LOG_ORDER, RECORD_COLUMNS, RECORD_SCHEMA
 from sluiceway.sources.state import StateTable
 from sluiceway.streaming.job import Locations, MicroBatchJob
+from sluiceway.streaming.stateful import TIMED, StatefulJob, side_by_side, watermarked
 
 
 class RecordPrinter(MicroBatchJob):
@@ -40,23 +41,36 @@ class RecordPrinter(MicroBatchJob):
         )
 
 
-class RedeliveryFilter(MicroBatchJob):
+class RedeliveryFilter(StatefulJob):
     """Drops a record that follows an equal one, kept or dropped, by at most the horizon.
 
-    The stream must come in log order. ``recent`` holds a SHA-256 of each record within the horizon
-    and nothing older. ``dropDuplicatesWithinWatermark`` does not fit: it measures from the first
-    copy, and what it lets through depends on where the batches are cut.
+    Time is cut into stretches as long as the horizon. Of the copies in one, only the first can be
+    kept, and only the last of the stretch before can prevent that. Spark's state store holds those
+    two per SHA-256 of a record, and drops them when the stretch has passed. A batch thus writes
+    state for its own records alone, however long the horizon is.
+
+    The stream must come in log order; a record from before an earlier batch's end is always kept.
+    ``dropDuplicatesWithinWatermark`` does not fit: it measures from the first copy, and what it
+    lets through depends on where the batches are cut.
     """
 
-    def __init__(self, spark: SparkSession, locations: Locations, horizon_seconds: int = MINUTE):
-        super().__init__(spark, locations)
+    def __init__(
+        self,
+        spark: SparkSession,
+        locations: Locations,
+        horizon_seconds: int = MINUTE,
+        state_partitions: int | None = None,
+    ):
+        super().__init__(spark, locations, state_partitions)
         if horizon_seconds < 1:
             raise ValueError("the horizon must be at least a second")
         self._seconds = horizon_seconds
         self.kept = self._output("records", RECORD_SCHEMA)
-        self.recent = StateTable(
-            spark, f"{locations.state}/recent", "fingerprint BINARY, appended_at TIMESTAMP"
-        )
+
+    def remembered(self) -> int:
+        """How many different records the stopped job still knows."""
+        state = self._stored_state()
+        return 0 if state is None else state.select("key.fingerprint").distinct().count()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The lengths in front tell null from empty, and where one part ends and the next begins.
@@ -64,29 +78,29 @@ class RedeliveryFilter(MicroBatchJob):
             binary(concat(coalesce(length(record_key), -1), ' ',
                           coalesce(length(record_value), -1), ' ', topic)),
             coalesce(record_key, X''), coalesce(record_value, X''))"""
-        return stream.selectExpr(*RECORD_COLUMNS, f"unhex(sha2({content}, 256)) AS fingerprint")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        seen = batch.unionByName(self.recent.read(batch_id), allowMissingColumns=True)
-        # Of the copies within one stretch as long as the horizon, only the first can be kept.
-        stretches = seen.selectExpr("*", f"{floor_time('appended_at', self._seconds)} AS stretch")
-        firsts = first_by_key(
-            stretches, ["fingerprint", "stretch"], LOG_ORDER, "max(appended_at) AS last_at"
-        ).selectExpr("*", "lag(last_at) OVER (PARTITION BY fingerprint ORDER BY stretch) AS before")
-        silence = micros_between("before", "appended_at")
+        records = stream.selectExpr(*RECORD_COLUMNS, "appended_at AS time")
+        two_stretches = F.window("time", f"{2 * self._seconds} seconds", f"{self._seconds} seconds")
         horizon = self._seconds * MICROS
-        kept = firsts.where(f"log_offset IS NOT NULL AND ({silence} <= {horizon}) IS NOT TRUE")
-        now = seen.selectExpr("max(unix_micros(appended_at))").scalar()
-        recent = (
-            seen.where(F.expr(f"unix_micros(appended_at) + {horizon}") >= now)
-            .groupBy("fingerprint")
-            .agg(F.expr("max(appended_at) AS appended_at"))
-        )
-        run_together(
-            self.spark,
-            lambda: self.kept.write(kept.selectExpr(*RECORD_COLUMNS), batch_id),
-            lambda: self.recent.replace(recent, batch_id),
+        in_second = f"{micros_between('window.start', 'time')} >= {horizon}"
+        firsts = (
+            watermarked(records, lateness_seconds=0)
+            .withColumn("fingerprint", F.expr(f"unhex(sha2({content}, 256))"))
+            .withColumn("window", two_stretches)
+            .groupBy("window", "fingerprint")
+            .agg(
+                F.expr(f"min(if({in_second}, {struct_of(LOG_ORDER)}, NULL)) AS first"),
+                F.expr(f"max(if({in_second}, NULL, appended_at)) AS before"),
+            )
         )
+        follows = f"{micros_between('before', 'first.appended_at')} <= {horizon}"
+        fresh = firsts.where(f"first IS NOT NULL AND ({follows}) IS NOT TRUE").select("first.*")
+        return side_by_side(record=records, fresh=fresh)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        straggles = f"NOT {TIMED} OR {self._has_passed(lambda micros: f'{micros} + 1', batch_id)}"
+        fresh = self._part(batch, "fresh").selectExpr(*COORDINATES, "true AS is_fresh")
+        judged = self._part(batch, "record").join(fresh, list(COORDINATES), "left")
+        self.kept.write(judged.where(f"is_fresh OR {straggles}").select(*RECORD_COLUMNS), batch_id)
 
 
 class EventCounter(MicroBatchJob):

@@ -1,35 +1,18 @@
-"""Jobs whose state is Spark's own: windows that are written and forgotten as time passes.
-
-Spark drops a row behind the watermark without a trace. So two queries run in a row: a gate that
-keeps the same watermark and sets such rows aside, and the aggregation of the rows that it admits.
-"""
+"""Jobs whose state is Spark's own: windows that are written and forgotten as time passes."""
 
 import uuid
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sluiceway.concurrency import run_together
-from sluiceway.folders import FileSystem
-from sluiceway.functions.times import DAY, MICROS, utc_time
-from sluiceway.session import SHUFFLE_PARTITIONS
-from sluiceway.sources.state import StateTable
-from sluiceway.streaming.job import Locations, MicroBatchJob, StreamingJob
-
-# Spark's first watermark is 1970, so windows run some 14,000 years ahead. The number of weeks is a
-# multiple of 1 to 16, which leaves windows of all usual lengths aligned as they were.
-_SHIFT = 720_720 * 7 * DAY * MICROS
-
-
-def real_time(window_time: str) -> str:
-    """A time in or around a window, back on the rows' own clock."""
-    return f"timestamp_micros(unix_micros({window_time}) - {_SHIFT})"
+from sluiceway.functions.sql import literal
+from sluiceway.functions.times import utc_time
+from sluiceway.streaming.job import Locations
+from sluiceway.streaming.stateful import TIMED, StatefulJob, side_by_side, watermarked
 
 
 @dataclass(frozen=True)
@@ -43,33 +26,16 @@ class Windowing:
     partitions: int | None = None
 
 
-@dataclass(frozen=True)
-class QueryChain:
-    """Running queries of which each reads what the one before writes, controlled as one."""
+def duration_micros(duration: str) -> str:
+    """The microseconds of a duration such as ``5 minutes``."""
+    return f"unix_micros(timestamp_micros(0) + INTERVAL {literal(duration)})"
 
-    queries: Sequence[StreamingQuery]
 
-    def processAllAvailable(self) -> None:
-        """Return once all input so far has passed through the chain."""
-        for query in self.queries:
-            query.processAllAvailable()
+class WindowedJob(StatefulJob):
+    """Appends each window to ``output/windows`` once it has closed, and keeps only the open ones.
 
-    def awaitTermination(self) -> None:
-        """Wait until any query ends or fails, and stop the others."""
-        try:
-            while not any(query.awaitTermination(1) for query in self.queries):
-                continue
-        finally:
-            self.stop()
-
-    def stop(self) -> None:
-        """Stop all queries."""
-        for query in self.queries:
-            query.stop()
-
-
-class WindowedJob(StreamingJob):
-    """Appends each window to ``output/windows`` once it has closed, and stragglers to ``late``.
+    Spark leaves a row out of a closed window without a trace. Such rows are copied to ``late``; if
+    they lie in further windows that are still open, they count there.
 
     Time passes with the rows, so a quiet stream closes no window; ``advance_clock`` moves it on
     without them.
@@ -78,19 +44,17 @@ class WindowedJob(StreamingJob):
     # The columns of ``timed_rows`` besides ``time``, and those of ``report``.
     row_schema: str
     output_schema: str
-    inputs = 1
     # Spark numbers stateful operators from the sink down; this is that of ``aggregate``.
     aggregate_operator = 0
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, locations: Locations, windowing: Windowing | None):
-        super().__init__(spark, locations)
-        self._windowing = windowing or Windowing()
+        windowing = windowing or Windowing()
+        super().__init__(spark, locations, windowing.partitions)
+        self._lateness_seconds = windowing.lateness_seconds
         self._clock = f"{locations.state}/clock"
-        gate = Locations(locations.output, locations.state, f"{locations.state}/gate-progress")
-        self._gate = _Gate(
-            spark, gate, self.row_schema, self.inputs, self._windowing.lateness_seconds
-        )
-        self.late = self._gate.late
+        self._windows = self._output("windows", self.output_schema)
+        self.late = self._output("late", f"{self.row_schema}, time TIMESTAMP")
 
     @abstractmethod
     def timed_rows(self, *streams: DataFrame) -> Sequence[DataFrame]:
@@ -100,6 +64,10 @@ class WindowedJob(StreamingJob):
     def aggregate(self, rows: DataFrame) -> DataFrame:
         """The aggregation that holds open windows. A tick is null in all columns but ``time``."""
 
+    @abstractmethod
+    def first_end(self, micros: str) -> str:
+        """When the first of the windows ends that a row at ``micros`` would open."""
+
     @abstractmethod
     def held(self, state: DataFrame) -> DataFrame:
         """The rows of ``aggregate`` that the ``key`` and ``value`` of its state stand for."""
@@ -108,97 +76,38 @@ class WindowedJob(StreamingJob):
     def report(self, aggregated: DataFrame) -> DataFrame:
         """The output for windows of ``aggregate``."""
 
-    def start(self, *streams: DataFrame, **trigger: Any) -> QueryChain:
-        gate = self._gate.start(self._arrivals(streams), **trigger)
-        return QueryChain([gate, super().start(**trigger)])
-
-    def catch_up(self, *streams: DataFrame) -> None:
-        self._gate.catch_up(self._arrivals(streams))
-        super().start(availableNow=True).awaitTermination()
-
     def advance_clock(self, time: str) -> None:
-        """Declare that the streams have reached the UTC ``time``; older rows are then late."""
+        """Declare that the streams have reached the UTC ``time``."""
         tick = self.spark.sql(f"SELECT {utc_time(time)} AS time")
         tick.write.parquet(f"{self._clock}/tick-{uuid.uuid4().hex}")
 
     def results(self) -> DataFrame:
         """The rows of all windows that have closed."""
-        path = f"{self.locations.output}/windows"
-        return self.spark.read.schema(self.output_schema).parquet(path)
+        return self._windows.read().drop("batch_id")
 
     def results_so_far(self) -> DataFrame:
         """``results``, and the open windows as they stand in the stopped job. They stay open."""
-        progress = self.locations.progress
-        if not FileSystem(self.spark, progress).glob(f"{progress}/commits/[0-9]*"):
-            return self.results()
-        state = self.spark.read.load(progress, "statestore", operatorId=self.aggregate_operator)
-        return self.results().unionByName(self.report(self.held(state)))
+        state = self._stored_state(self.aggregate_operator)
+        closed = self.results()
+        return closed if state is None else closed.unionByName(self.report(self.held(state)))
 
-    def _arrivals(self, streams: Sequence[DataFrame]) -> DataFrame:
+    def prepare(self, *streams: DataFrame) -> DataFrame:
         ticks = self.spark.readStream.schema("time TIMESTAMP").parquet(f"{self._clock}/tick-*")
-        merged = ticks.selectExpr(
-            "time", f"explode(sequence(0, {self.inputs - 1})) AS input_no", "true AS is_tick"
-        )
-        for number, rows in enumerate(self.timed_rows(*streams)):
-            marked = rows.selectExpr("*", f"{number} AS input_no", "false AS is_tick")
-            merged = merged.unionByName(marked, allowMissingColumns=True)
-        return merged
-
-    def _writer(self) -> DataStreamWriter:
-        ahead = F.expr(f"timestamp_micros(unix_micros(time) + {_SHIFT})")
-        rows = self._gate.admitted().withColumn("time", ahead)
-        lateness = f"{self._windowing.lateness_seconds} seconds"
-        inputs = (rows.where(f"input_no = {number}") for number in range(self.inputs))
-        timed = reduce(DataFrame.union, (one.withWatermark("time", lateness) for one in inputs))
-        writer = self.report(self.aggregate(timed)).writeStream.outputMode("append")
-        return writer.format("parquet").option("path", f"{self.locations.output}/windows")
-
-    def _settings(self) -> dict[str, str]:
-        # Without this, session windows shuffle every row of a busy key to one task.
-        settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-        if self._windowing.partitions:
-            settings[SHUFFLE_PARTITIONS] = str(self._windowing.partitions)
-        return settings
-
-
-class _Gate(MicroBatchJob):
-    """Admits the rows that are less than the lateness behind what all inputs had reached before."""
-
-    def __init__(
-        self, spark: SparkSession, locations: Locations, row_schema: str, inputs: int, lateness: int
-    ):
-        super().__init__(spark, locations)
-        self._schema = f"{row_schema}, time TIMESTAMP, input_no INT"
-        self._inputs = inputs
-        self._lateness = lateness * MICROS
-        self._folder = f"{locations.state}/admitted"
-        self._reached = StateTable(
-            spark,
-            f"{locations.state}/reached",
-            "input_no INT, micros BIGINT",
-            lambda rows: rows.groupBy("input_no").agg(F.expr("max(micros) AS micros")),
-        )
-        self.late = self._output("late", self._schema)
-
-    def admitted(self) -> DataFrame:
-        """The stream of admitted rows, in which each batch appears at once."""
-        return self.spark.readStream.schema(self._schema).parquet(f"{self._folder}/batch-*")
+        inputs = self.timed_rows(*streams)
+        clocked = (rows.unionByName(ticks, allowMissingColumns=True) for rows in inputs)
+        timed = (watermarked(rows, self._lateness_seconds) for rows in clocked)
+        windows = self.report(self.aggregate(reduce(DataFrame.union, timed)))
+        return side_by_side(closed=windows, arrived=reduce(DataFrame.union, inputs))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reached = [row.micros for row in self._reached.read(batch_id).collect()]
-        watermark = min(reached) - self._lateness if len(reached) == self._inputs else -_SHIFT
-        timely = f"unix_micros(time) > {watermark} AND unix_micros(time) < {2**62}"
-        admitted, late = batch.where(timely), batch.where(f"NOT (is_tick OR {timely})")
-        times = admitted.selectExpr("input_no", "unix_micros(time) AS micros")
+        closed = self._has_passed(self.first_end, batch_id)
+        late = self._part(batch, "arrived").where(f"NOT {TIMED} OR {closed}")
         run_together(
             self.spark,
-            lambda: self._admit(admitted.drop("is_tick"), batch_id),
-            lambda: self.late.write(late.drop("is_tick"), batch_id),
-            lambda: self._reached.update(times, batch_id),
+            lambda: self._windows.write(self._part(batch, "closed"), batch_id),
+            lambda: self.late.write(late, batch_id),
         )
 
-    def _admit(self, rows: DataFrame, batch_id: int) -> None:
-        files, folder = FileSystem(self.spark, self._folder), f"{self._folder}/batch-{batch_id}"
-        if not files.exists(folder):
-            files.write_once(rows, f"{self._folder}/staged-{batch_id}")
-            files.rename(f"{self._folder}/staged-{batch_id}", folder)
+    def _store_settings(self) -> dict[str, str]:
+        # Without this, session windows shuffle every row of a busy key to one task.
+        return {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}

@@ -22,7 +22,7 @@ WITHOUT_SQL = {
     "delivery_latency_quantiles",
     "frequent_tokens_approx",
     "mirror_all_tables_stream",
-    "moderation_unordered_stream",
+    "moderation_by_append_time_stream",
 }
 
 

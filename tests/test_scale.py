@@ -98,6 +98,22 @@ def test_new_records_are_numbered_by_all_tasks_however_they_crowd(spark, positio
         assert 64 < spans.count() < 600
 
 
+@pytest.mark.parametrize("members", [1, ROWS])
+def test_one_lists_busy_minute_is_shared_by_all_tasks(spark, members):
+    actions = spark.range(ROWS).selectExpr(
+        *("0 AS partition_no", "id AS log_offset", "timestamp_micros(id * 100) AS appended_at"),
+        *("string(least(id, 0)) AS record_key", f"string(id % {members}) AS blocked_id"),
+        *("'' AS word", "'block' AS action", "0L AS sent_at"),
+    )
+    with temporary_settings(spark, MANY_TASKS):
+        blocks = commands.block_commands(actions)
+        assert largest_share(commands.with_delta(blocks, "blocked_id").where("delta >= 0")) < 0.1
+        sizes = commands.list_sizes(blocks, commands.word_commands(actions))
+        right = sizes.where(f"list_size = least(log_offset + 1, {members})")
+        assert largest_share(right) < 0.1
+        assert right.count() == ROWS
+
+
 def test_one_hot_row_is_versioned_by_all_tasks(spark):
     history = spark.range(ROWS).selectExpr(
         "id % 7 AS name", "10000000000000 + id AS lsn", "1L AS id", "'u' AS op"

@@ -17,10 +17,11 @@ from sluiceway.operators.records import SOURCE_COORDINATES, SOURCE_HEADERS
 from sluiceway.payloads import CHAT_TOPICS, MESSAGE, ChatTopics
 from sluiceway.plans import chat_streams, event_streams
 from sluiceway.plans.chat_streams_sql import CHAT_DELIVERIES
-from sluiceway.schemas import COORDINATES
+from sluiceway.schemas import COORDINATES, RECORD_SCHEMA
 from sluiceway.session import SHUFFLE_PARTITIONS, temporary_settings
 from sluiceway.sources.replay import Replay
 from sluiceway.sources.tables import read_table
+from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.job import Locations, MicroBatchJob
 from sluiceway.streaming.lists import BLOCKS, ListManager
 from sluiceway.streaming.moderation import ModerationService, UnorderedModerationService
@@ -52,6 +53,19 @@ def feed(spark, locations):
     return run
 
 
+@pytest.fixture
+def stream(spark, tmp_path):
+    """Streams the batches to a job, which is stopped after each, and returns the job."""
+
+    def run(job: MicroBatchJob, *batches: list[dict]) -> MicroBatchJob:
+        rows = [row | {"turn": turn} for turn, batch in enumerate(batches) for row in batch]
+        numbered = frame(spark, f"{RECORD_SCHEMA}, turn INT", rows)
+        Backfill.feed(job, [Replay(numbered, str(tmp_path / "input"), "turn")])
+        return job
+
+    return run
+
+
 def event(number: int, time: str = "2025-03-09T00:00:00Z") -> dict:
     return record("app-events", f"key-{number}", {"id": number, "content": "é", "timestamp": time})
 
@@ -90,7 +104,7 @@ def test_the_service_repeats_a_failed_batch_with_the_same_result(spark, location
     assert values(service.quarantine.read(), "log_offset", "reason") == [(7, "not_json")]
 
 
-def test_the_service_starts_from_seeded_rules_under_other_topic_names(spark, locations):
+def test_the_service_starts_from_seeded_rules_under_other_topic_names(spark, locations, stream):
     service = ModerationService(spark, locations, ChatTopics(messages="in", delivered="out"))
     future = {"appended_at": at(9_000), "record_key": "global", "word": "mud", "action": "add"}
     service.seed(
@@ -98,14 +112,14 @@ def test_the_service_starts_from_seeded_rules_under_other_topic_names(spark, loc
         commands.word_commands(frame(spark, "word_actions", logged([future]))),
     )
     traffic = [{**message("bo", "ann", "mud"), "topic": "in"}, message("bo", "ann", "unread")]
-    service.handle(frame(spark, "topic_records", logged(traffic)), 0)
+    stream(service, logged(traffic))
     delivered = codec.decode_topic(service.delivered.read(), "out", MESSAGE)
     assert values(delivered, "content") == [("***",)]
 
 
-def test_a_straggling_message_is_judged_by_the_stored_rules(feed):
+def test_a_straggling_message_is_judged_by_the_stored_rules(spark, locations, stream):
     straggler, blocked = logged([message("bo", "ann", "hello"), block("ann", "bo")])
-    service = feed(ModerationService, [blocked], [straggler])
+    service = stream(ModerationService(spark, locations), [blocked], [straggler])
     assert values(service.verdicts.read(), "outcome") == [("dropped",)]
 
 
@@ -130,7 +144,7 @@ def test_unordered_moderation_matches_a_loop_over_the_commands_read(
 ):
     monkeypatch.setattr("sluiceway.sources.replay.ROWS_PER_SHUFFLE_PARTITION", 10)
     with temporary_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
-        verdicts = chat_streams.moderation_unordered_stream(spark, odd_dir)
+        verdicts = chat_streams.moderation_by_append_time_stream(spark, odd_dir)
     decoded = codec.decode(read_table(spark, odd_dir, "topic_records"), CHAT_TOPICS.inputs)
     reads = read_table(spark, odd_dir, "record_reads")
     rows = codec.accepted(decoded).join(reads, list(COORDINATES), "left").toArrow().to_pylist()
@@ -163,13 +177,13 @@ def test_the_whole_chat_delivers_each_message_once_and_in_order(request, spark,
         assert one[0] != other[0] or (one[-2] == other[-2] and one[-1] < other[-1])
 
 
-def test_an_unchanged_dictionary_is_compiled_once(spark, locations, monkeypatch):
+def test_an_unchanged_dictionary_is_compiled_once(spark, locations, stream, monkeypatch):
     compiled = Mock(side_effect=Dictionary)
     monkeypatch.setattr("sluiceway.streaming.moderation.Dictionary", compiled)
     service = ModerationService(spark, locations)
     said = message("bo", "ann", "mud")
-    for batch_id, row in enumerate(logged([ban("mud"), said, said, ban("mud", "remove"), said])):
-        service.handle(frame(spark, "topic_records", [row]), batch_id)
+    traffic = logged([ban("mud"), said, said, ban("mud", "remove"), said])
+    stream(service, *([row] for row in traffic))
     delivered = values(service.verdicts.read(), "batch_id", "masked")
     assert delivered == [(1, "***"), (2, "***"), (4, "mud")]
     assert compiled.call_count == 4
@@ -206,14 +220,21 @@ def test_the_event_log_shows_the_producers_own_clock(feed):
     ]
 
 
-def test_a_chain_of_retries_is_dropped_and_then_forgotten(feed):
+def test_a_chain_of_retries_is_dropped_and_then_forgotten(spark, locations, stream):
     rows = logged(
         [{**record("t", "k", b"v"), "appended_at": at(second)} for second in (0, 60, 120, 180.001)]
         + [{**record("t", key, b""), "appended_at": at(900)} for key in (None, "")]
     )
-    job = feed(RedeliveryFilter, rows[:1], rows[1:2], rows[2:])
+    job = RedeliveryFilter(spark, locations, state_partitions=2)
+    stream(job, rows[:1], rows[1:2], rows[2:])
     assert values(job.kept.read(), "log_offset") == [(0,), (3,), (4,), (5,)]
-    assert job.recent.read().count() == 2
+    assert job.remembered() == 2
+
+
+def test_a_straggling_record_is_never_dropped_as_a_retry(spark, locations, stream):
+    rows = logged([{**record("t", "k", n), "appended_at": at(n)} for n in (0, 899, 900)])
+    job = stream(RedeliveryFilter(spark, locations, state_partitions=2), rows[2:], rows[:2])
+    assert values(job.kept.read(), "log_offset") == [(0,), (1,), (2,)]
 
 
 def test_late_events_are_counted_apart_and_set_aside(feed):

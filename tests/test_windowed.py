@@ -2,8 +2,9 @@
 
 from sluiceway.plans import chat_streams, event_streams
 from sluiceway.sources.replay import Replay
+from sluiceway.streaming.backfill import Backfill
 from sluiceway.streaming.job import Locations
-from sluiceway.streaming.monitors import ConversationTracker
+from sluiceway.streaming.monitors import ConversationTracker, FloodMonitor
 from sluiceway.streaming.windowed import Windowing
 from tests.rows import at, frame, logged, record, second_of, values, write_archive
 
@@ -39,7 +40,9 @@ def test_floods_and_deadlines_before_1970_are_reported(spark, tmp_path):
 
 
 def test_a_running_job_counts_every_row_or_sets_it_aside(spark, tmp_path):
-    rows = sent(("ann", "bo", 9_000), ("ann", "bo", 8_991), ("cy", "di", 0), ("ann", "bo", 8_990))
+    # The watermark is at 8,990 seconds, where a session that began at 7,190 has just closed.
+    stragglers = [("cy", "di", second) for second in (0, 7_190)] + [("ed", "fi", 7_191)]
+    rows = sent(("ann", "bo", 9_000), ("ann", "bo", 8_991), ("ann", "bo", 8_990), *stragglers)
     replay = Replay(frame(spark, "chat_messages", rows), f"{tmp_path}/in", "least(log_offset, 1)")
     tracker = ConversationTracker(spark, Locations.under(f"{tmp_path}"), windowing=Windowing(10, 2))
     running = tracker.start(replay.stream)
@@ -47,5 +50,16 @@ def test_a_running_job_counts_every_row_or_sets_it_aside(spark, tmp_path):
         replay.release(instalment)
         running.processAllAvailable()
     running.stop()
-    assert values(tracker.late.read(), second_of("time")) == [(0,), (8_990,)]
-    assert values(tracker.results_so_far(), second_of("started_at"), "from_a") == [(8_991, 2)]
+    assert values(tracker.late.read(), second_of("time")) == [(0,), (7_190,)]
+    sessions = values(tracker.results_so_far(), second_of("started_at"), "from_a")
+    assert sessions == [(7_191, 1), (8_990, 3)]
+
+
+def test_a_row_that_misses_any_of_its_sliding_windows_is_set_aside_after_a_restart(spark, tmp_path):
+    rows = sent(("ann", "bo", 610), ("cy", "bo", 600), ("di", "bo", 599), ("ed", "bo", 300))
+    replay = Replay(frame(spark, "chat_messages", rows), f"{tmp_path}/in", "least(log_offset, 1)")
+    monitor = FloodMonitor(spark, Locations.under(f"{tmp_path}"), 1, windowing=Windowing(10, 2))
+    Backfill.feed(monitor, [replay])
+    assert values(monitor.late.read(), "sender") == [("di",), ("ed",)]
+    windows = values(monitor.results_so_far().groupBy("sender").count())
+    assert windows == [("ann", 5), ("cy", 5), ("di", 4)]
