@@ -24,7 +24,7 @@ PARTITION_ROWS = 2_000_000
 
 
 class _Layout(NamedTuple):
-    """A version of the table. Range ``n`` of the ``cuts`` lies in ``folders[n]``, if it has rows."""
+    """A version of the table. Range ``n`` of the ``cuts`` has its rows in ``folders[n]``."""
 
     version: int
     schema: dict
@@ -95,7 +95,8 @@ class KeyedTable:
 
         An upsert removes those that this object wrote. Any others are left to the table's owner.
         """
-        needed = {name for version in self._versions()[-2:] for name in self._layout(version).folders}
+        in_use = map(self._layout, self._versions()[-2:])
+        needed = {name for layout in in_use for name in layout.folders}
         return [f"{self.path}/{name}" for name in self._stored("rows-*") if name not in needed]
 
     def _in_all_columns(self, updates: DataFrame, layout: _Layout) -> DataFrame:
@@ -136,7 +137,8 @@ class KeyedTable:
 
         cuts, overfull = layout.cuts, [n for n in sizes if sizes[n] > 2 * self._partition_rows]
         if overfull:
-            added = order.cuts(merged(overfull), sum(map(sizes.get, overfull)), self._partition_rows)
+            count = sum(sizes[number] for number in overfull)
+            added = order.cuts(merged(overfull), count, self._partition_rows)
             cuts = order.sorted(self._spark, [*cuts, *added])
 
         name = f"rows-{uuid.uuid4().hex}"

@@ -13,8 +13,9 @@ def receipts(spark):
     """Two readers of 100,000 records. One skips a few, repeats a few and lacks the last."""
     log = spark.range(-100, 99_900).selectExpr("'t' topic", "0 partition_no", "id log_offset")
     first = log.selectExpr("*", "'a' AS reader", "'m' AS member_id")
-    second = log.where("log_offset % 30011 != 5 AND log_offset < 99899").selectExpr("*", "'b'", "'m'")
-    return first.union(second).union(log.where("log_offset % 45007 = 6").selectExpr("*", "'b'", "''"))
+    second = log.where("log_offset % 30011 != 5 AND log_offset < 99899")
+    again = log.where("log_offset % 45007 = 6").selectExpr("*", "'b'", "'other'")
+    return first.union(second.selectExpr("*", "'b'", "'m'")).union(again)
 
 
 @pytest.mark.parametrize("slots", [2**22, 16])

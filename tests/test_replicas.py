@@ -77,10 +77,10 @@ def test_two_column_keys_converge_in_any_order_with_deletes_and_a_replay(spark,
 
 def test_a_snapshot_and_its_changes_reach_a_replica_under_any_key(spark, tmp_path):
     snapshot = frame(spark, SHELF_ROWS, [("a", number, "old") for number in (1, 2, 3)])
-    records = logged([keyed(SHELVES, "u", ("a", 1), 1, note="new"), keyed(SHELVES, "d", ("a", 2), 1)])
+    records = [keyed(SHELVES, "u", ("a", 1), 1, note="new"), keyed(SHELVES, "d", ("a", 2), 1)]
     sync = capture_and_replicate(
         [(SHELVES, snapshot)],
-        frame(spark, "change_records", records),
+        frame(spark, "change_records", logged(records)),
         f"{tmp_path}/feed",
         Locations.under(str(tmp_path)),
     )
@@ -98,7 +98,8 @@ def test_published_deletes_carry_only_their_key_and_null_keys_are_quarantined(sp
     assert values(sync.quarantine.read(), "string(record_key)") == [('{"start":null}',)]
     written = spark.read.parquet(f"{tmp_path}/topics", recursiveFileLookup=True)
     envelopes = [json.loads(text) for (text,) in values(written, "string(record_value)")]
-    assert [(one["before"], one["after"]) for one in envelopes if one["op"] == "d"] == [(None, None)]
+    (delete,) = (one for one in envelopes if one["op"] == "d")
+    assert delete["before"] is delete["after"] is None
 
 
 def test_a_replica_is_read_and_joined_without_shuffling_it(spark, tmp_path, capsys):
@@ -119,7 +120,8 @@ def test_bucketed_parts_are_merged_and_a_broken_one_is_redone(spark, tmp_path):
     def latest(rows):
         return last_by_key(rows, ["id"], ["turn"])
 
-    table = BucketedTable(spark, str(tmp_path), "id BIGINT, turn INT", latest, ["id"], 2, max_parts=2)
+    schema = "id BIGINT, turn INT"
+    table = BucketedTable(spark, str(tmp_path), schema, latest, ["id"], 2, max_parts=2)
     for turn in range(3):
         table.update(spark.range(turn, turn + 2).selectExpr("id", f"{turn} AS turn"), turn)
     Path(tmp_path, "batches_0_2", COMPLETE_MARKER).unlink()
@@ -139,7 +141,7 @@ def test_a_view_rewrites_only_changed_orders_and_those_of_changed_users(spark, t
     )
     batches = [
         [change(USERS, "u", 7, 10, name="anna"), change(ORDERS, "u", 5, 11, user_id=8)],
-        [change(USERS, "d", 8, 20), change(ORDERS, "d", 2, 21), change(USERS, "c", 9, 22, name="cy")],
+        [change(USERS, "d", 8, 20), change(ORDERS, "d", 2, 21), change(USERS, "c", 9, 22, name="c")],
         [change(USERS, "u", 8, 15, name="too late"), change(ORDERS, "u", 2, 16, user_id=9)],
     ]
     for batch_id in (0, 1, 1, 2):
@@ -147,7 +149,7 @@ def test_a_view_rewrites_only_changed_orders_and_those_of_changed_users(spark, t
     assert values(view().current(), "id", "lsn", "parent.name", "parent.lsn") == [
         (1, 0, "anna", 10),
         (3, 0, None, None),
-        (4, 0, "cy", 22),
+        (4, 0, "c", 22),
         (5, 11, None, None),
         (6, 0, "untouched", 0),
     ]

@@ -28,8 +28,9 @@ def test_required_pieces(pattern, pieces):
 
 def test_no_pattern_that_matches_a_text_is_missing_from_its_candidates(spark):
     rng = random.Random(0)
-    parts = ["ab", "ba", "é", "abab", r"\.", ".", "a?", "b*", "(ab|b)", "(?:baab)?", "[ab]", "é{0,2}"]
-    patterns = ["".join(rng.choices([*parts, "|"], k=rng.randint(1, 5))) for _ in range(400)]
+    parts = ["ab", "ba", "é", "abab", r"\.", ".", "a?", "b*", "(ab|b)", "(?:baab)?", "[ab]"]
+    parts += ["é{0,2}", "|"]
+    patterns = ["".join(rng.choices(parts, k=rng.randint(1, 5))) for _ in range(400)]
     texts = ["".join(rng.choices(["a", "b", "ab", "é", "."], k=size % 14)) for size in range(300)]
     needs = [required_pieces(pattern) for pattern in patterns]
     rows = frame(spark, "text STRING", [(text,) for text in texts])

@@ -1,5 +1,6 @@
 """What streams read, write and keep must follow their batches. All records are made up."""
 
+from functools import reduce
 from pathlib import Path
 
 import pytest
@@ -47,8 +48,9 @@ def test_a_large_batch_reads_as_much_from_ten_times_the_blocks(spark, tmp_path):
         recipient = "string(if(id % 3 = 0, 7, id % 1000 - 500))"
         said = f"named_struct('from', 'bo', 'to', {recipient})"
         messages = as_records(spark.range(100_000), "messages", "'bo'", said, "1 + id div 100")
-        replay = Replay(blocks.union(messages), f"{tmp_path}/{stored}/in", "int(topic = 'messages')")
-        service = ModerationService(spark, Locations.under(f"{tmp_path}/{stored}"))
+        root = f"{tmp_path}/{stored}"
+        replay = Replay(blocks.union(messages), f"{root}/in", "int(topic = 'messages')")
+        service = ModerationService(spark, Locations.under(root))
         replay.release(0)
         service.catch_up(replay.stream)
         # The Parquet copy of the blocks is for other readers, and is spoilt to show that.
@@ -112,15 +114,17 @@ def test_commands_behind_all_partitions_are_folded_and_no_verdict_changes(spark,
 
 def test_a_six_hour_horizon_writes_state_for_its_batch_alone(spark, tmp_path):
     sizes = [20_000, 100, 100, 100]
+    keys = ["id", "id % 1000", "id % 1000 + 50", "id"]
     parts = [
-        as_records(spark.range(hour * 10**5, hour * 10**5 + size), "t", key, "map()", f"{hour} * 3600")
-        for hour, size, key in zip((0, 5, 10, 30), sizes, ["id", "id % 1000", "id % 1000 + 50", "id"])
+        as_records(spark.range(h * 10**5, h * 10**5 + size), "t", key, "map()", f"{h} * 3600")
+        for h, size, key in zip((0, 5, 10, 30), sizes, keys)
     ]
-    rows = parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+    rows = reduce(DataFrame.union, parts)
     job = RedeliveryFilter(spark, Locations.under(str(tmp_path)), 6 * 3600, state_partitions=2)
     reports = batches_of(job, Replay(rows, f"{tmp_path}/in", "log_offset div 100000"))
 
-    assert values(job.kept.read().groupBy("appended_at").count(), "count") == [(50,), (100,), (20_000,)]
+    kept = job.kept.read().groupBy("appended_at").count()
+    assert values(kept, "count") == [(50,), (100,), (20_000,)]
     written = [report["stateOperators"][0]["numRowsUpdated"] for report in reports]
     assert written == [2 * size for size in sizes]
     saved = [
