@@ -81,3 +81,10 @@ def _typed(value: str, path: str, wanted: str) -> str:
     found = value if path == "$" else member(value, path)
     content = f"try_variant_get({value}, {literal(path)}, {wanted})"
     return f"CASE WHEN schema_of_variant({found}) = {wanted} THEN {content} END"
+
+
+def exact_json(value: str) -> str:
+    """A struct as JSON text that keeps microseconds and does not depend on the session's zone."""
+    time = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    return f"""to_json({value}, map('timeZone', 'UTC',
+        'timestampFormat', {literal(f"{time}XXX")}, 'timestampNTZFormat', {literal(time)}))"""

@@ -11,14 +11,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.arrays import count_up_to
+from sluiceway.functions.json_values import exact_json
 from sluiceway.functions.sql import identifiers, literal, struct_of
 
 # Ranges are made larger than asked for where there would be more than about this many.
 MAX_RANGES = 50_000
 
 _SAMPLES_PER_RANGE = 16
-_EXACT_TIMES = """map('timeZone', 'UTC', 'timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ class KeyOrder:
             .distinct()
             .orderBy(*self.columns)
             .limit(2 * count // one_in)
-            .selectExpr(f"to_json(struct(*), {_EXACT_TIMES}) AS cut")
+            .selectExpr(f"{exact_json('struct(*)')} AS cut")
         )
         step = range_rows // one_in
         return sample.toArrow()["cut"].to_pylist()[step::step]
@@ -59,7 +58,7 @@ class KeyOrder:
     def sorted(self, spark: SparkSession, cuts: Sequence[str]) -> list[str]:
         """The distinct ``cuts`` in rising order."""
         rising = f"sort_array(array_distinct({self._keys(cuts)}))"
-        written = f"transform({rising}, cut -> to_json(cut, {_EXACT_TIMES}))"
+        written = f"transform({rising}, cut -> {exact_json('cut')})"
         return spark.sql(f"SELECT {written}").first()[0]
 
     def range_number(self, cuts: Sequence[str]) -> str:

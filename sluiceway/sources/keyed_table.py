@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluiceway.concurrency import cached
 from sluiceway.folders import FileSystem
+from sluiceway.functions.json_values import exact_json
 from sluiceway.functions.sql import identifiers
 from sluiceway.operators.key_ranges import KeyOrder
 from sluiceway.operators.keyed import lookup_join, upsert
@@ -67,8 +67,7 @@ class KeyedTable:
         layout = self._layout()
         no_keys = self._load(layout, []).select(identifiers(self._keys))
         wanted = no_keys.union(keys.select(identifiers(self._keys)))
-        numbers = wanted.selectExpr(self._range(wanted, layout.cuts)).distinct().collect()
-        stored = self._load(layout, (number for (number,) in numbers))
+        stored = self._load(layout, self._touched(wanted, layout))
         return lookup_join(stored, wanted, self._keys, "left_semi")
 
     def upsert(self, updates: DataFrame) -> None:
@@ -76,15 +75,15 @@ class KeyedTable:
 
         A column that the table lacks is added, and one that the updates lack is null in their
         rows. Partitions in which no row would differ are left alone, so a repeat writes nothing.
+        The updates are read more than once, and are best stored first.
         """
         empty = _Layout(-1, updates.schema.jsonValue(), [], [None])
         before = self._layout() if self._versions() else empty
         updates = self._in_all_columns(updates, before)
         layout = before._replace(schema=updates.schema.jsonValue())
-        with cached(updates):
-            sizes = self._changing_partitions(updates, layout)
-            if sizes:
-                layout = self._rewrite(updates, layout, sizes)
+        sizes = self._changing_partitions(updates, layout)
+        if sizes:
+            layout = self._rewrite(updates, layout, sizes)
         if sizes or before is empty or len(updates.columns) > len(before.schema["fields"]):
             layout = layout._replace(version=before.version + 1)
             self._files.write_text(self._layout_file(layout.version), json.dumps(layout._asdict()))
@@ -107,25 +106,31 @@ class KeyedTable:
                 raise ValueError(f"the column {name} is stored as {stored}, not as {needed}")
         return widened
 
+    def _touched(self, rows: DataFrame, layout: _Layout) -> list[int]:
+        if not layout.cuts:
+            return [0]
+        numbers = rows.selectExpr(self._range(rows, layout.cuts)).distinct().collect()
+        return [number for (number,) in numbers]
+
     def _changing_partitions(self, updates: DataFrame, layout: _Layout) -> dict[int, int]:
-        """For each partition in which a row would change, the most rows that it would then have."""
-        by_range = F.expr(self._range(updates, layout.cuts))
-        per_key = updates.groupBy(identifiers(self._keys)).agg(F.expr("count(*) AS _updates"))
-        touched = per_key.groupBy(by_range).agg(F.count("*"), F.max("_updates")).collect()
-        if any(most > 1 for _, _, most in touched):
-            raise ValueError(f"several updates share one value of {', '.join(self._keys)}")
-        if not any(layout.folders):
-            return {number: count for number, count, _ in touched}
-
-        stored = self._load(layout, (number for number, _, _ in touched))
-        differing = updates.subtract(lookup_join(stored, updates, self._keys, "left_semi"))
-        sizes = (
-            stored.select(by_range, F.lit(False).alias("_differs"))
-            .union(differing.select(by_range, F.lit(True)))
-            .groupBy("_range")
-            .agg(F.count("*"), F.bool_or("_differs"))
+        """For each partition in which a row would change, how many rows it would then have."""
+        keys, digest = identifiers(self._keys), f"unhex(sha({exact_json('struct(*)')}))"
+        stored = self._load(layout, self._touched(updates, layout))
+        partitions = (
+            stored.selectExpr(*keys, f"{digest} AS _old", "NULL AS _new")
+            .union(updates.selectExpr(*keys, "NULL", digest))
+            .groupBy(keys)
+            .agg(
+                F.expr("count(_new) AS _updates"),
+                F.expr("count(_new) > 0 AND max(_old) IS DISTINCT FROM max(_new) AS _differs"),
+            )
+            .groupBy(F.expr(self._range(updates, layout.cuts)))
+            .agg(F.count("*"), F.bool_or("_differs"), F.max("_updates"))
+            .collect()
         )
-        return {number: count for number, count, differs in sizes.collect() if differs}
+        if any(most_updates > 1 for *_, most_updates in partitions):
+            raise ValueError(f"several updates share one value of {', '.join(self._keys)}")
+        return {number: count for number, count, differs, _ in partitions if differs}
 
     def _rewrite(self, updates: DataFrame, layout: _Layout, sizes: dict[int, int]) -> _Layout:
         """Write anew the partitions that have ``sizes``, and return the layout that holds them."""

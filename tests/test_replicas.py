@@ -141,7 +141,7 @@ def test_a_view_rewrites_only_changed_orders_and_those_of_changed_users(spark, t
     )
     batches = [
         [change(USERS, "u", 7, 10, name="anna"), change(ORDERS, "u", 5, 11, user_id=8)],
-        [change(USERS, "d", 8, 20), change(ORDERS, "d", 2, 21), change(USERS, "c", 9, 22, name="c")],
+        [change(USERS, "d", 8, 20), change(ORDERS, "d", 2, 21), change(USERS, "c", 9, 2, name="c")],
         [change(USERS, "u", 8, 15, name="too late"), change(ORDERS, "u", 2, 16, user_id=9)],
     ]
     for batch_id in (0, 1, 1, 2):
@@ -149,7 +149,7 @@ def test_a_view_rewrites_only_changed_orders_and_those_of_changed_users(spark, t
     assert values(view().current(), "id", "lsn", "parent.name", "parent.lsn") == [
         (1, 0, "anna", 10),
         (3, 0, None, None),
-        (4, 0, "c", 22),
+        (4, 0, "c", 2),
         (5, 11, None, None),
         (6, 0, "untouched", 0),
     ]
