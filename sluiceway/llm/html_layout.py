@@ -1,20 +1,15 @@
 """Laying out the visible text of an element tree as lines."""
 
+import math
 import re
-import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
+from sluiceway.llm.html_styles import Step, StyleSheet
+from sluiceway.llm.html_tables import CELL_WIDTH, PAGE_WIDTH, Cell, Grid, aligned, wrapped
 from sluiceway.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, Page, tags
 
-# Cells are padded to their column's width up to this one. A longer cell stands out, uncut.
-MAX_COLUMN_WIDTH = 60
-
-_MAX_SPAN = 100
-_GAP = " | "
-
 # What a browser's own style sheet hides, sets off with margins and leaves unwrapped.
 _HIDDEN = tags(
     """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style
@@ -26,37 +21,67 @@ _SPACED = HEADINGS | _LISTS | tags("blockquote dl figure hr listing p pre table
 _INDENTS = {"blockquote": "> ", "dd": "  "}
 
 _BLANKS = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
+# Within so many other tables the page has no width left, and cells go one below the other.
+_TABLES_SIDE_BY_SIDE = PAGE_WIDTH // CELL_WIDTH
+
+# Work on one element, which yields the work on its children instead of calling it.
+_Task = Iterator["_Task"]
 
 
 def render(page: Page) -> str:
-    """The visible text of ``page``."""
-    return "\n".join(_Layout(page.styles).lines(page.root.children, _Context()))
+    """The visible text of ``page``, at any depth."""
+    flow = _Flow()
+    tasks = [_Layout(page.styles).pour([page.root], _Context(), flow)]
+    while tasks:
+        if inner := next(tasks[-1], None):
+            tasks.append(inner)
+        else:
+            tasks.pop()
+    return "\n".join(flow.finish())
+
+
+class _Numbers:
+    """Counts the items of an ordered list, from wherever one sets its own ``value``."""
+
+    def __init__(self, first: int, step: int):
+        self._step, self._coming = step, count(first, step)
+
+    def of(self, item: Element) -> int:
+        self._coming = count(_number(item, "value", next(self._coming)), self._step)
+        return next(self._coming)
 
 
 class _Context(NamedTuple):
-    """What an element inherits. ``numbers`` counts the items of an ordered list."""
+    """What an element inherits."""
 
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
-    numbers: count | None = None
+    numbers: _Numbers | None = None
+    tables: int = 0
+    awaited: frozenset[Step] = frozenset()
 
 
 class _Flow:
     """Lines being filled. The margins between blocks collapse into the largest."""
 
-    def __init__(self):
+    def __init__(self, wraps: bool = False):
+        self._wraps = wraps
         self._lines: list[str] = []
         self._line: list[str] = []
-        self._blank_due = False
+        self._is_running_text = True
+        # For each open indent, what stands before its first line and before the others.
+        self._indents = [("", "")]
+        self._begun = 0
+        # The blank lines that will come if more text follows within their indent, by its depth.
+        self._blanks_due: list[int] = []
 
     def write(self, text: str, preformatted: bool) -> None:
         if preformatted:
             *ended, text = text.split("\n")
             for line in ended:
                 self._line.append(line)
+                self._is_running_text = False
                 self.end_line()
         else:
             text = _BLANKS.sub(" ", text)
@@ -64,76 +89,53 @@ class _Flow:
                 text = text.lstrip(" ")
         if text:
             self._line.append(text)
+            self._is_running_text &= not preformatted
 
     def end_line(self) -> None:
-        self.add(["".join(self._line).rstrip(" ")])
-        self._line = []
+        line = "".join(self._line).rstrip(" ")
+        for part in wrapped(line) if self._wraps and self._is_running_text else [line]:
+            self.add(part)
+        self._line, self._is_running_text = [], True
 
     def margin(self, blank: bool) -> None:
         if self._line:
             self.end_line()
-        self._blank_due |= blank
+        if blank and not self._blanks_due:
+            self.add("")
+
+    def indent(self, first: str, others: str) -> None:
+        opening, outer = self._indents[-1]
+        before = outer if self._begun == len(self._indents) else opening
+        self._indents.append((before[:PAGE_WIDTH] + first, outer[:PAGE_WIDTH] + others))
 
-    def add(self, lines: list[str]) -> None:
-        if not lines or not (self._lines or any(lines)):
-            return
-        if self._blank_due and self._lines and self._lines[-1] and lines[0]:
-            self._lines.append("")
-        self._lines += lines
-        self._blank_due = False
+    def end_indent(self) -> None:
+        self.margin(False)
+        self._indents.pop()
+        self._begun = min(self._begun, len(self._indents))
+        while self._blanks_due and self._blanks_due[-1] == len(self._indents):
+            self._blanks_due.pop()
+
+    def add(self, line: str) -> None:
+        has_begun = self._begun == len(self._indents)
+        if line:
+            self._lines += [self._indents[depth][1].rstrip() for depth in self._blanks_due]
+            self._lines.append(self._indents[-1][has_begun] + line)
+            self._begun, self._blanks_due = len(self._indents), []
+        elif has_begun:
+            self._blanks_due.append(len(self._indents) - 1)
 
     def finish(self) -> list[str]:
         self.margin(False)
-        while self._lines and not self._lines[-1]:
-            self._lines.pop()
         return self._lines
 
 
-class _Cell(NamedTuple):
-    column: int
-    columns: int
-    lines: list[str]
-
-
 class _Layout:
-    """Lays out one page under the rules of its style sheets that name one tag, class or id."""
+    """Lays out one page under its style sheets."""
 
     def __init__(self, sheets: list[str]):
-        self._rules: dict[str, dict[str, str]] = defaultdict(dict)
-        for sheet in sheets:
-            # Rules within other rules, such as media queries, hold only sometimes and are skipped.
-            depth, selectors = 0, ""
-            for text, brace in re.findall(r"([^{}]*)([{}]|\Z)", _CSS_COMMENT.sub("", sheet)):
-                if brace == "}" and depth == 1:
-                    for selector in selectors.rpartition(";")[2].split(","):
-                        self._rules[selector.strip()].update(_DECLARATION.findall(text.lower()))
-                selectors = text if brace == "{" else ""
-                depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-
-    def lines(self, nodes: list[Element | str], context: _Context) -> list[str]:
-        flow = _Flow()
-        self._pour(nodes, context, flow)
-        return flow.finish()
+        self._sheet = StyleSheet(sheets)
 
-    def _enter(self, element: Element, context: _Context) -> tuple[str, _Context]:
-        """How ``element`` is displayed, and what its children inherit."""
-        tag, attributes = element.tag, element.attributes
-        style = self._rules.get(tag, {})
-        if attributes:
-            selectors = [f".{name}" for name in attributes.get("class", "").split()]
-            for selector in [*selectors, f"#{attributes.get('id', '')}"]:
-                style = style | self._rules.get(selector, {})
-            style = style | dict(_DECLARATION.findall(attributes.get("style", "").lower()))
-        is_closed = tag == "dialog" and "open" not in attributes
-        if tag in _HIDDEN or "hidden" in attributes or is_closed:
-            return "none", context
-        if style.get("visibility") in ("visible", "hidden", "collapse"):
-            context = context._replace(visible=style["visibility"] == "visible")
-        if "white-space" in style or tag in _PREFORMATTED:
-            context = context._replace(preformatted=style.get("white-space", "pre")[:3] == "pre")
-        return style.get("display", "block" if tag in BLOCKS else "inline"), context
-
-    def _pour(self, nodes: list[Element | str], context: _Context, flow: _Flow) -> None:
+    def pour(self, nodes: list[Element | str], context: _Context, flow: _Flow) -> _Task:
         for node in nodes:
             if type(node) is str:
                 flow.write(node if context.visible else " ", context.preformatted)
@@ -144,54 +146,82 @@ class _Layout:
             if node.tag == "br":
                 flow.end_line()
             elif node.tag != "table" and (display.startswith("inline") or display == "contents"):
-                self._pour(_shown_children(node), inner, flow)
+                yield self.pour(_shown_children(node), inner, flow)
             else:
                 blank = node.tag in _SPACED and not (node.tag in _LISTS and context.in_list)
                 flow.margin(blank)
-                self._block(node, inner, flow)
+                yield from self._block(node, inner, flow)
                 flow.margin(blank)
 
-    def _block(self, element: Element, context: _Context, flow: _Flow) -> None:
+    def _enter(self, element: Element, context: _Context) -> tuple[str, _Context]:
+        """How ``element`` is displayed, and what its children inherit."""
+        tag, attributes = element.tag, element.attributes
+        if tag in _HIDDEN:
+            return "none", context
+        style, awaited = self._sheet.apply(element, context.awaited)
+        if awaited != context.awaited:
+            context = context._replace(awaited=awaited)
+        if style.get("visibility") in ("visible", "hidden", "collapse"):
+            context = context._replace(visible=style["visibility"] == "visible")
+        if "white-space" in style or tag in _PREFORMATTED:
+            context = context._replace(preformatted=style.get("white-space", "pre")[:3] == "pre")
+        if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+            return style.get("display", "none"), context
+        return style.get("display", "block" if tag in BLOCKS else "inline"), context
+
+    def _block(self, element: Element, context: _Context, flow: _Flow) -> _Task:
         tag = element.tag
         if tag == "table":
-            flow.add(self._table(element, context))
-        elif tag == "li":
-            marker = f"{next(context.numbers)}. " if context.numbers else "- "
-            flow.add(_indented(self.lines(element.children, context), marker, " " * len(marker)))
-        elif tag in _INDENTS:
-            flow.add(_indented(self.lines(element.children, context), _INDENTS[tag], _INDENTS[tag]))
+            yield from self._table(element, context, flow)
+        elif tag == "li" or tag in _INDENTS:
+            numbers = context.numbers
+            marker = _INDENTS.get(tag) or (f"{numbers.of(element)}. " if numbers else "- ")
+            flow.indent(marker, _INDENTS.get(tag, " " * len(marker)))
+            yield self.pour(element.children, context, flow)
+            flow.end_indent()
         else:
             if tag in _LISTS:
-                numbers = count(_number(element, "start")) if tag == "ol" else None
-                context = context._replace(in_list=True, numbers=numbers)
-            self._pour(_shown_children(element), context, flow)
+                context = context._replace(in_list=True, numbers=self._numbers(element, context))
+            yield self.pour(_shown_children(element), context, flow)
+
+    def _numbers(self, element: Element, context: _Context) -> _Numbers | None:
+        if element.tag != "ol":
+            return None
+        if "reversed" not in element.attributes:
+            return _Numbers(_number(element, "start"), 1)
+        items = self._shown(element, tags("li"), context)
+        return _Numbers(_number(element, "start", len(items)), -1)
 
     def _shown(
         self, parent: Element, among: frozenset[str], context: _Context
-    ) -> Iterator[tuple[Element, _Context]]:
-        for child in parent.elements(among):
-            display, inner = self._enter(child, context)
-            if display != "none":
-                yield child, inner
-
-    def _table(self, table: Element, context: _Context) -> list[str]:
-        lines, rows = [], []
+    ) -> list[tuple[Element, _Context]]:
+        entered = ((child, *self._enter(child, context)) for child in parent.elements(among))
+        return [(child, inner) for child, display, inner in entered if display != "none"]
+
+    def _table(self, table: Element, context: _Context, flow: _Flow) -> _Task:
         for caption, inner in self._shown(table, tags("caption"), context):
-            lines += self.lines(caption.children, inner)
-        groups = self._shown(table, ROW_GROUPS, context)
+            yield self.pour(caption.children, inner, flow)
+            flow.margin(False)
+        rows: list[list[Cell]] = []
+        groups = self._shown(table, ROW_GROUPS, context._replace(tables=context.tables + 1))
         for group, in_group in sorted(groups, key=lambda g: (g[0].tag != "thead", g[0].tag)):
-            taken_until = defaultdict(int)
+            grid = Grid()
             for number, (row, in_row) in enumerate(self._shown(group, tags("tr"), in_group)):
-                rows.append([])
-                column = 0
-                for cell, in_cell in self._shown(row, CELLS, in_row):
-                    while taken_until[column] > number:
-                        column += 1
-                    wide, high = _span(cell, "colspan"), _span(cell, "rowspan")
-                    rows[-1].append(_Cell(column, wide, self.lines(cell.children, in_cell)))
-                    taken_until.update(dict.fromkeys(range(column, column + wide), number + high))
-                    column += wide
-        return lines + _aligned(rows)
+                cells, placed = self._shown(row, CELLS, in_row), []
+                for cell, in_cell in cells:
+                    if context.tables >= _TABLES_SIDE_BY_SIDE:
+                        yield self.pour(cell.children, in_cell, flow)
+                        flow.margin(False)
+                        continue
+                    own = _Flow(wraps=cell is not cells[-1][0])
+                    yield self.pour(cell.children, in_cell, own)
+                    wide, high = max(_number(cell, "colspan"), 1), _number(cell, "rowspan")
+                    free = placed[-1].stop if placed else 0
+                    start = grid.place(number, free, wide, high or math.inf)
+                    placed.append(Cell(start, start + wide, own.finish()))
+                rows.append(placed)
+        for line in aligned(rows):
+            flow.add(line)
 
 
 def _shown_children(element: Element) -> list[Element | str]:
@@ -208,51 +238,6 @@ def _shown_children(element: Element) -> list[Element | str]:
     return children
 
 
-def _number(element: Element, attribute: str) -> int:
+def _number(element: Element, attribute: str, default: int = 1) -> int:
     digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
-    return int(digits[1]) if digits else 1
-
-
-def _span(cell: Element, attribute: str) -> int:
-    return min(max(_number(cell, attribute), 1), _MAX_SPAN)
-
-
-def _indented(lines: list[str], first: str, others: str) -> list[str]:
-    return [((others if number else first) + line).rstrip() for number, line in enumerate(lines)]
-
-
-def _width(line: str) -> int:
-    """The columns that ``line`` takes in a fixed-width font."""
-    if line.isascii():
-        return len(line)
-    spacing = (char for char in line if not unicodedata.combining(char))
-    return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in spacing)
-
-
-def _aligned(rows: list[list[_Cell]]) -> list[str]:
-    """The rows of a table as lines in which the cells of a column start one below the other."""
-    widths = defaultdict(int)
-
-    def room(cell: _Cell) -> int:
-        spanned = range(cell.column, cell.column + cell.columns)
-        return sum(widths[column] for column in spanned) + len(_GAP) * (cell.columns - 1)
-
-    for cell in sorted((cell for row in rows for cell in row), key=lambda cell: cell.columns):
-        needed = min(max(map(_width, cell.lines), default=0), MAX_COLUMN_WIDTH)
-        widths[cell.column + cell.columns - 1] += max(needed - room(cell), 0)
-
-    lines = []
-    for row in rows:
-        cells = []
-        for cell in row:
-            # Columns that a cell from above reaches into stay empty.
-            reached = cells[-1].column + cells[-1].columns if cells else 0
-            cells += [*(_Cell(column, 1, []) for column in range(reached, cell.column)), cell]
-        rooms = list(map(room, cells))
-        for number in range(max((len(cell.lines) for cell in cells), default=0)):
-            while len(cells[-1].lines) <= number:
-                cells.pop()
-            parts = ["".join(cell.lines[number : number + 1]) for cell in cells]
-            padded = [part + " " * (size - _width(part)) for part, size in zip(parts[:-1], rooms)]
-            lines.append(_GAP.join([*padded, parts[-1]]).rstrip())
-    return lines
+    return int(digits[1]) if digits else default

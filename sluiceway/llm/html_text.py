@@ -16,7 +16,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks start new lines, and paragraphs, headings, lists and tables are set off by a blank one.
     List items get markers and indents, table cells are aligned in columns, and preformatted text
     keeps its spaces. Scripts, styles and whatever is hidden by an attribute, an inline style or a
-    simple rule of the page's own style sheets are left out. Menus and footers are visible and stay.
+    rule of the page's own style sheets are left out. Menus and footers are visible and stay.
 
     Any text is a page, however broken or deeply nested. A null or empty one has an empty text, and
     one without a title a null title. Every row is rendered alone, and no other column is read.

@@ -2,12 +2,10 @@
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-# Like browsers, the builder stops nesting at some depth. Deeper elements become siblings.
-MAX_DEPTH = 128
-
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)>?"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
@@ -34,7 +32,8 @@ _VOID = tags("area base br col embed hr img input link meta param source track w
 _ESCAPED_TEXT = tags("textarea title")
 _RAW_TEXT = _ESCAPED_TEXT | tags("iframe noembed noframes noscript script style xmp")
 _FOREIGN = tags("math svg")
-_IMPLIED = tags("body colgroup head html")
+_INERT = tags("template")
+_IMPLIED = tags("colgroup head")
 _TABLE_FRAME = ROW_GROUPS | tags("table tr")
 _TABLE_PARTS = ROW_GROUPS | CELLS | tags("caption tr")
 _TABLE_SCOPE = tags("table template")
@@ -72,7 +71,7 @@ class Element:
 
 @dataclass(frozen=True)
 class Page:
-    """A page's tree, and the texts of its title and style elements wherever they stood."""
+    """A page's tree, and the texts of its own title and style elements, wherever they stood."""
 
     root: Element
     titles: list[str]
@@ -82,7 +81,7 @@ class Page:
 def parse(source: str) -> Page:
     """The tree of any text. Stray end tags are ignored and open elements end with the page."""
     builder = _TreeBuilder()
-    page = Page(builder.open[0], [], [])
+    page = Page(builder.root, [], [])
     for token in _tokens(source):
         if type(token) is str:
             builder.add_text(token)
@@ -90,8 +89,10 @@ def parse(source: str) -> Page:
             builder.end(*token)
         else:
             builder.start(token)
-            if token.tag in ("title", "style"):
-                (page.titles if token.tag == "title" else page.styles).append(token.text())
+            if token.tag == "title" and not builder.innermost(_FOREIGN | _INERT):
+                page.titles.append(token.text())
+            elif token.tag == "style" and not builder.innermost(_INERT):
+                page.styles.append(token.text())
     return page
 
 
@@ -134,6 +135,13 @@ class _TreeBuilder:
 
     def __init__(self):
         self.open = [Element("body")]
+        self.root = Element("html", children=[self.open[0]])
+        # The depths of the open elements by tag, which keep a search of the stack short.
+        self._depths: dict[str, list[int]] = defaultdict(list)
+
+    def innermost(self, among: frozenset[str] | set[str]) -> int:
+        """The depth of the innermost open element with a tag ``among`` these; 0 without one."""
+        return max([self._depths[tag][-1] for tag in among & self._depths.keys()], default=0)
 
     def add_text(self, text: str) -> None:
         if self.open[-1].tag not in _TABLE_FRAME or text.strip():
@@ -141,6 +149,10 @@ class _TreeBuilder:
 
     def start(self, element: Element) -> None:
         tag = element.tag
+        if tag in ("html", "body"):
+            outer = self.root if tag == "html" else self.open[0]
+            outer.attributes = element.attributes | outer.attributes
+            return
         if tag in _IMPLIED or (tag in _TABLE_PARTS and not self._enter_table(tag)):
             return
         if tag in _ENDS:
@@ -149,12 +161,10 @@ class _TreeBuilder:
             self._close(_PARAGRAPH, _SCOPE)
         if tag == "table":
             self._close({tag}, _SCOPE)
-        if len(self.open) > MAX_DEPTH and tag not in _TABLE_PARTS:
-            while len(self.open) > MAX_DEPTH or self.open[-1].tag in _TABLE_FRAME:
-                self.open.pop()
-        self._push(element)
         if tag in _VOID:
-            self.open.pop()
+            self._attach(element)
+        else:
+            self._push(element)
 
     def end(self, tag: str) -> None:
         if tag in _TABLE_PARTS or tag == "table":
@@ -170,17 +180,20 @@ class _TreeBuilder:
 
     def _find(self, wanted: frozenset[str] | set[str], shields: frozenset[str]) -> int:
         """The depth of the innermost open element that is ``wanted``; 0 if shielded or absent."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in wanted:
-                return depth
-            if self.open[depth].tag in shields:
-                break
-        return 0
+        depth = self.innermost(wanted)
+        return depth if depth and depth >= self.innermost(shields) else 0
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.open) > depth:
+            tag = self.open.pop().tag
+            self._depths[tag].pop()
+            if not self._depths[tag]:
+                del self._depths[tag]
 
     def _close(self, wanted: frozenset[str] | set[str], shields: frozenset[str]) -> bool:
         depth = self._find(wanted, shields)
         if depth:
-            del self.open[depth:]
+            self._close_from(depth)
         return depth > 0
 
     def _enter_table(self, tag: str) -> bool:
@@ -189,11 +202,11 @@ class _TreeBuilder:
         depth = self._find({"table"}, _TABLE_SCOPE)
         if not depth:
             return False
-        del self.open[depth + len(parents) :]
+        self._close_from(depth + len(parents))
         for level, parent in enumerate(parents[1:], depth + 1):
             fits = ROW_GROUPS if parent == "tbody" else {parent}
             if level >= len(self.open) or self.open[level].tag not in fits:
-                del self.open[level:]
+                self._close_from(level)
                 self._push(Element(parent))
         return True
 
@@ -202,11 +215,12 @@ class _TreeBuilder:
             self.open[-1].children.append(element)
         else:
             self._attach(element)
+        self._depths[element.tag].append(len(self.open))
         self.open.append(element)
 
     def _attach(self, node: Element | str) -> None:
         """Add to the current element. What stands in a table but in no cell goes before it."""
         if self.open[-1].tag in _TABLE_FRAME:
-            self.open[self._find({"table"}, frozenset()) - 1].children.insert(-1, node)
+            self.open[self.innermost({"table"}) - 1].children.insert(-1, node)
         else:
             self.open[-1].children.append(node)

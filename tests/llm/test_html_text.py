@@ -34,6 +34,21 @@ CASES = {
     "<table><tfoot><td>z<tbody><td>中文<td>1<thead><td>a<td>2": "a    | 2\n中文 | 1\nz",
     "<table>a<td>b<table><td>c<td>d</table><td>e</table>f": "a\n\nb     | e\n\nc | d\n\nf",
     "</div>a</span><td>b</p>c<b": "ab\n\nc",
+    "<style>.off{display:none}.on{display:block}</style><p class='on off'>a": "a",
+    "<style>div.ad{display:none}.ad{display:block}</style><div class=ad>x</div><b class=ad>a": "a",
+    "<style>b{display:none!important}#a{display:block}</style><b id=a style=display:block>x": "",
+    "<style>nav a,p>b,[data-off],a:hover,i+i{display:none}</style>"
+    "<nav><u><a>x</a></u></nav><p><a>a</a><b>x</b><i><b>b</b></i><i data-off>x": "ab",
+    "<style>p{display:block}</style><p hidden>a": "a",
+    "<body hidden>x": "",
+    "<style>.js .plain{display:none}</style><html class=js><body>a<p class=plain>x": "a",
+    "<ol reversed><li>a<li hidden>x<li>b</ol><ol><li>c<li value=7>d<li>e": (
+        "2. a\n1. b\n\n1. c\n7. d\n8. e"
+    ),
+    "<ul><li><ol><li><p>a<p>b</ol><li><li>c": "- 1. a\n\n     b\n- c",
+    f"<table><td>{'word ' * 13}<td>a<tr><td>b<td>c": (
+        f"{'word ' * 12}| a\nword\nb{' ' * 58} | c"
+    ),
 }
 TAGS = "a b br caption dd div dl h1 li ol p pre span table tbody td th thead tr ul".split()
 
@@ -43,6 +58,22 @@ def test_layout(source):
     assert render_page(source)[1] == CASES[source]
 
 
+@pytest.mark.parametrize("opening", ["<font>", "<div>", "<table><td>"])
+def test_visibility_and_numbers_hold_at_any_depth(opening):
+    inner = "<div style=display:none><b>x</b></div><ol><li>a<li>b</ol>"
+    assert render_page(opening * 10_000 + inner)[1] == "1. a\n2. b"
+
+
+@pytest.mark.parametrize("rows", [150, 0])
+def test_a_cell_reaches_down_any_number_of_rows(rows):
+    lines = render_page(f"<table><td rowspan={rows}>a{'<td>b<tr>' * 150}")[1].split("\n")
+    assert lines == ["a | b"] + ["  | b"] * 149
+
+
+def test_a_drawing_does_not_give_the_page_its_title():
+    assert render_page("<svg><title>icon</title></svg><title>Page</title>")[0] == "Page"
+
+
 def test_tag_soup_loses_no_text():
     rng = random.Random(0)
     for size in [40] * 500 + [5000] * 5:
@@ -53,7 +84,10 @@ def test_tag_soup_loses_no_text():
 
 @pytest.mark.parametrize(
     "piece",
-    ["<div>w", "<b>w", "<table><td>w", "<ul><li>w", "<a b='", "<!--", "<a ", "&#1", "<style>{"],
+    [
+        *("<div>w", "<b>w", "<table><td>w", "<ul><li>w", "<a b='", "<!--", "<a "),
+        *("&#1", "<style>{", "<b>w</i>", "<blockquote>w", "<table><td>w<td>w<br>"),
+    ],
 )
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
