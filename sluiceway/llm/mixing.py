@@ -1,28 +1,23 @@
-"""Interleaving sources at target weights, by proportionate-fair scheduling (Baruah et al., 1996).
+"""Interleaving sources at target weights.
 
-Each source is shuffled and cut into blocks. With the weight ``w``, block ``j`` is released at slot
-``floor(j / w)`` and due by ``ceil((j + 1) / w)``, and every slot takes the released block with the
-earliest deadline. After any number of slots, each source is less than one block from its share.
-
-Weights are whole quotas of a period, after which the schedule repeats. One period is worked out
-where the job is submitted; every block's slot follows from it by arithmetic, without a global sort.
+Each source is shuffled and cut into blocks, and the blocks take proportionate-fair turns. After any
+number of them, each source is less than one block from its exact share. Nothing is sorted globally.
 """
 
-import heapq
-import math
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from itertools import accumulate
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.folders import materialize
-from sluiceway.functions.sql import identifiers
+from sluiceway.functions.sql import constant, identifiers
+from sluiceway.llm.pfair import deadline, fair_turns, whole_quotas
 from sluiceway.operators.ordered import Ordering, even_ordering, running_sum, scan
 
-MAX_PERIOD = 100_000
+MAX_SOURCES = 100_000
+# A mix of more slots than this is joined to its turns by a shuffle.
+MAX_BROADCAST_SLOTS = 1_000_000
 
 _DOCS_PER_SPAN = 50_000
 _LEAST_SPAN_BITS = 10
@@ -61,95 +56,53 @@ def mix_sources(
     sizes = _source_sizes(docs, size)
     sources = sorted((source for source in sizes if weights.get(source, 0) > 0), key=repr)
     quotas = whole_quotas([weights[source] for source in sources])
-    turns, period = pfair_turns(quotas), max(sum(quotas), 1)
-
-    def slot_of(block: int, own: list[int]) -> int:
-        return block // len(own) * period + own[block % len(own)]
+    whole, last_blocks = sum(quotas), [(sizes[source][1] - 1) // block_size for source in sources]
+    due = max((deadline(last, quota, whole) for last, quota in zip(last_blocks, quotas)), default=0)
 
+    spark = docs.sparkSession
+    turns = fair_turns(spark, quotas, due if slots is None or not sources else slots)
     if slots is None:
-        last_blocks = ((sizes[source][1] - 1) // block_size for source in sources)
-        slots = max(map(slot_of, last_blocks, turns), default=-1) + 1
-    blocks = [slots // period * len(own) + sum(t < slots % period for t in own) for own in turns]
+        is_last = f"block = {constant(last_blocks, 'ARRAY<BIGINT>')}[source_no]"
+        (slots,) = turns.where(is_last).selectExpr("coalesce(max(slot) + 1, 0)").first()
+    turns = turns.where(f"slot < {slots}")
+    blocks = dict(turns.groupBy("source_no").count().collect())
+    numbers = range(len(sources))
     plan = pa.table(
         {
             "planned": pa.array(sources, pa.string()),
+            "source_no": pa.array(numbers, pa.int32()),
             "total": pa.array([sizes[source][1] for source in sources], pa.int64()),
-            "wanted": pa.array([count * block_size for count in blocks], pa.int64()),
-            "quota": pa.array(quotas, pa.int64()),
-            "first_turn": pa.array([0, *accumulate(quotas)][:-1], pa.int64()),
+            "wanted": pa.array([blocks.get(no, 0) * block_size for no in numbers], pa.int64()),
+            "target_share": pa.array([quota / whole for quota in quotas], pa.float64()),
         }
     )
-    offsets = pa.array([turn for own in turns for turn in own], pa.int64())
-    schedule = pa.table({"turn": pa.array(range(len(offsets)), pa.int64()), "offset": offsets})
 
-    spark = docs.sparkSession
     shuffled = _shuffled(docs, size, seed, sum(count for count, _ in sizes.values()))
     planned = shuffled.join(F.broadcast(spark.createDataFrame(plan)), F.expr("source <=> planned"))
+    strategy = "broadcast" if slots <= MAX_BROADCAST_SLOTS else "merge"
     return (
         planned.where("start < wanted")
         .selectExpr("*", "explode(sequence(0L, (wanted - start - 1) div total)) AS epoch")
         .selectExpr("*", f"(epoch * total + start) div {block_size} AS block")
-        .selectExpr("*", "first_turn + block % quota AS turn")
-        .join(F.broadcast(spark.createDataFrame(schedule)), "turn")
+        .join(turns.hint(strategy), ["source_no", "block"])
         .selectExpr(
-            f"block div quota * {period} + offset AS slot",
+            "slot",
             f"(epoch * total + start) % {block_size} AS place",
-            "source",
-            f"quota / {period} AS target_share",
-            "block",
-            "epoch",
-            "document",
+            *("source", "target_share", "block", "epoch", "document"),
         )
     )
 
 
-def whole_quotas(weights: Sequence[float]) -> list[int]:
-    """Positive integers in the proportions of ``weights``, that sum to ``MAX_PERIOD`` at most.
-
-    They are exact if such integers exist. Otherwise each source gets one slot, and the others are
-    shared by largest remainder.
-    """
-    exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact)
-    shares = [weight / total for weight in exact]
-    period = math.lcm(*(share.denominator for share in shares))
-    if period <= MAX_PERIOD:
-        return [int(share * period) for share in shares]
-    claims = [max(share * MAX_PERIOD - 1, 0) for share in shares]
-    scale = Fraction(MAX_PERIOD - len(shares)) / (sum(claims) or 1)
-    quotas = [1 + int(claim * scale) for claim in claims]
-    by_remainder = sorted(range(len(claims)), key=lambda no: -(claims[no] * scale % 1))
-    for no in by_remainder[: MAX_PERIOD - sum(quotas)]:
-        quotas[no] += 1
-    return quotas
-
-
-def pfair_turns(quotas: Sequence[int]) -> list[list[int]]:
-    """The slots of each source within one period. Equal deadlines go to the earlier source."""
-    period = sum(quotas)
-    turns: list[list[int]] = [[] for _ in quotas]
-    waiting, released = [(0, source) for source in range(len(quotas))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(turns[source]) + 1) * period // quotas[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        turns[source].append(slot)
-        heapq.heappush(waiting, (len(turns[source]) * period // quotas[source], source))
-    return turns
-
-
 def _units(size: str) -> str:
     return f"greatest(bigint({size}), 1L)"
 
 
 def _source_sizes(docs: DataFrame, size: str) -> dict[str | None, tuple[int, int]]:
-    """Each source's documents and total size. A period must have a slot for every source."""
+    """Each source's documents and total size. There may be no more than ``MAX_SOURCES``."""
     counted = docs.groupBy("source").agg(F.count("*"), F.expr(f"sum({_units(size)})"))
-    rows = counted.limit(MAX_PERIOD + 1).collect()
-    if len(rows) > MAX_PERIOD:
-        raise ValueError(f"cannot schedule more than {MAX_PERIOD} sources; group them first")
+    rows = counted.limit(MAX_SOURCES + 1).collect()
+    if len(rows) > MAX_SOURCES:
+        raise ValueError(f"cannot schedule more than {MAX_SOURCES} sources; group them first")
     return {source: (count, total) for source, count, total in rows}
 
 

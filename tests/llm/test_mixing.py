@@ -1,16 +1,15 @@
+import math
 from collections import Counter
+from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sluiceway.llm.mixing import (
-    MAX_PERIOD,
-    mix_sources,
-    pfair_turns,
-    tempered_weights,
-    whole_quotas,
-)
+from sluiceway.llm import mixing, pfair
+from sluiceway.llm.mixing import mix_sources, tempered_weights
+from sluiceway.llm.pfair import fair_turns, take_turns, whole_quotas
 from sluiceway.session import temporary_settings
 from tests.rows import frame, values
 from tests.test_scale import MANY_TASKS, largest_share
@@ -35,15 +34,38 @@ def assert_fair(order: list, shares: dict) -> None:
 @settings(database=None, deadline=None)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=12))
 def test_every_prefix_is_within_one_block(quotas):
-    owners = {slot: source for source, own in enumerate(pfair_turns(quotas)) for slot in own}
+    turns = take_turns(quotas, [0] * len(quotas), 2 * sum(quotas))
     shares = {source: quota / sum(quotas) for source, quota in enumerate(quotas)}
-    assert_fair([owners[slot] for slot in range(sum(quotas))] * 2, shares)
+    assert_fair([source for source, _ in turns], shares)
 
 
-def test_quotas():
+def test_quotas_are_exact():
     assert whole_quotas([0.5, 0.3, 0.2]) == [5, 3, 2]
-    assert whole_quotas([2**0.5, 1, 1e-12]) == [58_578, 41_421, 1]
-    assert sum(whole_quotas([number**0.5 for number in range(1, 999)])) == MAX_PERIOD
+    assert whole_quotas([2**0.5, 1, 1e-12]) == [14_142_135_623_730_951, 10**16, 10**4]
+
+
+def test_every_prefix_of_a_long_mix_is_within_one_block_of_the_shares_asked_for(spark):
+    weights = [2**0.5, 3**0.5, 7**0.5]
+    turns = fair_turns(spark, whole_quotas(weights), 2_000_000).toArrow().sort_by("slot")
+    assert (turns["slot"].to_numpy() == np.arange(2_000_000)).all()
+    for source, weight in enumerate(weights):
+        served = np.cumsum(turns["source_no"].to_numpy() == source)
+        assert np.abs(served - np.arange(1, 2_000_001) * weight / sum(weights)).max() < 1
+
+
+def test_stretches_that_guess_wrong_are_redone_to_the_plain_schedule(spark, monkeypatch):
+    monkeypatch.setattr(pfair, "STRETCH_SLOTS", 50)
+    monkeypatch.setattr(pfair, "RUN_IN_SLOTS", 0)
+    quotas = [401, 233, 150, 97, 89, 60, 33, 20, 7, 2]
+    shares, served, expected = [Fraction(q, sum(quotas)) for q in quotas], [0] * len(quotas), []
+    wrong_guesses = 0
+    for slot in range(1_500):
+        wrong_guesses += slot % 50 == 0 and pfair._likely_state(quotas, slot) != served
+        released = [no for no, share in enumerate(shares) if served[no] // share <= slot]
+        source = min(released, key=lambda no: math.ceil((served[no] + 1) / shares[no]))
+        expected.append((slot, source, served[source]))
+        served[source] += 1
+    assert wrong_guesses and values(fair_turns(spark, quotas, 1_500)) == expected
 
 
 def test_the_default_mix_uses_every_document_at_the_target_shares(docs):
@@ -57,7 +79,8 @@ def test_the_default_mix_uses_every_document_at_the_target_shares(docs):
         assert len(uses) == size and max(uses) - min(uses) <= 1
 
 
-def test_a_budget_in_tokens(docs):
+def test_a_budget_in_tokens(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_SLOTS", 0)
     weights = {"web": 1, "books": 3, "absent": 5}
     mixed = mix_sources(docs, weights, block_size=20, size="n_tokens", slots=40)
     sized = mixed.selectExpr("source", "coalesce(document.n_tokens, 1) AS n_tokens")
