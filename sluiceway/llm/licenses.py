@@ -2,8 +2,8 @@
 
 Every word gram of a document is joined to the places where a template has the same gram. A copy of
 the template puts all its hits on one diagonal: place in the document less place in the template.
-Added or missing words move the later hits to neighbouring diagonals, so those are merged. Spans
-with enough votes are then verified against the document's words.
+Added or missing words move the later hits to neighbouring diagonals, so those are merged. Around
+diagonals with enough votes, the span that is the fewest edits from the template is then found.
 """
 
 import re
@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.folders import materialize
 from sluiceway.functions.arrays import let
 from sluiceway.functions.sql import literal, literals, once
 from sluiceway.functions.text import ascii_lower_case
 from sluiceway.llm.corpus import join_by_id
 from sluiceway.llm.license_templates import TEMPLATES, Template
+from sluiceway.operators.keyed import lookup_join
 
 MAX_TEMPLATE_WORDS = 50_000
 
@@ -44,15 +46,18 @@ def scan_licenses(
     texts = docs.selectExpr("doc_id AS id", "coalesce(text, '') AS text").selectExpr(
         "xxhash64(id, text) AS doc_id", "id", "text"
     )
-    votes = _grams(texts, catalog.gram_sizes).join(
-        F.broadcast(catalog.grams(docs.sparkSession)), "gram"
+    known = F.broadcast(catalog.grams(docs.sparkSession))
+    hits = _grams(texts, catalog.gram_sizes).join(known, "gram", "left")
+    tallied = materialize(hits.where("template IS NOT NULL OR n_words IS NOT NULL"), "votes")
+
+    elected = _elected_runs(tallied.where("template IS NOT NULL"))
+    findings = let(_WORDS, "words", _verified("runs", "words", catalog.as_sql()))
+    verified = join_by_id(texts, elected, "inner", "48 + 40 * size(runs)").selectExpr(
+        "doc_id", f"{findings} AS licenses"
     )
-    spans = join_by_id(texts, _elected_spans(votes), "left", "48 + 40 * size(spans)")
-    findings = let(_WORDS, "words", _verified("spans", "words", catalog.as_sql()))
-    return spans.selectExpr(
-        "id AS doc_id",
-        f"bigint(regexp_count(text, {literal(_WORD)})) AS n_words",
-        f"if(spans IS NULL, array(), {findings}) AS licenses",
+    rows = tallied.where("n_words IS NOT NULL").select("doc_id", "id", "n_words")
+    return lookup_join(rows, verified.distinct(), ["doc_id"], "left").selectExpr(
+        "id AS doc_id", "n_words", "coalesce(licenses, array()) AS licenses"
     )
 
 
@@ -105,48 +110,69 @@ class _Catalog:
 
 
 def _grams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """The hash of every ``gram`` of each of the ``sizes``, at its ``position``."""
-    placed = texts.selectExpr("doc_id", f"{once(_WORDS)} AS words").selectExpr(
-        "doc_id", "words", "posexplode(words) AS (position, word)"
+    """The hash of every ``gram`` of each of the ``sizes``, at its ``position``.
+
+    One row of each text, even of one without words, also has its ``n_words``.
+    """
+    placed = texts.selectExpr("doc_id", "id", f"{once(_WORDS)} AS words").selectExpr(
+        "*", "posexplode_outer(words) AS (position, word)"
     )
     following = [f"get(words, position + {step})" for step in range(1, max(sizes))]
     hashes = (f"xxhash64({', '.join(['word', *following[: size - 1]])})" for size in sizes)
-    return placed.selectExpr("doc_id", "position", f"explode(array({', '.join(hashes)})) AS gram")
+    grams = placed.selectExpr("*", f"posexplode(array({', '.join(hashes)})) AS (size_no, gram)")
+    is_first = "coalesce(position, 0) + size_no = 0"
+    return grams.selectExpr(
+        "doc_id", "id", "position", "gram", f"if({is_first}, bigint(size(words)), NULL) AS n_words"
+    )
 
 
-def _elected_spans(votes: DataFrame) -> DataFrame:
-    """Each document's ``spans``: runs of neighbouring diagonals with their template's quorum."""
+def _elected_runs(votes: DataFrame) -> DataFrame:
+    """Each document's ``runs`` of neighbouring diagonals that have their template's quorum."""
     template = ["doc_id", "template", "edits", "quorum"]
-    diagonals = votes.groupBy(*template, F.expr("position - offset AS diagonal")).agg(
-        F.expr("count(*) AS votes"),
-        F.expr("min(position) AS start"),
-        F.expr("max(position + width) AS stop"),
-    )
+    diagonals = votes.groupBy(*template, F.expr("int(position - offset) AS diagonal")).count()
     along = "OVER (PARTITION BY doc_id, template ORDER BY diagonal)"
     runs = (
         diagonals.repartition("doc_id")
         .selectExpr("*", f"diagonal - lag(diagonal) {along} > edits AS apart")
         .selectExpr("*", f"count_if(apart) {along} AS run")
         .groupBy(*template, "run")
-        .agg(*map(F.expr, ["sum(votes) AS votes", "min(start) AS start", "max(stop) AS stop"]))
+        .agg(*map(F.expr, ["sum(count) AS votes", "min(diagonal) AS low", "max(diagonal) AS high"]))
     )
-    span = "struct(bigint(start) AS start, stop, int(template) AS template)"
     elected = runs.where("votes >= quorum").groupBy("doc_id")
-    return elected.agg(F.expr(f"sort_array(collect_list({span})) AS spans"))
-
+    return elected.agg(F.expr("collect_list(struct(low, high, int(template) AS template)) AS runs"))
 
-def _verified(spans: str, words: str, catalog: str) -> str:
-    """The ``spans`` whose words are within the allowed edits of their template's."""
 
-    def spelled(some_words: str) -> str:
-        # One character per word, by its first place in the template, for Spark's edit distance.
-        digits = f"transform({some_words}, w -> lpad(hex(array_position(entry.words, w)), 4, '0'))"
-        return f"decode(unhex(array_join({digits}, '')), 'UTF-16BE')"
+def _verified(runs: str, words: str, catalog: str) -> str:
+    """For each of the ``runs``, the nearest span, if it is within its template's edits.
 
-    found = f"slice({words}, int(span.start) + 1, int(span.stop - span.start))"
-    distance = f"levenshtein({spelled(found)}, {spelled('entry.words')})"
-    finding = """if(edits <= entry.edits, named_struct(
-        'start', span.start, 'stop', span.stop, 'template', span.template,
-        'label', entry.label, 'similarity', 1 - edits / size(entry.words)), NULL)"""
-    checked = let(f"{catalog}[span.template]", "entry", let(distance, "edits", finding))
-    return f"array_compact(transform({spans}, span -> {checked}))"
+    Every diagonal in reach holds how many of the template's words can be ``read`` on it with the
+    edits made so far, and from which ``start`` (Landau and Vishkin, 1989). Edits are added until
+    some diagonal has read them all. Of such spans, the one that ends first is taken.
+    """
+    diagonal, length = "(run.low - entry.edits + no)", "size(entry.words)"
+    agrees = f"get(entry.words, at) = get({words}, {diagonal} + at)"
+    along = f"""aggregate(sequence(best.read, {length}), best.read,
+        (read, at) -> if(read = at AND {agrees}, at + 1, read))"""
+    first_agrees = f"get(entry.words, best.read) = get({words}, {diagonal} + best.read)"
+    slid = f"named_struct('read', if({first_agrees}, {along}, best.read), 'start', best.start)"
+
+    def moved(source: str, step: int) -> str:
+        return f"named_struct('read', {source}.read + {step}, 'start', {source}.start)"
+
+    unedited = let(f"named_struct('read', 0, 'start', {diagonal})", "best", slid)
+    # One more edit replaces a word, leaves one of the template out, or passes one of the document.
+    moves = map(moved, ["own", "get(now.reach, no + 1)", "get(now.reach, no - 1)"], [1, 1, 0])
+    edited = let(f"greatest({', '.join(moves)})", "best", slid)
+    finding = f"""if(no < 0, NULL, named_struct(
+        'start', bigint(greatest(now.reach[no].start, 0)),
+        'stop', bigint(least({diagonal} + {length}, size({words}))),
+        'template', run.template, 'label', entry.label, 'similarity', 1 - now.edits / {length}))"""
+    nearest = f"""aggregate(
+        array_repeat(1, entry.edits),
+        named_struct('edits', 0, 'reach',
+            transform(sequence(0, run.high - run.low + 2 * entry.edits), no -> {unedited})),
+        (now, one) -> if(array_contains(now.reach.read, {length}), now, named_struct(
+            'edits', now.edits + one, 'reach', transform(now.reach, (own, no) -> {edited}))),
+        now -> {let(f"int(array_position(now.reach.read, {length})) - 1", "no", finding)})"""
+    checked = let(f"{catalog}[run.template]", "entry", nearest)
+    return f"sort_array(array_distinct(array_compact(transform({runs}, run -> {checked}))))"

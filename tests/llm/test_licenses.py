@@ -1,10 +1,11 @@
 import random
+import re
 
 import pytest
 
 from sluiceway.llm.license_templates import NOTICES, Template
 from sluiceway.llm.licenses import scan_licenses
-from tests.llm.corpora import by_id, numbered, prose
+from tests.llm.corpora import by_id, distance, edited, numbered, prose, words
 
 NOTICE = [f"w{number}" for number in range(40)]
 FINDINGS = "transform(licenses, found -> (found.start, found.stop, found.similarity))"
@@ -37,6 +38,24 @@ def test_diagonals_merge_across_edits_and_spans_are_verified(spark):
     ]
 
 
+def test_scores_and_spans_match_brute_force_at_every_number_of_edits(spark):
+    rng, cases = random.Random(1), []
+    for number, notice in enumerate(NOTICES):
+        own = re.findall("[a-z0-9]+", notice.text.lower())
+        for edits in [*range(len(own) // 4 + 4), *[len(own) // 4] * 10]:
+            copy = edited(rng, own, edits, [*own, *words(rng, 99)])
+            before, after = words(rng, edits % 3 * 9), words(rng, edits % 2 * 9)
+            cases.append((number, own, before + copy + after))
+    scanned = scan_licenses(numbered(spark, [" ".join(text) for *_, text in cases]), NOTICES)
+    for (number, own, text), found in zip(cases, by_id(scanned, "licenses")):
+        edits = distance(own, text, anywhere=True)
+        spans = [(one.similarity, one.start, one.stop) for one in found if one.template == number]
+        assert bool(spans) == (edits <= len(own) // 4)
+        if spans:
+            similarity, start, stop = max(spans)
+            assert similarity == 1 - edits / len(own) and distance(own, text[start:stop]) == edits
+
+
 def test_exact_templates_are_found_at_overlapping_places(spark):
     templates = [Template("a", "Ho, ho"), Template("b", "ho")]
     scanned = scan_licenses(numbered(spark, ["ho ho ho"]), templates)
