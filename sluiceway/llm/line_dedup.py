@@ -10,6 +10,7 @@ and no pair of lines is ever a row.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,24 +30,38 @@ _HAS_CONTENT = r"line RLIKE r'[^ \t-\r]'"
 _COUNTED = " eatinosrhlduc"
 
 
+class _Budget(NamedTuple):
+    most: int
+    chars_per_edit: int
+
+    def of(self, chars: str) -> str:
+        """The edits that a line of ``chars`` code points allows."""
+        return f"least({self.most}, {chars} div {self.chars_per_edit})"
+
+
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_chars: int = 32, block_lines: int = BLOCK_LINES
+    docs: DataFrame,
+    max_edits: int = 2,
+    chars_per_edit: int = 16,
+    block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
     """Each row as the struct ``document``, with its ``text`` less the repeated lines.
 
     Lines end at a line feed and are ordered by ``doc_id`` and place. A line goes if an earlier one,
-    in any document and whether or not it stays itself, is equal to it, or if both have at least
-    ``min_chars`` code points and are at most ``max_edits`` edits apart. ``n_lines`` counts the
-    lines with more than white space, which alone can go, and ``n_removed`` those that went.
+    in any document and whether or not it stays itself, is equal to it or nearly so. They may be one
+    edit apart for every ``chars_per_edit`` code points of the shorter, up to ``max_edits``.
+    ``n_lines`` counts the lines with more than white space, which alone can go, and ``n_removed``
+    those that went.
 
     A null text stays null, and a row without a ``doc_id`` stays whole. Rows that share a ``doc_id``
     keep the same line numbers, so a repeated row does not erase itself.
     """
-    if min_chars < max(_LENGTH_CLASS, 2 * (max_edits + 1)):
-        raise ValueError(f"lines of {min_chars} characters are too short for their segments")
+    if chars_per_edit < 1:
+        raise ValueError("an edit needs at least one character")
+    budget = _Budget(max_edits, chars_per_edit)
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    distinct = materialize(_distinct_lines(texts, max_edits, min_chars), "distinct-lines")
-    near = _near_repeats(texts, distinct, max_edits, block_lines)
+    distinct = materialize(_distinct_lines(texts, budget), "distinct-lines")
+    near = _near_repeats(texts, distinct, budget, block_lines)
     kept = _by_document(distinct.select("place").join(near, "place", "left_anti"))
 
     rows = docs.select("doc_id", F.struct(*map(identifier, docs.columns)).alias("document"))
@@ -70,43 +85,51 @@ def remove_repeated_lines(
     )
 
 
-def _distinct_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _distinct_lines(texts: DataFrame, budget: _Budget) -> DataFrame:
     """The first ``place`` of each line, its index ``segments`` and its further ``probes``.
 
     Lengths are rounded down to classes, and the class alone fixes the segments. A line thus probes
-    one or two classes instead of ``2 * max_edits + 1`` lengths.
+    one or two classes instead of every length in reach. Short lengths are classes of their own.
     """
     lines = (
         texts.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)")
         .where(_HAS_CONTENT)
         .selectExpr("struct(doc_id, line_no) AS place", "line", "length(line) AS chars")
     )
-    own = f"(chars - chars % {_LENGTH_CLASS})"
-    unshifted = [(segment, 0) for segment in range(max_edits + 1)]
-    shifted = [
-        (segment, sign * shift)
-        for segment in range(max_edits + 1)
-        for shift in range(1, min(segment, max_edits - segment) + 1)
-        for sign in (-1, 1)
-    ]
-    probes = [_keys(own, shifted, max_edits)]
-    for gap in range(_LENGTH_CLASS, max_edits + _LENGTH_CLASS, _LENGTH_CLASS):
-        for other in (f"({own} - {gap})", f"({own} + {gap})"):
-            in_reach = f"""{other} <= chars + {max_edits}
-                AND {other} + {_LENGTH_CLASS} > greatest(chars - {max_edits}, {min_chars})"""
-            keys = _keys(other, unshifted + shifted, max_edits)
-            probes.append(f"if({in_reach}, {keys}, array())")
+    own = _length_class("chars")
+    reach = f"sequence(chars - int({budget.of('chars')}), chars + int({budget.of('chars')}))"
+    others = f"array_remove(array_distinct(transform({reach}, n -> {_length_class('n')})), {own})"
+    across = f"transform({others}, other -> {_class_keys('other', budget, True, True)})"
     keyed = lines.selectExpr(
         "xxhash64(line) AS digest",
         "xxhash64(chars, line) AS second_digest",
         "place",
-        f"if(chars >= {min_chars}, {_keys(own, unshifted, max_edits)}, NULL) AS segments",
-        f"if(chars >= {min_chars}, concat({', '.join(probes)}), NULL) AS probes",
+        f"{_class_keys(own, budget, True, False)} AS segments",
+        f"concat({_class_keys(own, budget, False, True)}, flatten({across})) AS probes",
     )
     firsts = first_by_key(keyed, ["digest", "second_digest"], ["place"])
     return firsts.select("place", "segments", "probes")
 
 
+def _length_class(chars: str) -> str:
+    return f"if({chars} < {_LENGTH_CLASS}, {chars}, {chars} - {chars} % {_LENGTH_CLASS})"
+
+
+def _class_keys(length_class: str, budget: _Budget, in_place: bool, shifted: bool) -> str:
+    """The ``_keys`` for the edits of a class's longest lines: in place, shifted or both."""
+    cases = ["WHEN 0 THEN CAST(array() AS ARRAY<BIGINT>)"]
+    for edits in range(1, budget.most + 1):
+        cuts = [
+            (segment, shift)
+            for segment in range(edits + 1)
+            for shift in range(-min(segment, edits - segment), min(segment, edits - segment) + 1)
+            if (shifted if shift else in_place)
+        ]
+        cases.append(f"WHEN {edits} THEN {_keys(length_class, cuts, edits)}")
+    longest = f"({length_class} + if({length_class} < {_LENGTH_CLASS}, 0, {_LENGTH_CLASS - 1}))"
+    return f"CASE {budget.of(longest)} {' '.join(cases)} END"
+
+
 def _keys(length_class: str, cuts: list[tuple[int, int]], max_edits: int) -> str:
     """The hashes of a line's substrings at ``cuts``, each a segment of the class and a shift.
 
@@ -124,13 +147,13 @@ def _keys(length_class: str, cuts: list[tuple[int, int]], max_edits: int) -> str
 
 
 def _near_repeats(
-    texts: DataFrame, distinct: DataFrame, max_edits: int, block_lines: int
+    texts: DataFrame, distinct: DataFrame, budget: _Budget, block_lines: int
 ) -> DataFrame:
-    """The ``place`` of every distinct line with an earlier line within ``max_edits``.
+    """The ``place`` of every distinct line with an earlier line within the ``budget``.
 
     A bucket of more than ``block_lines`` is first divided by a second key. If it is still that
-    large, it is split into blocks. Lines try the first block, and those still without a neighbour
-    ever more of the others, until none is left.
+    large, it is split into blocks. A line tries the block of its hash, and while it is without a
+    neighbour ever more of the others, until none is left.
     """
     entries = distinct.selectExpr(
         "place", "size(segments) AS own", "posexplode(concat(segments, probes)) AS (no, key)"
@@ -139,18 +162,21 @@ def _near_repeats(
     involved = hits.selectExpr("explode(array(place, earliest)) AS place")
     lines = materialize(_lines_at(texts, involved), "compared-lines")
     if not hits.where("blocks > 1").isEmpty():
-        divided = _hits(_divided(hits.where("blocks > 1"), lines, max_edits), block_lines)
+        divided = _hits(_divided(hits.where("blocks > 1"), lines, budget.most), block_lines)
         hits = hits.where("blocks = 1").unionByName(materialize(divided, "divided-hits"))
     members = hits.where("indexed").selectExpr(
         "key", "pmod(xxhash64(place), blocks) AS block", "place"
     )
-    members = members.union(hits.selectExpr("key", "0L AS block", "earliest AS place").distinct())
+    buckets = hits.select("key", "blocks", "earliest").distinct()
+    every_block = "explode(sequence(0, blocks - 1))"
+    members = members.union(buckets.selectExpr("key", every_block, "earliest"))
 
     found, low, high = [], 0, 1
     while True:
-        blocks = f"explode(sequence({low}L, least({high}L, blocks) - 1)) AS block"
-        probes = hits.selectExpr("key", blocks, "place")
-        found.append(materialize(_verified(probes, members, lines, max_edits), "near-lines"))
+        turns = f"sequence({low}L, least({high}L, blocks) - 1)"
+        blocks = f"transform({turns}, turn -> (pmod(xxhash64(place), blocks) + turn) % blocks)"
+        probes = hits.selectExpr("key", f"explode({blocks}) AS block", "place")
+        found.append(materialize(_verified(probes, members, lines, budget), "near-lines"))
         hits = hits.where(f"blocks > {high}").join(found[-1], "place", "left_anti")
         if hits.isEmpty():
             return reduce(DataFrame.union, found)
@@ -205,17 +231,20 @@ def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _verified(probes: DataFrame, members: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the ``probes`` that have an earlier line within ``max_edits`` in their block.
+def _verified(
+    probes: DataFrame, members: DataFrame, lines: DataFrame, budget: _Budget
+) -> DataFrame:
+    """The places of the ``probes`` that have an earlier line within the budget in their block.
 
     Lengths and character counts rule out most of them, so only the others get their texts.
     """
     gaps = [f"(counts[{no}] - other_counts[{no}])" for no in range(len(_COUNTED))]
     gaps += ["chars - other_chars", f"chars - other_chars - {' - '.join(gaps)}"]
+    allowed = budget.of("least(chars, other_chars)")
     # An edit moves two of these by one: a count and the length, or two counts.
     plausible = F.expr(f"""key = other_key AND block = other_block AND other_place < place
-        AND {" + ".join(f"abs({gap})" for gap in gaps)} <= {2 * max_edits}""")
-    close = F.expr(f"{edit_distance('line', 'other_line', max_edits)} <= {max_edits}")
+        AND {" + ".join(f"abs({gap})" for gap in gaps)} <= 2 * {allowed}""")
+    close = F.expr(f"{edit_distance('line', 'other_line', budget.most)} <= {allowed}")
 
     def other(rows: DataFrame) -> DataFrame:
         return rows.toDF(*(f"other_{name}" for name in rows.columns))

@@ -26,11 +26,11 @@ def test_edit_distance_matches_the_full_table(spark, limit):
         assert found == min(distance(one, other), limit + 1), (one, other)
 
 
-def without_repeats(texts: list[str], max_edits: int, min_chars: int) -> list[str]:
+def without_repeats(texts: list[str], max_edits: int, chars_per_edit: int) -> list[str]:
     def near(one: str, other: str) -> bool:
         shorter, longer = sorted([len(one), len(other)])
-        comparable = shorter >= min_chars and longer - shorter <= max_edits
-        return one == other or (comparable and distance(one, other) <= max_edits)
+        allowed = min(max_edits, shorter // chars_per_edit)
+        return longer - shorter <= allowed and distance(one, other) <= allowed
 
     seen, cleaned = [], []
     for text in texts:
@@ -43,15 +43,17 @@ def without_repeats(texts: list[str], max_edits: int, min_chars: int) -> list[st
     return cleaned
 
 
-@pytest.mark.parametrize("max_edits, block_lines", [(0, 2000), (1, 2000), (2, 1), (3, 2000)])
-def test_matches_brute_force(spark, monkeypatch, max_edits, block_lines):
+@pytest.mark.parametrize(
+    "max_edits, per_edit, block_lines", [(0, 16, 2000), (1, 32, 2000), (2, 16, 1), (3, 3, 2000)]
+)
+def test_matches_brute_force(spark, monkeypatch, max_edits, per_edit, block_lines):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
     rng = random.Random(max_edits)
-    originals = [rng.choices(ALPHABET, k=size) for size in (0, 3, 31, 32, 33, 47, 48, 49, 64)]
+    originals = [rng.choices(ALPHABET, k=n) for n in (0, 3, 8, 16, 31, 32, 33, 47, 48, 49, 64)]
     lines = [variant(rng, rng.choice(originals), 5) for _ in range(360)]
     texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
-    cleaned = remove_repeated_lines(numbered(spark, texts), max_edits, 32, block_lines)
-    assert by_id(cleaned, "text") == without_repeats(texts, max_edits, 32)
+    cleaned = remove_repeated_lines(numbered(spark, texts), max_edits, per_edit, block_lines)
+    assert by_id(cleaned, "text") == without_repeats(texts, max_edits, per_edit)
 
 
 def test_a_footer_goes_despite_its_counter(spark):
@@ -62,3 +64,9 @@ def test_a_footer_goes_despite_its_counter(spark):
         (3, 2, "Yes!\n"),
         (1, 0, texts[2]),
     ]
+
+
+def test_very_long_lines_are_compared_whole(spark):
+    line = "".join(random.Random(0).choices(ALPHABET, k=100_000))
+    texts = [line, f"x{line[1:-1]}x", f"{line[:40_000]}xxx{line[40_000:]}"]
+    assert by_id(remove_repeated_lines(numbered(spark, texts)), "n_removed") == [0, 1, 0]
