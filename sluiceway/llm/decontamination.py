@@ -39,8 +39,10 @@ class LeakRule:
 
     A document leaks a passage if it holds it with at most ``edit_rate`` word edits per word. The
     passages are the items of ``min_item_words`` or more, and their lines of ``min_line_words`` or
-    more, such as a question without its answer. Anything shorter occurs in clean text too. Exact
-    copies are always found, and those with the most edits allowed with the probability ``recall``.
+    more, such as a question without its answer. Exact copies are always found, and those with the
+    most edits allowed with the probability ``recall``.
+
+    Shorter items occur in clean text too. They are searched for as well, but are reported apart.
     """
 
     edit_rate: float = 0.15
@@ -50,10 +52,10 @@ class LeakRule:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """Each row's ``doc_id`` and its ``leaks`` of the ``benchmark`` (item_id, text).
+    """Each row's ``doc_id``, ``leaks`` and ``short_matches`` of ``benchmark`` (item_id, text).
 
     A leak is an ``item_id`` with the ``start``, ``stop`` and ``edits`` of its longest passage's
-    best occurrence, in words from 0. A null text leaks nothing, and a null or too short item is
+    best occurrence, in words from 0. A null text leaks nothing, and an item without words is
     never found. Items that share an ``item_id``, even a null one, count as one. Every row is judged
     alone, whatever its ``doc_id``.
     """
@@ -64,8 +66,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     unsearched = docs.selectExpr("doc_id", "text", f"CAST(array() AS {_LEAKS}) AS leaks")
     best = "filter(leaks, (leak, no) -> no = 0 OR NOT leak.item_id <=> get(leaks, no - 1).item_id)"
     shown = ", ".join(f"leak.{name} AS {name}" for name in ("item_id", "start", "stop", "edits"))
+    kinds = {"leaks": "<=", "short_matches": ">"}
     return _by_shard(unsearched, benchmark, rule, add).selectExpr(
-        "doc_id", f"transform({best}, leak -> struct({shown})) AS leaks"
+        "doc_id",
+        *(
+            f"""transform(filter({best}, leak -> leak.rank {compared} -{rule.min_item_words}),
+                leak -> struct({shown})) AS {name}"""
+            for name, compared in kinds.items()
+        ),
     )
 
 
@@ -73,7 +81,12 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The rows of ``docs`` without a leak; see ``find_leaks``."""
-    return _by_shard(docs, benchmark, rule, lambda rows, found: rows.where(F.size(found) == 0))
+
+    def drop(rows: DataFrame, found: Column) -> DataFrame:
+        longest = -F.coalesce(F.array_min(found["rank"]), F.lit(0))
+        return rows.where(longest < max(rule.min_item_words, 1))
+
+    return _by_shard(docs, benchmark, rule, drop)
 
 
 def _by_shard(
@@ -226,9 +239,9 @@ class _Matcher:
 
 
 def _passages(item: str, rule: LeakRule) -> Iterator[np.ndarray]:
-    """The word hashes of an item and of its lines, as far as they are long enough."""
+    """The word hashes of an item and of those of its lines that are long enough."""
     words = W.plain_words(pa.array([item, *item.split("\n")]))
     hashes = words.hashes()
     for number, (start, stop) in enumerate(pairwise(words.bounds)):
-        if stop - start >= max(rule.min_line_words if number else rule.min_item_words, 1):
+        if stop - start >= (max(rule.min_line_words, 1) if number else 1):
             yield hashes[start:stop]

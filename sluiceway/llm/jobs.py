@@ -89,7 +89,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity ``score``, and whether its label was ``held_out`` of training."""
     scored = score_toxicity(read_corpus(spark, data_dir), toxicity_model(spark, data_dir))
     return scored.selectExpr(
-        "doc_id", f"{TOXICITY_HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}) AS predicted"
+        "doc_id",
+        f"{TOXICITY_HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {THRESHOLD}) AS predicted",
     )
 
 
@@ -99,7 +102,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is ``contaminated``, by which benchmark items and how closely."""
+    """Whether each document is ``contaminated``, by which benchmark items and how closely.
+
+    Items of under five words contaminate nothing, but are listed in ``short_item_ids``.
+    """
     found = find_leaks(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
     return found.selectExpr(
         "doc_id",
@@ -107,6 +113,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(leaks)) AS n_items",
         "array_join(CAST(leaks.item_id AS ARRAY<STRING>), ',') AS item_ids",
         "array_min(leaks.edits) AS min_edits",
+        "array_join(CAST(short_matches.item_id AS ARRAY<STRING>), ',') AS short_item_ids",
     )
 
 

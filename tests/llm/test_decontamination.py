@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sluiceway.llm import decontamination
-from sluiceway.llm.decontamination import best_occurrence, find_leaks
+from sluiceway.llm.decontamination import best_occurrence, drop_contaminated, find_leaks
 from tests.llm.corpora import by_id, distance, edited, numbered, prose, words
 from tests.rows import frame
 
@@ -58,6 +58,14 @@ def test_formatting_is_ignored_and_a_long_line_leaks_alone(spark):
     ]
 
 
+def test_short_items_are_matched_exactly_and_reported_apart(spark):
+    benchmark = frame(spark, ITEMS, [(1, "ba be bi bo"), (2, "Ku?"), (3, "da de di do du")])
+    docs = numbered(spark, ["Ba be, bi bo", "ba be bi bu", "la ku", "ku da de di do du", ""])
+    found = by_id(find_leaks(docs, benchmark), "(leaks.item_id, short_matches.item_id)")
+    assert found == [([], [1]), ([], []), ([], [2]), ([3], [2]), ([], [])]
+    assert by_id(drop_contaminated(docs, benchmark), "doc_id") == [0, 1, 2, 4]
+
+
 def test_a_very_long_item_is_found_as_a_whole(spark):
     rng = random.Random(2)
     item = words(rng, 5_000)
