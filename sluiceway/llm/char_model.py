@@ -43,6 +43,22 @@ class CharModel:
             chance = (followed + _PRIOR_WEIGHT * chance) / (seen + _PRIOR_WEIGHT)
         return -math.log(chance)
 
+    def word_costs(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each of ``words``, the sum and the greatest cost of its characters and its end."""
+        codes, lengths = _bounded_codes(words)
+        firsts, places = W.bounds_of(lengths)[:-1], W.ranges(np.zeros_like(lengths), lengths)
+        slots, chances = np.full(len(codes), _slot("")), np.full(len(codes), 1 / _ALPHABET)
+        seen = self.counts[slots]
+        for size in range(ORDER):
+            slots = (slots * _BASE + codes) % _SLOTS
+            followed = self.counts[slots]
+            weighed = np.minimum(followed, seen) + _PRIOR_WEIGHT * chances
+            np.copyto(chances, weighed / (seen + _PRIOR_WEIGHT), where=places >= size)
+            slots, seen = np.roll(slots, 1), np.roll(followed, 1)
+        costs = -np.log(chances)
+        costs[firsts] = 0
+        return np.add.reduceat(costs, firsts), np.maximum.reduceat(costs, firsts)
+
 
 def train_char_model(docs: DataFrame) -> CharModel:
     """The model of every lower-cased word in ``docs``. Without words, all characters are alike."""
@@ -60,15 +76,20 @@ def _slot(gram: str) -> int:
     return slot
 
 
+def _bounded_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all ``words``, each between two boundaries, and how many each has."""
+    bounded = pc.binary_join_element_wise(BOUNDARY, words, BOUNDARY, "")
+    codes = np.frombuffer(W.text_bytes(bounded)[0].decode().encode("utf-32-le"), np.uint32)
+    return codes, pc.utf8_length(bounded).to_numpy()
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's gram counts. Each distinct word of a slice is read once, with its frequency."""
     counts = np.zeros(_SLOTS)
     for batch in batches:
         for part in slices(batch["text"], _COUNTING_SLICE_BYTES):
             words, uses = pc.value_counts(W.plain_words(batch["text"][part]).strings()).flatten()
-            bounded = pc.binary_join_element_wise(BOUNDARY, words, BOUNDARY, "")
-            codes = np.frombuffer(W.text_bytes(bounded)[0].decode().encode("utf-32-le"), np.uint32)
-            lengths = pc.utf8_length(bounded).to_numpy()
+            codes, lengths = _bounded_codes(words)
             weights = np.repeat(uses.to_numpy().astype(float), lengths)
             room = W.ranges(lengths, lengths, step=-1)
             # A word's closing boundary is followed by nothing, and starts no gram.

@@ -3,15 +3,21 @@
 The channel replaces letters with look-alikes (``1d10t``), spaces them out (``i d i o t``) and
 repeats them (``idiooot``). Every character of a disguised stretch thus has a few readings, which
 form a lattice. Viterbi decoding finds the path with the least sum of the channel's cost and the
-character model's. All other text has a single reading and is only lower-cased.
+character model's.
+
+A stretch is decoded if it shows such signs, or if the model finds a word unlikely as it stands and
+far likelier with its doubled letters single or joined to a neighbour (``idioot``, ``id iot``). All
+other text is only lower-cased.
 """
 
 import re
 from functools import cached_property, lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from sluiceway.llm import words as W
 from sluiceway.llm.char_model import BOUNDARY, ORDER, CharModel
 
 # The letters that each sign stands for in leetspeak.
@@ -38,10 +44,17 @@ _SIGN_KEPT_COST = 4.0
 _SPACING_COST = 0.5
 _REPETITION_COST = 0.7
 
+# A word is unlikely if a character costs this much, and suspect if another reading saves this much.
+_UNLIKELY_COST = 5.0
+_LEAST_SAVING = 5.0
+
 _MARK = "\x01"
 _REMEMBERED = 2**17
 # Beyond the model's reach, further repeats of a character add no new reading.
 _LONG_RUN = re.compile(rf"((.)\2{{{2 * ORDER}}})\2++")
+_DOUBLED = re.compile(r"(.)\1")
+_NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
+_ONLY_LETTERS = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
 
 def _disguise_pattern() -> str:
@@ -50,7 +63,7 @@ def _disguise_pattern() -> str:
     sign, separator = f"[{re.escape(''.join(LOOK_ALIKES))}]", f"[{re.escape(SEPARATORS)}]"
     glyph = letter[:-1] + sign[1:]
     edge = f"(?:^|$|[^{glyph[1:]})"
-    spaced = f"{edge}{glyph}(?:(?: |{separator}){glyph}){{2,}}!*{edge}"
+    spaced = f"{edge}{glyph}(?:(?: +|{separator}){glyph}){{2,}}!*{edge}"
     lower = (char for char in map(chr, range(0x460)) if char.islower())
     thrice = "|".join(char * 3 for char in lower)
     telltale = f"{letter}{sign}|{sign}{letter}|{letter}{separator}{letter}|{thrice}"
@@ -72,6 +85,9 @@ class Restorer:
         """The texts, lower-cased and with every disguised stretch replaced by its best reading."""
         lowered = pc.replace_substring(pc.utf8_lower(texts), _MARK, BOUNDARY)
         marked = pc.replace_substring_regex(lowered, self._disguised, rf"{_MARK}\0{_MARK}")
+        return self._decode_marked(self._mark_suspects(self._decode_marked(marked)))
+
+    def _decode_marked(self, marked: pa.Array) -> pa.Array:
         decode = lru_cache(_REMEMBERED)(self.decode)
         restored = []
         for text in marked.to_pylist():
@@ -80,6 +96,40 @@ class Restorer:
             restored.append("".join(pieces))
         return pa.array(restored, pa.string())
 
+    def _mark_suspects(self, texts: pa.Array) -> pa.Array:
+        """The texts with marks around each suspect word and any neighbour that it belongs to."""
+        words = W.split_words(texts, _ONLY_LETTERS)
+        data, offsets = W.text_bytes(texts)
+        # Splitting puts a space after each text, which these places leave out.
+        owners, original = words.owners(), np.frombuffer(data, np.uint8)
+        starts, ends = words.starts - owners, words.ends - owners
+        spelled = words.strings()
+        encoded = pc.dictionary_encode(spelled)
+        totals, highest = self._model.word_costs(encoded.dictionary)
+        costs = totals[encoded.indices.to_numpy()]
+        is_unlikely = (highest > _UNLIKELY_COST)[encoded.indices.to_numpy()]
+
+        unlikely = np.flatnonzero(is_unlikely)
+        single = [_DOUBLED.sub(r"\1", word) for word in spelled.take(unlikely).to_pylist()]
+        saved = costs[unlikely] - self._model.word_costs(pa.array(single, pa.string()))[0]
+        suspect = np.zeros(len(words), bool)
+        suspect[unlikely[saved > _LEAST_SAVING]] = True
+
+        left = np.flatnonzero((is_unlikely[:-1] | is_unlikely[1:]) & (owners[:-1] == owners[1:]))
+        gaps = starts[left + 1] - ends[left]
+        others = original[W.ranges(ends[left], gaps)] != ord(BOUNDARY)
+        left = left[W.totals(others, W.bounds_of(gaps)) == 0]
+        joined = pc.binary_join_element_wise(spelled.take(left), spelled.take(left + 1), "")
+        saved = costs[left] + costs[left + 1] - self._model.word_costs(joined)[0]
+        goes_on = np.zeros(len(words), bool)
+        goes_on[left[saved > _LEAST_SAVING]] = True
+
+        continues = np.roll(goes_on, 1)
+        suspect |= goes_on | continues
+        firsts, lasts = suspect & ~continues, suspect & ~goes_on
+        marked = np.insert(original, np.r_[starts[firsts], ends[lasts]], ord(_MARK))
+        return W.cut(marked.tobytes(), offsets + 2 * W.bounds_of(W.totals(firsts, words.bounds)))
+
     def decode(self, stretch: str) -> str:
         """The cheapest reading of a lower-cased ``stretch`` between two word boundaries."""
         # A state is the model's context. Its best path is a linked list of the characters read.
@@ -115,8 +165,8 @@ def readings(previous: str, char: str) -> list[tuple[str, float]]:
     """What ``char`` may stand for after ``previous``, each with the channel's cost."""
     found = [(char, _SIGN_KEPT_COST if char in LOOK_ALIKES and char != "!" else 0.0)]
     found += [(letter, _LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(char, "")]
-    if char in SEPARATORS + BOUNDARY and previous != BOUNDARY:
+    if char == BOUNDARY or (char in SEPARATORS and previous != BOUNDARY):
         found.append(("", _SPACING_COST))
-    elif char == previous != BOUNDARY:
+    elif char == previous:
         found.append(("", _REPETITION_COST))
     return found

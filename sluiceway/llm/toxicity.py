@@ -61,14 +61,14 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_cues: int = 4_096
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000
 ) -> ToxicityModel:
     """Learn characters from all ``docs``, and cues from those with ``labels`` (doc_id, toxic).
 
     The classifier is fitted on at most ``max_examples`` labelled documents, chosen by the hash of
-    their id, and has at most ``max_cues`` weights. Null labels are ignored, a document that is
-    labelled twice is toxic if either label says so, and equal texts count once. Without toxic
-    examples, no text reaches the ``THRESHOLD``.
+    their id, and has a weight for every cue that they bear out. Null labels are ignored, a document
+    that is labelled twice is toxic if either label says so, and equal texts count once. Without
+    toxic examples, no text reaches the ``THRESHOLD``.
     """
     texts = docs.select("doc_id", "text")
     characters = train_char_model(texts)
@@ -84,7 +84,7 @@ def train_toxicity_model(
     restored = over_texts(Restorer(characters).restore, "STRING", "text").alias("text")
     examples = materialize(distinct.select(restored, "toxic"), "toxicity-examples")
 
-    cues = _choose_cues(examples, max_cues)
+    cues = _choose_cues(examples)
     inputs = over_texts(partial(_inputs, cues), _INPUTS, "text").alias("inputs")
     design = examples.select(inputs, "toxic", F.xxhash64("text").alias("draw"))
     ordered = design.orderBy("draw", "toxic").limit(max_examples).toArrow()
@@ -131,7 +131,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 )
 
 
-def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
+def _choose_cues(examples: DataFrame) -> np.ndarray:
     """The features whose odds ratio is high even two standard errors below its estimate."""
     counted = examples.mapInArrow(
         _count_features, "feature BIGINT, whole BOOLEAN, toxic BIGINT, clean BIGINT"
@@ -143,8 +143,7 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
     evidence = f"""ln((toxic + 0.5D) / (clean + 0.5D)) - ({prior}D)
         - 2 * sqrt(1 / (toxic + 0.5D) + 1 / (clean + 0.5D))"""
     telling = counts.where(f"toxic > 1 AND {evidence} > ln({_LEAST_ODDS_RATIO})")
-    best = telling.orderBy(F.expr(evidence).desc(), "feature").limit(max_cues)
-    return np.unique(best.select("feature").toArrow()["feature"].to_numpy())
+    return np.unique(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _inputs(cues: np.ndarray, texts: pa.Array) -> pa.Array:

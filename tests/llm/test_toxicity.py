@@ -23,6 +23,10 @@ DISGUISES = {
     "dooooolt": "dolt",
     "n 1 t w ! 7": "nitwit",
     "d000lt": "dolt",
+    "ba niitwit": "ba nitwit",
+    "d  o  l  t": "dolt",
+    "Ba, simp leton. Ba": "ba, simpleton. ba",
+    "block  head": "blockhead",
 }
 
 
@@ -39,6 +43,14 @@ def test_the_character_model_is_a_distribution(model):
         assert sum(math.exp(-cost) for cost in costs) == pytest.approx(1, abs=0.02)
 
 
+def test_words_cost_the_same_together_as_character_by_character(model):
+    some = ["dolt", "é", "zzz中", "blockheads"]
+    for word, total, highest in zip(some, *model.characters.word_costs(pa.array(some))):
+        steps = enumerate(f"{word} ", 1)
+        costs = [model.characters.cost(f" {word}"[:at][-4:], char) for at, char in steps]
+        assert (total, highest) == pytest.approx((sum(costs), max(costs)))
+
+
 def test_disguises_are_undone(spark, model):
     restored = numbered(spark, list(DISGUISES)).withColumn("text", model.restored())
     assert by_id(restored, "text") == list(DISGUISES.values())
