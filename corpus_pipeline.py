@@ -1,13 +1,15 @@
 """From a raw corpus to a training order: five stages, each stored before the next reads it.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables. All
-but the last return the columns of ``documents``, and drop any others. An empty table stays empty.
+but the last return the columns of ``documents``, and drop any others. An empty table stays empty,
+and texts are judged whole, however long they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluiceway.folders import materialize
-from sluiceway.llm.corpus import read_corpus
+from sluiceway.llm.corpus import join_by_id, read_corpus
 from sluiceway.llm.decontamination import drop_contaminated
 from sluiceway.llm.jobs import toxicity_model
 from sluiceway.llm.line_dedup import remove_repeated_lines
@@ -19,14 +21,18 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the corpus's toxicity model rejects. Null and empty texts stay."""
+    """Drop the rows that the corpus's toxicity model scores at or above its threshold.
+
+    Null and empty texts stay. Each row is judged alone, so repeated rows all stay or all go.
+    """
     return drop_toxic(docs.select(COLUMNS), toxicity_model(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines, and the documents that had no others.
 
-    ``n_chars`` follows a changed text. Null and blank texts and rows without an id stay whole.
+    ``n_chars`` follows a changed text. Null and blank texts and rows without an id stay whole. Of
+    equal lines the first, by id and place, stays. A repeated row stays repeated.
     """
     cleaned = remove_repeated_lines(docs.select(COLUMNS))
     return cleaned.where("n_removed = 0 OR n_removed < n_lines").selectExpr(
@@ -39,17 +45,41 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Rows without words or an id are in none."""
-    return drop_near_duplicates(docs.select(COLUMNS))
+    """Keep the least id of each group of near duplicates, and one row if that repeats.
+
+    The stage before takes from a near copy the very lines that it shares with its original. So a
+    shortened document is also compared as it stands in the corpus. Rows without words or an id are
+    in no group.
+    """
+    docs = docs.select(COLUMNS)
+    return drop_near_duplicates(docs, versions=_unshortened(docs, read_corpus(spark, sf_dir)))
+
+
+def _unshortened(docs: DataFrame, corpus: DataFrame) -> DataFrame:
+    """The rows of ``corpus`` that are longer than their ``docs``, and hold their first line."""
+    first_line = r"regexp_extract(text, r'[^\n]+', 0)"
+    outlines = docs.groupBy("doc_id").agg(
+        F.expr(f"min(struct(octet_length(text) AS size, xxhash64({first_line}) AS line)) AS now")
+    )
+    holds_line = r"exists(split(text, '\n'), line -> line != '' AND xxhash64(line) = now.line)"
+    return join_by_id(corpus, outlines, "inner", "48").where(
+        f"octet_length(text) > now.size AND {holds_line}"
+    )
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold an item of the corpus's benchmark. Null and empty texts stay."""
+    """Drop the rows that hold an item of the corpus's benchmark.
+
+    Null and empty texts stay. Each row is judged alone, so repeated rows all stay or all go.
+    """
     return drop_contaminated(docs.select(COLUMNS), read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, null sources included, one or more places in the training order."""
+    """Give every row, null sources included, one or more places in the training order.
+
+    Repeated rows get places of their own. Sources that are due at once go in the order of names.
+    """
     docs = docs.select(COLUMNS)
     mixed = mix_sources(docs, tempered_weights(docs))
     return mixed.select("document.*", "slot", "place", "epoch", "target_share")

@@ -92,15 +92,20 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``docs`` with one row of each group: the least ``doc_id``, once even if its row repeats."""
-    rows_per_id = (
-        near_duplicate_groups(docs, similarity)
-        .where("doc_id IS NOT NULL")
-        .groupBy("doc_id", "kept")
-        .count()
-    )
-    affected = materialize(rows_per_id.where("NOT kept OR count > 1"), "affected-documents")
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), versions: DataFrame | None = None
+) -> DataFrame:
+    """``docs`` with one row of each group: the least ``doc_id``, once even if its row repeats.
+
+    ``versions`` (doc_id, text) are further texts of these documents, whose links count as well.
+    """
+    texts = docs.select("doc_id", "text")
+    if versions is not None:
+        texts = texts.union(versions.select("doc_id", "text"))
+    dropped = near_duplicate_groups(texts, similarity).where("NOT kept").select("doc_id", "kept")
+    counted = docs.where("doc_id IS NOT NULL").select("doc_id").groupBy("doc_id").count()
+    verdicts = dropped.union(counted.where("count > 1").selectExpr("doc_id", "true"))
+    affected = materialize(verdicts.groupBy("doc_id").agg(F.expr("min(kept) AS kept")), "affected")
     columns = identifiers(docs.columns)
     untouched = join_by_id(docs, affected.select("doc_id"), "left_anti").select(*columns)
     repeated = affected.where("kept").select("doc_id")

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tests.rows import frame, values
 RNG = random.Random(0)
 EXAMPLES = labelled_texts(RNG, 200)
 ITEM, STORY, FOOTER, NOTE = (prose(RNG, size) for size in (30, 200, 10, 40))
+LINES = [prose(RNG, 30) for _ in range(12)]
 PLANTED = {
     1000: f"{STORY}\n{FOOTER}",
     1001: f"{STORY}\n{FOOTER}",
@@ -18,6 +20,9 @@ PLANTED = {
     1003: f"{NOTE}\n{FOOTER}!",
     1004: f"{prose(RNG, 40)} {ITEM}",
     1005: None,
+    1006: "\n".join(LINES),
+    # Line dedup leaves only its three edited lines, which are not similar enough to the original.
+    1007: "\n".join(f"{line} edited" if no % 4 == 1 else line for no, line in enumerate(LINES)),
 }
 
 
@@ -35,7 +40,7 @@ def corpus(spark, tmp_path_factory) -> str:
 def test_every_stage_takes_effect(spark, corpus):
     result = corpus_pipeline.run(spark, corpus)
     expected = {no: text for no, (text, toxic) in enumerate(EXAMPLES) if not toxic}
-    expected |= {1000: PLANTED[1000], 1003: NOTE, 1005: None}
+    expected |= {1000: PLANTED[1000], 1003: NOTE, 1005: None, 1006: PLANTED[1006]}
     assert dict(values(result, "doc_id", "text")) == expected
     assert result.where("n_chars != length(text)").isEmpty()
 
@@ -50,5 +55,9 @@ def test_stage_on_odd_rows(spark, corpus, name, stage):
     assert result.dtypes[:5] == docs.dtypes[:5]
     assert len(result.columns) == 5 or name == "mixing"
     columns = corpus_pipeline.COLUMNS
-    assert set(values(result, *columns)) == set(values(docs, *columns))
+    found, given = Counter(values(result, *columns)), Counter(values(docs, *columns))
+    if name == "mixing":
+        assert given <= found <= given + given
+    else:
+        assert found == (Counter(set(given)) if name == "near_dedup" else given)
     assert stage(spark, docs.limit(0), corpus).collect() == []
