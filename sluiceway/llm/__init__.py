@@ -8,6 +8,8 @@ They take DataFrames of documents with a ``doc_id`` and a ``text``, and agree on
 - Operators that measure documents return one row per input row, repeated rows included.
 - Where documents are compared with each other, rows that share a ``doc_id`` are one document and
   share its result, and a row without a ``doc_id`` is compared with nothing.
+
+Ranked search and the whitening of embeddings state their own rules for repeated rows.
 """
 
 import sys
