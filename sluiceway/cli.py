@@ -38,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = commands.add_parser("follow", help="run a streaming job on live topics")
     follow.add_argument("service", choices=SERVICES)
     follow.add_argument("root", help="the folder for the job's output, state and progress")
+    follow.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the job's parameters")
     source = follow.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", metavar="PATH", help="a folder of Parquet records")
     source.add_argument("--kafka", metavar="SERVERS", help="a Kafka cluster's bootstrap servers")
@@ -77,7 +78,8 @@ def _follow(options: argparse.Namespace) -> None:
         source = KafkaTopics(spark, options.kafka)
     stream = source.stream(service.topics, options.batch_limit)
     outlet = {"forward": source.append} if service.delivers else {}
-    job = service.make(spark, Locations.under(options.root), **outlet)
+    settings = parse_settings(service.make, options.settings)
+    job = service.make(spark, Locations.under(options.root), **outlet, **settings)
     if options.seed:
         if not service.seed:
             raise SystemExit(f"{options.service} takes no seed")
@@ -100,7 +102,7 @@ def parse_settings(job: Job, settings: Sequence[str]) -> dict[str, Any]:
     parsed = {}
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in defaults:
-            raise SystemExit(f"{job.__name__} has no parameter {name}; it has {list(defaults)}")
+            raise SystemExit(f"the job has no parameter {name}; it has {list(defaults)}")
         annotation = inspect.signature(job).parameters[name].annotation
         value = text if annotation in (str, str | None) else json.loads(text)
         if dataclasses.is_dataclass(defaults[name]):

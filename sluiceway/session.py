@@ -23,6 +23,12 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         # Micro-batches and restarted streams generate the same code again; these let them reuse it.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
+        # A local disk has checksums of its own, and renames without starting a shell for each file.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("sluiceway")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -181,7 +181,8 @@ class ModerationService(_Moderator, StatefulJob):
         self._moderate(decoded, self._messages(decoded), blocked, batch_id)
 
     def _rule_table(self, kind: ListKind) -> StateTable:
-        return kind.table(self.spark, self.locations)
+        path = f"{self.locations.state}/{kind.name}"
+        return StateTable(self.spark, path, kind.schema, kind.deciding)
 
     def _as_stored(self, rules: DataFrame) -> DataFrame:
         """Let every message see the stored ``rules``, which still rank above the seeded ones.
@@ -248,6 +249,8 @@ class UnorderedModerationService(_Moderator):
     def _watermark(self, batch_id: int) -> str:
         """The time that no message of ``batch_id`` or a later batch should lie before."""
         heard, least = self._reached.read(batch_id).selectExpr("count(*)", "min(micros)").first()
+        if heard > self._message_partitions:
+            raise ValueError(f"message_partitions must be at least {heard} for this topic")
         if heard < max(self._message_partitions, 1):
             return _NO_WATERMARK
         return f"timestamp_micros({least - self._lateness})"

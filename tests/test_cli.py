@@ -22,6 +22,8 @@ def test_settings_take_their_parameters_types():
         "partitions": 5,
         "topics": ChatTopics(messages="chat"),
     }
+    horizon = cli.parse_settings(SERVICES["redelivery-filter"].make, ["horizon_seconds=21600"])
+    assert horizon == {"horizon_seconds": 21_600}
     with pytest.raises(SystemExit, match="no parameter colour"):
         cli.parse_settings(jobs()["chat_publish"], ["colour=red"])
 

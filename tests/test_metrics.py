@@ -107,6 +107,18 @@ def test_tasks_are_found_under_any_names(spark):
     assert values(counts) == [("c", "running", 1)]
 
 
+def test_a_latency_spike_stands_out_from_the_median_and_its_usual_distance(spark, tmp_path):
+    readings = list(enumerate([8, 9, 9, 9, 10, 10, 10, 11, 11, 15, 50]))
+    rows = [
+        sample(attribute=attribute, value=str(reading), second=second)
+        for attribute, count in [("wait-avg", 11), ("not-a-latency", 11), ("too-short-avg", 9)]
+        for second, reading in readings[-count:]
+    ]
+    found = metrics.metric_anomalies(spark, write_archive(tmp_path, metric_samples=rows))
+    columns = ("attribute", "reading", "baseline", "spread", "round(score, 2)")
+    assert values(found, *columns) == [("wait-avg", 50, 10, 1, 26.98)]
+
+
 def test_a_forecast_starts_at_the_last_fall(spark):
     readings = [(0, "900"), (100, "10"), (200, "210"), (300, "410")]
     samples = frame(spark, "metric_samples", [sample(value=v, second=s) for s, v in readings])

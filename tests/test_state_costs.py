@@ -153,3 +153,11 @@ def test_a_windowed_job_keeps_nothing_but_its_open_windows(spark, tmp_path, kind
     held = spark.read.load(locations.progress, "statestore", operatorId=job.aggregate_operator)
     assert 0 < held.count() <= 20
     assert not Path(locations.state).exists() and job.late.read().isEmpty()
+
+
+def test_a_watermark_that_would_overlook_a_partition_is_refused(spark, tmp_path):
+    rows = logged([message("bo", "ann", "") | {"partition_no": number} for number in (0, 1)])
+    locations = Locations.under(str(tmp_path))
+    service = UnorderedModerationService(spark, locations, message_partitions=1)
+    with pytest.raises(ValueError, match="at least 2"):
+        service.handle(frame(spark, "topic_records", rows), 0)

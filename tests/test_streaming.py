@@ -123,6 +123,16 @@ def test_a_straggling_message_is_judged_by_the_stored_rules(spark, locations, st
     assert values(service.verdicts.read(), "outcome") == [("dropped",)]
 
 
+def test_by_arrival_a_message_sees_a_later_command_that_overtook_it(spark, tmp_path):
+    said, unblock = message("bo", "ann", "mud"), block("ann", "bo", "unblock")
+    records = logged([said, said, unblock, block("ann", "bo"), ban("mud"), said])
+    # The block overtakes the second message and the unblock. The last two records stay unread.
+    reads = [row | {"read_at": at(second)} for row, second in zip(records, (10, 20, 30, 20))]
+    archive = write_archive(tmp_path, topic_records=records, record_reads=reads)
+    delivered = chat_streams.moderation_unordered_stream(spark, archive)
+    assert values(delivered, "log_offset", "content") == [(0, "mud"), (5, "***")]
+
+
 def test_unordered_moderation_neither_waits_nor_retracts_nor_looks_ahead(feed):
     blocked, first, second, unblocked, third = logged(
         [
