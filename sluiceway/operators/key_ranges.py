@@ -18,6 +18,8 @@ from sluiceway.functions.sql import identifiers, literal, struct_of
 MAX_RANGES = 50_000
 
 _SAMPLES_PER_RANGE = 16
+_ABOVE = "{name} > {value} OR {name} IS NOT NULL AND {value} IS NULL"
+_BELOW = "{name} < {value} OR {name} IS NULL AND {value} IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,8 @@ class KeyOrder:
             return []
         range_rows = max(range_rows, count // MAX_RANGES)
         one_in = max(range_rows // _SAMPLES_PER_RANGE, 1)
-        complete = " AND ".join(f"{name} IS NOT NULL" for name in self.columns)
         sample = (
-            rows.where(f"{complete} AND pmod(xxhash64({', '.join(self.columns)}), {one_in}) = 0")
+            rows.where(f"pmod(xxhash64({', '.join(self.columns)}), {one_in}) = 0")
             .select(*self.columns)
             .distinct()
             .orderBy(*self.columns)
@@ -72,16 +73,17 @@ class KeyOrder:
         """
         tests = ["true"]
         if low:
-            tests.append(self._beyond(low, "{name} > {value}", "true"))
+            tests.append(self._beyond(low, _ABOVE, "true"))
         if high:
-            tests.append(self._beyond(high, "{name} IS NULL OR {name} < {value}", "false"))
+            tests.append(self._beyond(high, _BELOW, "false"))
         return " AND ".join(tests)
 
     def _beyond(self, cut: str, column_test: str, if_equal: str) -> str:
         test = if_equal
         for name in reversed(self.columns):
             value = f"from_json({literal(cut)}, {literal(self.struct)}).{name}"
-            test = f"({column_test.format(name=name, value=value)} OR {name} = {value} AND {test})"
+            decided = column_test.format(name=name, value=value)
+            test = f"({decided} OR {name} <=> {value} AND {test})"
         return test
 
     def _keys(self, cuts: Sequence[str]) -> str:

@@ -113,7 +113,7 @@ def test_the_job_in_many_chunks_matches_its_sql(spark, sample_dir, tmp_path):
 
 def test_key_ranges_hold_each_row_once_and_reach_the_scan(spark, tmp_path, capsys):
     keys = ["owner", "item"]
-    hot_and_null = ("if(id % 3 = 0, 'hot', nullif(string(id % 50), '7'))", "nullif(id, 300)")
+    hot_and_null = ("elt(int(id % 3) + 1, 'hot', NULL, string(id % 50))", "nullif(id, 300)")
     spark.range(3_000).selectExpr(*hot_and_null).toDF(*keys).write.parquet(f"{tmp_path}/rows")
     rows = spark.read.parquet(f"{tmp_path}/rows")
     order = KeyOrder.of(rows, keys)
@@ -124,4 +124,4 @@ def test_key_ranges_hold_each_row_once_and_reach_the_scan(spark, tmp_path, capsy
     found = values(ranges.groupBy("n", "ns").count())
     assert all(numbers == [number] and size < 800 for number, numbers, size in found)
     rows.where(tests[1]).explain("formatted")
-    assert "GreaterThan(owner" in capsys.readouterr().out.partition("PushedFilters")[2]
+    assert "GreaterThan(item" in capsys.readouterr().out.partition("PushedFilters")[2]
