@@ -22,6 +22,7 @@ _BASE = 1_000_003
 _ALPHABET = 100
 _PRIOR_WEIGHT = 3.0
 _COUNTING_SLICE_BYTES = 4 * 2**20
+_WORDS_AT_ONCE = 2_048
 
 
 @dataclass(frozen=True)
@@ -45,13 +46,20 @@ class CharModel:
 
     def word_costs(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each of ``words``, the sum and the greatest cost of its characters and its end."""
+        starts = range(0, max(len(words), 1), _WORDS_AT_ONCE)
+        parts = (self._word_costs(words[start : start + _WORDS_AT_ONCE]) for start in starts)
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _word_costs(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         codes, lengths = _bounded_codes(words)
         firsts, places = W.bounds_of(lengths)[:-1], W.ranges(np.zeros_like(lengths), lengths)
         slots, chances = np.full(len(codes), _slot("")), np.full(len(codes), 1 / _ALPHABET)
         seen = self.counts[slots]
         for size in range(ORDER):
-            slots = (slots * _BASE + codes) % _SLOTS
-            followed = self.counts[slots]
+            slots = slots * _BASE + codes
+            # NumPy divides by a constant several times faster than it takes the remainder.
+            slots -= slots // _SLOTS * _SLOTS
+            followed = self.counts.take(slots)
             weighed = np.minimum(followed, seen) + _PRIOR_WEIGHT * chances
             np.copyto(chances, weighed / (seen + _PRIOR_WEIGHT), where=places >= size)
             slots, seen = np.roll(slots, 1), np.roll(followed, 1)

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 
 from sluiceway.llm import words as W
 from sluiceway.llm.char_model import BOUNDARY, ORDER, CharModel
+from sluiceway.llm.corpus import slices
 
 # The letters that each sign stands for in leetspeak.
 LOOK_ALIKES = {
@@ -49,10 +50,11 @@ _UNLIKELY_COST = 5.0
 _LEAST_SAVING = 5.0
 
 _MARK = "\x01"
-_REMEMBERED = 2**17
+_REMEMBERED = 2**16
+_SUSPECTING_SLICE_BYTES = 2**19
 # Beyond the model's reach, further repeats of a character add no new reading.
 _LONG_RUN = re.compile(rf"((.)\2{{{2 * ORDER}}})\2++")
-_DOUBLED = re.compile(r"(.)\1")
+_DOUBLED = re.compile(r"(.)(?=\1)")
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _ONLY_LETTERS = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
@@ -85,7 +87,10 @@ class Restorer:
         """The texts, lower-cased and with every disguised stretch replaced by its best reading."""
         lowered = pc.replace_substring(pc.utf8_lower(texts), _MARK, BOUNDARY)
         marked = pc.replace_substring_regex(lowered, self._disguised, rf"{_MARK}\0{_MARK}")
-        return self._decode_marked(self._mark_suspects(self._decode_marked(marked)))
+        plainer = self._decode_marked(marked)
+        parts = list(slices(plainer, _SUSPECTING_SLICE_BYTES)) or [slice(0)]
+        suspected = pa.concat_arrays([self._mark_suspects(plainer[part]) for part in parts])
+        return self._decode_marked(suspected)
 
     def _decode_marked(self, marked: pa.Array) -> pa.Array:
         decode = lru_cache(_REMEMBERED)(self.decode)
@@ -106,14 +111,13 @@ class Restorer:
         spelled = words.strings()
         encoded = pc.dictionary_encode(spelled)
         totals, highest = self._model.word_costs(encoded.dictionary)
-        costs = totals[encoded.indices.to_numpy()]
-        is_unlikely = (highest > _UNLIKELY_COST)[encoded.indices.to_numpy()]
-
-        unlikely = np.flatnonzero(is_unlikely)
-        single = [_DOUBLED.sub(r"\1", word) for word in spelled.take(unlikely).to_pylist()]
-        saved = costs[unlikely] - self._model.word_costs(pa.array(single, pa.string()))[0]
-        suspect = np.zeros(len(words), bool)
-        suspect[unlikely[saved > _LEAST_SAVING]] = True
+        unlikely = np.flatnonzero(highest > _UNLIKELY_COST)
+        single = [_DOUBLED.sub("", word) for word in encoded.dictionary.take(unlikely).to_pylist()]
+        saved = totals[unlikely] - self._model.word_costs(pa.array(single, pa.string()))[0]
+        is_doubled = np.zeros(len(totals), bool)
+        is_doubled[unlikely[saved > _LEAST_SAVING]] = True
+        uses = encoded.indices.to_numpy()
+        costs, is_unlikely, suspect = totals[uses], highest[uses] > _UNLIKELY_COST, is_doubled[uses]
 
         left = np.flatnonzero((is_unlikely[:-1] | is_unlikely[1:]) & (owners[:-1] == owners[1:]))
         gaps = starts[left + 1] - ends[left]

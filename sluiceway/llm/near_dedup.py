@@ -97,12 +97,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one row of each group: the least ``doc_id``, once even if its row repeats.
 
-    ``versions`` (doc_id, text) are further texts of these documents, whose links count as well.
+    ``versions`` (doc_id, text) give some documents a second text, whose links count as well.
     """
-    texts = docs.select("doc_id", "text")
+    texts, block_docs = docs.select("doc_id", "text"), BLOCK_DOCS
     if versions is not None:
-        texts = texts.union(versions.select("doc_id", "text"))
-    dropped = near_duplicate_groups(texts, similarity).where("NOT kept").select("doc_id", "kept")
+        # A document brings both its texts to a tile, which therefore takes half as many.
+        texts, block_docs = texts.union(versions.select("doc_id", "text")), BLOCK_DOCS // 2
+    groups = near_duplicate_groups(texts, similarity, block_docs)
+    dropped = groups.where("NOT kept").select("doc_id", "kept")
     counted = docs.where("doc_id IS NOT NULL").select("doc_id").groupBy("doc_id").count()
     verdicts = dropped.union(counted.where("count > 1").selectExpr("doc_id", "true"))
     affected = materialize(verdicts.groupBy("doc_id").agg(F.expr("min(kept) AS kept")), "affected")
