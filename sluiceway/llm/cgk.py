@@ -8,7 +8,7 @@ of walk and sample make up the recall (as in EmbedJoin: Zhang and Zhang, 2017).
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -20,8 +20,8 @@ _WINDOWS_AT_ONCE = 4_096
 _TRIALS = 2_000
 
 
-class CgkIndex:
-    """Finds the ``sequences`` of word hashes whose first ``width`` words resemble a window.
+class CgkEmbedding:
+    """Gives windows of ``width`` word hashes their keys, for finding the likes of ``sequences``.
 
     Repetitions are added until ``recall`` of a set of trial copies are found. Each copy has as many
     random edits as ``edits`` allows its sequence, so nearer copies are found more surely still, and
@@ -47,33 +47,27 @@ class CgkIndex:
             missed = (self._keys(copies, added) != self._keys(heads[sources], added)).all(axis=0)
             sources, copies = sources[missed], copies[missed]
 
-        keys = self._keys(heads, slice(None)).ravel()
-        order = np.argsort(keys)
-        self._sorted_keys, self._owners = keys[order], (order % len(sequences)).astype(np.int32)
-
     @property
     def repetitions(self) -> int:
         """How many keys a window has."""
         return len(self._coins)
 
-    def probe(self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """Rows (start, sequence) for the windows of ``words`` that share a key with a sequence.
+    def sequence_keys(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
+        """A row per repetition, with the key of the first ``width`` words of each sequence."""
+        return self._keys(np.stack([words[: self.width] for words in sequences]), slice(None))
+
+    def window_keys(
+        self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The starts and keys of windows of ``words``, side by side and a few windows at a time.
 
         Each window begins at one of ``starts``, and is blank from its entry in ``stops`` on.
         """
-        found = [np.zeros((0, 2), int)]
         for low in range(0, len(starts), _WINDOWS_AT_ONCE):
             part = slice(low, low + _WINDOWS_AT_ONCE)
             places = starts[part, None] + np.arange(self.width)
             windows = np.where(places < stops[part, None], words.take(places, mode="clip"), 0)
-            keys = self._keys(windows, slice(None)).ravel()
-            first = np.searchsorted(self._sorted_keys, keys)
-            hits = np.flatnonzero(self._sorted_keys.take(first, mode="clip") == keys)
-            counts = np.searchsorted(self._sorted_keys, keys[hits], "right") - first[hits]
-            window_starts = np.repeat(starts[part][hits % len(windows)], counts)
-            pairs = np.unique(window_starts << 32 | self._owners[W.ranges(first[hits], counts)])
-            found.append(np.column_stack([pairs >> 32, pairs & 0xFFFFFFFF]))
-        return np.concatenate(found)
+            yield np.tile(starts[part], self.repetitions), self._keys(windows, slice(None)).ravel()
 
     def _add_repetitions(self, random: np.random.Generator) -> slice:
         """Draw further coins, and one sampled step from each equal part of a walk."""
@@ -99,6 +93,31 @@ class CgkIndex:
         return keys
 
 
+class CgkIndex:
+    """Finds the ``sequences`` of word hashes whose first ``width`` words resemble a window."""
+
+    def __init__(
+        self, sequences: Sequence[np.ndarray], edits: Sequence[int], width: int, recall: float
+    ):
+        self.width = width
+        self._embedding = CgkEmbedding(sequences, edits, width, recall)
+        keys = self._embedding.sequence_keys(sequences).ravel()
+        order = np.argsort(keys)
+        self._sorted_keys, self._owners = keys[order], (order % len(sequences)).astype(np.int32)
+
+    def probe(self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Rows (start, sequence) for the windows of ``words`` that share a key with a sequence."""
+        found = [np.zeros((0, 2), int)]
+        for key_starts, keys in self._embedding.window_keys(words, starts, stops):
+            first = np.searchsorted(self._sorted_keys, keys)
+            hits = np.flatnonzero(self._sorted_keys.take(first, mode="clip") == keys)
+            counts = np.searchsorted(self._sorted_keys, keys[hits], "right") - first[hits]
+            window_starts = np.repeat(key_starts[hits], counts)
+            pairs = np.unique(window_starts << 32 | self._owners[W.ranges(first[hits], counts)])
+            found.append(np.column_stack([pairs >> 32, pairs & 0xFFFFFFFF]))
+        return np.concatenate(found)
+
+
 def _edited(words: np.ndarray, edits: int, width: int, random: np.random.Generator) -> np.ndarray:
     """A window on ``words`` after random replacements, insertions and deletions."""
     strangers = random.integers(2**64, size=edits, dtype=np.uint64).tolist()

@@ -73,8 +73,10 @@ def over_texts(kernel: Kernel, returns: str, text: Column | str, *others: Column
     return F.arrow_udf(apply, returns)(valid_text(text), *others)
 
 
-def join_by_id(docs: DataFrame, facts: DataFrame, how: str, row_bytes: str = "32") -> DataFrame:
-    """``docs`` joined on ``doc_id`` to ``facts``, which have at most one row per document.
+def join_by_id(
+    docs: DataFrame, facts: DataFrame, how: str, row_bytes: str = "32", on: str = "doc_id"
+) -> DataFrame:
+    """``docs`` joined ``on`` their id to ``facts``, which have at most one row per document.
 
     Facts about documents are far smaller than their texts. They are stored and measured, by the
     expression ``row_bytes``. Up to ``MAX_BROADCAST_BYTES`` they are broadcast, so that no text is
@@ -86,4 +88,4 @@ def join_by_id(docs: DataFrame, facts: DataFrame, how: str, row_bytes: str = "32
     partitions = int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     shuffled = "shuffle_hash" if size <= partitions * MAX_HASHED_BYTES else "merge"
     strategy = "broadcast" if size <= MAX_BROADCAST_BYTES else shuffled
-    return docs.join(stored.hint(strategy), "doc_id", how)
+    return docs.join(stored.hint(strategy), on, how)

@@ -1,56 +1,33 @@
 """Finding benchmark items in documents, even after light editing.
 
 The item-sized window at every word of a document is looked up in a CGK index of the benchmark, and
-each candidate is verified by exact edit distance. The benchmark goes to the documents, one shard of
-bounded size at a time, so the corpus is never shuffled.
+each candidate is verified by exact edit distance. The index of a small benchmark goes to the
+documents, so nothing is shuffled. That of a larger one is a table; see ``leak_join``.
 """
 
-import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.folders import materialize
 from sluiceway.llm import words as W
 from sluiceway.llm.cgk import CgkIndex
 from sluiceway.llm.corpus import over_texts, valid_text
+from sluiceway.llm.leak_join import join_leaks
+from sluiceway.llm.leaks import OCCURRENCE_FIELDS, WIDTH_RATIO, LeakRule
 
-SHARD_BYTES = 4 * 2**20
+MAX_SHIPPED_BYTES = 2**20
 
-# Sorted by these fields, an item's best leak comes first. Longer passages have a lower rank.
-_LEAK_FIELDS = ("item_id", "rank", "edits", "start", "stop")
+_LEAK_FIELDS = ("item_id", *OCCURRENCE_FIELDS)
 _LEAKS = f"ARRAY<STRUCT<{', '.join(f'{field}: BIGINT' for field in _LEAK_FIELDS)}>>"
 _LEAK = pa.struct(dict.fromkeys(_LEAK_FIELDS, pa.int64()))
-_WIDTH_RATIO = 1.25
-_MAX_PIECE_WORDS = 80
 _SLOTS_PER_PAIR = 16
 
 
-@dataclass(frozen=True)
-class LeakRule:
-    """What counts as a leak. Words are lower-cased runs of letters and digits.
-
-    A document leaks a passage if it holds it with at most ``edit_rate`` word edits per word. The
-    passages are the items of ``min_item_words`` or more, and their lines of ``min_line_words`` or
-    more, such as a question without its answer. Exact copies are always found, and those with the
-    most edits allowed with the probability ``recall``.
-
-    Shorter items occur in clean text too. They are searched for as well, but are reported apart.
-    """
-
-    edit_rate: float = 0.15
-    recall: float = 0.99
-    min_item_words: int = 5
-    min_line_words: int = 13
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Each row's ``doc_id``, ``leaks`` and ``short_matches`` of ``benchmark`` (item_id, text).
 
@@ -59,18 +36,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     never found. Items that share an ``item_id``, even a null one, count as one. Every row is judged
     alone, whatever its ``doc_id``.
     """
-
-    def add(rows: DataFrame, found: Column) -> DataFrame:
-        return rows.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
-
-    unsearched = docs.selectExpr("doc_id", "text", f"CAST(array() AS {_LEAKS}) AS leaks")
-    best = "filter(leaks, (leak, no) -> no = 0 OR NOT leak.item_id <=> get(leaks, no - 1).item_id)"
     shown = ", ".join(f"leak.{name} AS {name}" for name in ("item_id", "start", "stop", "edits"))
     kinds = {"leaks": "<=", "short_matches": ">"}
-    return _by_shard(unsearched, benchmark, rule, add).selectExpr(
-        "doc_id",
+    return _with_leaks(docs.select("doc_id", "text"), benchmark, rule).selectExpr(
+        "row.doc_id",
         *(
-            f"""transform(filter({best}, leak -> leak.rank {compared} -{rule.min_item_words}),
+            f"""transform(filter(leaks, leak -> leak.rank {compared} -{rule.min_item_words}),
                 leak -> struct({shown})) AS {name}"""
             for name, compared in kinds.items()
         ),
@@ -81,54 +52,20 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The rows of ``docs`` without a leak; see ``find_leaks``."""
+    longest = "-coalesce(array_min(leaks.rank), 0)"
+    searched = _with_leaks(docs, benchmark, rule)
+    return searched.where(f"{longest} < {max(rule.min_item_words, 1)}").select("row.*")
 
-    def drop(rows: DataFrame, found: Column) -> DataFrame:
-        longest = -F.coalesce(F.array_min(found["rank"]), F.lit(0))
-        return rows.where(longest < max(rule.min_item_words, 1))
-
-    return _by_shard(docs, benchmark, rule, drop)
 
-
-def _by_shard(
-    rows: DataFrame,
-    benchmark: DataFrame,
-    rule: LeakRule,
-    step: Callable[[DataFrame, Column], DataFrame],
-) -> DataFrame:
-    """``rows`` after a ``step`` with the leaks of each shard. Only one index is held at a time.
-
-    Items are dealt by their text as well, so a shard stays small however many share an id.
-    """
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``row`` of ``docs`` with its ``leaks``: the best of each item, by ``item_id``."""
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
-    size = items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    shards = max(math.ceil(size / SHARD_BYTES), 1)
-    for shard in range(shards):
-        if shard:
-            rows = materialize(rows, "partly-searched")
-        own = items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}").toArrow()
-        rows = step(rows, over_texts(_Matcher(own.to_pylist(), rule).find, _LEAKS, "text"))
-    return rows
-
-
-def best_occurrence(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
-    """The fewest edits that turn ``pattern`` into a part of ``text``, and where that first ends.
-
-    This is the bit-vector algorithm of Myers (1999), on integers as wide as the pattern.
-    """
-    places = defaultdict(int)
-    for place, symbol in enumerate(pattern):
-        places[symbol] |= 1 << place
-    full, top = (1 << len(pattern)) - 1, len(pattern) - 1
-    rises, falls, edits = full, 0, len(pattern)
-    best = edits, 0
-    for stop, symbol in enumerate(text, 1):
-        equal = places.get(symbol, 0)
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        grows, shrinks = falls | ~(level | rises), level & rises
-        edits += (grows >> top & 1) - (shrinks >> top & 1)
-        rises, falls = (shrinks << 1 | ~(level | grows << 1)) & full, level & grows << 1 & full
-        best = min(best, (edits, stop))
-    return best
+    size = items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0]
+    rows = docs.selectExpr("struct(*) AS row")
+    if size > MAX_SHIPPED_BYTES:
+        return join_leaks(rows, items, rule)
+    found = over_texts(_Matcher(items.toArrow().to_pylist(), rule).find, _LEAKS, "row.text")
+    return rows.withColumn("leaks", F.sort_array(found))
 
 
 class _Piece(NamedTuple):
@@ -141,33 +78,30 @@ def _by_length(pieces: list[_Piece]) -> list[list[_Piece]]:
     """Groups of pieces, in each of which none is much longer than the first."""
     groups = []
     for piece in sorted(pieces, key=lambda piece: len(piece.words)):
-        if not groups or len(piece.words) > len(groups[-1][0].words) * _WIDTH_RATIO:
+        if not groups or len(piece.words) > len(groups[-1][0].words) * WIDTH_RATIO:
             groups.append([])
         groups[-1].append(piece)
     return groups
 
 
 class _Matcher:
-    """One shard of the benchmark. Passages of similar length share an index and a window width.
-
-    Walks over a long passage drift too far apart, so it is indexed as equal pieces. One of them has
-    at most its share of the edits, and a hit on any is verified against the whole passage.
-    """
+    """A small benchmark in memory. Pieces of similar length share an index and a window width."""
 
     def __init__(self, items: list[dict], rule: LeakRule):
+        self._rule = rule
         holders = defaultdict(set)
         for item in items:
-            for passage in _passages(item["text"], rule):
+            for passage in rule.passages(item["text"]):
                 holders[passage.tobytes()].add(item["item_id"])
         ordered = sorted(holders, key=lambda passage: (len(passage), passage))
         self._passages = [np.frombuffer(passage, np.uint64) for passage in ordered]
         self._items = [holders[passage] for passage in ordered]
-        self._edits = [int(len(passage) * rule.edit_rate + 1e-9) for passage in self._passages]
 
-        pieces = []
-        for number, (passage, edits) in enumerate(zip(self._passages, self._edits)):
-            parts = np.array_split(passage, math.ceil(len(passage) / _MAX_PIECE_WORDS))
-            pieces += [_Piece(part, edits // len(parts), number) for part in parts]
+        pieces = [
+            _Piece(words, edits, number)
+            for number, passage in enumerate(self._passages)
+            for words, edits in rule.pieces(passage)
+        ]
         self._slot_bits = (sum(map(len, self._passages)) * _SLOTS_PER_PAIR + 1).bit_length()
         self._known_pairs = np.zeros(1 << self._slot_bits, np.uint8)
         self._indexes = []
@@ -185,13 +119,10 @@ class _Matcher:
         hashes = words.hashes()
         best = [{} for _ in range(len(texts))]
         for text, number, low, high in self._regions(words, hashes):
-            passage, region = self._passages[number].tolist(), hashes[low:high].tolist()
-            edits, stop = best_occurrence(passage, region)
-            if edits > self._edits[number]:
+            first = low - int(words.bounds[text])
+            found = self._rule.occurrence(self._passages[number], hashes[low:high], first)
+            if not found:
                 continue
-            _, length = best_occurrence(passage[::-1], region[:stop][::-1])
-            stop += low - int(words.bounds[text])
-            found = -len(passage), edits, stop - length, stop
             for item in self._items[number]:
                 best[text][item] = min(best[text].get(item, found), found)
         rows = [[(item, *found) for item, found in own.items()] for own in best]
@@ -236,12 +167,3 @@ class _Matcher:
             region = [text, number, low, high]
         if region:
             yield region
-
-
-def _passages(item: str, rule: LeakRule) -> Iterator[np.ndarray]:
-    """The word hashes of an item and of those of its lines that are long enough."""
-    words = W.plain_words(pa.array([item, *item.split("\n")]))
-    hashes = words.hashes()
-    for number, (start, stop) in enumerate(pairwise(words.bounds)):
-        if stop - start >= (max(rule.min_line_words, 1) if number else 1):
-            yield hashes[start:stop]

@@ -1,16 +1,25 @@
 import random
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sluiceway.llm import decontamination
-from sluiceway.llm.decontamination import best_occurrence, drop_contaminated, find_leaks
+from sluiceway.llm import bloom, corpus, decontamination
+from sluiceway.llm.decontamination import drop_contaminated, find_leaks
+from sluiceway.llm.leaks import best_occurrence
 from tests.llm.corpora import by_id, distance, edited, numbered, prose, words
-from tests.rows import frame
+from tests.rows import frame, values
 
 ITEMS = "item_id BIGINT, text STRING"
 
 
+@pytest.fixture(params=["shipped", "joined"])
+def either_index(request, monkeypatch):
+    if request.param == "joined":
+        monkeypatch.setattr(decontamination, "MAX_SHIPPED_BYTES", -1)
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.integers(0, 2), min_size=1, max_size=80), st.lists(st.integers(0, 2)))
 def test_best_occurrence_matches_the_full_table(pattern, text):
@@ -18,8 +27,7 @@ def test_best_occurrence_matches_the_full_table(pattern, text):
     assert edits == distance(pattern, text, True) == distance(pattern, text[:stop], True)
 
 
-def test_recall_and_precision_against_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "SHARD_BYTES", 6_000)
+def test_recall_and_precision_against_brute_force(spark, either_index):
     rng = random.Random(0)
     items = [words(rng, size) for size in range(5, 85, 2)]
     sources = [rng.randrange(len(items)) for _ in range(600)]
@@ -42,7 +50,7 @@ def test_recall_and_precision_against_brute_force(spark, monkeypatch):
     assert 400 < 0.98 * len(expected) <= len(reported) < len(documents)
 
 
-def test_formatting_is_ignored_and_a_long_line_leaks_alone(spark):
+def test_formatting_is_ignored_and_a_long_line_leaks_alone(spark, either_index):
     rng = random.Random(1)
     question, answer = prose(rng, 20), prose(rng, 10)
     benchmark = frame(spark, ITEMS, [(7, f"{question}?\n{answer}"), (8, "ba be")])
@@ -58,7 +66,7 @@ def test_formatting_is_ignored_and_a_long_line_leaks_alone(spark):
     ]
 
 
-def test_short_items_are_matched_exactly_and_reported_apart(spark):
+def test_short_items_are_matched_exactly_and_reported_apart(spark, either_index):
     benchmark = frame(spark, ITEMS, [(1, "ba be bi bo"), (2, "Ku?"), (3, "da de di do du")])
     docs = numbered(spark, ["Ba be, bi bo", "ba be bi bu", "la ku", "ku da de di do du", ""])
     found = by_id(find_leaks(docs, benchmark), "(leaks.item_id, short_matches.item_id)")
@@ -66,7 +74,7 @@ def test_short_items_are_matched_exactly_and_reported_apart(spark):
     assert by_id(drop_contaminated(docs, benchmark), "doc_id") == [0, 1, 2, 4]
 
 
-def test_a_very_long_item_is_found_as_a_whole(spark):
+def test_a_very_long_item_is_found_as_a_whole(spark, either_index):
     rng = random.Random(2)
     item = words(rng, 5_000)
     rewritten_opening = ["other"] * 750 + item[750:]
@@ -75,17 +83,49 @@ def test_a_very_long_item_is_found_as_a_whole(spark):
     assert by_id(found, "leaks.edits") == [[750], []]
 
 
-def test_items_that_share_an_id_spread_over_the_shards_and_leak_as_one(spark, monkeypatch):
-    rng, held, matcher = random.Random(3), [], decontamination._Matcher
+def test_items_that_share_an_id_leak_as_one(spark, either_index):
+    rng = random.Random(3)
     texts = [prose(rng, 20) for _ in range(39)] + [prose(rng, 22)]
-
-    def recording(items, rule):
-        held.append(len(items))
-        return matcher(items, rule)
-
-    monkeypatch.setattr(decontamination, "_Matcher", recording)
-    monkeypatch.setattr(decontamination, "SHARD_BYTES", 1_200)
     benchmark = frame(spark, ITEMS, [*((None, text) for text in texts), (5, texts[0])])
     found = find_leaks(numbered(spark, [" ".join(texts)]), benchmark)
     assert by_id(found, "leaks") == [[(None, 780, 802, 0), (5, 0, 20, 0)]]
-    assert sum(held) == 41 and max(held) < 20
+
+
+def test_a_large_benchmark_stays_in_spark_and_takes_three_passes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_SHIPPED_BYTES", 1_000)
+    monkeypatch.delattr(decontamination, "_Matcher")
+    rng, rows_read = random.Random(4), spark.sparkContext.accumulator(0)
+    texts = [prose(rng, 30) for _ in range(1_500)]
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = numbered(spark, [*texts[:5], *(prose(rng, 300) for _ in range(5))])
+    benchmark = frame(spark, ITEMS, list(enumerate(texts)))
+    found = find_leaks(docs.mapInArrow(counted, docs.schema), benchmark).collect()
+    leaked = {row.doc_id: [leak.item_id for leak in row.leaks] for row in found}
+    assert leaked == {number: [number] if number < 5 else [] for number in range(10)}
+    assert rows_read.value == 3 * 10
+
+
+def test_odd_rows_are_judged_alone_even_with_full_filters(spark, either_index, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BYTES", 16)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
+    item, other = (prose(random.Random(seed), 40) for seed in (5, 6))
+    clean = [(None, other, "a"), (1, other, "b"), (2, None, "c"), (3, "", "d"), (3, "", "d")]
+    leaking = [(None, item, "e"), (1, item, "f"), (1, item, "f")]
+    docs = frame(spark, "doc_id BIGINT, text STRING, row STRING", clean + leaking)
+    benchmark = frame(spark, ITEMS, [(1, item), (2, None), (3, "?")])
+    assert values(drop_contaminated(docs, benchmark)) == clean
+    assert drop_contaminated(docs.limit(0), benchmark).isEmpty()
+    assert drop_contaminated(docs, benchmark.where("item_id > 1")).count() == 8
+
+
+def test_a_bloom_filter_holds_its_members_and_few_strangers(spark):
+    members = spark.range(20_000).selectExpr("xxhash64(id) AS member")
+    found = bloom.bloom_filter(members, 20_000)
+    assert found.may_hold(members.toArrow()["member"].to_numpy().view(np.uint64)).all()
+    strangers = np.random.default_rng(0).integers(2**64, size=10**6, dtype=np.uint64)
+    assert found.may_hold(strangers).sum() < 100
