@@ -31,6 +31,7 @@ from sluiceway.streaming.moderation import ModerationService, UnorderedModeratio
 from sluiceway.streaming.readers import EventReader, GroupedEventReader
 from sluiceway.streaming.records import EventCounter, RecordPrinter, RedeliveryFilter
 from sluiceway.streaming.replicas import OrderTotals, ReplicaSync, TableAppender
+from sluiceway.streaming.upserts import TableUpserter
 from sluiceway.streaming.views import JoinedView
 
 Job = Callable[..., DataFrame]
@@ -85,8 +86,8 @@ def _seed_replicas(sync: ReplicaSync, data_dir: str) -> None:
         sync.seed(table, read_snapshot(sync.spark, data_dir, table))
 
 
-def _seed_totals(totals: OrderTotals, data_dir: str) -> None:
-    totals.seed(read_snapshot(totals.spark, data_dir, ORDERS))
+def _seed_orders(job: OrderTotals | TableUpserter, data_dir: str) -> None:
+    job.seed(read_snapshot(job.spark, data_dir, ORDERS))
 
 
 def _seed_view(view: JoinedView, data_dir: str) -> None:
@@ -115,7 +116,10 @@ SERVICES = {
     "replica-sync": Service(
         _SHOP_TOPICS, partial(ReplicaSync, tables=[USERS, ORDERS]), seed=_seed_replicas
     ),
-    "order-totals": Service([ORDERS.topic()], OrderTotals, seed=_seed_totals),
+    "order-totals": Service([ORDERS.topic()], OrderTotals, seed=_seed_orders),
+    "order-upserter": Service(
+        [ORDERS.topic()], partial(TableUpserter, table=ORDERS), seed=_seed_orders
+    ),
     "order-view": Service(
         _SHOP_TOPICS,
         partial(JoinedView, child=ORDERS, parent=USERS, foreign_key=["user_id"]),

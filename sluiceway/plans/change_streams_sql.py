@@ -38,6 +38,10 @@ TABLE_APPEND_STREAM = f"""WITH {CHANGES}
     SELECT topic, partition_no, log_offset, row_id AS id, order_id, amount, row_time AS created_at
     FROM change_events WHERE source_table = 'public.payments' AND op != 'd'"""
 
+TABLE_UPSERT_STREAM = f"""WITH {CHANGES}
+    SELECT row_id AS id, user_id, product_name, quantity, row_time AS order_date, lsn
+    FROM orders_now"""
+
 USER_ORDER_TOTALS_STREAM = f"""WITH {CHANGES}
     SELECT user_id, count(*) AS order_count, coalesce(sum(quantity), 0)::BIGINT AS total_quantity
     FROM orders_now WHERE user_id NOT NULL GROUP BY user_id"""

@@ -31,12 +31,19 @@ class _Layout(NamedTuple):
     cuts: list[str]
     folders: list[str | None]
 
+    def without_empty_ranges(self) -> "_Layout":
+        """This layout with every range that has no rows added to the one before it."""
+        filled = [(cut, folder) for cut, folder in zip([None, *self.cuts], self.folders) if folder]
+        cuts, folders = zip(*(filled or [(None, None)]))
+        return self._replace(cuts=list(cuts[1:]), folders=list(folders))
+
 
 class KeyedTable:
     """One row per value of ``keys``, in partitions by key range; for one writer at a time.
 
     Ranges keep new and recent ids together, so that a batch of them touches few partitions. One
-    that outgrows twice ``partition_rows`` is split. Nulls in keys match each other.
+    that outgrows twice ``partition_rows`` is split, and an emptied one is given up. Nulls in keys
+    match each other.
     """
 
     def __init__(
@@ -65,14 +72,15 @@ class KeyedTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows whose key is among ``keys``. Only their partitions are opened."""
         layout = self._layout()
-        no_keys = self._load(layout, []).select(identifiers(self._keys))
-        wanted = no_keys.union(keys.select(identifiers(self._keys)))
+        wanted = self._typed_keys(keys, layout)
         stored = self._load(layout, self._touched(wanted, layout))
         return lookup_join(stored, wanted, self._keys, "left_semi")
 
-    def upsert(self, updates: DataFrame) -> None:
+    def upsert(self, updates: DataFrame, deletes: DataFrame | None = None) -> None:
         """Let each update, of which a key may have only one, replace its row or add a new one.
 
+        In the same step, the rows whose key is among ``deletes`` go, unless they have an update.
+
         A column that the table lacks is added, and one that the updates lack is null in their
         rows. Partitions in which no row would differ are left alone, so a repeat writes nothing.
         The updates are read more than once, and are best stored first.
@@ -81,14 +89,19 @@ class KeyedTable:
         before = self._layout() if self._versions() else empty
         updates = self._in_all_columns(updates, before)
         layout = before._replace(schema=updates.schema.jsonValue())
-        sizes = self._changing_partitions(updates, layout)
+        deletes = self._typed_keys(updates.limit(0) if deletes is None else deletes, layout)
+        sizes = self._changing_partitions(updates, deletes, layout)
         if sizes:
-            layout = self._rewrite(updates, layout, sizes)
+            layout = self._rewrite(updates, deletes, layout, sizes).without_empty_ranges()
         if sizes or before is empty or len(updates.columns) > len(before.schema["fields"]):
             layout = layout._replace(version=before.version + 1)
             self._files.write_text(self._layout_file(layout.version), json.dumps(layout._asdict()))
             self._files.discard_inside_own(self.superseded())
 
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows whose key is among ``keys``. Unknown and repeated keys do no harm."""
+        self.upsert(self._load(self._layout(), []), keys)
+
     def superseded(self) -> list[str]:
         """The partitions that neither the table nor a reader of its previous version needs.
 
@@ -106,39 +119,50 @@ class KeyedTable:
                 raise ValueError(f"the column {name} is stored as {stored}, not as {needed}")
         return widened
 
+    def _typed_keys(self, rows: DataFrame, layout: _Layout) -> DataFrame:
+        keys = identifiers(self._keys)
+        return self._load(layout, []).limit(0).select(keys).union(rows.select(keys))
+
     def _touched(self, rows: DataFrame, layout: _Layout) -> list[int]:
         if not layout.cuts:
             return [0]
         numbers = rows.selectExpr(self._range(rows, layout.cuts)).distinct().collect()
         return [number for (number,) in numbers]
 
-    def _changing_partitions(self, updates: DataFrame, layout: _Layout) -> dict[int, int]:
+    def _changing_partitions(
+        self, updates: DataFrame, deletes: DataFrame, layout: _Layout
+    ) -> dict[int, int]:
         """For each partition in which a row would change, how many rows it would then have."""
         keys, digest = identifiers(self._keys), f"unhex(sha({exact_json('struct(*)')}))"
-        stored = self._load(layout, self._touched(updates, layout))
+        stored = self._load(layout, self._touched(updates.select(keys).union(deletes), layout))
         partitions = (
-            stored.selectExpr(*keys, f"{digest} AS _old", "NULL AS _new")
-            .union(updates.selectExpr(*keys, "NULL", digest))
+            stored.selectExpr(*keys, f"{digest} AS _old", "NULL AS _new", "false AS _named")
+            .union(updates.selectExpr(*keys, "NULL", digest, "true"))
+            .union(deletes.selectExpr(*keys, "NULL", "NULL", "true"))
             .groupBy(keys)
             .agg(
                 F.expr("count(_new) AS _updates"),
-                F.expr("count(_new) > 0 AND max(_old) IS DISTINCT FROM max(_new) AS _differs"),
+                F.expr("count(_new) > 0 OR NOT bool_or(_named) AS _stays"),
+                F.expr("bool_or(_named) AND max(_old) IS DISTINCT FROM max(_new) AS _differs"),
             )
             .groupBy(F.expr(self._range(updates, layout.cuts)))
-            .agg(F.count("*"), F.bool_or("_differs"), F.max("_updates"))
+            .agg(F.count_if("_stays"), F.bool_or("_differs"), F.max("_updates"))
             .collect()
         )
         if any(most_updates > 1 for *_, most_updates in partitions):
             raise ValueError(f"several updates share one value of {', '.join(self._keys)}")
         return {number: count for number, count, differs, _ in partitions if differs}
 
-    def _rewrite(self, updates: DataFrame, layout: _Layout, sizes: dict[int, int]) -> _Layout:
+    def _rewrite(
+        self, updates: DataFrame, deletes: DataFrame, layout: _Layout, sizes: dict[int, int]
+    ) -> _Layout:
         """Write anew the partitions that have ``sizes``, and return the layout that holds them."""
         order = KeyOrder.of(updates, self._keys)
 
         def merged(numbers: Sequence[int]) -> DataFrame:
             theirs = f"{order.range_number(layout.cuts)} IN ({', '.join(map(str, numbers))})"
-            return upsert(self._load(layout, numbers), updates.where(theirs), self._keys)
+            kept = lookup_join(self._load(layout, numbers), deletes, self._keys, "left_anti")
+            return upsert(kept, updates.where(theirs), self._keys)
 
         cuts, overfull = layout.cuts, [n for n in sizes if sizes[n] > 2 * self._partition_rows]
         if overfull:
@@ -151,7 +175,8 @@ class KeyedTable:
         ordered = dealt.hint("rebalance", "_range").sortWithinPartitions("_range", *order.columns)
         self._files.write_once(ordered, f"{self.path}/{name}", ["_range"])
 
-        by_cut = dict(zip([None, *layout.cuts], layout.folders))
+        unchanged = (None if n in sizes else folder for n, folder in enumerate(layout.folders))
+        by_cut = dict(zip([None, *layout.cuts], unchanged))
         folders = [by_cut.get(cut) for cut in [None, *cuts]]
         for written in self._stored(name):
             folders[int(written.rpartition("=")[2])] = written

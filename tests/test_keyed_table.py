@@ -8,10 +8,14 @@ import pytest
 
 from sluiceway import cli
 from sluiceway.folders import FileSystem
+from sluiceway.operators.changes import USERS
 from sluiceway.plans import changes, changes_sql
 from sluiceway.sources.keyed_table import KeyedTable
+from sluiceway.streaming.job import Locations
+from sluiceway.streaming.upserts import TableUpserter
+from tests.change_model import change
 from tests.comparing import assert_matches_sql
-from tests.rows import frame, values
+from tests.rows import frame, logged, values
 
 
 def file_sizes(folder: Path | str) -> dict[Path, int]:
@@ -95,6 +99,52 @@ def test_only_a_runs_own_outdated_partitions_are_removed(spark, table, tmp_path,
     assert values(spark.read.parquet(left_over).where("id = 1")) == [(1, "second")]
 
 
+def test_deletes_rewrite_only_their_partitions_and_a_repeat_none(spark, table):
+    created = set(table.read().inputFiles())
+    gone = frame(spark, "id INT", [(n,) for n in (*range(20), 3, 99, None)])
+    table.upsert(named(spark, (12, "spared")), deletes=gone)
+    assert values(table.read()) == [(12, "spared"), *((n, "old") for n in range(20, 30))]
+    assert [name in created for name in table.read().inputFiles()].count(False) == 1
+    stored = file_sizes(table.path)
+    table.delete(gone.where("id != 12"))
+    assert file_sizes(table.path) == stored
+
+
+def test_emptied_ranges_take_rows_again(spark, table):
+    table.delete(spark.range(30))
+    assert values(table.read()) == []
+    table.upsert(named(spark, (None, "none"), (15, "back")))
+    assert values(table.lookup(spark.range(30))) == [(15, "back")]
+
+
+@pytest.mark.parametrize("failing", ["output", "state"])
+def test_a_stream_converges_in_any_order_and_after_a_failure(spark, tmp_path, monkeypatch, failing):
+    rng, records, expected = random.Random(2), [], dict.fromkeys(range(12), "old")
+    job = TableUpserter(spark, Locations.under(str(tmp_path)), USERS, partition_rows=4)
+    job.seed(named(spark, *expected.items()))
+    for lsn in range(1, 60):
+        row_id, op = rng.randrange(2, 20), rng.choice("cud")
+        records.append(change(USERS, op, row_id, lsn, name=str(lsn)))
+        expected[row_id] = None if op == "d" else str(lsn)
+    shuffled = logged([*rng.sample(records, len(records)), change(USERS, "x", 1, 99)])
+    first, second = (frame(spark, "change_records", shuffled[half::2]) for half in (0, 1))
+    write_text = FileSystem.write_text
+
+    def one_table_fails(files, path, text):
+        if path.startswith(f"{tmp_path}/{failing}"):
+            raise OSError("disk full")
+        write_text(files, path, text)
+
+    job.handle(first, 0)
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="disk full"):
+        broken.setattr(FileSystem, "write_text", one_table_fails)
+        job.handle(second, 1)
+    job.handle(second, 1)
+    alive = sorted(item for item in expected.items() if item[1])
+    assert values(job.rows.read(), "id", "name") == alive
+    assert values(job.quarantine.read(), "reason") == [("unknown_op",)]
+
+
 def test_unfit_updates_are_refused(spark, table):
     with pytest.raises(ValueError, match="several updates share"):
         table.upsert(named(spark, (1, "one"), (1, "other")))
