@@ -1,7 +1,7 @@
 """Whole lists as keyed JSON documents, for clients that fetch a list by its key.
 
-A document is one record, so each list must fit in one. Moderation never uses this form: it works
-on one row per member, which has no such limit.
+A document is one record, so a list that may not fit in one is stored in pages. Moderation uses
+neither form: it works on one row per member.
 """
 
 from dataclasses import dataclass
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import as_text
+from sluiceway.operators.keyed import lookup_join
+
+PAGE_MEMBERS = 500
 
 
 @dataclass(frozen=True)
@@ -29,27 +32,65 @@ def encode_lists(members: DataFrame, layout: ListFormat) -> DataFrame:
 
     Inactive members are left out, so an emptied list is stored with an empty map.
     """
-    entry = f"struct(member, struct(label AS {layout.label}, sent_at AS timestamp))"
-    lists = members.groupBy("list_key").agg(
-        F.expr(f"sort_array(collect_list({entry}) FILTER (WHERE active)) AS entries")
+    lists = _gathered(members, layout, "list_key")
+    document = f"to_json(struct({layout.container}))"
+    return lists.selectExpr("binary(list_key) AS record_key", f"binary({document}) AS record_value")
+
+
+def encode_pages(
+    members: DataFrame, layout: ListFormat, page_members: int = PAGE_MEMBERS
+) -> DataFrame:
+    """The lists of ``encode_lists`` in pages, which hold at most ``page_members`` on average.
+
+    A page's key is ``{"list": ..., "page": ...}``, and its document also has the list's number of
+    ``pages``. A member is on the page that the first four bytes of its MD5 give, modulo that
+    number. Every page exists, even empty, so a client finds any member by reading page 0 and at
+    most one more. No task gathers more than a page at a time, however long a list is.
+    """
+    if page_members < 1:
+        raise ValueError("a page needs room for at least one member")
+    counts = members.groupBy("list_key").agg(
+        F.expr(f"greatest(ceil(count_if(active) / {page_members}), 1) AS pages")
+    )
+    placed = lookup_join(members.where("active"), counts, ["list_key"]).selectExpr(
+        "*", "bigint(conv(left(md5(member), 8), 16, 10)) % pages AS page"
     )
-    document = f"to_json(struct(map_from_entries(entries) AS {layout.container}))"
-    return lists.selectExpr(
-        "CAST(list_key AS BINARY) AS record_key", f"CAST({document} AS BINARY) AS record_value"
+    blank = counts.selectExpr("*", "explode(sequence(0, pages - 1)) AS page")
+    filled = placed.unionByName(blank, allowMissingColumns=True)
+    return _gathered(filled, layout, "list_key", "pages", "page").selectExpr(
+        "binary(to_json(struct(list_key AS list, page))) AS record_key",
+        f"binary(to_json(struct(pages, {layout.container}))) AS record_value",
     )
 
 
+def _gathered(members: DataFrame, layout: ListFormat, *keys: str) -> DataFrame:
+    entry = f"struct(member, struct(label AS {layout.label}, sent_at AS timestamp))"
+    entries = f"sort_array(collect_list({entry}) FILTER (WHERE active))"
+    return members.groupBy(*keys).agg(F.expr(f"map_from_entries({entries}) AS {layout.container}"))
+
+
 def decode_lists(records: DataFrame, layout: ListFormat) -> DataFrame:
     """Each stored list's key, size and ``label=timestamp`` entries; a null map reads as empty."""
+    return _decoded(records, layout, f"{as_text('record_key')} AS list_key")
+
+
+def decode_pages(records: DataFrame, layout: ListFormat) -> DataFrame:
+    """Each stored page's ``list_key``, ``page``, ``pages``, ``page_size`` and ``entries``."""
+    key = "from_json(string(record_key), 'list STRING, page BIGINT')"
+    pages = "from_json(string(record_value), 'pages BIGINT').pages AS pages"
+    decoded = _decoded(records, layout, f"{key}.list AS list_key", f"{key}.page AS page", pages)
+    return decoded.withColumnRenamed("list_size", "page_size")
+
+
+def _decoded(records: DataFrame, layout: ListFormat, *heading: str) -> DataFrame:
     schema = f"{layout.container} MAP<STRING, STRUCT<{layout.label}: STRING, timestamp: BIGINT>>"
     stored = f"from_json(CAST(record_value AS STRING), '{schema}').{layout.container}"
     shown = f"""entry -> concat(
         coalesce(entry.value.{layout.label}, ''), '=', coalesce(entry.value.timestamp, 0))"""
     return records.selectExpr(
-        f"{as_text('record_key')} AS list_key",
-        f"sort_array(coalesce(map_entries({stored}), array())) AS members",
+        *heading, f"sort_array(coalesce(map_entries({stored}), array())) AS members"
     ).selectExpr(
-        "list_key",
+        "* EXCEPT (members)",
         "bigint(size(members)) AS list_size",
         f"array_join(transform(members, {shown}), ',') AS entries",
     )

@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.folders import output_folder, save_table
 from sluiceway.functions.sql import literal
 from sluiceway.operators import commands
-from sluiceway.operators.list_documents import BLOCK_LIST, WORD_LIST, decode_lists, encode_lists
+from sluiceway.operators.list_documents import (
+    BLOCK_LIST,
+    PAGE_MEMBERS,
+    WORD_LIST,
+    decode_lists,
+    decode_pages,
+    encode_lists,
+    encode_pages,
+)
 from sluiceway.plans.inputs import read_blocks, read_messages, read_words
 from sluiceway.sources.tables import read_table
 
@@ -39,9 +47,7 @@ def word_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each owner's block list as one JSON record in ``lists``, and read the lists back."""
-    members = commands.deciding_blocks(read_blocks(spark, data_dir)).selectExpr(
-        "owner AS list_key", "blocked_id AS member", "blocked_id AS label", "sent_at", "active"
-    )
+    members = _block_members(spark, data_dir)
     folder = output_folder(spark, output_dir, "block-lists")
     stored = save_table(encode_lists(members, BLOCK_LIST), f"{folder}/lists")
     return decode_lists(stored, BLOCK_LIST).withColumnRenamed("list_key", "owner")
@@ -52,15 +58,35 @@ def word_list(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
     The record exists even before the first command, so that clients always find one.
     """
-    members = commands.banned_words(read_words(spark, data_dir)).selectExpr(
-        "list_key", "word_key AS member", "word AS label", "sent_at", "active"
-    )
-    bare_list = spark.sql(f"SELECT {literal(commands.GLOBAL_LIST)} AS list_key")
-    record = encode_lists(members.unionByName(bare_list, allowMissingColumns=True), WORD_LIST)
+    record = encode_lists(_word_members(spark, data_dir), WORD_LIST)
     folder = output_folder(spark, output_dir, "word-list")
     return decode_lists(save_table(record, f"{folder}/lists"), WORD_LIST)
 
 
+def block_list_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    page_members: int = PAGE_MEMBERS,
+) -> DataFrame:
+    """Store block lists of any length as small JSON records in ``pages``, and read them back."""
+    records = encode_pages(_block_members(spark, data_dir), BLOCK_LIST, page_members)
+    folder = output_folder(spark, output_dir, "block-list-pages")
+    return decode_pages(save_table(records, f"{folder}/pages"), BLOCK_LIST)
+
+
+def word_list_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    page_members: int = PAGE_MEMBERS,
+) -> DataFrame:
+    """Store a dictionary of any size as small JSON records in ``pages``, and read them back."""
+    records = encode_pages(_word_members(spark, data_dir), WORD_LIST, page_members)
+    folder = output_folder(spark, output_dir, "word-list-pages")
+    return decode_pages(save_table(records, f"{folder}/pages"), WORD_LIST)
+
+
 def blocked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many ids each known user now blocks, with zero for users without a list."""
     chatting = read_messages(spark, data_dir).selectExpr(
@@ -80,3 +106,18 @@ def list_size_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_command_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the block decisions that would flip if the client's clock counted, not arrival."""
     return commands.clock_conflicts(read_blocks(spark, data_dir))
+
+
+def _block_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return commands.deciding_blocks(read_blocks(spark, data_dir)).selectExpr(
+        "owner AS list_key", "blocked_id AS member", "blocked_id AS label", "sent_at", "active"
+    )
+
+
+def _word_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The banned words, and a row without a member that stands for the dictionary itself."""
+    members = commands.banned_words(read_words(spark, data_dir)).selectExpr(
+        "list_key", "word_key AS member", "word AS label", "sent_at", "active"
+    )
+    bare_list = spark.sql(f"SELECT {literal(commands.GLOBAL_LIST)} AS list_key")
+    return members.unionByName(bare_list, allowMissingColumns=True)

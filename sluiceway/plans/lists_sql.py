@@ -31,6 +31,30 @@ WORD_LIST = f"""WITH {STORED_CHAT}
         coalesce(string_agg(word || '=' || sent_at, ',' ORDER BY word_key), '') AS entries
     FROM words_now"""
 
+# Goes on from ``lists`` (list_key) and their ``members`` (list_key, member, label, sent_at).
+_IN_PAGES = """counts AS (
+        SELECT list_key, greatest(ceil(count(member) / 500), 1)::BIGINT AS pages
+        FROM lists LEFT JOIN members USING (list_key) GROUP BY list_key),
+    blank AS (SELECT list_key, unnest(range(pages)) AS page, pages FROM counts),
+    placed AS (
+        SELECT members.*, ('0x' || md5(member)[:8])::BIGINT % pages AS page
+        FROM members JOIN counts USING (list_key))
+    SELECT list_key, page, pages, count(member) AS page_size,
+        coalesce(string_agg(label || '=' || sent_at, ',' ORDER BY member), '') AS entries
+    FROM blank LEFT JOIN placed USING (list_key, page) GROUP BY list_key, page, pages"""
+
+BLOCK_LIST_PAGES = f"""WITH {STORED_CHAT},
+    lists(list_key) AS (SELECT DISTINCT owner FROM last_blocks),
+    members(list_key, member, label, sent_at) AS (
+        SELECT owner, blocked_id, blocked_id, sent_at FROM blocks_now),
+    {_IN_PAGES}"""
+
+WORD_LIST_PAGES = f"""WITH {STORED_CHAT},
+    lists(list_key) AS (SELECT 'global'),
+    members(list_key, member, label, sent_at) AS (
+        SELECT 'global', word_key, word, sent_at FROM words_now),
+    {_IN_PAGES}"""
+
 BLOCKED_COUNTS = f"""WITH {STORED_CHAT},
     known(user_id) AS (
         SELECT sender FROM messages UNION SELECT recipient FROM messages
