@@ -3,7 +3,8 @@
 import os
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.folders import materialize
@@ -22,7 +23,8 @@ from sluiceway.llm.repetition import measure_repetition
 from sluiceway.llm.substring_dedup import remove_repeated_passages
 from sluiceway.llm.token_counts import count_tokens
 from sluiceway.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
-from sluiceway.llm.whitening import fit_whitening, moments, usable_rows, whiten
+from sluiceway.llm.whitening import fit_and_whiten, moments, usable_rows
+from sluiceway.operators.keyed import lookup_join
 
 # The documents whose labels are kept out of training. For a null id, this is null.
 TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -144,7 +146,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
 def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
     """The leading whitened components of each usable embedding, in steps of 1/256, one per row.
 
-    The whitening is fitted to the ``n`` distinct vectors, so that copies do not pull on it.
+    Only the ``n`` distinct vectors are fitted and projected; copies share their results.
     ``deviation`` is ``n`` squared times a vector's squared distance from their mean, or null beyond
     64 bits. ``identity_error`` is how far the covariance of their results is from the identity.
     """
@@ -152,22 +154,17 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4)
         "vec_id", "transform(embedding, entry -> floor(256 * double(entry))) AS steps"
     )
     distinct = materialize(stepped.select("steps").distinct(), "distinct-vectors")
-    model = fit_whitening(distinct, "steps", components)
-    count = model.fitted.count
-
+    digest = "struct(xxhash64(0, steps), xxhash64(1, steps)) AS digest"
     by_dimension = distinct.select(F.posexplode("steps")).groupBy("pos").agg(F.try_sum("col"))
-    sums = constant([total for _, total in sorted(by_dimension.collect())], "ARRAY<BIGINT>")
-    gaps = f"zip_with(row.steps, {sums}, (x, sum) -> try_subtract(try_multiply({count}L, x), sum))"
-    projected = whiten(stepped, model, "steps").selectExpr(
-        "row.vec_id",
-        f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap))) AS deviation",
-        "struct(xxhash64(0, row.steps), xxhash64(1, row.steps)) AS digest",
-        "whitened",
-    )
-    stored = materialize(projected, "whitened")
-    covariance = moments(stored.dropDuplicates(["digest"]), "whitened").covariance
+    count, sums = distinct.count(), [total for _, total in sorted(by_dimension.collect())]
+    described = distinct.select("steps", F.expr(digest), _deviation(count, sums).alias("deviation"))
+
+    model, projected = fit_and_whiten(described, ["digest", "deviation"], "steps", components)
+    stored = materialize(projected.select("row.*", "whitened"), "whitened")
+    covariance = moments(stored, "whitened").covariance
     error = np.abs(covariance - np.eye(len(covariance))).max(initial=0)
-    return stored.selectExpr("vec_id", "deviation", "posexplode(whitened)").selectExpr(
+    results = lookup_join(stepped.selectExpr("vec_id", digest), stored, ["digest"])
+    return results.selectExpr("vec_id", "deviation", "posexplode(whitened)").selectExpr(
         "vec_id",
         "pos + 1 AS component",
         f"{count}L AS n",
@@ -178,6 +175,20 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4)
     )
 
 
+def _deviation(count: int, sums: list[int | None]) -> Column:
+    """The exact total of ``(count * step - sum) ** 2`` over ``steps``, or null beyond 64 bits.
+
+    Integers wrap around at 2**64. An estimate in doubles tells which results cannot have done so.
+    """
+
+    def total(steps: pa.Array) -> pa.Array:
+        vectors = steps.flatten().to_numpy().reshape(len(steps), len(sums))
+        wrapped, rough = (np.square(n * vectors - sums).sum(axis=1) for n in (count, float(count)))
+        return pa.array(wrapped, mask=(wrapped < 0) | (rough > 1.5 * 2**63))
+
+    return F.expr("bigint(NULL)") if None in sums else F.arrow_udf(total, "BIGINT")("steps")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality ``score``. A third of the labels is ``held_out`` of training."""
     docs = read_corpus(spark, data_dir)

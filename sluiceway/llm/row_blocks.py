@@ -58,9 +58,8 @@ class Slab:
         """
         lanes, columns = math.isqrt(self._tasks) + 1, factor.shape[1]
         block = DenseMatrix(self.width, columns, factor.ravel("F"))
-        copies = self.blocks.sparkSession.createDataFrame([(block,)], ["matrix"]).selectExpr(
-            f"explode(sequence(0L, {lanes - 1}L)) AS lane", "matrix"
-        )
+        alone = self.blocks.sparkSession.createDataFrame([(block,)], ["matrix"]).coalesce(1)
+        copies = alone.selectExpr(f"explode(sequence(0L, {lanes - 1}L)) AS lane", "matrix")
         stacked = _block_matrix(copies, "lane", "0L", (self.width, columns), (lanes, 1))
         products = _blocks_of(_multiply(self._in_lanes(lanes), stacked, lanes))
         by_column = f"column -> product[place + column * {self.height}]"

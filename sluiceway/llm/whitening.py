@@ -8,6 +8,7 @@ A vector is *usable* unless it is null or empty, or has a null, infinite or NaN
 with different lengths only those of the commonest are usable; the longer wins a tie.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,13 +16,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.sql import identifier
-from sluiceway.llm.row_blocks import centred_slabs
+from sluiceway.functions.sql import identifier, identifiers, struct_of
+from sluiceway.llm.row_blocks import Slab, centred_slabs
 
 # A scatter of this many dimensions takes 128 MB.
 MAX_DIMENSIONS = 4_096
 
-_UNUSABLE_ENTRY = "entry -> entry IS NULL OR abs(entry) >= double('inf')"
 # A variance below this share of the largest is rounding noise, and is not scaled up to 1.
 _LEAST_VARIANCE = 1e-12
 
@@ -51,8 +51,7 @@ class Whitening:
 
 def usable_rows(rows: DataFrame, column: str = "embedding", length: int | None = None) -> DataFrame:
     """The ``rows`` with a usable vector, of the given ``length`` or else the commonest."""
-    vector = identifier(column)
-    finite = rows.where(f"size({vector}) > 0 AND NOT exists({vector}, {_UNUSABLE_ENTRY})")
+    vector, finite = identifier(column), _finite_rows(rows, column)
     if length is None:
         lengths = finite.groupBy(F.size(vector).alias("length")).count()
         length = lengths.selectExpr("coalesce(max(struct(count, length)).length, 0)").first()[0]
@@ -61,20 +60,7 @@ def usable_rows(rows: DataFrame, column: str = "embedding", length: int | None =
 
 def moments(rows: DataFrame, column: str = "embedding") -> Moments:
     """The moments of the usable vectors, repeated ones included. Without any, they are empty."""
-    vectors = usable_rows(rows, column).selectExpr("true AS row", _as_doubles(column))
-    by_dimension = (
-        vectors.selectExpr("posexplode(vector) AS (dimension, entry)")
-        .groupBy("dimension")
-        .agg(F.expr("avg(entry) AS mean"), F.expr("count(*) AS vectors"))
-    )
-    found = by_dimension.orderBy("dimension").take(MAX_DIMENSIONS + 1)
-    if len(found) > MAX_DIMENSIONS:
-        raise ValueError(f"cannot whiten vectors of more than {MAX_DIMENSIONS} dimensions")
-    if not found:
-        return Moments(0, np.zeros(0), np.zeros((0, 0)))
-    count, mean = found[0].vectors, np.array([dimension.mean for dimension in found])
-    scatter = sum(slab.scatter() for slab in centred_slabs(vectors, mean))
-    return Moments(count, mean, scatter / count)
+    return _measured(_vectors(_finite_rows(rows, column), column, "true"))[0]
 
 
 def fit_whitening(
@@ -85,13 +71,7 @@ def fit_whitening(
     Directions without variance are left out, so few or equal vectors give fewer components or
     none. A component's largest entry is positive. Tied ones are any basis of the space they span.
     """
-    fitted = moments(rows, column)
-    rising, directions = np.linalg.eigh(fitted.covariance)
-    # Centring is exact only to the last bits of the mean.
-    noise = _LEAST_VARIANCE * rising.max(initial=0) + np.sum((_LEAST_VARIANCE * fitted.mean) ** 2)
-    chosen = np.flatnonzero(rising > noise)[::-1][:components]
-    signs = [np.sign(max(directions[:, number], key=abs)) for number in chosen]
-    return Whitening(fitted, directions[:, chosen] * signs, rising[chosen])
+    return _decomposed(moments(rows, column), components)
 
 
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
@@ -99,16 +79,70 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
 
     Repeated rows stay, and no other column is read. Without components, ``whitened`` is empty.
     """
-    vectors = usable_rows(rows, column, len(model.fitted.mean)).selectExpr(
-        "struct(*) AS row", _as_doubles(column)
+    vectors = _vectors(usable_rows(rows, column, len(model.fitted.mean)), column, "struct(*)")
+    slabs = centred_slabs(vectors, model.fitted.mean) if model.variances.size else []
+    return _projected(vectors, slabs, model)
+
+
+def fit_and_whiten(
+    rows: DataFrame,
+    carried: Sequence[str],
+    column: str = "embedding",
+    components: int | None = None,
+) -> tuple[Whitening, DataFrame]:
+    """``fit_whitening`` and ``whiten`` of the same ``rows``, which are put into blocks only once.
+
+    The struct ``row`` holds just the ``carried`` columns.
+    """
+    vectors = _vectors(_finite_rows(rows, column), column, struct_of(identifiers(carried)))
+    fitted, slabs = _measured(vectors)
+    model = _decomposed(fitted, components)
+    return model, _projected(vectors.where(f"size(vector) = {len(fitted.mean)}"), slabs, model)
+
+
+def _finite_rows(rows: DataFrame, column: str) -> DataFrame:
+    vector = identifier(column)
+    # Whether an array with a null entry holds NaN is unknown, so that test rejects it as well.
+    return rows.where(f"""NOT array_contains({vector}, float('nan'))
+        AND array_min({vector}) > double('-inf') AND array_max({vector}) < double('inf')""")
+
+
+def _vectors(rows: DataFrame, column: str, row: str) -> DataFrame:
+    return rows.selectExpr(f"{row} AS row", f"CAST({identifier(column)} AS ARRAY<DOUBLE>) vector")
+
+
+def _measured(vectors: DataFrame) -> tuple[Moments, list[Slab]]:
+    """The moments and the centred slabs of the ``vectors`` that have the commonest length."""
+    by_dimension = (
+        vectors.selectExpr("size(vector) AS length", "vector")
+        .selectExpr("length", "posexplode(vector) AS (dimension, entry)")
+        .groupBy("length", "dimension")
+        .agg(F.expr("avg(entry) AS mean"), F.expr("count(*) AS vectors"))
     )
+    ordered = by_dimension.orderBy(F.desc("vectors"), F.desc("length"), "dimension")
+    found = ordered.take(MAX_DIMENSIONS)
+    if not found:
+        return Moments(0, np.zeros(0), np.zeros((0, 0))), []
+    count, length = found[0].vectors, found[0].length
+    if length > MAX_DIMENSIONS:
+        raise ValueError(f"cannot whiten vectors of more than {MAX_DIMENSIONS} dimensions")
+    mean = np.array([dimension.mean for dimension in found[:length]])
+    slabs = centred_slabs(vectors.where(f"size(vector) = {length}"), mean)
+    return Moments(count, mean, sum(slab.scatter() for slab in slabs) / count), slabs
+
+
+def _decomposed(fitted: Moments, components: int | None) -> Whitening:
+    rising, directions = np.linalg.eigh(fitted.covariance)
+    # Centring is exact only to the last bits of the mean.
+    noise = _LEAST_VARIANCE * rising.max(initial=0) + np.sum((_LEAST_VARIANCE * fitted.mean) ** 2)
+    chosen = np.flatnonzero(rising > noise)[::-1][:components]
+    signs = [np.sign(max(directions[:, number], key=abs)) for number in chosen]
+    return Whitening(fitted, directions[:, chosen] * signs, rising[chosen])
+
+
+def _projected(vectors: DataFrame, slabs: list[Slab], model: Whitening) -> DataFrame:
     unprojected = vectors.selectExpr("row", "CAST(array() AS ARRAY<DOUBLE>) AS whitened")
     if not model.variances.size:
         return unprojected
     scaled = model.components / np.sqrt(model.variances)
-    products = (slab.times(scaled) for slab in centred_slabs(vectors, model.fitted.mean))
-    return reduce(DataFrame.union, products, unprojected.limit(0))
-
-
-def _as_doubles(column: str) -> str:
-    return f"CAST({identifier(column)} AS ARRAY<DOUBLE>) AS vector"
+    return reduce(DataFrame.union, (slab.times(scaled) for slab in slabs), unprojected.limit(0))
