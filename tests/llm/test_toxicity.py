@@ -10,7 +10,7 @@ import pytest
 
 from sluiceway.llm.deobfuscation import Restorer, readings
 from sluiceway.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
-from tests.llm.corpora import by_id, labelled_texts, numbered, prose
+from tests.llm.corpora import INSULTS, by_id, labelled_texts, numbered, prose
 from tests.rows import frame
 
 DISGUISES = {
@@ -84,6 +84,17 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert by_id(score_toxicity(numbered(spark, texts), model), "int(score >= 0.5)") == list(toxic)
 
 
+@pytest.mark.parametrize(
+    "disguise",
+    ["  ".join, lambda word: word[:2] + word[1:], lambda word: f"{word[:3]} {word[3:]}"],
+    ids=["double spaces", "a doubled letter", "a split"],
+)
+def test_a_disguise_hides_at_most_one_toxic_document_in_twenty(spark, model, disguise):
+    toxic = [text.split() for text, label in labelled_texts(random.Random(3), 400) if label]
+    texts = [" ".join(disguise(one) if one in INSULTS else one for one in text) for text in toxic]
+    assert drop_toxic(numbered(spark, texts), model).count() <= len(texts) / 20
+
+
 def test_disguised_insults_count_at_the_end_of_a_long_text(spark, model):
     book = prose(random.Random(2), 30_000)
     docs = numbered(spark, [book, f"{book} n1tw1t, d o l t", None, ""])
