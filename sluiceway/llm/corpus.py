@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.folders import materialize
+from sluiceway.functions.sql import identifiers
 from sluiceway.session import SHUFFLE_PARTITIONS
 from sluiceway.sources.tables import read_table
 
@@ -89,3 +90,20 @@ def join_by_id(
     shuffled = "shuffle_hash" if size <= partitions * MAX_HASHED_BYTES else "merge"
     strategy = "broadcast" if size <= MAX_BROADCAST_BYTES else shuffled
     return docs.join(stored.hint(strategy), on, how)
+
+
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Each row as the struct ``document``, its ``text``, and a ``doc_id`` that no other text has.
+
+    These ids are in the order of the given ones, whose ties the hash of the text breaks. Repeated
+    rows share theirs, and a row without an id gets none. Where no id repeats, which is found out
+    without reading a text, the given ids serve as they are.
+    """
+    rows = docs.select("doc_id", "text", F.struct(*identifiers(docs.columns)).alias("document"))
+    if rows.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").isEmpty():
+        return rows
+    named = rows.selectExpr("struct(doc_id AS given, xxhash64(text) AS digest) AS name", "document")
+    names = named.select("name").where("name.given IS NOT NULL").distinct().orderBy("name")
+    ids = names.withColumn("doc_id", F.monotonically_increasing_id())
+    stored = materialize(join_by_id(named, ids, "left", "64", on="name"), "own-ids")
+    return stored.select("doc_id", "document.text", "document")

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.folders import materialize
-from sluiceway.functions.sql import identifier, literal, once
-from sluiceway.llm.corpus import join_by_id
+from sluiceway.functions.sql import literal, once
+from sluiceway.llm.corpus import join_by_id, with_own_ids
 from sluiceway.llm.edit_distance import edit_distance
 from sluiceway.operators.keyed import first_by_key, lookup_join
 
@@ -53,19 +53,19 @@ def remove_repeated_lines(
     ``n_lines`` counts the lines with more than white space, which alone can go, and ``n_removed``
     those that went.
 
-    A null text stays null, and a row without a ``doc_id`` stays whole. Rows that share a ``doc_id``
-    keep the same line numbers, so a repeated row does not erase itself.
+    A null text stays null, and a row without a ``doc_id`` stays whole. A repeated row does not
+    erase itself. Different texts under one ``doc_id`` are documents of their own, ordered by hash.
     """
     if chars_per_edit < 1:
         raise ValueError("an edit needs at least one character")
     budget = _Budget(max_edits, chars_per_edit)
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    rows = with_own_ids(docs)
+    texts = rows.select("doc_id", "text").where("doc_id IS NOT NULL")
     distinct = materialize(_distinct_lines(texts, budget), "distinct-lines")
     near = _near_repeats(texts, distinct, budget, block_lines)
     kept = _by_document(distinct.select("place").join(near, "place", "left_anti"))
 
-    rows = docs.select("doc_id", F.struct(*map(identifier, docs.columns)).alias("document"))
-    split = join_by_id(rows, kept, "left", "48 + 4 * size(line_nos)").selectExpr(
+    split = join_by_id(rows.drop("text"), kept, "left", "48 + 4 * size(line_nos)").selectExpr(
         "*", f"{once(r"split(document.text, '\n')")} AS lines"
     )
     filled = f"array_compact(transform(lines, (line, no) -> if({_HAS_CONTENT}, no, NULL)))"
@@ -76,7 +76,7 @@ def remove_repeated_lines(
         split.selectExpr("*", f"coalesce({filled}, array()) AS filled")
         .selectExpr("*", f"{once(removed)} AS removed")
         .selectExpr(
-            "doc_id",
+            "document.doc_id",
             "bigint(size(filled)) AS n_lines",
             "bigint(size(removed)) AS n_removed",
             f"if(size(removed) = 0, document.text, {rejoined}) AS text",

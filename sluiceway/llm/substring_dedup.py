@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sluiceway.llm import words as W
-from sluiceway.llm.corpus import join_by_id, over_texts, slices, valid_text
+from sluiceway.llm.corpus import join_by_id, over_texts, slices, valid_text, with_own_ids
 from sluiceway.llm.packets import Batches, Kind, Outgoing, Places, buffered, deal, gathered, unpack
 from sluiceway.session import SHUFFLE_PARTITIONS
 
@@ -40,11 +40,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     a smaller ``doc_id``, so repeats within one document stay. ``text`` is the other words, joined
     by single spaces, and spans count words from 0.
 
-    A null text has no words. A row without a ``doc_id`` loses nothing. Rows that share a ``doc_id``
-    lose the same places, and never because of each other.
+    A null text has no words. A row without a ``doc_id`` loses nothing. A repeated row does not
+    erase itself. Different texts under one ``doc_id`` are documents of their own, ordered by hash.
     """
-    texts = docs.select("doc_id", valid_text().alias("text"))
-    compared = texts.where("doc_id IS NOT NULL")
+    rows = with_own_ids(docs.select("doc_id", valid_text().alias("text")))
+    texts = rows.selectExpr("doc_id", "text", "document.doc_id AS given_id")
+    compared = texts.drop("given_id").where("doc_id IS NOT NULL")
     size = compared.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     partitions = int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     shards = max(math.ceil(size / TEXT_BYTES_PER_SHARD), partitions)
@@ -64,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     returns = f"n_words BIGINT, n_removed BIGINT, removed {W.SPANS}, text STRING"
     result = over_texts(_cut, returns, "text", "spans").alias("result")
     marked = join_by_id(texts, repeats, "left", _SPAN_BYTES)
-    return marked.select("doc_id", result).select("doc_id", "result.*")
+    return marked.select("given_id", result).selectExpr("given_id AS doc_id", "result.*")
 
 
 def _windows(batches: Batches, width: int) -> Iterator[Places]:
