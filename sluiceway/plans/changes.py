@@ -130,6 +130,33 @@ def table_upsert(
     return users.read().selectExpr("id", *USERS.columns, "outcome")
 
 
+def table_resync(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    partition_rows: int = PARTITION_ROWS,
+    max_deletes: int | None = None,
+) -> DataFrame:
+    """Bring a stored copy of the orders in line with the present table, and list what was wrong.
+
+    The copy, ``orders``, starts as the snapshot. Each missing, extra or changed order is returned
+    with the values that are stored for it afterwards. Only key ranges with such an order are
+    rewritten, and none if more than ``max_deletes`` would go. A rerun finds and writes nothing.
+    """
+    folder = output_folder(spark, output_dir, "table-resync")
+    orders = KeyedTable(spark, f"{folder}/orders", ["id"], partition_rows)
+    present = replicas.surviving(_winners(spark, data_dir, ORDERS)).select("id", *ORDERS.columns)
+    _, dump = run_together(
+        spark,
+        lambda: orders.create(read_snapshot(spark, data_dir, ORDERS)),
+        lambda: materialize(present, "present-orders"),
+    )
+    mended = orders.resync(dump, max_deletes).selectExpr(
+        "key.id", "difference", "array_join(changed_columns, ',') AS changed_columns"
+    )
+    return mended.join(orders.lookup(mended), "id", "left")
+
+
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check on the rebuilt tables the foreign key that the source database enforces."""
     orders = replicas.surviving(_winners(spark, data_dir, ORDERS.only("user_id")))

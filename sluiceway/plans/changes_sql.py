@@ -27,6 +27,20 @@ TABLE_UPSERT = f"""WITH {CHANGES}
     FROM histories WHERE source_table = 'public.users' AND op != 'd'
     WINDOW same AS (PARTITION BY row_id) QUALIFY lsn = max(lsn) OVER same"""
 
+TABLE_RESYNC = f"""WITH {CHANGES}
+    SELECT coalesce(c.id, s.row_id) AS id,
+        CASE WHEN c.id IS NULL THEN 'missing' WHEN s.row_id IS NULL THEN 'extra'
+            ELSE 'changed' END AS difference,
+        if(difference != 'changed', '', concat_ws(',',
+            if(c.user_id IS DISTINCT FROM s.user_id, 'user_id', NULL),
+            if(c.product_name IS DISTINCT FROM s.product_name, 'product_name', NULL),
+            if(c.quantity IS DISTINCT FROM s.quantity, 'quantity', NULL),
+            if(c.order_date IS DISTINCT FROM s.row_time, 'order_date', NULL))) AS changed_columns,
+        s.user_id, s.product_name, s.quantity, s.row_time AS order_date
+    FROM shop_orders c FULL JOIN orders_now s ON c.id = s.row_id
+    WHERE difference != 'changed' OR changed_columns != ''
+    """
+
 ORPHAN_ORDERS = f"""WITH {CHANGES}
     SELECT o.row_id AS order_id, o.user_id, if(u.op = 'd', 'deleted', 'never_seen') AS cause,
         u.lsn AS deleted_lsn

@@ -12,13 +12,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FloatType, StructType
 
-from sluiceway.folders import FileSystem
+from sluiceway.folders import FileSystem, materialize
 from sluiceway.functions.json_values import exact_json
 from sluiceway.functions.sql import identifiers
 from sluiceway.operators.key_ranges import KeyOrder
 from sluiceway.operators.keyed import lookup_join, upsert
+from sluiceway.operators.table_comparison import compare_tables
+from sluiceway.sources.widening import readable_as
 
 PARTITION_ROWS = 2_000_000
 
@@ -82,8 +84,9 @@ class KeyedTable:
         In the same step, the rows whose key is among ``deletes`` go, unless they have an update.
 
         A column that the table lacks is added, and one that the updates lack is null in their
-        rows. Partitions in which no row would differ are left alone, so a repeat writes nothing.
-        The updates are read more than once, and are best stored first.
+        rows. One that comes in a wider type, such as bigint for int, takes that type. Partitions in
+        which no row would differ are left alone even then, so a repeat writes nothing. The updates
+        are read more than once, and are best stored first.
         """
         empty = _Layout(-1, updates.schema.jsonValue(), [], [None])
         before = self._layout() if self._versions() else empty
@@ -93,7 +96,7 @@ class KeyedTable:
         sizes = self._changing_partitions(updates, deletes, layout)
         if sizes:
             layout = self._rewrite(updates, deletes, layout, sizes).without_empty_ranges()
-        if sizes or before is empty or len(updates.columns) > len(before.schema["fields"]):
+        if sizes or before is empty or updates.dtypes != self._load(before, []).dtypes:
             layout = layout._replace(version=before.version + 1)
             self._files.write_text(self._layout_file(layout.version), json.dumps(layout._asdict()))
             self._files.discard_inside_own(self.superseded())
@@ -102,6 +105,24 @@ class KeyedTable:
         """Remove the rows whose key is among ``keys``. Unknown and repeated keys do no harm."""
         self.upsert(self._load(self._layout(), []), keys)
 
+    def resync(self, source: DataFrame, max_deletes: int | None = None) -> DataFrame:
+        """Make the table equal to ``source``, a stored full dump, and return what differed.
+
+        This mends what lost changes or edits by hand have left wrong. The result is that of
+        ``compare_tables``. Nothing is written if the dump repeats a key, or if it lacks more than
+        ``max_deletes`` stored rows, as one does whose export broke off.
+        """
+        self.create(source.limit(0))
+        differences = materialize(compare_tables(self.read(), source, self._keys), "differences")
+        counts = dict(differences.groupBy("difference").count().collect())
+        if "repeated" in counts:
+            raise ValueError(f"several rows of the dump share one value of {', '.join(self._keys)}")
+        if max_deletes is not None and counts.get("extra", 0) > max_deletes:
+            raise ValueError(f"the dump lacks {counts['extra']} rows, and {max_deletes} may go")
+        updates = differences.where("source IS NOT NULL").select("source.*")
+        self.upsert(updates, deletes=differences.where("source IS NULL").select("key.*"))
+        return differences
+
     def superseded(self) -> list[str]:
         """The partitions that neither the table nor a reader of its previous version needs.
 
@@ -114,9 +135,13 @@ class KeyedTable:
     def _in_all_columns(self, updates: DataFrame, layout: _Layout) -> DataFrame:
         no_rows = self._load(layout, [])
         widened = no_rows.limit(0).unionByName(updates, allowMissingColumns=True)
-        for (name, stored), (_, needed) in zip(no_rows.dtypes, widened.dtypes):
-            if stored != needed:
-                raise ValueError(f"the column {name} is stored as {stored}, not as {needed}")
+        for stored, needed in zip(no_rows.schema, widened.schema):
+            old, new = stored.dataType, needed.dataType
+            # A cut is saved in the digits of a float, which as a double are another number.
+            moves_cuts = stored.name in self._keys and old == FloatType() != new
+            if moves_cuts or not readable_as(old, new):
+                types = f"{old.simpleString()}, not as {new.simpleString()}"
+                raise ValueError(f"the column {stored.name} is stored as {types}")
         return widened
 
     def _typed_keys(self, rows: DataFrame, layout: _Layout) -> DataFrame:

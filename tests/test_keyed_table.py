@@ -145,6 +145,54 @@ def test_a_stream_converges_in_any_order_and_after_a_failure(spark, tmp_path, mo
     assert values(job.quarantine.read(), "reason") == [("unknown_op",)]
 
 
+def test_columns_and_keys_widen_while_other_partitions_stay_as_they_are(spark, tmp_path):
+    narrow_and_wide = {
+        "id": ("int(id)", "id"),
+        "count": ("tinyint(id)", "id"),
+        "ratio": ("float(id / 4)", "id / 4"),
+        "level": ("smallint(id)", "double(id)"),
+        "total": ("id", "CAST(id AS DECIMAL(38, 2))"),
+        "price": ("CAST(id / 4 AS DECIMAL(5, 2))", "CAST(id / 4 AS DECIMAL(30, 6))"),
+        "due": ("DATE'1969-12-31'", "TIMESTAMP_NTZ'1969-12-31 00:00:00'"),
+    }
+    narrow, wide = (
+        [f"{forms[side]} AS {name}" for name, forms in narrow_and_wide.items()] for side in (0, 1)
+    )
+    old, new = spark.range(30), spark.range(2**40, 2**40 + 1)
+    table = KeyedTable(spark, str(tmp_path), ["id"], partition_rows=10)
+    table.create(old.selectExpr(narrow))
+    created = set(table.read().inputFiles())
+    table.upsert(new.union(spark.range(1)).selectExpr(wide))
+
+    expected = old.union(new).selectExpr(wide)
+    assert table.read().dtypes == expected.dtypes
+    assert values(table.read().where(f"id <= {2**40} AND price >= 0")) == values(expected)
+    assert len(created - set(table.read().inputFiles())) == 1
+    stored = file_sizes(tmp_path)
+    table.upsert(old.selectExpr(narrow))
+    assert file_sizes(tmp_path) == stored
+
+
+def test_a_resync_rewrites_only_the_partitions_that_are_wrong(spark, table):
+    created = set(table.read().inputFiles())
+    dump = named(spark, (1, "new"), *((n, "old") for n in range(2, 31)))
+    mended = table.resync(dump, max_deletes=1)
+    assert values(mended, "key.id", "difference") == [(0, "extra"), (1, "changed"), (30, "missing")]
+    assert values(table.read()) == values(dump)
+    assert len(created & set(table.read().inputFiles())) == 1
+    stored = file_sizes(table.path)
+    assert table.resync(dump).isEmpty() and file_sizes(table.path) == stored
+
+
+def test_a_broken_dump_changes_nothing(spark, table):
+    stored = file_sizes(table.path)
+    with pytest.raises(ValueError, match="lacks 29 rows"):
+        table.resync(named(spark, (0, "new")), max_deletes=5)
+    with pytest.raises(ValueError, match="share one value of id"):
+        table.resync(named(spark, (0, "old"), (0, "old")))
+    assert file_sizes(table.path) == stored
+
+
 def test_unfit_updates_are_refused(spark, table):
     with pytest.raises(ValueError, match="several updates share"):
         table.upsert(named(spark, (1, "one"), (1, "other")))
