@@ -25,7 +25,7 @@ BLOCK_LINES = 2_000
 
 _LENGTH_CLASS = 16
 _ROUND_GROWTH = 16
-_HAS_CONTENT = r"line RLIKE r'[^ \t-\r]'"
+_WHITE_SPACE = r"' \t\u000B\u000C\r'"
 # The commonest characters of texts in Latin script. Their counts bound the distance from below.
 _COUNTED = " eatinosrhlduc"
 
@@ -68,16 +68,17 @@ def remove_repeated_lines(
     split = join_by_id(rows.drop("text"), kept, "left", "48 + 4 * size(line_nos)").selectExpr(
         "*", f"{once(r"split(document.text, '\n')")} AS lines"
     )
-    filled = f"array_compact(transform(lines, (line, no) -> if({_HAS_CONTENT}, no, NULL)))"
-    removed = "if(doc_id IS NULL, array(), array_except(filled, coalesce(line_nos, array())))"
+    # Kept lines are known to have content, so only the few others are looked at.
+    others = "array_except(sequence(0, size(lines) - 1), coalesce(line_nos, array()))"
+    unkept = f"coalesce(filter({others}, no -> {_has_content('lines[no]')}), array())"
     staying = "array_except(sequence(0, size(lines) - 1), removed)"
     rejoined = rf"array_join(transform({staying}, no -> lines[no]), '\n')"
     return (
-        split.selectExpr("*", f"coalesce({filled}, array()) AS filled")
-        .selectExpr("*", f"{once(removed)} AS removed")
+        split.selectExpr("*", f"{once(unkept)} AS unkept")
+        .selectExpr("*", "if(doc_id IS NULL, array(), unkept) AS removed")
         .selectExpr(
             "document.doc_id",
-            "bigint(size(filled)) AS n_lines",
+            "bigint(size(unkept) + coalesce(array_size(line_nos), 0)) AS n_lines",
             "bigint(size(removed)) AS n_removed",
             f"if(size(removed) = 0, document.text, {rejoined}) AS text",
             "document",
@@ -85,6 +86,10 @@ def remove_repeated_lines(
     )
 
 
+def _has_content(line: str) -> str:
+    return f"trim(LEADING {_WHITE_SPACE} FROM {line}) != ''"
+
+
 def _distinct_lines(texts: DataFrame, budget: _Budget) -> DataFrame:
     """The first ``place`` of each line, its index ``segments`` and its further ``probes``.
 
@@ -93,19 +98,21 @@ def _distinct_lines(texts: DataFrame, budget: _Budget) -> DataFrame:
     """
     lines = (
         texts.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .where(_HAS_CONTENT)
+        .where(_has_content("line"))
         .selectExpr("struct(doc_id, line_no) AS place", "line", "length(line) AS chars")
     )
     own = _length_class("chars")
-    reach = f"sequence(chars - int({budget.of('chars')}), chars + int({budget.of('chars')}))"
+    least, most = (f"(chars {sign} int({budget.of('chars')}))" for sign in "-+")
+    reach = f"sequence({least}, {most})"
     others = f"array_remove(array_distinct(transform({reach}, n -> {_length_class('n')})), {own})"
     across = f"transform({others}, other -> {_class_keys('other', budget, True, True)})"
+    beyond = f"if({_length_class(least)} = {_length_class(most)}, array(), flatten({across}))"
     keyed = lines.selectExpr(
         "xxhash64(line) AS digest",
         "xxhash64(chars, line) AS second_digest",
         "place",
         f"{_class_keys(own, budget, True, False)} AS segments",
-        f"concat({_class_keys(own, budget, False, True)}, flatten({across})) AS probes",
+        f"concat({_class_keys(own, budget, False, True)}, {beyond}) AS probes",
     )
     firsts = first_by_key(keyed, ["digest", "second_digest"], ["place"])
     return firsts.select("place", "segments", "probes")
@@ -141,7 +148,10 @@ def _keys(length_class: str, cuts: list[tuple[int, int]], max_edits: int) -> str
     for segment, shift in cuts:
         from_end = f"chars - {max_edits + 1 - segment} * {size}"
         start = f"{segment} * {size}" if 2 * segment <= max_edits else from_end
-        piece = f"substr(line, {start} + {shift + 1}, {size})"
+        span = f"{start} + {shift + 1}, {size}"
+        # Where every character is one byte, the same piece is found without counting up to it.
+        piece = f"""if(chars = octet_length(line),
+            substr(binary(line), {span}), binary(substr(line, {span})))"""
         keys.append(f"xxhash64({length_class}, {segment}, {piece})")
     return f"CAST(array({', '.join(keys)}) AS ARRAY<BIGINT>)"
 

@@ -70,3 +70,11 @@ def test_very_long_lines_are_compared_whole(spark):
     line = "".join(random.Random(0).choices(ALPHABET, k=100_000))
     texts = [line, f"x{line[1:-1]}x", f"{line[:40_000]}xxx{line[40_000:]}"]
     assert by_id(remove_repeated_lines(numbered(spark, texts)), "n_removed") == [0, 1, 0]
+
+
+def test_blank_lines_stay_and_ascii_lines_meet_their_accented_neighbours(spark):
+    line, blank = "a line that is long enough to allow for two edits", " \t\v\f\r"
+    texts = [f"{line}\n{blank}\n{blank}\n\tu0B", f"é{line[1:-1]}é\n{blank}\n\tu0B\nown"]
+    cleaned = remove_repeated_lines(numbered(spark, texts)).orderBy("doc_id")
+    found = cleaned.select("n_lines", "n_removed", "text").collect()
+    assert found == [(2, 0, texts[0]), (3, 2, f"{blank}\nown")]
