@@ -24,6 +24,7 @@ from sluiceway.streaming.moderation import (
     UnorderedModerationService,
 )
 from sluiceway.streaming.monitors import ConversationTracker, FloodMonitor
+from sluiceway.streaming.stateful import state_partitions_for
 from sluiceway.streaming.windowed import Windowing
 
 _SINCE = "if(active, sent_at, NULL) AS since"
@@ -190,7 +191,7 @@ def sender_flood_stream(
     """Raise an alert when a sender writes to many different users within five minutes."""
     backfill = Backfill(spark, output_dir, "sender-flood")
     contacts = _contacts(spark, data_dir)
-    windowing = Windowing(partitions=partitions_for(contacts))
+    windowing = Windowing(partitions=state_partitions_for(contacts))
     monitor = FloodMonitor(spark, backfill.locations, recipients, windowing=windowing)
     backfill.run(monitor, contacts)
     return monitor.results_so_far()

@@ -6,13 +6,12 @@ from sluiceway.operators.connector_tasks import TASK_METRICS, TaskMetrics
 from sluiceway.operators.records import of_topics
 from sluiceway.payloads import EVENT_TOPIC
 from sluiceway.schemas import COORDINATES
-from sluiceway.session import partitions_for
-from sluiceway.sources.replay import even_cuts
 from sluiceway.sources.tables import read_table
 from sluiceway.streaming.backfill import BY_APPEND_TIME, BY_OFFSET, Backfill
 from sluiceway.streaming.monitors import DeadlineMonitor, TaskStatusMonitor
 from sluiceway.streaming.readers import EventApplication, EventReader, GroupedEventReader
 from sluiceway.streaming.records import EventCounter, RedeliveryFilter
+from sluiceway.streaming.stateful import state_partitions_for
 from sluiceway.streaming.windowed import Windowing
 
 
@@ -76,7 +75,8 @@ def drop_redeliveries_stream(
     """Remove producer retries from all topics while remembering records only for a short time."""
     backfill = Backfill(spark, output_dir, "drop-redeliveries")
     records = read_table(spark, data_dir, "topic_records")
-    job = RedeliveryFilter(spark, backfill.locations, horizon_seconds, partitions_for(records))
+    partitions = state_partitions_for(records)
+    job = RedeliveryFilter(spark, backfill.locations, horizon_seconds, partitions)
     backfill.run(job, records)
     return job.kept.read().selectExpr(*COORDINATES, "appended_at")
 
@@ -92,9 +92,9 @@ def delivery_deadline_stream(
     backfill = Backfill(spark, output_dir, "delivery-deadline")
     records = _topic(spark, data_dir, topic).select(*COORDINATES, "appended_at")
     receipts = read_table(spark, data_dir, "consumer_receipts")
-    windowing = Windowing(partitions=partitions_for(records))
+    windowing = Windowing(partitions=state_partitions_for(records))
     monitor = DeadlineMonitor(spark, backfill.locations, reader, topic, windowing=windowing)
-    cuts = even_cuts(records, BY_APPEND_TIME)
+    cuts = backfill.cuts_for(monitor, records, BY_APPEND_TIME)
     replays = [
         backfill.replay(records, BY_APPEND_TIME, cuts, "records"),
         backfill.replay(receipts, "unix_micros(handled_at)", cuts, "receipts"),

@@ -19,7 +19,7 @@ from sluiceway.streaming.stateful import TIMED, StatefulJob, side_by_side, water
 class Windowing:
     """How far rows may be out of order, and over how many partitions the state is spread.
 
-    The partitions default to the session's shuffle partitions and are fixed at the first start.
+    The partitions default to ``most_state_partitions`` and are fixed at the first start.
     """
 
     lateness_seconds: int = 10
