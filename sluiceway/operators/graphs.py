@@ -74,7 +74,8 @@ def page_rank(
     """Each ``node`` with its PageRank ``score`` and ``in_degree`` over the edges (source, target).
 
     A node without out-edges shares its score among all nodes. The edges are partitioned once, with
-    a source of very many split into shards, and only scores move afterwards.
+    a source of very many split into shards, and only scores move afterwards. They are shuffled
+    however few they are, as a broadcast would take them all through one process in each iteration.
     """
     edges = materialize(edges, "edges")
     ends = edges.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (node, leaving, entering)")
@@ -93,9 +94,11 @@ def page_rank(
 
     base = F.lit(1 / size)
     received = degrees.limit(0).selectExpr("node", "0 AS shard", "0D AS received")
-    with cached(links.repartition(partitions_for(edges), "node", "shard")) as links:
+    by_shard = ["node", "shard"]
+    links = links.repartition(partitions_for(edges), *by_shard).sortWithinPartitions(*by_shard)
+    with cached(links):
         for _ in range(iterations):
-            scored = links.join(received, ["node", "shard"], "left").withColumn("base", base)
+            scored = links.join(received.hint("merge"), by_shard, "left").withColumn("base", base)
             flows = scored.selectExpr(
                 "target AS node", f"{damping}D * {_SCORE} / out_degree AS flow", "1 AS shards"
             )
@@ -108,5 +111,5 @@ def page_rank(
             )
             per_node = received.where("shard = 0")
             base = per_node.selectExpr(f"(1 - coalesce(sum(received), 0)) / {size}").scalar()
-    final = degrees.join(received.where("shard = 0"), "node", "left").withColumn("base", base)
-    return final.selectExpr("node", f"{_SCORE} AS score", "in_degree")
+    final = degrees.join(received.where("shard = 0").hint("merge"), "node", "left")
+    return final.withColumn("base", base).selectExpr("node", f"{_SCORE} AS score", "in_degree")

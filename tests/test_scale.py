@@ -224,6 +224,23 @@ def test_page_rank_shuffles_scores_but_not_its_edges(spark, monkeypatch, capsys)
     assert "Exchange" not in from_join_to_edges.group()
 
 
+def test_page_rank_never_broadcasts_its_scores(spark, monkeypatch, capsys):
+    plans = []
+
+    def record_plan(rows, label):
+        rows.toArrow()
+        plans.append(plan_of(rows, capsys, "simple"))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(graphs, "materialize", record_plan)
+    nodes = spark.range(50).toDF("node")
+    ring = nodes.selectExpr("node AS source", "(node + 1) % 50 AS target")
+    scores = graphs.page_rank(nodes, ring, iterations=2, damping=0.85)
+    assert [row.score for row in scores.collect()] == pytest.approx([1 / 50] * 50)
+    assert not re.search(r"Broadcast\w+Join.*LeftOuter", plans[-1])
+    assert "Broadcast" not in plan_of(scores, capsys, "simple")
+
+
 def test_a_path_of_thousands_of_steps_is_one_component(spark):
     nodes = spark.range(2_000).toDF("node")
     path = nodes.where("node > 0").selectExpr("node - 1 AS a", "node AS b")
