@@ -35,3 +35,9 @@ def assert_one_partition_per_core(spark: SparkSession, folder: Path, job, sql: s
 def test_floods_are_counted_in_one_state_partition_per_core(wide, tmp_path):
     job, sql = chat_streams.sender_flood_stream, chat_streams_sql.SENDER_FLOOD_STREAM
     assert_one_partition_per_core(wide, tmp_path, job, sql)
+
+
+def test_conversations_are_tracked_in_one_state_partition_per_core(wide, tmp_path):
+    job = chat_streams.conversation_sessions_stream
+    sql = chat_streams_sql.CONVERSATION_SESSIONS_STREAM
+    assert_one_partition_per_core(wide, tmp_path, job, sql)
