@@ -3,10 +3,14 @@
 A micro-batch touches only the entries of the pairs that it mentions, so its cost does not grow with
 the number of blocks. Messages never pass through the store: each task sends it one question and one
 deciding command per pair, which leaves a busy pair as cheap as any other.
+
+A question costs a call into Python, hundreds of times as much as a row of a join. A task with very
+many pairs therefore asks none, and reports instead that its batch must be joined to the blocks.
 """
 
 import sys
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
@@ -24,22 +28,45 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # goes on with its position and ends in its effect, so that the greatest text is the deciding one.
 _QUESTION, _SEEDED, _COMMAND = "0", "1", "2"
 _BLOCKS, _UNBLOCKS = "+", "-"
+# Stands for all the pairs of a task that has too many, and is read as a pair of nulls.
+_UNASKED = "{}"
+
+FEW_QUESTIONS = 2_000
+_JOINED_BYTES_PER_QUESTION = 64 * 2**10
+
+
+def questions_worth_asking(stored_bytes: int) -> int:
+    """Up to how many pairs a task should ask about, to spare a join with this much of blocks."""
+    return max(FEW_QUESTIONS, stored_bytes // _JOINED_BYTES_PER_QUESTION)
+
 
+def all_answered(answers: DataFrame) -> bool:
+    """Whether one batch of ``blocked_before`` covers all of that batch's pairs."""
+    return not answers.where("owner IS NULL").count()
 
-def blocked_before(pairs: DataFrame, commands: DataFrame, seeded: DataFrame) -> DataFrame:
+
+def blocked_before(
+    pairs: DataFrame, commands: DataFrame, seeded: DataFrame, most_questions: int = sys.maxsize
+) -> DataFrame:
     """In each micro-batch, those of its ``pairs`` that were blocked when it began.
 
     All three are streams with ``owner`` and ``blocked_id``. The block ``commands`` count from the
-    next batch on. ``seeded`` ones count at once, and as older than all others.
+    next batch on. ``seeded`` ones count at once, and as older than all others. A task with over
+    ``most_questions`` different pairs gets no answers, which ``all_answered`` tells.
     """
     pair = "to_json(struct(owner, blocked_id)) AS pair"
+    asked = (
+        pairs.selectExpr(pair)
+        .mapInArrow(partial(_each_once_if_few, most_questions), "pair STRING")
+        .selectExpr("pair", f"{literal(_QUESTION)} AS event")
+    )
     told = (
-        pairs.selectExpr(pair, f"{literal(_QUESTION)} AS event")
-        .union(commands.selectExpr(pair, _event(_COMMAND, "effective_at")))
+        commands.selectExpr(pair, _event(_COMMAND, "effective_at"))
         .union(seeded.selectExpr(pair, _event(_SEEDED, "appended_at")))
+        .mapInArrow(_greatest_of_each_kind, "pair STRING, event STRING")
     )
     answers = (
-        told.mapInArrow(_greatest_of_each_kind, "pair STRING, event STRING")
+        asked.union(told)
         .groupBy("pair")
         .applyInPandasWithState(
             _answer, "pair STRING", "deciding STRING", "update", GroupStateTimeout.NoTimeout
@@ -52,7 +79,19 @@ def _event(kind: str, time: str) -> str:
     position = (f"unix_micros({time})", "unix_micros(appended_at)", "partition_no", "log_offset")
     # With its sign bit flipped, a number sorts as its hexadecimal digits do.
     digits = [f"lpad(hex({number} ^ shiftleft(1L, 63)), 16, '0')" for number in position]
-    return f"concat('{kind}', {', '.join(digits)}, if(active, '{_BLOCKS}', '{_UNBLOCKS}'))"
+    effect = f"if(active, '{_BLOCKS}', '{_UNBLOCKS}')"
+    return f"concat('{kind}', {', '.join(digits)}, {effect}) AS event"
+
+
+def _each_once_if_few(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs: set[str] = set()
+    for batch in batches:
+        pairs.update(batch["pair"].unique().to_pylist())
+        if len(pairs) > most:
+            pairs = {_UNASKED}
+            break
+    if pairs:
+        yield from pa.table({"pair": list(pairs)}).to_batches()
 
 
 def _greatest_of_each_kind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,5 +114,5 @@ def _answer(
     after = max(before, greatest[_COMMAND])
     if after != stored:
         state.update((after,))
-    if greatest[_QUESTION] and before.endswith(_BLOCKS):
+    if key[0] == _UNASKED or (greatest[_QUESTION] and before.endswith(_BLOCKS)):
         yield pd.DataFrame({"pair": [key[0]]})

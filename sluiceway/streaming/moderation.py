@@ -21,7 +21,7 @@ from sluiceway.operators.records import (
 )
 from sluiceway.payloads import CHAT_TOPICS, MESSAGE, ChatTopics
 from sluiceway.sources.state import StateTable
-from sluiceway.streaming.block_store import blocked_before
+from sluiceway.streaming.block_store import all_answered, blocked_before, questions_worth_asking
 from sluiceway.streaming.job import Locations, MicroBatchJob
 from sluiceway.streaming.lists import BLOCKS, WORDS, ListKind
 from sluiceway.streaming.stateful import StatefulJob, side_by_side
@@ -154,6 +154,7 @@ class ModerationService(_Moderator, StatefulJob):
     A message is judged by the commands at or before its own time, wherever the batches are cut.
     The clock is the append time by default; with the time of reading, it is the order of arrival
     that counts. Blocks are looked up in Spark's state store, at a cost that follows the batch.
+    A batch with so many pairs that a join is cheaper, as in a backlog, is joined to ``blocks``.
     """
 
     def __init__(
@@ -170,14 +171,18 @@ class ModerationService(_Moderator, StatefulJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         pairs = _pairs(self._messages(self._decode(stream, self._topics.messages)))
         blocks = self._blocks(self._decode(stream, self._topics.blocks))
+        most_questions = questions_worth_asking(self.blocks.size())
         return side_by_side(
             decoded=self._decode(stream, *self._topics.inputs),
-            blocked=blocked_before(pairs, blocks, self.blocks.seed_stream()),
+            blocked=blocked_before(pairs, blocks, self.blocks.seed_stream(), most_questions),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         decoded = self._part(batch, "decoded")
-        blocked = commands.standing(self._part(batch, "blocked").withColumn("active", F.lit(True)))
+        pairs = self._part(batch, "blocked")
+        if not all_answered(pairs):
+            pairs = self.blocks.read(batch_id).where("active").select(*commands.BLOCK_KEY)
+        blocked = commands.standing(pairs.withColumn("active", F.lit(True)))
         self._moderate(decoded, self._messages(decoded), blocked, batch_id)
 
     def _rule_table(self, kind: ListKind) -> StateTable:

@@ -69,6 +69,43 @@ def test_a_large_batch_reads_as_much_from_ten_times_the_blocks(spark, tmp_path):
     assert large["rocksdbTotalBytesReadThroughIterator"] == large["rocksdbPutCount"] == 0
 
 
+def test_a_backlog_of_different_pairs_is_judged_without_a_lookup_for_each(spark, tmp_path):
+    def commanded(owners: range, action: str, second: int) -> DataFrame:
+        command = f"named_struct('blocked_id', 'bo', 'action', '{action}')"
+        rows = spark.range(owners.start, owners.stop, numPartitions=1)
+        return as_records(rows, "blocked_users", "id", command, str(second))
+
+    said = "named_struct('from', 'bo', 'to', string(id))"
+    traffic = [
+        commanded(range(2, 8), "block", 0),
+        commanded(range(1, 3), "unblock", 1),
+        commanded(range(3, 4), "unblock", 10),
+        commanded(range(8, 9), "block", 10),
+        as_records(spark.range(20_000, numPartitions=2), "messages", "'bo'", said, "11"),
+        commanded(range(4, 5), "unblock", 12),
+        commanded(range(9, 10), "block", 12),
+        as_records(spark.range(12, numPartitions=1), "messages", "'bo'", said, "20"),
+    ]
+    rows = reduce(DataFrame.union, traffic)
+    replay = Replay(rows, f"{tmp_path}/in", "unix_seconds(appended_at) div 10")
+    service = ModerationService(spark, Locations.under(str(tmp_path)))
+    seeded = [{"record_key": owner, "blocked_id": "bo", "action": "block"} for owner in "01"]
+    service.seed(
+        commands.block_commands(frame(spark, "block_actions", logged(seeded))),
+        commands.word_commands(frame(spark, "word_actions", [])),
+    )
+    _, backlog, live = (
+        report["stateOperators"][0]["customMetrics"]["rocksdbGetCount"]
+        for report in batches_of(service, replay)
+    )
+    assert service.verdicts.read().count() == 20_012
+    assert values(service.verdicts.read().where("dropped"), "batch_id", "int(recipient)") == [
+        *((1, user) for user in (0, 4, 5, 6, 7, 8)),
+        *((2, user) for user in (0, 5, 6, 7, 8, 9)),
+    ]
+    assert backlog < 20 and live == 12
+
+
 def test_seeded_blocks_count_at_once_and_yield_to_any_command(spark, tmp_path):
     service = ModerationService(spark, Locations.under(str(tmp_path)))
     seeded = [
